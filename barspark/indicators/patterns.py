@@ -103,38 +103,42 @@ def multi_candle_patterns(bars: DataFrame) -> DataFrame:
 
 
 def _heikin_ashi_step(bars: Columns, state: dict) -> Columns:
+    """Return each bar's candle as ``ha_*``, and the one before it as ``last_*``."""
     closes = sum(bars[price] for price in PRICES) / 4
-    pulls = previous(closes, state, "close")
+    pulls = previous(closes, state, "pull")
     if np.isnan(pulls[0]):
         pulls[0] = (bars["open"][0] + bars["close"][0]) / 2
-    opens = recursive_mean(pulls, 0.5, state, "open")
-    highs = np.maximum.reduce([bars["high"], opens, closes])
-    lows = np.minimum.reduce([bars["low"], opens, closes])
+    opens = recursive_mean(pulls, 0.5, state, "mean")
+    candle = {
+        "open": opens,
+        "high": np.maximum.reduce([bars["high"], opens, closes]),
+        "low": np.minimum.reduce([bars["low"], opens, closes]),
+        "close": closes,
+    }
     return {
-        "ha_open": opens,
-        "ha_high": highs,
-        "ha_low": lows,
-        "ha_close": closes,
-        "last_body": previous(abs(closes - opens), state, "body"),
-        "last_span": previous(highs - lows, state, "span"),
+        **{f"ha_{price}": values for price, values in candle.items()},
+        **{f"last_{price}": previous(values, state, price) for price, values in candle.items()},
     }
 
 
-def heikin_ashi(bars: DataFrame) -> DataFrame:
-    """Averaged candles that damp noise, each classed by direction and conviction."""
-    candle = [f"ha_{price}" for price in PRICES]
-    kernel = Kernel(_heikin_ashi_step, PRICES, doubles(*candle, "last_body", "last_span"))
-    undecided = at_most("abs(ha_close - ha_open)", "0.3 * (ha_high - ha_low)")
+def _heikin_ashi_pattern(candle: str) -> str:
+    opened, high, low, closed = (f"{candle}_{price}" for price in PRICES)
+    undecided = at_most(f"abs({closed} - {opened})", f"0.3 * ({high} - {low})")
 
     def grade(mood: str, tail: str) -> str:
-        return f"""CASE WHEN {about_equal(tail, "ha_open")} THEN 'very_{mood}'
+        return f"""CASE WHEN {about_equal(tail, opened)} THEN 'very_{mood}'
                         WHEN {undecided} THEN '{mood}_indecision' ELSE '{mood}' END"""
 
-    was_undecided = _all(above("last_body", "0"), at_most("last_body", "0.3 * last_span"))
-    line = Timeline.of(bars, lookback=memory(0.5) + 2).apply(kernel)
-    return line.select(
+    return f"""CASE WHEN {above(closed, opened)} THEN {grade("bullish", low)}
+                    WHEN {below(closed, opened)} THEN {grade("bearish", high)} END"""
+
+
+def heikin_ashi(bars: DataFrame) -> DataFrame:
+    """Averaged candles that damp noise, each classed by direction and conviction."""
+    candle, last_candle = ([f"{prefix}_{price}" for price in PRICES] for prefix in ("ha", "last"))
+    line = Timeline.of(bars, lookback=memory(0.5) + 2)
+    return line.apply(Kernel(_heikin_ashi_step, PRICES, doubles(*candle, *last_candle))).select(
         *candle,
-        pattern=f"""CASE WHEN {above("ha_close", "ha_open")} THEN {grade("bullish", "ha_low")}
-                         WHEN {below("ha_close", "ha_open")} THEN {grade("bearish", "ha_high")} END""",
-        previous_indecision=f"coalesce({was_undecided}, false)",
+        pattern=_heikin_ashi_pattern("ha"),
+        previous_indecision=f"coalesce(endswith({_heikin_ashi_pattern('last')}, 'indecision'), false)",
     )

@@ -30,7 +30,7 @@ from barspark.sources.files import Files
 
 def _folder_name(text: str) -> str:
     """A short ASCII name for any text. Names may coincide, as the exact text is in the files."""
-    return f"IF({text} = '', '_', left(translate(url_encode({text}), '%*+', '___'), 100))"
+    return f"IF({text} = '', '-', left(translate(url_encode({text}), '%*+_', '----'), 100))"
 
 
 # The folder levels that a table can have, and the SQL that puts a row in its folder.
