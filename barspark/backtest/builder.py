@@ -60,7 +60,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         *(f"coalesce(forall(fields.{side}_rules, rule -> {' AND '.join(well_typed)}), true)" for side in _SIDES),
     ]
     parsed = payloads.selectExpr("*", f"from_json(body, '{BODY_SCHEMA}', {_STRICT_JSON}) AS fields")
-    return parsed.selectExpr("*", f"coalesce({' AND '.join(checks)}, false) AS readable")
+    return checkpoint(parsed.selectExpr("*", f"coalesce({' AND '.join(checks)}, false) AS readable"))
 
 
 def map_rules(parsed: DataFrame, catalog_entries: DataFrame) -> DataFrame:
@@ -109,7 +109,8 @@ def to_requests(
         .groupBy("payload_id")
         .agg(*named(mapped=f"collect_list({condition}) FILTER (WHERE side = 'entry')", unmapped="any(rejected)"))
     )
-    texts = parsed.selectExpr("payload_id", "readable", *(f"string(fields.`{name}`) AS `{name}`" for name in _BODY_TEXTS))
+    plain = [f"string(fields.`{name}`) AS `{name}`" for name in _BODY_TEXTS]
+    texts = parsed.selectExpr("payload_id", "readable", *plain)
 
     def moment(text: str) -> str:
         return f"IF({text} RLIKE r'{_TIME_PATTERN}', {from_iso_text(text)}, NULL)"
@@ -137,7 +138,12 @@ def responses(requests: DataFrame, outcome: Backtest) -> DataFrame:
     listed = f"sort_array(collect_list(struct({', '.join(TRADE_COLUMNS)})))"
     trades = outcome.trades.groupBy("payload_id").agg(*named(trades=listed))
     answers = outcome.summary.join(trades, "payload_id", "left").selectExpr(
-        "payload_id", "true AS success", "symbol", "timeframe", *RESPONSE_MEASURES, "coalesce(trades, array()) AS trades"
+        "payload_id",
+        "true AS success",
+        "symbol",
+        "timeframe",
+        *RESPONSE_MEASURES,
+        "coalesce(trades, array()) AS trades",
     )
     failures = requests.where(f"NOT {ACCEPTED}").selectExpr("payload_id", "false AS success")
     return answers.unionByName(failures, allowMissingColumns=True)
@@ -145,5 +151,5 @@ def responses(requests: DataFrame, outcome: Backtest) -> DataFrame:
 
 def equity_pages(outcome: Backtest) -> DataFrame:
     """Return the equity curves as one list of points per payload and day; a whole curve is too long for a row."""
-    points = "sort_array(collect_list(struct(ts, equity)))"
-    return outcome.equity.groupBy("payload_id", *named(day=date_of())).agg(*named(equity_curve=points))
+    points = "flatten(sort_array(collect_list(points)))"
+    return outcome.equity_points.groupBy("payload_id", *named(day=date_of())).agg(*named(equity_curve=points))

@@ -1,44 +1,59 @@
 """Complete backtests of a table of accepted runs."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from barspark.backtest import results
-from barspark.backtest.positions import LONG, Limits, Strategy, follow_signal, ledger, percent_limits
-from barspark.backtest.rules import all_hold, any_holds, bind_all, has_bad_rule, or_default, unknown_operands_of
-from barspark.backtest.signals import RANGE, run_line, signal_line
+from barspark.backtest.positions import LONG, Limits, Strategy, follow_signal, ledger
+from barspark.backtest.rules import (
+    all_hold,
+    any_holds,
+    bind_all,
+    combined,
+    has_bad_rule,
+    or_default,
+    unknown_operands_of,
+)
+from barspark.backtest.signals import RANGE, run_days, signal_days
 from barspark.operators.timeline import Timeline
 
 
 @dataclass(frozen=True)
 class Backtest:
-    """The three results of a backtest, each keyed by the runs' ids."""
+    """The results of a backtest, each keyed by the runs' ids. ``equity_points`` is the equity curve in arrays."""
 
     summary: DataFrame
     trades: DataFrame
     equity: DataFrame
+    equity_points: DataFrame
 
 
 def trade(bars: DataFrame, runs: DataFrame, ids: Sequence[str], strategy: Strategy | None = None) -> Timeline:
     """Return the ledger of following each run's entry rules, by default long with a 1% stop and a 2% target."""
-    return ledger(signal_line(bars, runs, ids), strategy or follow_signal())
+    return ledger(signal_days(bars, runs, ids), strategy or follow_signal())
+
+
+def summarize(bars: DataFrame, runs: DataFrame, ids: Sequence[str], strategy: Strategy | None = None) -> DataFrame:
+    """Return the runs with their measures, at less cost than ``backtest`` as no equity curve is kept."""
+    return results.summary(runs, results.with_growth(trade(bars, runs, ids, strategy)))
 
 
 def mark_to_market(
     bars: DataFrame, runs: DataFrame, ids: Sequence[str], strategy: Strategy | None = None
 ) -> Timeline:
-    """Like ``trade``, with a row for every bar and the growth of the runs' ``initial_capital``."""
+    """Like ``trade``, in detail and with the growth of the runs' ``initial_capital``."""
     capital = ["initial_capital"]
-    line = signal_line(bars, runs, ids, capital)
-    return results.with_growth(ledger(line, strategy or follow_signal(), every_bar=True, keep=capital))
+    days = signal_days(bars, runs, ids, capital)
+    return results.with_growth(ledger(days, strategy or follow_signal(), detailed=True, keep=capital))
 
 
 def backtest(bars: DataFrame, runs: DataFrame, ids: Sequence[str], strategy: Strategy | None = None) -> Backtest:
     """Follow the runs once, and return their summaries, trades and equity curves."""
-    marked = mark_to_market(bars, runs, ids, strategy).only(*results.MARKED_COLUMNS).checkpointed()
-    return Backtest(results.summary(runs, marked), results.trades(marked), results.equity(marked))
+    marked = mark_to_market(bars, runs, ids, strategy).checkpointed()
+    curves = results.equity(marked), results.equity_points(marked)
+    return Backtest(results.summary(runs, marked), results.trades(marked), *curves)
 
 
 def trade_as_declared(
@@ -61,7 +76,8 @@ def trade_as_declared(
             f"{bind_all('exit_rules')} AS exit_rules",
         )
     )
-    line = run_line(bars, bound, ids, crossings=True)
-    line = line.add(signal=f"exists(cases, rules -> {all_hold('rules', crossings=True)})")
-    leave = {"exit_rule": any_holds("exit_rules", crossings=True), "signal_lost": "NOT signal"}
-    return ledger(line, Strategy(f"IF(signal, {LONG}, 0)", leave, limits or percent_limits()))
+    days = run_days(bars, bound, ids, crossings=True).add(
+        signal=combined("cases", "rules", all_hold("rules", crossings=True), "a OR b", "false"),
+        told_to_leave=any_holds("exit_rules", crossings=True),
+    )
+    return ledger(days, replace(follow_signal(LONG, limits), leave={LONG: {"exit_rule": "told_to_leave"}}))

@@ -30,4 +30,5 @@ def count_entries(bars: DataFrame) -> DataFrame:
     line = Timeline.of(bars, ["symbol"], lookback=ratio_memory(1 / 14))
     line = line.apply(Kernel(_step, ["close"], doubles(*averages, "signal_change")))
     latest = {f"last_{name}": f"max_by({name}, ts)" for name in averages}
-    return line.trimmed().rows.groupBy("symbol").agg(*named(bars="count(*)", entries="count_if(signal_change > 0)", **latest))
+    measures = named(bars="count(*)", entries="count_if(signal_change > 0)", **latest)
+    return line.trimmed().rows.groupBy("symbol").agg(*measures)

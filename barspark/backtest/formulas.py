@@ -12,11 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barspark.backtest.rules import OPERAND_SLOTS
-from barspark.backtest.signals import RANGE, run_line
+from barspark.backtest.rules import OPERAND_SLOTS, OPERANDS
+from barspark.backtest.signals import RANGE, run_days
 from barspark.functions.columns import named
 from barspark.functions.compare import TOLERANCE
-from barspark.operators.range_join import clamp_ranges
 from barspark.session import checkpoint
 
 _NUMBER = r"[0-9]+\.?[0-9]*|\.[0-9]+"
@@ -78,11 +77,11 @@ def _are_valid(formulas: pa.Array) -> pa.Array:
     return pa.array(verdicts, pa.bool_()).take(coded.indices)
 
 
-def _values(formulas: pa.Array, operands: pa.Array) -> pa.Array:
+def _values(formulas: pa.Array, *operands: pa.Array) -> pa.Array:
     """Evaluate a batch of bars, one vectorised pass per distinct formula in it."""
     coded = formulas.dictionary_encode()
     codes = coded.indices.to_numpy()
-    matrix = operands.flatten().to_numpy(zero_copy_only=False).reshape(len(operands), -1)
+    matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in operands])
     rows_by_formula = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes)))
     values = np.empty(len(codes))
     with np.errstate(all="ignore"):
@@ -96,10 +95,13 @@ def formula_signals(bars: DataFrame, requests: DataFrame) -> DataFrame:
     stated = requests.where("formula IS NOT NULL").select("request_id", *RANGE, "formula")
     checked = checkpoint(stated.withColumn("valid", F.arrow_udf(_are_valid, "boolean")("formula")))
 
-    line = run_line(bars, clamp_ranges(checked.where("valid"), bars), ["request_id"])
+    days = run_days(bars, checked.where("valid"), ["request_id"])
+    unpacked = f"inline(arrays_zip(times, {', '.join(OPERANDS)})) AS (ts, {', '.join(OPERANDS)})"
+    value = F.arrow_udf(_values, "double")("formula", *OPERANDS)
     positive = f"FILTER (WHERE value >= {TOLERANCE})"
     counts = (
-        line.rows.select("request_id", "ts", F.arrow_udf(_values, "double")("formula", "operands").alias("value"))
+        days.rows.selectExpr("request_id", "formula", unpacked)
+        .withColumn("value", value)
         .groupBy("request_id")
         .agg(
             *named(

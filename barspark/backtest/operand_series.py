@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from barspark.backtest.rules import operands_of, or_default
 from barspark.backtest.signals import RANGE
+from barspark.functions.columns import named
 from barspark.functions.recurrences import span_alpha, trailing, weighted_mean
 from barspark.indicators.registry import CUSTOM_PERIOD
 from barspark.indicators.standard import HIGH_LOW_CLOSE, relative_strength, standard_step, true_range
 from barspark.operators.kernels import Columns, Kernel, doubles
-from barspark.operators.range_join import clamp_ranges, join_ranges
+from barspark.operators.range_join import join_ranges
 from barspark.operators.timeline import Timeline
 from barspark.schemas import INDICATOR_KEY, STANDARD_INDICATORS
 from barspark.session import checkpoint
@@ -51,7 +52,7 @@ def on_demand_indicators(bars: DataFrame, validated: DataFrame) -> DataFrame:
         .selectExpr("*", "split_part(operand, '_', 1) AS family", "split_part(operand, '_', 2) AS period")
         .selectExpr("*", f"""left(md5(format_string('{{"%s": %s}}', {parameter}, period)), 12) AS param_id""")
     )
-    line = _bars_of(Timeline.of(bars), checkpoint(clamp_ranges(wanted, bars)))
+    line = _bars_of(Timeline.of(bars), checkpoint(wanted))
     return line.fold(_OPERAND_KERNEL, keep=["param_id"]).select("param_id", "indicator_value")
 
 
@@ -61,7 +62,7 @@ def resolve_indicators(bars: DataFrame, stored: DataFrame, accepted: DataFrame)
     Stored values belong to the spot series. Holes in them take the value before, or 0 at the start.
     """
     instrument = ["symbol", "timeframe"]
-    requests = checkpoint(accepted.selectExpr("request_id", *RANGE, f"{operands_of(or_default('entry_rules'))} AS names"))
+    requests = checkpoint(accepted.select("request_id", *RANGE, *named(names=operands_of(or_default("entry_rules")))))
     covered = join_ranges(stored.select(*INDICATOR_KEY), requests.where("series = 'spot'"), ["request_id"], instrument)
     wanted = checkpoint(
         requests.join(covered.selectExpr("request_id", "true AS is_stored").distinct(), "request_id", "left")

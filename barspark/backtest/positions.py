@@ -15,39 +15,41 @@ Never null:
 * ``worth``: what a unit staked on the position is worth at this bar; 1 when flat;
 * ``bars``, ``best``, ``worst``: the stretch's length and its greatest and least worth;
 * ``dip``: the least ratio of a worth in the stretch to the greatest worth up to it.
+
+A *detailed* ledger also ends a stretch with each day, and lists the stretch's bars in the arrays
+``times``, ``worths`` and ``peaks`` (the greatest worth so far).
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
 
 from barspark.functions.compare import TOLERANCE
-from barspark.operators.kernels import ROWS, Columns, Kernel, doubles
+from barspark.operators.kernels import ROWS, Columns, Kernel, day_ends, doubles, packed
 from barspark.operators.timeline import Timeline
 
 LONG, SHORT = 1, -1
 
-# The fold reports these two reasons itself; a strategy's own are numbered after them.
-_LIMIT_REASONS = ["stop", "target"]
-FIRST_OWN_REASON = len(_LIMIT_REASONS) + 1
+# Exit codes: 0 is no exit, and a strategy's own reasons are numbered after the two limits.
+_STOP, _TARGET = 1, 2
 
 
 @dataclass(frozen=True)
 class Limits:
-    """Stop and target as multiples of the entry bar's ``unit`` column, to be passed by ``margin``."""
+    """Stop and target as multiples of the entry bar's ``unit`` column, or in points, to be passed by ``margin``."""
 
     stop: float
     target: float
-    unit: str = "close"
+    unit: str | None = None
     margin: float = 0.0
 
 
 def percent_limits(stop_pct: float = 1.0, target_pct: float = 2.0) -> Limits:
     """Limits in percent of the entry price. A price exactly on a limit reaches it despite rounding."""
     slack = 1e-9
-    return Limits((stop_pct - slack) / 100, (target_pct - slack) / 100)
+    return Limits((stop_pct - slack) / 100, (target_pct - slack) / 100, "close")
 
 
 def volatility_limits(stop_ranges: float = 2.0, target_ranges: float = 3.0) -> Limits:
@@ -57,111 +59,123 @@ def volatility_limits(stop_ranges: float = 2.0, target_ranges: float = 3.0) -> L
 
 @dataclass(frozen=True)
 class Strategy:
-    """How a run's bars turn into positions.
+    """How a run's bars turn into positions, in terms of columns that flag bars.
 
-    ``enter`` is SQL giving ``LONG``, ``SHORT`` or 0. ``leave`` maps exit reasons to SQL conditions, in
-    order of precedence after the limits; ``leave_short`` replaces it for short positions.
+    ``enter`` names the flags for each side, ``LONG`` or ``SHORT``; flags for both cancel out. A position
+    is closed by its limits, else by the first reason in ``leave[side]`` whose flag is set, else, with
+    ``needs_signal``, because its entry flag is no longer set.
     """
 
-    enter: str
-    leave: Mapping[str, str]
+    enter: Mapping[int, str]
     limits: Limits
-    leave_short: Mapping[str, str] | None = None
+    leave: Mapping[int, Mapping[str, str]] = field(default_factory=dict)
+    needs_signal: bool = False
+
+    @property
+    def reasons(self) -> list[str]:
+        """The exit reasons in the order of their codes, from 1."""
+        own = [reason for flags in self.leave.values() for reason in flags]
+        return list(dict.fromkeys(["stop", "target", *own, "signal_lost"]))
+
+    @property
+    def flags(self) -> list[str]:
+        return [*self.enter.values(), *(flag for flags in self.leave.values() for flag in flags.values())]
+
+    def exit_codes(self, side: int, bars: Columns) -> np.ndarray:
+        """Return the code with which each bar would close a position that is within its limits."""
+        reasons = self.reasons
+        codes = np.where(bars[self.enter[side]], 0, len(reasons) if self.needs_signal else 0)
+        for reason, flag in reversed(self.leave.get(side, {}).items()):
+            codes[bars[flag]] = reasons.index(reason) + 1
+        return codes
 
 
 def follow_signal(side: int = LONG, limits: Limits | None = None) -> Strategy:
     """Enter on ``signal``, and hold until a limit is reached or the signal is lost."""
-    return Strategy(f"IF(signal, {side}, 0)", {"signal_lost": "NOT signal"}, limits or percent_limits())
+    return Strategy({side: "signal"}, limits or percent_limits(), needs_signal=True)
 
 
 def hold_to_limits(limits: Limits) -> Strategy:
     """Enter long on ``signal``, and hold until a limit is reached whatever the signal does."""
-    return Strategy(f"IF(signal, {LONG}, 0)", {}, limits)
+    return Strategy({LONG: "signal"}, limits)
 
 
-def ledger(line: Timeline, strategy: Strategy, every_bar: bool = False, keep: Sequence[str] = ()) -> Timeline:
-    """Return the ledger of each run in ``line``; with ``every_bar``, each bar is a stretch of its own.
+def ledger(
+    days: Timeline, strategy: Strategy, detailed: bool = False, keep: Sequence[str] = (), listing: Sequence[str] = ()
+) -> Timeline:
+    """Return the ledger of each run, with its ``keep`` columns; a detailed one can be ``listing`` more prices.
 
     Positions open and close at a bar's close. A run's first bar, a bar that closes a position and a
     bar without a positive close never open one.
     """
-    leave = {"leave": strategy.leave}
-    if strategy.leave_short is not None:
-        leave["leave_short"] = strategy.leave_short
-    reasons = list(dict.fromkeys([*_LIMIT_REASONS, *(reason for rules in leave.values() for reason in rules)]))
+    folded = days.fold(position_kernel(strategy, detailed, listing), keep)
+    return folded.add(exit_reason=f"get(array{tuple(strategy.reasons)}, exit_code - 1)")
 
-    def reason_code(conditions: Mapping[str, str]) -> str:
-        cases = "".join(f"WHEN {test} THEN {reasons.index(reason) + 1} " for reason, test in conditions.items())
-        return f"CASE {cases}ELSE 0 END" if cases else "0"
 
-    line = line.add(enter=strategy.enter, **{name: reason_code(rules) for name, rules in leave.items()})
-    line = line.fold(position_kernel(strategy.limits, every_bar, list(leave)), keep=["close", *keep])
-    if every_bar:
-        line = line.add(bars="1L", best="worth", worst="worth", dip="1D")
-    return line.add(exit_reason=f"get(array{tuple(reasons)}, exit_code - 1)")
-
-
-def position_kernel(limits: Limits, every_bar: bool = False, leave: Sequence[str] = ("leave",)) -> Kernel:
+def position_kernel(strategy: Strategy, detailed: bool = False, listing: Sequence[str] = ()) -> Kernel:
     outputs = {
+        "ts": "timestamp_ntz",
         "side": "int",
         "entry_time": "timestamp_ntz",
         "exit_code": "int",
-        **doubles("entry_price", "stop_price", "target_price", "worth"),
-        **({} if every_bar else {"bars": "bigint", **doubles("best", "worst", "dip")}),
+        "bars": "bigint",
+        **doubles("close", "entry_price", "stop_price", "target_price", "worth", "best", "worst", "dip"),
     }
-    inputs = list(dict.fromkeys(["ts", "close", limits.unit, "enter", *leave]))
-    return Kernel(partial(_ledger_step, limits, every_bar), inputs, outputs)
+    if detailed:
+        outputs |= packed({"times": "timestamp_ntz", **doubles("worths", "peaks", *listing)})
+    inputs = dict.fromkeys(["times", "close", strategy.limits.unit or "close", *strategy.flags, *listing])
+    return Kernel(partial(_ledger_step, strategy, detailed), list(inputs), outputs)
 
 
-def _ledger_step(limits: Limits, every_bar: bool, bars: Columns, state: dict) -> Columns:
-    wanted = np.where(bars["close"] > 0, bars["enter"], 0)
+def _ledger_step(strategy: Strategy, detailed: bool, bars: Columns, state: dict) -> Columns:
+    limits = strategy.limits
+    wanted = sum(side * bars[flag] for side, flag in strategy.enter.items()) * (bars["close"] > 0)
     if "open_position" not in state:
         wanted[0] = 0
 
     # Index 0 replays the entry bar of a position carried in from earlier bars, or is idle.
     carried = state.get("open_position") or (0, 0, 1.0, 0.0)
-    columns = wanted, bars["ts"].astype("datetime64[us]").view(np.int64), bars["close"], bars[limits.unit]
-    side, micros, close, unit = (np.concatenate([[first], rest]) for first, rest in zip(carried, columns))
-    leave = {LONG: bars["leave"], SHORT: bars.get("leave_short", bars["leave"])}
-    leave = {held: np.concatenate([[0], codes]) for held, codes in leave.items() if held in side}
+    units = bars[limits.unit] if limits.unit else np.ones(len(wanted))
+    columns = wanted, bars["times"].astype("datetime64[us]").view(np.int64), bars["close"], units
+    side, micros, close, unit = columns = [np.concatenate([[first], rest]) for first, rest in zip(carried, columns)]
+    leave = {held: np.concatenate([[0], strategy.exit_codes(held, bars)]) for held in strategy.enter}
 
     stop, target = close - side * limits.stop * unit, close + side * limits.target * unit
     entries, exits, codes = _chain_positions(side, leave, close, stop, target, limits.margin)
     is_open = bool(entries) and exits[-1] == len(close)
-    state["open_position"] = [column[entries[-1]].item() for column in (side, micros, close, unit)] if is_open else None
+    state["open_position"] = [column[entries[-1]].item() for column in columns] if is_open else None
 
     entry, held_until, exit_code = np.zeros((3, len(close) + 1), dtype=np.int64)
     entry[entries], held_until[entries], exit_code[exits] = entries, exits, codes
-    entry = np.maximum.accumulate(entry)[1:-1]
+    entry, exit_code = np.maximum.accumulate(entry)[1:-1], exit_code[1:-1]
     held = np.arange(1, len(close)) <= np.maximum.accumulate(held_until)[1:-1]
-    exit_code = exit_code[1:-1]
-    worth = 1 + np.where(held, side[entry] * (close[1:] / close[entry] - 1), 0)
-
-    if every_bar:
-        rows, stretches = np.arange(len(worth)), {}
-    else:
-        rows = np.append(np.flatnonzero(exit_code[:-1]), len(worth) - 1)
-        stretches = _stretch_extremes(worth, rows)
+    worths = 1 + np.where(held, side[entry] * (close[1:] / close[entry] - 1), 0)
+
+    ends = (exit_code > 0) | day_ends(bars["times"]) if detailed else exit_code > 0
+    ends[-1] = True
+    rows = np.flatnonzero(ends)
     entry, if_held = entry[rows], np.where(held[rows], 1, np.nan)
     return {
+        **bars,
+        **_stretches(worths, rows),
         ROWS: rows,
+        "ts": bars["times"][rows],
+        "close": bars["close"][rows],
         "side": side[entry] * if_held,
         "entry_time": np.where(held[rows], micros[entry].view("datetime64[us]"), np.datetime64("NaT")),
         "entry_price": close[entry] * if_held,
         "stop_price": stop[entry] * if_held,
         "target_price": target[entry] * if_held,
         "exit_code": exit_code[rows],
-        "worth": worth[rows],
-        **stretches,
     }
 
 
-def _next_marked(marks: np.ndarray) -> list[int]:
+def _next_marked(marks: np.ndarray) -> memoryview:
     """For each index, and two beyond the end, the first index from there on with a mark, else the length."""
     own = np.full(len(marks) + 2, len(marks))
     marked = np.flatnonzero(marks)
     own[marked] = marked
-    return np.minimum.accumulate(own[::-1])[::-1].tolist()
+    return memoryview(np.minimum.accumulate(own[::-1])[::-1])
 
 
 def _chain_positions(
@@ -178,7 +192,7 @@ def _chain_positions(
     """
     next_entry = _next_marked(side)
     next_leave = {held: _next_marked(codes) for held, codes in leave.items()}
-    gains = {held: (held * close).tolist() for held in leave}
+    gains = {held: memoryview(held * close) for held in leave}
     entries, exits, codes = [], [], []
     start = next_entry[0]
     while start < len(close):
@@ -190,21 +204,25 @@ def _chain_positions(
         if end == len(close):
             codes.append(0)
         else:
-            codes.append(1 if prices[end] <= floor else 2 if prices[end] >= ceiling else leave[held].item(end))
+            price = prices[end]
+            codes.append(_STOP if price <= floor else _TARGET if price >= ceiling else leave[held].item(end))
         entries.append(start)
         exits.append(end)
         start = next_entry[end + 1]
     return entries, exits, codes
 
 
-def _stretch_extremes(worth: np.ndarray, ends: np.ndarray) -> Columns:
+def _stretches(worths: np.ndarray, ends: np.ndarray) -> Columns:
     starts = np.concatenate([[0], ends[:-1] + 1])
     lengths = ends + 1 - starts
     # Complex numbers order by their real part first, so the running peak restarts with each stretch.
-    peak = np.maximum.accumulate(np.repeat(starts, lengths) + 1j * worth).imag
+    peaks = np.maximum.accumulate(np.repeat(starts, lengths) + 1j * worths).imag
     return {
         "bars": lengths,
-        "best": peak[ends],
-        "worst": np.minimum.reduceat(worth, starts),
-        "dip": np.minimum.reduceat(worth / np.maximum(peak, 1), starts),
+        "worths": worths,
+        "peaks": peaks,
+        "worth": worths[ends],
+        "best": peaks[ends],
+        "worst": np.minimum.reduceat(worths, starts),
+        "dip": np.minimum.reduceat(worths / np.maximum(peaks, 1), starts),
     }

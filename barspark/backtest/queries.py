@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barspark.backtest import builder, engine, entry_counts, formulas, grids, jobs, operand_series, results, signals
 from barspark.backtest.positions import SHORT, follow_signal, hold_to_limits, ledger, volatility_limits
-from barspark.backtest.requests import ACCEPTED, validate, with_range
-from barspark.settings import RUN_DATE
+from barspark.backtest.requests import ACCEPTED, NO_RANGE, validate, with_range
+from barspark.backtest.rules import BENCHMARK_RULES
+from barspark.plans.indicator_store import precompute_indicators
+from barspark.schemas import SERIES_KEY
+from barspark.session import numbered
+from barspark.settings import DEFAULT_CAPITAL, RUN_DATE
 from barspark.sources import csv_lines
 from barspark.sources.inputs import read_bars, read_input
 from barspark.sources.warehouse import Warehouse
@@ -59,6 +63,22 @@ def backtest_summary(spark: SparkSession, data_dir: str, run_date: datetime = RU
     return jobs.run_backtests(warehouse, read_bars(spark, data_dir), _requests(spark, data_dir), run_date).summary
 
 
+def precomputed_backtest(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
+    """Write the indicator files, then summarise every accepted request from them without recomputing."""
+    warehouse = Warehouse.scratch(spark)
+    precompute_indicators(warehouse, read_bars(spark, data_dir))
+    summary = engine.summarize(warehouse.indicator_files.read(), _accepted(spark, data_dir, run_date), _REQUEST)
+    return summary.select("request_id", "symbol", "timeframe", "bars", *results.MEASURES)
+
+
+def benchmark_strategy_backtest(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
+    """The yardstick for other strategies: close above EMA 20 and RSI above 50, on every series' trailing year."""
+    bars = read_bars(spark, data_dir)
+    terms = [*NO_RANGE, f"{BENCHMARK_RULES} AS entry_rules", f"double({DEFAULT_CAPITAL}) AS initial_capital"]
+    runs = numbered(with_range(bars.select(*SERIES_KEY).distinct().selectExpr("*", *terms), run_date), "run_no")
+    return engine.summarize(bars, runs, ["run_no"]).select(*SERIES_KEY, "bars", *results.MEASURES)
+
+
 def backtest_full_rules(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """Closed trades with their exit reasons, when rule groups, real crossings and exit rules all count."""
     runs = _accepted(spark, data_dir, run_date)
@@ -73,8 +93,8 @@ def backtest_atr_exits(spark: SparkSession, data_dir: str, run_date: datetime =
 
 def trade_excursions(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """Each trade's entry candle, and how far the price ran for and against it."""
-    line = signals.signal_line(read_bars(spark, data_dir), _accepted(spark, data_dir, run_date), _REQUEST)
-    return results.excursions(ledger(line, follow_signal(), every_bar=True, keep=["high", "low"]))
+    days = signals.signal_days(read_bars(spark, data_dir), _accepted(spark, data_dir, run_date), _REQUEST)
+    return results.excursions(ledger(days, follow_signal(), detailed=True, listing=["high", "low"]))
 
 
 def grid_backtest(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:

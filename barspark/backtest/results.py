@@ -23,19 +23,6 @@ TRADE_COLUMNS = {
 }
 MEASURES = ["total_trades", "win_rate", "total_pnl", "total_pnl_pct", "max_drawdown_pct", "equity_return_pct"]
 
-# All that the trades, equity and summary need from a ledger with every bar and its growth.
-MARKED_COLUMNS = [
-    "close",
-    "side",
-    "entry_time",
-    "entry_price",
-    "exit_code",
-    "bars",
-    "initial_capital",
-    "growth",
-    "drawdown_pct",
-]
-
 
 def trades(ledger: Timeline, extra: Sequence[str] = ()) -> DataFrame:
     """One row per closed position, numbered from 1 within its run. ``pnl`` is for one unit."""
@@ -61,21 +48,28 @@ def positions(ledger: Timeline) -> DataFrame:
 
 
 def excursions(ledger: Timeline) -> DataFrame:
-    """How far the price rose and fell during each closed trade. Needs every bar, with ``high`` and ``low``."""
-    entered, after = "FILTER (WHERE ts = entry_time)", "FILTER (WHERE ts > entry_time)"
+    """How far the price rose and fell during each closed trade, from a ledger listing ``high`` and ``low``."""
+    line = ledger.add(entry_no="int(array_position(times, entry_time))")
+    line = line.add(**{f"held_{name}": f"slice({name}, entry_no + 1, bars)" for name in ("times", "high", "low")})
+
+    def first_extreme(prices: str, extreme: str, sign: str) -> str:
+        """The extreme with its time, as a struct that sorts first when the price is furthest out and earliest."""
+        price = f"{extreme}({prices})"
+        time = f"element_at(held_times, int(array_position({prices}, {price})))"
+        return f"IF(entry_no < bars, struct({sign}{price} AS price, {time} AS ts), NULL)"
+
+    stretch = {
+        "entry_high": "get(high, entry_no - 1)",
+        "entry_low": "get(low, entry_no - 1)",
+        "highest": first_extreme("held_high", "array_max", "-"),
+        "lowest": first_extreme("held_low", "array_min", ""),
+        "exit_time": f"IF({CLOSED}, ts, NULL)",
+    }
+    line = line.add(**stretch).only("side", "exit_code", "entry_time", "entry_price", "bars", "entry_no", *stretch)
     return (
-        _numbered(ledger)
+        _numbered(line)
         .rows.groupBy(*ledger.keys, "trade_no", "entry_time", "entry_price")
-        .agg(
-            *named(
-                exit_time=f"max(ts) FILTER (WHERE {CLOSED})",
-                entry_high=f"max(high) {entered}",
-                entry_low=f"max(low) {entered}",
-                bars_held=f"count(*) {after}",
-                highest=f"min(struct(-high AS price, ts)) {after}",
-                lowest=f"min(struct(low AS price, ts)) {after}",
-            )
-        )
+        .agg(*named(bars_held="sum(bars - entry_no)", **{name: f"min({name})" for name in stretch}))
         .where("exit_time IS NOT NULL")
         .selectExpr(
             *ledger.keys,
@@ -107,10 +101,25 @@ def with_growth(ledger: Timeline) -> Timeline:
     )
 
 
+def equity_points(grown: Timeline) -> DataFrame:
+    """Each stretch's part of the equity curve as the array ``points``.
+
+    Needs a detailed ledger ``with_growth`` that kept the ``initial_capital``.
+    """
+    point = "struct(time AS ts, initial_capital * stake * bar_worth AS equity)"
+    return grown.select(points=f"zip_with(times, worths, (time, bar_worth) -> {point})")
+
+
 def equity(grown: Timeline) -> DataFrame:
-    """The equity curve, from a ledger ``with_growth`` that has every bar and the ``initial_capital``."""
-    line = grown.add(in_position=f"side IS NOT NULL AND NOT {CLOSED}", equity="initial_capital * growth")
-    return line.select("in_position", "equity", "drawdown_pct")
+    """The equity and drawdown at every bar. Needs the same ledger as ``equity_points``."""
+    growth = "stake * worths[bar_no]"
+    return grown.rows.selectExpr("*", "posexplode(times) AS (bar_no, time)").selectExpr(
+        *grown.keys,
+        "time AS ts",
+        f"(time >= entry_time AND NOT ({CLOSED} AND bar_no = bars - 1)) IS TRUE AS in_position",
+        f"initial_capital * {growth} AS equity",
+        f"100 * (1 - {growth} / greatest(1D, peak, stake * peaks[bar_no], {growth})) AS drawdown_pct",
+    )
 
 
 def totals(grown: Timeline, **more: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """SQL that checks, binds and evaluates rules of the form ``left OPERATOR right``.
 
-A bar carries its operand values as the array ``operands``. Binding a rule, once per request, turns
-its names into positions in that array and its operator into the interval in which ``left - right``
-must lie. Evaluating it on a bar is then the same small expression for every rule, and a null or NaN
-side falls in no interval.
+Rules are evaluated on a day of bars at a time: ``operands`` holds one array of values per operand.
+Binding a rule, once per request, turns its names into positions in ``operands`` and its operator
+into the interval in which ``left - right`` must lie. Evaluating it is then the same small expression
+for every rule, and a side without a value falls in no interval.
 """
 
 import math
@@ -14,7 +14,7 @@ from barspark.schemas import PRICES, RULES_TYPE, STANDARD_INDICATORS
 OPERANDS = [*PRICES, *STANDARD_INDICATORS]
 OPERAND_SLOTS = {**{name: slot for slot, name in enumerate(OPERANDS)}, "current_close": OPERANDS.index("close")}
 
-# The array ends in a zero, which stands in for the right operand of a comparison with a constant.
+# The last position holds zeros, which stand in for the right operand of a comparison with a constant.
 _ZERO_SLOT = len(OPERANDS)
 
 _NEARLY = math.nextafter(TOLERANCE, 0)
@@ -28,11 +28,13 @@ _INTERVALS = {
     "crosses_below": (-math.inf, -TOLERANCE),
 }
 
-_DEFAULT_RULES = f"CAST(array(struct('close', 'greater_than', NULL, 'ema_20', 1)) AS {RULES_TYPE})"
+_ABOVE_AVERAGE = "struct('close', 'greater_than', NULL, 'ema_20', 1)"
+_DEFAULT_RULES = f"CAST(array({_ABOVE_AVERAGE}) AS {RULES_TYPE})"
+BENCHMARK_RULES = f"CAST(array({_ABOVE_AVERAGE}, struct('rsi_14', 'greater_than', 50, NULL, 1)) AS {RULES_TYPE})"
 
 
 def operand_array(prefix: str = "") -> str:
-    return f"array({', '.join(prefix + name for name in OPERANDS)}, 0D)"
+    return f"array({', '.join(prefix + name for name in OPERANDS)}, array_repeat(0D, size(times)))"
 
 
 def operand_name(text: str) -> str:
@@ -76,18 +78,19 @@ def slot_of(name: str) -> str:
 
 def bind(left: str, operator: str, right: str, value: str) -> str:
     """A checked rule in the form that ``holds`` evaluates. Its right side is ``right``, else ``value``, else 0."""
+    constant = f"IF({right} IS NULL, nanvl(coalesce({value}, 0D), NULL), 0D)"
 
     def edge(which: int) -> str:
-        cases = " ".join(f"WHEN '{name}' THEN double('{edges[which]!r}')" for name, edges in _INTERVALS.items())
-        return f"CASE {operator} {cases} END"
+        """An open edge stays open even against an infinite constant, where their sum would be NaN."""
+        edges = ", ".join(f"'{name}', double('{interval[which]!r}')" for name, interval in _INTERVALS.items())
+        return f"nanvl(map({edges})[{operator}] + {constant}, -{constant})"
 
     return f"""named_struct(
         'left', {slot_of(left)},
         'right', coalesce({slot_of(right)}, {_ZERO_SLOT}),
-        'value', IF({right} IS NULL, coalesce({value}, 0D), 0D),
         'least', {edge(0)},
         'most', {edge(1)},
-        'crossing', CASE {operator} WHEN 'crosses_above' THEN 1 WHEN 'crosses_below' THEN -1 ELSE 0 END)"""
+        'is_crossing', startswith({operator}, 'crosses'))"""
 
 
 def bind_all(rules: str) -> str:
@@ -97,24 +100,42 @@ def bind_all(rules: str) -> str:
 
 
 def holds(rule: str, crossings: bool = False) -> str:
-    """Whether a bound rule holds on the current bar.
+    """An array that says for each bar of the day whether a bound rule holds.
 
-    A crossing is a plain level test, unless ``crossings`` also asks that the level was not yet
-    exceeded on the bar before, whose values are ``previous_operands``.
+    A crossing is a plain level test, unless ``crossings`` also asks that the test failed on the bar
+    before, whose values are in ``previous_operands``.
     """
 
-    def gap(values: str) -> str:
-        return f"({values}[{rule}.left] - {values}[{rule}.right] - {rule}.value)"
+    def test(values: str, verdict: str) -> str:
+        inside = f"(l - r >= {rule}.least AND l - r <= {rule}.most)"
+        return f"zip_with({values}[{rule}.left], {values}[{rule}.right], (l, r) -> {inside} IS {verdict})"
 
-    test = f"{gap('operands')} >= {rule}.least AND {gap('operands')} <= {rule}.most"
-    if crossings:
-        test += f" AND ({rule}.crossing = 0 OR {rule}.crossing * {gap('previous_operands')} < {TOLERANCE})"
-    return f"coalesce({test}, false)"
+    level = test("operands", "TRUE")
+    if not crossings:
+        return level
+    return f"IF({rule}.is_crossing, {both(level, test('previous_operands', 'FALSE'))}, {level})"
+
+
+def both(flags: str, other_flags: str) -> str:
+    return f"zip_with({flags}, {other_flags}, (a, b) -> a AND b)"
+
+
+def combined(items: str, item: str, values: str, step: str, if_none: str) -> str:
+    """Reduce the per-bar ``values`` of each ``item`` in ``items`` bar by bar, with a ``step`` over ``a`` and ``b``."""
+    return f"""aggregate(
+        transform({items}, {item} -> {values}),
+        IF(false, array({if_none}), NULL),
+        (so_far, next) -> coalesce(zip_with(so_far, next, (a, b) -> {step}), next),
+        total -> coalesce(total, array_repeat({if_none}, size(times))))"""
 
 
 def all_hold(rules: str, crossings: bool = False) -> str:
-    return f"forall({rules}, rule -> {holds('rule', crossings)})"
+    return combined(rules, "rule", holds("rule", crossings), "a AND b", "true")
 
 
 def any_holds(rules: str, crossings: bool = False) -> str:
-    return f"exists({rules}, rule -> {holds('rule', crossings)})"
+    return combined(rules, "rule", holds("rule", crossings), "a OR b", "false")
+
+
+def count_holding(rules: str) -> str:
+    return combined(rules, "rule", f"CAST({holds('rule')} AS ARRAY<INT>)", "a + b", "0")

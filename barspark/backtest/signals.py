@@ -1,66 +1,83 @@
-"""Brings runs and bars together, and evaluates the runs' rules on those bars."""
+"""Brings runs and bars together, and evaluates the runs' rules on those bars.
+
+There are many times more pairs of a run and a bar than there are bars. So a series travels as one
+row per day, with ``times``, prices and indicators as arrays, and only those rows are joined,
+shuffled and sorted.
+"""
 
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barspark.backtest.rules import OPERANDS, all_hold, bind_all, holds, operand_array, or_default
+from barspark.backtest.rules import OPERANDS, all_hold, bind_all, count_holding, operand_array, or_default
 from barspark.functions.recurrences import previous
-from barspark.indicators.standard import STANDARD_KERNEL, STANDARD_LOOKBACK, standard_step
-from barspark.operators.kernels import Columns, Kernel, doubles
-from barspark.operators.range_join import history_for, join_ranges
+from barspark.indicators.standard import STANDARD_LOOKBACK, standard_step
+from barspark.operators.kernels import Columns, Kernel, doubles, packed_by_day
+from barspark.operators.range_join import join_packed_ranges, rows_for
 from barspark.operators.timeline import Timeline, has_long_sequence
 from barspark.schemas import PRICES, SERIES_KEY, STANDARD_INDICATORS
 from barspark.session import checkpoint
 
 RANGE = [*SERIES_KEY, "range_start", "range_end"]
-BOUND_ENTRY_RULES = f"{bind_all(or_default('entry_rules'))} AS entry_rules"
+_BOUND_ENTRY_RULES = f"{bind_all(or_default('entry_rules'))} AS entry_rules"
 
 
-def _standard_and_previous(bars: Columns, state: dict) -> Columns:
-    values = {**bars, **standard_step(bars, state)}
-    earlier = {f"last_{name}": previous(np.ma.getdata(values[name]), state, f"last_{name}") for name in OPERANDS}
-    return {**values, **earlier}
+def _is_precomputed(bars: DataFrame) -> bool:
+    return set(STANDARD_INDICATORS) <= set(bars.columns)
 
 
-_CROSSING_KERNEL = Kernel(
-    _standard_and_previous, PRICES, doubles(*STANDARD_INDICATORS, *(f"last_{name}" for name in OPERANDS))
-)
+def _series_days(bars: DataFrame, crossings: bool, split: bool | None = None) -> Timeline:
+    """Pack each series' prices and indicators by day; with ``crossings``, also those of each bar before."""
+    precomputed = _is_precomputed(bars)
+    lagged = {f"last_{name}": name for name in OPERANDS if crossings}
 
+    def step(given: Columns, state: dict) -> Columns:
+        computed = {} if precomputed else standard_step(given, state)
+        values = {name: np.ma.getdata(column) for name, column in {**given, **computed}.items()}
+        return {**values, **{name: previous(values[source], state, name) for name, source in lagged.items()}}
 
-def operand_line(bars: DataFrame, crossings: bool = False, split: bool | None = None) -> Timeline:
-    """Give each bar its prices and indicators, by name and as ``operands``.
+    kernel = Kernel(step, OPERANDS if precomputed else PRICES, doubles(*STANDARD_INDICATORS, *lagged))
+    line = Timeline.of(bars, lookback=1 if precomputed else STANDARD_LOOKBACK + 1, split=split)
+    return line.apply(packed_by_day(kernel)).trimmed()
 
-    With ``crossings`` it also gets the ``previous_operands`` of the bar before it.
-    """
-    line = Timeline.of(bars, lookback=STANDARD_LOOKBACK + 1, split=split)
-    if not crossings:
-        return line.apply(STANDARD_KERNEL, PRICES).trimmed().add(operands=operand_array())
-    line = line.apply(_CROSSING_KERNEL, PRICES).trimmed()
-    return line.add(operands=operand_array(), previous_operands=operand_array("last_"))
+
+def _with_operands(days: Timeline, crossings: bool) -> Timeline:
+    return days.add(operands=operand_array(), **({"previous_operands": operand_array("last_")} if crossings else {}))
+
+
+def operand_days(bars: DataFrame, crossings: bool = False) -> Timeline:
+    """Return every series' days, ready for rules to be evaluated on them."""
+    return _with_operands(_series_days(bars, crossings), crossings)
 
 
-def run_line(bars: DataFrame, runs: DataFrame, ids: Sequence[str], crossings: bool = False) -> Timeline:
-    """Return each run's bars in range, with the run's columns and the bars' operands.
+def run_days(bars: DataFrame, runs: DataFrame, ids: Sequence[str], crossings: bool = False) -> Timeline:
+    """Like ``operand_days`` for the bars in each run's range, with the run's columns.
 
     Indicators start at the beginning of a series, not of a range, so all runs on a series share them.
+    Bars that already have the twelve columns, as the indicator files do, need no history for that.
     """
     runs = checkpoint(runs)
-    series = operand_line(history_for(bars, runs), crossings, split=has_long_sequence(bars))
-    return series.branch(join_ranges(series.rows, runs, ids), ids)
+    needed = rows_for(bars, runs, with_history=crossings or not _is_precomputed(bars))
+    series = _series_days(needed, crossings, split=has_long_sequence(bars))
+    return _with_operands(series.branch(join_packed_ranges(series.rows, runs, ids), ids), crossings)
 
 
-def signal_line(bars: DataFrame, runs: DataFrame, ids: Sequence[str], keep: Sequence[str] = ()) -> Timeline:
-    """Like ``run_line``, with a ``signal`` that is true where all the run's entry rules hold."""
-    bound = runs.selectExpr(*ids, *RANGE, *keep, BOUND_ENTRY_RULES)
-    return run_line(bars, bound, ids).add(signal=all_hold("entry_rules"))
+def signal_days(bars: DataFrame, runs: DataFrame, ids: Sequence[str], keep: Sequence[str] = ()) -> Timeline:
+    """Like ``run_days``, with the array ``signal``, which is true where all the run's entry rules hold."""
+    bound = runs.selectExpr(*ids, *RANGE, *keep, _BOUND_ENTRY_RULES)
+    return run_days(bars, bound, ids).add(signal=all_hold("entry_rules"))
 
 
 def signal_report(bars: DataFrame, runs: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Per run and bar: how many rules hold, whether all do, and whether that has just begun."""
-    line = run_line(bars, runs.selectExpr(*ids, *RANGE, BOUND_ENTRY_RULES), ids)
-    line = line.add(rules_held=f"aggregate(entry_rules, 0, (held, rule) -> held + int({holds('rule')}))")
-    line = line.add(signal="rules_held = size(entry_rules)").only("rules_held", "signal")
-    line = line.running(before=True, last_signal=("last", "signal"))
-    return line.select("rules_held", "signal", rising="signal AND last_signal <=> false")
+    days = run_days(bars, runs.selectExpr(*ids, *RANGE, _BOUND_ENTRY_RULES), ids)
+    days = days.add(held=count_holding("entry_rules"), rules="size(entry_rules)").only("times", "held", "rules")
+    days = days.running(before=True, held_overnight=("last", "element_at(held, -1)"))
+    return days.rows.selectExpr("*", "posexplode(held) AS (bar_no, rules_held)").selectExpr(
+        *ids,
+        "times[bar_no] AS ts",
+        "rules_held",
+        "rules_held = rules AS signal",
+        "rules_held = rules AND coalesce(get(held, bar_no - 1), held_overnight, rules) < rules AS rising",
+    )

@@ -76,7 +76,9 @@ def rules_for(catalog: DataFrame, rules: DataFrame, slug: str) -> DataFrame:
 def statistics(catalog: DataFrame, rules: DataFrame) -> DataFrame:
     """Count indicators, implemented ones and templates per category, and in total under a null category."""
     counts = named(
-        indicators="count(*)", implemented="count_if(implementation_status = 'implemented')", templates="sum(rule_count)"
+        indicators="count(*)",
+        implemented="count_if(implementation_status = 'implemented')",
+        templates="sum(rule_count)",
     )
     return summary(catalog, rules).rollup("category").agg(*counts)
 
@@ -88,5 +90,7 @@ def operand_coverage(rules: DataFrame, requests: DataFrame) -> DataFrame:
     in_requests = requests.selectExpr("concat(entry_rules, exit_rules) AS rules").selectExpr(
         f"explode({operands_of('rules')}) AS operand", "false AS in_template"
     )
-    counts = named(known=is_known_operand("operand"), templates="count_if(in_template)", requests="count_if(NOT in_template)")
+    counts = named(
+        known=is_known_operand("operand"), templates="count_if(in_template)", requests="count_if(NOT in_template)"
+    )
     return in_templates.unionByName(in_requests).groupBy("operand").agg(*counts)

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from barspark.backtest import results
 from barspark.backtest.engine import trade
 from barspark.backtest.positions import LONG, SHORT, Limits, Strategy, ledger, percent_limits
-from barspark.backtest.rules import all_hold, any_holds, bind, holds, is_known_operand, is_operator
-from barspark.backtest.signals import operand_line, run_line
+from barspark.backtest.rules import all_hold, any_holds, bind, both, holds, is_known_operand, is_operator
+from barspark.backtest.signals import operand_days, run_days
 from barspark.catalog.entries import TEMPLATE_KEY
 from barspark.functions.clock import within
 from barspark.functions.columns import named
 from barspark.schemas import RULES_TYPE, SERIES_KEY
-from barspark.session import checkpoint
+from barspark.session import checkpoint, numbered
 
 # Every task gets a copy of one page of templates at a time; a larger catalog takes more passes.
 PAGE_ROWS = 1000
@@ -39,10 +39,9 @@ def _pages(items: DataFrame) -> list[Column]:
     ]
 
 
-def _with_each(rows: DataFrame, pages: list[Column], condition: str = "true") -> DataFrame:
-    """Repeat each row for every ``item`` on the pages that meets the condition, with that item's columns."""
-    matching = f"inline(filter(_page, item -> {condition}))"
-    passes = [rows.withColumn("_page", page).selectExpr("* EXCEPT (_page)", matching) for page in pages]
+def _with_each(rows: DataFrame, pages: list[Column]) -> DataFrame:
+    """Repeat each row for every item on the pages, with that item's columns."""
+    passes = [rows.withColumn("_page", page).selectExpr("* EXCEPT (_page)", "inline(_page)") for page in pages]
     return reduce(DataFrame.unionByName, passes)
 
 
@@ -51,24 +50,16 @@ def _spans(bars: DataFrame) -> DataFrame:
     return bars.groupBy(*SERIES_KEY).agg(*named(range_start="min(ts)", range_end="max(ts) + INTERVAL 1 SECOND"))
 
 
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """Add a compact id; the checkpoint is what makes it the same for every reader and retry."""
-    return checkpoint(rows.selectExpr("*", f"monotonically_increasing_id() AS {name}"))
-
-
 def scan(bars: DataFrame, rules: DataFrame) -> DataFrame:
     """For each usable template and series: how often it held, when last, and whether it holds now."""
-    templates = _numbered(usable(rules).selectExpr(*TEMPLATE_KEY, _BOUND_RULE), "template_no")
-    pages = _pages(templates)
-    hits = (
-        _with_each(operand_line(bars, crossings=True).rows, pages, holds("item.rule", crossings=True))
-        .groupBy("template_no", *SERIES_KEY)
-        .agg(*named(hits="count(*)", last_hit_ts="max(ts)"))
-    )
+    pages = _pages(checkpoint(usable(rules).selectExpr(*TEMPLATE_KEY, _BOUND_RULE)))
+    latest_hit = "max(try_element_at(times, -nullif(int(array_position(reverse(held), true)), 0)))"
     return (
-        _with_each(bars.groupBy(*SERIES_KEY).agg(*named(latest="max(ts)")), pages)
-        .join(hits, ["template_no", *SERIES_KEY], "left")
-        .selectExpr(*TEMPLATE_KEY, *SERIES_KEY, "coalesce(hits, 0) AS hits", "last_hit_ts", "last_hit_ts <=> latest AS holds_now")
+        _with_each(operand_days(bars, crossings=True).rows, pages)
+        .selectExpr(*TEMPLATE_KEY, *SERIES_KEY, "ts", "times", f"{holds('rule', crossings=True)} AS held")
+        .groupBy(*TEMPLATE_KEY, *SERIES_KEY)
+        .agg(*named(hits="sum(size(array_remove(held, false)))", last_hit_ts=latest_hit, latest="max(ts)"))
+        .selectExpr("* EXCEPT (latest)", "last_hit_ts <=> latest AS holds_now")
     )
 
 
@@ -80,9 +71,9 @@ def compare_long_entries(
     ``bars`` holds one series per symbol. The results are totalled by template and market segment.
     """
     as_rules = f"CAST(array(struct(left_operand, operator, right_value, right_operand, 1)) AS {RULES_TYPE})"
-    entries = usable(rules).where("purpose = 'entry_long'").selectExpr("slug", "rule_name", f"{as_rules} AS entry_rules")
+    entries = usable(rules).where("purpose = 'entry_long'").select("slug", "rule_name", *named(entry_rules=as_rules))
     markets = _spans(bars.where(within(start, end))).join(instruments.select("symbol", "segment"), "symbol")
-    runs = _numbered(_with_each(markets, _pages(checkpoint(entries))), "run_no")
+    runs = numbered(_with_each(markets, _pages(checkpoint(entries))), "run_no")
 
     outcomes = results.totals(results.with_growth(trade(bars, runs, ["run_no"]))).join(runs, "run_no")
     averages = {"mean_return_pct": "avg(equity_return_pct)", "worst_drawdown_pct": "max(max_drawdown_pct)"}
@@ -106,22 +97,23 @@ def backtest_strategies(bars: DataFrame, rules: DataFrame, limits: Limits | None
     lists = {f"{purpose}_rules": f"collect_list(rule) FILTER (WHERE purpose = '{purpose}')" for purpose in _PURPOSES}
     rule_sets = usable(rules).selectExpr("slug", "purpose", _BOUND_RULE).groupBy("slug").agg(*named(**lists))
     rule_sets = checkpoint(rule_sets.where("size(entry_long_rules) + size(entry_short_rules) > 0"))
-    runs = _numbered(_with_each(_spans(bars), _pages(rule_sets)), "run_no")
-
-    def fires(purpose: str) -> str:
-        return any_holds(f"{purpose}_rules", crossings=True)
+    runs = numbered(_with_each(_spans(bars), _pages(rule_sets)), "run_no")
 
-    def exits(side: str, guarded: str) -> dict[str, str]:
-        guards = {purpose: f"{guarded} AND {fires(purpose)}" for purpose in ("stop_loss", "take_profit")}
-        return {**guards, "exit_rule": fires(f"exit_{side}")}
-
-    wanted_side = f"IF({fires('entry_long')}, {LONG}, 0) + IF({fires('entry_short')}, {SHORT}, 0)"
-    strategy = Strategy(
-        enter=f"IF({all_hold('filter_rules', crossings=True)}, {wanted_side}, 0)",
-        leave=exits("long", "true"),
-        leave_short=exits("short", "size(entry_long_rules) = 0"),
-        limits=limits or percent_limits(),
+    days = run_days(bars, runs, ["run_no"], crossings=True).add(
+        allowed=all_hold("filter_rules", crossings=True),
+        **{purpose: any_holds(f"{purpose}_rules", crossings=True) for purpose in _PURPOSES if purpose != "filter"},
+    )
+    guards, never = ["stop_loss", "take_profit"], "array_repeat(false, size(times))"
+    days = days.add(
+        go_long=both("entry_long", "allowed"),
+        go_short=both("entry_short", "allowed"),
+        **{f"short_{guard}": f"IF(size(entry_long_rules) = 0, {guard}, {never})" for guard in guards},
     )
+    leave = {
+        LONG: {**{guard: guard for guard in guards}, "exit_rule": "exit_long"},
+        SHORT: {**{guard: f"short_{guard}" for guard in guards}, "exit_rule": "exit_short"},
+    }
+    strategy = Strategy({LONG: "go_long", SHORT: "go_short"}, limits or percent_limits(), leave)
     counts = {
         "long_trades": f"count_if({results.CLOSED} AND side = {LONG})",
         "short_trades": f"count_if({results.CLOSED} AND side = {SHORT})",
@@ -129,7 +121,7 @@ def backtest_strategies(bars: DataFrame, rules: DataFrame, limits: Limits | None
         "target_exits": "count_if(exit_reason IN ('target', 'take_profit'))",
         "rule_exits": "count_if(exit_reason = 'exit_rule')",
     }
-    grown = results.with_growth(ledger(run_line(bars, runs, ["run_no"], crossings=True), strategy))
+    grown = results.with_growth(ledger(days, strategy))
     return (
         results.totals(grown, **counts)
         .join(runs, "run_no")

@@ -11,6 +11,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def ddl(types: Mapping[str, str]) -> str:
+    """Return the schema text for columns with the given SQL types."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+
+
 def text_literal(value: str) -> str:
     """Quote any text as a SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from barspark.indicators import momentum, patterns, sessions, standard, trailing_levels, trend, volume
+from barspark.operators.timeline import Timeline, has_long_sequence
 from barspark.schemas import BAR_KEY, PRICES, STANDARD_INDICATORS
 
 Indicator = Callable[..., DataFrame]
@@ -75,3 +76,14 @@ def compute(bars: DataFrame, name: str, **parameters) -> DataFrame:
     if key in (*PRICES, "current_close"):
         return bars.selectExpr(*BAR_KEY, f"{key.removeprefix('current_')} AS {key}")
     raise KeyError(f"unknown indicator: {name!r}")
+
+
+def previous_value(bars: DataFrame, of: str = "close", bars_back: int = 1, **parameters) -> DataFrame:
+    """The columns of any indicator with one row per bar as they stood ``bars_back`` bars earlier."""
+    values = compute(bars, of, **parameters)
+    line = Timeline.of(values, lookback=bars_back, split=has_long_sequence(bars))
+    columns = [name for name in values.columns if name not in BAR_KEY]
+    return line.select(**{f"previous_{name}": line.lag(name, bars_back) for name in columns})
+
+
+register("previous_value", previous_value)

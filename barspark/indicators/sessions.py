@@ -95,7 +95,11 @@ def candle_references(bars: DataFrame, nth: int = 2, run: int = 3, clock: str =
     at_clock = {
         f"at_{clock}_{price}": f"max(IF({on_the_clock}, {price}, NULL)) {today}" for price in ("high", "low")
     }
-    so_far = {"today_open": f"first(open) {today}", "today_high": f"max(high) {today}", "today_low": f"min(low) {today}"}
+    so_far = {
+        "today_open": f"first(open) {today}",
+        "today_high": f"max(high) {today}",
+        "today_low": f"min(low) {today}",
+    }
     recent = {
         "previous_high": line.lag("high"),
         "previous_low": line.lag("low"),
@@ -104,7 +108,9 @@ def candle_references(bars: DataFrame, nth: int = 2, run: int = 3, clock: str =
     }
     # Lead-ins are whole days, so the bar before a session's first one carries all of yesterday.
     line = line.add(**so_far, **at_clock)
-    line = line.add(**recent, last_high=line.lag("today_high"), last_low=line.lag("today_low"), last_close=line.lag("close"))
+    line = line.add(
+        **recent, last_high=line.lag("today_high"), last_low=line.lag("today_low"), last_close=line.lag("close")
+    )
     yesterday = {f"yesterday_{price}": f"first(last_{price}) {today}" for price in ("high", "low", "close")}
     return line.add(**yesterday).select(*so_far, *yesterday, *recent, *at_clock)
 

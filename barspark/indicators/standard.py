@@ -93,11 +93,11 @@ def standard_indicators(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return line.select(*keep, *STANDARD_INDICATORS)
 
 
-def ema(bars: DataFrame, span: int = 20, adjust: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+def ema(bars: DataFrame, span: int = 20, adjust: bool = True) -> DataFrame:
     """Exponential average of the close: a weighted mean of all closes, or else the plain recursion."""
     name, alpha = f"ema_{span}", span_alpha(span)
     kernel = smoothing(weighted_mean if adjust else recursive_mean, **{name: ("close", alpha)})
-    return Timeline.of(bars, lookback=memory(alpha)).apply(kernel, keep).select(*keep, name)
+    return Timeline.of(bars, lookback=memory(alpha)).apply(kernel).select(name)
 
 
 def sma(bars: DataFrame, window: int = 20) -> DataFrame:

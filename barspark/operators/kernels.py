@@ -8,6 +8,10 @@ A kernel is ``kernel(columns, state) -> outputs``:
   rows lists their positions under ``ROWS``. NaN becomes null, except in a masked array, whose
   mask says what is null.
 
+Rows may be *packed*, holding many bars each. All inputs are then arrays of equal length, and each
+reaches the kernel as one flat array. An output declared as an array has a value for every position, and each reported
+row gets those since the row reported before it.
+
 Groups are cut out of the partition's Arrow batches, which costs far less than one
 ``applyInArrow`` exchange per group when there are many short ones. A task holds one group at a
 time; ``Timeline`` is what keeps groups bounded.
@@ -17,12 +21,15 @@ import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from barspark.functions.columns import ddl
+
 Columns = Mapping[str, np.ndarray]
 
 ROWS = "_rows"
@@ -46,10 +53,38 @@ class Kernel:
     outputs: Mapping[str, str]
 
 
+class _GroupRun(NamedTuple):
+    first_row: int
+    rows: np.ndarray
+    outputs: Columns
+    state: dict
+
+
 def doubles(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "double")
 
 
+def packed(outputs: Mapping[str, str]) -> dict[str, str]:
+    return {name: f"array<{kind}>" for name, kind in outputs.items()}
+
+
+def day_ends(times: np.ndarray) -> np.ndarray:
+    """Return whether each time is the last of its day."""
+    days = times.astype("datetime64[D]")
+    return np.append(days[1:] != days[:-1], True)
+
+
+def packed_by_day(kernel: Kernel) -> Kernel:
+    """Make a kernel report one row per day, with its inputs, its outputs and the bars' ``times`` as arrays."""
+
+    def step(columns: Columns, state: dict) -> Columns:
+        times = columns["ts"]
+        return {**columns, **kernel.step(columns, state), "times": times, ROWS: np.flatnonzero(day_ends(times))}
+
+    outputs = {"times": "timestamp_ntz", **doubles(*kernel.inputs), **kernel.outputs}
+    return Kernel(step, ["ts", *kernel.inputs], packed(outputs))
+
+
 def run_kernel(
     rows: DataFrame,
     group: Sequence[str],
@@ -62,7 +97,7 @@ def run_kernel(
 
     ``states`` gives some groups a JSON ``state`` to start from; the others start empty.
     """
-    kept = list(dict.fromkeys([*group, *order, *keep]))
+    kept = [name for name in dict.fromkeys([*group, *order, *keep]) if name not in kernel.outputs]
     types = dict(rows.dtypes)
     schema = {**{name: types[name] for name in kept}, **kernel.outputs}
 
@@ -71,14 +106,13 @@ def run_kernel(
             runs = list(_run_groups(batch, group, kernel))
             if not runs:
                 continue
-            positions = np.concatenate([positions for _, positions, _, _ in runs])
-            result = batch.select(kept).take(positions)
+            result = batch.select(kept).take(np.concatenate([run.rows for run in runs]))
             for name, kind in kernel.outputs.items():
-                result = result.append_column(name, _to_arrow([out[name] for _, _, out, _ in runs], kind))
+                result = result.append_column(name, _to_arrow([run.outputs for run in runs], name, kind))
             yield result
 
-    return _sorted_groups(rows, group, order, [*kept, *kernel.inputs], states).mapInArrow(
-        add_outputs, _ddl(schema)
+    return _sorted_groups(rows, group, order, [*keep, *kernel.inputs], states).mapInArrow(
+        add_outputs, ddl(schema)
     )
 
 
@@ -91,12 +125,12 @@ def final_states(
 
     def end_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches, group):
-            ends = {first: dump_state(state) for first, _, _, state in _run_groups(batch, group, kernel)}
+            ends = {run.first_row: dump_state(run.state) for run in _run_groups(batch, group, kernel)}
             keys = batch.select(group).take(pa.array(ends.keys(), pa.int64()))
             yield keys.append_column(STATE, pa.array(ends.values(), pa.string()))
 
-    return _sorted_groups(rows, group, order, [*group, *order, *kernel.inputs], states).mapInArrow(
-        end_states, _ddl(schema)
+    return _sorted_groups(rows, group, order, kernel.inputs, states).mapInArrow(
+        end_states, ddl(schema)
     )
 
 
@@ -105,15 +139,11 @@ def dump_state(state: dict) -> str:
     return json.dumps(state, sort_keys=True)
 
 
-def _ddl(schema: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
-
-
 def _sorted_groups(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: list[str], states: DataFrame | None
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str], states: DataFrame | None
 ) -> DataFrame:
     """Shuffle and sort the groups. A start state rides along as a row whose null order sorts it first."""
-    rows = rows.selectExpr(*dict.fromkeys(columns))
+    rows = rows.selectExpr(*dict.fromkeys([*group, *order, *columns]))
     if states is not None:
         rows = rows.unionByName(states.select(*group, STATE), allowMissingColumns=True)
     return rows.repartition(*group).sortWithinPartitions(*group, *order)
@@ -142,27 +172,38 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], group: Sequence[str]) -> It
         yield pa.concat_batches(pending)
 
 
-def _run_groups(
-    batch: pa.RecordBatch, group: Sequence[str], kernel: Kernel
-) -> Iterator[tuple[int, np.ndarray, Columns, dict]]:
-    """Yield each group's first position, the positions reported on, the outputs and the end state."""
-    has_states = STATE in batch.schema.names
+def _flattened(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return a column's values, or all its arrays' elements, and where each row's begin and the last end."""
+    if not pa.types.is_list(column.type):
+        return column.to_numpy(zero_copy_only=False), np.arange(len(column) + 1)
+    lengths = column.value_lengths().fill_null(0).to_numpy()
+    return column.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(lengths)])
+
+
+def _run_groups(batch: pa.RecordBatch, group: Sequence[str], kernel: Kernel) -> Iterator[_GroupRun]:
+    columns, (offsets, *_) = zip(*(_flattened(batch[name]) for name in kernel.inputs))
+    row_of = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+    states = batch[STATE] if STATE in batch.schema.names else None
     for first, end in pairwise([*_group_starts(batch, group), batch.num_rows]):
         state = {}
-        if has_states and batch[STATE][first].is_valid:
-            state = json.loads(batch[STATE][first].as_py())
+        if states is not None and states[first].is_valid:
+            state = json.loads(states[first].as_py())
             first += 1
-        if first < end:
-            columns = {name: batch[name][first:end].to_numpy(zero_copy_only=False) for name in kernel.inputs}
+        span = slice(offsets[first], offsets[end])
+        if span.start < span.stop:
             with np.errstate(divide="ignore", invalid="ignore"):
-                outputs = kernel.step(columns, state)
-            positions = first + outputs[ROWS] if ROWS in outputs else np.arange(first, end)
-            yield first, positions, outputs, state
-
-
-def _to_arrow(parts: list[np.ndarray], kind: str) -> pa.Array:
-    values = np.concatenate([np.ma.getdata(part) for part in parts])
-    if kind != "double":
-        return pa.array(values, _ARROW_TYPES[kind], from_pandas=True)
+                outputs = kernel.step({name: values[span] for name, values in zip(kernel.inputs, columns)}, state)
+            yield _GroupRun(first, row_of[span][outputs.get(ROWS, slice(None))], outputs, state)
+
+
+def _to_arrow(outputs: list[Columns], name: str, kind: str) -> pa.Array:
+    """Join one output of consecutive groups into a column."""
+    if kind.startswith("array<"):
+        lengths = np.concatenate([[0], *(np.diff(out[ROWS], prepend=-1) for out in outputs)])
+        elements = _to_arrow(outputs, name, kind.removeprefix("array<").removesuffix(">"))
+        return pa.ListArray.from_arrays(np.cumsum(lengths, dtype=np.int32), elements)
+    parts = [out[name] for out in outputs]
+    if not any(map(np.ma.isMaskedArray, parts)):
+        return pa.array(np.concatenate(parts), _ARROW_TYPES[kind], from_pandas=True)
     nulls = [np.ma.getmaskarray(part) if np.ma.isMaskedArray(part) else np.isnan(part) for part in parts]
-    return pa.array(values, _ARROW_TYPES[kind], mask=np.concatenate(nulls))
+    return pa.array(np.concatenate([np.ma.getdata(part) for part in parts]), mask=np.concatenate(nulls))

@@ -12,34 +12,58 @@ from barspark.schemas import SERIES_KEY
 RANGES_PER_LANE = 64
 
 
-def join_ranges(
-    rows: DataFrame, ranges: DataFrame, ids: Sequence[str], keys: Sequence[str] = SERIES_KEY
-) -> DataFrame:
-    """Pair each range with the rows of its key that have ``range_start <= ts < range_end``.
-
-    Each range is listed under the months it touches, which makes this an equi-join. A month that many
-    ranges ask for is salted into lanes by the ranges' ``ids``, with its rows copied to every lane, so
-    a hot key is spread over as many tasks as its demand needs. Months that nobody asks for are
-    dropped before the join. Use ``clamp_ranges`` first where ranges can be open or absurdly long.
+def join_ranges(rows: DataFrame, ranges: DataFrame, ids: Sequence[str], keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Pair each range, told apart by its ``ids``, with its key's rows that have ``range_start <= ts < range_end``.
+
+    Use ``clamp_ranges`` first where ranges can be open.
+    """
+    return _join_months(rows, ranges, ids, keys).where("range_start <= ts AND ts < range_end")
+
+
+def join_packed_ranges(days: DataFrame, ranges: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Like ``join_ranges`` for series packed by day; the arrays of a partly covered day are cut to the range."""
+    arrays = [name for name, kind in days.dtypes if kind.startswith("array")]
+
+    def bars_before(edge: str) -> str:
+        counted = f"size(filter(times, time -> time < {edge}))"
+        return f"CASE WHEN {edge} <= times[0] THEN 0 WHEN {edge} > ts THEN size(times) ELSE {counted} END"
+
+    edges = f"struct({bars_before('range_start')}, {bars_before('range_end')})"
+    cut = [f"IF(_to - _from = size(times), {name}, slice({name}, _from + 1, _to - _from)) AS {name}" for name in arrays]
+    return (
+        _join_months(days, ranges, ids, SERIES_KEY)
+        .where("range_start <= ts AND times[0] < range_end")
+        .selectExpr("*", f"inline(array({edges})) AS (_from, _to)")
+        .where("_from < _to")
+        .selectExpr(f"* EXCEPT (_from, _to, {', '.join(arrays)})", *cut)
+    )
+
+
+def _month(ts: str) -> str:
+    """All times before 1970 count as one month, and all from 2100, so that an absurd range has few."""
+    return f"greatest({1970 * 12}, least({2100 * 12}, {month_number(ts)}))"
+
+
+def _join_months(rows: DataFrame, ranges: DataFrame, ids: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Pair each range with its key's rows in the months that it touches.
+
+    Listing a range under each of its months makes this an equi-join. A month that many ranges ask for
+    is salted into lanes by their ids, with its rows copied to every lane, so a hot key is spread over
+    as many tasks as its demand needs. Months that nobody asks for are dropped before the join.
     """
     cell = [*keys, "_month"]
-    months = f"sequence({month_number('range_start')}, {month_number('range_end')})"
+    months = f"sequence({_month('range_start')}, {_month('range_end')})"
     asked = ranges.where("range_start < range_end").selectExpr("*", f"explode({months}) AS _month")
     lanes = asked.groupBy(*cell).agg(*named(_lanes=f"(count(*) - 1) DIV {RANGES_PER_LANE} + 1"))
 
-    left = asked.join(lanes, cell).selectExpr("*", f"pmod(xxhash64({', '.join(ids)}), _lanes) AS _lane")
+    lane = f"pmod(xxhash64({', '.join(ids)}), _lanes) AS _lane"
+    left = asked.join(lanes, cell).selectExpr("* EXCEPT (_lanes)", lane)
     right = (
-        rows.selectExpr("*", f"{month_number('ts')} AS _month")
+        rows.selectExpr("*", f"{_month('ts')} AS _month")
         .join(lanes, cell)
-        .selectExpr("*", "explode(sequence(0L, _lanes - 1)) AS _lane")
-    )
-    return (
-        left.drop("_lanes")
-        .hint("merge")
-        .join(right.drop("_lanes"), [*cell, "_lane"])
-        .where("range_start <= ts AND ts < range_end")
-        .drop("_month", "_lane")
+        .selectExpr("* EXCEPT (_lanes)", "explode(sequence(0L, _lanes - 1)) AS _lane")
     )
+    return left.hint("merge").join(right, [*cell, "_lane"]).drop("_month", "_lane")
 
 
 def clamp_ranges(ranges: DataFrame, rows: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -55,7 +79,8 @@ def clamp_ranges(ranges: DataFrame, rows: DataFrame, keys: Sequence[str] = SERIE
     )
 
 
-def history_for(rows: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Keep the rows that can matter to some range: those of its key, from the first up to its end."""
-    ends = ranges.groupBy(*keys).agg(*named(_end="max(range_end)"))
-    return rows.join(ends, list(keys)).where("ts < _end").drop("_end")
+def rows_for(rows: DataFrame, ranges: DataFrame, with_history: bool, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Keep the rows within the span of their key's ranges and, ``with_history``, also all those before it."""
+    spans = ranges.groupBy(*keys).agg(*named(_start="min(range_start)", _end="max(range_end)"))
+    inside = "ts < _end" if with_history else "ts >= _start AND ts < _end"
+    return rows.join(spans, list(keys)).where(inside).drop("_start", "_end")

@@ -32,6 +32,13 @@ def _outside_months_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     return _with_month(rows).join(taken, _SERIES_MONTH, "left_anti").drop("month_no")
 
 
+def _whole_months(table: Table, rows: DataFrame) -> set[str]:
+    """Return all the table's partitions in the months that ``rows`` fall in, even if it is laid out by day."""
+    current = table.version()
+    asked = table.folders_of(rows, up_to="month") if current.partitions else set()
+    return {name for name in current.partitions if current.month_folder(name) in asked}
+
+
 def as_file_rows(bars: DataFrame) -> DataFrame:
     """Give bars the columns of the monthly store; those that are not from the feed have no ``row_id``."""
     return bars.selectExpr(*BAR_COLUMNS, "row_id" if "row_id" in bars.columns else "bigint(NULL) AS row_id")
@@ -43,7 +50,7 @@ def replace_months(table: Table, rows: DataFrame, keys: DataFrame | None = None)
     ``keys`` may supply the rows' bar keys when those are cheaper to get than the rows.
     """
     keys = rows if keys is None else keys
-    table.rewrite(keys, lambda stored: _outside_months_of(stored, keys).unionByName(rows))
+    table.rewrite(_whole_months(table, keys), lambda stored: _outside_months_of(stored, keys).unionByName(rows))
 
 
 def store_months(warehouse: Warehouse, bars: DataFrame) -> None:
@@ -55,9 +62,10 @@ def store_months(warehouse: Warehouse, bars: DataFrame) -> None:
 def import_csv(warehouse: Warehouse, lines: DataFrame, timeframe: str = DEFAULT_TIMEFRAME) -> int:
     """Recreate the imported-bars table from minute CSV lines, and return its number of bars."""
     parsed = csv_lines.parse_lines(lines)
-    bad = warehouse.rejects("csv_lines").overwrite(parsed.where(csv_lines.BAD).select(*lines.columns))
-    imported = warehouse.imported_bars.overwrite(csv_lines.resampled_bars(csv_lines.minute_bars(parsed), timeframe))
-    log.info("imported %d %s bars; set %d bad lines aside", imported, timeframe, bad)
+    warehouse.rejects("csv_lines").overwrite(parsed.where(csv_lines.BAD).select(*lines.columns))
+    warehouse.imported_bars.overwrite(csv_lines.resampled_bars(csv_lines.minute_bars(parsed), timeframe))
+    imported = warehouse.imported_bars.read().count()
+    log.info("imported %d %s bars", imported, timeframe)
     return imported
 
 
@@ -82,9 +90,7 @@ def export_bars(
 def fill_missing_months(warehouse: Warehouse, feed: DataFrame) -> None:
     """Add the feed's bars for the months in which the monthly store has nothing of their series."""
     store = warehouse.bar_files
-    offered = upstream.current_bars(feed)
-    missing = checkpoint(_outside_months_of(offered, store.read(store.partitions_of(feed))))
-    store.rewrite(missing, lambda stored: stored.unionByName(missing))
+    store.append(upstream.current_bars(_outside_months_of(feed, store.read(_whole_months(store, feed)))))
     refresh_manifest(warehouse)
 
 
@@ -96,9 +102,9 @@ def upsert_bars(warehouse: Warehouse, feed: DataFrame, instruments: DataFrame, r
             *BAR_COLUMNS, "'upstream' AS source", f"{time_literal(run_date)} AS ingested_at"
         )
     )
-    set_aside = warehouse.rejects("upstream_bars").overwrite(refused)
+    warehouse.rejects("upstream_bars").overwrite(refused)
     warehouse.bars.upsert(batch)
-    log.info("upserted %d bars; set %d feed rows aside", batch.count(), set_aside)
+    log.info("upserted %d bars", batch.count())
     return batch
 
 
@@ -114,7 +120,8 @@ def delete_bars(warehouse: Warehouse, keys: DataFrame | None = None) -> DataFram
     else:
         keys = checkpoint(keys.distinct())
         doomed = doomed.join(keys, keys.columns, "left_semi")
-        table.rewrite(doomed, lambda stored: stored.join(keys, keys.columns, "left_anti"))
+        if touched := table.partitions_of(doomed):
+            table.rewrite(touched, lambda stored: stored.join(keys, keys.columns, "left_anti"))
     return doomed.groupBy("symbol", "timeframe").agg(*named(deleted_rows="count(*)"))
 
 

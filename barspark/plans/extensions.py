@@ -10,7 +10,8 @@ from barspark.sources.warehouse import Warehouse
 
 def _update_members(updates: DataFrame) -> DataFrame:
     """One row per member of each update; an empty payload gives one row without a member."""
-    return updates.selectExpr(*INDICATOR_KEY, "updated_at", "update_id", f"explode_outer({members('payload')}) AS member")
+    member = f"explode_outer({members('payload')}) AS member"
+    return updates.selectExpr(*INDICATOR_KEY, "updated_at", "update_id", member)
 
 
 def _stored_members(extensions: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame) -> None:
             "updated_at",
         )
 
-    warehouse.extensions.rewrite(updates, merged)
+    table = warehouse.extensions
+    table.rewrite(table.partitions_of(updates), merged)
 
 
 def extension_fields(extensions: DataFrame) -> DataFrame:

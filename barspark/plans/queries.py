@@ -3,6 +3,7 @@
 The inputs are never changed: a job that writes gets a new warehouse in the session's shared folder.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,15 @@ from barspark.schemas import BAR_COLUMNS, BAR_KEY, INDICATOR_KEY, OHLCV, SERIES_
 from barspark.settings import RUN_DATE
 from barspark.sources import csv_lines, upstream
 from barspark.sources.inputs import read_bars, read_checked_input, read_input
+from barspark.sources.table import BY_MONTH, BY_SYMBOL_AND_MONTH
 from barspark.sources.warehouse import Warehouse
 
 # Bars ingested from this time on are new to the incremental refresh.
 LAST_REFRESH = datetime(2025, 7, 1)
 
 
-def _with_monthly_store(bars: DataFrame, symbol_folders: bool = False) -> Warehouse:
-    warehouse = Warehouse.scratch(bars.sparkSession, symbol_folders)
+def _with_monthly_store(bars: DataFrame, layout: Sequence[str] = BY_MONTH) -> Warehouse:
+    warehouse = Warehouse.scratch(bars.sparkSession, layout)
     warehouse.bar_files.overwrite(bar_store.as_file_rows(bars))
     return warehouse
 
@@ -39,14 +41,14 @@ def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_export(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """Export five years of the feed's five-minute bars into files by symbol, timeframe and month."""
-    warehouse = Warehouse.scratch(spark, symbol_folders=True)
+    warehouse = Warehouse.scratch(spark, BY_SYMBOL_AND_MONTH)
     bar_store.export_bars(warehouse, read_checked_input(spark, data_dir, "upstream_bars"), end=run_date)
     return warehouse.bar_files.read(with_month=True).drop("row_id")
 
 
 def precompute_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every bar with its twelve standard indicators into files by symbol, timeframe and month."""
-    warehouse = Warehouse.scratch(spark, symbol_folders=True)
+    warehouse = Warehouse.scratch(spark, BY_SYMBOL_AND_MONTH)
     indicator_store.precompute_indicators(warehouse, read_checked_input(spark, data_dir, "ohlc_bars"))
     return warehouse.indicator_files.read().select(*BAR_KEY, *STANDARD_INDICATORS)
 
@@ -70,7 +72,7 @@ def nightly_etl(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DAT
 
 def csv_seed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed an empty store straight from the minute CSV lines, and return its indicator files."""
-    warehouse = Warehouse.scratch(spark, symbol_folders=True)
+    warehouse = Warehouse.scratch(spark, BY_SYMBOL_AND_MONTH)
     workflows.seed_from_csv(warehouse, read_input(spark, data_dir, "csv_lines"))
     files = warehouse.indicator_files.read(with_month=True)
     return files.selectExpr("symbol", "ts", "timeframe", *OHLCV, "month", *STANDARD_INDICATORS)
@@ -121,8 +123,19 @@ def incremental_indicator_refresh(
 
 def bar_range_scan(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """Read the bars that each request asks for from a store laid out by symbol, timeframe and month."""
-    warehouse = _with_monthly_store(read_bars(spark, data_dir), symbol_folders=True)
-    return reads.scan_ranges(warehouse, with_range(read_input(spark, data_dir, "backtest_requests"), run_date))
+    warehouse = _with_monthly_store(read_bars(spark, data_dir), BY_SYMBOL_AND_MONTH)
+    requests = with_range(read_input(spark, data_dir, "backtest_requests"), run_date)
+    bars = reads.scan_ranges(warehouse.bar_files, requests, warehouse.rejects("range_requests"))
+    return bars.select("request_id", "ts", *OHLCV)
+
+
+def indicator_range_scan(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
+    """Read the stored indicator rows in each request's range from the keyed indicator table."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.indicators.overwrite(read_input(spark, data_dir, "indicator_bars"))
+    requests = with_range(read_input(spark, data_dir, "backtest_requests"), run_date)
+    rows = reads.scan_ranges(warehouse.indicators, requests, warehouse.rejects("range_requests"))
+    return rows.select("request_id", "ts", *STANDARD_INDICATORS)
 
 
 def bar_upsert(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barspark.functions.clock import at_minute, date_of, minute_of_day, timeframe_minutes
-from barspark.functions.columns import labels_that_hold
+from barspark.functions.columns import labels_that_hold, named
 from barspark.functions.compare import TOLERANCE
 from barspark.indicators.sessions import SESSION_CLOSE, SESSION_OPEN
 from barspark.operators.resample import resample
@@ -23,7 +23,8 @@ def anomalies(bars: DataFrame, jump: float = 0.2) -> DataFrame:
         "jump": f"previous_close > 0 AND abs(close - previous_close) > {jump} * previous_close + {TOLERANCE}",
     }
     line = Timeline.of(bars, lookback=1)
-    return line.add(previous_close=line.lag("close")).select(labels_that_hold(issues, "issue"), "close", "previous_close")
+    line = line.add(previous_close=line.lag("close"))
+    return line.select(labels_that_hold(issues, "issue"), "close", "previous_close")
 
 
 def missing_runs(bars: DataFrame, timeframe: str = "5m") -> DataFrame:
@@ -35,10 +36,9 @@ def missing_runs(bars: DataFrame, timeframe: str = "5m") -> DataFrame:
     slots = len(range(SESSION_OPEN, SESSION_CLOSE, step))
     by_day = "OVER (ORDER BY day)"
     # One row per date: the calendar bounds both this single window and the broadcast.
-    calendar = (
-        bars.selectExpr(f"{date_of()} AS day")
-        .distinct()
-        .selectExpr("day", f"row_number() {by_day} AS day_no", f"lag(day) {by_day} AS eve", f"lead(day) {by_day} AS morrow")
+    days = bars.selectExpr(f"{date_of()} AS day").distinct()
+    calendar = days.select(
+        "day", *named(day_no=f"row_number() {by_day}", eve=f"lag(day) {by_day}", morrow=f"lead(day) {by_day}")
     )
 
     def slot_time(day: str, slot: str) -> str:
@@ -52,12 +52,13 @@ def missing_runs(bars: DataFrame, timeframe: str = "5m") -> DataFrame:
     line = Timeline.of(on_grid, _CONTRACT, lookback=1)
     line = line.add(last_day=line.lag("day"), last_slot=line.lag("slot"))
     jumps = line.where("day > last_day OR slot > last_slot + 1").trimmed().rows
+    slot_after = f"IF(last_slot = {slots - 1}, {slot_time('morrow', '0')}, {slot_time('last_day', 'last_slot + 1')})"
     return (
         jumps.join(F.broadcast(calendar.drop("morrow")), "day")
         .join(F.broadcast(calendar.selectExpr("day AS last_day", "day_no AS last_day_no", "morrow")), "last_day")
         .selectExpr(
             *_CONTRACT,
-            f"IF(last_slot = {slots - 1}, {slot_time('morrow', '0')}, {slot_time('last_day', 'last_slot + 1')}) AS gap_start",
+            f"{slot_after} AS gap_start",
             f"IF(slot = 0, {slot_time('eve', str(slots - 1))}, {slot_time('day', 'slot - 1')}) AS gap_end",
             f"(day_no - last_day_no) * {slots} + slot - last_slot - 1 AS missing_bars",
         )
@@ -69,8 +70,9 @@ def resampling_mismatches(bars: DataFrame, fine: str = "1m", coarse: str = "5m")
     """The delivered ``coarse`` candles that differ from those built out of the ``fine`` bars, and by how much."""
     built = resample(bars.where(bars.timeframe == fine), _CONTRACT, coarse).alias("built")
     delivered = bars.where(bars.timeframe == coarse).alias("delivered")
+    differences = [f"delivered.{name} - built.{name} AS {name}_diff" for name in OHLCV]
     return (
         delivered.join(built, [*_CONTRACT, "ts"])
         .where(" OR ".join(f"delivered.{name} != built.{name}" for name in OHLCV))
-        .selectExpr(*_CONTRACT, "ts", "source_bars AS minutes", *(f"delivered.{name} - built.{name} AS {name}_diff" for name in OHLCV))
+        .selectExpr(*_CONTRACT, "ts", "source_bars AS minutes", *differences)
     )

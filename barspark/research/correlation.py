@@ -7,7 +7,6 @@ from a few matrix products, and only the pairs that pass the thresholds leave it
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from barspark.operators.components import connected_components
 from barspark.session import checkpoint
 
 BLOCK_SYMBOLS = 1000
+_LEAST_BLOCKS = 4
 
 # Matrices are built for this many hours at a time, and only for the symbols that trade in them.
 _SLAB_HOURS = 256
@@ -31,10 +31,11 @@ _CONSTANT = 1e-13
 def hourly_returns(bars: DataFrame) -> DataFrame:
     """Return each symbol's ``change`` over each clock ``hour`` that directly follows another with a bar."""
     by_hour = "OVER (PARTITION BY symbol ORDER BY hour)"
+    change = f"IF(lag(hour) {by_hour} = hour - 1, close / lag(close) {by_hour} - 1, NULL)"
     return (
         bars.groupBy("symbol", *named(hour=f"unix_date({date_of()}) * 24 + hour(ts)"))
         .agg(*named(close="max_by(close, ts)"))
-        .selectExpr("symbol", "hour", f"IF(lag(hour) {by_hour} = hour - 1, close / lag(close) {by_hour} - 1, NULL) AS change")
+        .selectExpr("symbol", "hour", f"{change} AS change")
         .dropna()
     )
 
@@ -49,13 +50,17 @@ def correlated_pairs(
         .agg(*named(history="collect_list(struct(hour, change))"))
         .where(f"size(history) >= {least_hours}")
     )
-    blocks = max(1, math.ceil(histories.count() / block_symbols))
-    compare = partial(_compare_blocks, least_correlation, least_hours)
+    blocks = max(_LEAST_BLOCKS, math.ceil(histories.count() / block_symbols))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_blocks(tile, least_correlation, least_hours)
+
     return (
-        histories.selectExpr("*", f"pmod(hash(symbol), {blocks}) AS block", f"explode(sequence(0, {blocks - 1})) AS other")
+        histories.selectExpr("*", f"pmod(hash(symbol), {blocks}) AS block")
+        .selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS other")
         .selectExpr("*", "least(block, other) AS left_block", "greatest(block, other) AS right_block")
         .groupBy("left_block", "right_block")
-        .applyInArrow(lambda tile: compare(tile), "one STRING, two STRING, common_hours BIGINT, correlation DOUBLE")
+        .applyInArrow(compare, "one STRING, two STRING, common_hours BIGINT, correlation DOUBLE")
         .selectExpr("least(one, two) AS symbol_a", "greatest(one, two) AS symbol_b", "common_hours", "correlation")
     )
 
@@ -73,7 +78,7 @@ def correlated_groups(bars: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _compare_blocks(least_correlation: float, least_hours: int, tile: pa.Table) -> pa.Table:
+def _compare_blocks(tile: pa.Table, least_correlation: float, least_hours: int) -> pa.Table:
     left, right = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("left_block", "right_block"))
     hours, x, y, xx, yy, xy = _shared_sums(left, right)
     spread_x, spread_y = hours * xx - x * x, hours * yy - y * y

@@ -45,7 +45,7 @@ def examples(bars: DataFrame, test_from: datetime, horizon: int = 6) -> DataFram
     """Label each bar that has ``horizon`` more in its session, and put it in the ``train`` or ``test`` sample."""
     later = f"lead(close, {horizon}) OVER (PARTITION BY symbol, {date_of()} ORDER BY ts)"
     sample = f"IF(ts < {time_literal(test_from)}, 'train', 'test')"
-    labelled = with_features(bars).selectExpr("symbol", "ts", f"{sample} AS sample", f"{later} > close AS label", "features")
+    labelled = with_features(bars).select("symbol", "ts", *named(sample=sample, label=f"{later} > close"), "features")
     return labelled.where("label IS NOT NULL")
 
 

@@ -19,10 +19,11 @@ def return_quantiles(bars: DataFrame, percents: Sequence[int] = (1, 5, 50, 95, 9
     returns = line.add(before=line.lag("close")).where("before > 0").select(change="100 * (close / before - 1)")
     shares = ", ".join(str(percent / 100) for percent in percents)
     sketch = f"percentile_approx(change, array({shares}), {QUANTILE_ACCURACY})"
+    quantiles = [f"quantiles[{index}] AS p{percent:02d}" for index, percent in enumerate(percents)]
     return (
         returns.groupBy(*SERIES_KEY)
         .agg(*named(return_count="count(*)", quantiles=sketch))
-        .selectExpr(*SERIES_KEY, "return_count", *(f"quantiles[{i}] AS p{percent:02d}" for i, percent in enumerate(percents)))
+        .selectExpr(*SERIES_KEY, "return_count", *quantiles)
     )
 
 

@@ -16,6 +16,8 @@ Centre = tuple[float, float]
 _SETTLED_SHARE = 0.01
 _MAX_STEPS = 200
 
+_CENTRE = {"return_pct": "avg(return_pct)", "range_pct": "avg(range_pct)", "days": "count(*)"}
+
 
 def session_shapes(bars: DataFrame) -> DataFrame:
     """Return each day's return and range in percent of its open, limited so that faulty bars cannot dominate."""
@@ -29,7 +31,8 @@ def session_shapes(bars: DataFrame) -> DataFrame:
 
 
 def _distances(centres: Sequence[Centre]) -> str:
-    return f"array({', '.join(f'hypot(return_pct - {x}D, range_pct - {y}D)' for x, y in centres)})"
+    points = ", ".join(f"struct({x}D AS x, {y}D AS y)" for x, y in centres)
+    return f"transform(array({points}), centre -> hypot(return_pct - centre.x, range_pct - centre.y))"
 
 
 def _nearest(centres: Sequence[Centre]) -> str:
@@ -59,12 +62,13 @@ def cluster(shapes: DataFrame, count: int = 4) -> str:
     assignment, earlier = " + ".join(f"int(return_pct > {cut}D)" for cut in cuts), "-1"
     means: dict[int, Centre] = {}
     for _ in range(_MAX_STEPS):
-        measures = named(x="avg(return_pct)", y="avg(range_pct)", days="count(*)", moved=f"count_if(label != {earlier})")
-        clusters = shapes.selectExpr("*", f"{assignment} AS label").groupBy("label").agg(*measures).collect()
+        measures = named(**_CENTRE, moved="count_if(moved)")
+        labelled = shapes.selectExpr("*", f"{assignment} AS label", f"label != {earlier} AS moved")
+        clusters = labelled.groupBy("label").agg(*measures).collect()
         moved, days = (sum(row[name] for row in clusters) for name in ("moved", "days"))
         if moved <= _SETTLED_SHARE * days and len(clusters) == len(means):
             break
-        means = {row.label: (row.x, row.y) for row in sorted(clusters)}
+        means = {row.label: (row.return_pct, row.range_pct) for row in sorted(clusters)}
         assignment, earlier = _nearest(_topped_up(shapes, list(means.values()), count)), assignment
     by_return = sorted(means, key=means.get)
     return f"int(array_position(array({', '.join(map(str, by_return))}), {earlier}))"
@@ -74,7 +78,5 @@ def session_regimes(bars: DataFrame, centres_table: Table, count: int = 4) -> Da
     """Give each symbol's trading days a ``regime``, and save the regimes' centres."""
     shapes = checkpoint(session_shapes(bars))
     labelled = shapes.selectExpr("*", f"{cluster(shapes, count)} AS regime")
-    centres_table.overwrite(
-        labelled.groupBy("regime").agg(*named(return_pct="avg(return_pct)", range_pct="avg(range_pct)", days="count(*)"))
-    )
+    centres_table.overwrite(labelled.groupBy("regime").agg(*named(**_CENTRE)))
     return labelled

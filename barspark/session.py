@@ -47,6 +47,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Add a compact id; the checkpoint is what makes it the same for every reader and retry."""
+    return checkpoint(rows.selectExpr("*", f"monotonically_increasing_id() AS {name}"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the optimizer's size estimate for ``rows``; no job is run."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from barspark.functions.columns import named
 from barspark.functions.compare import above
-from barspark.indicators.standard import ema
-from barspark.operators.range_join import clamp_ranges, history_for, join_ranges
+from barspark.functions.recurrences import memory, span_alpha
+from barspark.indicators.standard import smoothing
+from barspark.operators.range_join import clamp_ranges, join_ranges, rows_for
 from barspark.operators.timeline import Timeline, has_long_sequence
+from barspark.session import checkpoint
 
 CONTRACT = ["symbol", "series"]
 
@@ -20,7 +22,7 @@ def _holding_periods(legs: DataFrame, bars: DataFrame) -> DataFrame:
     """Return each leg that has bars as a range, with its basket's number of ``legs`` and ``first_leg``."""
     sizes = legs.groupBy("basket_id").agg(*named(legs="count(*)", first_leg="min(leg_id)"))
     periods = legs.join(sizes, "basket_id").withColumnsRenamed({"from_ts": "range_start", "to_ts": "range_end"})
-    return clamp_ranges(periods, bars, CONTRACT)
+    return checkpoint(clamp_ranges(periods, bars, CONTRACT))
 
 
 def _leg_bars(periods: DataFrame, bars: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,7 +58,7 @@ def pair_ratio_zscore(legs: DataFrame, bars: DataFrame, period: int = 20, thresh
     ratios = quoted.groupBy("basket_id", "ts").agg(*named(ratio=ratio)).where("ratio IS NOT NULL")
 
     line = _basket_line(ratios, bars, period)
-    line = line.add(middle=line.rolling("avg", "ratio", period), deviation=f"stddev_samp(ratio) {line.last_rows(period)}")
+    line = line.add(middle=line.rolling("avg", "ratio", period), deviation=line.rolling("stddev_samp", "ratio", period))
     line = line.add(zscore=f"IF(deviation >= {_LEAST_RELATIVE_DEVIATION} * middle, (ratio - middle) / deviation, NULL)")
     signal = f"CASE WHEN zscore < -{threshold} THEN 'long' WHEN zscore > {threshold} THEN 'short' END"
     return line.select("ratio", "zscore", signal=signal)
@@ -65,8 +67,10 @@ def pair_ratio_zscore(legs: DataFrame, bars: DataFrame, period: int = 20, thresh
 def basket_signal(legs: DataFrame, bars: DataFrame, span: int = 20) -> DataFrame:
     """Count the legs whose close is above its exponential average, and signal when all of them are."""
     periods = _holding_periods(legs, bars)
-    averaged = ema(history_for(bars, periods, CONTRACT), span, keep=["close"])
-    quoted = _leg_bars(periods, averaged, [f"{above('close', f'ema_{span}')} AS is_long"])
+    history, alpha = rows_for(bars, periods, with_history=True, keys=CONTRACT), span_alpha(span)
+    line = Timeline.of(history, CONTRACT, lookback=memory(alpha), split=has_long_sequence(bars, CONTRACT))
+    trends = line.apply(smoothing(average=("close", alpha)), ["close"]).select(is_long=above("close", "average"))
+    quoted = _leg_bars(periods, trends, ["is_long"])
     return (
         quoted.groupBy("basket_id", "ts", "legs")
         .agg(*named(legs_quoted="count(*)", legs_long="count_if(is_long)"))

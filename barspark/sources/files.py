@@ -1,24 +1,26 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is configured for."""
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """Listing, renaming and small text files under one root, through Hadoop's ``FileSystem``."""
+    """Listing, renaming and small text files through Hadoop's ``FileSystem``. Paths are relative to ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = root
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, folder: str) -> list[str]:
-        """Return the sorted names in a folder, without hidden ones; none if it does not exist."""
-        path = self._path(folder)
-        if not self._fs.exists(path):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def find(self, folder: str, pattern: str) -> Iterator[str]:
+        """Yield the paths below ``folder``, relative to it, that match a glob pattern, the greatest first."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{self._root}/{folder}")
+        matches = self._fs.globStatus(self._path_class(f"{literal}/{pattern}")) or []
+        for index in reversed(range(len(matches))):
+            yield "/".join(matches[index].getPath().toString().split("/")[-1 - pattern.count("/") :])
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -27,19 +29,22 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, folder: str, name: str, text: str) -> None:
+    def publish_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all."""
-        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        draft = f"{path}.draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, f"{folder}/{name}")
+        self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a new path, which must not be taken."""
         destination = self._path(target)
         self._fs.mkdirs(destination.getParent())
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
-            raise FileExistsError(f"cannot create {target}; is another job writing there?")
+            raise FileExistsError(f"cannot create {self._root}/{target}; is another job writing there?")
+
+    def _path(self, relative: str):
+        return self._path_class(f"{self._root}/{relative}")

@@ -6,7 +6,7 @@ it overwrites. So each change is an ordinary partitioned write to a new folder::
     <table>/write=<id>/timeframe_dir=5m/month=2025-06/part-....parquet
     <table>/versions/0000000002.json
 
-A version is a small file that says which write holds each partition, and publishing it is the
+A version is a small file that says which writes hold each partition, and publishing it is the
 commit. Readers see the old table or the new one, and a DataFrame keeps the version it was opened
 on. Nothing is ever deleted here. A table has one writer at a time.
 """
@@ -14,15 +14,15 @@ on. Nothing is ever deleted here. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barspark.functions.clock import month_of, within
-from barspark.functions.columns import named, text_literal
+from barspark.functions.columns import ddl, text_literal
 from barspark.operators.merge import upsert
 from barspark.schemas import require_columns
 from barspark.sources.files import Files
@@ -33,35 +33,53 @@ def _folder_name(text: str) -> str:
     return f"IF({text} = '', '-', left(translate(url_encode({text}), '%*+_', '----'), 100))"
 
 
+def _joined(folders: Sequence[str]) -> str:
+    return f"concat_ws('/', {', '.join(folders)})"
+
+
 # The folder levels that a table can have, and the SQL that puts a row in its folder.
-FOLDERS = {
+_FOLDERS = {
     "symbol_dir": _folder_name("symbol"),
-    "timeframe_dir": _folder_name("timeframe"),
+    "timeframe_dir": f"IF(timeframe IN ('1m', '5m', '15m', '1h'), timeframe, {_folder_name('timeframe')})",
     "month": month_of(),
     "day": "string(date(ts))",
     "batch": "string(batch_id)",
 }
 BY_MONTH = ("timeframe_dir", "month")
 BY_SYMBOL_AND_MONTH = ("symbol_dir", *BY_MONTH)
+BY_MONTH_AND_DAY = (*BY_MONTH, "day")
 BY_DAY = ("day",)
 BY_BATCH = ("batch",)
 
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"},
+}
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``partitions`` maps each partition's folder values to the write that holds it."""
+    """One state of a table. A partition is named by its folder values, such as ``5m/2025-06``."""
 
     number: int
     schema: str | None
     folders: Sequence[str]
-    partitions: Mapping[str, str] = field(default_factory=dict)
+    partitions: Mapping[str, list[str]] = field(default_factory=dict)
     notes: Mapping[str, int] = field(default_factory=dict)
 
+    def month(self, partition: str) -> str:
+        return partition.split("/")[self.folders.index("month")]
+
+    def month_folder(self, partition: str) -> str:
+        return "/".join(partition.split("/")[: self.folders.index("month") + 1])
+
 
 class Table:
-    """The table at ``path``. ``schema`` and ``folders`` apply when it is first written.
+    """The table at ``path``. ``folders`` applies when it is first written; without ``schema`` any rows fit.
 
-    Files are sorted by ``key``, so filters on its leading columns skip most row groups.
+    Files are sorted by ``key``. If ``clustered``, each also holds one range of keys, so that a filter
+    on the leading key columns skips whole files; finding the ranges costs a second pass over the last
+    stage of the rows.
     """
 
     def __init__(
@@ -72,23 +90,18 @@ class Table:
         schema: str | None = None,
         folders: Sequence[str] = (),
         file_format: str = "parquet",
+        clustered: bool = False,
     ) -> None:
         self.spark, self.path, self.key = spark, path, list(key)
         self._unwritten = Version(0, schema, folders)
-        self._format = file_format
+        self._format, self._clustered = file_format, clustered
         self._files = Files(spark, path)
 
     def version(self, number: int | None = None) -> Version:
         """Return the current or an earlier version; number 0 is the table before it was created."""
         if number is None:
-            names = self._files.names(f"{self.path}/versions")
-            number = int(names[-1].removesuffix(".json")) if names else 0
-        if number == 0:
-            return self._unwritten
-        return Version(**json.loads(self._files.read_text(f"{self.path}/versions/{number:010d}.json")))
-
-    def exists(self) -> bool:
-        return self.version().number > 0
+            number = int(next(self._files.find("versions", "*.json"), "0").removesuffix(".json"))
+        return Version(**json.loads(self._files.read_text(_version_file(number)))) if number else self._unwritten
 
     def is_empty(self) -> bool:
         return not self.version().partitions
@@ -97,126 +110,118 @@ class Table:
         """Create the table empty unless it exists, and return whether it was created."""
         current = self.version()
         if current.number == 0:
-            self._commit(current, current.schema, {})
+            self._commit(current)
         return current.number == 0
 
     def read(self, partitions: Collection[str] | None = None, with_month: bool = False) -> DataFrame:
         """Return the table's rows, or those in the given partitions."""
         current = self.version()
-        return self._scan(current, partitions).drop(*(n for n in current.folders if not (with_month and n == "month")))
+        hidden = [name for name in current.folders if not (with_month and name == "month")]
+        return self._scan(current, partitions).drop(*hidden)
 
     def read_range(
         self, start: datetime, end: datetime, symbols: Sequence[str] | None = None, timeframe: str | None = None
     ) -> DataFrame:
         """Return the rows with ``start <= ts < end`` of a monthly table, opening only the folders that matter."""
-        current = self.version()
-        months = f"month BETWEEN '{start.isoformat()[:7]}' AND '{end.isoformat()[:7]}'"
-        rows = self._scan(current).where(f"{months} AND {within(start, end)}")
+        current, first, last = self.version(), start.isoformat()[:7], end.isoformat()[:7]
+        rows = self._scan(current, {name for name in current.partitions if first <= current.month(name) <= last})
         for column, wanted in {"symbol": symbols, "timeframe": timeframe and [timeframe]}.items():
             if wanted is not None:
                 rows = rows.where(F.col(column).isin(list(wanted)))
             if wanted and f"{column}_dir" in current.folders:
                 rows = rows.where(f"{column}_dir IN ({', '.join(_folder_name(text_literal(v)) for v in wanted)})")
-        return rows.drop(*current.folders)
+        return rows.where(within(start, end)).drop(*current.folders)
+
+    def folders_of(self, rows: DataFrame, up_to: str) -> set[str]:
+        """Return the names of the folders, down to the level ``up_to``, that ``rows`` belong in."""
+        folders = self.version().folders
+        name = _joined([_FOLDERS[level] for level in folders[: folders.index(up_to) + 1]])
+        return {row[0] for row in rows.selectExpr(name).distinct().collect()}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """Return the partitions that ``rows`` belong in: one short text per folder."""
-        folders = [FOLDERS[name] for name in self.version().folders]
-        if not folders:
-            return {""}
-        return {row[0] for row in rows.selectExpr(_partition(folders)).distinct().collect()}
-
-    def overwrite(self, rows: DataFrame, notes: Mapping[str, int] | None = None) -> int:
-        """Make ``rows`` the whole table, and return their number."""
+        """Return the existing partitions that ``rows`` belong in."""
         current = self.version()
-        return self._write(current, rows, current.partitions, notes)
+        existing = set(current.partitions)
+        return existing & self.folders_of(rows, current.folders[-1]) if existing and current.folders else existing
+
+    def overwrite(self, rows: DataFrame, notes: Mapping[str, int] | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(replace(self.version(), partitions={}, notes=notes or {}), rows)
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that ``rows`` fall in, keep the others, and return the number written."""
-        return self._write(self.version(), rows, ())
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys the table does not have."""
+        self._write(self.version(), rows)
 
-    def rewrite(self, around: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the partitions that ``around`` falls in by ``change(their rows)``; return the number written."""
+    def rewrite(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Take the rows of the partitions out, and put ``change(those rows)`` in."""
         current = self.version()
-        touched = self.partitions_of(around) if current.partitions else set()
-        if current.partitions and not touched:
-            return 0
-        stored = self._scan(current, touched).drop(*current.folders)
-        return self._write(current, change(stored), touched)
+        kept = {name: writes for name, writes in current.partitions.items() if name not in partitions}
+        self._write(replace(current, partitions=kept), change(self._scan(current, partitions).drop(*current.folders)))
 
     def upsert(self, batch: DataFrame, keys: DataFrame | None = None) -> None:
         """Insert or update the batch's rows, setting the columns that it has and leaving the others.
 
         ``keys`` may supply the batch's keys when those are cheaper to get than the batch.
         """
-        self.rewrite(batch if keys is None else keys, lambda stored: upsert(stored, batch, self.key))
+        touched = self.partitions_of(batch if keys is None else keys)
+        self.rewrite(touched, lambda stored: upsert(stored, batch, self.key))
 
     def clear(self) -> None:
-        current = self.version()
-        self._commit(current, current.schema, {})
+        self._commit(replace(self.version(), partitions={}))
 
     def unused_writes(self) -> list[str]:
         """List the folders that the current version does not read, for a retention policy to remove."""
-        live = {f"write={write}" for write in self.version().partitions.values()}
-        names = self._files.names(self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in live]
+        live = {f"write={write}" for writes in self.version().partitions.values() for write in writes}
+        return [f"{self.path}/{name}" for name in self._files.find(".", "write=*") if name not in live]
 
-    def _scan(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
+    def _scan(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
         """Return the rows of a version together with its folder columns."""
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = ", ".join([version.schema, *(f"{name} STRING" for name in version.folders)])
-        live = {p: write for p, write in version.partitions.items() if partitions is None or p in partitions}
-        if not live:
-            return self.spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)
+        chosen = [name for name in version.partitions if partitions is None or name in partitions]
+        places = [(write, name) for name in chosen for write in version.partitions[name]]
+        if not places:
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
-        writes = sorted(set(live.values()))
         reader = self.spark.read.format(self._format).schema(f"{schema}, write STRING")
-        rows = reader.options(basePath=self.path, **_FORMAT_OPTIONS[self._format]).load(
-            [f"{self.path}/write={write}" for write in writes]
-        )
+        reader = reader.options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
+        rows = reader.load(sorted({f"{self.path}/write={write}" for write, _ in places}))
         if version.folders:
-            places = ", ".join(f"'{write}/{partition}'" for partition, write in live.items())
-            rows = rows.where(f"{_partition(['write', *version.folders])} IN ({places})")
+            listed = ", ".join(f"'{write}/{name}'" for write, name in places)
+            rows = rows.where(f"{_joined(['write', *version.folders])} IN ({listed})")
         return rows.drop("write")
 
-    def _write(
-        self, current: Version, rows: DataFrame, dropped: Collection[str], notes: Mapping[str, int] | None = None
-    ) -> int:
-        """Write ``rows`` and commit them in place of their own and the ``dropped`` partitions."""
-        schema = self._unwritten.schema or ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    def _write(self, base: Version, rows: DataFrame) -> None:
+        """Write ``rows`` to a new folder, and commit them on top of the partitions that ``base`` still lists."""
+        schema = self._unwritten.schema or ddl(dict(rows.dtypes))
         fields = StructType.fromDDL(schema)
         require_columns(rows, fields.names, f"the input for {self.path}")
-        rows = rows.to(fields).selectExpr("*", *(f"{FOLDERS[name]} AS {name}" for name in current.folders))
+        rows = rows.to(fields).selectExpr("*", *(f"{_FOLDERS[name]} AS {name}" for name in base.folders))
 
-        # Rebalancing gives each folder few files, and splits a folder that is too large for one task.
-        if current.folders:
-            rows = rows.hint("rebalance", *current.folders)
-        written = Observation()
-        rows = rows.observe(written, *named(rows="count(*)", partitions=f"collect_set({_partition(current.folders)})"))
+        # Either way a folder gets few files, and one that is too large for a task is split.
+        if self._clustered and "symbol_dir" not in base.folders:
+            rows = rows.repartitionByRange(*base.folders, *self.key)
+        elif base.folders and self.key:
+            rows = rows.hint("rebalance", *base.folders)
         if self.key:
-            rows = rows.sortWithinPartitions(*current.folders, *self.key)
+            rows = rows.sortWithinPartitions(*base.folders, *self.key)
 
-        write = f"v{current.number + 1}-{uuid.uuid4().hex[:12]}"
+        write = f"v{base.number + 1}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        writer.partitionBy(*current.folders).save(f"{self.path}/write={write}")
-
-        kept = {p: holder for p, holder in current.partitions.items() if p not in dropped}
-        self._commit(current, schema, {**kept, **dict.fromkeys(written.get["partitions"], write)}, notes)
-        return written.get["rows"]
-
-    def _commit(
-        self, current: Version, schema: str | None, partitions: Mapping[str, str], notes: Mapping[str, int] | None = None
-    ) -> None:
-        version = Version(current.number + 1, schema, current.folders, partitions, notes or {})
-        self._files.publish_text(f"{self.path}/versions", f"{version.number:010d}.json", json.dumps(asdict(version)))
+        writer.partitionBy(*base.folders).save(f"{self.path}/write={write}")
 
+        pattern = "/".join(f"{name}=*" for name in base.folders)
+        folders = self._files.find(f"write={write}", pattern) if pattern else [""]
+        names = ["/".join(level.partition("=")[2] for level in folder.split("/")) for folder in folders]
+        added = {name: [*base.partitions.get(name, []), write] for name in names}
+        self._commit(replace(base, schema=schema, partitions={**base.partitions, **added}))
 
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"},
-}
+    def _commit(self, changed: Version) -> None:
+        """Publish the successor of the version that ``changed`` was derived from."""
+        successor = replace(changed, number=changed.number + 1)
+        self._files.publish_text(_version_file(successor.number), json.dumps(asdict(successor)))
 
 
-def _partition(folders: Sequence[str]) -> str:
-    return f"concat_ws('/', {', '.join(folders)})" if folders else "''"
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from barspark.schemas import BAR_FIELDS, BAR_KEY, INDICATOR_FIELDS, INDICATOR_KEY, INPUT_SCHEMAS
 from barspark.session import scratch_path
-from barspark.sources.table import BY_MONTH, BY_SYMBOL_AND_MONTH, Table
+from barspark.sources.table import BY_MONTH, Table
 
 # row_id is the feed row that a bar came from, and null for bars from elsewhere.
 _BAR_FILES = f"{BAR_FIELDS}, row_id BIGINT"
@@ -35,33 +35,29 @@ _RULE_TEMPLATES = (
 class Warehouse:
     """Names the tables under ``root``; opening one writes nothing.
 
-    Time series are partitioned by timeframe and month and sorted by symbol within. With
-    ``symbol_folders``, new monthly files also get a folder per symbol. That suits exchanging files for
-    some thousands of symbols; beyond that it only makes the files small.
+    ``layout`` gives the folders of the monthly bar and indicator files when they are first written:
+
+    * ``BY_MONTH`` has timeframe and month, with the files sorted by symbol. It suits any number of symbols.
+    * ``BY_SYMBOL_AND_MONTH`` adds a folder per symbol, for handing out files of up to some thousands of them.
+    * ``BY_MONTH_AND_DAY`` adds a folder per day, so that a live feed rewrites days instead of months.
     """
 
-    def __init__(self, spark: SparkSession, root: str, symbol_folders: bool = False) -> None:
-        self.spark, self.root = spark, root
-        self._file_folders = BY_SYMBOL_AND_MONTH if symbol_folders else BY_MONTH
+    def __init__(self, spark: SparkSession, root: str, layout: Sequence[str] = BY_MONTH) -> None:
+        self.spark, self.root, self._layout = spark, root, layout
 
     @classmethod
-    def scratch(cls, spark: SparkSession, symbol_folders: bool = False) -> Warehouse:
+    def scratch(cls, spark: SparkSession, layout: Sequence[str] = BY_MONTH) -> Warehouse:
         """Return a new, empty warehouse in the session's shared folder."""
-        return cls(spark, scratch_path(spark, "warehouse"), symbol_folders)
+        return cls(spark, scratch_path(spark, "warehouse"), layout)
 
     def table(
-        self,
-        name: str,
-        key: Sequence[str] = (),
-        schema: str | None = None,
-        folders: Sequence[str] = (),
-        file_format: str = "parquet",
+        self, name: str, key: Sequence[str] = (), schema: str | None = None, folders: Sequence[str] = (), **options
     ) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", key, schema, folders, file_format)
+        return Table(self.spark, f"{self.root}/{name}", key, schema, folders, **options)
 
-    def rejects(self, name: str, folders: Sequence[str] = ()) -> Table:
+    def rejects(self, name: str, schema: str | None = None, folders: Sequence[str] = ()) -> Table:
         """Input rows that a job set aside."""
-        return self.table(f"rejects/{name}", folders=folders)
+        return self.table(f"rejects/{name}", schema=schema, folders=folders)
 
     @cached_property
     def instruments(self) -> Table:
@@ -70,12 +66,12 @@ class Warehouse:
     @cached_property
     def bars(self) -> Table:
         """The keyed bar table, which takes upserts and deletes."""
-        return self.table("ohlc_bars", BAR_KEY, INPUT_SCHEMAS["ohlc_bars"], BY_MONTH)
+        return self.table("ohlc_bars", BAR_KEY, INPUT_SCHEMAS["ohlc_bars"], BY_MONTH, clustered=True)
 
     @cached_property
     def indicators(self) -> Table:
         """The keyed table of the spot series' indicators."""
-        return self.table("indicator_bars", INDICATOR_KEY, INPUT_SCHEMAS["indicator_bars"], BY_MONTH)
+        return self.table("indicator_bars", INDICATOR_KEY, INPUT_SCHEMAS["indicator_bars"], BY_MONTH, clustered=True)
 
     @cached_property
     def extensions(self) -> Table:
@@ -90,12 +86,12 @@ class Warehouse:
     @cached_property
     def bar_files(self) -> Table:
         """The monthly bar store that backtests read."""
-        return self.table("bar_files", BAR_KEY, _BAR_FILES, self._file_folders)
+        return self.table("bar_files", BAR_KEY, _BAR_FILES, self._layout, clustered=True)
 
     @cached_property
     def indicator_files(self) -> Table:
         """The monthly bars together with their precomputed indicators."""
-        return self.table("indicator_files", BAR_KEY, _INDICATOR_FILES, self._file_folders)
+        return self.table("indicator_files", BAR_KEY, _INDICATOR_FILES, self._layout)
 
     @cached_property
     def manifest(self) -> Table:

@@ -4,6 +4,8 @@ Each batch is merged into a table by ``row_id``. That merge gives the same rows
 however often it is repeated, which makes a restart after any stop safe.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,7 +15,7 @@ from barspark.operators.merge import newest
 from barspark.operators.resample import candle_aggregates
 from barspark.plans.bar_store import as_file_rows
 from barspark.plans.manifest import refresh_manifest
-from barspark.schemas import BAR_KEY, OHLCV, OHLCV_FIELDS
+from barspark.schemas import BAR_KEY, INPUT_SCHEMAS, OHLCV, OHLCV_FIELDS
 from barspark.signals.webhooks import usable_signals
 from barspark.sources import upstream
 from barspark.sources.table import BY_BATCH, BY_DAY, Table
@@ -22,6 +24,8 @@ from barspark.sources.warehouse import Warehouse
 _CANDLE_KEY = ["symbol", "series", "ts"]
 _MINUTE = ["ts", "row_id", *OHLCV]
 _SIGNAL = ["signal_id", "symbol", "kind", "ts"]
+_REFUSED_ROWS = f"{INPUT_SCHEMAS['upstream_bars']}, reason STRING, batch_id BIGINT"
+_BAR_OPENS = "symbol STRING, ts TIMESTAMP_NTZ, row_id BIGINT, open DOUBLE"
 
 # A stored bar that did not come from the feed is older than any that did.
 _FEED_ORDER = f"coalesce(row_id, {-(2**63)}L)"
@@ -59,7 +63,7 @@ def resample_minutes(warehouse: Warehouse, feed: DataFrame, timeframe: str = "5m
             candles = newest(minutes, _CANDLE_KEY, "row_id").groupBy("symbol", "series", *bucket)
             return candles.agg(*candle_aggregates(), *kept).withColumnRenamed("bucket", "ts")
 
-        table.rewrite(batch, rebuilt)
+        table.rewrite(table.partitions_of(batch), rebuilt)
 
     minutes = feed.where(f"timeframe = '1m' AND {upstream.COMPLETE}").select("symbol", "series", *_MINUTE)
     return checkpointed(minutes.writeStream.foreachBatch(merge), warehouse, f"resample_{timeframe}")
@@ -67,13 +71,13 @@ def resample_minutes(warehouse: Warehouse, feed: DataFrame, timeframe: str = "5m
 
 def store_bars(warehouse: Warehouse, feed: DataFrame, instruments: DataFrame) -> DataStreamWriter:
     """Keep the monthly store and its manifest current, setting incomplete and unlisted rows aside."""
-    rejects = warehouse.rejects("upstream_stream", BY_BATCH)
+    store, rejects = warehouse.bar_files, warehouse.rejects("upstream_stream", _REFUSED_ROWS, BY_BATCH)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         admitted, refused = upstream.screen(batch, instruments)
-        rejects.replace_partitions(refused.selectExpr("*", f"{batch_id}L AS batch_id"))
+        rejects.rewrite([str(batch_id)], lambda _earlier_attempt: refused.selectExpr("*", f"{batch_id}L AS batch_id"))
         bars = as_file_rows(admitted)
-        warehouse.bar_files.rewrite(bars, lambda stored: newest(stored.unionByName(bars), BAR_KEY, _FEED_ORDER))
+        store.rewrite(store.partitions_of(bars), lambda stored: newest(stored.unionByName(bars), BAR_KEY, _FEED_ORDER))
         refresh_manifest(warehouse)
 
     return checkpointed(feed.writeStream.foreachBatch(merge), warehouse, "store_bars")
@@ -85,17 +89,16 @@ def fill_signals(warehouse: Warehouse, deliveries: DataFrame, feed: DataFrame, m
     A bar's first version counts, so a correction never changes a fill.
     """
     fills = signal_fills(warehouse)
-    opens = warehouse.table("bar_opens", ["symbol", "ts"], "symbol STRING, ts TIMESTAMP_NTZ, row_id BIGINT, open DOUBLE", BY_DAY)
+    opens = warehouse.table("bar_opens", ["symbol", "ts"], _BAR_OPENS, BY_DAY)
     reach = f"INTERVAL {minutes} MINUTES"
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         new_opens = batch.where("row_id IS NOT NULL").select("symbol", "ts", "row_id", "open")
         new_signals = batch.where("signal_id IS NOT NULL").select(*_SIGNAL)
-        opens.rewrite(new_opens, lambda stored: newest(stored.unionByName(new_opens), ["symbol", "ts"], "-row_id"))
-
-        reopened = batch.selectExpr(f"explode(array(ts - {reach}, ts)) AS ts")
-        nearby = opens.read(opens.partitions_of(reopened.selectExpr("explode(array(ts, ts + INTERVAL 1 DAY)) AS ts")))
-        fills.rewrite(reopened, lambda stored: _filled(stored.select(*_SIGNAL).unionByName(new_signals), nearby, minutes))
+        days = fills.folders_of(batch.selectExpr(f"explode(array(ts - {reach}, ts)) AS ts"), up_to="day")
+        opens.rewrite(days, lambda stored: newest(stored.unionByName(new_opens), ["symbol", "ts"], "-row_id"))
+        nearby = opens.read({*days, *map(_day_after, days)})
+        fills.rewrite(days, lambda stored: _filled(stored.select(*_SIGNAL).unionByName(new_signals), nearby, minutes))
 
     signals = usable_signals(deliveries).selectExpr("signal_id", "symbol", "kind", "fired_at AS ts")
     bars = feed.where("timeframe = '5m' AND series = 'spot'").select("symbol", "ts", "row_id", "open").dropna()
@@ -103,6 +106,10 @@ def fill_signals(warehouse: Warehouse, deliveries: DataFrame, feed: DataFrame, m
     return checkpointed(both.writeStream.foreachBatch(merge), warehouse, "fill_signals")
 
 
+def _day_after(day: str) -> str:
+    return str(min(date.fromisoformat(day), date.max - timedelta(days=1)) + timedelta(days=1))
+
+
 def _filled(signals: DataFrame, opens: DataFrame, minutes: int) -> DataFrame:
     """Match signals to opens by an equi-join on time buckets: a fill is in the signal's bucket or the next."""
     deadline = f"(ts + INTERVAL {minutes} MINUTES)"

@@ -16,40 +16,35 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barspark.backtest.entry_counts import trend_with_momentum
-from barspark.backtest.positions import FIRST_OWN_REASON, LONG, Limits, percent_limits, position_kernel
+from barspark.backtest.positions import LONG, Limits, follow_signal, position_kernel
 from barspark.backtest.results import CLOSED, TRADE_COLUMNS
-from barspark.functions.columns import named
+from barspark.functions.columns import ddl, named
 from barspark.indicators.standard import STANDARD_KERNEL, standard_step
-from barspark.operators.kernels import ROWS, Columns, Kernel, dump_state
+from barspark.operators.kernels import Columns, Kernel, dump_state
 from barspark.schemas import BAR_KEY, SERIES_KEY, STANDARD_INDICATORS
 from barspark.sources.warehouse import Warehouse
 from barspark.streaming.feed import checkpointed
 
 
 def _follow(bars: DataFrame, kernel: Kernel) -> DataFrame:
-    """Run a kernel over each series across batches; return the key, ``ts``, ``close`` and its outputs."""
+    """Run a kernel, which also gets ``ts``, over each series across batches; return the key and its outputs."""
 
     def advance(key: tuple, frames: Iterable[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
         state = json.loads(saved.get[0]) if saved.exists else {}
-        new = pd.concat(frames).sort_values("ts").drop_duplicates("ts")
+        arrived = pd.concat(frames)
+        times, rows = np.unique(arrived["ts"].to_numpy(), return_index=True)
         if "last_ts" in state:
-            new = new[new["ts"] > state["last_ts"]]
-        if new.empty:
-            return
-        with np.errstate(divide="ignore", invalid="ignore"):
-            outputs = kernel.step({name: new[name].to_numpy() for name in kernel.inputs}, state)
-        saved.update((dump_state({**state, "last_ts": new["ts"].iloc[-1].isoformat()}),))
-        rows = outputs.get(ROWS, slice(None))
-        reported = {name: new[name].to_numpy()[rows] for name in [*BAR_KEY, "close"]}
-        yield pd.DataFrame({**reported, **{name: np.ma.getdata(outputs[name]) for name in kernel.outputs}})
-
-    added = ", ".join(f"{name} {kind}" for name, kind in kernel.outputs.items())
-    schema = f"{bars.select(*BAR_KEY, 'close').schema.toDDL()}, {added}"
-    return (
-        bars.select(*dict.fromkeys([*BAR_KEY, "close", *kernel.inputs]))
-        .groupBy(*SERIES_KEY)
-        .applyInPandasWithState(advance, schema, "state STRING", "append", GroupStateTimeout.NoTimeout)
-    )
+            rows = rows[times > np.datetime64(state["last_ts"])]
+        if len(rows):
+            with np.errstate(divide="ignore", invalid="ignore"):
+                outputs = kernel.step({name: arrived[name].to_numpy()[rows] for name in ["ts", *kernel.inputs]}, state)
+            saved.update((dump_state({**state, "last_ts": str(times[-1])}),))
+            values = {name: np.ma.getdata(outputs[name]) for name in kernel.outputs}
+            yield pd.DataFrame({**dict(zip(SERIES_KEY, key)), **values})
+
+    schema = ddl({**dict.fromkeys(SERIES_KEY, "string"), **kernel.outputs})
+    series = bars.select(*BAR_KEY, *kernel.inputs).groupBy(*SERIES_KEY)
+    return series.applyInPandasWithState(advance, schema, "state STRING", "append", GroupStateTimeout.NoTimeout)
 
 
 def live_indicators(bars: DataFrame) -> DataFrame:
@@ -57,9 +52,10 @@ def live_indicators(bars: DataFrame) -> DataFrame:
 
     def step(columns: Columns, state: dict) -> Columns:
         values = standard_step(columns, state)
-        return {**values, "is_first": np.ma.getmaskarray(values["rsi_14"])}
+        return {**values, "ts": columns["ts"], "is_first": np.ma.getmaskarray(values["rsi_14"])}
 
-    rows = _follow(bars, Kernel(step, STANDARD_KERNEL.inputs, {**STANDARD_KERNEL.outputs, "is_first": "boolean"}))
+    outputs = {"ts": "timestamp_ntz", **STANDARD_KERNEL.outputs, "is_first": "boolean"}
+    rows = _follow(bars, Kernel(step, STANDARD_KERNEL.inputs, outputs))
     # pandas hands NaN over as null, but only a series' first bar has no RSI.
     restored = {"rsi_14": "IF(is_first, NULL, coalesce(rsi_14, double('NaN'))) AS rsi_14"}
     return rows.selectExpr(*BAR_KEY, *(restored.get(name, name) for name in STANDARD_INDICATORS))
@@ -67,13 +63,13 @@ def live_indicators(bars: DataFrame) -> DataFrame:
 
 def live_trades(bars: DataFrame, limits: Limits | None = None) -> DataFrame:
     """Return a stream of the benchmark strategy's long trades, each at the bar that closes it."""
-    positions = position_kernel(limits or percent_limits())
+    positions = position_kernel(follow_signal(LONG, limits))
 
     def step(columns: Columns, state: dict) -> Columns:
         signal = trend_with_momentum(columns["close"], standard_step(columns, state))
-        return positions.step({**columns, "enter": LONG * signal, "leave": FIRST_OWN_REASON * ~signal}, state)
+        return positions.step({"times": columns["ts"], "close": columns["close"], "signal": signal}, state)
 
-    rows = _follow(bars, Kernel(step, ["ts", *STANDARD_KERNEL.inputs], positions.outputs))
+    rows = _follow(bars, Kernel(step, STANDARD_KERNEL.inputs, positions.outputs))
     return rows.where(CLOSED).select(*SERIES_KEY, *named(**TRADE_COLUMNS))
 
 

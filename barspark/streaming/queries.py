@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barspark.operators.timeline import chunk_rows, has_long_sequence
 from barspark.schemas import BAR_COLUMNS, BAR_KEY, OHLCV, SERIES_KEY
-from barspark.session import scratch_path
 from barspark.sources.inputs import read_bars, read_input
+from barspark.sources.table import BY_MONTH_AND_DAY
 from barspark.sources.warehouse import Warehouse
 from barspark.streaming import feed, live_series
-from barspark.streaming.replay import LEAST_SLICES, Replay, run_replays
+from barspark.streaming.replay import LEAST_SLICES, Replay, run_replays, stage
 
 
 def _as_received(spark: SparkSession, data_dir: str, name: str) -> Replay:
-    return Replay(read_input(spark, data_dir, name), "received_at", scratch_path(spark, "replay"))
+    return stage(read_input(spark, data_dir, name), by="received_at")
 
 
 def _follow_bars(spark: SparkSession, data_dir: str, name: str, follow: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -24,7 +24,7 @@ def _follow_bars(spark: SparkSession, data_dir: str, name: str, follow: Callable
     if has_long_sequence(bars):
         longest = bars.groupBy(*SERIES_KEY).count().selectExpr("max(count)").first()[0]
         slices = max(slices, math.ceil(longest / chunk_rows(spark)))
-    warehouse, replay = Warehouse.scratch(spark), Replay(bars, "ts", scratch_path(spark, "replay"), slices)
+    warehouse, replay = Warehouse.scratch(spark), stage(bars, "ts", slices)
     rows = follow(replay.stream)
     run_replays(live_series.append_to(warehouse, name, rows), [replay])
     return spark.read.schema(rows.schema).parquet(f"{warehouse.root}/{name}")
@@ -39,7 +39,7 @@ def stream_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly bar store as the live feed fills it."""
-    warehouse, replay = Warehouse.scratch(spark), _as_received(spark, data_dir, "upstream_bars")
+    warehouse, replay = Warehouse.scratch(spark, BY_MONTH_AND_DAY), _as_received(spark, data_dir, "upstream_bars")
     run_replays(feed.store_bars(warehouse, replay.stream, read_input(spark, data_dir, "instruments")), [replay])
     return warehouse.bar_files.read(with_month=True).select(*BAR_KEY, "row_id", *OHLCV, "month")
 

@@ -1,35 +1,41 @@
 """Replays stored tables through a streaming job, as a backfill does."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from barspark.functions.clock import time_literal
+from barspark.session import scratch_path
 from barspark.sources.files import Files
 
 LEAST_SLICES = 3
 
 
+@dataclass(frozen=True)
 class Replay:
-    """Stages ``rows`` under the new ``folder`` in slices that follow each other in the time column ``by``."""
+    """A table staged in slices, and the ``stream`` of those that have been delivered."""
 
-    def __init__(self, rows: DataFrame, by: str, folder: str, slices: int = LEAST_SLICES) -> None:
-        spark = rows.sparkSession
-        self.slices = slices
-        self.stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/*")
-        self._folder, self._files = folder, Files(spark, folder)
-
-        shares = ", ".join(str(share / slices) for share in range(1, slices))
-        cuts = rows.selectExpr(f"percentile_approx({by}, array({shares}), {10 * slices})").first()[0] or []
-        cut_times = f"CAST(array({', '.join(map(time_literal, cuts))}) AS ARRAY<TIMESTAMP_NTZ>)"
-        numbered = rows.selectExpr("*", f"size(filter({cut_times}, cut -> cut < {by})) AS slice")
-        numbered.write.partitionBy("slice").parquet(f"{folder}/staged")
+    stream: DataFrame
+    slices: int
+    files: Files
 
     def deliver(self, number: int) -> None:
         """Show one more slice to the stream."""
-        if f"slice={number}" in self._files.names(f"{self._folder}/staged"):
-            self._files.rename(f"{self._folder}/staged/slice={number}", f"{self._folder}/inbox/{number}")
+        if any(self.files.find("staged", f"slice={number}")):
+            self.files.rename(f"staged/slice={number}", f"inbox/{number}")
+
+
+def stage(rows: DataFrame, by: str, slices: int = LEAST_SLICES) -> Replay:
+    """Copy ``rows`` to the shared folder in slices of similar size that follow each other in the time ``by``."""
+    spark = rows.sparkSession
+    folder = scratch_path(spark, "replay")
+    shares = ", ".join(str(share / slices) for share in range(1, slices + 1))
+    cuts = rows.selectExpr(f"percentile_approx({by}, array({shares}), {10 * slices})").first()[0] or []
+    number = f"size(filter(array({', '.join(map(time_literal, cuts[:-1]))}), cut -> cut < {by}))"
+    rows.selectExpr("*", f"{number} AS slice").write.partitionBy("slice").parquet(f"{folder}/staged")
+    return Replay(spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/*"), slices, Files(spark, folder))
 
 
 def drain(job: DataStreamWriter) -> None:

@@ -6,7 +6,11 @@ from pathlib import Path
 import pytest
 
 from barspark.backtest import jobs
-from barspark.backtest.positions import SHORT, follow_signal, percent_limits
+from barspark.backtest.positions import SHORT, Limits, follow_signal, percent_limits
+from barspark.backtest.requests import validate
+from barspark.backtest.signals import signal_report
+from barspark.indicators.standard import standard_indicators
+from barspark.schemas import PRICES
 from barspark.settings import RUN_DATE
 from tests.support import bars_closing_at, frame, records, request, rule, values
 
@@ -49,6 +53,19 @@ def test_a_short_strategy_with_its_own_limits(warehouse):
     assert outcome.summary.first().equity_return_pct == pytest.approx(4.5)
 
 
+def test_limits_in_points(warehouse):
+    strategy = follow_signal(limits=Limits(stop=3, target=20))
+    outcome = run(warehouse, [1, 100, 98, 97, 10, 29, 30], request(1, ALWAYS), strategy=strategy)
+    assert values(outcome.trades, "trade_no", "pnl") == [(1, -3), (2, 20)]
+
+
+def test_precomputed_columns_are_used_as_they_are(spark):
+    bars = standard_indicators(frame(spark, "ohlc_bars", bars_closing_at([10, 11, 12])), keep=PRICES)
+    doctored = bars.selectExpr("* EXCEPT (rsi_14)", "IF(close = 11, 5D, double('NaN')) AS rsi_14")
+    runs = validate(frame(spark, "backtest_requests", [request(1, rule("rsi_14", "greater_than", 0.0))]), RUN_DATE)
+    assert [held for _, held in values(signal_report(doctored, runs, ["request_id"]), "ts", "rules_held")] == [0, 1, 0]
+
+
 def test_rejected_requests_are_set_aside_and_a_request_without_bars_gets_zeros(warehouse):
     outcome = run(warehouse, [1, 2], request(1, rule("tide", "equal")), request(2, symbol="UNKNOWN"))
     assert values(warehouse.rejects("backtest_requests").read(), "request_id", "status") == [(1, "unknown_operand")]

@@ -24,6 +24,7 @@ def test_single_indicators_equal_the_stored_columns(spark, awkward_dir, name):
         ("rsi", {"period": 2}, "rsi_2", [None, 100, 300 / 7]),
         ("rsi", {"period": 2, "adjust": False}, "rsi_2", [None, 100, 60]),
         ("atr", {"period": 1}, "atr_1", [2, 4, 3]),
+        ("previous_value", {"of": "sma", "window": 2}, "previous_sma_2", [None, None, 3.5]),
         (" Current Close", {}, "current_close", [2, 5, 3]),
     ],
 )

@@ -10,12 +10,15 @@ from barspark.schemas import BAR_KEY, INDICATOR_KEY, STANDARD_INDICATORS
 from barspark.settings import RUN_DATE
 from barspark.sources.files import Files
 from barspark.sources.inputs import read_bars, read_input
+from barspark.sources.table import BY_MONTH, BY_MONTH_AND_DAY, BY_SYMBOL_AND_MONTH
 from barspark.sources.warehouse import Warehouse
 from tests.support import MONDAY, assert_same_rows, bar, bars_closing_at, feed_row, frame, records, values
 
 APRIL, MAY = datetime(2025, 4, 7, 10), datetime(2025, 5, 5, 10)
 DAY = timedelta(days=1)
 
+every_layout = pytest.mark.parametrize("layout", [BY_MONTH, BY_SYMBOL_AND_MONTH, BY_MONTH_AND_DAY], ids="-".join)
+
 
 class Stopped(Exception):
     pass
@@ -56,7 +59,9 @@ def test_an_import_replaces_the_table_and_sets_bad_lines_aside(spark, warehouse)
     assert values(warehouse.rejects("csv_lines").read(), "line_id") == [2]
 
 
-def test_an_export_replaces_only_the_months_of_the_series_it_carries(spark, warehouse):
+@every_layout
+def test_an_export_replaces_only_the_months_of_the_series_it_carries(spark, tmp_path, layout):
+    warehouse = Warehouse(spark, str(tmp_path), layout)
     stored = [bar(MAY, 1), bar(MONDAY, 2), bar(MONDAY, 3, series="f_250731"), bar(MONDAY, 4, symbol="B")]
     bar_store.store_months(warehouse, frame(spark, "ohlc_bars", stored))
     feed = [feed_row(1, MONDAY + DAY, 5), feed_row(2, MONDAY, 6, symbol="B"), feed_row(3, APRIL, 7)]
@@ -169,8 +174,9 @@ def test_bars_served_by_a_fallback_are_written_back_once_beside_the_stored_ones(
         reads.load_tiered(warehouse, requests, {"vendor": fallback.drop("high")})
 
 
-def test_filling_gaps_writes_only_missing_months(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), symbol_folders=True)
+@every_layout
+def test_filling_gaps_writes_only_missing_months(spark, tmp_path, layout):
+    warehouse = Warehouse(spark, str(tmp_path), layout)
     bar_store.store_months(warehouse, frame(spark, "ohlc_bars", [bar(MONDAY, 1)]))
     before = warehouse.bar_files.version().partitions
     feed = frame(spark, "upstream_bars", [feed_row(1, MONDAY + DAY, 2), feed_row(2, MAY, 3)])

@@ -7,6 +7,7 @@ import pytest
 
 from barspark.plans.bar_store import as_file_rows
 from barspark.sources.files import Files
+from barspark.sources.table import BY_SYMBOL_AND_MONTH
 from barspark.sources.warehouse import Warehouse
 from tests.awkward_tables import ODD_SYMBOLS
 from tests.support import MONDAY, bar, bars_closing_at, frame, values
@@ -16,7 +17,7 @@ MAY, JULY = datetime(2025, 5, 5, 10), datetime(2025, 7, 1)
 
 def test_an_upsert_rewrites_only_its_partitions_and_open_readers_keep_their_version(spark, warehouse):
     table = warehouse.bars
-    assert table.overwrite(frame(spark, "ohlc_bars", [bar(MAY, 1), bar(MONDAY, 2)])) == 2
+    table.overwrite(frame(spark, "ohlc_bars", [bar(MAY, 1), bar(MONDAY, 2)]))
     before, opened = table.version().partitions, table.read()
 
     table.upsert(frame(spark, "ohlc_bars", [bar(MONDAY, 3), bar(JULY, 4)]))
@@ -51,7 +52,7 @@ def test_a_second_writer_fails_instead_of_undoing_the_first(spark, warehouse):
         return rows
 
     with pytest.raises(FileExistsError):
-        table.rewrite(rows, overtaken)
+        table.rewrite([], overtaken)
     assert values(table.read(), "close") == [2]
 
 
@@ -61,7 +62,7 @@ def test_creating_leaves_an_existing_table_alone_and_missing_columns_fail(spark,
     warehouse.bars.overwrite(rows)
     assert warehouse.bars.path not in warehouse.create_tables()
     assert warehouse.create_tables() == []
-    assert warehouse.indicators.exists() and warehouse.bars.read().count() == 1
+    assert warehouse.indicators.version().number == 1 and warehouse.bars.read().count() == 1
     with pytest.raises(ValueError, match="volume"):
         warehouse.bars.overwrite(rows.drop("volume"))
 
@@ -69,7 +70,7 @@ def test_creating_leaves_an_existing_table_alone_and_missing_columns_fail(spark,
 def test_symbol_folders_hold_any_symbol_in_time_order_and_are_pruned(spark, tmp_path):
     rows = [row for symbol in ODD_SYMBOLS for row in bars_closing_at(range(40), step=timedelta(days=1), symbol=symbol)]
     shuffled = frame(spark, "ohlc_bars", random.Random(3).sample(rows, len(rows)))
-    Warehouse(spark, str(tmp_path), symbol_folders=True).bar_files.overwrite(as_file_rows(shuffled))
+    Warehouse(spark, str(tmp_path), BY_SYMBOL_AND_MONTH).bar_files.overwrite(as_file_rows(shuffled))
 
     files = list(Path(tmp_path).glob("bar_files/*/symbol_dir=*/timeframe_dir=5m/month=*/*.parquet"))
     assert len(files) == 2 * len(ODD_SYMBOLS)
