@@ -107,10 +107,8 @@ def candle_references(bars: DataFrame, nth: int = 2, run: int = 3, clock: str =
         f"last_{run}_rising": f"count_if(close > open) {line.last_rows(run)} = {run}",
     }
     # Lead-ins are whole days, so the bar before a session's first one carries all of yesterday.
-    line = line.add(**so_far, **at_clock)
-    line = line.add(
-        **recent, last_high=line.lag("today_high"), last_low=line.lag("today_low"), last_close=line.lag("close")
-    )
+    line = line.add(**recent, last_close=line.lag("close")).add(**so_far, **at_clock)
+    line = line.add(last_high=line.lag("today_high"), last_low=line.lag("today_low"))
     yesterday = {f"yesterday_{price}": f"first(last_{price}) {today}" for price in ("high", "low", "close")}
     return line.add(**yesterday).select(*so_far, *yesterday, *recent, *at_clock)
 

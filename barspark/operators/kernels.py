@@ -34,6 +34,7 @@ Columns = Mapping[str, np.ndarray]
 
 ROWS = "_rows"
 STATE = "state"
+_FIRST = "_first"
 
 _ARROW_TYPES = {
     "double": pa.float64(),
@@ -102,8 +103,8 @@ def run_kernel(
     schema = {**{name: types[name] for name in kept}, **kernel.outputs}
 
     def add_outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches, group):
-            runs = list(_run_groups(batch, group, kernel))
+        for batch in _whole_groups(batches):
+            runs = list(_run_groups(batch, kernel))
             if not runs:
                 continue
             result = batch.select(kept).take(np.concatenate([run.rows for run in runs]))
@@ -124,8 +125,8 @@ def final_states(
     schema = {**{name: types[name] for name in group}, STATE: "string"}
 
     def end_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches, group):
-            ends = {run.first_row: dump_state(run.state) for run in _run_groups(batch, group, kernel)}
+        for batch in _whole_groups(batches):
+            ends = {run.first_row: dump_state(run.state) for run in _run_groups(batch, kernel)}
             keys = batch.select(group).take(pa.array(ends.keys(), pa.int64()))
             yield keys.append_column(STATE, pa.array(ends.values(), pa.string()))
 
@@ -142,32 +143,31 @@ def dump_state(state: dict) -> str:
 def _sorted_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str], states: DataFrame | None
 ) -> DataFrame:
-    """Shuffle and sort the groups. A start state rides along as a row whose null order sorts it first."""
+    """Shuffle and sort the groups, and mark each one's first row.
+
+    A start state rides along as a row whose null order sorts it first. It takes a window to keep groups
+    together: after a join, adaptive execution may undo a plain ``repartition`` that no operator requires.
+    """
     rows = rows.selectExpr(*dict.fromkeys([*group, *order, *columns]))
     if states is not None:
         rows = rows.unionByName(states.select(*group, STATE), allowMissingColumns=True)
-    return rows.repartition(*group).sortWithinPartitions(*group, *order)
+    is_first = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}) = 1"
+    return rows.selectExpr("*", f"{is_first} AS {_FIRST}").sortWithinPartitions(*group, *order)
 
 
-def _group_starts(batch: pa.RecordBatch, group: Sequence[str]) -> list[int]:
-    changed = np.zeros(batch.num_rows - 1, dtype=bool)
-    for name in group:
-        changed |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
-    return [0, *(np.flatnonzero(changed) + 1).tolist()]
+def _group_starts(batch: pa.RecordBatch) -> list[int]:
+    return pc.indices_nonzero(batch[_FIRST]).to_pylist()
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], group: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Re-cut sorted batches so that no group straddles two of them."""
     pending: list[pa.RecordBatch] = []
     for batch in batches:
-        last_start = _group_starts(batch, group)[-1]
-        finished, unfinished = batch[:last_start], batch[last_start:]
-        if finished.num_rows:
-            pending.append(finished)
-        if pending and not pending[0].select(group)[:1].equals(unfinished.select(group)[:1]):
-            yield pa.concat_batches(pending)
-            pending = []
-        pending.append(unfinished)
+        starts = _group_starts(batch)
+        if starts and (pending or starts[-1]):
+            yield pa.concat_batches([*pending, batch[: starts[-1]]])
+            pending, batch = [], batch[starts[-1] :]
+        pending.append(batch)
     if pending:
         yield pa.concat_batches(pending)
 
@@ -180,11 +180,11 @@ def _flattened(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(lengths)])
 
 
-def _run_groups(batch: pa.RecordBatch, group: Sequence[str], kernel: Kernel) -> Iterator[_GroupRun]:
+def _run_groups(batch: pa.RecordBatch, kernel: Kernel) -> Iterator[_GroupRun]:
     columns, (offsets, *_) = zip(*(_flattened(batch[name]) for name in kernel.inputs))
     row_of = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
     states = batch[STATE] if STATE in batch.schema.names else None
-    for first, end in pairwise([*_group_starts(batch, group), batch.num_rows]):
+    for first, end in pairwise([*_group_starts(batch), batch.num_rows]):
         state = {}
         if states is not None and states[first].is_valid:
             state = json.loads(states[first].as_py())

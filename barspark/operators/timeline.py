@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barspark.functions.clock import date_of
-from barspark.functions.columns import named
 from barspark.operators.kernels import STATE, Kernel, final_states, run_kernel
 from barspark.schemas import SERIES_KEY
-from barspark.session import broadcast_if_small, checkpoint, estimated_bytes
+from barspark.session import broadcast_if_few, checkpoint, estimated_bytes
 
 CHUNK_ROWS_SETTING = "spark.barspark.chunkRows"
 DEFAULT_CHUNK_ROWS = 250_000
@@ -30,7 +29,9 @@ DEFAULT_CHUNK_ROWS = 250_000
 # An input with less than this many stored bytes per allowed chunk row is too small to be worth profiling.
 _SMALL_INPUT_BYTES_PER_ROW = 32
 
+# Chunks count from 0; a sequence that is left whole has the number -1.
 _CHUNK = "_chunk"
+_WHOLE = "-1L"
 _LEAD_IN = "_lead_in"
 _DAY = date_of("ts")
 
@@ -58,12 +59,16 @@ def has_long_sequence(rows: DataFrame, keys: Sequence[str] = SERIES_KEY) -> bool
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows that form one ordered sequence per key. Keys are never null, and the order has no ties."""
+    """Rows that form one ordered sequence per key. Keys are never null, and the order has no ties.
+
+    ``split`` says that some sequences are cut, and ``costly`` that the rows should not be computed twice.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     split: bool
+    costly: bool = False
 
     @classmethod
     def of(
@@ -120,7 +125,7 @@ class Timeline:
 
     def branch(self, rows: DataFrame, keys: Sequence[str]) -> Timeline:
         """Follow rows derived from these under new keys, each within one sequence, with the same cuts."""
-        return replace(self, rows=rows, keys=keys)
+        return replace(self, rows=rows, keys=keys, costly=True)
 
     def trimmed(self) -> Timeline:
         """Drop the lead-in rows, after the last step that looks back at them."""
@@ -133,7 +138,7 @@ class Timeline:
         return replace(self, rows=self.trimmed().rows.selectExpr(*dict.fromkeys([*self.group, *self.order, *columns])))
 
     def checkpointed(self) -> Timeline:
-        return replace(self, rows=checkpoint(self.rows))
+        return replace(self, rows=checkpoint(self.rows), costly=False)
 
     def select(self, *columns: str, **expressions: str) -> DataFrame:
         """Return each row once, with its key, its ``ts`` and the given columns."""
@@ -143,7 +148,7 @@ class Timeline:
     def apply(self, kernel: Kernel, keep: Sequence[str] = ()) -> Timeline:
         """Add the outputs of a kernel that forgets whatever lies further back than the lead-in."""
         keep = [*keep, _LEAD_IN] if self._has_lead_in else keep
-        return replace(self, rows=run_kernel(self.rows, self.group, self.order, kernel, keep))
+        return replace(self, rows=run_kernel(self.rows, self.group, self.order, kernel, keep), costly=True)
 
     def fold(self, kernel: Kernel, keep: Sequence[str] = (), start: DataFrame | None = None) -> Timeline:
         """Add the outputs of a kernel whose state may reach back without limit.
@@ -152,35 +157,36 @@ class Timeline:
         """
         line = self
         if line.split:
-            line = line.only(*keep, *kernel.inputs).checkpointed()
+            line = line.only(*keep, *kernel.inputs)._rereadable()
             start = line._entering_states(kernel, start)
-        return replace(line, rows=run_kernel(line.rows, line.group, line.order, kernel, keep, start))
+        return replace(line, rows=run_kernel(line.rows, line.group, line.order, kernel, keep, start), costly=True)
 
     def running(self, *, before: bool = False, **aggregates: tuple[str, str]) -> Timeline:
         """Add aggregates over all rows so far, or over all earlier rows if ``before``.
 
         Each is ``name=(kind, SQL)`` with kind ``sum``, ``product``, ``max`` or ``last``; nulls are skipped.
         """
-        line = self.trimmed()
+        line = self.trimmed()._rereadable() if self.split else self
         kinds = {name: kind for name, (kind, _) in aggregates.items()}
         rows = line.rows.withColumns({name: F.expr(value) for name, (_, value) in aggregates.items()})
-        if line.split:
-            rows = checkpoint(rows)
         window = _rows_so_far(line.group, line.order, before)
         result = rows.withColumns({name: _aggregate(kind, name).over(window) for name, kind in kinds.items()})
         if line.split:
             combined = {name: F.expr(_COMBINE[kind].format(f"_{name}", name)) for name, kind in kinds.items()}
-            result = result.join(line._earlier_totals(rows, kinds), line.group).withColumns(combined)
+            result = result.join(line._earlier_totals(rows, kinds), line.group, "left").withColumns(combined)
             result = result.select(*rows.columns)
-        return replace(line, rows=result)
+        return replace(line, rows=result, costly=True)
 
     @property
     def _has_lead_in(self) -> bool:
         return self.split and _LEAD_IN in self.rows.columns
 
+    def _rereadable(self) -> Timeline:
+        return self.checkpointed() if self.costly else self
+
     def _earlier_totals(self, rows: DataFrame, kinds: dict[str, str]) -> DataFrame:
         """Return for each chunk the aggregates, as ``_<name>``, of all the chunks before it."""
-        position = f"struct({', '.join(self.order)})"
+        position = f"({', '.join(self.order)})"
 
         def total(kind: str, name: str) -> Column:
             latest = f"max_by({name}, {position}) FILTER (WHERE {name} IS NOT NULL)"
@@ -188,8 +194,8 @@ class Timeline:
 
         earlier = _rows_so_far(self.keys, [_CHUNK], before=True)
         carried = [_aggregate(kind, name).over(earlier).alias(f"_{name}") for name, kind in kinds.items()]
-        totals = rows.groupBy(*self.group).agg(*[total(kind, name) for name, kind in kinds.items()])
-        return totals.select(*self.group, *carried)
+        chunks = rows.where(f"{_CHUNK} != {_WHOLE}").groupBy(*self.group)
+        return chunks.agg(*[total(kind, name) for name, kind in kinds.items()]).select(*self.group, *carried)
 
     def _entering_states(self, kernel: Kernel, start: DataFrame | None) -> DataFrame:
         """Return the true state at the start of each chunk.
@@ -199,28 +205,32 @@ class Timeline:
         trading states soon forget how they began, the second pass usually finds nothing to change.
         """
         by_chunk = f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {_CHUNK})"
-        neighbours = named(_next=f"lead({_CHUNK}) {by_chunk}", _first=f"lag({_CHUNK}) {by_chunk} IS NULL")
-        chunks = checkpoint(self.rows.select(*self.group).distinct().select("*", *neighbours))
-        links = chunks.where("_next IS NOT NULL")
-
-        entering = chunks.limit(0).selectExpr(*self.group, f"CAST(NULL AS STRING) AS {STATE}")
-        if start is not None:
-            entering = chunks.where("_first").join(start, list(self.keys)).select(*self.group, STATE)
-        stale = links
-        while not stale.isEmpty():
-            stale_rows = self.rows.join(stale, self.group, "left_semi")
-            ends = final_states(stale_rows, self.group, self.order, kernel, entering)
-            handed = ends.join(links, self.group).selectExpr(*self.keys, f"_next AS {_CHUNK}", f"{STATE} AS _new")
-            merged = checkpoint(
-                entering.join(handed, self.group, "full").selectExpr(
+        cut = self.rows.where(f"{_CHUNK} != {_WHOLE}")
+        if start is None:
+            start = cut.limit(0).selectExpr(*self.keys, f"string(NULL) AS {STATE}")
+        chunks = cut.select(*self.group).distinct().join(start.select(*self.keys, STATE), list(self.keys), "left")
+        chunks = checkpoint(
+            chunks.selectExpr(
+                *self.group,
+                f"IF(row_number() {by_chunk} = 1, {STATE}, NULL) AS {STATE}",
+                f"lead({_CHUNK}) {by_chunk} IS NOT NULL AS _stale",
+            )
+        )
+        while count := chunks.where("_stale").count():
+            stale = chunks.where("_stale")
+            stale_rows = cut.join(broadcast_if_few(stale.select(*self.group), count), self.group, "left_semi")
+            ends = final_states(stale_rows, self.group, self.order, kernel, stale.dropna(subset=[STATE]))
+            chunks = checkpoint(
+                chunks.join(ends.withColumnRenamed(STATE, "_end"), self.group, "left")
+                .selectExpr("*", f"lag(_end) {by_chunk} AS _handed", f"lead({_CHUNK}) {by_chunk} AS _next")
+                .selectExpr(
                     *self.group,
-                    f"coalesce(_new, {STATE}) AS {STATE}",
-                    f"_new IS NOT NULL AND _new IS DISTINCT FROM {STATE} AS _changed",
+                    f"_next IS NOT NULL AND _handed IS NOT NULL AND NOT _handed <=> {STATE} AS _stale",
+                    f"coalesce(_handed, {STATE}) AS {STATE}",
                 )
             )
-            entering = merged.drop("_changed")
-            stale = links.join(merged.where("_changed"), self.group, "left_semi")
-        return entering
+        uncut = start.selectExpr(*self.keys, f"{_WHOLE} AS {_CHUNK}", STATE)
+        return chunks.drop("_stale").dropna(subset=[STATE]).unionByName(uncut)
 
 
 def _aggregate(kind: str, column: str) -> Column:
@@ -239,7 +249,7 @@ def _with_chunks(rows: DataFrame, keys: Sequence[str], cell: str, lookback: int)
     limit = chunk_rows(rows.sparkSession)
     by_key = f"PARTITION BY {', '.join(keys)}"
     rows = rows.selectExpr("*", f"{cell} AS _cell")
-    cells = (
+    cells = checkpoint(
         rows.groupBy(*keys, "_cell")
         .count()
         .selectExpr(
@@ -247,6 +257,7 @@ def _with_chunks(rows: DataFrame, keys: Sequence[str], cell: str, lookback: int)
             f"sum(count) OVER ({by_key} ORDER BY _cell) AS _through",
             f"sum(count) OVER ({by_key}) AS _total",
         )
+        .where(f"_total > {limit}")
         .selectExpr(
             *keys,
             "_cell",
@@ -254,13 +265,12 @@ def _with_chunks(rows: DataFrame, keys: Sequence[str], cell: str, lookback: int)
             f"greatest(_through DIV {limit}, _own + 1) AS _first_led",
             f"(least(_through + {lookback}, _total) - 1) DIV {limit} AS _last_led",
         )
-        .where("_last_led > 0")
     )
-    placed = rows.join(broadcast_if_small(cells), [*keys, "_cell"], "left")
+    placed = rows.join(broadcast_if_few(cells, cells.count()), [*keys, "_cell"], "left")
     if lookback:
         led = "IF(_first_led <= _last_led, sequence(_first_led, _last_led), array())"
-        placed = placed.selectExpr("*", f"explode(array_append({led}, coalesce(_own, 0))) AS {_CHUNK}")
-        placed = placed.selectExpr("*", f"{_CHUNK} != coalesce(_own, 0) AS {_LEAD_IN}")
+        placed = placed.selectExpr("*", f"explode(array_append({led}, coalesce(_own, {_WHOLE}))) AS {_CHUNK}")
+        placed = placed.selectExpr("*", f"{_CHUNK} != coalesce(_own, {_WHOLE}) AS {_LEAD_IN}")
     else:
-        placed = placed.selectExpr("*", f"coalesce(_own, 0) AS {_CHUNK}")
+        placed = placed.selectExpr("*", f"coalesce(_own, {_WHOLE}) AS {_CHUNK}")
     return placed.drop("_cell", "_own", "_first_led", "_last_led")

@@ -57,7 +57,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialise and count narrow ``rows``; mark them for broadcast only if they are few."""
-    stored = checkpoint(rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` narrow rows for broadcast if they are few enough, and otherwise for a shuffle join."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows.hint("merge")

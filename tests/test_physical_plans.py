@@ -60,7 +60,8 @@ def test_the_latest_bars_are_limited_before_the_shuffle(spark, sample_dir):
 def test_a_side_is_broadcast_only_up_to_its_size_limit(spark, monkeypatch):
     monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 10)
     for rows, join in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
-        assert join in operators(plan_of(spark.range(100).join(session.broadcast_if_small(spark.range(rows)), "id")))
+        side = session.broadcast_if_few(spark.range(rows), rows)
+        assert join in operators(plan_of(spark.range(100).join(side, "id")))
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])

@@ -13,7 +13,7 @@ from barspark.indicators.standard import STANDARD_LOOKBACK, standard_indicators,
 from barspark.indicators.trend import adx
 from barspark.operators.kernels import Kernel, doubles, dump_state
 from barspark.operators.timeline import CHUNK_ROWS_SETTING, Timeline, has_long_sequence
-from barspark.schemas import STANDARD_INDICATORS
+from barspark.schemas import SERIES_KEY, STANDARD_INDICATORS
 from tests.support import assert_same_rows, bars_closing_at, frame, values
 
 prices = st.lists(st.integers(1, 400_000).map(lambda ticks: ticks / 20), min_size=2, max_size=300).map(np.array)
@@ -92,3 +92,16 @@ def test_groups_may_straddle_or_fill_arrow_batches(spark, batch_rows):
     conf = {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
     expected = standard_indicators(frame(spark, "ohlc_bars", rows))
     assert_same_rows(standard_indicators(frame(session_with(spark, conf), "ohlc_bars", rows)), expected)
+
+
+def test_groups_stay_whole_when_a_join_on_their_key_turns_into_a_broadcast_at_run_time(spark):
+    late_broadcast = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "1m",
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    session = session_with(spark, late_broadcast)
+    rows = [row for symbol in "ABCDEFGHIJKL" for row in bars_closing_at(range(60), symbol=symbol)]
+    bars, keys = frame(session, "ohlc_bars", rows).repartition(4), frame(session, "ohlc_bars", rows[::60])
+    joined = bars.join(keys.select(*SERIES_KEY), SERIES_KEY)
+    assert_same_rows(standard_indicators(joined), standard_indicators(bars))
