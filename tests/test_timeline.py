@@ -102,6 +102,7 @@ def test_groups_stay_whole_when_a_join_on_their_key_turns_into_a_broadcast_at_ru
     }
     session = session_with(spark, late_broadcast)
     rows = [row for symbol in "ABCDEFGHIJKL" for row in bars_closing_at(range(60), symbol=symbol)]
-    bars, keys = frame(session, "ohlc_bars", rows).repartition(4), frame(session, "ohlc_bars", rows[::60])
+    bars = frame(session, "ohlc_bars", sorted(rows, key=lambda row: row["ts"]))
+    keys = frame(session, "ohlc_bars", rows[::60])
     joined = bars.join(keys.select(*SERIES_KEY), SERIES_KEY)
     assert_same_rows(standard_indicators(joined), standard_indicators(bars))
