@@ -50,7 +50,7 @@ def bucket_start(minutes: int | str, ts: str = "ts") -> str:
 
 def month_of(ts: str = "ts") -> str:
     """The month as ``YYYY-MM``."""
-    return f"substring(CAST({date_of(ts)} AS STRING), 1, 7)"
+    return f"concat(lpad(year({ts}), 4, '0'), '-', lpad(month({ts}), 2, '0'))"
 
 
 def month_number(ts: str = "ts") -> str:

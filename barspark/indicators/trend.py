@@ -70,14 +70,22 @@ def smoothed_averages(bars: DataFrame, smoothed: int = 20, wilder: int = 14) ->
 
 def ichimoku(bars: DataFrame, short: int = 9, medium: int = 26, long: int = 52) -> DataFrame:
     """The Ichimoku lines, and the cloud as it was drawn ``medium`` bars earlier."""
+    shortest = min(short, medium, long)
     line = Timeline.of(bars, lookback=max(short, medium, long) + medium)
+    line = line.add(top=line.rolling("max", "high", shortest), bottom=f"min(low) {line.last_rows(shortest)}")
 
-    def midpoint(length: int) -> str:
-        return f"({line.rolling('max', 'high', length)} + min(low) {line.last_rows(length)}) / 2"
+    def midpoint(length: int, bars_back: int = 0) -> str:
+        """Cover the window with shortest ones, which is far cheaper than sliding over all its bars."""
+        ages = [bars_back + age for age in (*range(0, length - shortest, shortest), length - shortest)]
+        tops, bottoms = (", ".join(line.lag(edge, age) for age in ages) for edge in ("top", "bottom"))
+        middle = f"(greatest({tops}, NULL) + least({bottoms}, NULL)) / 2"
+        return f"IF({line.lag('top', ages[-1])} IS NULL, NULL, {middle})"
 
-    line = line.add(tenkan=midpoint(short), kijun=midpoint(medium), slow=midpoint(long))
     line = line.add(
-        senkou_span_a=line.lag("(tenkan + kijun) / 2", medium), senkou_span_b=line.lag("slow", medium)
+        tenkan=midpoint(short),
+        kijun=midpoint(medium),
+        senkou_span_a=f"({midpoint(short, medium)} + {midpoint(medium, medium)}) / 2",
+        senkou_span_b=midpoint(long, medium),
     )
     side = f"""CASE WHEN senkou_span_a + senkou_span_b IS NULL THEN NULL
                     WHEN {above("close", "greatest(senkou_span_a, senkou_span_b)")} THEN 'above'
@@ -100,15 +108,14 @@ def trend_intensity(bars: DataFrame, period: int = 30) -> DataFrame:
 def price_channels(bars: DataFrame, period: int = 20, width: float = 2.0) -> DataFrame:
     """Keltner (true range), Donchian (extremes) and mean-reversion (standard deviation) channels."""
     line = Timeline.of(bars, lookback=period + memory(1 / period))
+    recent = {"top": "max(high)", "bottom": "min(low)", "middle": "avg(close)", "deviation": "stddev_samp(close)"}
+    full = f"{line.lag('close', period - 1)} IS NOT NULL"
     line = line.add(
         true_range=true_range_sql(line),
-        top=line.rolling("max", "high", period),
-        bottom=line.rolling("min", "low", period),
-        middle=line.rolling("avg", "close", period),
-        deviation=f"stddev_samp(close) {line.last_rows(period)}",
+        **{name: f"IF({full}, {value} {line.last_rows(period)}, NULL)" for name, value in recent.items()},
     )
     kernel = smoothing(keltner_mid=("close", span_alpha(period)), usual_range=("true_range", 1 / period))
-    return line.apply(kernel, keep=["top", "bottom", "middle", "deviation"]).select(
+    return line.apply(kernel, keep=list(recent)).select(
         "keltner_mid",
         keltner_upper=f"keltner_mid + {width} * usual_range",
         keltner_lower=f"keltner_mid - {width} * usual_range",

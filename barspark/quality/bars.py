@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barspark.functions.clock import at_minute, date_of, minute_of_day, timeframe_minutes
-from barspark.functions.columns import labels_that_hold, named
+from barspark.functions.columns import labels_that_hold
 from barspark.functions.compare import TOLERANCE
 from barspark.indicators.sessions import SESSION_CLOSE, SESSION_OPEN
 from barspark.operators.resample import resample
@@ -34,11 +34,11 @@ def missing_runs(bars: DataFrame, timeframe: str = "5m") -> DataFrame:
     """
     step = timeframe_minutes(timeframe)
     slots = len(range(SESSION_OPEN, SESSION_CLOSE, step))
-    by_day = "OVER (ORDER BY day)"
-    # One row per date: the calendar bounds both this single window and the broadcast.
-    days = bars.selectExpr(f"{date_of()} AS day").distinct()
-    calendar = days.select(
-        "day", *named(day_no=f"row_number() {by_day}", eve=f"lag(day) {by_day}", morrow=f"lead(day) {by_day}")
+    # One row per date: the calendar bounds both this array and the broadcasts.
+    calendar = (
+        bars.selectExpr(f"sort_array(collect_set({date_of()})) AS days")
+        .selectExpr("days", "posexplode(days) AS (day_no, day)")
+        .selectExpr("day", "day_no", "get(days, day_no - 1) AS eve", "get(days, day_no + 1) AS morrow")
     )
 
     def slot_time(day: str, slot: str) -> str:

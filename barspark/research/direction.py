@@ -1,5 +1,6 @@
 """A logistic model of whether the price will be higher a few bars later, for use as an entry filter."""
 
+import json
 import logging
 from datetime import datetime
 
@@ -12,6 +13,7 @@ from barspark.functions.clock import date_of, time_literal
 from barspark.functions.columns import named
 from barspark.indicators.standard import standard_indicators
 from barspark.session import checkpoint
+from barspark.sources.files import Files
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +58,7 @@ def fit(train: DataFrame) -> LogisticRegressionModel:
     )
     rows = train.select("label", "features").unionByName(neutral)
     rows = rows.select(F.col("label").cast("double"), array_to_vector("features").alias("features"))
-    return LogisticRegression(family="binomial", maxIter=25, regParam=1e-3, tol=1e-5).fit(rows)
+    return LogisticRegression(family="binomial", maxIter=25, regParam=1e-3, tol=1e-4).fit(rows)
 
 
 def score(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -80,12 +82,13 @@ def log_losses(scored: DataFrame) -> DataFrame:
 def train_direction_model(bars: DataFrame, test_from: datetime, folder: str) -> DataFrame:
     """Train on the bars before ``test_from`` and score all labelled bars.
 
-    The new ``folder`` gets the ``model``, for ``LogisticRegressionModel.load``, and the ``log_loss`` report.
+    The new ``folder`` gets the ``model``, for ``LogisticRegressionModel.load``, and ``log_loss.json``.
     """
     rows = checkpoint(examples(bars, test_from))
     model = fit(rows.where("sample = 'train'"))
     model.save(f"{folder}/model")
     scored = score(rows, model)
-    log_losses(scored).write.json(f"{folder}/log_loss")
-    log.info("saved the direction model and its log loss under %s", folder)
+    report = json.dumps([row.asDict() for row in log_losses(scored).collect()])
+    Files(bars.sparkSession, folder).publish_text("log_loss.json", report)
+    log.info("saved the direction model under %s; log loss: %s", folder, report)
     return scored

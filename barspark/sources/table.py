@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from barspark.functions.clock import month_of, within
 from barspark.functions.columns import ddl, text_literal
 from barspark.operators.merge import upsert
 from barspark.schemas import require_columns
+from barspark.session import shuffle_partitions
 from barspark.sources.files import Files
 
 
@@ -67,6 +69,10 @@ class Version:
     partitions: Mapping[str, list[str]] = field(default_factory=dict)
     notes: Mapping[str, int] = field(default_factory=dict)
 
+    def without(self, partitions: Collection[str]) -> "Version":
+        kept = {name: writes for name, writes in self.partitions.items() if name not in partitions}
+        return replace(self, partitions=kept)
+
     def month(self, partition: str) -> str:
         return partition.split("/")[self.folders.index("month")]
 
@@ -77,9 +83,7 @@ class Version:
 class Table:
     """The table at ``path``. ``folders`` applies when it is first written; without ``schema`` any rows fit.
 
-    Files are sorted by ``key``. If ``clustered``, each also holds one range of keys, so that a filter
-    on the leading key columns skips whole files; finding the ranges costs a second pass over the last
-    stage of the rows.
+    Files are sorted by ``key``, so a filter on its leading columns skips most of each file.
     """
 
     def __init__(
@@ -90,12 +94,13 @@ class Table:
         schema: str | None = None,
         folders: Sequence[str] = (),
         file_format: str = "parquet",
-        clustered: bool = False,
     ) -> None:
         self.spark, self.path, self.key = spark, path, list(key)
         self._unwritten = Version(0, schema, folders)
-        self._format, self._clustered = file_format, clustered
+        self._format = file_format
         self._files = Files(spark, path)
+        # A write never changes, so its file listing can be reused.
+        self._open = lru_cache(maxsize=2)(self._load)
 
     def version(self, number: int | None = None) -> Version:
         """Return the current or an earlier version; number 0 is the table before it was created."""
@@ -155,8 +160,7 @@ class Table:
     def rewrite(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Take the rows of the partitions out, and put ``change(those rows)`` in."""
         current = self.version()
-        kept = {name: writes for name, writes in current.partitions.items() if name not in partitions}
-        self._write(replace(current, partitions=kept), change(self._scan(current, partitions).drop(*current.folders)))
+        self._write(current.without(partitions), change(self._scan(current, partitions).drop(*current.folders)))
 
     def upsert(self, batch: DataFrame, keys: DataFrame | None = None) -> None:
         """Insert or update the batch's rows, setting the columns that it has and leaving the others.
@@ -166,6 +170,14 @@ class Table:
         touched = self.partitions_of(batch if keys is None else keys)
         self.rewrite(touched, lambda stored: upsert(stored, batch, self.key))
 
+    def compact(self, partitions: Collection[str] | None = None) -> None:
+        """Rewrite partitions, by default those that were appended to, into files that each hold one key range."""
+        current = self.version()
+        if partitions is None:
+            partitions = {name for name, writes in current.partitions.items() if len(writes) > 1}
+        if partitions:
+            self._write(current.without(partitions), self.read(partitions), by_range=True)
+
     def clear(self) -> None:
         self._commit(replace(self.version(), partitions={}))
 
@@ -184,28 +196,38 @@ class Table:
         if not places:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
-        reader = self.spark.read.format(self._format).schema(f"{schema}, write STRING")
-        reader = reader.options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
-        rows = reader.load(sorted({f"{self.path}/write={write}" for write, _ in places}))
+        rows = self._open(schema, frozenset(write for write, _ in places))
         if version.folders:
             listed = ", ".join(f"'{write}/{name}'" for write, name in places)
             rows = rows.where(f"{_joined(['write', *version.folders])} IN ({listed})")
         return rows.drop("write")
 
-    def _write(self, base: Version, rows: DataFrame) -> None:
+    def _load(self, schema: str, writes: frozenset[str]) -> DataFrame:
+        reader = self.spark.read.format(self._format).schema(f"{schema}, write STRING")
+        folders = [f"{self.path}/write={write}" for write in sorted(writes)]
+        return reader.options(basePath=self.path, **_FORMAT_OPTIONS[self._format]).load(folders)
+
+    def _arranged(self, rows: DataFrame, folders: Sequence[str], by_range: bool) -> DataFrame:
+        """Spread and sort keyed rows so that a folder gets few files, but a large one more than one task."""
+        if not self.key:
+            return rows
+        if by_range:
+            rows = rows.repartitionByRange(*folders, *self.key)
+        elif "symbol_dir" in folders:
+            # With so many folders, opening files is the cost; a fixed task count keeps that parallel.
+            series_month = [*folders, *(name for name in self.key if name != "ts")]
+            rows = rows.repartition(shuffle_partitions(self.spark), *series_month)
+        elif folders:
+            rows = rows.hint("rebalance", *folders)
+        return rows.sortWithinPartitions(*folders, *self.key)
+
+    def _write(self, base: Version, rows: DataFrame, by_range: bool = False) -> None:
         """Write ``rows`` to a new folder, and commit them on top of the partitions that ``base`` still lists."""
         schema = self._unwritten.schema or ddl(dict(rows.dtypes))
         fields = StructType.fromDDL(schema)
         require_columns(rows, fields.names, f"the input for {self.path}")
         rows = rows.to(fields).selectExpr("*", *(f"{_FOLDERS[name]} AS {name}" for name in base.folders))
-
-        # Either way a folder gets few files, and one that is too large for a task is split.
-        if self._clustered and "symbol_dir" not in base.folders:
-            rows = rows.repartitionByRange(*base.folders, *self.key)
-        elif base.folders and self.key:
-            rows = rows.hint("rebalance", *base.folders)
-        if self.key:
-            rows = rows.sortWithinPartitions(*base.folders, *self.key)
+        rows = self._arranged(rows, base.folders, by_range)
 
         write = f"v{base.number + 1}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])

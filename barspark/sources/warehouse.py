@@ -51,9 +51,14 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"), layout)
 
     def table(
-        self, name: str, key: Sequence[str] = (), schema: str | None = None, folders: Sequence[str] = (), **options
+        self,
+        name: str,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        folders: Sequence[str] = (),
+        file_format: str = "parquet",
     ) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", key, schema, folders, **options)
+        return Table(self.spark, f"{self.root}/{name}", key, schema, folders, file_format)
 
     def rejects(self, name: str, schema: str | None = None, folders: Sequence[str] = ()) -> Table:
         """Input rows that a job set aside."""
@@ -66,12 +71,12 @@ class Warehouse:
     @cached_property
     def bars(self) -> Table:
         """The keyed bar table, which takes upserts and deletes."""
-        return self.table("ohlc_bars", BAR_KEY, INPUT_SCHEMAS["ohlc_bars"], BY_MONTH, clustered=True)
+        return self.table("ohlc_bars", BAR_KEY, INPUT_SCHEMAS["ohlc_bars"], BY_MONTH)
 
     @cached_property
     def indicators(self) -> Table:
         """The keyed table of the spot series' indicators."""
-        return self.table("indicator_bars", INDICATOR_KEY, INPUT_SCHEMAS["indicator_bars"], BY_MONTH, clustered=True)
+        return self.table("indicator_bars", INDICATOR_KEY, INPUT_SCHEMAS["indicator_bars"], BY_MONTH)
 
     @cached_property
     def extensions(self) -> Table:
@@ -86,7 +91,7 @@ class Warehouse:
     @cached_property
     def bar_files(self) -> Table:
         """The monthly bar store that backtests read."""
-        return self.table("bar_files", BAR_KEY, _BAR_FILES, self._layout, clustered=True)
+        return self.table("bar_files", BAR_KEY, _BAR_FILES, self._layout)
 
     @cached_property
     def indicator_files(self) -> Table:

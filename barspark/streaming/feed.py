@@ -16,6 +16,7 @@ from barspark.operators.resample import candle_aggregates
 from barspark.plans.bar_store import as_file_rows
 from barspark.plans.manifest import refresh_manifest
 from barspark.schemas import BAR_KEY, INPUT_SCHEMAS, OHLCV, OHLCV_FIELDS
+from barspark.session import shuffle_partitions
 from barspark.signals.webhooks import usable_signals
 from barspark.sources import upstream
 from barspark.sources.table import BY_BATCH, BY_DAY, Table
@@ -48,7 +49,7 @@ def live_candles(warehouse: Warehouse, timeframe: str = "5m") -> Table:
 def signal_fills(warehouse: Warehouse) -> Table:
     """Each signal, which fired at ``ts``, with its fill; that is null for as long as there is none."""
     schema = "signal_id BIGINT, symbol STRING, kind STRING, ts TIMESTAMP_NTZ, fill_ts TIMESTAMP_NTZ, fill_price DOUBLE"
-    return warehouse.table("signal_fills", ["signal_id"], schema, BY_DAY)
+    return warehouse.table("signal_fills", schema=schema, folders=BY_DAY)
 
 
 def resample_minutes(warehouse: Warehouse, feed: DataFrame, timeframe: str = "5m") -> DataStreamWriter:
@@ -121,4 +122,5 @@ def _filled(signals: DataFrame, opens: DataFrame, minutes: int) -> DataFrame:
         .join(offers, ["symbol", "bucket"], "left")
         .groupBy(*_SIGNAL)
         .agg(*named(fill_ts=f"min(bar_ts) {in_time}", fill_price=f"min_by(open, bar_ts) {in_time}"))
+        .repartitionByRange(shuffle_partitions(signals.sparkSession), "ts", "signal_id")
     )

@@ -65,7 +65,7 @@ def test_the_direction_model_finds_momentum_in_held_out_bars_and_can_be_loaded_a
     bars, test_from = frame(spark, "ohlc_bars", bars_closing_at(closes)), datetime(2025, 6, 16)
     scored = direction.train_direction_model(bars, test_from, str(tmp_path))
 
-    report = {row.sample: row for row in spark.read.json(str(tmp_path / "log_loss")).collect()}
+    report = {row.sample: row for row in spark.read.json(str(tmp_path / "log_loss.json")).collect()}
     assert all(report[sample].log_loss < report[sample].baseline_log_loss - 0.1 for sample in ("train", "test"))
     model = LogisticRegressionModel.load(str(tmp_path / "model"))
     assert_same_rows(direction.score(direction.examples(bars, test_from), model), scored)

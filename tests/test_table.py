@@ -27,6 +27,19 @@ def test_an_upsert_rewrites_only_its_partitions_and_open_readers_keep_their_vers
     assert values(opened, "close") == [1, 2]
 
 
+def test_appending_keeps_the_stored_files_and_compacting_merges_them(spark, warehouse):
+    table = warehouse.bars
+    table.overwrite(frame(spark, "ohlc_bars", [bar(MAY, 1), bar(MONDAY, 2)]))
+    (first,) = table.version().partitions["5m/2025-06"]
+    table.append(frame(spark, "ohlc_bars", [bar(MONDAY, 3, symbol="B")]))
+    assert table.version().partitions["5m/2025-06"][:-1] == [first]
+
+    table.compact()
+    partitions = table.version().partitions
+    assert partitions["5m/2025-05"] == [first] and len(partitions["5m/2025-06"]) == 1
+    assert values(table.read(), "close") == [1, 2, 3]
+
+
 def test_a_stop_before_the_commit_leaves_the_old_table(spark, warehouse, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
