@@ -18,6 +18,7 @@ from barspark.backtest.rules import (
 )
 from barspark.backtest.signals import RANGE, run_days, signal_days
 from barspark.operators.timeline import Timeline
+from barspark.session import numbered
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,17 @@ def trade(bars: DataFrame, runs: DataFrame, ids: Sequence[str], strategy: Strate
     return ledger(signal_days(bars, runs, ids), strategy or follow_signal())
 
 
-def summarize(bars: DataFrame, runs: DataFrame, ids: Sequence[str], strategy: Strategy | None = None) -> DataFrame:
+def trade_once_each(bars: DataFrame, runs: DataFrame, strategy: Strategy | None = None) -> tuple[DataFrame, Timeline]:
+    """Like ``trade``, but runs with equal terms share a ``run_no``. Returns the runs with it, and the ledger by it."""
+    terms = [*RANGE, "entry_rules"]
+    distinct = numbered(runs.select(*terms).distinct(), "run_no")
+    return runs.join(distinct, terms, "left"), trade(bars, distinct, ["run_no"], strategy)
+
+
+def summarize(bars: DataFrame, runs: DataFrame, strategy: Strategy | None = None) -> DataFrame:
     """Return the runs with their measures, at less cost than ``backtest`` as no equity curve is kept."""
-    return results.summary(runs, results.with_growth(trade(bars, runs, ids, strategy)))
+    runs, traded = trade_once_each(bars, runs, strategy)
+    return results.summary(runs, results.with_growth(traded))
 
 
 def mark_to_market(

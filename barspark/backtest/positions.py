@@ -23,6 +23,7 @@ A *detailed* ledger also ends a stretch with each day, and lists the stretch's b
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
@@ -127,46 +128,64 @@ def position_kernel(strategy: Strategy, detailed: bool = False, listing: Sequenc
     return Kernel(partial(_ledger_step, strategy, detailed), list(inputs), outputs)
 
 
-def _ledger_step(strategy: Strategy, detailed: bool, bars: Columns, state: dict) -> Columns:
-    limits = strategy.limits
-    wanted = sum(side * bars[flag] for side, flag in strategy.enter.items()) * (bars["close"] > 0)
+class _Offers(NamedTuple):
+    """The position that each bar would open, with ``side`` 0 where it would open none.
+
+    Index 0 is not a bar: it replays the entry of a position carried in from earlier bars, or is idle.
+    """
+
+    side: np.ndarray
+    micros: np.ndarray
+    price: np.ndarray
+    stop: np.ndarray
+    target: np.ndarray
+
+
+def _offers(strategy: Strategy, bars: Columns, state: dict) -> _Offers:
+    limits, close = strategy.limits, bars["close"]
+    side = sum(side * bars[flag] for side, flag in strategy.enter.items()) * (close > 0)
     if "open_position" not in state:
-        wanted[0] = 0
-
-    # Index 0 replays the entry bar of a position carried in from earlier bars, or is idle.
-    carried = state.get("open_position") or (0, 0, 1.0, 0.0)
-    units = bars[limits.unit] if limits.unit else np.ones(len(wanted))
-    columns = wanted, bars["times"].astype("datetime64[us]").view(np.int64), bars["close"], units
-    side, micros, close, unit = columns = [np.concatenate([[first], rest]) for first, rest in zip(carried, columns)]
-    leave = {held: np.concatenate([[0], strategy.exit_codes(held, bars)]) for held in strategy.enter}
-
-    stop, target = close - side * limits.stop * unit, close + side * limits.target * unit
-    entries, exits, codes = _chain_positions(side, leave, close, stop, target, limits.margin)
-    is_open = bool(entries) and exits[-1] == len(close)
-    state["open_position"] = [column[entries[-1]].item() for column in columns] if is_open else None
-
-    entry, held_until, exit_code = np.zeros((3, len(close) + 1), dtype=np.int64)
-    entry[entries], held_until[entries], exit_code[exits] = entries, exits, codes
-    entry, exit_code = np.maximum.accumulate(entry)[1:-1], exit_code[1:-1]
-    held = np.arange(1, len(close)) <= np.maximum.accumulate(held_until)[1:-1]
-    worths = 1 + np.where(held, side[entry] * (close[1:] / close[entry] - 1), 0)
-
-    ends = (exit_code > 0) | day_ends(bars["times"]) if detailed else exit_code > 0
-    ends[-1] = True
-    rows = np.flatnonzero(ends)
-    entry, if_held = entry[rows], np.where(held[rows], 1, np.nan)
+        side[0] = 0
+    reach = side * (bars[limits.unit] if limits.unit else 1)
+    micros = bars["times"].astype("datetime64[us]").view(np.int64)
+    own = side, micros, close, close - limits.stop * reach, close + limits.target * reach
+    carried = state.get("open_position") or (0, 0, 1.0, 1.0, 1.0)
+    return _Offers(*(np.concatenate([[first], rest]) for first, rest in zip(carried, own)))
+
+
+def _ledger_step(strategy: Strategy, detailed: bool, bars: Columns, state: dict) -> Columns:
+    offers = _offers(strategy, bars, state)
+    leave = {side: np.concatenate([[0], strategy.exit_codes(side, bars)]) for side in strategy.enter}
+    entries, exits, codes = _chain_positions(offers, leave, strategy.limits.margin)
+    still_open = bool(codes) and codes[-1] == 0
+    state["open_position"] = [column[entries[-1]].item() for column in offers] if still_open else None
+
+    # Spread the positions over the bars: which offer each bar holds, and whether it closes it.
+    taken, held_until, exit_code = np.zeros((3, len(offers.price) + 1), dtype=np.int64)
+    taken[entries], held_until[entries], exit_code[exits] = entries, exits, codes
+    taken, exit_code = np.maximum.accumulate(taken)[1:-1], exit_code[1:-1]
+    held = np.arange(1, len(offers.price)) <= np.maximum.accumulate(held_until)[1:-1]
+    worths = 1 + np.where(held, offers.side[taken] * (bars["close"] / offers.price[taken] - 1), 0)
+
+    ends_stretch = exit_code > 0
+    ends_stretch[day_ends(bars["times"]) if detailed else -1] = True
+    rows = np.flatnonzero(ends_stretch)
+
+    def of_position(values: np.ndarray, otherwise: object = np.nan) -> np.ndarray:
+        return np.where(held[rows], values[taken[rows]], otherwise)
+
     return {
         **bars,
         **_stretches(worths, rows),
         ROWS: rows,
         "ts": bars["times"][rows],
         "close": bars["close"][rows],
-        "side": side[entry] * if_held,
-        "entry_time": np.where(held[rows], micros[entry].view("datetime64[us]"), np.datetime64("NaT")),
-        "entry_price": close[entry] * if_held,
-        "stop_price": stop[entry] * if_held,
-        "target_price": target[entry] * if_held,
         "exit_code": exit_code[rows],
+        "side": of_position(offers.side),
+        "entry_time": of_position(offers.micros.view("datetime64[us]"), np.datetime64("NaT")),
+        "entry_price": of_position(offers.price),
+        "stop_price": of_position(offers.stop),
+        "target_price": of_position(offers.target),
     }
 
 
@@ -179,36 +198,34 @@ def _next_marked(marks: np.ndarray) -> memoryview:
 
 
 def _chain_positions(
-    side: np.ndarray,
-    leave: Mapping[int, np.ndarray],
-    close: np.ndarray,
-    stop: np.ndarray,
-    target: np.ndarray,
-    margin: float,
+    offers: _Offers, leave: Mapping[int, np.ndarray], margin: float
 ) -> tuple[list[int], list[int], list[int]]:
-    """Hop from each exit to the next entry. Return their indexes and the exit codes.
+    """Hop from each exit to the next offer. Return the indexes of the entries and exits, and the exit codes.
 
-    A position that is still open exits one past the last bar.
+    A position that is still open exits one past the last bar with code 0. Prices are multiplied by the
+    side, so that a short position's limits read like a long one's.
     """
-    next_entry = _next_marked(side)
-    next_leave = {held: _next_marked(codes) for held, codes in leave.items()}
-    gains = {held: memoryview(held * close) for held in leave}
+    beyond = len(offers.price)
+    next_offer = _next_marked(offers.side)
+    next_leave = {side: _next_marked(codes) for side, codes in leave.items()}
+    signed_prices = {side: memoryview(side * offers.price) for side in leave}
     entries, exits, codes = [], [], []
-    start = next_entry[0]
-    while start < len(close):
-        held = side.item(start)
-        prices, floor, ceiling = gains[held], held * stop.item(start) - margin, held * target.item(start) + margin
-        end, latest = start + 1, next_leave[held][start + 1]
+    start = next_offer[0]
+    while start < beyond:
+        side = offers.side.item(start)
+        floor, ceiling = side * offers.stop.item(start) - margin, side * offers.target.item(start) + margin
+        prices, end, latest = signed_prices[side], start + 1, next_leave[side][start + 1]
         while end < latest and floor < prices[end] < ceiling:
             end += 1
-        if end == len(close):
+        if end == beyond:
             codes.append(0)
+        elif floor < prices[end] < ceiling:
+            codes.append(leave[side].item(end))
         else:
-            price = prices[end]
-            codes.append(_STOP if price <= floor else _TARGET if price >= ceiling else leave[held].item(end))
+            codes.append(_STOP if prices[end] <= floor else _TARGET)
         entries.append(start)
         exits.append(end)
-        start = next_entry[end + 1]
+        start = next_offer[end + 1]
     return entries, exits, codes
 
 

@@ -10,7 +10,7 @@ from barspark.backtest.requests import ACCEPTED, NO_RANGE, validate, with_range
 from barspark.backtest.rules import BENCHMARK_RULES
 from barspark.plans.indicator_store import precompute_indicators
 from barspark.schemas import SERIES_KEY
-from barspark.session import numbered
+from barspark.session import checkpoint
 from barspark.settings import DEFAULT_CAPITAL, RUN_DATE
 from barspark.sources import csv_lines
 from barspark.sources.inputs import read_bars, read_input
@@ -67,7 +67,7 @@ def precomputed_backtest(spark: SparkSession, data_dir: str, run_date: datetime
     """Write the indicator files, then summarise every accepted request from them without recomputing."""
     warehouse = Warehouse.scratch(spark)
     precompute_indicators(warehouse, read_bars(spark, data_dir))
-    summary = engine.summarize(warehouse.indicator_files.read(), _accepted(spark, data_dir, run_date), _REQUEST)
+    summary = engine.summarize(warehouse.indicator_files.read(), _accepted(spark, data_dir, run_date))
     return summary.select("request_id", "symbol", "timeframe", "bars", *results.MEASURES)
 
 
@@ -75,8 +75,8 @@ def benchmark_strategy_backtest(spark: SparkSession, data_dir: str, run_date: da
     """The yardstick for other strategies: close above EMA 20 and RSI above 50, on every series' trailing year."""
     bars = read_bars(spark, data_dir)
     terms = [*NO_RANGE, f"{BENCHMARK_RULES} AS entry_rules", f"double({DEFAULT_CAPITAL}) AS initial_capital"]
-    runs = numbered(with_range(bars.select(*SERIES_KEY).distinct().selectExpr("*", *terms), run_date), "run_no")
-    return engine.summarize(bars, runs, ["run_no"]).select(*SERIES_KEY, "bars", *results.MEASURES)
+    runs = checkpoint(with_range(bars.select(*SERIES_KEY).distinct().selectExpr("*", *terms), run_date))
+    return engine.summarize(bars, runs).select(*SERIES_KEY, "bars", *results.MEASURES)
 
 
 def backtest_full_rules(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:

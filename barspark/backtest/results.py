@@ -94,11 +94,12 @@ def with_growth(ledger: Timeline) -> Timeline:
     line = ledger.running(before=True, banked=("product", f"IF({CLOSED}, worth, 1D)"))
     line = line.add(stake="coalesce(banked, 1D)")
     line = line.running(before=True, peak=("max", "greatest(stake * best, stake * worst)"))
-    against_earlier_peak = "least(stake * best, stake * worst) / greatest(peak, 1D)"
-    return line.add(
-        growth="stake * worth",
-        drawdown_pct=f"100 * (1 - least(1D, {against_earlier_peak}, IF(stake > 0, dip, 1D)))",
-    )
+    # The least ratio of equity to its peak. Below zero it is the lower peak that would give the lesser ratio,
+    # so the true peak has to be named.
+    trough = """CASE WHEN stake <= 0 THEN stake * best / greatest(peak, 1D)
+                     WHEN worst < 0 THEN stake * worst / greatest(peak, 1D, stake * best)
+                     ELSE least(stake * worst / greatest(peak, 1D), dip) END"""
+    return line.add(growth="stake * worth", drawdown_pct=f"100 * (1 - least(1D, {trough}))")
 
 
 def equity_points(grown: Timeline) -> DataFrame:

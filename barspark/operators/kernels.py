@@ -9,8 +9,8 @@ A kernel is ``kernel(columns, state) -> outputs``:
   mask says what is null.
 
 Rows may be *packed*, holding many bars each. All inputs are then arrays of equal length, and each
-reaches the kernel as one flat array. An output declared as an array has a value for every position, and each reported
-row gets those since the row reported before it.
+reaches the kernel as one flat array. An output declared as an array has a value for every position,
+and each reported row gets those since the row reported before it.
 
 Groups are cut out of the partition's Arrow batches, which costs far less than one
 ``applyInArrow`` exchange per group when there are many short ones. A task holds one group at a
@@ -112,9 +112,7 @@ def run_kernel(
                 result = result.append_column(name, _to_arrow([run.outputs for run in runs], name, kind))
             yield result
 
-    return _sorted_groups(rows, group, order, [*keep, *kernel.inputs], states).mapInArrow(
-        add_outputs, ddl(schema)
-    )
+    return _sorted_groups(rows, group, order, [*keep, *kernel.inputs], states).mapInArrow(add_outputs, ddl(schema))
 
 
 def final_states(
@@ -130,9 +128,7 @@ def final_states(
             keys = batch.select(group).take(pa.array(ends.keys(), pa.int64()))
             yield keys.append_column(STATE, pa.array(ends.values(), pa.string()))
 
-    return _sorted_groups(rows, group, order, kernel.inputs, states).mapInArrow(
-        end_states, ddl(schema)
-    )
+    return _sorted_groups(rows, group, order, kernel.inputs, states).mapInArrow(end_states, ddl(schema))
 
 
 def dump_state(state: dict) -> str:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barspark.functions.clock import date_of
@@ -239,7 +239,7 @@ def _aggregate(kind: str, column: str) -> Column:
     return F.expr(f"last({column}, true)" if kind == "last" else f"{kind}({column})")
 
 
-def _rows_so_far(group: Sequence[str], order: Sequence[str], before: bool):
+def _rows_so_far(group: Sequence[str], order: Sequence[str], before: bool) -> WindowSpec:
     window = Window.partitionBy(*group).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow)
 

@@ -81,7 +81,8 @@ def ohlc_bars(rng):
 
 def upstream_bars(rng, stored):
     recent = [row for row in stored if row["ts"] >= at("07-01") and rng.random() < 0.5]
-    fresh = _walk(rng, _times("07-03", 2, 12), 190.0, symbol=HOT) + _walk(rng, _times("04-30", 2, 6), 30.0, symbol="NEW")
+    fresh = _walk(rng, _times("07-03", 2, 12), 190.0, symbol=HOT)
+    fresh += _walk(rng, _times("04-30", 2, 6), 30.0, symbol="NEW")
     fresh += _walk(rng, _times("07-03", 1, 17, minutes=1), 190.0, symbol=HOT, timeframe="1m")
     fresh += [bar(at("07-03"), 5.0, symbol=symbol) for symbol in (*ODD_SYMBOLS, "kavrix")]
     edges = [datetime(2020, 7, 5, 23, 55), datetime(2020, 7, 6), at("07-05", "00:00"), at("06-14", "00:05")]

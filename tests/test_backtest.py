@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from barspark.backtest import jobs
+from barspark.backtest.engine import summarize
 from barspark.backtest.positions import SHORT, Limits, follow_signal, percent_limits
 from barspark.backtest.requests import validate
 from barspark.backtest.signals import signal_report
@@ -25,7 +26,8 @@ def run(warehouse, closes, *requests, strategy=None):
 
 def test_limits_are_inclusive_exit_bars_do_not_enter_and_an_open_position_is_only_marked(warehouse):
     outcome = run(warehouse, [50, 100, 99, 100, 101, 102, 200, 201], request(1, ALWAYS))
-    assert values(outcome.trades, "trade_no", "entry_price", "exit_price", "pnl") == [(1, 100, 99, -1), (2, 100, 102, 2)]
+    trades = values(outcome.trades, "trade_no", "entry_price", "exit_price", "pnl")
+    assert trades == [(1, 100, 99, -1), (2, 100, 102, 2)]
 
     curve = values(outcome.equity, "ts", "in_position", "equity")
     assert [held for _, held, _ in curve] == [False, True, False, True, True, False, True, True]
@@ -53,6 +55,16 @@ def test_a_short_strategy_with_its_own_limits(warehouse):
     assert outcome.summary.first().equity_return_pct == pytest.approx(4.5)
 
 
+@pytest.mark.parametrize(
+    ("closes", "peak", "trough"),
+    [([1, 100, 101, -50], 1.01, -0.5), ([1, 100, 90, 100, -50], 1, -0.45), ([1, 100, -50, 100, 110], 1, -0.55)],
+)
+def test_drawdown_below_zero_is_measured_from_the_true_peak(spark, closes, peak, trough):
+    runs = validate(frame(spark, "backtest_requests", [request(1, ALWAYS)]), RUN_DATE)
+    summary = summarize(frame(spark, "ohlc_bars", bars_closing_at(closes)), runs).first()
+    assert summary.max_drawdown_pct == pytest.approx(100 * (peak - trough) / peak)
+
+
 def test_limits_in_points(warehouse):
     strategy = follow_signal(limits=Limits(stop=3, target=20))
     outcome = run(warehouse, [1, 100, 98, 97, 10, 29, 30], request(1, ALWAYS), strategy=strategy)

@@ -1,7 +1,6 @@
 import ast
 import math
 import operator
-import re
 
 import numpy as np
 import pytest
@@ -38,13 +37,15 @@ def by_python_syntax(formula, operands):
         raise KeyError(node)
 
     try:
-        return None if re.search(r"[\d.][a-z]", formula) else value(ast.parse(formula.lower().strip(), mode="eval").body)
+        return value(ast.parse(formula.lower().strip(), mode="eval").body)
     except (SyntaxError, KeyError):
         return None
 
 
 @settings(deadline=None, database=None, max_examples=1500)
-@given(st.lists(st.sampled_from(["close", "EMA_20", "2", "0.5", "0", "+", "-", "*", "/", "(", ")", "2 -", "low /"]), max_size=9))
+@given(
+    st.lists(st.sampled_from(["close", "EMA_20", "2", "0.5", "0", "+", "-", "*", "/", "(", ")", "2 -", "low /"]), max_size=9),
+)
 def test_any_string_of_tokens_means_what_it_means_to_python(tokens):
     formula, row = " ".join(tokens), np.arange(1.0, len(OPERANDS) + 1)
     expected = by_python_syntax(formula, {name: row[slot] for name, slot in OPERAND_SLOTS.items()})
@@ -57,7 +58,17 @@ def test_any_string_of_tokens_means_what_it_means_to_python(tokens):
 # The injection attempts are made up for the test.
 @pytest.mark.parametrize(
     "text",
-    ["1e5", "2close", "close\n", "max(open, close)", "close)+(open", "1;DROP TABLE t", "__import__('os')", "1 /* */", "٣"],
+    [
+        "1e5",
+        "2close",
+        "close\n",
+        "max(open, close)",
+        "close)+(open",
+        "1;DROP TABLE t",
+        "__import__('os')",
+        "1 /* */",
+        "٣",
+    ],
 )
 def test_text_outside_the_grammar_is_rejected(text):
     assert to_postfix(text) is None

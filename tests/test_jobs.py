@@ -68,7 +68,8 @@ def test_an_export_replaces_only_the_months_of_the_series_it_carries(spark, tmp_
     bar_store.export_bars(warehouse, frame(spark, "upstream_bars", feed), RUN_DATE, days_back=34, symbols=["A"])
 
     assert values(warehouse.bar_files.read(), "close") == [1, 3, 4, 5]
-    assert manifest.lookup_coverage(warehouse, "A", "5m") == manifest.Coverage(["2025-05", "2025-06"], MAY, MONDAY + DAY)
+    covered = manifest.Coverage(["2025-05", "2025-06"], MAY, MONDAY + DAY)
+    assert manifest.lookup_coverage(warehouse, "A", "5m") == covered
     assert manifest.lookup_coverage(warehouse, "a", "5m") == manifest.Coverage()
     with pytest.raises(ValueError, match="close"):
         bar_store.export_bars(warehouse, frame(spark, "upstream_bars", feed).drop("close"), RUN_DATE)
@@ -164,7 +165,8 @@ def test_bars_served_by_a_fallback_are_written_back_once_beside_the_stored_ones(
     wanted = [(0, 0, 2), (1, 1, 3), (2, 1, 2), (3, 9, 10)]
     requests = spark.createDataFrame(
         [(number, "A", "5m", "spot", MONDAY + start * DAY, MONDAY + end * DAY) for number, start, end in wanted],
-        "request_id LONG, symbol STRING, timeframe STRING, series STRING, range_start TIMESTAMP_NTZ, range_end TIMESTAMP_NTZ",
+        "request_id LONG, symbol STRING, timeframe STRING, series STRING, "
+        "range_start TIMESTAMP_NTZ, range_end TIMESTAMP_NTZ",
     )
     served = reads.load_tiered(warehouse, requests, {"vendor": fallback})
     assert values(served, "request_id", "tier", "bars") == [(0, "store", 1), (1, "vendor", 2), (2, "vendor", 1), (3, "none", 0)]
@@ -196,6 +198,7 @@ def test_warm_slices_stay_cached_until_released(spark):
         warm.bars(400)
     slices.release(spark)
     assert not spark.catalog.tableExists(slices.WARM_INDICATORS)
+    assert not warm.cached_bars.storageLevel.useMemory
 
 
 def test_the_market_view_is_read_by_key_and_range(spark, awkward_dir):

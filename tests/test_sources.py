@@ -1,5 +1,6 @@
 import os
 from datetime import UTC, datetime, timedelta
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,6 +37,18 @@ def test_foreign_times_are_read_without_a_zone_shift(spark, kind, time):
     assert values(upstream.current_bars(feed), "series", "ts") == [("spot", MONDAY.replace(microsecond=1))]
 
 
+def test_a_database_table_is_asked_for_with_the_given_options_and_reshaped(spark):
+    """No database is involved: the reader is a stand-in that hands back a prepared table."""
+    reader = Mock()
+    reader.format.return_value = reader.options.return_value = reader
+    reader.load.return_value = frame(spark, "ohlc_bars", [bar(MONDAY, 1)]).drop("series")
+    feed = upstream.read_database_feed(Mock(read=reader), "jdbc:made-up", "bars", options={"numPartitions": "4"})
+
+    options = {name: value for call in reader.options.call_args_list for name, value in call.kwargs.items()}
+    assert {"url": "jdbc:made-up", "dbtable": "bars", "numPartitions": "4"}.items() <= options.items()
+    assert values(feed, "row_id", "series", "ts") == [(0, "spot", MONDAY)]
+
+
 def test_a_bounded_scan_excludes_its_end_and_refuses_overlong_ranges(spark):
     later = MONDAY + timedelta(minutes=5)
     rows = [feed_row(1, MONDAY, 1), feed_row(2, later, 2), feed_row(3, MONDAY, 3, symbol="B")]
