@@ -82,5 +82,8 @@ def clamp_ranges(ranges: DataFrame, rows: DataFrame, keys: Sequence[str] = SERIE
 def rows_for(rows: DataFrame, ranges: DataFrame, with_history: bool, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Keep the rows within the span of their key's ranges and, ``with_history``, also all those before it."""
     spans = ranges.groupBy(*keys).agg(*named(_start="min(range_start)", _end="max(range_end)"))
-    inside = "ts < _end" if with_history else "ts >= _start AND ts < _end"
-    return rows.join(spans, list(keys)).where(inside).drop("_start", "_end")
+    needed = rows.join(spans, list(keys)).where("ts < _end")
+    if not with_history:
+        # Unlike a join condition, the overall bound reaches the scan and lets it skip old files.
+        needed = needed.where("ts >= _start").where(rows.ts >= ranges.selectExpr("min(range_start)").scalar())
+    return needed.drop("_start", "_end")

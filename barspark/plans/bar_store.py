@@ -32,13 +32,6 @@ def _outside_months_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     return _with_month(rows).join(taken, _SERIES_MONTH, "left_anti").drop("month_no")
 
 
-def _whole_months(table: Table, rows: DataFrame) -> set[str]:
-    """Return all the table's partitions in the months that ``rows`` fall in, even if it is laid out by day."""
-    current = table.version()
-    asked = table.folders_of(rows, up_to="month") if current.partitions else set()
-    return {name for name in current.partitions if current.month_folder(name) in asked}
-
-
 def as_file_rows(bars: DataFrame) -> DataFrame:
     """Give bars the columns of the monthly store; those that are not from the feed have no ``row_id``."""
     return bars.selectExpr(*BAR_COLUMNS, "row_id" if "row_id" in bars.columns else "bigint(NULL) AS row_id")
@@ -50,7 +43,7 @@ def replace_months(table: Table, rows: DataFrame, keys: DataFrame | None = None)
     ``keys`` may supply the rows' bar keys when those are cheaper to get than the rows.
     """
     keys = rows if keys is None else keys
-    table.rewrite(_whole_months(table, keys), lambda stored: _outside_months_of(stored, keys).unionByName(rows))
+    table.rewrite(table.months_of(keys), lambda stored: _outside_months_of(stored, keys).unionByName(rows))
 
 
 def store_months(warehouse: Warehouse, bars: DataFrame) -> None:
@@ -90,7 +83,7 @@ def export_bars(
 def fill_missing_months(warehouse: Warehouse, feed: DataFrame) -> None:
     """Add the feed's bars for the months in which the monthly store has nothing of their series."""
     store = warehouse.bar_files
-    store.append(upstream.current_bars(_outside_months_of(feed, store.read(_whole_months(store, feed)))))
+    store.append(upstream.current_bars(_outside_months_of(feed, store.read(store.months_of(feed)))))
     refresh_manifest(warehouse)
 
 

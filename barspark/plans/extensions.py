@@ -63,9 +63,8 @@ def extension_fields(extensions: DataFrame) -> DataFrame:
     )
 
 
-def extension_lists(updates: DataFrame) -> DataFrame:
-    """Merge updates without storing them, into one sorted list ``extension_data`` per bar."""
+def extension_lists(rows: DataFrame) -> DataFrame:
+    """Return one sorted list ``extension_data`` per bar, from the extension table or straight from updates."""
+    all_members = _update_members(rows) if "update_id" in rows.columns else _stored_members(rows)
     entry = f"struct(entry.field, {plain_text(member_json('entry.member'))} AS field_value)"
-    return _winners(_update_members(updates)).selectExpr(
-        *INDICATOR_KEY, f"transform(fields, entry -> {entry}) AS extension_data"
-    )
+    return _winners(all_members).selectExpr(*INDICATOR_KEY, f"transform(fields, entry -> {entry}) AS extension_data")

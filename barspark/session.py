@@ -1,8 +1,10 @@
 """Session set-up, the shared scratch folder, and the size checks that choose between plans."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without the setting; it gets a new temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="barspark-"))
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured and f"{posixpath.normpath(urlparse(configured).path)}/" not in (current or ""):
+        context.setCheckpointDir(configured)
+    elif current is None and context.master.partition("[")[0] == "local":
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="barspark-"))
+    elif current is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return context.getCheckpointDir()
 
 

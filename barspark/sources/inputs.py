@@ -18,6 +18,12 @@ def read_checked_input(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return read_input(spark, data_dir, name)
 
 
+def read_input_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 2**30) -> DataFrame:
+    """Follow the files that arrive in a table's folder, oldest first and about ``batch_bytes`` at a time."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "ohlc_bars")
 

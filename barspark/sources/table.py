@@ -61,13 +61,16 @@ _FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. A partition is named by its folder values, such as ``5m/2025-06``."""
+    """One state of a table. A partition is named by its folder values, such as ``5m/2025-06``.
+
+    For a table that mirrors another, ``derived_from`` is the version of the other that it reflects, or else 0.
+    """
 
     number: int
     schema: str | None
     folders: Sequence[str]
     partitions: Mapping[str, list[str]] = field(default_factory=dict)
-    notes: Mapping[str, int] = field(default_factory=dict)
+    derived_from: int = 0
 
     def without(self, partitions: Collection[str]) -> "Version":
         kept = {name: writes for name, writes in self.partitions.items() if name not in partitions}
@@ -76,8 +79,12 @@ class Version:
     def month(self, partition: str) -> str:
         return partition.split("/")[self.folders.index("month")]
 
-    def month_folder(self, partition: str) -> str:
-        return "/".join(partition.split("/")[: self.folders.index("month") + 1])
+    def in_months(self, wanted: Callable[[str], bool]) -> set[str]:
+        return {name for name in self.partitions if wanted(self.month(name))}
+
+    def months_changed_since(self, earlier: "Version") -> set[str]:
+        now, then = self.partitions, earlier.partitions
+        return {self.month(name) for name in {*now, *then} if now.get(name) != then.get(name)}
 
 
 class Table:
@@ -129,7 +136,7 @@ class Table:
     ) -> DataFrame:
         """Return the rows with ``start <= ts < end`` of a monthly table, opening only the folders that matter."""
         current, first, last = self.version(), start.isoformat()[:7], end.isoformat()[:7]
-        rows = self._scan(current, {name for name in current.partitions if first <= current.month(name) <= last})
+        rows = self._scan(current, current.in_months(lambda month: first <= month <= last))
         for column, wanted in {"symbol": symbols, "timeframe": timeframe and [timeframe]}.items():
             if wanted is not None:
                 rows = rows.where(F.col(column).isin(list(wanted)))
@@ -149,9 +156,17 @@ class Table:
         existing = set(current.partitions)
         return existing & self.folders_of(rows, current.folders[-1]) if existing and current.folders else existing
 
-    def overwrite(self, rows: DataFrame, notes: Mapping[str, int] | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(replace(self.version(), partitions={}, notes=notes or {}), rows)
+    def months_of(self, rows: DataFrame) -> set[str]:
+        """Like ``partitions_of``, but with all of a month's partitions if the table is laid out by day."""
+        current = self.version()
+        depth = current.folders.index("month") + 1
+        asked = self.folders_of(rows, up_to="month") if current.partitions else set()
+        return {name for name in current.partitions if "/".join(name.split("/")[:depth]) in asked}
+
+    def overwrite(self, rows: DataFrame, keeping: Collection[str] = (), derived_from: int = 0) -> None:
+        """Make ``rows`` the whole table, apart from the partitions in ``keeping``."""
+        current = self.version()
+        self._write(current.without(current.partitions.keys() - keeping), rows, derived_from=derived_from)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the table does not have."""
@@ -221,7 +236,7 @@ class Table:
             rows = rows.hint("rebalance", *folders)
         return rows.sortWithinPartitions(*folders, *self.key)
 
-    def _write(self, base: Version, rows: DataFrame, by_range: bool = False) -> None:
+    def _write(self, base: Version, rows: DataFrame, by_range: bool = False, derived_from: int = 0) -> None:
         """Write ``rows`` to a new folder, and commit them on top of the partitions that ``base`` still lists."""
         schema = self._unwritten.schema or ddl(dict(rows.dtypes))
         fields = StructType.fromDDL(schema)
@@ -237,11 +252,11 @@ class Table:
         folders = self._files.find(f"write={write}", pattern) if pattern else [""]
         names = ["/".join(level.partition("=")[2] for level in folder.split("/")) for folder in folders]
         added = {name: [*base.partitions.get(name, []), write] for name in names}
-        self._commit(replace(base, schema=schema, partitions={**base.partitions, **added}))
+        self._commit(replace(base, schema=schema, partitions={**base.partitions, **added}), derived_from)
 
-    def _commit(self, changed: Version) -> None:
+    def _commit(self, changed: Version, derived_from: int = 0) -> None:
         """Publish the successor of the version that ``changed`` was derived from."""
-        successor = replace(changed, number=changed.number + 1)
+        successor = replace(changed, number=changed.number + 1, derived_from=derived_from)
         self._files.publish_text(_version_file(successor.number), json.dumps(asdict(successor)))
 
 

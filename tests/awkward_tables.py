@@ -72,8 +72,12 @@ def ohlc_bars(rng):
     ]
     constant = [{**row, "symbol": "STILL", "close": 7.0} for row in leader]
     strays = [bar(at("06-30", "09:20"), 5.0, symbol=symbol) for symbol in ODD_SYMBOLS[2:]]
-    strays += [bar(ts, 200.0, symbol=HOT) for ts in (at("06-10", "09:17:30.5"), at("06-11", "08:00"), at("06-12", "15:25"))]
-    strays += [bar(ts, 9.0, symbol="007") for ts in (datetime(2020, 6, 1, 9, 15), at("03-09", "02:30"), at("07-05", "00:00"))]
+    strays += [
+        bar(ts, 200.0, symbol=HOT) for ts in (at("06-10", "09:17:30.5"), at("06-11", "08:00"), at("06-12", "15:25"))
+    ]
+    strays += [
+        bar(ts, 9.0, symbol="007") for ts in (datetime(2020, 6, 1, 9, 15), at("03-09", "02:30"), at("07-05", "00:00"))
+    ]
     minutes = _walk(rng, _times("06-30", 2, 23, minutes=1), 200.0, symbol=HOT, timeframe="1m")
     hours = _walk(rng, _times("06-30", 2, 6, minutes=60), 200.0, symbol=HOT, timeframe="1h")
     return [*hot, *faulty, *halted, *below_zero, *contracts, *leader, *followers, *constant, *strays, *minutes, *hours]
@@ -120,8 +124,12 @@ def csv_lines(rng):
         "GAP,2025-03-09 02:31:00,1,2,1,1,3",
         "FAR,9999999999999999,1,2,1,1,3",
     ]
-    broken_times = ["2025-02-30 09:15:00", "2025-06-30 24:00:00", "2025-06-30 09:15:60", f"{stamp}.1234567", "175127490000000"]
-    broken_numbers = ["n/a,2,1,1,3", "NaN,2,1,1,3", "1e3,2,1,1,3", "+1,2,1,1,3", "1,,1,1,3", "1,2,1,1,3.0", "1,2,1,1,3 ", "1,2,1,1"]
+    broken_times = [
+        "2025-02-30 09:15:00", "2025-06-30 24:00:00", "2025-06-30 09:15:60", f"{stamp}.1234567", "175127490000000"
+    ]
+    broken_numbers = [
+        "n/a,2,1,1,3", "NaN,2,1,1,3", "1e3,2,1,1,3", "+1,2,1,1,3", "1,,1,1,3", "1,2,1,1,3.0", "1,2,1,1,3 ", "1,2,1,1"
+    ]
     files["junk.csv"] = [
         "",
         "#" * 5000,
@@ -138,10 +146,16 @@ def csv_lines(rng):
 
 def indicator_bars(rng, stored):
     covered = [row for row in stored if row["series"] == "spot" and row["symbol"] in (HOT, "OIL")]
-    keys = [row for row in covered if row["ts"] > at("06-05") and rng.random() < 0.4 and row["ts"].day not in range(12, 24)]
+    keys = [
+        row for row in covered if row["ts"] > at("06-05") and rng.random() < 0.4 and row["ts"].day not in range(12, 24)
+    ]
     keys += [bar(at("06-30", "20:00"), 0, symbol="A&B/C"), bar(at("06-30"), 0, symbol="GONE")]
     return [
-        {**row, "computed_at": MONDAY, **{name: rng.choice([None, NAN, 1.5, rng.random()]) for name in STANDARD_INDICATORS}}
+        {
+            **row,
+            "computed_at": MONDAY,
+            **{name: rng.choice([None, NAN, 1.5, rng.random()]) for name in STANDARD_INDICATORS},
+        }
         for row in keys
     ]
 
@@ -167,7 +181,12 @@ def extension_updates(rng):
 def instruments():
     listed = [HOT, "OIL", "LEAD", "NEW", "IDLE", *ODD_SYMBOLS]
     return [
-        {"symbol": symbol, "segment": ["index", "equity"][number % 2], "description": symbol or None, "created_at": MONDAY}
+        {
+            "symbol": symbol,
+            "segment": ["index", "equity"][number % 2],
+            "description": symbol or None,
+            "created_at": MONDAY,
+        }
         for number, symbol in enumerate(listed)
     ]
 
@@ -225,16 +244,24 @@ def catalog_entries():
 
 
 def _random_rules(rng, count):
-    near_price = ["close", "Current Close", "open", "high", "low", "EMA 9", "ema_20", "ema_200", "sma_20", "bb_lower_20"]
-    operators = ["greater_than", "less_than", "greater_than_or_equal", "less_than_or_equal", "crosses_above", "crosses_below"]
+    near_price = [
+        "close", "Current Close", "open", "high", "low", "EMA 9", "ema_20", "ema_200", "sma_20", "bb_lower_20"
+    ]
+    operators = [
+        "greater_than", "less_than", "greater_than_or_equal", "less_than_or_equal", "crosses_above", "crosses_below"
+    ]
     sides = [("rsi_14", 50.0), ("macd_line", None), ("macd_line", "macd_signal"), ("atr_14", 0.9)]
     sides += [tuple(rng.sample(near_price, 2)) for _ in range(6)]
-    return [rule(left, rng.choice(operators), right, rng.choice([1, 2, None])) for left, right in rng.sample(sides, count)]
+    return [
+        rule(left, rng.choice(operators), right, rng.choice([1, 2, None])) for left, right in rng.sample(sides, count)
+    ]
 
 
 def backtest_requests(rng):
     always = rule("high", "greater_than", -100.0)
-    ranges = [(None, None), (at("06-10"), None), (at("06-03", "09:25"), at("07-01", "09:35")), (at("05-01"), at("06-04"))]
+    ranges = [
+        (None, None), (at("06-10"), None), (at("06-03", "09:25"), at("07-01", "09:35")), (at("05-01"), at("06-04"))
+    ]
     cases = [
         (_random_rules(rng, rng.randrange(4)), {
             "symbol": rng.choice([HOT, HOT, "A&B/C", "ÖL 30", "OIL"]),
@@ -256,14 +283,32 @@ def backtest_requests(rng):
         ([{**rule("close", "greater_than", "ema_9"), "right_value": 1e9}], {"timeframe": "1m"}),
         ([{**rule("close", "greater_than", ""), "right_value": 199.0}], {}),
         *(([rule("close", "less_than", value)], {}) for value in (NAN, float("inf"))),
-        *(([always, bad], {}) for bad in (None, rule("", "equal"), rule(None, "equal"), rule("tide", "gt"), rule("low", None))),
+        *(
+            ([always, bad], {})
+            for bad in (None, rule("", "equal"), rule(None, "equal"), rule("tide", "gt"), rule("low", None))
+        ),
         *(([always], {"exit_rules": [bad]}) for bad in (rule("tide", "equal"), rule("close", ">"))),
         ([rule(" close", "equal", "Zeta"), rule("ema_1", "equal", "ema_007"), rule("sma_10000", "equal", "Ärger")], {}),
-        ([rule("EMA 2", "equal", "sma_7"), rule("rsi_21", "equal", "atr_9999"), rule("sma_9999", "equal", "ema_300")], {}),
-        ([rule("rsi_3", "equal", "sma_60")], {"symbol": "ÖL 30", "start_ts": at("06-28", "09:30"), "end_ts": datetime(9999, 1, 1)}),
+        (
+            [rule(a, "equal", b) for a, b in (("EMA 2", "sma_7"), ("rsi_21", "atr_9999"), ("sma_9999", "ema_300"))],
+            {},
+        ),
+        (
+            [rule("rsi_3", "equal", "sma_60")],
+            {"symbol": "ÖL 30", "start_ts": at("06-28", "09:30"), "end_ts": datetime(9999, 1, 1)},
+        ),
     ]
     rows = [request(number, *rules, **{"symbol": HOT, **fields}) for number, (rules, fields) in enumerate(cases)]
-    formulas = ["(close-low)/(high-low)-0.5", "RSI_14 - 50", "--1", "1/0", "-(sma_50 - current_close) * 2", "", "close +", "2 close"]
+    formulas = [
+        "(close-low)/(high-low)-0.5",
+        "RSI_14 - 50",
+        "--1",
+        "1/0",
+        "-(sma_50 - current_close) * 2",
+        "",
+        "close +",
+        "2 close",
+    ]
     return [{"formula": rng.choice([None, *formulas]), **row} for row in rows]
 
 
@@ -274,23 +319,43 @@ def builder_payloads():
     above = free_rule(" Current Close ", "GT", compare_parameter="EMA 9", value=None)
     objects = [
         {},
-        {"symbol": None, "entry_rules": None, "unlisted": [1, {"a": 2}], "_malformed": "x", "trade_direction": "BEARISH"},
+        {
+            "symbol": None,
+            "entry_rules": None,
+            "unlisted": [1, {"a": 2}],
+            "_malformed": "x",
+            "trade_direction": "BEARISH",
+        },
         {"symbol": "OIL", "trade_direction": "Bearish", "entry_rules": [free_rule("close", "gt", value=-100)]},
         {"symbol": "A&B/C", "trade_direction": "Bearish", "entry_rules": [above], "exit_rules": [above]},
-        {"chart_selection": "F_250731", "entry_rules": [above, free_rule("Mean Gap", "Greater Than Or Equal", value=0)]},
+        {
+            "chart_selection": "F_250731",
+            "entry_rules": [above, free_rule("Mean Gap", "Greater Than Or Equal", value=0)],
+        },
         {"entry_rules": [free_rule("close", "lt", compare_parameter="FADING MEAN")], "start": "2025-06-10T00:00:00Z"},
         {"entry_rules": [free_rule("rsi 14", "gt", value=5.05e1, compare_parameter=" ")], "timeframe": "1m"},
         {"start": "2025-06-10T00:00:00Z", "end": "2025-06-20T09:30:00Z", "Symbol": 5},
         {"start": "2010-06-10T00:00:00Z", "end": "2025-06-20T09:30:00Z"},
         {"symbol": "NO BARS"},
         *({"end": text} for text in ("2025-02-30T00:00:00Z", "2025-06-10", "2025-06-10T00:00:00", "")),
-        *({"exit_rules": [bad]} for bad in ({}, free_rule(" ", "gt"), free_rule("close", ">"), free_rule("tide", "eq"))),
+        *(
+            {"exit_rules": [bad]}
+            for bad in ({}, free_rule(" ", "gt"), free_rule("close", ">"), free_rule("tide", "eq"))
+        ),
         {"entry_rules": [free_rule("Gain Share", "gt", value=50)]},
-        *({name: wrong} for name, wrong in [("name", 5), ("symbol", True), ("start", {}), ("entry_rules", {}), ("exit_rules", "")]),
-        *({"entry_rules": [wrong]} for wrong in (None, 3, "", [], free_rule(1, "gt"), free_rule("close", "gt", value="50"))),
+        *(
+            {name: wrong}
+            for name, wrong in [("name", 5), ("symbol", True), ("start", {}), ("entry_rules", {}), ("exit_rules", "")]
+        ),
+        *(
+            {"entry_rules": [wrong]}
+            for wrong in (None, 3, "", [], free_rule(1, "gt"), free_rule("close", "gt", value="50"))
+        ),
     ]
     bodies = [json.dumps(body, indent=number % 2 or None) for number, body in enumerate(objects)]
-    bodies += [None, "", " ", "null", "5", "[]", "[{}]", '{"symbol": "OIL"', "{} x", "{},{}", "{}]", "{'symbol': 'OIL'}"]
+    bodies += [
+        None, "", " ", "null", "5", "[]", "[{}]", '{"symbol": "OIL"', "{} x", "{},{}", "{}]", "{'symbol': 'OIL'}"
+    ]
     return [{"payload_id": number, "body": body, "received_at": MONDAY} for number, body in enumerate(bodies)]
 
 
@@ -305,13 +370,26 @@ def grid_requests(rng):
         ([], [], sets),
     ]
     return [
-        {"grid_id": number, "symbols": symbols, "timeframe": "5m", "entry_rules": rules, "param_grid": grid, "submitted_at": MONDAY}
+        {
+            "grid_id": number,
+            "symbols": symbols,
+            "timeframe": "5m",
+            "entry_rules": rules,
+            "param_grid": grid,
+            "submitted_at": MONDAY,
+        }
         for number, (symbols, rules, grid) in enumerate(grids)
     ]
 
 
 def external_signals(rng):
-    moments = [*_times("06-28", 7, 4), *_times("05-20", 40, 1), at("06-13", "23:50"), at("06-13", "23:49"), datetime(1999, 1, 1)]
+    moments = [
+        *_times("06-28", 7, 4),
+        *_times("05-20", 40, 1),
+        at("06-13", "23:50"),
+        at("06-13", "23:49"),
+        datetime(1999, 1, 1),
+    ]
     rows = [
         {
             "signal_id": number,

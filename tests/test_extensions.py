@@ -73,6 +73,7 @@ def test_overlapping_batches_in_any_order_keep_json_types_and_equal_one_batch(sp
     stored = warehouse.extensions.read()
     assert {key_of(row): json.loads(row["payload"]) for row in records(stored)} == expected
     assert_same_rows(extensions.extension_fields(stored), queries.extension_merge(spark, awkward_dir))
+    assert_same_rows(extensions.extension_lists(stored), extensions.extension_lists(updates))
 
 
 def test_white_space_between_members_is_no_part_of_them(spark, warehouse):

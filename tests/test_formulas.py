@@ -13,6 +13,7 @@ from barspark.backtest.rules import OPERAND_SLOTS, OPERANDS
 from barspark.schemas import SERIES_KEY
 from tests.support import assert_same_rows, records, sql_result
 
+PIECES = ["close", "EMA_20", "2", "0.5", "0", "+", "-", "*", "/", "(", ")", "2 -", "low /"]
 ARITHMETIC = {
     ast.Add: operator.add,
     ast.Sub: operator.sub,
@@ -43,9 +44,7 @@ def by_python_syntax(formula, operands):
 
 
 @settings(deadline=None, database=None, max_examples=1500)
-@given(
-    st.lists(st.sampled_from(["close", "EMA_20", "2", "0.5", "0", "+", "-", "*", "/", "(", ")", "2 -", "low /"]), max_size=9),
-)
+@given(st.lists(st.sampled_from(PIECES), max_size=9))
 def test_any_string_of_tokens_means_what_it_means_to_python(tokens):
     formula, row = " ".join(tokens), np.arange(1.0, len(OPERANDS) + 1)
     expected = by_python_syntax(formula, {name: row[slot] for name, slot in OPERAND_SLOTS.items()})

@@ -88,6 +88,18 @@ def test_the_nightly_run_survives_a_stop_at_any_step(spark, warehouse, monkeypat
     assert not spark.catalog.tableExists(slices.WARM_BARS)
 
 
+def test_a_later_night_recomputes_only_from_the_earliest_changed_month(spark, warehouse):
+    history = bars_closing_at([100 + (number * 7) % 13 for number in range(88)], APRIL, DAY)
+    bar_store.store_months(warehouse, frame(spark, "ohlc_bars", [*history, bar(APRIL, 1, symbol="B")]))
+    indicator_store.precompute_store(warehouse)
+    before = warehouse.indicator_files.version()
+
+    rows = [feed_row(1, MONDAY, 90), feed_row(2, MONDAY, 2, symbol="B"), feed_row(3, MAY, 5)]
+    workflows.run_nightly(warehouse, frame(spark, "upstream_bars", rows), RUN_DATE, start=datetime(2025, 6, 1))
+    assert warehouse.indicator_files.version().months_changed_since(before) == {"2025-06", "2025-07"}
+    assert_consistent(warehouse)
+
+
 @pytest.mark.parametrize("before_commit", [2, 4, 6])
 def test_the_setup_survives_a_stop(spark, warehouse, monkeypatch, before_commit):
     legacy = [bar(MAY, 1), bar(MAY, 2, timeframe="1m"), bar(MAY, 3, symbol="B")]
@@ -111,7 +123,9 @@ def test_a_refresh_resumes_from_stored_state_and_leaves_other_months_alone(spark
     history = bars_closing_at([100 + (number * 7) % 13 for number in range(90)], APRIL, DAY)
     late, corrected = history[60], {**history[70], "close": 150.0}
     files = warehouse.indicator_files
-    indicator_store.refresh_indicators(warehouse, frame(spark, "ohlc_bars", [row for row in history[:80] if row != late]))
+    indicator_store.refresh_indicators(
+        warehouse, frame(spark, "ohlc_bars", [row for row in history[:80] if row != late])
+    )
     before = files.version().partitions
 
     new = frame(spark, "ohlc_bars", [late, corrected, *history[80:], bar(MONDAY, 5, symbol="B")])
@@ -155,7 +169,9 @@ def test_deleting_can_empty_a_month_finds_nothing_the_second_time_and_can_clear_
 
 def test_registering_symbols_again_inserts_nothing(spark, warehouse):
     feed = frame(spark, "upstream_bars", [feed_row(1, MAY, 1), feed_row(2, MAY, 1, symbol=None)])
-    runs = [values(bar_store.register_symbols(warehouse, [feed], day), "inserted", "created_at") for day in (MAY, MONDAY)]
+    runs = [
+        values(bar_store.register_symbols(warehouse, [feed], day), "inserted", "created_at") for day in (MAY, MONDAY)
+    ]
     assert runs == [[(True, MAY)], [(False, MAY)]]
 
 
@@ -169,7 +185,9 @@ def test_bars_served_by_a_fallback_are_written_back_once_beside_the_stored_ones(
         "range_start TIMESTAMP_NTZ, range_end TIMESTAMP_NTZ",
     )
     served = reads.load_tiered(warehouse, requests, {"vendor": fallback})
-    assert values(served, "request_id", "tier", "bars") == [(0, "store", 1), (1, "vendor", 2), (2, "vendor", 1), (3, "none", 0)]
+    assert values(served, "request_id", "tier", "bars") == [
+        (0, "store", 1), (1, "vendor", 2), (2, "vendor", 1), (3, "none", 0)
+    ]
     assert values(warehouse.bar_files.read(), "close") == [1, 3, 4]
     assert values(warehouse.manifest.read(), "bars") == [3]
     with pytest.raises(ValueError, match="vendor"):

@@ -42,7 +42,9 @@ def test_blocked_correlation_equals_pandas_on_ragged_histories(spark, block_symb
     for number in range(18):
         closes = 100 * np.cumprod(1 + factors[number % 3] + rng.normal(0, 0.004, 700))
         start, end = sorted(rng.integers(0, 700, 2))
-        rows += [row for row in bars_closing_at(closes, step=HOUR, symbol=f"S{number}")[start:end] if rng.random() > 0.1]
+        rows += [
+            row for row in bars_closing_at(closes, step=HOUR, symbol=f"S{number}")[start:end] if rng.random() > 0.1
+        ]
 
     table = pd.DataFrame(rows).pivot(index="ts", columns="symbol", values="close").asfreq("h")
     returns = table / table.shift() - 1
@@ -54,7 +56,9 @@ def test_blocked_correlation_equals_pandas_on_ragged_histories(spark, block_symb
         if a < b and matrix[a][b] >= 0.85
     ]
     assert len(expected) > 5
-    assert_same_rows(correlation.correlated_pairs(frame(spark, "ohlc_bars", rows), block_symbols=block_symbols), expected)
+    assert_same_rows(
+        correlation.correlated_pairs(frame(spark, "ohlc_bars", rows), block_symbols=block_symbols), expected
+    )
 
 
 def test_the_direction_model_finds_momentum_in_held_out_bars_and_can_be_loaded_again(spark, tmp_path):
@@ -79,7 +83,12 @@ def test_every_bar_with_six_more_in_its_session_is_labelled_and_scored(spark, aw
     for row in records(spot_bars(read_bars(spark, awkward_dir)).orderBy("ts")):
         sessions[row["symbol"], row["ts"].date()].append(row)
     expected = [
-        (row["symbol"], row["ts"], "train" if row["ts"] < datetime(2025, 7, 1) else "test", later["close"] > row["close"])
+        (
+            row["symbol"],
+            row["ts"],
+            "train" if row["ts"] < datetime(2025, 7, 1) else "test",
+            later["close"] > row["close"],
+        )
         for rows in sessions.values()
         for row, later in zip(rows, rows[6:])
     ]
