@@ -1,5 +1,6 @@
 """Supplies the indicator series that requests name, over the bars of their own range only."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from barspark.backtest.rules import operands_of, or_default
@@ -8,36 +9,60 @@ from barspark.functions.columns import named
 from barspark.functions.recurrences import span_alpha, trailing, weighted_mean
 from barspark.indicators.registry import CUSTOM_PERIOD
 from barspark.indicators.standard import HIGH_LOW_CLOSE, relative_strength, standard_step, true_range
-from barspark.operators.kernels import Columns, Kernel, doubles
+from barspark.operators.kernels import ROWS, Columns, Kernel, concatenate
 from barspark.operators.range_join import join_ranges
 from barspark.operators.timeline import Timeline
 from barspark.schemas import INDICATOR_KEY, STANDARD_INDICATORS
 from barspark.session import checkpoint
 
-_WANTED_KEY = ["request_id", "operand"]
+_REQUEST = ["request_id"]
+_INSTRUMENT = ["symbol", "timeframe"]
 
 
-def _operand_step(bars: Columns, state: dict) -> Columns:
-    name, close = bars["operand"][0], bars["close"]
+def _operand(name: str, bars: Columns, state: dict) -> np.ndarray:
     match name.split("_"):
         case ["ema", span]:
-            values = weighted_mean(close, span_alpha(int(span)), state, name)
+            return weighted_mean(bars["close"], span_alpha(int(span)), state, name)
         case ["sma", window]:
-            values = trailing(close, int(window), state, name).mean(axis=1)
+            return trailing(bars["close"], int(window), state, name).mean(axis=1)
         case ["rsi", period]:
-            values = relative_strength(close, int(period), state)
+            return relative_strength(bars["close"], int(period), state)
         case ["atr", period]:
-            values = weighted_mean(true_range(bars, state), 1 / int(period), state, name)
-        case _:
-            values = standard_step(bars, state)[name]
-    return {"indicator_value": values}
+            return weighted_mean(true_range(bars, state), 1 / int(period), state, name)
+    return standard_step(bars, state)[name]
 
 
-_OPERAND_KERNEL = Kernel(_operand_step, ["operand", *HIGH_LOW_CLOSE], doubles("indicator_value"))
+def _operands_step(bars: Columns, state: dict) -> Columns:
+    """Report every bar once for each of the request's operands."""
+    names, count = bars["names"][0].split(","), len(bars["close"])
+    return {
+        ROWS: np.tile(np.arange(count), len(names)),
+        "operand": np.repeat(np.array(names, dtype=object), count),
+        "indicator_value": concatenate([_operand(name, bars, state.setdefault(name, {})) for name in names]),
+    }
 
 
-def _bars_of(series: Timeline, wanted: DataFrame) -> Timeline:
-    return series.branch(join_ranges(series.rows, wanted, _WANTED_KEY), _WANTED_KEY)
+def _computed(series: Timeline, requests: DataFrame) -> Timeline:
+    """Compute each request's ``operands``; its bars are shuffled once, however many those are."""
+    ranges = requests.where("size(operands) > 0").selectExpr(*_REQUEST, *RANGE, "array_join(operands, ',') AS names")
+    kernel = Kernel(_operands_step, ["names", *HIGH_LOW_CLOSE], {"operand": "string", "indicator_value": "double"})
+    return series.branch(join_ranges(series.rows, ranges, _REQUEST), _REQUEST).fold(kernel)
+
+
+def _read(series: Timeline, stored: DataFrame, requests: DataFrame) -> Timeline:
+    """Look each request's ``operands`` up in ``stored``.
+
+    Values are carried over holes once per series, together with their time; a request then only has
+    to ignore those from before its range.
+    """
+    asked = series.rows.join(requests.select(*series.keys).distinct(), list(series.keys), "left_semi")
+    carried = {name: ("last", f"IF({name} IS NULL, NULL, struct(ts, {name} AS value))") for name in STANDARD_INDICATORS}
+    line = series.branch(asked.join(stored, INDICATOR_KEY, "left"), series.keys).only(*carried).running(**carried)
+
+    chosen = " ".join(f"WHEN '{name}' THEN {name}" for name in STANDARD_INDICATORS)
+    pairs = join_ranges(line.rows, requests, _REQUEST).selectExpr("*", "explode(operands) AS operand")
+    line = series.branch(pairs, _REQUEST).add(latest=f"CASE operand {chosen} END")
+    return line.add(indicator_value="IF(latest.ts >= range_start, latest.value, 0D)")
 
 
 def on_demand_indicators(bars: DataFrame, validated: DataFrame) -> DataFrame:
@@ -45,15 +70,13 @@ def on_demand_indicators(bars: DataFrame, validated: DataFrame) -> DataFrame:
 
     ``param_id`` is a stable digest of the parameters, under which a result can be cached.
     """
-    parameter = "CASE family WHEN 'ema' THEN 'span' WHEN 'sma' THEN 'window' ELSE 'period' END"
-    wanted = (
-        validated.selectExpr("request_id", *RANGE, "explode(unknown_operands) AS operand")
-        .where(rf"operand RLIKE r'\A{CUSTOM_PERIOD}\z'")
-        .selectExpr("*", "split_part(operand, '_', 1) AS family", "split_part(operand, '_', 2) AS period")
-        .selectExpr("*", f"""left(md5(format_string('{{"%s": %s}}', {parameter}, period)), 12) AS param_id""")
+    custom = rf"filter(unknown_operands, name -> name RLIKE r'\A{CUSTOM_PERIOD}\z')"
+    requests = checkpoint(validated.select(*_REQUEST, *RANGE, *named(operands=custom)))
+    parameter = "CASE left(operand, 3) WHEN 'ema' THEN 'span' WHEN 'sma' THEN 'window' ELSE 'period' END"
+    parameters = f"""concat('{{"', {parameter}, '": ', substring(operand, 5), '}}')"""
+    return _computed(Timeline.of(bars), requests).rows.selectExpr(
+        *_REQUEST, "operand", "ts", f"left(md5({parameters}), 12) AS param_id", "indicator_value"
     )
-    line = _bars_of(Timeline.of(bars), checkpoint(wanted))
-    return line.fold(_OPERAND_KERNEL, keep=["param_id"]).select("param_id", "indicator_value")
 
 
 def resolve_indicators(bars: DataFrame, stored: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -61,23 +84,14 @@ def resolve_indicators(bars: DataFrame, stored: DataFrame, accepted: DataFrame)
 
     Stored values belong to the spot series. Holes in them take the value before, or 0 at the start.
     """
-    instrument = ["symbol", "timeframe"]
-    requests = checkpoint(accepted.select("request_id", *RANGE, *named(names=operands_of(or_default("entry_rules")))))
-    covered = join_ranges(stored.select(*INDICATOR_KEY), requests.where("series = 'spot'"), ["request_id"], instrument)
-    wanted = checkpoint(
-        requests.join(covered.selectExpr("request_id", "true AS is_stored").distinct(), "request_id", "left")
-        .selectExpr("request_id", *RANGE, "is_stored", "explode(names) AS operand")
-        .where(f"operand IN {tuple(STANDARD_INDICATORS)}")
-        .selectExpr("*", f"int(array_position(array{tuple(STANDARD_INDICATORS)}, operand)) AS column_no")
-    )
-
-    series = Timeline.of(bars)
-    computed = _bars_of(series, wanted.where("is_stored IS NULL")).fold(_OPERAND_KERNEL)
+    standard = f"array_intersect({operands_of(or_default('entry_rules'))}, array{tuple(STANDARD_INDICATORS)})"
+    requests = checkpoint(accepted.select(*_REQUEST, *RANGE, *named(operands=standard)))
+    hits = join_ranges(stored.select(*INDICATOR_KEY), requests.where("series = 'spot'"), _REQUEST, _INSTRUMENT)
+    requests = checkpoint(requests.join(hits.selectExpr(*_REQUEST, "true AS covered").distinct(), _REQUEST, "left"))
 
-    values = stored.selectExpr(*INDICATOR_KEY, f"array({', '.join(STANDARD_INDICATORS)}) AS stored_values")
-    matched = series.branch(series.rows.where("series = 'spot'").join(values, INDICATOR_KEY, "left"), series.keys)
-    read = _bars_of(matched, wanted.where("is_stored")).add(value="element_at(stored_values, column_no)")
-    read = read.only("value").running(value=("last", "value")).add(indicator_value="coalesce(value, 0)")
+    def supplied(line: Timeline, origin: str) -> DataFrame:
+        return line.rows.selectExpr(*_REQUEST, "operand", "ts", f"'{origin}' AS origin", "indicator_value")
 
-    from_store = read.select("'stored' AS origin", "indicator_value")
-    return from_store.unionByName(computed.select("'computed' AS origin", "indicator_value"))
+    series = Timeline.of(bars)
+    from_store = supplied(_read(series, stored, requests.where("covered")), "stored")
+    return from_store.unionByName(supplied(_computed(series, requests.where("covered IS NULL")), "computed"))

@@ -69,6 +69,14 @@ def packed(outputs: Mapping[str, str]) -> dict[str, str]:
     return {name: f"array<{kind}>" for name, kind in outputs.items()}
 
 
+def concatenate(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Join pieces of an output, keeping what each means by null."""
+    if not any(map(np.ma.isMaskedArray, parts)):
+        return np.concatenate(parts)
+    nulls = [np.ma.getmaskarray(part) if np.ma.isMaskedArray(part) else np.isnan(part) for part in parts]
+    return np.ma.array(np.concatenate([np.ma.getdata(part) for part in parts]), mask=np.concatenate(nulls))
+
+
 def day_ends(times: np.ndarray) -> np.ndarray:
     """Return whether each time is the last of its day."""
     days = times.astype("datetime64[D]")
@@ -198,8 +206,7 @@ def _to_arrow(outputs: list[Columns], name: str, kind: str) -> pa.Array:
         lengths = np.concatenate([[0], *(np.diff(out[ROWS], prepend=-1) for out in outputs)])
         elements = _to_arrow(outputs, name, kind.removeprefix("array<").removesuffix(">"))
         return pa.ListArray.from_arrays(np.cumsum(lengths, dtype=np.int32), elements)
-    parts = [out[name] for out in outputs]
-    if not any(map(np.ma.isMaskedArray, parts)):
-        return pa.array(np.concatenate(parts), _ARROW_TYPES[kind], from_pandas=True)
-    nulls = [np.ma.getmaskarray(part) if np.ma.isMaskedArray(part) else np.isnan(part) for part in parts]
-    return pa.array(np.concatenate([np.ma.getdata(part) for part in parts]), mask=np.concatenate(nulls))
+    values = concatenate([out[name] for out in outputs])
+    if np.ma.isMaskedArray(values):
+        return pa.array(values.data, _ARROW_TYPES[kind], mask=np.ma.getmaskarray(values))
+    return pa.array(values, _ARROW_TYPES[kind], from_pandas=True)
