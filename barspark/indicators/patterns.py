@@ -15,22 +15,24 @@ def _all(*conditions: str) -> str:
     return " AND ".join(conditions)
 
 
+_SHAPES = {
+    "hammer": _all(at_least("lower", "2 * body"), "no_upper"),
+    "inverted_hammer": _all(at_least("upper", "2 * body"), "no_lower"),
+    "marubozu": at_least("body", "0.9 * span"),
+    "spinning_top": _all(at_most("body", "0.3 * span"), at_least("least(upper, lower)", "body")),
+}
+ONE_BAR_PATTERNS = {
+    "doji": "doji",
+    "dragon_fly_doji": "doji AND no_upper",
+    "grave_stone_doji": "doji AND no_lower",
+    "long_legged_doji": _all("doji", at_least("least(upper, lower)", "0.3 * span")),
+    **{f"bullish_{name}": _all("NOT doji", "rises", shape) for name, shape in _SHAPES.items()},
+    **{f"bearish_{name}": _all("NOT doji", "NOT rises", shape) for name, shape in _SHAPES.items()},
+}
+
+
 def single_candle_patterns(bars: DataFrame) -> DataFrame:
-    """One row per bar and one-bar pattern it shows, judged by its body and wicks against its range."""
-    shapes = {
-        "hammer": _all(at_least("lower", "2 * body"), "no_upper"),
-        "inverted_hammer": _all(at_least("upper", "2 * body"), "no_lower"),
-        "marubozu": at_least("body", "0.9 * span"),
-        "spinning_top": _all(at_most("body", "0.3 * span"), at_least("least(upper, lower)", "body")),
-    }
-    patterns = {
-        "doji": "doji",
-        "dragon_fly_doji": "doji AND no_upper",
-        "grave_stone_doji": "doji AND no_lower",
-        "long_legged_doji": _all("doji", at_least("least(upper, lower)", "0.3 * span")),
-        **{f"bullish_{name}": _all("NOT doji", "rises", shape) for name, shape in shapes.items()},
-        **{f"bearish_{name}": _all("NOT doji", "NOT rises", shape) for name, shape in shapes.items()},
-    }
+    """One row per bar and one-bar pattern it shows, going by its body and wicks against its range."""
     return (
         bars.where(above("high", "low"))
         .selectExpr(
@@ -47,7 +49,7 @@ def single_candle_patterns(bars: DataFrame) -> DataFrame:
             f"{at_most('upper', '0.1 * span')} AS no_upper",
             f"{at_most('lower', '0.1 * span')} AS no_lower",
         )
-        .selectExpr(*BAR_KEY, labels_that_hold(patterns, "pattern"))
+        .selectExpr(*BAR_KEY, labels_that_hold(ONE_BAR_PATTERNS, "pattern"))
     )
 
 
@@ -82,6 +84,12 @@ def _reversals(sign: str, names: tuple[str, str, str, str]) -> dict[str, str]:
     return dict(zip(names, (engulfing, piercing, star, _all(*rises.values(), *steps))))
 
 
+MULTI_BAR_PATTERNS = {
+    **_reversals("", ("bullish_engulfing", "piercing_line", "morning_star", "three_white_soldiers")),
+    **_reversals("-", ("bearish_engulfing", "dark_cloud_cover", "evening_star", "three_black_crows")),
+}
+
+
 def multi_candle_patterns(bars: DataFrame) -> DataFrame:
     """One row per bar and two-bar or three-bar pattern that it completes."""
     line = Timeline.of(bars, lookback=2)
@@ -95,11 +103,11 @@ def multi_candle_patterns(bars: DataFrame) -> DataFrame:
         **{f"{candle}_body": f"abs({candle}_close - {candle}_open)" for candle in ages},
         **{f"{candle}_mid": f"({candle}_open + {candle}_close) / 2" for candle in ages},
     )
-    patterns = {
-        **_reversals("", ("bullish_engulfing", "piercing_line", "morning_star", "three_white_soldiers")),
-        **_reversals("-", ("bearish_engulfing", "dark_cloud_cover", "evening_star", "three_black_crows")),
-    }
-    return line.select(labels_that_hold(patterns, "pattern"))
+    return line.select(labels_that_hold(MULTI_BAR_PATTERNS, "pattern"))
+
+
+# The classes of a Heikin Ashi candle.
+MOODS = [grade.format(mood) for mood in ("bullish", "bearish") for grade in ("very_{}", "{}_indecision", "{}")]
 
 
 def _heikin_ashi_step(bars: Columns, state: dict) -> Columns:

@@ -11,6 +11,24 @@ from barspark.schemas import BAR_KEY, PRICES, STANDARD_INDICATORS
 
 Indicator = Callable[..., DataFrame]
 
+_ROW_KEYS = [*BAR_KEY, "session_date"]
+
+
+def _columns_of(indicator: Indicator, prefix: str) -> Indicator:
+    """One member of a group of indicators that are computed together."""
+
+    def member(bars: DataFrame, **parameters) -> DataFrame:
+        group = indicator(bars, **parameters)
+        return group.select([name for name in group.columns if name in _ROW_KEYS or name.startswith(prefix)])
+
+    return member
+
+
+def _occurrences(indicator: Indicator, column: str, label: str) -> Indicator:
+    """The bars that a classifying indicator gives one label."""
+    return lambda bars, **parameters: indicator(bars, **parameters).where(f"{column} = '{label}'")
+
+
 INDICATORS: dict[str, Indicator] = {
     "ema": standard.ema,
     "sma": standard.sma,
@@ -46,6 +64,27 @@ INDICATORS: dict[str, Indicator] = {
     "single_candle_patterns": patterns.single_candle_patterns,
     "multi_candle_patterns": patterns.multi_candle_patterns,
     "heikin_ashi": patterns.heikin_ashi,
+    "aroon_oscillator": _columns_of(trend.aroon, "aroon_oscillator"),
+    "wma": _columns_of(trend.weighted_averages, "wma"),
+    "hma": _columns_of(trend.weighted_averages, "hma"),
+    "smma": _columns_of(trend.smoothed_averages, "smma"),
+    "wilder_smoothing": _columns_of(trend.smoothed_averages, "wilder"),
+    "keltner_channel": _columns_of(trend.price_channels, "keltner"),
+    "donchian_channel": _columns_of(trend.price_channels, "donchian"),
+    "mean_reversion_channel": _columns_of(trend.price_channels, "mrc"),
+    "williams_r": _columns_of(momentum.stochastic, "williams_r"),
+    "roc": _columns_of(momentum.momentum_oscillators, "roc"),
+    "coppock_curve": _columns_of(momentum.momentum_oscillators, "coppock_curve"),
+    "awesome_oscillator": _columns_of(momentum.momentum_oscillators, "awesome_oscillator"),
+    "moving_avg_rsi": _columns_of(standard.derived_indicators, "moving_avg_rsi"),
+    "moving_avg_atr": _columns_of(standard.derived_indicators, "moving_avg_atr"),
+    "macd_histogram": _columns_of(standard.derived_indicators, "macd_histogram"),
+    "price_ratio": _columns_of(standard.derived_indicators, "price_ratio"),
+    "central_pivot_range": _columns_of(sessions.pivot_levels, "cpr"),
+    **{name: _occurrences(patterns.single_candle_patterns, "pattern", name) for name in patterns.ONE_BAR_PATTERNS},
+    **{name: _occurrences(patterns.multi_candle_patterns, "pattern", name) for name in patterns.MULTI_BAR_PATTERNS},
+    **{f"heikin_ashi_{name}": _occurrences(patterns.heikin_ashi, "pattern", name) for name in patterns.MOODS},
+    **{name: _occurrences(volume.open_interest_buildup, "buildup", name) for name in volume.BUILDUPS},
 }
 
 # A family with its period, from 2 to 9999, such as ema_21.

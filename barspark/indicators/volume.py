@@ -12,6 +12,13 @@ from barspark.schemas import BAR_KEY
 TRADED = "greatest(volume, 0)"
 TURNOVER = f"{TYPICAL_PRICE} * {TRADED}"
 
+BUILDUPS = {
+    "long_buildup": "price_change > 0 AND oi_change > 0",
+    "short_buildup": "price_change < 0 AND oi_change > 0",
+    "long_unwinding": "price_change < 0 AND oi_change < 0",
+    "short_covering": "price_change > 0 AND oi_change < 0",
+}
+
 
 def money_flow_index(bars: DataFrame, period: int = 14) -> DataFrame:
     """The share of recent turnover that came on rising prices."""
@@ -65,9 +72,6 @@ def open_interest_buildup(bars: DataFrame, volume_period: int = 20) -> DataFrame
     return line.select(
         "price_change",
         "oi_change",
-        buildup="""CASE WHEN price_change > 0 AND oi_change > 0 THEN 'long_buildup'
-                        WHEN price_change < 0 AND oi_change > 0 THEN 'short_buildup'
-                        WHEN price_change < 0 AND oi_change < 0 THEN 'long_unwinding'
-                        WHEN price_change > 0 AND oi_change < 0 THEN 'short_covering' END""",
+        buildup=f"CASE {' '.join(f'WHEN {test} THEN {name!r}' for name, test in BUILDUPS.items())} END",
         volume_confirmed="coalesce(volume > usual_volume, false)",
     )

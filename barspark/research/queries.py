@@ -11,7 +11,7 @@ from barspark.settings import RUN_DATE
 from barspark.sources.inputs import read_bars, read_input, spot_bars
 from barspark.sources.warehouse import Warehouse
 
-# The direction model is judged on the bars from this time on, and never sees them in training.
+# The direction model is tested on the bars from this time on, and never sees them in training.
 HELD_OUT_FROM = datetime(2025, 7, 1)
 
 

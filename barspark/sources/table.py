@@ -11,6 +11,8 @@ commit. Readers see the old table or the new one, and a DataFrame keeps the vers
 on. Nothing is ever deleted here. A table has one writer at a time.
 """
 
+from __future__ import annotations
+
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -63,6 +65,7 @@ _FORMAT_OPTIONS = {
 class Version:
     """One state of a table. A partition is named by its folder values, such as ``5m/2025-06``.
 
+    ``partitions`` lists the writes that hold each partition, and ``written`` how many partitions each write made.
     For a table that mirrors another, ``derived_from`` is the version of the other that it reflects, or else 0.
     """
 
@@ -70,9 +73,19 @@ class Version:
     schema: str | None
     folders: Sequence[str]
     partitions: Mapping[str, list[str]] = field(default_factory=dict)
+    written: Mapping[str, int] = field(default_factory=dict)
     derived_from: int = 0
 
-    def without(self, partitions: Collection[str]) -> "Version":
+    @property
+    def live_writes(self) -> set[str]:
+        return {write for writes in self.partitions.values() for write in writes}
+
+    def with_write(self, write: str, partitions: Collection[str]) -> Version:
+        added = {name: [*self.partitions.get(name, []), write] for name in partitions}
+        written = {**{earlier: self.written[earlier] for earlier in self.live_writes}, write: len(partitions)}
+        return replace(self, partitions={**self.partitions, **added}, written=written)
+
+    def without(self, partitions: Collection[str]) -> Version:
         kept = {name: writes for name, writes in self.partitions.items() if name not in partitions}
         return replace(self, partitions=kept)
 
@@ -82,7 +95,7 @@ class Version:
     def in_months(self, wanted: Callable[[str], bool]) -> set[str]:
         return {name for name in self.partitions if wanted(self.month(name))}
 
-    def months_changed_since(self, earlier: "Version") -> set[str]:
+    def months_changed_since(self, earlier: Version) -> set[str]:
         now, then = self.partitions, earlier.partitions
         return {self.month(name) for name in {*now, *then} if now.get(name) != then.get(name)}
 
@@ -198,7 +211,7 @@ class Table:
 
     def unused_writes(self) -> list[str]:
         """List the folders that the current version does not read, for a retention policy to remove."""
-        live = {f"write={write}" for writes in self.version().partitions.values() for write in writes}
+        live = {f"write={write}" for write in self.version().live_writes}
         return [f"{self.path}/{name}" for name in self._files.find(".", "write=*") if name not in live]
 
     def _scan(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
@@ -211,8 +224,9 @@ class Table:
         if not places:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
-        rows = self._open(schema, frozenset(write for write, _ in places))
-        if version.folders:
+        writes = frozenset(write for write, _ in places)
+        rows = self._open(schema, writes)
+        if len(places) < sum(version.written[write] for write in writes):
             listed = ", ".join(f"'{write}/{name}'" for write, name in places)
             rows = rows.where(f"{_joined(['write', *version.folders])} IN ({listed})")
         return rows.drop("write")
@@ -251,8 +265,7 @@ class Table:
         pattern = "/".join(f"{name}=*" for name in base.folders)
         folders = self._files.find(f"write={write}", pattern) if pattern else [""]
         names = ["/".join(level.partition("=")[2] for level in folder.split("/")) for folder in folders]
-        added = {name: [*base.partitions.get(name, []), write] for name in names}
-        self._commit(replace(base, schema=schema, partitions={**base.partitions, **added}), derived_from)
+        self._commit(replace(base.with_write(write, names), schema=schema), derived_from)
 
     def _commit(self, changed: Version, derived_from: int = 0) -> None:
         """Publish the successor of the version that ``changed`` was derived from."""

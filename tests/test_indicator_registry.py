@@ -4,8 +4,9 @@ import pytest
 
 from barspark.indicators import registry
 from barspark.indicators.standard import standard_indicators
+from barspark.schemas import BAR_KEY
 from barspark.sources.inputs import read_bars
-from tests.support import assert_same_rows, bars_closing_at, frame, sql_result, values
+from tests.support import assert_same_rows, bars_closing_at, frame, records, sql_result, values
 
 
 @pytest.mark.parametrize("name", ["ema", "sma", "rsi", "atr", "bollinger", "macd", "EMA 200", "sma_50", "macd_signal"])
@@ -33,6 +34,22 @@ def test_parameters_override_the_defaults(spark, name, parameters, column, expec
     assert [value for _, value in values(computed, "ts", column)] == pytest.approx(expected)
 
 
+def test_every_registered_indicator_plans_with_its_defaults_and_adds_a_column(spark, awkward_dir):
+    bars = read_bars(spark, awkward_dir)
+    assert not [name for name in registry.INDICATORS if len(registry.compute(bars, name).columns) <= len(BAR_KEY)]
+
+
+def test_a_single_pattern_or_line_can_be_asked_for_by_name(spark, awkward_dir):
+    bars = read_bars(spark, awkward_dir)
+    stars = [
+        row for row in records(sql_result(awkward_dir, "multi_candle_patterns")) if row["pattern"] == "morning_star"
+    ]
+    assert stars
+    assert_same_rows(registry.compute(bars, "Morning Star"), stars)
+    williams = sql_result(awkward_dir, "stochastic").select([*BAR_KEY, "williams_r"])
+    assert_same_rows(registry.compute(bars, "williams_r"), williams)
+
+
 def test_a_constant_close_gives_constant_averages_and_an_undefined_rsi(spark):
     last = standard_indicators(frame(spark, "ohlc_bars", bars_closing_at([80.1] * 60))).orderBy("ts").tail(1)[0]
     assert [last.ema_200, last.sma_50, last.bb_upper_20, last.bb_lower_20] == pytest.approx([80.1] * 4, abs=1e-9)
