@@ -3,16 +3,17 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
+from barspark.backtest.engine import summarize
 from barspark.backtest.rules import operands_of, or_default
 from barspark.backtest.signals import RANGE
 from barspark.functions.columns import named
 from barspark.functions.recurrences import span_alpha, trailing, weighted_mean
 from barspark.indicators.registry import CUSTOM_PERIOD
-from barspark.indicators.standard import HIGH_LOW_CLOSE, relative_strength, standard_step, true_range
+from barspark.indicators.standard import HIGH_LOW_CLOSE, STANDARD_KERNEL, relative_strength, standard_step, true_range
 from barspark.operators.kernels import ROWS, Columns, Kernel, concatenate
 from barspark.operators.range_join import join_ranges
 from barspark.operators.timeline import Timeline
-from barspark.schemas import INDICATOR_KEY, STANDARD_INDICATORS
+from barspark.schemas import INDICATOR_KEY, PRICES, STANDARD_INDICATORS
 from barspark.session import checkpoint
 
 _REQUEST = ["request_id"]
@@ -49,20 +50,26 @@ def _computed(series: Timeline, requests: DataFrame) -> Timeline:
     return series.branch(join_ranges(series.rows, ranges, _REQUEST), _REQUEST).fold(kernel)
 
 
-def _read(series: Timeline, stored: DataFrame, requests: DataFrame) -> Timeline:
-    """Look each request's ``operands`` up in ``stored``.
+def _looked_up(series: Timeline, stored: DataFrame, requests: DataFrame) -> DataFrame:
+    """Pair the requests with their bars and the twelve ``stored`` columns.
 
     Values are carried over holes once per series, together with their time; a request then only has
     to ignore those from before its range.
     """
     asked = series.rows.join(requests.select(*series.keys).distinct(), list(series.keys), "left_semi")
     carried = {name: ("last", f"IF({name} IS NULL, NULL, struct(ts, {name} AS value))") for name in STANDARD_INDICATORS}
-    line = series.branch(asked.join(stored, INDICATOR_KEY, "left"), series.keys).only(*carried).running(**carried)
+    line = series.branch(asked.join(stored, INDICATOR_KEY, "left"), series.keys).only(*PRICES, *carried)
+    in_range = [f"IF({name}.ts >= range_start, {name}.value, 0D) AS {name}" for name in carried]
+    pairs = join_ranges(line.running(**carried).rows, requests, _REQUEST)
+    return pairs.selectExpr(*requests.columns, "ts", *PRICES, *in_range)
 
-    chosen = " ".join(f"WHEN '{name}' THEN {name}" for name in STANDARD_INDICATORS)
-    pairs = join_ranges(line.rows, requests, _REQUEST).selectExpr("*", "explode(operands) AS operand")
-    line = series.branch(pairs, _REQUEST).add(latest=f"CASE operand {chosen} END")
-    return line.add(indicator_value="IF(latest.ts >= range_start, latest.value, 0D)")
+
+def _by_coverage(stored: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the requests into those whose range ``stored`` has a row in, and the others."""
+    requests = checkpoint(requests)
+    hits = join_ranges(stored.select(*INDICATOR_KEY), requests.where("series = 'spot'"), _REQUEST, _INSTRUMENT)
+    marked = checkpoint(requests.join(hits.selectExpr(*_REQUEST, "true AS covered").distinct(), _REQUEST, "left"))
+    return marked.where("covered"), marked.where("covered IS NULL")
 
 
 def on_demand_indicators(bars: DataFrame, validated: DataFrame) -> DataFrame:
@@ -85,13 +92,28 @@ def resolve_indicators(bars: DataFrame, stored: DataFrame, accepted: DataFrame)
     Stored values belong to the spot series. Holes in them take the value before, or 0 at the start.
     """
     standard = f"array_intersect({operands_of(or_default('entry_rules'))}, array{tuple(STANDARD_INDICATORS)})"
-    requests = checkpoint(accepted.select(*_REQUEST, *RANGE, *named(operands=standard)))
-    hits = join_ranges(stored.select(*INDICATOR_KEY), requests.where("series = 'spot'"), _REQUEST, _INSTRUMENT)
-    requests = checkpoint(requests.join(hits.selectExpr(*_REQUEST, "true AS covered").distinct(), _REQUEST, "left"))
+    covered, uncovered = _by_coverage(stored, accepted.select(*_REQUEST, *RANGE, *named(operands=standard)))
+    series = Timeline.of(bars)
 
-    def supplied(line: Timeline, origin: str) -> DataFrame:
-        return line.rows.selectExpr(*_REQUEST, "operand", "ts", f"'{origin}' AS origin", "indicator_value")
+    chosen = " ".join(f"WHEN '{name}' THEN {name}" for name in STANDARD_INDICATORS)
+    read = (
+        _looked_up(series, stored, covered)
+        .selectExpr("*", "explode(operands) AS operand")
+        .selectExpr(*_REQUEST, "operand", "ts", "'stored' AS origin", f"CASE operand {chosen} END AS indicator_value")
+    )
+    return read.unionByName(_computed(series, uncovered).select("operand", "'computed' AS origin", "indicator_value"))
 
-    series = Timeline.of(bars)
-    from_store = supplied(_read(series, stored, requests.where("covered")), "stored")
-    return from_store.unionByName(supplied(_computed(series, requests.where("covered IS NULL")), "computed"))
+
+def summarize_on_resolved(bars: DataFrame, stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Backtest each request on the values that ``resolve_indicators`` supplies, not on the whole history's.
+
+    Those differ from request to request, so each request's bars are traded as a series of their own.
+    """
+    covered, uncovered = _by_coverage(stored, accepted.select(*_REQUEST, *RANGE))
+    series, keep = Timeline.of(bars), [*_INSTRUMENT, *PRICES]
+    computed = series.branch(join_ranges(series.rows, uncovered, _REQUEST), _REQUEST).fold(STANDARD_KERNEL, keep)
+
+    own_series = "string(request_id) AS series"
+    columns = [own_series, "ts", *keep, *STANDARD_INDICATORS]
+    resolved = _looked_up(series, stored, covered).selectExpr(*columns).unionByName(computed.rows.selectExpr(*columns))
+    return summarize(checkpoint(resolved), accepted.selectExpr("* EXCEPT (series)", own_series))

@@ -17,6 +17,7 @@ from barspark.sources.inputs import read_bars, read_input
 from barspark.sources.warehouse import Warehouse
 
 _REQUEST = ["request_id"]
+_SUMMARY = [*_REQUEST, "symbol", "timeframe", "bars", *results.MEASURES]
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,13 @@ def precomputed_backtest(spark: SparkSession, data_dir: str, run_date: datetime
     warehouse = Warehouse.scratch(spark)
     precompute_indicators(warehouse, read_bars(spark, data_dir))
     summary = engine.summarize(warehouse.indicator_files.read(), _accepted(spark, data_dir, run_date))
-    return summary.select("request_id", "symbol", "timeframe", "bars", *results.MEASURES)
+    return summary.select(*_SUMMARY)
+
+
+def stored_indicator_backtest(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
+    """Summarise every accepted request on the indicator table's values, or on ones that start with its range."""
+    bars, stored = read_bars(spark, data_dir), read_input(spark, data_dir, "indicator_bars")
+    return operand_series.summarize_on_resolved(bars, stored, _accepted(spark, data_dir, run_date)).select(*_SUMMARY)
 
 
 def benchmark_strategy_backtest(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from barspark.functions.clock import month_number
 from barspark.functions.columns import named
 from barspark.schemas import SERIES_KEY
+from barspark.session import shuffle_partitions
 
-# About this many ranges meet one copy of a key's month of rows.
+# About this many ranges meet one copy of a key's month of rows, until there is a copy for every task.
 RANGES_PER_LANE = 64
 
 
@@ -54,7 +55,8 @@ def _join_months(rows: DataFrame, ranges: DataFrame, ids: Sequence[str], keys: S
     cell = [*keys, "_month"]
     months = f"sequence({_month('range_start')}, {_month('range_end')})"
     asked = ranges.where("range_start < range_end").selectExpr("*", f"explode({months}) AS _month")
-    lanes = asked.groupBy(*cell).agg(*named(_lanes=f"(count(*) - 1) DIV {RANGES_PER_LANE} + 1"))
+    needed = f"least((count(*) - 1) DIV {RANGES_PER_LANE} + 1, {shuffle_partitions(rows.sparkSession)})"
+    lanes = asked.groupBy(*cell).agg(*named(_lanes=needed))
 
     lane = f"pmod(xxhash64({', '.join(ids)}), _lanes) AS _lane"
     left = asked.join(lanes, cell).selectExpr("* EXCEPT (_lanes)", lane)
