@@ -122,9 +122,10 @@ def both(flags: str, other_flags: str) -> str:
 
 def combined(items: str, item: str, values: str, step: str, if_none: str) -> str:
     """Reduce the per-bar ``values`` of each ``item`` in ``items`` bar by bar, with a ``step`` over ``a`` and ``b``."""
+    typed_null = f"IF(false, array({if_none}), NULL)"
     return f"""aggregate(
         transform({items}, {item} -> {values}),
-        IF(false, array({if_none}), NULL),
+        {typed_null},
         (so_far, next) -> coalesce(zip_with(so_far, next, (a, b) -> {step}), next),
         total -> coalesce(total, array_repeat({if_none}, size(times))))"""
 

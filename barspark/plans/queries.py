@@ -19,7 +19,7 @@ from barspark.schemas import BAR_COLUMNS, BAR_KEY, INDICATOR_KEY, OHLCV, SERIES_
 from barspark.settings import RUN_DATE
 from barspark.sources import csv_lines, upstream
 from barspark.sources.inputs import read_bars, read_checked_input, read_input
-from barspark.sources.table import BY_MONTH, BY_SYMBOL_AND_MONTH
+from barspark.sources.layouts import BY_MONTH, BY_SYMBOL_AND_MONTH
 from barspark.sources.warehouse import Warehouse
 
 # Bars ingested from this time on are new to the incremental refresh.

@@ -24,36 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barspark.functions.clock import month_of, within
+from barspark.functions.clock import within
 from barspark.functions.columns import ddl, text_literal
 from barspark.operators.merge import upsert
 from barspark.schemas import require_columns
 from barspark.session import shuffle_partitions
 from barspark.sources.files import Files
-
-
-def _folder_name(text: str) -> str:
-    """A short ASCII name for any text. Names may coincide, as the exact text is in the files."""
-    return f"IF({text} = '', '-', left(translate(url_encode({text}), '%*+_', '----'), 100))"
-
-
-def _joined(folders: Sequence[str]) -> str:
-    return f"concat_ws('/', {', '.join(folders)})"
-
-
-# The folder levels that a table can have, and the SQL that puts a row in its folder.
-_FOLDERS = {
-    "symbol_dir": _folder_name("symbol"),
-    "timeframe_dir": f"IF(timeframe IN ('1m', '5m', '15m', '1h'), timeframe, {_folder_name('timeframe')})",
-    "month": month_of(),
-    "day": "string(date(ts))",
-    "batch": "string(batch_id)",
-}
-BY_MONTH = ("timeframe_dir", "month")
-BY_SYMBOL_AND_MONTH = ("symbol_dir", *BY_MONTH)
-BY_MONTH_AND_DAY = (*BY_MONTH, "day")
-BY_DAY = ("day",)
-BY_BATCH = ("batch",)
+from barspark.sources.layouts import folder_of
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -151,16 +128,18 @@ class Table:
         current, first, last = self.version(), start.isoformat()[:7], end.isoformat()[:7]
         rows = self._scan(current, current.in_months(lambda month: first <= month <= last))
         for column, wanted in {"symbol": symbols, "timeframe": timeframe and [timeframe]}.items():
-            if wanted is not None:
-                rows = rows.where(F.col(column).isin(list(wanted)))
-            if wanted and f"{column}_dir" in current.folders:
-                rows = rows.where(f"{column}_dir IN ({', '.join(_folder_name(text_literal(v)) for v in wanted)})")
+            if wanted is None:
+                continue
+            rows = rows.where(F.col(column).isin(list(wanted)))
+            for level in (level for level in current.folders if wanted and level.startswith(column)):
+                folders = [folder_of(level, **{column: text_literal(value)}) for value in wanted]
+                rows = rows.where(f"{level} IN ({', '.join(folders)})")
         return rows.where(within(start, end)).drop(*current.folders)
 
     def folders_of(self, rows: DataFrame, up_to: str) -> set[str]:
         """Return the names of the folders, down to the level ``up_to``, that ``rows`` belong in."""
         folders = self.version().folders
-        name = _joined([_FOLDERS[level] for level in folders[: folders.index(up_to) + 1]])
+        name = _joined([folder_of(level) for level in folders[: folders.index(up_to) + 1]])
         return {row[0] for row in rows.selectExpr(name).distinct().collect()}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -209,10 +188,22 @@ class Table:
     def clear(self) -> None:
         self._commit(replace(self.version(), partitions={}))
 
-    def unused_writes(self) -> list[str]:
-        """List the folders that the current version does not read, for a retention policy to remove."""
-        live = {f"write={write}" for write in self.version().live_writes}
-        return [f"{self.path}/{name}" for name in self._files.find(".", "write=*") if name not in live]
+    def unused_folders(self) -> list[str]:
+        """List the folders that the current version does not read. They may be removed while no job is running."""
+        current, unused = self.version(), []
+        for top in self._files.find(".", "write=*"):
+            write = top.removeprefix("write=")
+            if write in current.live_writes:
+                made = self._partitions_made(write, current.folders).items()
+                unused += [f"{top}/{folder}" for name, folder in made if write not in current.partitions.get(name, ())]
+            else:
+                unused.append(top)
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _partitions_made(self, write: str, folders: Sequence[str]) -> dict[str, str]:
+        """Map the name of each partition that a write made to its folder within that write."""
+        found = self._files.find(f"write={write}", "/".join(f"{level}=*" for level in folders)) if folders else [""]
+        return {"/".join(level.partition("=")[2] for level in folder.split("/")): folder for folder in found}
 
     def _scan(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
         """Return the rows of a version together with its folder columns."""
@@ -255,17 +246,14 @@ class Table:
         schema = self._unwritten.schema or ddl(dict(rows.dtypes))
         fields = StructType.fromDDL(schema)
         require_columns(rows, fields.names, f"the input for {self.path}")
-        rows = rows.to(fields).selectExpr("*", *(f"{_FOLDERS[name]} AS {name}" for name in base.folders))
+        rows = rows.to(fields).selectExpr("*", *(f"{folder_of(name)} AS {name}" for name in base.folders))
         rows = self._arranged(rows, base.folders, by_range)
 
         write = f"v{base.number + 1}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
         writer.partitionBy(*base.folders).save(f"{self.path}/write={write}")
-
-        pattern = "/".join(f"{name}=*" for name in base.folders)
-        folders = self._files.find(f"write={write}", pattern) if pattern else [""]
-        names = ["/".join(level.partition("=")[2] for level in folder.split("/")) for folder in folders]
-        self._commit(replace(base.with_write(write, names), schema=schema), derived_from)
+        written = base.with_write(write, self._partitions_made(write, base.folders))
+        self._commit(replace(written, schema=schema), derived_from)
 
     def _commit(self, changed: Version, derived_from: int = 0) -> None:
         """Publish the successor of the version that ``changed`` was derived from."""
@@ -273,5 +261,9 @@ class Table:
         self._files.publish_text(_version_file(successor.number), json.dumps(asdict(successor)))
 
 
+def _joined(folders: Sequence[str]) -> str:
+    return f"concat_ws('/', {', '.join(folders)})"
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"

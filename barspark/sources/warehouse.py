@@ -8,8 +8,12 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from barspark.schemas import BAR_FIELDS, BAR_KEY, INDICATOR_FIELDS, INDICATOR_KEY, INPUT_SCHEMAS
-from barspark.session import scratch_path
-from barspark.sources.table import BY_MONTH, Table
+from barspark.session import scratch_path, shuffle_partitions
+from barspark.sources.layouts import BY_MONTH, with_symbol_buckets
+from barspark.sources.table import Table
+
+# With five years of data, this makes a month of one bucket a few tasks large.
+_TASKS_PER_BUCKET = 200
 
 # row_id is the feed row that a bar came from, and null for bars from elsewhere.
 _BAR_FILES = f"{BAR_FIELDS}, row_id BIGINT"
@@ -40,10 +44,16 @@ class Warehouse:
     * ``BY_MONTH`` has timeframe and month, with the files sorted by symbol. It suits any number of symbols.
     * ``BY_SYMBOL_AND_MONTH`` adds a folder per symbol, for handing out files of up to some thousands of them.
     * ``BY_MONTH_AND_DAY`` adds a folder per day, so that a live feed rewrites days instead of months.
+
+    New tables keyed by symbol are further divided into ``symbol_buckets``, so that a change to a few
+    symbols rewrites only their share of a month. By default their number follows the session's scale.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: Sequence[str] = BY_MONTH) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, layout: Sequence[str] = BY_MONTH, symbol_buckets: int | None = None
+    ) -> None:
         self.spark, self.root, self._layout = spark, root, layout
+        self._buckets = symbol_buckets or max(1, shuffle_partitions(spark) // _TASKS_PER_BUCKET)
 
     @classmethod
     def scratch(cls, spark: SparkSession, layout: Sequence[str] = BY_MONTH) -> Warehouse:
@@ -58,6 +68,8 @@ class Warehouse:
         folders: Sequence[str] = (),
         file_format: str = "parquet",
     ) -> Table:
+        if folders and "symbol" in key:
+            folders = with_symbol_buckets(folders, self._buckets)
         return Table(self.spark, f"{self.root}/{name}", key, schema, folders, file_format)
 
     def rejects(self, name: str, schema: str | None = None, folders: Sequence[str] = ()) -> Table:

@@ -19,7 +19,8 @@ from barspark.schemas import BAR_KEY, INPUT_SCHEMAS, OHLCV, OHLCV_FIELDS
 from barspark.session import shuffle_partitions
 from barspark.signals.webhooks import usable_signals
 from barspark.sources import upstream
-from barspark.sources.table import BY_BATCH, BY_DAY, Table
+from barspark.sources.layouts import BY_BATCH, BY_DAY
+from barspark.sources.table import Table
 from barspark.sources.warehouse import Warehouse
 
 _CANDLE_KEY = ["symbol", "series", "ts"]
@@ -93,12 +94,15 @@ def fill_signals(warehouse: Warehouse, deliveries: DataFrame, feed: DataFrame, m
     opens = warehouse.table("bar_opens", ["symbol", "ts"], _BAR_OPENS, BY_DAY)
     reach = f"INTERVAL {minutes} MINUTES"
 
+    def on_days(days: set[str]) -> set[str]:
+        return {name for name in opens.version().partitions if name.rpartition("/")[2] in days}
+
     def merge(batch: DataFrame, _batch_id: int) -> None:
         new_opens = batch.where("row_id IS NOT NULL").select("symbol", "ts", "row_id", "open")
         new_signals = batch.where("signal_id IS NOT NULL").select(*_SIGNAL)
         days = fills.folders_of(batch.selectExpr(f"explode(array(ts - {reach}, ts)) AS ts"), up_to="day")
-        opens.rewrite(days, lambda stored: newest(stored.unionByName(new_opens), ["symbol", "ts"], "-row_id"))
-        nearby = opens.read({*days, *map(_day_after, days)})
+        opens.rewrite(on_days(days), lambda stored: newest(stored.unionByName(new_opens), opens.key, "-row_id"))
+        nearby = opens.read(on_days({*days, *map(_day_after, days)}))
         fills.rewrite(days, lambda stored: _filled(stored.select(*_SIGNAL).unionByName(new_signals), nearby, minutes))
 
     signals = usable_signals(deliveries).selectExpr("signal_id", "symbol", "kind", "fired_at AS ts")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barspark.operators.timeline import chunk_rows, has_long_sequence
 from barspark.schemas import BAR_COLUMNS, BAR_KEY, OHLCV, SERIES_KEY
 from barspark.sources.inputs import read_bars, read_input
-from barspark.sources.table import BY_MONTH_AND_DAY
+from barspark.sources.layouts import BY_MONTH_AND_DAY
 from barspark.sources.warehouse import Warehouse
 from barspark.streaming import feed, live_series
 from barspark.streaming.replay import LEAST_SLICES, Replay, run_replays, stage

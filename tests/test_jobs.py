@@ -10,14 +10,15 @@ from barspark.schemas import BAR_KEY, INDICATOR_KEY, STANDARD_INDICATORS
 from barspark.settings import RUN_DATE
 from barspark.sources.files import Files
 from barspark.sources.inputs import read_bars, read_input
-from barspark.sources.table import BY_MONTH, BY_MONTH_AND_DAY, BY_SYMBOL_AND_MONTH
+from barspark.sources.layouts import BY_MONTH, BY_MONTH_AND_DAY, BY_SYMBOL_AND_MONTH, with_symbol_buckets
 from barspark.sources.warehouse import Warehouse
 from tests.support import MONDAY, assert_same_rows, bar, bars_closing_at, feed_row, frame, records, values
 
 APRIL, MAY = datetime(2025, 4, 7, 10), datetime(2025, 5, 5, 10)
 DAY = timedelta(days=1)
 
-every_layout = pytest.mark.parametrize("layout", [BY_MONTH, BY_SYMBOL_AND_MONTH, BY_MONTH_AND_DAY], ids="-".join)
+LAYOUTS = [BY_MONTH, BY_SYMBOL_AND_MONTH, BY_MONTH_AND_DAY, with_symbol_buckets(BY_MONTH_AND_DAY, 3)]
+every_layout = pytest.mark.parametrize("layout", LAYOUTS, ids="-".join)
 
 
 class Stopped(Exception):

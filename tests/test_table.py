@@ -7,7 +7,7 @@ import pytest
 
 from barspark.plans.bar_store import as_file_rows
 from barspark.sources.files import Files
-from barspark.sources.table import BY_SYMBOL_AND_MONTH
+from barspark.sources.layouts import BY_SYMBOL_AND_MONTH
 from barspark.sources.warehouse import Warehouse
 from tests.awkward_tables import ODD_SYMBOLS
 from tests.support import MONDAY, bar, bars_closing_at, frame, values
@@ -25,6 +25,18 @@ def test_an_upsert_rewrites_only_its_partitions_and_open_readers_keep_their_vers
     assert after["5m/2025-05"] == before["5m/2025-05"] != after["5m/2025-06"]
     assert values(table.read(), "close") == [1, 3, 4]
     assert values(opened, "close") == [1, 2]
+    assert table.unused_folders() == [f"{table.path}/write={before['5m/2025-06'][0]}/timeframe_dir=5m/month=2025-06"]
+
+
+def test_with_symbol_buckets_an_upsert_leaves_most_of_its_month_alone(spark, tmp_path):
+    rows = [bar(MONDAY, 1, symbol=symbol) for symbol in (*ODD_SYMBOLS, *"ABCDEFGH")]
+    Warehouse(spark, str(tmp_path), symbol_buckets=4).bars.overwrite(frame(spark, "ohlc_bars", rows))
+    table = Warehouse(spark, str(tmp_path)).bars
+    table.upsert(frame(spark, "ohlc_bars", [bar(MONDAY, 2, symbol="ÖL 30")]))
+
+    assert (len(table.version().partitions), len(table.unused_folders())) == (4, 1)
+    assert table.read().count() == len(rows)
+    assert values(table.read_range(MAY, JULY, ["ÖL 30", "it's"]), "close") == [1, 2]
 
 
 def test_appending_keeps_the_stored_files_and_compacting_merges_them(spark, warehouse):
@@ -54,7 +66,7 @@ def test_a_stop_before_the_commit_leaves_the_old_table(spark, warehouse, monkeyp
 
     table.upsert(batch)
     assert values(table.read(), "close") == [5, 6]
-    assert len(table.unused_writes()) == 2
+    assert len(table.unused_folders()) == 2
 
 
 def test_a_second_writer_fails_instead_of_undoing_the_first(spark, warehouse):
