@@ -24,7 +24,9 @@ def members(json_object: str) -> str:
 
 
 def member_name(member: str) -> str:
-    return plain_text(f"regexp_extract({member}, r'{_MEMBER}', 1)")
+    """A member's name; only one with escapes needs decoding."""
+    decoded = plain_text(f"regexp_extract({member}, r'{_MEMBER}', 1)")
+    return rf"""IF(contains({member}, '\\'), {decoded}, split_part({member}, '"', 2))"""
 
 
 def member_json(member: str) -> str:
