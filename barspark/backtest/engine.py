@@ -40,7 +40,7 @@ def trade_once_each(bars: DataFrame, runs: DataFrame, strategy: Strategy | None
     """Like ``trade``, but runs with equal terms share a ``run_no``. Returns the runs with it, and the ledger by it."""
     terms = [*RANGE, "entry_rules"]
     distinct = numbered(runs.select(*terms).distinct(), "run_no")
-    return runs.join(distinct, terms, "left"), trade(bars, distinct, ["run_no"], strategy)
+    return runs.join(distinct.hint("merge"), terms, "left"), trade(bars, distinct, ["run_no"], strategy)
 
 
 def summarize(bars: DataFrame, runs: DataFrame, strategy: Strategy | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from barspark.functions.recurrences import span_alpha, trailing, weighted_mean
 from barspark.indicators.registry import CUSTOM_PERIOD
 from barspark.indicators.standard import HIGH_LOW_CLOSE, STANDARD_KERNEL, relative_strength, standard_step, true_range
 from barspark.operators.kernels import ROWS, Columns, Kernel, concatenate
+from barspark.operators.lookup import lookup_side
 from barspark.operators.range_join import join_ranges
 from barspark.operators.timeline import Timeline
 from barspark.schemas import INDICATOR_KEY, PRICES, STANDARD_INDICATORS
@@ -56,7 +57,8 @@ def _looked_up(series: Timeline, stored: DataFrame, requests: DataFrame) -> Data
     Values are carried over holes once per series, together with their time; a request then only has
     to ignore those from before its range.
     """
-    asked = series.rows.join(requests.select(*series.keys).distinct(), list(series.keys), "left_semi")
+    wanted = lookup_side(requests.select(*series.keys).distinct(), at_most=requests.count())
+    asked = series.rows.join(wanted, list(series.keys), "left_semi")
     carried = {name: ("last", f"IF({name} IS NULL, NULL, struct(ts, {name} AS value))") for name in STANDARD_INDICATORS}
     line = series.branch(asked.join(stored, INDICATOR_KEY, "left"), series.keys).only(*PRICES, *carried)
     in_range = [f"IF({name}.ts >= range_start, {name}.value, 0D) AS {name}" for name in carried]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from barspark.functions.clock import month_number
 from barspark.functions.columns import named
+from barspark.operators.lookup import lookup_side
 from barspark.schemas import SERIES_KEY
 from barspark.session import shuffle_partitions
 
@@ -56,7 +57,7 @@ def _join_months(rows: DataFrame, ranges: DataFrame, ids: Sequence[str], keys: S
     months = f"sequence({_month('range_start')}, {_month('range_end')})"
     asked = ranges.where("range_start < range_end").selectExpr("*", f"explode({months}) AS _month")
     needed = f"least((count(*) - 1) DIV {RANGES_PER_LANE} + 1, {shuffle_partitions(rows.sparkSession)})"
-    lanes = asked.groupBy(*cell).agg(*named(_lanes=needed))
+    lanes = lookup_side(asked.groupBy(*cell).agg(*named(_lanes=needed)), at_most=asked.count())
 
     lane = f"pmod(xxhash64({', '.join(ids)}), _lanes) AS _lane"
     left = asked.join(lanes, cell).selectExpr("* EXCEPT (_lanes)", lane)
@@ -74,7 +75,7 @@ def clamp_ranges(ranges: DataFrame, rows: DataFrame, keys: Sequence[str] = SERIE
     Ranges whose key has no rows are dropped.
     """
     spans = rows.groupBy(*keys).agg(*named(_first="min(ts)", _end="max(ts) + INTERVAL 1 SECOND"))
-    return ranges.join(spans, list(keys)).selectExpr(
+    return ranges.join(lookup_side(spans), list(keys)).selectExpr(
         "* EXCEPT (range_start, range_end, _first, _end)",
         "greatest(range_start, _first) AS range_start",
         "least(range_end, _end) AS range_end",
@@ -84,7 +85,7 @@ def clamp_ranges(ranges: DataFrame, rows: DataFrame, keys: Sequence[str] = SERIE
 def rows_for(rows: DataFrame, ranges: DataFrame, with_history: bool, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Keep the rows within the span of their key's ranges and, ``with_history``, also all those before it."""
     spans = ranges.groupBy(*keys).agg(*named(_start="min(range_start)", _end="max(range_end)"))
-    needed = rows.join(spans, list(keys)).where("ts < _end")
+    needed = rows.join(lookup_side(spans, at_most=ranges.count()), list(keys)).where("ts < _end")
     if not with_history:
         # Unlike a join condition, the overall bound reaches the scan and lets it skip old files.
         needed = needed.where("ts >= _start").where(rows.ts >= ranges.selectExpr("min(range_start)").scalar())

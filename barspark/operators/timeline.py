@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from barspark.functions.clock import date_of
 from barspark.operators.kernels import STATE, Kernel, final_states, run_kernel
+from barspark.operators.lookup import lookup_side
 from barspark.schemas import SERIES_KEY
-from barspark.session import broadcast_if_few, checkpoint, estimated_bytes
+from barspark.session import checkpoint, estimated_bytes
 
 CHUNK_ROWS_SETTING = "spark.barspark.chunkRows"
 DEFAULT_CHUNK_ROWS = 250_000
@@ -218,7 +219,7 @@ class Timeline:
         )
         while count := chunks.where("_stale").count():
             stale = chunks.where("_stale")
-            stale_rows = cut.join(broadcast_if_few(stale.select(*self.group), count), self.group, "left_semi")
+            stale_rows = cut.join(lookup_side(stale.select(*self.group), count), self.group, "left_semi")
             ends = final_states(stale_rows, self.group, self.order, kernel, stale.dropna(subset=[STATE]))
             chunks = checkpoint(
                 chunks.join(ends.withColumnRenamed(STATE, "_end"), self.group, "left")
@@ -249,7 +250,7 @@ def _with_chunks(rows: DataFrame, keys: Sequence[str], cell: str, lookback: int)
     limit = chunk_rows(rows.sparkSession)
     by_key = f"PARTITION BY {', '.join(keys)}"
     rows = rows.selectExpr("*", f"{cell} AS _cell")
-    cells = checkpoint(
+    cells = (
         rows.groupBy(*keys, "_cell")
         .count()
         .selectExpr(
@@ -266,7 +267,7 @@ def _with_chunks(rows: DataFrame, keys: Sequence[str], cell: str, lookback: int)
             f"(least(_through + {lookback}, _total) - 1) DIV {limit} AS _last_led",
         )
     )
-    placed = rows.join(broadcast_if_few(cells, cells.count()), [*keys, "_cell"], "left")
+    placed = rows.join(lookup_side(cells), [*keys, "_cell"], "left")
     if lookback:
         led = "IF(_first_led <= _last_led, sequence(_first_led, _last_led), array())"
         placed = placed.selectExpr("*", f"explode(array_append({led}, coalesce(_own, {_WHOLE}))) AS {_CHUNK}")

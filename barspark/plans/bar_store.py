@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from barspark.functions.clock import month_number, time_literal
 from barspark.functions.columns import named
+from barspark.operators.lookup import lookup_side
 from barspark.plans.manifest import refresh_manifest
 from barspark.schemas import BAR_COLUMNS, SERIES_KEY
 from barspark.session import checkpoint
@@ -111,7 +112,7 @@ def delete_bars(warehouse: Warehouse, keys: DataFrame | None = None) -> DataFram
     if keys is None:
         table.clear()
     else:
-        keys = checkpoint(keys.distinct())
+        keys = lookup_side(keys.distinct())
         doomed = doomed.join(keys, keys.columns, "left_semi")
         if touched := table.partitions_of(doomed):
             table.rewrite(touched, lambda stored: stored.join(keys, keys.columns, "left_anti"))

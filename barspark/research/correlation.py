@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from barspark.functions.clock import date_of
 from barspark.functions.columns import named
 from barspark.operators.components import connected_components
+from barspark.operators.lookup import lookup_side
 from barspark.session import checkpoint
 
 BLOCK_SYMBOLS = 1000
@@ -72,7 +73,7 @@ def correlated_groups(bars: DataFrame, pairs: DataFrame) -> DataFrame:
     groups = labels.groupBy("component").agg(*named(group_symbol="min(node)", group_size="count(*)"))
     links = edges.selectExpr("explode(array(a, b)) AS node").groupBy("node").count()
     return (
-        labels.join(groups, "component")
+        labels.join(lookup_side(groups, at_most=labels.count()), "component")
         .join(links, "node", "left")
         .selectExpr("node AS symbol", "group_symbol", "group_size", "coalesce(count, 0) AS links")
     )

@@ -1,4 +1,4 @@
-"""Session set-up, the shared scratch folder, and the size checks that choose between plans."""
+"""Session set-up, the shared scratch folder, and what the session knows about scale."""
 
 import posixpath
 import tempfile
@@ -7,9 +7,6 @@ from collections.abc import Mapping
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-MAX_BROADCAST_ROWS = 500_000
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -64,8 +61,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the optimizer's size estimate for ``rows``; no job is run."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark ``count`` narrow rows for broadcast if they are few enough, and otherwise for a shuffle join."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows.hint("merge")

@@ -8,6 +8,7 @@ from barspark.functions.columns import named
 from barspark.functions.compare import above
 from barspark.functions.recurrences import memory, span_alpha
 from barspark.indicators.standard import smoothing
+from barspark.operators.lookup import lookup_side
 from barspark.operators.range_join import clamp_ranges, join_ranges, rows_for
 from barspark.operators.timeline import Timeline, has_long_sequence
 from barspark.session import checkpoint
@@ -20,7 +21,7 @@ _LEAST_RELATIVE_DEVIATION = 1e-7
 
 def _holding_periods(legs: DataFrame, bars: DataFrame) -> DataFrame:
     """Return each leg that has bars as a range, with its basket's number of ``legs`` and ``first_leg``."""
-    sizes = legs.groupBy("basket_id").agg(*named(legs="count(*)", first_leg="min(leg_id)"))
+    sizes = lookup_side(legs.groupBy("basket_id").agg(*named(legs="count(*)", first_leg="min(leg_id)")), legs.count())
     periods = legs.join(sizes, "basket_id").withColumnsRenamed({"from_ts": "range_start", "to_ts": "range_end"})
     return checkpoint(clamp_ranges(periods, bars, CONTRACT))
 

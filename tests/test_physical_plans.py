@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from barspark import session
+from barspark.operators import lookup
 from barspark.queries import all_queries
 
 
@@ -58,10 +59,22 @@ def test_the_latest_bars_are_limited_before_the_shuffle(spark, sample_dir):
 
 
 def test_a_side_is_broadcast_only_up_to_its_size_limit(spark, monkeypatch):
-    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 10)
     for rows, join in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
-        side = session.broadcast_if_few(spark.range(rows), rows)
-        assert join in operators(plan_of(spark.range(100).join(side, "id")))
+        assert join in operators(plan_of(spark.range(100).join(lookup.lookup_side(spark.range(rows)), "id")))
+
+
+def test_beyond_that_limit_a_hot_key_is_still_split(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 10)
+    small_scale = spark.newSession()
+    small_scale.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    small_scale.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = small_scale.range(0, 50_000, numPartitions=8).selectExpr(
+        "IF(id % 10 > 0, -1, id) AS key", "hash(id) AS value"
+    )
+    joined = rows.join(lookup.lookup_side(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in plan_of(joined)
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
