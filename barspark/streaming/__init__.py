@@ -1,6 +1,7 @@
 """Structured Streaming versions of the jobs.
 
 Each job returns a ``DataStreamWriter`` with its checkpoint set; the caller picks the trigger and
-starts it. No job has a watermark, since no row may be dropped for being late. What late rows need
-is kept in the written tables instead of the state store, so that state does not grow with history.
+starts it. The jobs on the feed have no watermark, since none of its rows may be dropped for being
+late. What late rows need is kept in the written tables instead of the state store, so that state
+does not grow with history.
 """

@@ -12,16 +12,19 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barspark.backtest.entry_counts import trend_with_momentum
 from barspark.backtest.positions import LONG, Limits, follow_signal, position_kernel
 from barspark.backtest.results import CLOSED, TRADE_COLUMNS
+from barspark.functions.clock import bucket_start, timeframe_minutes
 from barspark.functions.columns import ddl, named
 from barspark.indicators.standard import STANDARD_KERNEL, standard_step
 from barspark.operators.kernels import Columns, Kernel, dump_state
-from barspark.schemas import BAR_KEY, SERIES_KEY, STANDARD_INDICATORS
+from barspark.operators.resample import candle_aggregates
+from barspark.schemas import BAR_KEY, OHLCV, SERIES_KEY, STANDARD_INDICATORS
 from barspark.sources.warehouse import Warehouse
 from barspark.streaming.feed import checkpointed
 
@@ -73,6 +76,22 @@ def live_trades(bars: DataFrame, limits: Limits | None = None) -> DataFrame:
     return rows.where(CLOSED).select(*SERIES_KEY, *named(**TRADE_COLUMNS))
 
 
+def closed_candles(bars: DataFrame, timeframe: str = "5m", lateness: str = "10 minutes") -> DataFrame:
+    """Return a stream of longer candles, each emitted once, ``lateness`` after its end.
+
+    This is the cheap alternative to ``feed.resample_minutes`` for bars that are never corrected: it
+    rewrites nothing, but ignores bars that come later than that. ``timeframe`` must divide the day.
+    """
+    # A watermark needs an instant, so the exchange's clock is read as if it were UTC.
+    instant = "timestamp_seconds(bigint(ts - TIMESTAMP_NTZ '1970-01-01 00:00:00')) AS instant"
+    timed = bars.selectExpr("*", instant).withWatermark("instant", lateness).dropDuplicates([*BAR_KEY, "instant"])
+    minutes = timeframe_minutes(timeframe)
+    candles = timed.groupBy(*SERIES_KEY, F.window("instant", f"{minutes} minutes"))
+    return candles.agg(*named(start=bucket_start(minutes, "min(ts)")), *candle_aggregates()).selectExpr(
+        "symbol", f"'{timeframe}' AS timeframe", "series", "start AS ts", *OHLCV
+    )
+
+
 def append_to(warehouse: Warehouse, name: str, rows: DataFrame) -> DataStreamWriter:
     """Append a stream to the Parquet folder ``name``, exactly once by way of the file sink's log."""
     return checkpointed(rows.writeStream.format("parquet").option("path", f"{warehouse.root}/{name}"), warehouse, name)

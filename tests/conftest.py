@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone with daylight saving and a half-hour offset shows any place where exchange times get shifted.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barspark.indicators.standard import standard_indicators
+from barspark.operators.resample import resample
 from barspark.plans.manifest import coverage
 from barspark.schemas import INPUT_SCHEMAS
 from barspark.streaming import feed, live_series
@@ -52,6 +53,15 @@ def test_a_late_correction_can_lower_a_candles_high(spark, warehouse, tmp_path):
         assert values(feed.live_candles(warehouse).read(), "high", "minutes") == [(high, 2)]
 
 
+def test_closed_candles_wait_for_the_watermark_and_then_equal_the_batch_ones(spark, warehouse, tmp_path):
+    inbox, rows = Inbox(spark, tmp_path, "ohlc_bars"), bars_closing_at(range(23), step=MINUTE, timeframe="1m")
+    for part in (rows[:3] + rows[4:12], rows[2:5], rows[12:]):
+        inbox.add(part)
+        drain(live_series.append_to(warehouse, "candles", live_series.closed_candles(inbox.stream)))
+    expected = resample(frame(spark, "ohlc_bars", rows[:10]), ["symbol", "series"], "5m").drop("source_bars")
+    assert_same_rows(spark.read.parquet(f"{warehouse.root}/candles").drop("timeframe"), expected)
+
+
 def test_a_signal_is_refilled_by_an_earlier_bar_that_arrives_later_even_across_midnight(spark, warehouse, tmp_path):
     signals, bars = Inbox(spark, tmp_path, "external_signals"), Inbox(spark, tmp_path, "upstream_bars")
     fired = MONDAY.replace(hour=23, minute=55)
