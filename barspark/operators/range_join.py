@@ -69,16 +69,13 @@ def _join_months(rows: DataFrame, ranges: DataFrame, ids: Sequence[str], keys: S
     return left.hint("merge").join(right, [*cell, "_lane"]).drop("_month", "_lane")
 
 
-def clamp_ranges(ranges: DataFrame, rows: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Narrow each range to the time span of its key's rows; a null bound is open.
-
-    Ranges whose key has no rows are dropped.
-    """
-    spans = rows.groupBy(*keys).agg(*named(_first="min(ts)", _end="max(ts) + INTERVAL 1 SECOND"))
-    return ranges.join(lookup_side(spans), list(keys)).selectExpr(
-        "* EXCEPT (range_start, range_end, _first, _end)",
-        "greatest(range_start, _first) AS range_start",
-        "least(range_end, _end) AS range_end",
+def clamp_ranges(ranges: DataFrame, rows: DataFrame) -> DataFrame:
+    """Narrow each range to the time span of all the rows; a null bound is open."""
+    span = rows.selectExpr("struct(min(ts) AS first, max(ts) + INTERVAL 1 SECOND AS beyond)").scalar()
+    return ranges.withColumn("_span", span).selectExpr(
+        "* EXCEPT (range_start, range_end, _span)",
+        "greatest(range_start, _span.first) AS range_start",
+        "least(range_end, _span.beyond) AS range_end",
     )
 
 

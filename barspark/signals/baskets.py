@@ -20,10 +20,10 @@ _LEAST_RELATIVE_DEVIATION = 1e-7
 
 
 def _holding_periods(legs: DataFrame, bars: DataFrame) -> DataFrame:
-    """Return each leg that has bars as a range, with its basket's number of ``legs`` and ``first_leg``."""
+    """Return each leg as a closed range, with its basket's number of ``legs`` and ``first_leg``."""
     sizes = lookup_side(legs.groupBy("basket_id").agg(*named(legs="count(*)", first_leg="min(leg_id)")), legs.count())
     periods = legs.join(sizes, "basket_id").withColumnsRenamed({"from_ts": "range_start", "to_ts": "range_end"})
-    return checkpoint(clamp_ranges(periods, bars, CONTRACT))
+    return checkpoint(clamp_ranges(periods, bars))
 
 
 def _leg_bars(periods: DataFrame, bars: DataFrame, columns: Sequence[str]) -> DataFrame:
