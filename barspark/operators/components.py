@@ -11,17 +11,18 @@ from barspark.session import checkpoint
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each ``node`` with a ``component``: some node, the same for all that the edges ``a``-``b`` connect.
 
-    In each pass every node joins the neighbour with the least hash, or stays if that is itself. A new
-    hash per pass shrinks any graph, chains included, by a constant share, so passes are logarithmic.
+    In each pass every node joins its least neighbour, or stays if that is itself. Every other pass
+    compares nodes by a new hash, which shrinks any graph, chains included, by a constant share, so
+    passes are logarithmic. The others compare the nodes themselves, which settles a star at once if
+    its centre is its least node. If ``nodes`` already have a ``component``, the edges connect those.
     """
-    labels = nodes.selectExpr("node", "node AS component")
+    labels = nodes.selectExpr("node", "component" if "component" in nodes.columns else "node AS component")
     for seed in count():
         if edges.isEmpty():
             return labels
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (member, neighbour)")
-        leaders = checkpoint(
-            ends.groupBy("member").agg(*named(leader=f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour"))
-        )
+        least = f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour" if seed % 2 else "min(neighbour)"
+        leaders = checkpoint(ends.groupBy("member").agg(*named(leader=least)))
         edges = checkpoint(
             edges.join(leaders.toDF("a", "new_a"), "a")
             .join(leaders.toDF("b", "new_b"), "b")

@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Leave ``master`` out under ``spark-submit``."""
@@ -46,15 +48,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
+def checkpoint(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    With ``free_shuffles``, Spark gives up the shuffle files behind them at once, and not at some later
+    garbage collection. That lowers the peak disk use of a job with several large steps.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    if free_shuffles:
+        # A DataFrame takes this setting over when it is made.
+        before = spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            rows = rows.select("*")
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
     return rows.checkpoint()
 
 
-def numbered(rows: DataFrame, name: str) -> DataFrame:
+def numbered(rows: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Add a compact id; the checkpoint is what makes it the same for every reader and retry."""
-    return checkpoint(rows.selectExpr("*", f"monotonically_increasing_id() AS {name}"))
+    return checkpoint(rows.selectExpr("*", f"monotonically_increasing_id() AS {name}"), free_shuffles)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
