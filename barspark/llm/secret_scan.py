@@ -65,25 +65,24 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, keep: Sequence[
     return map_texts(docs, lambda texts: {"secrets": scanner.scan(texts)}, {"secrets": SPANS_TYPE}, keep)
 
 
-def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, marker: str = "[REDACTED]") -> DataFrame:
-    """Return ``docs`` with each secret in ``text`` replaced by ``marker``, and their number as ``n_secrets``.
+def redact_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, marker: str = "[REDACTED]", length_column: str | None = None
+) -> DataFrame:
+    """Return ``docs`` with each secret in ``text`` replaced by ``marker``, and any ``length_column`` kept true.
 
-    Overlapping secrets share a marker. Texts without secrets, null ones included, stay as they are.
+    Overlapping secrets share a marker. Rows without secrets, null texts included, stay as they are.
     """
     scanner = _scanner(tuple(rules))
 
     def redact(texts: pa.Array) -> dict[str, pa.Array]:
-        secrets = scanner.scan(texts)
-        counts = secrets.value_lengths()
-        redacted = [None] * len(texts)
-        for row in np.flatnonzero(counts):
+        secrets, redacted = scanner.scan(texts), [None] * len(texts)
+        for row in np.flatnonzero(secrets.value_lengths()):
             redacted[row] = marker.join(_between(texts[row].as_py(), secrets[row].as_py()))
-        return {"redacted": pa.array(redacted, pa.string()), "n_secrets": counts}
+        return {"redacted": pa.array(redacted, pa.string())}
 
-    outputs = {"redacted": "string", "n_secrets": "int"}
-    found = map_texts(docs.selectExpr("struct(*) AS doc", "text"), redact, outputs, ["doc"])
-    doc = found.doc.withField("text", F.coalesce("redacted", "doc.text")).withField("n_secrets", found.n_secrets)
-    return found.select(doc.alias("doc")).select("doc.*")
+    found = map_texts(docs.selectExpr("struct(*) AS doc", "text"), redact, {"redacted": "string"}, ["doc"])
+    new = {"text": found.redacted, length_column: F.length("redacted")}
+    return found.select(*(F.coalesce(new.get(name, F.lit(None)), found.doc[name]).alias(name) for name in docs.columns))
 
 
 def _between(text: str, spans: list[dict]) -> Iterator[str]:

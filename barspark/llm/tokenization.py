@@ -107,12 +107,13 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = (
 
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    added = definition.get("added_tokens", [])
     options = [
         definition.get("normalizer"),
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(token.get(name) for token in definition.get("added_tokens", []) for name in ("single_word", "lstrip", "rstrip")),
+        *(token.get(name) for token in added for name in ("single_word", "lstrip", "rstrip")),
     ]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         raise ValueError("only plain byte-level BPE is supported: no normalizer, dropout, affixes or stripping")

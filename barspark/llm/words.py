@@ -3,7 +3,6 @@
 import re
 import sys
 from collections.abc import Sequence
-from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -41,7 +40,6 @@ def characters(texts: pa.Array) -> Characters:
     return Characters(points, np.searchsorted(byte_offsets, offsets), data, byte_offsets)
 
 
-@cache
 def character_classes() -> np.ndarray:
     """Return the class of every code point, by Arrow's Unicode tables."""
     points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
