@@ -21,6 +21,12 @@ def trailing_days(run_date: datetime, days: int) -> tuple[datetime, datetime]:
     return midnight - timedelta(days=days), midnight
 
 
+def whole_months(start: datetime, end: datetime) -> tuple[datetime, datetime]:
+    """Return the shortest range of whole calendar months that covers a range."""
+    last = end - timedelta(microseconds=1)
+    return datetime(start.year, start.month, 1), datetime(last.year + last.month // 12, last.month % 12 + 1, 1)
+
+
 def timeframe_minutes(timeframe: str) -> int:
     """Return the length of a timeframe such as ``5m``, ``1h`` or ``1d``; at most one day."""
     count, unit = timeframe[:-1], timeframe[-1:]

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from barspark.functions.clock import month_number, time_literal
+from barspark.functions.clock import month_number, time_literal, whole_months
 from barspark.functions.columns import named
 from barspark.operators.lookup import lookup_side
 from barspark.plans.manifest import refresh_manifest
@@ -38,13 +38,13 @@ def as_file_rows(bars: DataFrame) -> DataFrame:
     return bars.selectExpr(*BAR_COLUMNS, "row_id" if "row_id" in bars.columns else "bigint(NULL) AS row_id")
 
 
-def replace_months(table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
+def replace_months(table: Table, rows: DataFrame, keys: DataFrame | None = None, by_series: bool = False) -> None:
     """Replace each series' months that ``rows`` has bars in, whole; other series and months stay.
 
     ``keys`` may supply the rows' bar keys when those are cheaper to get than the rows.
     """
     keys = rows if keys is None else keys
-    table.rewrite(table.months_of(keys), lambda stored: _outside_months_of(stored, keys).unionByName(rows))
+    table.rewrite(table.months_of(keys), lambda stored: _outside_months_of(stored, keys).unionByName(rows), by_series)
 
 
 def store_months(warehouse: Warehouse, bars: DataFrame) -> None:
@@ -54,10 +54,15 @@ def store_months(warehouse: Warehouse, bars: DataFrame) -> None:
 
 
 def import_csv(warehouse: Warehouse, lines: DataFrame, timeframe: str = DEFAULT_TIMEFRAME) -> int:
-    """Recreate the imported-bars table from minute CSV lines, and return its number of bars."""
+    """Recreate the imported-bars table from minute CSV lines, and return its number of bars.
+
+    Bad lines are set aside, and so are candles whose total volume does not fit in 64 bits.
+    """
     parsed = csv_lines.parse_lines(lines)
     warehouse.rejects("csv_lines").overwrite(parsed.where(csv_lines.BAD).select(*lines.columns))
-    warehouse.imported_bars.overwrite(csv_lines.resampled_bars(csv_lines.minute_bars(parsed), timeframe))
+    candles = checkpoint(csv_lines.resampled_bars(csv_lines.minute_bars(parsed), timeframe))
+    warehouse.rejects("csv_candles").overwrite(candles.where("volume IS NULL"))
+    warehouse.imported_bars.overwrite(candles.where("volume IS NOT NULL"))
     imported = warehouse.imported_bars.read().count()
     log.info("imported %d %s bars", imported, timeframe)
     return imported
@@ -66,19 +71,27 @@ def import_csv(warehouse: Warehouse, lines: DataFrame, timeframe: str = DEFAULT_
 def export_bars(
     warehouse: Warehouse,
     feed: DataFrame,
-    end: datetime,
+    run_date: datetime,
     start: datetime | None = None,
-    days_back: int = MAX_RANGE_DAYS,
+    end: datetime | None = None,
+    days_back: int | None = None,
     symbols: Sequence[str] | None = None,
     timeframe: str = DEFAULT_TIMEFRAME,
 ) -> None:
-    """Export the feed's current bars from ``start``, or ``days_back`` days, up to ``end`` to the monthly store.
+    """Export the feed's current bars to the monthly store, by default those of the five years up to the run date.
 
-    A series' month is replaced whole, so start a short range on the first of a month.
+    A series' month is replaced whole. So a range that the caller chooses, from ``start`` or
+    ``days_back`` days up to ``end``, is widened to whole months, though not beyond the run date.
     """
-    start = start or end - timedelta(days=days_back)
-    store_months(warehouse, upstream.bounded(upstream.current_bars(feed), timeframe, start, end, symbols))
-    log.info("exported %s bars from %s to %s", timeframe, start, end)
+    last = end or run_date
+    first = start or last - timedelta(days=MAX_RANGE_DAYS if days_back is None else days_back)
+    upstream.require_bounded(first, last)
+    if (start, end, days_back) != (None, None, None):
+        first, month_end = whole_months(first, last)
+        last = min(month_end, max(last, run_date))
+    bars = upstream.bounded(upstream.current_bars(feed), timeframe, first, last, symbols, (last - first).days + 1)
+    store_months(warehouse, bars)
+    log.info("exported %s bars from %s to %s", timeframe, first, last)
 
 
 def fill_missing_months(warehouse: Warehouse, feed: DataFrame) -> None:

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from barspark.functions.clock import month_of
 
+SYMBOL_FOLDER = "symbol_dir"
+
 BY_MONTH = ("timeframe_dir", "month")
-BY_SYMBOL_AND_MONTH = ("symbol_dir", *BY_MONTH)
+BY_SYMBOL_AND_MONTH = (*BY_MONTH, SYMBOL_FOLDER)
 BY_MONTH_AND_DAY = (*BY_MONTH, "day")
 BY_DAY = ("day",)
 BY_BATCH = ("batch",)
@@ -14,17 +16,22 @@ _BUCKET = "symbol_bucket_of_"
 
 
 def with_symbol_buckets(layout: Sequence[str], buckets: int) -> Sequence[str]:
-    """Divide a layout's folders among hashed groups of symbols, unless it already has a folder per symbol."""
-    return layout if buckets == 1 or "symbol_dir" in layout else (f"{_BUCKET}{buckets}", *layout)
+    """Divide a layout's folders among hashed groups of symbols."""
+    return layout if buckets == 1 else (f"{_BUCKET}{buckets}", *layout)
+
+
+def instrument_levels(columns: Sequence[str]) -> list[str]:
+    """Return those of the columns that are folder levels which follow from a row's symbol and timeframe."""
+    return [name for name in columns if name in (SYMBOL_FOLDER, "timeframe_dir") or name.startswith(_BUCKET)]
 
 
-def folder_of(level: str, symbol: str = "symbol", timeframe: str = "timeframe") -> str:
-    """The name of a row's folder at one level, or of the folder for the given SQL ``symbol`` or ``timeframe``."""
+def folder_of(level: str) -> str:
+    """The name of a row's folder at one level."""
     if level.startswith(_BUCKET):
-        return f"string(crc32(binary({symbol})) % {level.removeprefix(_BUCKET)})"
+        return f"string(crc32(binary(symbol)) % {level.removeprefix(_BUCKET)})"
     return {
-        "symbol_dir": _plain_name(symbol),
-        "timeframe_dir": f"IF({timeframe} IN ('1m', '5m', '15m', '1h'), {timeframe}, {_plain_name(timeframe)})",
+        SYMBOL_FOLDER: _plain_name("symbol"),
+        "timeframe_dir": f"IF(timeframe IN ('1m', '5m', '15m', '1h'), timeframe, {_plain_name('timeframe')})",
         "month": month_of(),
         "day": "string(date(ts))",
         "batch": "string(batch_id)",

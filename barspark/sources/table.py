@@ -8,7 +8,8 @@ it overwrites. So each change is an ordinary partitioned write to a new folder::
 
 A version is a small file that says which writes hold each partition, and publishing it is the
 commit. Readers see the old table or the new one, and a DataFrame keeps the version it was opened
-on. Nothing is ever deleted here. A table has one writer at a time.
+on. Folders per symbol lie inside a partition and are left to Spark, so nothing here grows with the
+number of symbols. Nothing is ever deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,20 +18,16 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barspark.functions.clock import within
-from barspark.functions.columns import ddl, text_literal
+from barspark.functions.columns import ddl
 from barspark.operators.merge import upsert
 from barspark.schemas import require_columns
 from barspark.session import shuffle_partitions
 from barspark.sources.files import Files
-from barspark.sources.layouts import folder_of
+from barspark.sources.layouts import SYMBOL_FOLDER, folder_of
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -42,25 +39,24 @@ _FORMAT_OPTIONS = {
 class Version:
     """One state of a table. A partition is named by its folder values, such as ``5m/2025-06``.
 
-    ``partitions`` lists the writes that hold each partition, and ``written`` how many partitions each write made.
-    For a table that mirrors another, ``derived_from`` is the version of the other that it reflects, or else 0.
+    ``partitions`` lists the writes that hold each partition. For a table that mirrors another,
+    ``derived_from`` is the version of the other that it reflects, or else 0.
     """
 
     number: int
     schema: str | None
     folders: Sequence[str]
     partitions: Mapping[str, list[str]] = field(default_factory=dict)
-    written: Mapping[str, int] = field(default_factory=dict)
     derived_from: int = 0
 
     @property
-    def live_writes(self) -> set[str]:
-        return {write for writes in self.partitions.values() for write in writes}
+    def levels(self) -> list[str]:
+        """The folder levels that name a partition."""
+        return [level for level in self.folders if level != SYMBOL_FOLDER]
 
     def with_write(self, write: str, partitions: Collection[str]) -> Version:
         added = {name: [*self.partitions.get(name, []), write] for name in partitions}
-        written = {**{earlier: self.written[earlier] for earlier in self.live_writes}, write: len(partitions)}
-        return replace(self, partitions={**self.partitions, **added}, written=written)
+        return replace(self, partitions={**self.partitions, **added})
 
     def without(self, partitions: Collection[str]) -> Version:
         kept = {name: writes for name, writes in self.partitions.items() if name not in partitions}
@@ -72,9 +68,12 @@ class Version:
     def in_months(self, wanted: Callable[[str], bool]) -> set[str]:
         return {name for name in self.partitions if wanted(self.month(name))}
 
-    def months_changed_since(self, earlier: Version) -> set[str]:
+    def changed_since(self, earlier: Version) -> set[str]:
         now, then = self.partitions, earlier.partitions
-        return {self.month(name) for name in {*now, *then} if now.get(name) != then.get(name)}
+        return {name for name in {*now, *then} if now.get(name) != then.get(name)}
+
+    def months_changed_since(self, earlier: Version) -> set[str]:
+        return set(map(self.month, self.changed_since(earlier)))
 
 
 class Table:
@@ -96,8 +95,6 @@ class Table:
         self._unwritten = Version(0, schema, folders)
         self._format = file_format
         self._files = Files(spark, path)
-        # A write never changes, so its file listing can be reused.
-        self._open = lru_cache(maxsize=2)(self._load)
 
     def version(self, number: int | None = None) -> Version:
         """Return the current or an earlier version; number 0 is the table before it was created."""
@@ -115,38 +112,29 @@ class Table:
             self._commit(current)
         return current.number == 0
 
-    def read(self, partitions: Collection[str] | None = None, with_month: bool = False) -> DataFrame:
-        """Return the table's rows, or those in the given partitions."""
-        current = self.version()
-        hidden = [name for name in current.folders if not (with_month and name == "month")]
-        return self._scan(current, partitions).drop(*hidden)
-
-    def read_range(
-        self, start: datetime, end: datetime, symbols: Sequence[str] | None = None, timeframe: str | None = None
+    def read(
+        self, partitions: Collection[str] | None = None, with_month: bool = False, version: Version | None = None
     ) -> DataFrame:
-        """Return the rows with ``start <= ts < end`` of a monthly table, opening only the folders that matter."""
-        current, first, last = self.version(), start.isoformat()[:7], end.isoformat()[:7]
-        rows = self._scan(current, current.in_months(lambda month: first <= month <= last))
-        for column, wanted in {"symbol": symbols, "timeframe": timeframe and [timeframe]}.items():
-            if wanted is None:
-                continue
-            rows = rows.where(F.col(column).isin(list(wanted)))
-            for level in (level for level in current.folders if wanted and level.startswith(column)):
-                folders = [folder_of(level, **{column: text_literal(value)}) for value in wanted]
-                rows = rows.where(f"{level} IN ({', '.join(folders)})")
-        return rows.where(within(start, end)).drop(*current.folders)
+        """Return the table's rows, or those in the given partitions, as they are now or were in ``version``."""
+        version = version or self.version()
+        hidden = [name for name in version.folders if not (with_month and name == "month")]
+        return self._scan(version, partitions).drop(*hidden)
+
+    def read_with_folders(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, with the folder columns, by which ``Ranges.rows_for`` lets Spark skip folders."""
+        return self._scan(self.version(), partitions)
 
     def folders_of(self, rows: DataFrame, up_to: str) -> set[str]:
         """Return the names of the folders, down to the level ``up_to``, that ``rows`` belong in."""
-        folders = self.version().folders
-        name = _joined([folder_of(level) for level in folders[: folders.index(up_to) + 1]])
-        return {row[0] for row in rows.selectExpr(name).distinct().collect()}
+        levels = self.version().levels
+        folders = ", ".join(folder_of(level) for level in levels[: levels.index(up_to) + 1])
+        return {row[0] for row in rows.selectExpr(f"concat_ws('/', {folders})").distinct().collect()}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Return the existing partitions that ``rows`` belong in."""
         current = self.version()
         existing = set(current.partitions)
-        return existing & self.folders_of(rows, current.folders[-1]) if existing and current.folders else existing
+        return existing & self.folders_of(rows, current.levels[-1]) if existing and current.levels else existing
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """Like ``partitions_of``, but with all of a month's partitions if the table is laid out by day."""
@@ -164,10 +152,15 @@ class Table:
         """Add rows whose keys the table does not have."""
         self._write(self.version(), rows)
 
-    def rewrite(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Take the rows of the partitions out, and put ``change(those rows)`` in."""
+    def rewrite(
+        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], by_series: bool = False
+    ) -> None:
+        """Take the rows of the partitions out, and put ``change(those rows)`` in.
+
+        ``by_series`` says that tasks already hold those by series, so that folders per symbol need no shuffle.
+        """
         current = self.version()
-        self._write(current.without(partitions), change(self._scan(current, partitions).drop(*current.folders)))
+        self._write(current.without(partitions), change(self.read(partitions, version=current)), by_series)
 
     def upsert(self, batch: DataFrame, keys: DataFrame | None = None) -> None:
         """Insert or update the batch's rows, setting the columns that it has and leaving the others.
@@ -177,93 +170,60 @@ class Table:
         touched = self.partitions_of(batch if keys is None else keys)
         self.rewrite(touched, lambda stored: upsert(stored, batch, self.key))
 
-    def compact(self, partitions: Collection[str] | None = None) -> None:
-        """Rewrite partitions, by default those that were appended to, into files that each hold one key range."""
-        current = self.version()
-        if partitions is None:
-            partitions = {name for name, writes in current.partitions.items() if len(writes) > 1}
-        if partitions:
-            self._write(current.without(partitions), self.read(partitions), by_range=True)
-
     def clear(self) -> None:
         self._commit(replace(self.version(), partitions={}))
 
-    def unused_folders(self) -> list[str]:
-        """List the folders that the current version does not read. They may be removed while no job is running."""
-        current, unused = self.version(), []
-        for top in self._files.find(".", "write=*"):
-            write = top.removeprefix("write=")
-            if write in current.live_writes:
-                made = self._partitions_made(write, current.folders).items()
-                unused += [f"{top}/{folder}" for name, folder in made if write not in current.partitions.get(name, ())]
-            else:
-                unused.append(top)
-        return [f"{self.path}/{folder}" for folder in unused]
-
-    def _partitions_made(self, write: str, folders: Sequence[str]) -> dict[str, str]:
-        """Map the name of each partition that a write made to its folder within that write."""
-        found = self._files.find(f"write={write}", "/".join(f"{level}=*" for level in folders)) if folders else [""]
-        return {"/".join(level.partition("=")[2] for level in folder.split("/")): folder for folder in found}
-
     def _scan(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
         """Return the rows of a version together with its folder columns."""
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = ", ".join([version.schema, *(f"{name} STRING" for name in version.folders)])
-        chosen = [name for name in version.partitions if partitions is None or name in partitions]
-        places = [(write, name) for name in chosen for write in version.partitions[name]]
-        if not places:
+        paths = [
+            "/".join([self.path, f"write={write}", *map("=".join, zip(version.levels, name.split("/")))])
+            for name, writes in version.partitions.items()
+            if partitions is None or name in partitions
+            for write in writes
+        ]
+        if not paths:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
-
-        writes = frozenset(write for write, _ in places)
-        rows = self._open(schema, writes)
-        if len(places) < sum(version.written[write] for write in writes):
-            listed = ", ".join(f"'{write}/{name}'" for write, name in places)
-            rows = rows.where(f"{_joined(['write', *version.folders])} IN ({listed})")
-        return rows.drop("write")
-
-    def _load(self, schema: str, writes: frozenset[str]) -> DataFrame:
         reader = self.spark.read.format(self._format).schema(f"{schema}, write STRING")
-        folders = [f"{self.path}/write={write}" for write in sorted(writes)]
-        return reader.options(basePath=self.path, **_FORMAT_OPTIONS[self._format]).load(folders)
+        return reader.options(basePath=self.path, **_FORMAT_OPTIONS[self._format]).load(paths).drop("write")
 
-    def _arranged(self, rows: DataFrame, folders: Sequence[str], by_range: bool) -> DataFrame:
+    def _arranged(self, rows: DataFrame, folders: Sequence[str], by_series: bool) -> DataFrame:
         """Spread and sort keyed rows so that a folder gets few files, but a large one more than one task."""
         if not self.key:
             return rows
-        if by_range:
-            rows = rows.repartitionByRange(*folders, *self.key)
-        elif "symbol_dir" in folders:
+        if SYMBOL_FOLDER not in folders:
+            rows = rows.hint("rebalance", *folders) if folders else rows
+        elif not by_series:
             # With so many folders, opening files is the cost; a fixed task count keeps that parallel.
             series_month = [*folders, *(name for name in self.key if name != "ts")]
             rows = rows.repartition(shuffle_partitions(self.spark), *series_month)
-        elif folders:
-            rows = rows.hint("rebalance", *folders)
         return rows.sortWithinPartitions(*folders, *self.key)
 
-    def _write(self, base: Version, rows: DataFrame, by_range: bool = False, derived_from: int = 0) -> None:
+    def _write(self, base: Version, rows: DataFrame, by_series: bool = False, derived_from: int = 0) -> None:
         """Write ``rows`` to a new folder, and commit them on top of the partitions that ``base`` still lists."""
         schema = self._unwritten.schema or ddl(dict(rows.dtypes))
         fields = StructType.fromDDL(schema)
         require_columns(rows, fields.names, f"the input for {self.path}")
         rows = rows.to(fields).selectExpr("*", *(f"{folder_of(name)} AS {name}" for name in base.folders))
-        rows = self._arranged(rows, base.folders, by_range)
+        rows = self._arranged(rows, base.folders, by_series)
 
         write = f"v{base.number + 1}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
         writer.partitionBy(*base.folders).save(f"{self.path}/write={write}")
-        written = base.with_write(write, self._partitions_made(write, base.folders))
+        written = base.with_write(write, self._partitions_made(write, base.levels))
         self._commit(replace(written, schema=schema), derived_from)
 
+    def _partitions_made(self, write: str, levels: Sequence[str]) -> list[str]:
+        found = self._files.find(f"write={write}", "/".join(f"{level}=*" for level in levels)) if levels else [""]
+        return ["/".join(level.partition("=")[2] for level in folder.split("/")) for folder in found]
+
     def _commit(self, changed: Version, derived_from: int = 0) -> None:
         """Publish the successor of the version that ``changed`` was derived from."""
         successor = replace(changed, number=changed.number + 1, derived_from=derived_from)
         self._files.publish_text(_version_file(successor.number), json.dumps(asdict(successor)))
 
 
-def _joined(folders: Sequence[str]) -> str:
-    return f"concat_ws('/', {', '.join(folders)})"
-
-
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"

@@ -8,13 +8,10 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from barspark.schemas import BAR_FIELDS, BAR_KEY, INDICATOR_FIELDS, INDICATOR_KEY, INPUT_SCHEMAS
-from barspark.session import scratch_path, shuffle_partitions
+from barspark.session import scratch_path
 from barspark.sources.layouts import BY_MONTH, with_symbol_buckets
 from barspark.sources.table import Table
 
-# With five years of data, this makes a month of one bucket a few tasks large.
-_TASKS_PER_BUCKET = 200
-
 # row_id is the feed row that a bar came from, and null for bars from elsewhere.
 _BAR_FILES = f"{BAR_FIELDS}, row_id BIGINT"
 _INDICATOR_FILES = f"{_BAR_FILES}, {INDICATOR_FIELDS}, month_end_state STRING"
@@ -22,10 +19,7 @@ _EXTENSIONS = (
     "symbol STRING, timeframe STRING, ts TIMESTAMP_NTZ, payload STRING, update_ids ARRAY<BIGINT>, "
     "updated_at TIMESTAMP_NTZ"
 )
-_MANIFEST = (
-    "symbol STRING, timeframe STRING, months ARRAY<STRING>, min_ts STRING, max_ts STRING, bars BIGINT, "
-    "by_month ARRAY<STRUCT<month STRING, min_ts STRING, max_ts STRING, bars BIGINT>>"
-)
+_MANIFEST = "symbol STRING, timeframe STRING, ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, bars BIGINT"
 _CATALOG = (
     "slug STRING, display_name STRING, category STRING, indicator_type STRING, description STRING, "
     "default_params STRING, precompute BOOLEAN, implementation_status STRING, sort_order BIGINT"
@@ -42,18 +36,20 @@ class Warehouse:
     ``layout`` gives the folders of the monthly bar and indicator files when they are first written:
 
     * ``BY_MONTH`` has timeframe and month, with the files sorted by symbol. It suits any number of symbols.
-    * ``BY_SYMBOL_AND_MONTH`` adds a folder per symbol, for handing out files of up to some thousands of them.
+    * ``BY_SYMBOL_AND_MONTH`` adds a folder per symbol to each month, for handing out files by symbol.
     * ``BY_MONTH_AND_DAY`` adds a folder per day, so that a live feed rewrites days instead of months.
 
     New tables keyed by symbol are further divided into ``symbol_buckets``, so that a change to a few
-    symbols rewrites only their share of a month. By default their number follows the session's scale.
+    symbols rewrites only their share of a month. Choose about one per gigabyte of a month's bars.
+    A table keeps the layout and buckets that it was created with.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, layout: Sequence[str] = BY_MONTH, symbol_buckets: int | None = None
+        self, spark: SparkSession, root: str, layout: Sequence[str] = BY_MONTH, symbol_buckets: int = 1
     ) -> None:
-        self.spark, self.root, self._layout = spark, root, layout
-        self._buckets = symbol_buckets or max(1, shuffle_partitions(spark) // _TASKS_PER_BUCKET)
+        if symbol_buckets < 1:
+            raise ValueError("there must be at least one symbol bucket")
+        self.spark, self.root, self._layout, self._buckets = spark, root, layout, symbol_buckets
 
     @classmethod
     def scratch(cls, spark: SparkSession, layout: Sequence[str] = BY_MONTH) -> Warehouse:
@@ -112,8 +108,9 @@ class Warehouse:
 
     @cached_property
     def manifest(self) -> Table:
-        """What the monthly bar store covers, as JSON lines."""
-        return self.table("manifest", ["symbol", "timeframe"], _MANIFEST, file_format="json")
+        """What each partition of the monthly bar store holds of each symbol, as JSON lines in the same folders."""
+        levels = self.bar_files.version().levels
+        return Table(self.spark, f"{self.root}/manifest", INDICATOR_KEY, _MANIFEST, levels, "json")
 
     @cached_property
     def catalog(self) -> Table:
