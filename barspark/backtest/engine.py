@@ -18,7 +18,8 @@ from barspark.backtest.rules import (
 )
 from barspark.backtest.signals import RANGE, run_days, signal_days
 from barspark.operators.timeline import Timeline
-from barspark.session import numbered
+
+RUN = ["run_key"]
 
 
 @dataclass(frozen=True)
@@ -33,14 +34,22 @@ class Backtest:
 
 def trade(bars: DataFrame, runs: DataFrame, ids: Sequence[str], strategy: Strategy | None = None) -> Timeline:
     """Return the ledger of following each run's entry rules, by default long with a 1% stop and a 2% target."""
-    return ledger(signal_days(bars, runs, ids), strategy or follow_signal())
+    strategy = strategy or follow_signal()
+    return ledger(signal_days(bars, runs, ids, also=strategy.limits.columns), strategy)
+
+
+def distinct_runs(runs: DataFrame, more_terms: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Give runs with equal terms the same ``run_key``, a digest of those. Return the runs with it, and one of each."""
+    terms = [*RANGE, "entry_rules", *more_terms]
+    as_text = f"to_json(struct({', '.join(terms)}), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
+    keyed = runs.selectExpr("*", f"unhex(sha2({as_text}, 224)) AS run_key")
+    return keyed, keyed.select(*RUN, *terms).distinct()
 
 
 def trade_once_each(bars: DataFrame, runs: DataFrame, strategy: Strategy | None = None) -> tuple[DataFrame, Timeline]:
-    """Like ``trade``, but runs with equal terms share a ``run_no``. Returns the runs with it, and the ledger by it."""
-    terms = [*RANGE, "entry_rules"]
-    distinct = numbered(runs.select(*terms).distinct(), "run_no")
-    return runs.join(distinct.hint("merge"), terms, "left"), trade(bars, distinct, ["run_no"], strategy)
+    """Like ``trade`` for the ``distinct_runs``. Returns the runs with their ``run_key``, and the ledger by it."""
+    runs, distinct = distinct_runs(runs)
+    return runs, trade(bars, distinct, RUN, strategy)
 
 
 def summarize(bars: DataFrame, runs: DataFrame, strategy: Strategy | None = None) -> DataFrame:
@@ -53,16 +62,19 @@ def mark_to_market(
     bars: DataFrame, runs: DataFrame, ids: Sequence[str], strategy: Strategy | None = None
 ) -> Timeline:
     """Like ``trade``, in detail and with the growth of the runs' ``initial_capital``."""
-    capital = ["initial_capital"]
-    days = signal_days(bars, runs, ids, capital)
-    return results.with_growth(ledger(days, strategy or follow_signal(), detailed=True, keep=capital))
+    capital, strategy = ["initial_capital"], strategy or follow_signal()
+    days = signal_days(bars, runs, ids, capital, strategy.limits.columns)
+    return results.with_growth(ledger(days, strategy, detailed=True, keep=capital))
 
 
 def backtest(bars: DataFrame, runs: DataFrame, ids: Sequence[str], strategy: Strategy | None = None) -> Backtest:
-    """Follow the runs once, and return their summaries, trades and equity curves."""
-    marked = mark_to_market(bars, runs, ids, strategy).checkpointed()
-    curves = results.equity(marked), results.equity_points(marked)
-    return Backtest(results.summary(runs, marked), results.trades(marked), *curves)
+    """Follow each of the distinct runs once, and return all runs' summaries, trades and equity curves."""
+    runs, distinct = distinct_runs(runs, ["initial_capital"])
+    marked = mark_to_market(bars, distinct, RUN, strategy).checkpointed()
+    owners = runs.select(*ids, *RUN).hint("merge")
+    by_id = marked.branch(lambda rows: rows.join(owners, RUN), ids)
+    trades = owners.join(results.trades(marked), RUN).drop(*RUN)
+    return Backtest(results.summary(runs, marked), trades, results.equity(by_id), results.equity_points(by_id))
 
 
 def trade_as_declared(
@@ -85,8 +97,10 @@ def trade_as_declared(
             f"{bind_all('exit_rules')} AS exit_rules",
         )
     )
-    days = run_days(bars, bound, ids, crossings=True).add(
+    strategy = replace(follow_signal(LONG, limits), leave={LONG: {"exit_rule": "told_to_leave"}})
+    rules, also = ["flatten(cases)", "exit_rules"], ["close", *strategy.limits.columns]
+    days = run_days(bars, bound, ids, rules, also, crossings=True).add(
         signal=combined("cases", "rules", all_hold("rules", crossings=True), "a OR b", "false"),
         told_to_leave=any_holds("exit_rules", crossings=True),
     )
-    return ledger(days, replace(follow_signal(LONG, limits), leave={LONG: {"exit_rule": "told_to_leave"}}))
+    return ledger(days, strategy)

@@ -95,7 +95,7 @@ def formula_signals(bars: DataFrame, requests: DataFrame) -> DataFrame:
     stated = requests.where("formula IS NOT NULL").select("request_id", *RANGE, "formula")
     checked = checkpoint(stated.withColumn("valid", F.arrow_udf(_are_valid, "boolean")("formula")))
 
-    days = run_days(bars, checked.where("valid"), ["request_id"])
+    days = run_days(bars, checked.where("valid"), ["request_id"], also=OPERANDS)
     unpacked = f"inline(arrays_zip(times, {', '.join(OPERANDS)})) AS (ts, {', '.join(OPERANDS)})"
     value = F.arrow_udf(_values, "double")("formula", *OPERANDS)
     positive = f"FILTER (WHERE value >= {TOLERANCE})"

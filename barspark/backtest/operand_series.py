@@ -1,5 +1,7 @@
 """Supplies the indicator series that requests name, over the bars of their own range only."""
 
+from itertools import chain
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -7,12 +9,10 @@ from barspark.backtest.engine import summarize
 from barspark.backtest.rules import operands_of, or_default
 from barspark.backtest.signals import RANGE
 from barspark.functions.columns import named
-from barspark.functions.recurrences import span_alpha, trailing, weighted_mean
-from barspark.indicators.registry import CUSTOM_PERIOD
-from barspark.indicators.standard import HIGH_LOW_CLOSE, STANDARD_KERNEL, relative_strength, standard_step, true_range
+from barspark.indicators.operands import CUSTOM_PERIOD, PERIOD_PARAMETERS, resolve, values_of
+from barspark.indicators.standard import HIGH_LOW_CLOSE, STANDARD_KERNEL
 from barspark.operators.kernels import ROWS, Columns, Kernel, concatenate
-from barspark.operators.lookup import lookup_side
-from barspark.operators.range_join import join_ranges
+from barspark.operators.range_join import Ranges, pack_days
 from barspark.operators.timeline import Timeline
 from barspark.schemas import INDICATOR_KEY, PRICES, STANDARD_INDICATORS
 from barspark.session import checkpoint
@@ -21,26 +21,13 @@ _REQUEST = ["request_id"]
 _INSTRUMENT = ["symbol", "timeframe"]
 
 
-def _operand(name: str, bars: Columns, state: dict) -> np.ndarray:
-    match name.split("_"):
-        case ["ema", span]:
-            return weighted_mean(bars["close"], span_alpha(int(span)), state, name)
-        case ["sma", window]:
-            return trailing(bars["close"], int(window), state, name).mean(axis=1)
-        case ["rsi", period]:
-            return relative_strength(bars["close"], int(period), state)
-        case ["atr", period]:
-            return weighted_mean(true_range(bars, state), 1 / int(period), state, name)
-    return standard_step(bars, state)[name]
-
-
 def _operands_step(bars: Columns, state: dict) -> Columns:
     """Report every bar once for each of the request's operands."""
     names, count = bars["names"][0].split(","), len(bars["close"])
     return {
         ROWS: np.tile(np.arange(count), len(names)),
         "operand": np.repeat(np.array(names, dtype=object), count),
-        "indicator_value": concatenate([_operand(name, bars, state.setdefault(name, {})) for name in names]),
+        "indicator_value": concatenate(values_of([resolve(name) for name in names], bars, state)),
     }
 
 
@@ -48,7 +35,7 @@ def _computed(series: Timeline, requests: DataFrame) -> Timeline:
     """Compute each request's ``operands``; its bars are shuffled once, however many those are."""
     ranges = requests.where("size(operands) > 0").selectExpr(*_REQUEST, *RANGE, "array_join(operands, ',') AS names")
     kernel = Kernel(_operands_step, ["names", *HIGH_LOW_CLOSE], {"operand": "string", "indicator_value": "double"})
-    return series.branch(join_ranges(series.rows, ranges, _REQUEST), _REQUEST).fold(kernel)
+    return series.branch(Ranges(ranges, _REQUEST).join, _REQUEST).fold(kernel)
 
 
 def _looked_up(series: Timeline, stored: DataFrame, requests: DataFrame) -> DataFrame:
@@ -57,19 +44,22 @@ def _looked_up(series: Timeline, stored: DataFrame, requests: DataFrame) -> Data
     Values are carried over holes once per series, together with their time; a request then only has
     to ignore those from before its range.
     """
-    wanted = lookup_side(requests.select(*series.keys).distinct(), at_most=requests.count())
-    asked = series.rows.join(wanted, list(series.keys), "left_semi")
+    ranges = Ranges(requests, _REQUEST)
+
+    def with_stored(bars: DataFrame) -> DataFrame:
+        return ranges.rows_for(bars, with_history=False).join(stored, INDICATOR_KEY, "left")
+
     carried = {name: ("last", f"IF({name} IS NULL, NULL, struct(ts, {name} AS value))") for name in STANDARD_INDICATORS}
-    line = series.branch(asked.join(stored, INDICATOR_KEY, "left"), series.keys).only(*PRICES, *carried)
+    line = series.branch(with_stored, series.keys).only(*PRICES, *carried)
     in_range = [f"IF({name}.ts >= range_start, {name}.value, 0D) AS {name}" for name in carried]
-    pairs = join_ranges(line.running(**carried).rows, requests, _REQUEST)
+    pairs = ranges.join(line.running(**carried).rows)
     return pairs.selectExpr(*requests.columns, "ts", *PRICES, *in_range)
 
 
 def _by_coverage(stored: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the requests into those whose range ``stored`` has a row in, and the others."""
     requests = checkpoint(requests)
-    hits = join_ranges(stored.select(*INDICATOR_KEY), requests.where("series = 'spot'"), _REQUEST, _INSTRUMENT)
+    hits = Ranges(requests.where("series = 'spot'"), _REQUEST, _INSTRUMENT).join_days(pack_days(stored, _INSTRUMENT))
     marked = checkpoint(requests.join(hits.selectExpr(*_REQUEST, "true AS covered").distinct(), _REQUEST, "left"))
     return marked.where("covered"), marked.where("covered IS NULL")
 
@@ -81,7 +71,7 @@ def on_demand_indicators(bars: DataFrame, validated: DataFrame) -> DataFrame:
     """
     custom = rf"filter(unknown_operands, name -> name RLIKE r'\A{CUSTOM_PERIOD}\z')"
     requests = checkpoint(validated.select(*_REQUEST, *RANGE, *named(operands=custom)))
-    parameter = "CASE left(operand, 3) WHEN 'ema' THEN 'span' WHEN 'sma' THEN 'window' ELSE 'period' END"
+    parameter = f"map{tuple(chain(*PERIOD_PARAMETERS.items()))}[left(operand, 3)]"
     parameters = f"""concat('{{"', {parameter}, '": ', substring(operand, 5), '}}')"""
     return _computed(Timeline.of(bars), requests).rows.selectExpr(
         *_REQUEST, "operand", "ts", f"left(md5({parameters}), 12) AS param_id", "indicator_value"
@@ -113,7 +103,7 @@ def summarize_on_resolved(bars: DataFrame, stored: DataFrame, accepted: DataFram
     """
     covered, uncovered = _by_coverage(stored, accepted.select(*_REQUEST, *RANGE))
     series, keep = Timeline.of(bars), [*_INSTRUMENT, *PRICES]
-    computed = series.branch(join_ranges(series.rows, uncovered, _REQUEST), _REQUEST).fold(STANDARD_KERNEL, keep)
+    computed = series.branch(Ranges(uncovered, _REQUEST).join, _REQUEST).fold(STANDARD_KERNEL, keep)
 
     own_series = "string(request_id) AS series"
     columns = [own_series, "ts", *keep, *STANDARD_INDICATORS]

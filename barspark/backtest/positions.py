@@ -39,12 +39,20 @@ _STOP, _TARGET = 1, 2
 
 @dataclass(frozen=True)
 class Limits:
-    """Stop and target as multiples of the entry bar's ``unit`` column, or in points, to be passed by ``margin``."""
+    """Stop and target as multiples of the entry bar's ``unit`` column, or in points, to be passed by ``margin``.
+
+    The target may have a unit of its own. Where a unit is infinite, there is no such limit.
+    """
 
     stop: float
     target: float
     unit: str | None = None
     margin: float = 0.0
+    target_unit: str | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        return [name for name in (self.unit, self.target_unit) if name]
 
 
 def percent_limits(stop_pct: float = 1.0, target_pct: float = 2.0) -> Limits:
@@ -124,7 +132,7 @@ def position_kernel(strategy: Strategy, detailed: bool = False, listing: Sequenc
     }
     if detailed:
         outputs |= packed({"times": "timestamp_ntz", **doubles("worths", "peaks", *listing)})
-    inputs = dict.fromkeys(["times", "close", strategy.limits.unit or "close", *strategy.flags, *listing])
+    inputs = dict.fromkeys(["times", "close", *strategy.limits.columns, *strategy.flags, *listing])
     return Kernel(partial(_ledger_step, strategy, detailed), list(inputs), outputs)
 
 
@@ -146,9 +154,10 @@ def _offers(strategy: Strategy, bars: Columns, state: dict) -> _Offers:
     side = sum(side * bars[flag] for side, flag in strategy.enter.items()) * (close > 0)
     if "open_position" not in state:
         side[0] = 0
-    reach = side * (bars[limits.unit] if limits.unit else 1)
+    unit = bars[limits.unit] if limits.unit else 1
+    target_unit = bars[limits.target_unit] if limits.target_unit else unit
     micros = bars["times"].astype("datetime64[us]").view(np.int64)
-    own = side, micros, close, close - limits.stop * reach, close + limits.target * reach
+    own = side, micros, close, close - limits.stop * side * unit, close + limits.target * side * target_unit
     carried = state.get("open_position") or (0, 0, 1.0, 1.0, 1.0)
     return _Offers(*(np.concatenate([[first], rest]) for first, rest in zip(carried, own)))
 

@@ -5,20 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barspark.backtest import builder, engine, entry_counts, formulas, grids, jobs, operand_series, results, signals
+from barspark.backtest.jobs import REQUEST, SUMMARY
 from barspark.backtest.positions import SHORT, follow_signal, hold_to_limits, ledger, volatility_limits
+from barspark.backtest.refresh import refresh_results
 from barspark.backtest.requests import ACCEPTED, NO_RANGE, validate, with_range
 from barspark.backtest.rules import BENCHMARK_RULES
+from barspark.backtest.tiers import run_tiered_backtests
+from barspark.plans.bar_store import as_file_rows, export_bars
 from barspark.plans.indicator_store import precompute_indicators
+from barspark.plans.reads import feed_then_csv
 from barspark.schemas import SERIES_KEY
-from barspark.session import checkpoint
 from barspark.settings import DEFAULT_CAPITAL, RUN_DATE
 from barspark.sources import csv_lines
 from barspark.sources.inputs import read_bars, read_input
 from barspark.sources.warehouse import Warehouse
 
-_REQUEST = ["request_id"]
-_SUMMARY = [*_REQUEST, "symbol", "timeframe", "bars", *results.MEASURES]
-
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "backtest_requests")
@@ -28,6 +29,12 @@ def _accepted(spark: SparkSession, data_dir: str, run_date: datetime) -> DataFra
     return validate(_requests(spark, data_dir), run_date).where(ACCEPTED)
 
 
+def _stocked(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    warehouse.bar_files.overwrite(as_file_rows(read_bars(spark, data_dir)))
+    return warehouse
+
+
 def _payloads_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "builder_payloads"), read_input(spark, data_dir, "catalog_entries")
 
@@ -44,18 +51,18 @@ def request_validation(spark: SparkSession, data_dir: str, run_date: datetime =
 
 def backtest_signals(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """The entry rules of every accepted request, evaluated on each bar of its range."""
-    return signals.signal_report(read_bars(spark, data_dir), _accepted(spark, data_dir, run_date), _REQUEST)
+    return signals.signal_report(read_bars(spark, data_dir), _accepted(spark, data_dir, run_date), REQUEST)
 
 
 def backtest_trades(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """The closed long trades of every accepted request: 1% stop, 2% target, exit on losing the signal."""
-    return results.trades(engine.trade(read_bars(spark, data_dir), _accepted(spark, data_dir, run_date), _REQUEST))
+    return results.trades(engine.trade(read_bars(spark, data_dir), _accepted(spark, data_dir, run_date), REQUEST))
 
 
 def backtest_equity(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """The equity and drawdown of every accepted request at each bar."""
     runs = _accepted(spark, data_dir, run_date)
-    return results.equity(engine.mark_to_market(read_bars(spark, data_dir), runs, _REQUEST))
+    return results.equity(engine.mark_to_market(read_bars(spark, data_dir), runs, REQUEST))
 
 
 def backtest_summary(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
@@ -64,44 +71,59 @@ def backtest_summary(spark: SparkSession, data_dir: str, run_date: datetime = RU
     return jobs.run_backtests(warehouse, read_bars(spark, data_dir), _requests(spark, data_dir), run_date).summary
 
 
+def tiered_backtest(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
+    """Backtest each request on the first source with bars for it: warm slice, store, feed or CSV lines."""
+    fallbacks = feed_then_csv(read_input(spark, data_dir, "upstream_bars"), read_input(spark, data_dir, "csv_lines"))
+    return run_tiered_backtests(_stocked(spark, data_dir), _requests(spark, data_dir), fallbacks, run_date).summary
+
+
+def nightly_result_refresh(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
+    """Store all requests' results, export the feed over the bars, and rerun the requests that this made stale."""
+    warehouse, requests = _stocked(spark, data_dir), _requests(spark, data_dir)
+    refresh_results(warehouse, requests, run_date)
+    export_bars(warehouse, read_input(spark, data_dir, "upstream_bars"), run_date)
+    return refresh_results(warehouse, requests, run_date)
+
+
 def precomputed_backtest(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """Write the indicator files, then summarise every accepted request from them without recomputing."""
     warehouse = Warehouse.scratch(spark)
     precompute_indicators(warehouse, read_bars(spark, data_dir))
-    summary = engine.summarize(warehouse.indicator_files.read(), _accepted(spark, data_dir, run_date))
-    return summary.select(*_SUMMARY)
+    summary = engine.summarize(warehouse.indicator_files.read_with_folders(), _accepted(spark, data_dir, run_date))
+    return summary.select(*SUMMARY)
 
 
 def stored_indicator_backtest(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """Summarise every accepted request on the indicator table's values, or on ones that start with its range."""
     bars, stored = read_bars(spark, data_dir), read_input(spark, data_dir, "indicator_bars")
-    return operand_series.summarize_on_resolved(bars, stored, _accepted(spark, data_dir, run_date)).select(*_SUMMARY)
+    return operand_series.summarize_on_resolved(bars, stored, _accepted(spark, data_dir, run_date)).select(*SUMMARY)
 
 
 def benchmark_strategy_backtest(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """The yardstick for other strategies: close above EMA 20 and RSI above 50, on every series' trailing year."""
     bars = read_bars(spark, data_dir)
     terms = [*NO_RANGE, f"{BENCHMARK_RULES} AS entry_rules", f"double({DEFAULT_CAPITAL}) AS initial_capital"]
-    runs = checkpoint(with_range(bars.select(*SERIES_KEY).distinct().selectExpr("*", *terms), run_date))
+    runs = with_range(bars.select(*SERIES_KEY).distinct().selectExpr("*", *terms), run_date)
     return engine.summarize(bars, runs).select(*SERIES_KEY, "bars", *results.MEASURES)
 
 
 def backtest_full_rules(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """Closed trades with their exit reasons, when rule groups, real crossings and exit rules all count."""
     runs = _accepted(spark, data_dir, run_date)
-    return results.trades(engine.trade_as_declared(read_bars(spark, data_dir), runs, _REQUEST), ["exit_reason"])
+    return results.trades(engine.trade_as_declared(read_bars(spark, data_dir), runs, REQUEST), ["exit_reason"])
 
 
 def backtest_atr_exits(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """Positions held until a close two average true ranges below the entry or three above it."""
     runs, strategy = _accepted(spark, data_dir, run_date), hold_to_limits(volatility_limits())
-    return results.positions(engine.trade(read_bars(spark, data_dir), runs, _REQUEST, strategy))
+    return results.positions(engine.trade(read_bars(spark, data_dir), runs, REQUEST, strategy))
 
 
 def trade_excursions(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """Each trade's entry candle, and how far the price ran for and against it."""
-    days = signals.signal_days(read_bars(spark, data_dir), _accepted(spark, data_dir, run_date), _REQUEST)
-    return results.excursions(ledger(days, follow_signal(), detailed=True, listing=["high", "low"]))
+    runs, extremes = _accepted(spark, data_dir, run_date), ["high", "low"]
+    days = signals.signal_days(read_bars(spark, data_dir), runs, REQUEST, also=extremes)
+    return results.excursions(ledger(days, follow_signal(), detailed=True, listing=extremes))
 
 
 def grid_backtest(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
@@ -120,6 +142,11 @@ def walk_forward(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DA
     return grids.walk_forward(read_bars(spark, data_dir), _grid_cells(spark, data_dir, run_date))
 
 
+def portfolio_equity(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
+    """The equity, open positions and drawdown of each grid's parameter sets, traded on all its symbols together."""
+    return grids.portfolio_equity(read_bars(spark, data_dir), _grid_cells(spark, data_dir, run_date))
+
+
 def builder_rule_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The front end's free-text rules as standard conditions, with those that cannot be mapped flagged."""
     return jobs.map_payload_rules(Warehouse.scratch(spark), *_payloads_and_catalog(spark, data_dir))

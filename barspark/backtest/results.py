@@ -117,12 +117,25 @@ def equity(grown: Timeline) -> DataFrame:
     return grown.rows.selectExpr("*", "posexplode(times) AS (bar_no, time)").selectExpr(
         *grown.keys,
         "time AS ts",
-        f"(time >= entry_time AND NOT ({CLOSED} AND bar_no = bars - 1)) IS TRUE AS in_position",
+        f"{_in_position('bar_no')} AS in_position",
         f"initial_capital * {growth} AS equity",
         f"100 * (1 - {growth} / greatest(1D, peak, stake * peaks[bar_no], {growth})) AS drawdown_pct",
     )
 
 
+def equity_changes(grown: Timeline) -> DataFrame:
+    """Each stretch's bars as the array ``changes``: the ``gain`` in equity and the positions ``opened``, -1 to 1.
+
+    Needs the same ledger as ``equity_points``.
+    """
+    line = grown.running(before=True, growth_before=("last", "growth"), held_before=("last", _in_position("bars - 1")))
+    growth_before = "IF(bar_no = 0, coalesce(growth_before, 1D), stake * worths[bar_no - 1])"
+    held_before = f"IF(bar_no = 0, held_before IS TRUE, {_in_position('bar_no - 1')})"
+    gain = f"initial_capital * (stake * worths[bar_no] - {growth_before})"
+    change = f"struct(time AS ts, {gain} AS gain, int({_in_position('bar_no')}) - int({held_before}) AS opened)"
+    return line.rows.selectExpr(*line.keys, f"transform(times, (time, bar_no) -> {change}) AS changes")
+
+
 def totals(grown: Timeline, **more: str) -> DataFrame:
     """One row per run with bars: its counts, points won, deepest drawdown, return and ``more`` aggregates."""
     return grown.rows.groupBy(*grown.keys).agg(
@@ -149,6 +162,11 @@ def summary(runs: DataFrame, grown: Timeline) -> DataFrame:
     )
 
 
+def _in_position(bar_no: str) -> str:
+    """Whether a position is held after one bar of a detailed stretch."""
+    return f"((times[{bar_no}] >= entry_time AND NOT ({CLOSED} AND {bar_no} = bars - 1)) IS TRUE)"
+
+
 def _numbered(ledger: Timeline) -> Timeline:
     """Keep the rows on which a position is held, with that position's ``trade_no``."""
     held = ledger.where("side IS NOT NULL").running(before=True, closed_before=("sum", f"int({CLOSED})"))

@@ -99,6 +99,12 @@ def bind_all(rules: str) -> str:
     return f"transform({rules}, rule -> {bind(left, 'rule.operator', right, 'rule.right_value')})"
 
 
+def slots_read_by(*bound_rules: str) -> str:
+    """A bit mask of the positions in the operand array that lists of bound rules read."""
+    step = "(mask, rule) -> mask | shiftleft(1, rule.left) | shiftleft(1, rule.right)"
+    return f"aggregate(concat({', '.join(bound_rules)}), 0, {step})"
+
+
 def holds(rule: str, crossings: bool = False) -> str:
     """An array that says for each bar of the day whether a bound rule holds.
 

@@ -10,12 +10,20 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barspark.backtest.rules import OPERANDS, all_hold, bind_all, count_holding, operand_array, or_default
+from barspark.backtest.rules import (
+    OPERANDS,
+    all_hold,
+    bind_all,
+    count_holding,
+    operand_array,
+    or_default,
+    slots_read_by,
+)
 from barspark.functions.recurrences import previous
 from barspark.indicators.standard import STANDARD_LOOKBACK, standard_step
 from barspark.operators.kernels import Columns, Kernel, doubles, packed_by_day
-from barspark.operators.range_join import join_packed_ranges, rows_for
-from barspark.operators.timeline import Timeline, has_long_sequence
+from barspark.operators.range_join import Ranges
+from barspark.operators.timeline import Timeline
 from barspark.schemas import PRICES, SERIES_KEY, STANDARD_INDICATORS
 from barspark.session import checkpoint
 
@@ -27,9 +35,12 @@ def _is_precomputed(bars: DataFrame) -> bool:
     return set(STANDARD_INDICATORS) <= set(bars.columns)
 
 
-def _series_days(bars: DataFrame, crossings: bool, split: bool | None = None) -> Timeline:
-    """Pack each series' prices and indicators by day; with ``crossings``, also those of each bar before."""
-    precomputed = _is_precomputed(bars)
+def _series(bars: DataFrame) -> Timeline:
+    return Timeline.of(bars, lookback=1 if _is_precomputed(bars) else STANDARD_LOOKBACK + 1)
+
+
+def _day_packer(precomputed: bool, crossings: bool) -> Kernel:
+    """Packs a series' prices and indicators by day; with ``crossings``, also those of each bar before."""
     lagged = {f"last_{name}": name for name in OPERANDS if crossings}
 
     def step(given: Columns, state: dict) -> Columns:
@@ -37,9 +48,7 @@ def _series_days(bars: DataFrame, crossings: bool, split: bool | None = None) ->
         values = {name: np.ma.getdata(column) for name, column in {**given, **computed}.items()}
         return {**values, **{name: previous(values[source], state, name) for name, source in lagged.items()}}
 
-    kernel = Kernel(step, OPERANDS if precomputed else PRICES, doubles(*STANDARD_INDICATORS, *lagged))
-    line = Timeline.of(bars, lookback=1 if precomputed else STANDARD_LOOKBACK + 1, split=split)
-    return line.apply(packed_by_day(kernel)).trimmed()
+    return packed_by_day(Kernel(step, OPERANDS if precomputed else PRICES, doubles(*STANDARD_INDICATORS, *lagged)))
 
 
 def _with_operands(days: Timeline, crossings: bool) -> Timeline:
@@ -48,30 +57,50 @@ def _with_operands(days: Timeline, crossings: bool) -> Timeline:
 
 def operand_days(bars: DataFrame, crossings: bool = False) -> Timeline:
     """Return every series' days, ready for rules to be evaluated on them."""
-    return _with_operands(_series_days(bars, crossings), crossings)
+    return _with_operands(_series(bars).apply(_day_packer(_is_precomputed(bars), crossings)).trimmed(), crossings)
 
 
-def run_days(bars: DataFrame, runs: DataFrame, ids: Sequence[str], crossings: bool = False) -> Timeline:
+def run_days(
+    bars: DataFrame,
+    runs: DataFrame,
+    ids: Sequence[str],
+    rules: Sequence[str] = (),
+    also: Sequence[str] = ("close",),
+    crossings: bool = False,
+) -> Timeline:
     """Like ``operand_days`` for the bars in each run's range, with the run's columns.
 
     Indicators start at the beginning of a series, not of a range, so all runs on a series share them.
     Bars that already have the twelve columns, as the indicator files do, need no history for that.
+    An operand is null, and is not shuffled, unless it is ``also`` asked for or some run on the series
+    reads it in one of its lists of bound ``rules``.
     """
-    runs = checkpoint(runs)
-    needed = rows_for(bars, runs, with_history=crossings or not _is_precomputed(bars))
-    series = _series_days(needed, crossings, split=has_long_sequence(bars))
-    return _with_operands(series.branch(join_packed_ranges(series.rows, runs, ids), ids), crossings)
-
-
-def signal_days(bars: DataFrame, runs: DataFrame, ids: Sequence[str], keep: Sequence[str] = ()) -> Timeline:
-    """Like ``run_days``, with the array ``signal``, which is true where all the run's entry rules hold."""
+    ranges, precomputed = Ranges(checkpoint(runs), ids), _is_precomputed(bars)
+    slots = f"bit_or({slots_read_by(*rules) if rules else 0})"
+    needed = ranges.rows_for(bars, with_history=crossings or not precomputed, slots=slots)
+    series = _series(needed).separated().apply(_day_packer(precomputed, crossings), ["slots"]).trimmed()
+    optional = {
+        prefix + name: 1 << slot
+        for slot, name in enumerate(OPERANDS)
+        for prefix in (["", "last_"] if crossings else [""])
+        if name not in also
+    }
+    if_read = [f"IF(slots & {bit} > 0, {name}, NULL) AS {name}" for name, bit in optional.items()]
+    columns = [f"* EXCEPT ({', '.join(['slots', *optional])})", *if_read]
+    return _with_operands(series.branch(lambda days: ranges.join_days(days.selectExpr(*columns)), ids), crossings)
+
+
+def signal_days(
+    bars: DataFrame, runs: DataFrame, ids: Sequence[str], keep: Sequence[str] = (), also: Sequence[str] = ()
+) -> Timeline:
+    """Like ``run_days``, with the close and the array ``signal``: where all the run's entry rules hold."""
     bound = runs.selectExpr(*ids, *RANGE, *keep, _BOUND_ENTRY_RULES)
-    return run_days(bars, bound, ids).add(signal=all_hold("entry_rules"))
+    return run_days(bars, bound, ids, ["entry_rules"], ["close", *also]).add(signal=all_hold("entry_rules"))
 
 
 def signal_report(bars: DataFrame, runs: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Per run and bar: how many rules hold, whether all do, and whether that has just begun."""
-    days = run_days(bars, runs.selectExpr(*ids, *RANGE, _BOUND_ENTRY_RULES), ids)
+    days = run_days(bars, runs.selectExpr(*ids, *RANGE, _BOUND_ENTRY_RULES), ids, ["entry_rules"])
     days = days.add(held=count_holding("entry_rules"), rules="size(entry_rules)").only("times", "held", "rules")
     days = days.running(before=True, held_overnight=("last", "element_at(held, -1)"))
     return days.rows.selectExpr("*", "posexplode(held) AS (bar_no, rules_held)").selectExpr(

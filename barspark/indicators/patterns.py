@@ -3,12 +3,13 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barspark.functions.columns import labels_that_hold
+from barspark.functions.columns import labels_that_hold, named
 from barspark.functions.compare import about_equal, above, at_least, at_most, below
 from barspark.functions.recurrences import memory, previous, recursive_mean
+from barspark.operators.breach import first_breach
 from barspark.operators.kernels import Columns, Kernel, doubles
 from barspark.operators.timeline import Timeline
-from barspark.schemas import BAR_KEY, PRICES
+from barspark.schemas import BAR_KEY, PRICES, SERIES_KEY
 
 
 def _all(*conditions: str) -> str:
@@ -29,28 +30,23 @@ ONE_BAR_PATTERNS = {
     **{f"bullish_{name}": _all("NOT doji", "rises", shape) for name, shape in _SHAPES.items()},
     **{f"bearish_{name}": _all("NOT doji", "NOT rises", shape) for name, shape in _SHAPES.items()},
 }
+_PROPORTIONS = {
+    "span": "high - low",
+    "body": "abs(close - open)",
+    "upper": "high - greatest(open, close)",
+    "lower": "least(open, close) - low",
+    "rises": above("close", "open"),
+    "doji": at_most("body", "0.1 * span"),
+    "no_upper": at_most("upper", "0.1 * span"),
+    "no_lower": at_most("lower", "0.1 * span"),
+}
+_HAS_RANGE = above("high", "low")
 
 
 def single_candle_patterns(bars: DataFrame) -> DataFrame:
     """One row per bar and one-bar pattern it shows, going by its body and wicks against its range."""
-    return (
-        bars.where(above("high", "low"))
-        .selectExpr(
-            *BAR_KEY,
-            "high - low AS span",
-            "abs(close - open) AS body",
-            "high - greatest(open, close) AS upper",
-            "least(open, close) - low AS lower",
-            f"{above('close', 'open')} AS rises",
-        )
-        .selectExpr(
-            "*",
-            f"{at_most('body', '0.1 * span')} AS doji",
-            f"{at_most('upper', '0.1 * span')} AS no_upper",
-            f"{at_most('lower', '0.1 * span')} AS no_lower",
-        )
-        .selectExpr(*BAR_KEY, labels_that_hold(ONE_BAR_PATTERNS, "pattern"))
-    )
+    candles = bars.where(_HAS_RANGE).select(*BAR_KEY, *named(**_PROPORTIONS))
+    return candles.selectExpr(*BAR_KEY, labels_that_hold(ONE_BAR_PATTERNS, "pattern"))
 
 
 def _reversals(sign: str, names: tuple[str, str, str, str]) -> dict[str, str]:
@@ -90,20 +86,65 @@ MULTI_BAR_PATTERNS = {
 }
 
 
-def multi_candle_patterns(bars: DataFrame) -> DataFrame:
-    """One row per bar and two-bar or three-bar pattern that it completes."""
-    line = Timeline.of(bars, lookback=2)
+def _with_last_candles(line: Timeline) -> Timeline:
     ages = {"a": 2, "b": 1, "c": 0}
     line = line.add(
         a_span=line.lag("high - low", 2),
         **{f"{candle}_open": line.lag("open", age) for candle, age in ages.items()},
         **{f"{candle}_close": line.lag("close", age) for candle, age in ages.items()},
     )
-    line = line.add(
+    return line.add(
         **{f"{candle}_body": f"abs({candle}_close - {candle}_open)" for candle in ages},
         **{f"{candle}_mid": f"({candle}_open + {candle}_close) / 2" for candle in ages},
     )
-    return line.select(labels_that_hold(MULTI_BAR_PATTERNS, "pattern"))
+
+
+def multi_candle_patterns(bars: DataFrame) -> DataFrame:
+    """One row per bar and two-bar or three-bar pattern that it completes."""
+    return _with_last_candles(Timeline.of(bars, lookback=2)).select(labels_that_hold(MULTI_BAR_PATTERNS, "pattern"))
+
+
+_THREE_BAR_PATTERNS = ("morning_star", "evening_star", "three_white_soldiers", "three_black_crows")
+_ALSO_BEARISH = ("grave_stone_doji", "evening_star", "dark_cloud_cover", "three_black_crows")
+
+
+def pattern_outcomes(bars: DataFrame) -> DataFrame:
+    """Follow every pattern from the next bar's open until a close passes its low, or its high if it is bearish.
+
+    One that is never stopped is followed to the series' last bar. ``pnl`` is the gain at the end and
+    ``best_pnl`` that at the best close on the way. Patterns may overlap, and each is followed by itself.
+    """
+    conditions = {**{name: _all(_HAS_RANGE, test) for name, test in ONE_BAR_PATTERNS.items()}, **MULTI_BAR_PATTERNS}
+    shown = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in conditions.items())
+    line = _with_last_candles(Timeline.of(bars, lookback=3).add(**_PROPORTIONS))
+    line = line.add(shown=f"nullif(concat_ws(',', {shown}), '')")
+    entries = line.select(
+        "open",
+        patterns=line.lag("shown"),
+        formed_at=line.lag("ts"),
+        **{f"{price}s": f"array({', '.join(line.lag(price, age) for age in (1, 2, 3))})" for price in ("low", "high")},
+    )
+    length = f"1 + int(pattern IN {tuple(MULTI_BAR_PATTERNS)}) + int(pattern IN {_THREE_BAR_PATTERNS})"
+    trades = entries.selectExpr("*", "explode(split(patterns, ',')) AS pattern").selectExpr(
+        *BAR_KEY,
+        f"IF(startswith(pattern, 'bearish_') OR pattern IN {_ALSO_BEARISH}, -1, 1) AS side",
+        f"IF(side > 0, array_min(slice(lows, 1, {length})), array_max(slice(highs, 1, {length}))) AS level",
+        "struct(formed_at, pattern, open) AS trade",
+    )
+    return first_breach(bars, trades).selectExpr(
+        *SERIES_KEY,
+        "trade.formed_at AS ts",
+        "trade.pattern",
+        "IF(side > 0, 'long', 'short') AS side",
+        "level AS stop_price",
+        "ts AS entry_time",
+        "trade.open AS entry_price",
+        "end_time",
+        "breached AS stopped",
+        "bars AS bars_held",
+        "side * (end_close - trade.open) AS pnl",
+        "side * (best_close - trade.open) AS best_pnl",
+    )
 
 
 # The classes of a Heikin Ashi candle.

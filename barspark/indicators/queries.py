@@ -2,10 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barspark.indicators import momentum, patterns, sessions, standard, trailing_levels, trend, volume
+from barspark.indicators import momentum, operands, patterns, sessions, standard, trailing_levels, trend, volume
 from barspark.signals.webhooks import usable_signals
 from barspark.sources.inputs import read_bars, read_input, spot_bars
 
+# Registered operands, some with parameters that differ from their defaults.
+_OPERAND_CALLS = [
+    ("current_close", {}),
+    ("rsi_14", {}),
+    ("rsi_14", {"period": 21}),
+    ("ema_20", {"span": 34}),
+    ("sma_50", {"window": 100}),
+    ("atr_14", {"period": 7}),
+    ("bb_upper_20", {"std": 3}),
+    ("bb_lower_20", {"window": 30}),
+    ("macd_line", {"fast": 5, "slow": 35}),
+    ("macd_signal", {"signal": 5}),
+]
+
 
 def aroon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aroon up, down and oscillator over 14 bars."""
@@ -152,3 +166,13 @@ def open_interest_buildup(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_timeframe_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute trend signal, confirmed by the trend of the hours that have already ended."""
     return sessions.multi_timeframe_signals(read_bars(spark, data_dir).where("timeframe = '5m'"))
+
+
+def pattern_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long and how far every candlestick pattern carried before a close breached it."""
+    return patterns.pattern_outcomes(read_bars(spark, data_dir))
+
+
+def registry_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten operands by name for every bar, with each call's parameters merged over the registered ones."""
+    return operands.compute_operands(read_bars(spark, data_dir), _OPERAND_CALLS)

@@ -1,13 +1,12 @@
 """Looks indicators up by name, so that callers can choose them and their parameters at run time."""
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from barspark.indicators import momentum, patterns, sessions, standard, trailing_levels, trend, volume
+from barspark.indicators import momentum, operands, patterns, sessions, standard, trailing_levels, trend, volume
 from barspark.operators.timeline import Timeline, has_long_sequence
-from barspark.schemas import BAR_KEY, PRICES, STANDARD_INDICATORS
+from barspark.schemas import BAR_KEY
 
 Indicator = Callable[..., DataFrame]
 
@@ -87,9 +86,6 @@ INDICATORS: dict[str, Indicator] = {
     **{name: _occurrences(volume.open_interest_buildup, "buildup", name) for name in volume.BUILDUPS},
 }
 
-# A family with its period, from 2 to 9999, such as ema_21.
-CUSTOM_PERIOD = "(ema|sma|rsi|atr)_([2-9]|[1-9][0-9]{1,3})"
-
 
 def register(name: str, indicator: Indicator) -> None:
     """Make ``indicator(bars, **parameters)`` available to ``compute`` under a new name."""
@@ -99,22 +95,14 @@ def register(name: str, indicator: Indicator) -> None:
 
 
 def compute(bars: DataFrame, name: str, **parameters) -> DataFrame:
-    """Compute a registered indicator with ``parameters`` overriding its defaults, or a single operand.
+    """Compute a registered indicator, or a single operand, with ``parameters`` overriding its defaults.
 
-    Operands are spelled as in rules (``Current Close``, ``macd_signal``, ``EMA 21``) and take no parameters.
+    Operands are spelled as in rules (``Current Close``, ``macd_signal``, ``EMA 21``).
     """
     key = name if name in INDICATORS else name.strip().lower().replace(" ", "_")
     if key in INDICATORS:
         return INDICATORS[key](bars, **parameters)
-    if parameters:
-        raise KeyError(f"no indicator named {name!r} takes parameters")
-    if custom := re.fullmatch(CUSTOM_PERIOD, key):
-        return INDICATORS[custom[1]](bars, int(custom[2]))
-    if key in STANDARD_INDICATORS:
-        return standard.standard_indicators(bars).select(*BAR_KEY, key)
-    if key in (*PRICES, "current_close"):
-        return bars.selectExpr(*BAR_KEY, f"{key.removeprefix('current_')} AS {key}")
-    raise KeyError(f"unknown indicator: {name!r}")
+    return operands.compute_operands(bars, [(key, parameters)]).selectExpr(*BAR_KEY, f"indicator_value AS `{key}`")
 
 
 def previous_value(bars: DataFrame, of: str = "close", bars_back: int = 1, **parameters) -> DataFrame:

@@ -53,7 +53,7 @@ def anchored_vwap(bars: DataFrame, anchors: DataFrame) -> DataFrame:
 
     line = Timeline.of(events, ["symbol"], order=["ts", "is_bar"], cell=bucket_start(15))
     line = line.running(anchor_at=("max", "IF(is_bar, NULL, ts)")).where("is_bar AND anchor_at IS NOT NULL")
-    line = line.branch(line.rows, ["symbol", "anchor_at"]).running(
+    line = line.branch(lambda rows: rows, ["symbol", "anchor_at"]).running(
         anchored_bars=("sum", "1L"), traded=("sum", "traded"), turnover=("sum", "turnover")
     )
     return line.rows.selectExpr(

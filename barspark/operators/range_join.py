@@ -1,72 +1,110 @@
 """Joins rows to the time ranges that contain them, without a per-key cross product."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from barspark.functions.clock import month_number
+from barspark.functions.clock import date_of, month_number, month_of
 from barspark.functions.columns import named
 from barspark.operators.lookup import lookup_side
 from barspark.schemas import SERIES_KEY
 from barspark.session import shuffle_partitions
+from barspark.sources.layouts import folder_of, instrument_levels
 
 # About this many ranges meet one copy of a key's month of rows, until there is a copy for every task.
 RANGES_PER_LANE = 64
 
 
-def join_ranges(rows: DataFrame, ranges: DataFrame, ids: Sequence[str], keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Pair each range, told apart by its ``ids``, with its key's rows that have ``range_start <= ts < range_end``.
+class Ranges:
+    """A table of ranges from ``range_start`` up to ``range_end``, each on one key and told apart by its ``ids``.
 
-    Use ``clamp_ranges`` first where ranges can be open.
+    Listing a range under each of its months makes a join with it an equi-join. A month that many
+    ranges ask for is salted into lanes by their ids, with its rows copied to every lane, so a hot key
+    is spread over as many tasks as its demand needs. Months that nobody asks for are dropped first.
     """
-    return _join_months(rows, ranges, ids, keys).where("range_start <= ts AND ts < range_end")
-
-
-def join_packed_ranges(days: DataFrame, ranges: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Like ``join_ranges`` for series packed by day; the arrays of a partly covered day are cut to the range."""
-    arrays = [name for name, kind in days.dtypes if kind.startswith("array")]
-
-    def bars_before(edge: str) -> str:
-        counted = f"size(filter(times, time -> time < {edge}))"
-        return f"CASE WHEN {edge} <= times[0] THEN 0 WHEN {edge} > ts THEN size(times) ELSE {counted} END"
 
-    edges = f"struct({bars_before('range_start')}, {bars_before('range_end')})"
-    cut = [f"IF(_to - _from = size(times), {name}, slice({name}, _from + 1, _to - _from)) AS {name}" for name in arrays]
-    return (
-        _join_months(days, ranges, ids, SERIES_KEY)
-        .where("range_start <= ts AND times[0] < range_end")
-        .selectExpr("*", f"inline(array({edges})) AS (_from, _to)")
-        .where("_from < _to")
-        .selectExpr(f"* EXCEPT (_from, _to, {', '.join(arrays)})", *cut)
-    )
+    def __init__(self, ranges: DataFrame, ids: Sequence[str], keys: Sequence[str] = SERIES_KEY) -> None:
+        self._ranges, self._ids, self._keys = ranges.where("range_start < range_end"), ids, list(keys)
+        self._cell = [*keys, "_month"]
+        self._extent = self._ranges.selectExpr(
+            "count(*) AS ranges",
+            f"coalesce(sum({_month('range_end')} - {_month('range_start')} + 1), 0) AS months",
+            "array(min(symbol), max(symbol)) AS symbol",
+            "array(string(min(range_start)), string(max(range_end))) AS ts",
+            f"array({month_of('min(range_start)')}, {month_of('max(range_end)')}) AS month",
+        ).first()
+
+    def rows_for(self, rows: DataFrame, with_history: bool, **per_key: str) -> DataFrame:
+        """Keep the rows within the span of their key's ranges and, ``with_history``, also all those before it.
+
+        The overall bounds reach the scan as plain filters. If the rows have their table's folder
+        columns, Spark also skips the folders of other months and, by way of the join, of other symbols.
+        ``per_key`` adds aggregates of the key's ranges.
+        """
+        for name in ("symbol", "ts", "month"):
+            if name in rows.columns:
+                least, greatest = self._extent[name]
+                from_start = with_history and name != "symbol"
+                rows = rows.where(rows[name] <= greatest if from_start else rows[name].between(least, greatest))
+        levels = {level: folder_of(level) for level in instrument_levels(rows.columns)}
+        keys = self._ranges.groupBy(*self._keys, *named(**levels))
+        spans = keys.agg(*named(_start="min(range_start)", _end="max(range_end)", **per_key))
+        joined = rows.join(lookup_side(spans, self._extent.ranges), [*self._keys, *levels])
+        return joined.where("ts < _end" if with_history else "_start <= ts AND ts < _end").drop("_start", "_end")
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """Pair each range with its key's rows that have ``range_start <= ts < range_end``."""
+        return self._join_months(rows).where("range_start <= ts AND ts < range_end")
+
+    def join_days(self, days: DataFrame) -> DataFrame:
+        """Like ``join`` for rows packed by day, with ``ts`` the last of the ``times``. Arrays are cut to the range."""
+        arrays = [name for name, kind in days.dtypes if kind.startswith("array")]
+
+        def bars_before(edge: str) -> str:
+            counted = f"size(filter(times, time -> time < {edge}))"
+            return f"CASE WHEN {edge} <= times[0] THEN 0 WHEN {edge} > ts THEN size(times) ELSE {counted} END"
+
+        edges = f"struct({bars_before('range_start')}, {bars_before('range_end')})"
+        cut = "IF(_to - _from = size(times), {0}, slice({0}, _from + 1, _to - _from)) AS {0}"
+        return (
+            self._join_months(days)
+            .where("range_start <= ts AND times[0] < range_end")
+            .selectExpr("*", f"inline(array({edges})) AS (_from, _to)")
+            .where("_from < _to")
+            .selectExpr(f"* EXCEPT (_from, _to, {', '.join(arrays)})", *map(cut.format, arrays))
+        )
+
+    def _join_months(self, rows: DataFrame) -> DataFrame:
+        asked, lanes = self._in_lanes
+        offered = (
+            rows.selectExpr("*", f"{_month('ts')} AS _month")
+            .join(lanes, self._cell)
+            .selectExpr("* EXCEPT (_lanes)", "explode(sequence(0L, _lanes - 1)) AS _lane")
+        )
+        return asked.hint("merge").join(offered, [*self._cell, "_lane"]).drop("_month", "_lane")
+
+    @cached_property
+    def _in_lanes(self) -> tuple[DataFrame, DataFrame]:
+        """Each range under each of its months with its lane there, and the number of lanes for each key and month."""
+        months = f"sequence({_month('range_start')}, {_month('range_end')})"
+        asked = self._ranges.selectExpr("*", f"explode({months}) AS _month")
+        needed = f"least((count(*) - 1) DIV {RANGES_PER_LANE} + 1, {shuffle_partitions(asked.sparkSession)})"
+        lanes = lookup_side(asked.groupBy(*self._cell).agg(*named(_lanes=needed)), self._extent.months)
+        lane = f"pmod(xxhash64({', '.join(self._ids)}), _lanes) AS _lane"
+        return asked.join(lanes, self._cell).selectExpr("* EXCEPT (_lanes)", lane), lanes
 
 
-def _month(ts: str) -> str:
-    """All times before 1970 count as one month, and all from 2100, so that an absurd range has few."""
-    return f"greatest({1970 * 12}, least({2100 * 12}, {month_number(ts)}))"
-
+def join_ranges(rows: DataFrame, ranges: DataFrame, ids: Sequence[str], keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Pair each range with the rows in it. Use ``clamp_ranges`` first where ranges can be open."""
+    return Ranges(ranges, ids, keys).join(rows)
 
-def _join_months(rows: DataFrame, ranges: DataFrame, ids: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Pair each range with its key's rows in the months that it touches.
 
-    Listing a range under each of its months makes this an equi-join. A month that many ranges ask for
-    is salted into lanes by their ids, with its rows copied to every lane, so a hot key is spread over
-    as many tasks as its demand needs. Months that nobody asks for are dropped before the join.
-    """
-    cell = [*keys, "_month"]
-    months = f"sequence({_month('range_start')}, {_month('range_end')})"
-    asked = ranges.where("range_start < range_end").selectExpr("*", f"explode({months}) AS _month")
-    needed = f"least((count(*) - 1) DIV {RANGES_PER_LANE} + 1, {shuffle_partitions(rows.sparkSession)})"
-    lanes = lookup_side(asked.groupBy(*cell).agg(*named(_lanes=needed)), at_most=asked.count())
-
-    lane = f"pmod(xxhash64({', '.join(ids)}), _lanes) AS _lane"
-    left = asked.join(lanes, cell).selectExpr("* EXCEPT (_lanes)", lane)
-    right = (
-        rows.selectExpr("*", f"{_month('ts')} AS _month")
-        .join(lanes, cell)
-        .selectExpr("* EXCEPT (_lanes)", "explode(sequence(0L, _lanes - 1)) AS _lane")
-    )
-    return left.hint("merge").join(right, [*cell, "_lane"]).drop("_month", "_lane")
+def pack_days(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+    """Return one row per key and day for ``Ranges.join_days``, with ``times`` and ``columns`` as arrays."""
+    bars = named(bars=f"sort_array(collect_list(struct({', '.join(['ts', *columns])})))", ts="max(ts)")
+    days = rows.groupBy(*keys, *named(_day=date_of())).agg(*bars)
+    return days.selectExpr(*keys, "ts", "bars.ts AS times", *(f"bars.{name}" for name in columns))
 
 
 def clamp_ranges(ranges: DataFrame, rows: DataFrame) -> DataFrame:
@@ -79,11 +117,6 @@ def clamp_ranges(ranges: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def rows_for(rows: DataFrame, ranges: DataFrame, with_history: bool, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Keep the rows within the span of their key's ranges and, ``with_history``, also all those before it."""
-    spans = ranges.groupBy(*keys).agg(*named(_start="min(range_start)", _end="max(range_end)"))
-    needed = rows.join(lookup_side(spans, at_most=ranges.count()), list(keys)).where("ts < _end")
-    if not with_history:
-        # Unlike a join condition, the overall bound reaches the scan and lets it skip old files.
-        needed = needed.where("ts >= _start").where(rows.ts >= ranges.selectExpr("min(range_start)").scalar())
-    return needed.drop("_start", "_end")
+def _month(ts: str) -> str:
+    """All times before 1970 count as one month, and all from 2100, so that an absurd range has few."""
+    return f"greatest({1970 * 12}, least({2100 * 12}, {month_number(ts)}))"

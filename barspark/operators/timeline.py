@@ -8,12 +8,16 @@ on side by side. Three ways of looking back across a cut keep the results unchan
   before it, which is dropped from the result;
 * running aggregates (``running``): each chunk is combined with the totals of the chunks before it;
 * state machines (``fold``): end states are handed to the next chunk until none of them changes.
+
+The last two read the cut rows more than once. So the whole sequences are first set apart from them,
+and keep their one-pass plan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,14 +26,11 @@ from barspark.functions.clock import date_of
 from barspark.operators.kernels import STATE, Kernel, final_states, run_kernel
 from barspark.operators.lookup import lookup_side
 from barspark.schemas import SERIES_KEY
-from barspark.session import checkpoint, estimated_bytes
+from barspark.session import checkpoint
 
 CHUNK_ROWS_SETTING = "spark.barspark.chunkRows"
 DEFAULT_CHUNK_ROWS = 250_000
 
-# An input with less than this many stored bytes per allowed chunk row is too small to be worth profiling.
-_SMALL_INPUT_BYTES_PER_ROW = 32
-
 # Chunks count from 0; a sequence that is left whole has the number -1.
 _CHUNK = "_chunk"
 _WHOLE = "-1L"
@@ -52,20 +53,18 @@ def chunk_rows(spark: SparkSession) -> int:
 
 def has_long_sequence(rows: DataFrame, keys: Sequence[str] = SERIES_KEY) -> bool:
     """Return whether some key has more rows than one task should take."""
-    limit = chunk_rows(rows.sparkSession)
-    if estimated_bytes(rows) <= limit * _SMALL_INPUT_BYTES_PER_ROW:
-        return False
-    return not rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
+    return not rows.groupBy(*keys).count().where(f"count > {chunk_rows(rows.sparkSession)}").isEmpty()
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows that form one ordered sequence per key. Keys are never null, and the order has no ties.
 
+    ``parts`` holds all the rows, or else those of the whole sequences and those of the cut ones.
     ``split`` says that some sequences are cut, and ``costly`` that the rows should not be computed twice.
     """
 
-    rows: DataFrame
+    parts: tuple[DataFrame, ...]
     keys: Sequence[str]
     order: Sequence[str]
     split: bool
@@ -89,7 +88,11 @@ class Timeline:
         """
         if split is None:
             split = has_long_sequence(rows, keys)
-        return cls(_with_chunks(rows, keys, cell, lookback) if split else rows, keys, order, split)
+        return cls((_with_chunks(rows, keys, cell, lookback) if split else rows,), keys, order, split)
+
+    @property
+    def rows(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, self.parts)
 
     @property
     def group(self) -> list[str]:
@@ -119,27 +122,31 @@ class Timeline:
     def add(self, **expressions: str) -> Timeline:
         """Add columns given as SQL."""
         added = [f"{expression} AS `{name}`" for name, expression in expressions.items()]
-        return replace(self, rows=self.rows.selectExpr("*", *added))
+        return self._each(lambda rows: rows.selectExpr("*", *added))
 
     def where(self, condition: str) -> Timeline:
-        return replace(self, rows=self.rows.where(condition))
+        return self._each(lambda rows: rows.where(condition))
 
-    def branch(self, rows: DataFrame, keys: Sequence[str]) -> Timeline:
+    def separated(self) -> Timeline:
+        """Set the cut sequences apart. Do so before costly steps that ``fold`` or ``running`` will follow."""
+        if not self.split or len(self.parts) == 2:
+            return self
+        return replace(self, parts=tuple(self.rows.where(f"{_CHUNK} {test} {_WHOLE}") for test in ("=", "!=")))
+
+    def branch(self, derive: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> Timeline:
         """Follow rows derived from these under new keys, each within one sequence, with the same cuts."""
-        return replace(self, rows=rows, keys=keys, costly=True)
+        return replace(self.separated()._each(derive), keys=keys, costly=True)
 
     def trimmed(self) -> Timeline:
         """Drop the lead-in rows, after the last step that looks back at them."""
-        if not self._has_lead_in:
-            return self
-        return replace(self, rows=self.rows.where(f"NOT {_LEAD_IN}").drop(_LEAD_IN))
+        return self._each(lambda rows: rows.where(f"NOT {_LEAD_IN}").drop(_LEAD_IN)) if self._has_lead_in else self
 
     def only(self, *columns: str) -> Timeline:
         """Drop the lead-in and all other value columns, ahead of a step that may store the rows."""
-        return replace(self, rows=self.trimmed().rows.selectExpr(*dict.fromkeys([*self.group, *self.order, *columns])))
+        return self.trimmed()._each(lambda rows: rows.selectExpr(*dict.fromkeys([*self.group, *self.order, *columns])))
 
     def checkpointed(self) -> Timeline:
-        return replace(self, rows=checkpoint(self.rows), costly=False)
+        return replace(self, parts=(checkpoint(self.rows),), costly=False)
 
     def select(self, *columns: str, **expressions: str) -> DataFrame:
         """Return each row once, with its key, its ``ts`` and the given columns."""
@@ -149,41 +156,49 @@ class Timeline:
     def apply(self, kernel: Kernel, keep: Sequence[str] = ()) -> Timeline:
         """Add the outputs of a kernel that forgets whatever lies further back than the lead-in."""
         keep = [*keep, _LEAD_IN] if self._has_lead_in else keep
-        return replace(self, rows=run_kernel(self.rows, self.group, self.order, kernel, keep), costly=True)
+        return replace(self._each(lambda rows: run_kernel(rows, self.group, self.order, kernel, keep)), costly=True)
 
     def fold(self, kernel: Kernel, keep: Sequence[str] = (), start: DataFrame | None = None) -> Timeline:
         """Add the outputs of a kernel whose state may reach back without limit.
 
         ``start`` gives some keys the JSON ``state`` that an earlier run ended in.
         """
-        line = self
+        line, states = self, [start]
         if line.split:
-            line = line.only(*keep, *kernel.inputs)._rereadable()
-            start = line._entering_states(kernel, start)
-        return replace(line, rows=run_kernel(line.rows, line.group, line.order, kernel, keep, start), costly=True)
+            line = line.only(*keep, *kernel.inputs)._with_cut_rows_stored()
+            uncut = start and start.selectExpr(*self.keys, f"{_WHOLE} AS {_CHUNK}", STATE)
+            states = [uncut, line._entering_states(kernel, start)]
+        parts = (run_kernel(rows, line.group, line.order, kernel, keep, own) for rows, own in zip(line.parts, states))
+        return replace(line, parts=tuple(parts), costly=True)
 
     def running(self, *, before: bool = False, **aggregates: tuple[str, str]) -> Timeline:
         """Add aggregates over all rows so far, or over all earlier rows if ``before``.
 
         Each is ``name=(kind, SQL)`` with kind ``sum``, ``product``, ``max`` or ``last``; nulls are skipped.
         """
-        line = self.trimmed()._rereadable() if self.split else self
+        line = self.trimmed()._with_cut_rows_stored() if self.split else self
+        line = line._each(lambda rows: rows.withColumns({name: F.expr(sql) for name, (_, sql) in aggregates.items()}))
         kinds = {name: kind for name, (kind, _) in aggregates.items()}
-        rows = line.rows.withColumns({name: F.expr(value) for name, (_, value) in aggregates.items()})
         window = _rows_so_far(line.group, line.order, before)
-        result = rows.withColumns({name: _aggregate(kind, name).over(window) for name, kind in kinds.items()})
+        in_chunk = {name: _aggregate(kind, name).over(window) for name, kind in kinds.items()}
+        parts = [rows.withColumns(in_chunk) for rows in line.parts]
         if line.split:
+            cut = line.parts[-1]
             combined = {name: F.expr(_COMBINE[kind].format(f"_{name}", name)) for name, kind in kinds.items()}
-            result = result.join(line._earlier_totals(rows, kinds), line.group, "left").withColumns(combined)
-            result = result.select(*rows.columns)
-        return replace(line, rows=result, costly=True)
+            with_earlier = parts[-1].join(line._earlier_totals(cut, kinds), line.group, "left")
+            parts[-1] = with_earlier.withColumns(combined).select(*cut.columns)
+        return replace(line, parts=tuple(parts), costly=True)
+
+    def _each(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
+        return replace(self, parts=tuple(map(change, self.parts)))
 
     @property
     def _has_lead_in(self) -> bool:
-        return self.split and _LEAD_IN in self.rows.columns
+        return self.split and _LEAD_IN in self.parts[0].columns
 
-    def _rereadable(self) -> Timeline:
-        return self.checkpointed() if self.costly else self
+    def _with_cut_rows_stored(self) -> Timeline:
+        whole, cut = self.separated().parts
+        return replace(self, parts=(whole, checkpoint(cut) if self.costly else cut))
 
     def _earlier_totals(self, rows: DataFrame, kinds: dict[str, str]) -> DataFrame:
         """Return for each chunk the aggregates, as ``_<name>``, of all the chunks before it."""
@@ -195,8 +210,8 @@ class Timeline:
 
         earlier = _rows_so_far(self.keys, [_CHUNK], before=True)
         carried = [_aggregate(kind, name).over(earlier).alias(f"_{name}") for name, kind in kinds.items()]
-        chunks = rows.where(f"{_CHUNK} != {_WHOLE}").groupBy(*self.group)
-        return chunks.agg(*[total(kind, name) for name, kind in kinds.items()]).select(*self.group, *carried)
+        chunks = rows.groupBy(*self.group).agg(*[total(kind, name) for name, kind in kinds.items()])
+        return chunks.select(*self.group, *carried)
 
     def _entering_states(self, kernel: Kernel, start: DataFrame | None) -> DataFrame:
         """Return the true state at the start of each chunk.
@@ -206,7 +221,7 @@ class Timeline:
         trading states soon forget how they began, the second pass usually finds nothing to change.
         """
         by_chunk = f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {_CHUNK})"
-        cut = self.rows.where(f"{_CHUNK} != {_WHOLE}")
+        cut = self.parts[-1]
         if start is None:
             start = cut.limit(0).selectExpr(*self.keys, f"string(NULL) AS {STATE}")
         chunks = cut.select(*self.group).distinct().join(start.select(*self.keys, STATE), list(self.keys), "left")
@@ -230,8 +245,7 @@ class Timeline:
                     f"coalesce(_handed, {STATE}) AS {STATE}",
                 )
             )
-        uncut = start.selectExpr(*self.keys, f"{_WHOLE} AS {_CHUNK}", STATE)
-        return chunks.drop("_stale").dropna(subset=[STATE]).unionByName(uncut)
+        return chunks.drop("_stale").dropna(subset=[STATE])
 
 
 def _aggregate(kind: str, column: str) -> Column:

@@ -17,7 +17,6 @@ from barspark.operators.resample import resample_to_many
 from barspark.plans import bar_store, extensions, indicator_store, manifest, reads, slices, workflows
 from barspark.schemas import BAR_COLUMNS, BAR_KEY, INDICATOR_KEY, OHLCV, SERIES_KEY, STANDARD_INDICATORS
 from barspark.settings import RUN_DATE
-from barspark.sources import csv_lines, upstream
 from barspark.sources.inputs import read_bars, read_checked_input, read_input
 from barspark.sources.layouts import BY_MONTH, BY_SYMBOL_AND_MONTH
 from barspark.sources.warehouse import Warehouse
@@ -42,7 +41,7 @@ def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_export(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """Export five years of the feed's five-minute bars into files by symbol, timeframe and month."""
     warehouse = Warehouse.scratch(spark, BY_SYMBOL_AND_MONTH)
-    bar_store.export_bars(warehouse, read_checked_input(spark, data_dir, "upstream_bars"), end=run_date)
+    bar_store.export_bars(warehouse, read_checked_input(spark, data_dir, "upstream_bars"), run_date)
     return warehouse.bar_files.read(with_month=True).drop("row_id")
 
 
@@ -97,14 +96,10 @@ def store_init(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE
 
 def tiered_bar_load(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """Serve each request from the store, the feed or the CSV lines, whichever first has bars for it."""
-    minutes = csv_lines.minute_bars(csv_lines.parse_lines(read_input(spark, data_dir, "csv_lines")))
-    fallbacks = {
-        "upstream": upstream.current_bars(read_checked_input(spark, data_dir, "upstream_bars")),
-        "csv": minutes.unionByName(csv_lines.resampled_bars(minutes)),
-    }
+    feed, lines = read_checked_input(spark, data_dir, "upstream_bars"), read_input(spark, data_dir, "csv_lines")
     warehouse = _with_monthly_store(read_checked_input(spark, data_dir, "ohlc_bars"))
     requests = with_range(read_input(spark, data_dir, "backtest_requests"), run_date)
-    return reads.load_tiered(warehouse, requests, fallbacks)
+    return reads.load_tiered(warehouse, requests, reads.feed_then_csv(feed, lines)).served
 
 
 def prewarm_slices(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
@@ -184,9 +179,9 @@ def indicator_align(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the manifest of the bar table as JSON, and return it."""
-    table = Warehouse.scratch(spark).manifest
+    table = Warehouse.scratch(spark).table("coverage", ["symbol", "timeframe"], file_format="json")
     table.overwrite(manifest.coverage(read_bars(spark, data_dir)))
-    return table.read().drop("by_month")
+    return table.read()
 
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:

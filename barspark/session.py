@@ -74,8 +74,3 @@ def numbered(rows: DataFrame, name: str, free_shuffles: bool = False) -> DataFra
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Return the optimizer's size estimate for ``rows``; no job is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

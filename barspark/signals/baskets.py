@@ -9,7 +9,7 @@ from barspark.functions.compare import above
 from barspark.functions.recurrences import memory, span_alpha
 from barspark.indicators.standard import smoothing
 from barspark.operators.lookup import lookup_side
-from barspark.operators.range_join import clamp_ranges, join_ranges, rows_for
+from barspark.operators.range_join import Ranges, clamp_ranges, join_ranges
 from barspark.operators.timeline import Timeline, has_long_sequence
 from barspark.session import checkpoint
 
@@ -67,13 +67,12 @@ def pair_ratio_zscore(legs: DataFrame, bars: DataFrame, period: int = 20, thresh
 
 def basket_signal(legs: DataFrame, bars: DataFrame, span: int = 20) -> DataFrame:
     """Count the legs whose close is above its exponential average, and signal when all of them are."""
-    periods = _holding_periods(legs, bars)
-    history, alpha = rows_for(bars, periods, with_history=True, keys=CONTRACT), span_alpha(span)
-    line = Timeline.of(history, CONTRACT, lookback=memory(alpha), split=has_long_sequence(bars, CONTRACT))
+    periods, alpha = Ranges(_holding_periods(legs, bars), ["leg_id"], CONTRACT), span_alpha(span)
+    line = Timeline.of(periods.rows_for(bars, with_history=True), CONTRACT, lookback=memory(alpha))
     trends = line.apply(smoothing(average=("close", alpha)), ["close"]).select(is_long=above("close", "average"))
-    quoted = _leg_bars(periods, trends, ["is_long"])
     return (
-        quoted.groupBy("basket_id", "ts", "legs")
+        periods.join(trends)
+        .groupBy("basket_id", "ts", "legs")
         .agg(*named(legs_quoted="count(*)", legs_long="count_if(is_long)"))
         .selectExpr("*", "legs_long = legs AS signal")
     )
