@@ -54,5 +54,6 @@ def template_backtest(spark: SparkSession, data_dir: str, run_date: datetime = R
 
 
 def catalog_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each indicator's whole template set traded as one long and short strategy on every series."""
-    return template_trading.backtest_strategies(read_bars(spark, data_dir), _templates(spark, data_dir))
+    """Each indicator's whole template set traded as one strategy on every series, or why it cannot be."""
+    catalog = _indicators(spark, data_dir), _templates(spark, data_dir)
+    return template_trading.backtest_strategies(read_bars(spark, data_dir), *catalog)

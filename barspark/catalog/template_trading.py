@@ -1,6 +1,7 @@
 """Runs the catalog's rule templates over the stored bars."""
 
 import math
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -14,6 +15,7 @@ from barspark.backtest.signals import operand_days, run_days
 from barspark.catalog.entries import TEMPLATE_KEY
 from barspark.functions.clock import within
 from barspark.functions.columns import named
+from barspark.operators.lookup import lookup_side
 from barspark.schemas import RULES_TYPE, SERIES_KEY
 from barspark.session import checkpoint, numbered
 
@@ -21,13 +23,14 @@ from barspark.session import checkpoint, numbered
 PAGE_ROWS = 1000
 
 _BOUND_RULE = f"{bind('left_operand', 'operator', 'right_operand', 'right_value')} AS rule"
+_USABLE = f"""{is_operator('operator')} AND {is_known_operand('left_operand')}
+    AND (right_operand IS NULL OR {is_known_operand('right_operand')})"""
 _PURPOSES = ["entry_long", "entry_short", "exit_long", "exit_short", "stop_loss", "take_profit", "filter"]
 
 
 def usable(rules: DataFrame) -> DataFrame:
     """Keep the templates that can be computed as they are written."""
-    right_side = f"right_operand IS NULL OR {is_known_operand('right_operand')}"
-    return rules.where(f"{is_operator('operator')} AND {is_known_operand('left_operand')} AND ({right_side})")
+    return rules.where(_USABLE)
 
 
 def _pages(items: DataFrame) -> list[Column]:
@@ -85,41 +88,70 @@ def compare_long_entries(
     )
 
 
-def backtest_strategies(bars: DataFrame, rules: DataFrame, limits: Limits | None = None) -> DataFrame:
-    """Trade each indicator's usable templates together, as one strategy, over the history of every series.
+def backtest_strategies(
+    bars: DataFrame, indicators: DataFrame, rules: DataFrame, stop_pct: float = 1.0, target_pct: float = 2.0
+) -> DataFrame:
+    """Trade each indicator's whole template set, as one strategy, over the history of every series.
+
+    A part of a set would be another strategy, so an indicator is only ``traded`` if all its templates
+    can be computed. Any other gets one row without a series or measures, whose ``status`` says why:
+    ``unusable_templates``, ``no_entry`` or ``no_bars``.
 
-    When flat, the strategy goes long if a long entry holds and no short one does, or short the other way
-    round, provided that all its filters hold. It leaves on the first of: a protective limit (by default
-    1% against it or 2% for it), a ``stop_loss`` rule, a ``take_profit`` rule, an exit rule for its side.
-    Stop and target rules are written from one side's view, so they guard the long side if there is one.
-    Crossings are real crossings. An indicator without a usable entry gives no rows.
+    When flat, a strategy goes long if a long entry holds and no short one does, or short the other way
+    round, provided that all its filters hold. It leaves on the first of: a default limit, a
+    ``stop_loss`` rule, a ``take_profit`` rule, an exit rule for its side. The default stop and target
+    apply only to a set without such a rule, and their exits are counted apart. Stop and target rules
+    are written from one side's view, so they guard the long side if there is one. Crossings are real.
     """
     lists = {f"{purpose}_rules": f"collect_list(rule) FILTER (WHERE purpose = '{purpose}')" for purpose in _PURPOSES}
-    rule_sets = usable(rules).selectExpr("slug", "purpose", _BOUND_RULE).groupBy("slug").agg(*named(**lists))
-    rule_sets = checkpoint(rule_sets.where("size(entry_long_rules) + size(entry_short_rules) > 0"))
-    runs = numbered(_with_each(_spans(bars), _pages(rule_sets)), "run_no")
+    status = """CASE WHEN unusable_templates > 0 THEN 'unusable_templates'
+                     WHEN size(entry_long_rules) + size(entry_short_rules) = 0 THEN 'no_entry' END"""
+    bound = rules.selectExpr("slug", "purpose", f"{_USABLE} AS usable", _BOUND_RULE)
+    rule_sets = checkpoint(
+        indicators.join(bound, "slug", "left")
+        .groupBy("slug")
+        .agg(*named(templates="count(purpose)", unusable_templates="count_if(NOT usable)", **lists))
+        .selectExpr("*", f"{status} AS fault")
+    )
+    complete = rule_sets.where("fault IS NULL").select("slug", *lists)
+    outcomes = _trade_sets(bars, complete, percent_limits(stop_pct, target_pct))
+    described = lookup_side(rule_sets.drop(*lists), at_most=rule_sets.count())
+    traded = outcomes.join(described, "slug").selectExpr("*", "'traded' AS status")
+    untraded = rule_sets if bars.isEmpty() else rule_sets.where("fault IS NOT NULL")
+    untraded = untraded.drop(*lists).selectExpr("*", "coalesce(fault, 'no_bars') AS status")
+    return traded.unionByName(untraded, allowMissingColumns=True).select(
+        "slug", "status", "templates", "unusable_templates", *outcomes.columns[1:]
+    )
+
 
-    days = run_days(bars, runs, ["run_no"], crossings=True).add(
+def _trade_sets(bars: DataFrame, rule_sets: DataFrame, defaults: Limits) -> DataFrame:
+    runs = numbered(_with_each(_spans(bars), _pages(rule_sets)), "run_no")
+    days = run_days(bars, runs, ["run_no"], [f"{purpose}_rules" for purpose in _PURPOSES], crossings=True).add(
         allowed=all_hold("filter_rules", crossings=True),
         **{purpose: any_holds(f"{purpose}_rules", crossings=True) for purpose in _PURPOSES if purpose != "filter"},
     )
     guards, never = ["stop_loss", "take_profit"], "array_repeat(false, size(times))"
+    unlimited = "array_repeat(double('infinity'), size(times))"
     days = days.add(
         go_long=both("entry_long", "allowed"),
         go_short=both("entry_short", "allowed"),
         **{f"short_{guard}": f"IF(size(entry_long_rules) = 0, {guard}, {never})" for guard in guards},
+        **{f"{guard}_unit": f"IF(size({guard}_rules) = 0, close, {unlimited})" for guard in guards},
     )
     leave = {
         LONG: {**{guard: guard for guard in guards}, "exit_rule": "exit_long"},
         SHORT: {**{guard: f"short_{guard}" for guard in guards}, "exit_rule": "exit_short"},
     }
-    strategy = Strategy({LONG: "go_long", SHORT: "go_short"}, limits or percent_limits(), leave)
+    limits = replace(defaults, unit="stop_loss_unit", target_unit="take_profit_unit")
+    strategy = Strategy({LONG: "go_long", SHORT: "go_short"}, limits, leave)
     counts = {
         "long_trades": f"count_if({results.CLOSED} AND side = {LONG})",
         "short_trades": f"count_if({results.CLOSED} AND side = {SHORT})",
-        "stop_exits": "count_if(exit_reason IN ('stop', 'stop_loss'))",
-        "target_exits": "count_if(exit_reason IN ('target', 'take_profit'))",
+        "stop_exits": "count_if(exit_reason = 'stop_loss')",
+        "target_exits": "count_if(exit_reason = 'take_profit')",
         "rule_exits": "count_if(exit_reason = 'exit_rule')",
+        "default_stop_exits": "count_if(exit_reason = 'stop')",
+        "default_target_exits": "count_if(exit_reason = 'target')",
     }
     grown = results.with_growth(ledger(days, strategy))
     return (
