@@ -1,9 +1,9 @@
 """Follows every series bar by bar, with a small fixed state per series and no reading of history.
 
 Batches must follow each other in time; within a batch, bars may come in any order. A bar that is
-not later than its series' last one is a replay and is skipped; late bars and corrections are the
-business of ``plans.indicator_store.refresh_indicators``. A task holds one series' share of one
-batch, so bound the batches with ``maxBytesPerTrigger`` or ``maxFilesPerTrigger``.
+not later than its series' last one, be it a replay, a correction or just late, cannot be used. It
+comes out as a row with ``skipped_bar`` set, for ``plans.indicator_store.refresh_indicators`` to take
+up. A task holds one series' share of one batch, so bound the batches with ``maxBytesPerTrigger``.
 """
 
 import json
@@ -12,29 +12,29 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from barspark.backtest.entry_counts import trend_with_momentum
 from barspark.backtest.positions import LONG, Limits, follow_signal, position_kernel
 from barspark.backtest.results import CLOSED, TRADE_COLUMNS
-from barspark.functions.clock import bucket_start, timeframe_minutes
 from barspark.functions.columns import ddl, named
 from barspark.indicators.standard import STANDARD_KERNEL, standard_step
 from barspark.operators.kernels import Columns, Kernel, dump_state
-from barspark.operators.resample import candle_aggregates
-from barspark.schemas import BAR_KEY, OHLCV, SERIES_KEY, STANDARD_INDICATORS
+from barspark.schemas import BAR_COLUMNS, BAR_KEY, OHLCV, OHLCV_FIELDS, SERIES_KEY, STANDARD_INDICATORS
 from barspark.sources.warehouse import Warehouse
 from barspark.streaming.feed import checkpointed
 
+_BAR = ["ts", *OHLCV]
+
 
 def _follow(bars: DataFrame, kernel: Kernel) -> DataFrame:
     """Run a kernel, which also gets ``ts``, over each series across batches; return the key and its outputs."""
 
     def advance(key: tuple, frames: Iterable[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
         state = json.loads(saved.get[0]) if saved.exists else {}
-        arrived = pd.concat(frames)
+        arrived, series = pd.concat(frames, ignore_index=True), dict(zip(SERIES_KEY, key))
         times, rows = np.unique(arrived["ts"].to_numpy(), return_index=True)
         if "last_ts" in state:
             rows = rows[times > np.datetime64(state["last_ts"])]
@@ -43,11 +43,14 @@ def _follow(bars: DataFrame, kernel: Kernel) -> DataFrame:
                 outputs = kernel.step({name: arrived[name].to_numpy()[rows] for name in ["ts", *kernel.inputs]}, state)
             saved.update((dump_state({**state, "last_ts": str(times[-1])}),))
             values = {name: np.ma.getdata(outputs[name]) for name in kernel.outputs}
-            yield pd.DataFrame({**dict(zip(SERIES_KEY, key)), **values})
+            yield pd.DataFrame({**series, **values, "skipped_bar": None})
+        if len(rows) < len(arrived):
+            skipped = [json.dumps(bar, default=str) for bar in arrived.drop(index=rows)[_BAR].to_dict("records")]
+            yield pd.DataFrame({**series, **dict.fromkeys(kernel.outputs), "skipped_bar": skipped})
 
-    schema = ddl({**dict.fromkeys(SERIES_KEY, "string"), **kernel.outputs})
-    series = bars.select(*BAR_KEY, *kernel.inputs).groupBy(*SERIES_KEY)
-    return series.applyInPandasWithState(advance, schema, "state STRING", "append", GroupStateTimeout.NoTimeout)
+    schema = ddl({**dict.fromkeys(SERIES_KEY, "string"), **kernel.outputs, "skipped_bar": "string"})
+    grouped = bars.select(*BAR_COLUMNS).groupBy(*SERIES_KEY)
+    return grouped.applyInPandasWithState(advance, schema, "state STRING", "append", GroupStateTimeout.NoTimeout)
 
 
 def live_indicators(bars: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def live_indicators(bars: DataFrame) -> DataFrame:
     rows = _follow(bars, Kernel(step, STANDARD_KERNEL.inputs, outputs))
     # pandas hands NaN over as null, but only a series' first bar has no RSI.
     restored = {"rsi_14": "IF(is_first, NULL, coalesce(rsi_14, double('NaN'))) AS rsi_14"}
-    return rows.selectExpr(*BAR_KEY, *(restored.get(name, name) for name in STANDARD_INDICATORS))
+    return rows.selectExpr(*BAR_KEY, *(restored.get(name, name) for name in STANDARD_INDICATORS), "skipped_bar")
 
 
 def live_trades(bars: DataFrame, limits: Limits | None = None) -> DataFrame:
@@ -73,25 +76,27 @@ def live_trades(bars: DataFrame, limits: Limits | None = None) -> DataFrame:
         return positions.step({"times": columns["ts"], "close": columns["close"], "signal": signal}, state)
 
     rows = _follow(bars, Kernel(step, STANDARD_KERNEL.inputs, positions.outputs))
-    return rows.where(CLOSED).select(*SERIES_KEY, *named(**TRADE_COLUMNS))
+    reported = rows.where(f"{CLOSED} OR skipped_bar IS NOT NULL")
+    return reported.select(*SERIES_KEY, *named(**TRADE_COLUMNS), "skipped_bar")
 
 
-def closed_candles(bars: DataFrame, timeframe: str = "5m", lateness: str = "10 minutes") -> DataFrame:
-    """Return a stream of longer candles, each emitted once, ``lateness`` after its end.
+def append_to(warehouse: Warehouse, name: str, rows: DataFrame) -> DataStreamWriter:
+    """Append a stream to the folder ``name``, with results and skipped bars in subfolders of their own.
 
-    This is the cheap alternative to ``feed.resample_minutes`` for bars that are never corrected: it
-    rewrites nothing, but ignores bars that come later than that. ``timeframe`` must divide the day.
+    Both are written exactly once, by way of the file sink's log.
     """
-    # A watermark needs an instant, so the exchange's clock is read as if it were UTC.
-    instant = "timestamp_seconds(bigint(ts - TIMESTAMP_NTZ '1970-01-01 00:00:00')) AS instant"
-    timed = bars.selectExpr("*", instant).withWatermark("instant", lateness).dropDuplicates([*BAR_KEY, "instant"])
-    minutes = timeframe_minutes(timeframe)
-    candles = timed.groupBy(*SERIES_KEY, F.window("instant", f"{minutes} minutes"))
-    return candles.agg(*named(start=bucket_start(minutes, "min(ts)")), *candle_aggregates()).selectExpr(
-        "symbol", f"'{timeframe}' AS timeframe", "series", "start AS ts", *OHLCV
-    )
+    writer = rows.selectExpr("*", "skipped_bar IS NOT NULL AS skipped").writeStream.partitionBy("skipped")
+    return checkpointed(writer.format("parquet").option("path", f"{warehouse.root}/{name}"), warehouse, name)
 
 
-def append_to(warehouse: Warehouse, name: str, rows: DataFrame) -> DataStreamWriter:
-    """Append a stream to the Parquet folder ``name``, exactly once by way of the file sink's log."""
-    return checkpointed(rows.writeStream.format("parquet").option("path", f"{warehouse.root}/{name}"), warehouse, name)
+def read_results(warehouse: Warehouse, name: str, schema: StructType | None = None) -> DataFrame:
+    """Return the results appended under ``name``. Give the stream's ``schema`` if there may be none yet."""
+    reader = warehouse.spark.read.schema(schema) if schema else warehouse.spark.read
+    return reader.parquet(f"{warehouse.root}/{name}").where("skipped_bar IS NULL").drop("skipped_bar", "skipped")
+
+
+def read_skipped(warehouse: Warehouse, name: str) -> DataFrame:
+    """Return the bars that the stream appended under ``name`` could not use."""
+    bar = f"from_json(skipped_bar, 'ts STRING, {OHLCV_FIELDS}') AS bar"
+    skipped = warehouse.spark.read.parquet(f"{warehouse.root}/{name}").where("skipped = 'true'").selectExpr("*", bar)
+    return skipped.selectExpr(*SERIES_KEY, "CAST(bar.ts AS TIMESTAMP_NTZ) AS ts", *(f"bar.{name}" for name in OHLCV))

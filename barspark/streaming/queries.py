@@ -1,33 +1,31 @@
 """Replays the tables in ``data_dir`` through the streaming jobs, and returns the tables they end with."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barspark.operators.timeline import chunk_rows, has_long_sequence
-from barspark.schemas import BAR_COLUMNS, BAR_KEY, OHLCV, SERIES_KEY
+from barspark.operators.timeline import chunk_rows
+from barspark.schemas import BAR_COLUMNS, BAR_KEY, OHLCV
 from barspark.sources.inputs import read_bars, read_input
 from barspark.sources.layouts import BY_MONTH_AND_DAY
 from barspark.sources.warehouse import Warehouse
 from barspark.streaming import feed, live_series
-from barspark.streaming.replay import LEAST_SLICES, Replay, run_replays, stage
+from barspark.streaming.replay import Replay, even_cuts, run_replays, series_cuts, stage
 
 
 def _as_received(spark: SparkSession, data_dir: str, name: str) -> Replay:
-    return stage(read_input(spark, data_dir, name), by="received_at")
+    rows = read_input(spark, data_dir, name)
+    return stage(rows, "received_at", even_cuts(rows, "received_at"))
 
 
 def _follow_bars(spark: SparkSession, data_dir: str, name: str, follow: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Replay the bars in time order, in enough slices to keep each series' share of a batch small."""
-    bars, slices = read_bars(spark, data_dir).select(*BAR_COLUMNS), LEAST_SLICES
-    if has_long_sequence(bars):
-        longest = bars.groupBy(*SERIES_KEY).count().selectExpr("max(count)").first()[0]
-        slices = max(slices, math.ceil(longest / chunk_rows(spark)))
-    warehouse, replay = Warehouse.scratch(spark), stage(bars, "ts", slices)
+    bars = read_bars(spark, data_dir).select(*BAR_COLUMNS)
+    cuts = [*even_cuts(bars, "ts"), *series_cuts(bars, chunk_rows(spark))]
+    warehouse, replay = Warehouse.scratch(spark), stage(bars, "ts", cuts)
     rows = follow(replay.stream)
     run_replays(live_series.append_to(warehouse, name, rows), [replay])
-    return spark.read.schema(rows.schema).parquet(f"{warehouse.root}/{name}")
+    return live_series.read_results(warehouse, name, rows.schema)
 
 
 def stream_resample(spark: SparkSession, data_dir: str) -> DataFrame:

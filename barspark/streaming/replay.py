@@ -1,12 +1,15 @@
 """Replays stored tables through a streaming job, as a backfill does."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from barspark.functions.clock import time_literal
+from barspark.functions.clock import date_of, time_literal
+from barspark.functions.columns import named
+from barspark.schemas import SERIES_KEY
 from barspark.session import scratch_path
 from barspark.sources.files import Files
 
@@ -27,15 +30,35 @@ class Replay:
             self.files.rename(f"staged/slice={number}", f"inbox/{number}")
 
 
-def stage(rows: DataFrame, by: str, slices: int = LEAST_SLICES) -> Replay:
-    """Copy ``rows`` to the shared folder in slices of similar size that follow each other in the time ``by``."""
-    spark = rows.sparkSession
+def even_cuts(rows: DataFrame, by: str, slices: int = LEAST_SLICES) -> list[datetime]:
+    """Return the times that cut ``rows`` into slices of similar size."""
+    shares = ", ".join(str(share / slices) for share in range(1, slices))
+    return rows.selectExpr(f"percentile_approx({by}, array({shares}), {10 * slices})").first()[0] or []
+
+
+def series_cuts(bars: DataFrame, limit: int) -> list[datetime]:
+    """Return midnights between which no series has more than ``limit`` bars, unless they all lie in one day.
+
+    Only the size of each day's largest series is fetched.
+    """
+    days = bars.groupBy(*SERIES_KEY, *named(day=date_of())).count().groupBy("day").max("count")
+    cuts, filled = [], 0
+    for day, most in sorted(days.collect()):
+        if filled and filled + most > limit:
+            cuts.append(datetime.combine(day, time.min))
+            filled = 0
+        filled += most
+    return cuts
+
+
+def stage(rows: DataFrame, by: str, cuts: Iterable[datetime]) -> Replay:
+    """Copy ``rows`` to the shared folder in slices, with a new one from each of the ``cuts`` in the time ``by``."""
+    spark, cuts = rows.sparkSession, set(cuts)
     folder = scratch_path(spark, "replay")
-    shares = ", ".join(str(share / slices) for share in range(1, slices + 1))
-    cuts = rows.selectExpr(f"percentile_approx({by}, array({shares}), {10 * slices})").first()[0] or []
-    number = f"size(filter(array({', '.join(map(time_literal, cuts[:-1]))}), cut -> cut < {by}))"
+    number = f"size(filter(array({', '.join(map(time_literal, sorted(cuts)))}), cut -> cut <= {by}))"
     rows.selectExpr("*", f"{number} AS slice").write.partitionBy("slice").parquet(f"{folder}/staged")
-    return Replay(spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/*"), slices, Files(spark, folder))
+    stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/*")
+    return Replay(stream, len(cuts) + 1, Files(spark, folder))
 
 
 def drain(job: DataStreamWriter) -> None:
