@@ -1,13 +1,12 @@
 """Finds the symbols whose hourly returns move together.
 
 Two symbols are compared over just the hours that they share, so no sketch of one symbol alone can
-rule a partner out, and an exact answer has to weigh every pair. Pairs never become rows, though:
-symbols are hashed into blocks of bounded size, each task takes two blocks and gets all their sums
-from a few matrix products, and only the pairs that pass the thresholds leave it.
+rule a partner out, and an exact answer has to weigh every pair that trades together. Pairs never
+become rows, though. Symbols that were active in the same period form blocks of bounded size. A task
+takes two blocks that share enough hours, gets all their sums from a few matrix products, and only
+the pairs that pass the thresholds leave it.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +19,9 @@ from barspark.operators.lookup import lookup_side
 from barspark.session import checkpoint
 
 BLOCK_SYMBOLS = 1000
-_LEAST_BLOCKS = 4
+BLOCK_POINTS = 2_000_000
+
+_WEEK_HOURS = 168
 
 # Matrices are built for this many hours at a time, and only for the symbols that trade in them.
 _SLAB_HOURS = 256
@@ -42,30 +43,69 @@ def hourly_returns(bars: DataFrame) -> DataFrame:
 
 
 def correlated_pairs(
-    bars: DataFrame, least_correlation: float = 0.85, least_hours: int = 18, block_symbols: int = BLOCK_SYMBOLS
+    bars: DataFrame,
+    least_correlation: float = 0.85,
+    least_hours: int = 18,
+    block_symbols: int = BLOCK_SYMBOLS,
+    block_points: int = BLOCK_POINTS,
 ) -> DataFrame:
     """Return the pairs of symbols that correlate highly. ``bars`` holds one positive series per symbol."""
-    histories = checkpoint(
-        hourly_returns(bars)
-        .groupBy("symbol")
-        .agg(*named(history="collect_list(struct(hour, change))"))
-        .where(f"size(history) >= {least_hours}")
-    )
-    blocks = max(_LEAST_BLOCKS, math.ceil(histories.count() / block_symbols))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_blocks(tile, least_correlation, least_hours)
 
     return (
-        histories.selectExpr("*", f"pmod(hash(symbol), {blocks}) AS block")
-        .selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS other")
-        .selectExpr("*", "least(block, other) AS left_block", "greatest(block, other) AS right_block")
+        tiled_histories(bars, least_hours, block_symbols, block_points)
         .groupBy("left_block", "right_block")
         .applyInArrow(compare, "one STRING, two STRING, common_hours BIGINT, correlation DOUBLE")
         .selectExpr("least(one, two) AS symbol_a", "greatest(one, two) AS symbol_b", "common_hours", "correlation")
     )
 
 
+def tiled_histories(bars: DataFrame, least_hours: int, block_symbols: int, block_points: int) -> DataFrame:
+    """Return each symbol's ``history`` once for each block that its own shares hours with, cut to their span."""
+    histories = checkpoint(
+        hourly_returns(bars)
+        .groupBy("symbol")
+        .agg(
+            *named(
+                history="collect_list(struct(hour, change))",
+                period=f"struct(min(hour) DIV {_WEEK_HOURS}, max(hour) DIV {_WEEK_HOURS})",
+                load=f"greatest(count(*) / {block_points}, 1D / {block_symbols})",
+            )
+        )
+        .where(f"size(history) >= {least_hours}")
+    )
+    # Periods are pairs of weeks, so there are few. Their symbols fill the blocks in that order.
+    periods = histories.groupBy("period").agg(*named(blocks="sum(load)"))
+    periods = periods.selectExpr("*", "sum(blocks) OVER (ORDER BY period) - blocks AS first_block")
+    block = "floor(first_block + blocks * pmod(xxhash64(symbol), 1000000) / 1000000) AS block"
+    placed = histories.join(lookup_side(periods), "period").selectExpr("symbol", "history", block)
+    return (
+        placed.join(lookup_side(_tiles(placed, least_hours)), "block")
+        .selectExpr(
+            "symbol",
+            "filter(history, point -> point.hour >> 6 BETWEEN first_word AND last_word) AS history",
+            "block",
+            "least(block, other) AS left_block",
+            "greatest(block, other) AS right_block",
+        )
+        .where(f"size(history) >= {least_hours}")
+    )
+
+
+def _tiles(placed: DataFrame, least_hours: int) -> DataFrame:
+    """Pair the blocks that have enough hours in common. A block's hours are bits, in words of 64."""
+    hours = placed.selectExpr("block", "explode(history.hour) AS hour")
+    words = hours.groupBy("block", *named(word="hour >> 6")).agg(*named(hours="bit_or(1L << (hour & 63))"))
+    return (
+        words.join(words.toDF("other", "word", "other_hours"), "word")
+        .groupBy("block", "other")
+        .agg(*named(shared="sum(bit_count(hours & other_hours))", first_word="min(word)", last_word="max(word)"))
+        .where(f"shared >= {least_hours}")
+    )
+
+
 def correlated_groups(bars: DataFrame, pairs: DataFrame) -> DataFrame:
     """Give each symbol its group, named after the least member, the group's size and its own number of links."""
     edges = checkpoint(pairs.selectExpr("symbol_a AS a", "symbol_b AS b"))

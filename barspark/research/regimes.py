@@ -14,7 +14,6 @@ Centre = tuple[float, float]
 
 # The clustering has settled when a step moves no more than this share of the days.
 _SETTLED_SHARE = 0.01
-_MAX_STEPS = 200
 
 _CENTRE = {"return_pct": "avg(return_pct)", "range_pct": "avg(range_pct)", "days": "count(*)"}
 
@@ -54,14 +53,15 @@ def cluster(shapes: DataFrame, count: int = 4) -> str:
     """Return SQL that numbers a day's regime from 1, by the rising mean return of the regimes.
 
     This is k-means, one aggregation per step. It starts from equal groups by return rather than at
-    random, so the result is repeatable and never worse than that plain split.
+    random, so the result is repeatable and never worse than that plain split. Every step that moves a
+    day lowers the summed squared distances, so it always settles.
     """
     cuts = shapes.approxQuantile("return_pct", [share / count for share in range(1, count)], 1e-4)
     if not cuts:
         return "int(NULL)"
     assignment, earlier = " + ".join(f"int(return_pct > {cut}D)" for cut in cuts), "-1"
     means: dict[int, Centre] = {}
-    for _ in range(_MAX_STEPS):
+    while True:
         measures = named(**_CENTRE, moved="count_if(moved)")
         labelled = shapes.selectExpr("*", f"{assignment} AS label", f"label != {earlier} AS moved")
         clusters = labelled.groupBy("label").agg(*measures).collect()
