@@ -5,11 +5,13 @@ from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barspark.plain_sql import plain_sql
 from barspark.schemas import INPUT_SCHEMAS
+from barspark.sources.files import Files
 
 MONDAY = datetime(2025, 6, 2, 9, 15)
 
@@ -47,6 +49,34 @@ def request(request_id, *entry_rules, **fields):
     return {"request_id": request_id, "entry_rules": list(entry_rules), "exit_rules": [], **usual, **fields}
 
 
+def ranges(spark, wanted):
+    """Numbered ranges on five-minute spot series, from tuples of symbol, start and end."""
+    return spark.createDataFrame(
+        [(number, symbol, "5m", "spot", start, end) for number, (symbol, start, end) in enumerate(wanted)],
+        "request_id LONG, symbol STRING, timeframe STRING, series STRING, "
+        "range_start TIMESTAMP_NTZ, range_end TIMESTAMP_NTZ",
+    )
+
+
+class Stopped(Exception):
+    pass
+
+
+def run_with_a_stop(job, before_commit, monkeypatch, raising=Stopped):
+    """Run a job until just before one of its commits, then run it again from the start and return its result."""
+    commits, publish = iter(range(before_commit)), Files.publish_text
+
+    def publish_or_stop(*args):
+        if next(commits, None) is None:
+            raise Stopped
+        publish(*args)
+
+    with monkeypatch.context() as patch, pytest.raises(raising):
+        patch.setattr(Files, "publish_text", publish_or_stop)
+        job()
+    return job()
+
+
 def sql_result(data_dir, name):
     """Run one of the plain SQL statements over a folder of input tables."""
     with duckdb.connect() as connection:

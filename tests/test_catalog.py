@@ -42,8 +42,8 @@ def trade_bar_by_bar(bars):
             continue
         guarded = side == 1 or not hits["entry_long"]
         reasons = [
-            ("stop_exits", move <= -1 + 1e-9),
-            ("target_exits", move >= 2 - 1e-9),
+            ("default_stop_exits", not hits["stop_loss"] and move <= -1 + 1e-9),
+            ("default_target_exits", not hits["take_profit"] and move >= 2 - 1e-9),
             ("stop_exits", guarded and any(hits["stop_loss"])),
             ("target_exits", guarded and any(hits["take_profit"])),
             ("rule_exits", any(hits["exit_long" if side == 1 else "exit_short"])),
@@ -56,6 +56,7 @@ def trade_bar_by_bar(bars):
         "bars": len(bars),
         "total_trades": len(pnls),
         **{name: counts[name] for name in ("long_trades", "short_trades", "stop_exits", "target_exits", "rule_exits")},
+        **{name: counts[name] for name in ("default_stop_exits", "default_target_exits")},
         "win_rate": 100 * sum(pnl > 0 for pnl in pnls) / max(len(pnls), 1),
         "total_pnl": float(sum(pnls)),
         "max_drawdown_pct": deepest,
@@ -73,10 +74,18 @@ def test_whole_strategies_equal_a_bar_by_bar_simulation(request, session, folder
     for row in sorted(records(sql_result(folder, "template_hits")), key=lambda row: row["ts"]):
         _, hits = runs[tuple(row[name] for name in key)].setdefault(row["ts"], (row["close"], defaultdict(list)))
         hits[row["purpose"]].append(row["hit"])
+    listed = {row["slug"]: row["rule_count"] for row in records(sql_result(folder, "catalog_seed"))}
+    usable = Counter(row["slug"] for row in records(sql_result(folder, "usable_templates")))
+    sets = {slug: {"templates": count, "unusable_templates": count - usable[slug]} for slug, count in listed.items()}
     expected = [
-        {**dict(zip(key, run)), **trade_bar_by_bar(list(bars.values()))}
+        {**dict(zip(key, run)), "status": "traded", **sets[run[0]], **trade_bar_by_bar(list(bars.values()))}
         for run, bars in runs.items()
-        if any(hits["entry_long"] or hits["entry_short"] for _, hits in bars.values())
+        if listed[run[0]] == usable[run[0]]
+        if any(hits["entry_long"] + hits["entry_short"] for _, hits in bars.values())
     ]
-    assert all(any(row[name] for row in expected) for name in ("long_trades", "short_trades", "rule_exits"))
+    assert all(any(row[name] for row in expected) for name in ("long_trades", "short_trades", "default_target_exits"))
+    for slug in listed.keys() - {row["slug"] for row in expected}:
+        status = "unusable_templates" if listed[slug] > usable[slug] else "no_entry"
+        expected.append({**dict.fromkeys(expected[0]), "slug": slug, "status": status, **sets[slug]})
+    assert any(row["status"] == "unusable_templates" and usable[row["slug"]] for row in expected)
     assert_same_rows(queries.catalog_strategy_backtest(session, folder), expected)

@@ -1,8 +1,9 @@
 import math
 
+import numpy as np
 import pytest
 
-from barspark.indicators import registry
+from barspark.indicators import operands, registry
 from barspark.indicators.standard import standard_indicators
 from barspark.schemas import BAR_KEY
 from barspark.sources.inputs import read_bars
@@ -19,6 +20,7 @@ def test_single_indicators_equal_the_stored_columns(spark, awkward_dir, name):
     ("name", "parameters", "column", "expected"),
     [
         ("sma", {"window": 1}, "sma_1", [2, 5, 3]),
+        ("sma_50", {"window": 2}, "sma_50", [None, 3.5, 4]),
         ("sma_2", {}, "sma_2", [None, 3.5, 4]),
         ("ema", {"span": 3}, "ema_3", [2, 4, 24 / 7]),
         ("ema", {"span": 3, "adjust": False}, "ema_3", [2, 3.5, 3.25]),
@@ -65,3 +67,25 @@ def test_unknown_names_fail_and_new_indicators_can_be_registered(spark, monkeypa
     assert values(registry.compute(bars, "scaled", by=3), "scaled") == [6]
     with pytest.raises(ValueError):
         registry.register("ema", standard_indicators)
+
+
+def test_operands_and_families_can_be_registered_and_overrides_last_for_one_call(spark, monkeypatch):
+    for name in ("FAMILIES", "OPERANDS"):
+        monkeypatch.setattr(operands, name, dict(getattr(operands, name)))
+    with pytest.raises(KeyError, match="family"):
+        operands.register_operand("double_close", "scaled", by=2)
+    operands.register_family("scaled", operands.Family(lambda bars, _, by: by * bars["close"], lambda by: 0))
+    operands.register_operand("double_close", "scaled", by=2)
+
+    calls = [("double_close", {"by": 3}), ("double_close", {}), ("double_close", {"by": 2})]
+    computed = operands.compute_operands(frame(spark, "ohlc_bars", bars_closing_at([5])), calls)
+    assert values(computed, "params", "indicator_value") == [('{"by":2}', 10), ('{"by":3}', 15)]
+    for name, overrides in [("triple_close", {}), ("ema_20", {"period": 3})]:
+        with pytest.raises(KeyError):
+            operands.resolve(name, overrides)
+
+
+def test_lines_of_one_family_are_computed_together():
+    names, state = ["bb_upper_20", "bb_lower_20", "macd_line", "macd_signal"], {}
+    operands.values_of([operands.resolve(name) for name in names], {"close": np.arange(30.0)}, state)
+    assert len(state) == 2

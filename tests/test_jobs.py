@@ -8,11 +8,21 @@ from barspark.indicators.standard import standard_indicators
 from barspark.plans import bar_store, indicator_store, manifest, reads, slices, workflows
 from barspark.schemas import BAR_KEY, INDICATOR_KEY, STANDARD_INDICATORS
 from barspark.settings import RUN_DATE
-from barspark.sources.files import Files
 from barspark.sources.inputs import read_bars, read_input
 from barspark.sources.layouts import BY_MONTH, BY_MONTH_AND_DAY, BY_SYMBOL_AND_MONTH, with_symbol_buckets
 from barspark.sources.warehouse import Warehouse
-from tests.support import MONDAY, assert_same_rows, bar, bars_closing_at, feed_row, frame, records, values
+from tests.support import (
+    MONDAY,
+    assert_same_rows,
+    bar,
+    bars_closing_at,
+    feed_row,
+    frame,
+    ranges,
+    records,
+    run_with_a_stop,
+    values,
+)
 
 APRIL, MAY = datetime(2025, 4, 7, 10), datetime(2025, 5, 5, 10)
 DAY = timedelta(days=1)
@@ -21,29 +31,10 @@ LAYOUTS = [BY_MONTH, BY_SYMBOL_AND_MONTH, BY_MONTH_AND_DAY, with_symbol_buckets(
 every_layout = pytest.mark.parametrize("layout", LAYOUTS, ids="-".join)
 
 
-class Stopped(Exception):
-    pass
-
-
-def run_with_a_stop(job, before_commit, monkeypatch):
-    """Run a job until just before one of its commits, then run it again from the start."""
-    commits, publish = iter(range(before_commit)), Files.publish_text
-
-    def publish_or_stop(*args):
-        if next(commits, None) is None:
-            raise Stopped
-        publish(*args)
-
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Files, "publish_text", publish_or_stop)
-        job()
-    job()
-
-
 def assert_consistent(warehouse):
     """The manifest and the indicator files both follow from the monthly store."""
     bars = warehouse.bar_files.read()
-    assert_same_rows(warehouse.manifest.read(), manifest.coverage(bars))
+    assert_same_rows(manifest.stored_coverage(warehouse), manifest.coverage(bars))
     assert_same_rows(warehouse.indicator_files.read().select(*BAR_KEY, *STANDARD_INDICATORS), standard_indicators(bars))
 
 
@@ -76,6 +67,23 @@ def test_an_export_replaces_only_the_months_of_the_series_it_carries(spark, tmp_
         bar_store.export_bars(warehouse, frame(spark, "upstream_bars", feed).drop("close"), RUN_DATE)
 
 
+@pytest.mark.parametrize("chosen", [{"days_back": 3}, {"start": MONDAY + 9 * DAY}, {"end": MONDAY + 2 * DAY}])
+def test_a_short_export_loses_no_bar_of_its_months(spark, warehouse, chosen):
+    rows = [feed_row(day, MONDAY + day * DAY, day) for day in range(25)]
+    bar_store.store_months(warehouse, frame(spark, "ohlc_bars", rows[:20]))
+    bar_store.export_bars(warehouse, frame(spark, "upstream_bars", rows), datetime(2025, 6, 22), **chosen)
+    assert values(warehouse.bar_files.read(), "row_id") == list(range(20))
+
+
+def test_a_candle_whose_volume_overflows_is_set_aside(spark, warehouse):
+    most = 2**63 - 1
+    volumes = {"09:15": most, "09:16": most, "09:20": most, "09:21": most, "09:22": -most, "09:25": -most, "09:26": -1}
+    minutes = (f"A,2025-06-02 {time}:00,1,1,1,1,{volume}" for time, volume in volumes.items())
+    assert bar_store.import_csv(warehouse, lines(spark, *minutes)) == 2
+    assert values(warehouse.imported_bars.read(), "volume") == [-most - 1, most]
+    assert values(warehouse.rejects("csv_candles").read(), "ts") == [MONDAY]
+
+
 @pytest.mark.parametrize("before_commit", range(3))
 def test_the_nightly_run_survives_a_stop_at_any_step(spark, warehouse, monkeypatch, before_commit):
     stored = frame(spark, "ohlc_bars", [bar(MAY, 1), bar(MONDAY, 2)])
@@ -179,13 +187,9 @@ def test_registering_symbols_again_inserts_nothing(spark, warehouse):
 def test_bars_served_by_a_fallback_are_written_back_once_beside_the_stored_ones(spark, warehouse):
     bar_store.store_months(warehouse, frame(spark, "ohlc_bars", [bar(MONDAY, 1)]))
     fallback = frame(spark, "ohlc_bars", bars_closing_at([2, 3, 4, 5], step=DAY))
-    wanted = [(0, 0, 2), (1, 1, 3), (2, 1, 2), (3, 9, 10)]
-    requests = spark.createDataFrame(
-        [(number, "A", "5m", "spot", MONDAY + start * DAY, MONDAY + end * DAY) for number, start, end in wanted],
-        "request_id LONG, symbol STRING, timeframe STRING, series STRING, "
-        "range_start TIMESTAMP_NTZ, range_end TIMESTAMP_NTZ",
-    )
-    served = reads.load_tiered(warehouse, requests, {"vendor": fallback})
+    wanted = [(0, 2), (1, 3), (1, 2), (9, 10)]
+    requests = ranges(spark, [("A", MONDAY + start * DAY, MONDAY + end * DAY) for start, end in wanted])
+    served = reads.load_tiered(warehouse, requests, {"vendor": fallback}).served
     assert values(served, "request_id", "tier", "bars") == [
         (0, "store", 1), (1, "vendor", 2), (2, "vendor", 1), (3, "none", 0)
     ]

@@ -8,8 +8,17 @@ from types import SimpleNamespace
 import pytest
 
 from barspark import session
+from barspark.backtest.engine import summarize
+from barspark.backtest.requests import validate
+from barspark.backtest.rules import OPERANDS
+from barspark.backtest.signals import signal_days
 from barspark.operators import lookup
+from barspark.plans.bar_store import as_file_rows
 from barspark.queries import all_queries
+from barspark.settings import RUN_DATE
+from barspark.sources.inputs import read_bars
+from barspark.sources.warehouse import Warehouse
+from tests.support import MONDAY, bar, frame, request, rule
 
 
 def plan_of(rows):
@@ -53,6 +62,31 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):
     }
 
 
+def test_a_backtest_scans_only_its_own_symbol_and_time(spark, sample_dir, tmp_path):
+    files = Warehouse(spark, str(tmp_path), symbol_buckets=4).bar_files
+    files.overwrite(as_file_rows(read_bars(spark, sample_dir)))
+    runs = validate(frame(spark, "backtest_requests", [request(1, symbol="KAVRIX")]), RUN_DATE)
+    plan = plan_of(summarize(files.read_with_folders(), runs))
+    (folders,), (pushed,) = (re.findall(f"{kind}Filters: (.*)", plan) for kind in ("Partition", "Pushed"))
+    assert re.search(r"month#\d+ <= 2025-07", folders) and "dynamicpruningexpression(symbol_bucket_of_4" in folders
+    assert "LessThanOrEqual(ts,2025-07-05" in pushed and "GreaterThanOrEqual(symbol,KAVRIX)" in pushed
+
+
+def test_operands_that_no_run_on_a_series_reads_are_not_shipped(spark):
+    bars = frame(spark, "ohlc_bars", [bar(MONDAY, 1), bar(MONDAY, 1, symbol="B")])
+    requests = [request(1), request(2, rule("atr_14", "less_than", "high"), symbol="B")]
+    days = signal_days(bars, validate(frame(spark, "backtest_requests", requests), RUN_DATE), ["request_id"]).rows
+    shipped = {row.symbol: {name for name in OPERANDS if row[name]} for row in days.collect()}
+    assert shipped == {"A": {"close", "ema_20"}, "B": {"close", "high", "atr_14"}}
+
+
+@pytest.mark.parametrize("name", ["aroon", "adx", "registry_indicators"])
+def test_with_cut_series_a_bounded_look_back_still_takes_one_scan_and_one_shuffle(chunking_spark, sample_dir, name):
+    plan = plan_of(all_queries()[name](chunking_spark, sample_dir))
+    assert (plan.count("ReadSchema"), operators(plan).count("Exchange")) == (1, 1)
+    assert re.search(r"hashpartitioning\(.*_chunk", plan)
+
+
 def test_the_latest_bars_are_limited_before_the_shuffle(spark, sample_dir):
     used = operators(plan_of(all_queries()["latest_bars"](spark, sample_dir)))
     assert used.index("WindowGroupLimit") < used.index("Exchange")

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
+from barspark.functions.columns import named
 from barspark.research import correlation, direction, queries, regimes
 from barspark.research.distributions import return_quantiles
 from barspark.schemas import SERIES_KEY
@@ -61,6 +62,17 @@ def test_blocked_correlation_equals_pandas_on_ragged_histories(spark, block_symb
     )
 
 
+def test_symbols_of_different_periods_never_meet_and_tiles_are_bounded_in_points(spark):
+    starts = {f"{era}{number}": MONDAY - years * 365 * DAY for years, era in enumerate("ABC") for number in range(32)}
+    rows = [row for name, start in starts.items() for row in bars_closing_at(range(1, 66), start, HOUR, symbol=name)]
+    tiled = correlation.tiled_histories(frame(spark, "ohlc_bars", rows), 18, block_symbols=1000, block_points=512)
+    tiles = tiled.groupBy("left_block", "right_block").agg(
+        *named(eras="count(DISTINCT left(symbol, 1))", points="sum(size(history))")
+    )
+    assert set(values(tiles, "eras")) == {1} and max(values(tiles, "points")) <= 4 * 512
+    assert tiled.count() <= 4 * len(starts)
+
+
 def test_the_direction_model_finds_momentum_in_held_out_bars_and_can_be_loaded_again(spark, tmp_path):
     rng, drift, closes = random.Random(6), 0.0, [1000.0]
     for _ in range(6000):

@@ -6,14 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barspark.indicators.standard import standard_indicators
-from barspark.operators.resample import resample
-from barspark.plans.manifest import coverage
-from barspark.schemas import INPUT_SCHEMAS
+from barspark.plans.manifest import coverage, stored_coverage
+from barspark.schemas import BAR_COLUMNS, INPUT_SCHEMAS
+from barspark.session import scratch_path
+from barspark.sources.layouts import BY_MONTH_AND_DAY
+from barspark.sources.warehouse import Warehouse
 from barspark.streaming import feed, live_series
-from barspark.streaming.replay import drain
-from tests.support import MONDAY, assert_same_rows, bars_closing_at, feed_row, frame, values
+from barspark.streaming.replay import drain, run_replays, series_cuts, stage
+from tests.support import MONDAY, assert_same_rows, bar, bars_closing_at, feed_row, frame, run_with_a_stop, values
 
-MINUTE = timedelta(minutes=1)
+MINUTE, DAY = timedelta(minutes=1), timedelta(days=1)
 
 
 class Inbox:
@@ -41,7 +43,7 @@ def test_a_batch_that_failed_halfway_is_repeated_without_doubling(spark, warehou
     drain(job)
     assert values(warehouse.bar_files.read(), "row_id") == [5, 7]
     assert values(warehouse.rejects("upstream_stream").read(), "row_id", "reason") == [(6, "unlisted_symbol")]
-    assert_same_rows(warehouse.manifest.read(), coverage(warehouse.bar_files.read()))
+    assert_same_rows(stored_coverage(warehouse), coverage(warehouse.bar_files.read()))
 
 
 def test_a_late_correction_can_lower_a_candles_high(spark, warehouse, tmp_path):
@@ -53,13 +55,39 @@ def test_a_late_correction_can_lower_a_candles_high(spark, warehouse, tmp_path):
         assert values(feed.live_candles(warehouse).read(), "high", "minutes") == [(high, 2)]
 
 
-def test_closed_candles_wait_for_the_watermark_and_then_equal_the_batch_ones(spark, warehouse, tmp_path):
-    inbox, rows = Inbox(spark, tmp_path, "ohlc_bars"), bars_closing_at(range(23), step=MINUTE, timeframe="1m")
-    for part in (rows[:3] + rows[4:12], rows[2:5], rows[12:]):
-        inbox.add(part)
-        drain(live_series.append_to(warehouse, "candles", live_series.closed_candles(inbox.stream)))
-    expected = resample(frame(spark, "ohlc_bars", rows[:10]), ["symbol", "series"], "5m").drop("source_bars")
-    assert_same_rows(spark.read.parquet(f"{warehouse.root}/candles").drop("timeframe"), expected)
+def test_a_batch_rewrites_and_describes_only_its_own_days(spark, tmp_path):
+    warehouse, inbox = Warehouse(spark, str(tmp_path), BY_MONTH_AND_DAY), Inbox(spark, tmp_path, "upstream_bars")
+    job = feed.store_bars(warehouse, inbox.stream, frame(spark, "instruments", [{"symbol": "A"}]))
+    inbox.add([feed_row(1, MONDAY, 1)])
+    drain(job)
+    before = warehouse.manifest.version()
+    for file in tmp_path.glob("bar_files/**/*.parquet"):
+        file.write_bytes(b"damaged on purpose, to prove that it is not read again")
+
+    inbox.add([feed_row(2, MONDAY + DAY, 2)])
+    drain(job)
+    assert warehouse.manifest.version().changed_since(before) == {"5m/2025-06/2025-06-03"}
+    assert values(stored_coverage(warehouse), "months", "bars") == [(["2025-06"], 2)]
+
+
+def test_no_series_exceeds_the_limit_in_a_replayed_batch_however_skewed_the_history(spark):
+    early = bars_closing_at(range(600), MONDAY - 200 * DAY, step=timedelta(hours=2), symbol="HOT")
+    recent = [row for number in range(60) for row in bars_closing_at(range(40), symbol=str(number))]
+    bars = frame(spark, "ohlc_bars", early + recent)
+    replay, seen = stage(bars, "ts", series_cuts(bars, 100)), []
+    job = replay.stream.writeStream.foreachBatch(lambda rows, _: seen.extend(rows.groupBy("symbol").count().collect()))
+    run_replays(job.option("checkpointLocation", scratch_path(spark, "progress")), [replay])
+    sizes = [row["count"] for row in seen]
+    assert max(sizes) <= 100 and sum(sizes) == 3000
+
+
+def test_fills_survive_a_stop_between_their_two_commits(spark, warehouse, tmp_path, monkeypatch):
+    signals, bars = Inbox(spark, tmp_path, "external_signals"), Inbox(spark, tmp_path, "upstream_bars")
+    signals.add([{"signal_id": 1, "symbol": "A", "kind": "entry", "fired_at": MONDAY}])
+    bars.add([feed_row(1, MONDAY + 5 * MINUTE, 7)])
+    job = feed.fill_signals(warehouse, signals.stream, bars.stream)
+    run_with_a_stop(lambda: drain(job), 1, monkeypatch, StreamingQueryException)
+    assert values(feed.signal_fills(warehouse).read(), "signal_id", "fill_price") == [(1, 7)]
 
 
 def test_a_signal_is_refilled_by_an_earlier_bar_that_arrives_later_even_across_midnight(spark, warehouse, tmp_path):
@@ -73,13 +101,17 @@ def test_a_signal_is_refilled_by_an_earlier_bar_that_arrives_later_even_across_m
         assert values(feed.signal_fills(warehouse).read(), "fill_price") == [price]
 
 
-def test_averages_and_open_positions_survive_restarts_and_replayed_bars(spark, warehouse, tmp_path):
+def test_averages_and_open_positions_survive_restarts_and_unusable_bars_are_recorded(spark, warehouse, tmp_path):
     inbox, rows = Inbox(spark, tmp_path, "ohlc_bars"), bars_closing_at([99, 100, 100.5, 101, 103, 104])
-    for part in (rows[:2], rows[1:4], rows[3:]):
+    late = bar(MONDAY + MINUTE, 50.05, volume=2**63 - 1)
+    for part in (rows[:2], rows[1:4], [late, *rows[3:], rows[5]]):
         inbox.add(part[::-1])
         drain(live_series.append_to(warehouse, "indicators", live_series.live_indicators(inbox.stream)))
         drain(live_series.append_to(warehouse, "trades", live_series.live_trades(inbox.stream)))
 
     expected = standard_indicators(frame(spark, "ohlc_bars", rows))
-    assert_same_rows(spark.read.parquet(f"{warehouse.root}/indicators"), expected)
-    assert values(spark.read.parquet(f"{warehouse.root}/trades"), "entry_price", "exit_price") == [(100, 103)]
+    assert_same_rows(live_series.read_results(warehouse, "indicators"), expected)
+    assert values(live_series.read_results(warehouse, "trades"), "entry_price", "exit_price") == [(100, 103)]
+    skipped = frame(spark, "ohlc_bars", [late, *rows[1::2]]).select(*BAR_COLUMNS)
+    for name in ("indicators", "trades"):
+        assert_same_rows(live_series.read_skipped(warehouse, name), skipped)

@@ -5,16 +5,22 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from barspark.plans.bar_store import as_file_rows
+from barspark.operators.range_join import Ranges
+from barspark.plans.bar_store import as_file_rows, replace_months
 from barspark.sources.files import Files
 from barspark.sources.layouts import BY_SYMBOL_AND_MONTH
 from barspark.sources.warehouse import Warehouse
 from tests.awkward_tables import ODD_SYMBOLS
-from tests.support import MONDAY, bar, bars_closing_at, frame, values
+from tests.support import MONDAY, bar, bars_closing_at, frame, ranges, values
 
 MAY, JULY = datetime(2025, 5, 5, 10), datetime(2025, 7, 1)
 
 
+def read_range(table, start, end, symbols):
+    asked = ranges(table.spark, [(symbol, start, end) for symbol in symbols])
+    return Ranges(asked, ["request_id"]).rows_for(table.read_with_folders(), with_history=False)
+
+
 def test_an_upsert_rewrites_only_its_partitions_and_open_readers_keep_their_version(spark, warehouse):
     table = warehouse.bars
     table.overwrite(frame(spark, "ohlc_bars", [bar(MAY, 1), bar(MONDAY, 2)]))
@@ -25,30 +31,32 @@ def test_an_upsert_rewrites_only_its_partitions_and_open_readers_keep_their_vers
     assert after["5m/2025-05"] == before["5m/2025-05"] != after["5m/2025-06"]
     assert values(table.read(), "close") == [1, 3, 4]
     assert values(opened, "close") == [1, 2]
-    assert table.unused_folders() == [f"{table.path}/write={before['5m/2025-06'][0]}/timeframe_dir=5m/month=2025-06"]
 
 
 def test_with_symbol_buckets_an_upsert_leaves_most_of_its_month_alone(spark, tmp_path):
     rows = [bar(MONDAY, 1, symbol=symbol) for symbol in (*ODD_SYMBOLS, *"ABCDEFGH")]
     Warehouse(spark, str(tmp_path), symbol_buckets=4).bars.overwrite(frame(spark, "ohlc_bars", rows))
     table = Warehouse(spark, str(tmp_path)).bars
+    before = table.version()
     table.upsert(frame(spark, "ohlc_bars", [bar(MONDAY, 2, symbol="ÖL 30")]))
 
-    assert (len(table.version().partitions), len(table.unused_folders())) == (4, 1)
+    assert (len(table.version().partitions), len(table.version().changed_since(before))) == (4, 1)
     assert table.read().count() == len(rows)
-    assert values(table.read_range(MAY, JULY, ["ÖL 30", "it's"]), "close") == [1, 2]
+    assert values(read_range(table, MAY, JULY, ["ÖL 30", "it's"]), "close") == [1, 2]
+
 
+def test_the_buckets_do_not_follow_the_sessions_shuffle_partitions(spark, tmp_path):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 2000)
+    assert Warehouse(wide, str(tmp_path)).bars.version() == Warehouse(spark, str(tmp_path)).bars.version()
 
-def test_appending_keeps_the_stored_files_and_compacting_merges_them(spark, warehouse):
+
+def test_appending_keeps_the_stored_files(spark, warehouse):
     table = warehouse.bars
     table.overwrite(frame(spark, "ohlc_bars", [bar(MAY, 1), bar(MONDAY, 2)]))
     (first,) = table.version().partitions["5m/2025-06"]
     table.append(frame(spark, "ohlc_bars", [bar(MONDAY, 3, symbol="B")]))
     assert table.version().partitions["5m/2025-06"][:-1] == [first]
-
-    table.compact()
-    partitions = table.version().partitions
-    assert partitions["5m/2025-05"] == [first] and len(partitions["5m/2025-06"]) == 1
     assert values(table.read(), "close") == [1, 2, 3]
 
 
@@ -66,7 +74,6 @@ def test_a_stop_before_the_commit_leaves_the_old_table(spark, warehouse, monkeyp
 
     table.upsert(batch)
     assert values(table.read(), "close") == [5, 6]
-    assert len(table.unused_folders()) == 2
 
 
 def test_a_second_writer_fails_instead_of_undoing_the_first(spark, warehouse):
@@ -97,7 +104,7 @@ def test_symbol_folders_hold_any_symbol_in_time_order_and_are_pruned(spark, tmp_
     shuffled = frame(spark, "ohlc_bars", random.Random(3).sample(rows, len(rows)))
     Warehouse(spark, str(tmp_path), BY_SYMBOL_AND_MONTH).bar_files.overwrite(as_file_rows(shuffled))
 
-    files = list(Path(tmp_path).glob("bar_files/*/symbol_dir=*/timeframe_dir=5m/month=*/*.parquet"))
+    files = list(Path(tmp_path).glob("bar_files/*/timeframe_dir=5m/month=*/symbol_dir=*/*.parquet"))
     assert len(files) == 2 * len(ODD_SYMBOLS)
     for file in files:
         times = pq.ParquetFile(file).read()["ts"].to_pylist()
@@ -105,11 +112,23 @@ def test_symbol_folders_hold_any_symbol_in_time_order_and_are_pruned(spark, tmp_
 
     reopened = Warehouse(spark, str(tmp_path)).bar_files
     for symbol in ODD_SYMBOLS:
-        found = reopened.read_range(MONDAY, MONDAY + timedelta(days=2), [symbol], "5m")
+        found = read_range(reopened, MONDAY, MONDAY + timedelta(days=2), [symbol])
         assert values(found, "symbol", "close") == [(symbol, 0), (symbol, 1)]
 
     # Unreadable files prove that other symbols' and months' folders are not opened.
     for file in files:
-        if "symbol_dir=007/timeframe_dir=5m/month=2025-06" not in str(file):
+        if "month=2025-06/symbol_dir=007/" not in str(file):
             file.write_bytes(b"damaged on purpose")
-    assert reopened.read_range(MONDAY, MONDAY + timedelta(days=5), ["007"]).count() == 5
+    assert read_range(reopened, MONDAY, MONDAY + timedelta(days=5), ["007"]).count() == 5
+
+
+def test_neither_versions_nor_partition_names_grow_with_the_number_of_symbols(spark, tmp_path):
+    sizes = []
+    for count in (1, 2000):
+        table = Warehouse(spark, str(tmp_path / f"of{count}"), BY_SYMBOL_AND_MONTH).bar_files
+        rows = as_file_rows(frame(spark, "ohlc_bars", [bar(MONDAY, 1, symbol=f"S{n}") for n in range(count)]))
+        replace_months(table, rows)
+        assert table.partitions_of(rows) == table.months_of(rows) == {"5m/2025-06"}
+        sizes.append(sum(file.stat().st_size for file in Path(table.path, "versions").iterdir()))
+    assert sizes[0] == sizes[1]
+    assert values(read_range(table, MAY, JULY, ["S7", "S1999"]), "symbol") == ["S1999", "S7"]

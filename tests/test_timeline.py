@@ -8,13 +8,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barspark.backtest.engine import trade
+from barspark.backtest.requests import validate
+from barspark.backtest.results import totals, with_growth
 from barspark.functions.recurrences import recursive_mean, weighted_mean
 from barspark.indicators.standard import STANDARD_LOOKBACK, standard_indicators, standard_step
 from barspark.indicators.trend import adx
+from barspark.operators import timeline
 from barspark.operators.kernels import Kernel, doubles, dump_state
 from barspark.operators.timeline import CHUNK_ROWS_SETTING, Timeline, has_long_sequence
 from barspark.schemas import SERIES_KEY, STANDARD_INDICATORS
-from tests.support import assert_same_rows, bars_closing_at, frame, values
+from barspark.settings import RUN_DATE
+from tests.support import assert_same_rows, bars_closing_at, frame, records, request, values
 
 prices = st.lists(st.integers(1, 400_000).map(lambda ticks: ticks / 20), min_size=2, max_size=300).map(np.array)
 
@@ -64,6 +69,29 @@ def test_only_long_sequences_are_cut_and_every_chunk_is_bounded(chunking_spark):
     assert line.select("close").count() == 1040
 
 
+def test_a_long_series_is_cut_however_well_it_compresses(spark, tmp_path):
+    columns = "'A' AS symbol", "'1m' AS timeframe", "'spot' AS series", "1D AS close"
+    ts = "TIMESTAMP_NTZ '2020-01-01' + id * INTERVAL 1 MINUTE AS ts"
+    spark.range(900_000).selectExpr(*columns, ts).write.parquet(str(tmp_path / "bars"), compression="zstd")
+    line = Timeline.of(spark.read.parquet(str(tmp_path / "bars")))
+    assert max(values(line.rows.groupBy(*line.group).count(), "count")) <= 250_000 + 1440
+
+
+def test_only_the_runs_on_a_cut_series_are_stored_on_the_way(spark, chunking_spark, monkeypatch):
+    stored, checkpoint, rng = [], timeline.checkpoint, random.Random(2)
+    monkeypatch.setattr(timeline, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    closes = [rng.uniform(99, 103) for _ in range(150)]
+    rows = bars_closing_at(closes, step=timedelta(hours=6)) + bars_closing_at(closes[:30], symbol="SHORT")
+    requests = [request(1), request(2, symbol="SHORT")]
+
+    def summaries(session):
+        runs = validate(frame(session, "backtest_requests", requests), RUN_DATE)
+        return records(totals(with_growth(trade(frame(session, "ohlc_bars", rows), runs, ["request_id"]))))
+
+    assert_same_rows(summaries(chunking_spark), summaries(spark))
+    assert {row.request_id for rows in stored for row in rows.collect()} == {1}
+
+
 def test_a_state_that_never_forgets_is_still_handed_through_every_chunk(chunking_spark):
     def total(bars, state):
         sums = state.get("sum", 0) + np.cumsum(bars["close"])
