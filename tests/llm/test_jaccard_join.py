@@ -59,7 +59,8 @@ def test_short_empty_and_borderline_texts(spark):
 
 def test_one_row_of_each_group_survives_whatever_the_ids(spark):
     one, other, third = (prose(seed, 60) for seed in range(3))
-    rows = [(5, one), (5, one), (7, one + " x"), (None, one), (5, other), (None, third), (None, third + " y"), (9, None)]
+    rows = [(5, one), (5, one), (7, one + " x"), (None, one), (5, other), (None, third)]
+    rows += [(None, third + " y"), (9, None)]
     kept = JaccardJoin(table(spark, "doc_id BIGINT, text STRING", rows)).survivors().collect()
     assert len(kept) == 4
     assert {(row.doc_id, row.text and row.text.removesuffix(" y")) for row in kept} == {*rows[4:6], rows[0], rows[7]}

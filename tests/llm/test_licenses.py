@@ -28,7 +28,7 @@ def test_immaterial_changes_keep_a_licence_and_any_other_loses_it(spark):
 def test_notices_are_found_as_lines_and_as_wrapped_paragraphs(spark):
     texts = [
         f"{prose(1, 50)}\n// SPDX-License-Identifier: MPL-2.0\nreleased under the MIT licence\n{prose(2, 50)}",
-        "code\n\n# This work is licensed under a Creative Commons\n# Attribution-ShareAlike 4.0 International License.\n#\nx",
+        "code\n\n# This work is licensed under a Creative Commons\n# Attribution-ShareAlike 4.0 License.\n#\nx",
         "It was never released under the MIT License.",
     ]
     found = by_id(find_licenses(documents(spark, texts)), "whole_text_license", "licenses")

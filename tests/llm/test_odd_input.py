@@ -30,10 +30,8 @@ ROWS = [
     (None, prose(3, 30), None, None, None),
     (None, None, None, None, None),
 ]
-CLASHES = [
-    *("row_key", "doc", "carried", "block", "size", "digest", "hash", "words", "at", "count", "score", "spans", "lines"),
-    *("token_ids", "secrets", "redacted", "record", "stretch", "start", "turn", "Shard", "a.b", "x`y"),
-]
+CLASHES = """row_key doc carried block size digest hash words at count score spans lines token_ids secrets redacted
+    record stretch start turn Shard a.b x`y""".split()
 
 OPERATORS = {
     "licenses": lambda spark, docs, _: find_licenses(docs),

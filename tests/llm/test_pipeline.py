@@ -25,7 +25,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     kept = {0: texts[0], 3: f"{prose(4, 100)} [REDACTED] {prose(5, 9)}"}
     decoded = decode_tokens(result, load_tokenizer(), keep=result.columns)
-    assert by_id(decoded, "doc_id", "text", "n_chars", "round_trips") == [(*row, len(row[1]), True) for row in kept.items()]
+    expected = [(doc_id, text, len(text), True) for doc_id, text in kept.items()]
+    assert by_id(decoded, "doc_id", "text", "n_chars", "round_trips") == expected
 
 
 @pytest.mark.parametrize("query", [queries.nearest_embeddings, queries.benchmark_leaks, queries.near_duplicate_groups])

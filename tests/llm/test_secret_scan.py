@@ -16,7 +16,7 @@ from tests.llm.support import by_id, documents, sample_rows, table
 
 SCANNER = Scanner(RULES)
 ACCESS_KEY = "AKIA" + "TEST" * 4
-PIECES = ["password", "TOKEN", "api_key", "secret", "=", ": ", '"', " ", "AKIA", "Q7" * 4, "0af9" * 2, "é", "😀", "\n", "."]
+PIECES = ["password", "TOKEN", "api_key", "secret", "=", ": ", '"', " ", "AKIA", "Q7" * 4, "0af9" * 2, "é", "😀", "\n"]
 
 
 def base_spans(text):

@@ -38,7 +38,8 @@ def test_any_texts_encode_as_in_the_library_and_decode_to_themselves(tokenizer,
 
 
 def test_very_long_words_and_runs_of_one_byte(tokenizer, library_ids):
-    texts = ["".join(random.Random(1).choices("abcdef", k=30_000)), *(sign * n for sign in "a=0 " for n in range(1, 200))]
+    texts = [sign * length for sign in "a=0 " for length in range(1, 200)]
+    texts.append("".join(random.Random(1).choices("abcdef", k=30_000)))
     assert tokenizer.encode(pa.array(texts)).to_pylist() == library_ids(texts)
 
 
@@ -85,9 +86,10 @@ def test_other_kinds_of_vocabulary_are_refused():
 
 
 def test_the_report_digests_the_sample_as_the_library_encodes_it(spark, sample_dir, library_ids):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
     texts = [row["text"] for row in sample_rows(sample_dir)]
-    expected = [
-        (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
-        for text, ids in zip(texts, library_ids(texts))
-    ]
+    encodings = zip(texts, library_ids(texts))
+    expected = [(len(ids), digest(",".join(map(str, ids))), digest(text)) for text, ids in encodings]
     assert by_id(token_round_trip(spark, sample_dir), "n_tokens", "ids_sha256", "decoded_sha256") == expected
