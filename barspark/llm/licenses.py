@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barspark.functions.columns import named
 from barspark.llm.inputs import ROW_KEY, TEXT
-from barspark.llm.license_texts import known_license_texts
+from barspark.llm.license_texts import LONG_TEXT_DIGESTS, known_license_texts
 from barspark.operators.lookup import lookup_side
 
 # Spellings, or their stems, that mean the same in a licence.
@@ -46,33 +46,36 @@ _COPYRIGHT_LINE = r"(?:copyright\h*(?:\(c\)|[©\d\[<{])|©|c\)\h*\d{4}).*"
 _LIST_NUMBER = r"(?:\d\d?|[a-z]|[ivx]{2,4})[.)]\h"
 
 
+def digests_of(licenses: DataFrame) -> DataFrame:
+    """Take ``license`` and ``text``; return ``license`` and ``digest``. Rows without a name or words are ignored."""
+    canonical = licenses.select("license", _canonical_lines().alias("lines"))
+    return canonical.where("license IS NOT NULL AND btrim(lines, '\n') != ''").select("license", _digest("lines"))
+
+
 def builtin_licenses(spark: SparkSession) -> DataFrame:
-    """Return the ``license`` and ``text`` of everything in ``license_texts``."""
-    licenses, texts = zip(*known_license_texts())
-    return spark.createDataFrame(pa.table({"license": licenses, "text": texts}))
+    """Return the ``license`` and ``digest`` of everything in ``license_texts``."""
+    texts, digests = (
+        spark.createDataFrame(pa.table(list(zip(*pairs)), ["license", column]))
+        for pairs, column in ((known_license_texts(), "text"), (LONG_TEXT_DIGESTS, "digest"))
+    )
+    return digests_of(texts).union(digests)
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the ``license`` and ``text`` of each file ``<license>.txt`` in a folder, such as the SPDX list's."""
+    """Return the ``license`` and ``digest`` of each file ``<license>.txt`` in a folder, such as the SPDX list's."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
-    return files.selectExpr("regexp_replace(_metadata.file_name, '[.]txt$', '') AS license", "value AS text")
+    return digests_of(files.select(*named(license="regexp_replace(_metadata.file_name, '[.]txt$', '')", text="value")))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Return each document's ``doc_id``, its ``whole_text_license`` if it is a licence, and all its ``licenses``.
 
-    The entire text is looked up among the ``known`` ones, and so is each of its paragraphs and lines,
+    The entire text is looked up among the ``known`` digests, and so is each of its paragraphs and lines,
     which finds notices within other text. ``licenses`` is sorted; of several with the same text,
-    ``whole_text_license`` is the first. A null or empty text has none, and known rows without a name
-    or any words are ignored. Rows equal in id and text are reported once. Only matches are shuffled.
+    ``whole_text_license`` is the first. A null or empty text has none. Rows equal in id and text are
+    reported once; see the package for other odd input. Only ids and matches are shuffled.
     """
-    known = builtin_licenses(docs.sparkSession) if known is None else known
-    digests = (
-        known.select("license", _canonical_lines().alias("unit"))
-        .where("license IS NOT NULL AND btrim(unit, '\n') != ''")
-        .select("license", _digest("unit"))
-        .distinct()
-    )
+    digests = (builtin_licenses(docs.sparkSession) if known is None else known).select("license", "digest").distinct()
     whole_paragraphs_lines = "concat(array(lines), split(lines, '\n\n+'), split(lines, '\n'))"
     units = (
         docs.select(F.expr(ROW_KEY).alias("row_key"), _canonical_lines().alias("lines"))

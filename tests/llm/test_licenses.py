@@ -1,4 +1,7 @@
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from barspark.llm.license_texts import FULL_TEXTS
 from barspark.llm.licenses import find_licenses, read_licenses
@@ -6,6 +9,7 @@ from barspark.llm.queries import license_report
 from tests.llm.support import by_id, documents, prose, runs_python, sample_rows
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def test_immaterial_changes_keep_a_licence_and_any_other_loses_it(spark):
@@ -25,6 +29,15 @@ def test_immaterial_changes_keep_a_licence_and_any_other_loses_it(spark):
     assert not runs_python(found)
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's copies of the long licences")
+def test_the_stored_digests_are_those_of_the_published_texts(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1"}
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in files]
+    filled_in = texts[0].replace("[yyyy] [name of copyright owner]", "2024 Example Org")
+    found = find_licenses(documents(spark, [*texts, filled_in, texts[0].partition("APPENDIX")[0]]))
+    assert by_id(found, "whole_text_license") == [*files.values(), "Apache-2.0", "Apache-2.0"]
+
+
 def test_notices_are_found_as_lines_and_as_wrapped_paragraphs(spark):
     texts = [
         f"{prose(1, 50)}\n// SPDX-License-Identifier: MPL-2.0\nreleased under the MIT licence\n{prose(2, 50)}",
