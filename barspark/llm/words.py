@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barspark.llm.ragged import binary_array, offsets_of, ranges, string_bytes
+from barspark.llm.ragged import binary_array, offsets_of, owners, ranges, string_bytes
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
@@ -61,11 +61,19 @@ def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def letter_words(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Return the runs of letters in lower case, the texts' offsets, and each run's start and end in its text."""
+    """Return the runs of letters in lower case, the texts' offsets, and each run's start and end in its text.
+
+    Runs that touch a digit, as in hashes and serial numbers, are left out unless a text has no others.
+    """
     chars = characters(pc.utf8_lower(texts))
-    is_letter = classes[chars.points] == LETTER
-    cuts = np.flatnonzero(_class_changes(is_letter, chars.offsets))
-    runs = np.flatnonzero(is_letter[cuts[:-1]])
+    kinds = classes[chars.points]
+    cuts = np.flatnonzero(_class_changes(kinds, chars.offsets))
+    kinds, text_of = kinds[cuts[:-1]], owners(np.searchsorted(cuts, chars.offsets))
+    is_word, same_text = kinds == LETTER, text_of[1:] == text_of[:-1]
+    is_word[1:] &= ~(same_text & (kinds[:-1] == NUMBER))
+    is_word[:-1] &= ~(same_text & (kinds[1:] == NUMBER))
+    has_words = np.bincount(text_of[is_word], minlength=len(texts)) > 0
+    runs = np.flatnonzero(np.where(has_words[text_of], is_word, kinds == LETTER))
     offsets = np.searchsorted(cuts[runs], chars.offsets)
     spans = np.stack([cuts[runs], cuts[runs + 1]]) - np.repeat(chars.offsets[:-1], np.diff(offsets))
     return chars.cut(cuts).take(runs), offsets, spans

@@ -55,6 +55,12 @@ def test_the_whole_of_a_long_text_counts_and_texts_without_letters_are_undetermi
     assert found == [("cc", pytest.approx(0.75, abs=0.01)), *[("und", 0)] * 3]
 
 
+def test_letters_among_digits_only_count_where_there_are_no_words(spark, model):
+    docs = documents(spark, ["ka1lo2mi3na4tu schung 1", "ungber", "1", "ka1lo"])
+    found = by_id(identify_languages(docs, model), "lang_pred", "n_words")
+    assert found == [("bb", 1), ("bb", 1), ("und", 0), ("aa", 2)]
+
+
 def test_filtering_rejects_letterless_mixed_and_unwanted_texts(spark, model):
     docs = documents(spark, [prose(1, 30), prose(1, 30, "bb"), " ".join(prose(1, 20, one) for one in SYLLABLES), "42"])
     assert by_id(keep_identified(docs, model), "doc_id") == [0, 1]
