@@ -36,7 +36,8 @@ def contamination_report(
     neither case nor punctuation hides a leak. A text with fewer than ``width`` words is one shingle:
     so short an item is only found in a document that says nothing else. Texts that are null or have
     no words match nothing. Repeated items count once, and one without an id still contaminates.
-    ``containment`` is 0 for a clean document.
+    ``containment`` is 0 for a clean document, and without items all are clean. Texts are searched
+    whole, repeated rows each get their result, and other columns are ignored.
     """
     leaks = (
         _leaks(docs, items, exact_threshold(threshold), width)

@@ -2,7 +2,8 @@
 
 Words are split at ASCII white space, with A to Z lowered. A text's set is its distinct shingles of
 ``width`` words, or its whole sequence if it is shorter. A text that is null or has no words has an
-empty set and matches nothing. Every row is judged by its own text, whatever its id.
+empty set and matches nothing. Every row is judged by its own whole text, even if its id is null or
+repeated. Other columns are ignored, and an empty table gives empty results.
 
 Rows with equal sets are collapsed first. The sets are then joined on their rarest shingles. All
 prefix shingles whose first holder is the same set form one *cell*, so two near copies are brought

@@ -43,7 +43,8 @@ def assign_shards(
     Slots follow a hash of the key and the ``tie_breakers``, so each shard is shuffled in a repeatable
     way. Name tie breakers if a key can have many rows; rows that still tie get neighbouring slots in
     any order. Columns that are already named ``shard`` or ``slot`` are replaced, and no other
-    column's values matter. No task sees a whole shard: stretches of the hash are numbered apart.
+    column's values matter, be they null or long. An empty table stays empty. No task sees a whole
+    shard: stretches of the hash are numbered apart.
     """
     shards = weights if isinstance(weights, int) else len(weights)
     columns = [F.col(quoted(name)) for name in (key, *tie_breakers)]

@@ -45,7 +45,8 @@ def top_k_search(
     Both inputs have ``vec_id`` and an integer ``vector``. A query never finds its own id, ties go to
     the smaller id, and there are fewer rows if there are fewer vectors. Rows with a null id, vector
     or component take no part, and a repeated id counts once, with its greatest vector. Shorter
-    vectors are padded with zeros. Vectors so large that a score might overflow are an error.
+    vectors are padded with zeros. Vectors so large that a score might overflow are an error. Other
+    columns are ignored, and if either table is empty, so is the result.
     """
     queries, query_blocks = _in_blocks(queries, block_components, 1)
     parallelism = vectors.sparkSession.sparkContext.defaultParallelism

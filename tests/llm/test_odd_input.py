@@ -20,6 +20,7 @@ from barspark.llm.unigram import count_tokens, unigram_model
 from corpus_pipeline import STAGES
 from tests.llm.support import prose, table
 
+# These rows, and the corrupt text among them, are made up for the tests.
 ROWS = [
     (1, prose(1, 30), "aa", "web", 5),
     (1, prose(1, 30), "aa", "web", 5),
