@@ -6,6 +6,8 @@ Texts of any length are processed whole, ids may be null or repeated, other colu
 whatever their names, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from barspark.llm.jaccard_join import JaccardJoin
 from barspark.llm.language_id import fit_language_model, keep_identified
 from barspark.llm.secret_scan import redact_secrets
 from barspark.llm.tokenization import encode_texts, load_tokenizer
-from barspark.session import scratch_path
+from barspark.session import build_session, scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the tokenized documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
