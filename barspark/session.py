@@ -2,13 +2,16 @@
 
 import posixpath
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,12 +61,8 @@ def checkpoint(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     shared_folder(spark)
     if free_shuffles:
         # A DataFrame takes this setting over when it is made.
-        before = spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with _setting(spark, _SHUFFLE_CLEANUP, "true"):
             rows = rows.select("*")
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
     return rows.checkpoint()
 
 
@@ -74,3 +73,14 @@ def numbered(rows: DataFrame, name: str, free_shuffles: bool = False) -> DataFra
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _SETTING_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
