@@ -17,6 +17,7 @@ from barspark.backtest.rules import (
     unknown_operands_of,
 )
 from barspark.backtest.signals import RANGE, run_days, signal_days
+from barspark.operators.lookup import lookup_side
 from barspark.operators.timeline import Timeline
 
 RUN = ["run_key"]
@@ -40,10 +41,11 @@ def trade(bars: DataFrame, runs: DataFrame, ids: Sequence[str], strategy: Strate
 
 def distinct_runs(runs: DataFrame, more_terms: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Give runs with equal terms the same ``run_key``, a digest of those. Return the runs with it, and one of each."""
-    terms = [*RANGE, "entry_rules", *more_terms]
-    as_text = f"to_json(struct({', '.join(terms)}), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
-    keyed = runs.selectExpr("*", f"unhex(sha2({as_text}, 224)) AS run_key")
-    return keyed, keyed.select(*RUN, *terms).distinct()
+    # Adding zero turns -0.0 into 0.0, as ``distinct`` does.
+    rule = "struct(rule.left_indicator, rule.operator, rule.right_value + 0D, rule.right_indicator, rule.case_id)"
+    terms = ", ".join(f"string({name})" for name in (*RANGE, *more_terms))
+    key = f"unhex(sha2(to_json(struct({terms}, transform(entry_rules, rule -> {rule}))), 224)) AS run_key"
+    return runs.selectExpr("*", key), runs.select(*RANGE, "entry_rules", *more_terms).distinct().selectExpr("*", key)
 
 
 def trade_once_each(bars: DataFrame, runs: DataFrame, strategy: Strategy | None = None) -> tuple[DataFrame, Timeline]:
@@ -71,7 +73,7 @@ def backtest(bars: DataFrame, runs: DataFrame, ids: Sequence[str], strategy: Str
     """Follow each of the distinct runs once, and return all runs' summaries, trades and equity curves."""
     runs, distinct = distinct_runs(runs, ["initial_capital"])
     marked = mark_to_market(bars, distinct, RUN, strategy).checkpointed()
-    owners = runs.select(*ids, *RUN).hint("merge")
+    owners = lookup_side(runs.select(*ids, *RUN))
     by_id = marked.branch(lambda rows: rows.join(owners, RUN), ids)
     trades = owners.join(results.trades(marked), RUN).drop(*RUN)
     return Backtest(results.summary(runs, marked), trades, results.equity(by_id), results.equity_points(by_id))

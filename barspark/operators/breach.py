@@ -64,7 +64,9 @@ def _better(one: str, other: str) -> str:
 
 def _search_months(closes: DataFrame, levels: DataFrame) -> DataFrame:
     schema = levels.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in _FOUND.items())).schema
-    return levels.groupBy(*_MONTH).cogroup(closes.groupBy(*_MONTH)).applyInArrow(_search_month, schema)
+    # Both sides may come from the same bars, and Spark only tells their columns apart once they are named anew.
+    left, right = (rows.toDF(*rows.columns).groupBy(*_MONTH) for rows in (levels, closes))
+    return left.cogroup(right).applyInArrow(_search_month, schema)
 
 
 def _search_month(levels: pa.Table, bars: pa.Table) -> pa.Table:

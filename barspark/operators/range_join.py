@@ -15,6 +15,9 @@ from barspark.sources.layouts import folder_of, instrument_levels
 # About this many ranges meet one copy of a key's month of rows, until there is a copy for every task.
 RANGES_PER_LANE = 64
 
+# Month folders have four-digit years.
+_LAST_DAY = "TIMESTAMP_NTZ '9999-12-31'"
+
 
 class Ranges:
     """A table of ranges from ``range_start`` up to ``range_end``, each on one key and told apart by its ``ids``.
@@ -32,7 +35,7 @@ class Ranges:
             f"coalesce(sum({_month('range_end')} - {_month('range_start')} + 1), 0) AS months",
             "array(min(symbol), max(symbol)) AS symbol",
             "array(string(min(range_start)), string(max(range_end))) AS ts",
-            f"array({month_of('min(range_start)')}, {month_of('max(range_end)')}) AS month",
+            f"array({month_of('min(range_start)')}, {month_of(f'least(max(range_end), {_LAST_DAY})')}) AS month",
         ).first()
 
     def rows_for(self, rows: DataFrame, with_history: bool, **per_key: str) -> DataFrame:
