@@ -2,9 +2,13 @@ import pytest
 
 import corpus_pipeline
 from barspark.llm import queries
+from barspark.llm.context_tree import context_tree_model, count_grams
 from barspark.llm.inputs import CORPUS_SCHEMAS
+from barspark.llm.jaccard_join import JaccardJoin
+from barspark.llm.scoring import score_texts
+from barspark.llm.sharding import assign_shards, write_shards
 from barspark.llm.tokenization import decode_tokens, load_tokenizer
-from tests.llm.support import by_id, prose, sql_result, table
+from tests.llm.support import by_id, documents, prose, sql_result, table
 from tests.support import assert_same_rows
 
 
@@ -29,6 +33,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert by_id(decoded, "doc_id", "text", "n_chars", "round_trips") == expected
 
 
+def test_operators_can_be_chained_without_writing_between_them(spark, tmp_path):
+    docs = documents(spark, [prose(1, 200), prose(1, 200), prose(2, 200), prose(3, 200, "cc")])
+    unique = JaccardJoin(docs).survivors()
+    scored = score_texts(unique, [context_tree_model(count_grams(unique.where("doc_id < 3")))], keep=unique.columns)
+    written = write_shards(assign_shards(scored.where("bits_per_byte < 3"), [1, 1, 2]), str(tmp_path / "shards"))
+    assert by_id(written, "doc_id", "text") == [(0, prose(1, 200)), (2, prose(2, 200))]
+
+
 @pytest.mark.parametrize("query", [queries.nearest_embeddings, queries.benchmark_leaks, queries.near_duplicate_groups])
 def test_reports_match_their_sql(spark, sample_dir, query):
     actual, expected = query(spark, sample_dir).toArrow(), sql_result(sample_dir, query.__name__)
