@@ -49,3 +49,5 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch[rows]
+        # Arrow's allocator would keep what it has freed, out of NumPy's reach.
+        pa.default_memory_pool().release_unused()

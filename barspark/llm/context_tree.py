@@ -34,7 +34,7 @@ DEPTH = 4
 # A byte that UTF-8 lacks. It fills the context before a text, and is predicted as the text's end.
 EDGE = 0xFF
 
-_GRAMS_AT_ONCE = 1 << 20
+_GRAMS_AT_ONCE = 1 << 19
 _BITS = range(8)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from barspark.llm.blocks import Blocks
 from barspark.llm.inputs import TEXT
 
 BLOCK_BYTES = 32 << 20
+_TALLIES_PER_MERGE = 5
 
 
 class Events(NamedTuple):
@@ -32,10 +34,13 @@ class Events(NamedTuple):
 
     def tally(self, batches: Iterable[pa.RecordBatch]) -> pa.Table:
         """Return each distinct event in the batches' texts with its ``count``."""
-        found = (events for rows in text_slices(batches) for events in self.in_texts(rows["text"]))
-        tallies = pa.concat_tables(pa.table(pc.value_counts(events).flatten(), ["event", "n"]) for events in found)
-        totals = tallies.group_by("event", use_threads=False).aggregate([("n", "sum")])
-        return pa.table({self.name: totals["event"], "count": totals["n_sum"]})
+        tallies = []
+        for rows in text_slices(batches):
+            for events in self.in_texts(rows["text"]):
+                tallies.append(pc.value_counts(events).flatten())
+                if len(tallies) == _TALLIES_PER_MERGE:
+                    tallies = [_merged(tallies)]
+        return pa.table(_merged(tallies), [self.name, "count"])
 
 
 class Model(NamedTuple):
@@ -86,3 +91,10 @@ def score_texts(
 
 def _distinct_events(blocks: Blocks, events: Events) -> DataFrame:
     return blocks.ask(lambda batches: events.tally(batches).select([events.name]), f"{events.name} {events.kind}")
+
+
+def _merged(tallies: Sequence[list[pa.Array]]) -> list[pa.Array]:
+    """Add up pairs of distinct events and their counts."""
+    events, counts = map(pa.chunked_array, zip(*tallies))
+    events = events.dictionary_encode().combine_chunks()
+    return [events.dictionary, pa.array(np.bincount(events.indices, counts).astype(np.int64))]

@@ -23,7 +23,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def unigram_model(counts: DataFrame) -> Model:
-    """Return the model for ``score_texts`` that gives a token counted c times the probability (c + ½) / (N + ½(V + 1)).
+    """Return the model for ``score_texts`` in which a token counted c times has probability (c + ½) / (N + ½(V + 1)).
 
     N is the number of counted tokens and V that of distinct ones. It outputs ``n_tokens``, ``n_known``
     (those with a count), ``train_tokens`` (N) and ``base_score``, the log10 probability of the text.
@@ -39,7 +39,7 @@ def unigram_model(counts: DataFrame) -> Model:
 
         def score(texts: pa.Array) -> dict[str, np.ndarray]:
             words, offsets = plain_words(texts)
-            found = pc.index_in(words, tokens).fill_null(-1).to_numpy()
+            found = _positions(words, tokens)
             return {
                 "n_tokens": np.diff(offsets) + 1,
                 "n_known": row_sums(found >= 0, offsets) + (end >= 0),
@@ -51,3 +51,11 @@ def unigram_model(counts: DataFrame) -> Model:
 
     outputs = {"n_tokens": "bigint", "n_known": "bigint", "train_tokens": "bigint", "base_score": "double"}
     return Model(_TOKENS, lambda asked: asked.join(counts.hint("merge"), "token"), scorer, outputs)
+
+
+def _positions(words: pa.Array, tokens: pa.Array) -> np.ndarray:
+    """Return each word's position in ``tokens``, or -1. The hash table is built on the words, which are far fewer."""
+    words = words.dictionary_encode()
+    positions = np.full(len(words.dictionary) + 1, -1)
+    positions[pc.index_in(tokens, words.dictionary).fill_null(-1).to_numpy()] = np.arange(len(tokens))
+    return positions[words.indices.to_numpy()]
