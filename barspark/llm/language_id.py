@@ -12,11 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from barspark.functions.columns import named
 from barspark.llm.batches import map_texts
 from barspark.llm.crf import Sequences, WordTagger
 from barspark.llm.inputs import TEXT
 from barspark.llm.ragged import list_array, offsets_of, owners, ranges, row_sums, run_offsets, struct_array
 from barspark.llm.words import character_classes, letter_words
+from barspark.operators.lookup import lookup_side
 
 UNDETERMINED = "und"
 
@@ -76,17 +78,7 @@ def fit_language_model(
     and ``max_passages`` in all. A hash of the text picks the documents and the place in each, so the
     model does not depend on ids or row order. With nothing to learn from, it calls every text ``und``.
     """
-    start = f"1 + pmod(xxhash64(text), greatest(length(text) - {passage_chars}, 0) + 1)"
-    # Up to a rank of 1000, Spark applies the limit in every task before it shuffles by language.
-    sample = (
-        labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-        .selectExpr("lang", f"substring({TEXT}, int({start}), {passage_chars}) AS passage", "hash(text) AS lot")
-        .selectExpr("lang", "passage", "row_number() OVER (PARTITION BY lang ORDER BY lot, passage) AS turn")
-        .where(f"turn <= {per_language}")
-        .orderBy("turn", "lang")
-        .limit(max_passages)
-        .collect()
-    )
+    sample = _passages(labelled, per_language, passage_chars).orderBy("turn", "lang").limit(max_passages).collect()
     classes = character_classes()
     words, offsets, _ = letter_words(pa.array([row.passage for row in sample], pa.string()), classes)
     if not len(words):
@@ -123,6 +115,25 @@ def keep_identified(
     return (kept if languages is None else kept.where(kept.lang_pred.isin(*languages))).select("doc.*")
 
 
+def _passages(labelled: DataFrame, per_language: int, chars: int) -> DataFrame:
+    """Return the distinct passages of each language with the least lots, numbered as ``turn``.
+
+    Lots are first cut off at about twice as many as are wanted, so that no task sees much of a language.
+    """
+    usable = labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+    drawn = usable.selectExpr("lang", "text", f"shiftrightunsigned(xxhash64(text), 11) / {2**53} AS lot")
+    cutoffs = drawn.groupBy("lang").agg(*named(cutoff=f"{2 * per_language} / approx_count_distinct(lot)"))
+    start = f"1 + pmod(hash(text), greatest(length(text) - {chars}, 0) + 1)"
+    return (
+        drawn.join(lookup_side(cutoffs), "lang")
+        .where("lot < cutoff")
+        .selectExpr("lang", "lot", f"substring({TEXT}, {start}, {chars}) AS passage")
+        .distinct()
+        .selectExpr("lang", "passage", "row_number() OVER (PARTITION BY lang ORDER BY lot, passage) AS turn")
+        .where(f"turn <= {per_language}")
+    )
+
+
 def _code_switched(passages: Sequences) -> Iterator[Sequences]:
     """Yield batches of sequences, each spliced from a few runs of words out of random passages."""
     random = np.random.default_rng(0)
