@@ -7,6 +7,7 @@ moves records only into or out of that shard.
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,6 @@ from barspark.llm.inputs import quoted
 from barspark.operators.lookup import lookup_side
 from barspark.session import shuffle_partitions
 
-_STRETCHES_PER_TASK = 8
-
 
 def shard_of(key: Column, weights: int | Sequence[float]) -> Column:
     """Return the shard of ``key``, given each shard's weight or a number of equal shards.
@@ -24,15 +23,12 @@ def shard_of(key: Column, weights: int | Sequence[float]) -> Column:
     A weight of zero retires a shard without renumbering the others. Keys are hashed as text, so that
     widening their type moves nothing, and null is a key like any other.
     """
-    weights = [1.0] * weights if isinstance(weights, int) else [float(weight) for weight in weights]
-    if not any(weights) or not all(0 <= weight < math.inf for weight in weights):
-        raise ValueError("weights must be finite and not negative, and one must be positive")
 
     def lot(weight: Column, shard: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(key.cast("string"), shard), 12) + 0.5) / 2.0**52
+        uniform = _fraction(F.xxhash64(key.cast("string"), shard))
         return F.struct((-weight / F.log(uniform)).alias("lot"), shard.alias("shard"))
 
-    return F.array_max(F.transform(F.lit(weights), lot))["shard"]
+    return F.array_max(F.transform(F.lit(_as_weights(weights)), lot))["shard"]
 
 
 def assign_shards(
@@ -44,32 +40,47 @@ def assign_shards(
     way. Name tie breakers if a key can have many rows; rows that still tie get neighbouring slots in
     any order. Columns that are already named ``shard`` or ``slot`` are replaced, and no other
     column's values matter, be they null or long. An empty table stays empty. No task sees a whole
-    shard: stretches of the hash are numbered apart.
+    shard unless it is small: each is cut into stretches of the hash, a task for each.
     """
-    shards = weights if isinstance(weights, int) else len(weights)
-    columns = [F.col(quoted(name)) for name in (key, *tie_breakers)]
-    shard = shard_of(columns[0], weights)
-    stretch_bits = max(1, (_STRETCHES_PER_TASK * shuffle_partitions(rows.sparkSession) // shards).bit_length())
+    weights, columns = _as_weights(weights), [F.col(quoted(name)) for name in (key, *tie_breakers)]
+    tasks_per_weight = shuffle_partitions(rows.sparkSession) / sum(weights)
+    stretches = [math.ceil(weight * tasks_per_weight) for weight in weights]
+    first_stretch, own_stretches = (F.lit(each)[F.col("shard")] for each in ([0, *accumulate(stretches)], stretches))
     placed = rows.select(
         F.struct(*map(quoted, rows.drop("shard", "slot").columns)).alias("record"),
-        shard.alias("shard"),
-        F.struct(F.xxhash64(*columns).alias("hash"), F.struct(*columns)).alias("place"),
-    ).withColumn("stretch", F.shiftright("place.hash", 64 - stretch_bits))
+        shard_of(columns[0], weights).alias("shard"),
+        F.struct(_fraction(F.xxhash64(*columns)).alias("lot"), F.struct(*columns)).alias("place"),
+    ).withColumn("stretch", first_stretch + (F.col("place.lot") * own_stretches).cast("int"))
 
     starts = (
         placed.groupBy("shard", "stretch")
         .count()
-        .selectExpr("shard", "stretch", "sum(count) OVER (PARTITION BY shard ORDER BY stretch) - count AS start")
+        .selectExpr("stretch", "sum(count) OVER (PARTITION BY shard ORDER BY stretch) - count AS start")
+    )
+    in_stretch = F.row_number().over(Window.partitionBy("stretch").orderBy("place"))
+    return (
+        placed.join(lookup_side(starts, at_most=sum(stretches)), "stretch")
+        .repartitionById(sum(stretches), "stretch")
+        .select("record.*", "shard", (F.col("start") + in_stretch - 1).alias("slot"))
     )
-    in_stretch = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("place"))
-    with_starts = placed.join(lookup_side(starts, at_most=shards << stretch_bits), ["shard", "stretch"])
-    return with_starts.select("record.*", "shard", (F.col("start") + in_stretch - 1).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     """Write the result of ``assign_shards`` to a new Parquet folder, with a folder per shard, and return it as read.
 
-    Each file is in slot order. An existing ``path`` is an error.
+    A shard's files, taken in name order, hold its rows in slot order. An existing ``path`` is an error.
     """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path).select(*map(quoted, sharded.columns))
+
+
+def _as_weights(weights: int | Sequence[float]) -> list[float]:
+    weights = [1.0] * weights if isinstance(weights, int) else [float(weight) for weight in weights]
+    if not any(weights) or not all(0 <= weight < math.inf for weight in weights):
+        raise ValueError("weights must be finite and not negative, and one must be positive")
+    return weights
+
+
+def _fraction(hashed: Column) -> Column:
+    """Map a 64-bit hash evenly to a number strictly between 0 and 1."""
+    return (F.shiftrightunsigned(hashed, 16) + 0.5) / 2.0**48

@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,15 @@ def test_slots_are_gapless_and_repeatable_even_for_null_and_hot_keys(spark):
     assert is_gapless([place[1:] for place in places]) and len({shard for _, shard, _ in places[::3]}) == 1
 
 
+def test_a_shards_few_files_follow_each_other_in_slot_order(spark, tmp_path):
+    write_shards(assign_shards(spark.range(5000), [3, 0, 1], "id"), str(tmp_path / "shards"))
+    files = {folder.name: sorted(folder.glob("*.parquet")) for folder in tmp_path.glob("shards/shard=*")}
+    assert {name: len(own) for name, own in files.items()} == {"shard=0": 6, "shard=2": 2}
+    for own in files.values():
+        slots = [slot for file in own for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert slots == list(range(len(slots)))
+
+
 def test_an_empty_table_can_be_written_and_an_existing_folder_is_kept(spark, tmp_path):
     nothing = assign_shards(spark.range(0), 4, "id")
     assert write_shards(nothing, str(tmp_path / "new")).collect() == []
