@@ -9,21 +9,27 @@ import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
 # What a row costs besides its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 64
 
 
+def one_per_task(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by an INT ``number`` below ``count``. Hashing would give some tasks several groups and others none."""
+    return rows.repartitionById(count, number).groupBy(number)
+
+
 class Blocks:
     """The ``carried`` and ``text`` columns of ``rows``, dealt by hash into blocks of about ``block_bytes``."""
 
     def __init__(self, rows: DataFrame, block_bytes: int) -> None:
         self.total_bytes = rows.selectExpr(f"coalesce(sum(octet_length(text) + {_ROW_BYTES}), 0)").first()[0]
-        count = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(self.total_bytes / block_bytes))
-        dealt = rows.selectExpr(f"pmod(xxhash64(string(carried), text), {count}) AS block", "carried", "text")
-        self._groups = dealt.groupBy("block")
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._count = max(cores, math.ceil(self.total_bytes / block_bytes))
+        block = f"pmod(hash(string(carried), text), {self._count}) AS block"
+        self._groups = one_per_task(rows.selectExpr(block, "carried", "text"), "block", self._count)
 
     def ask(self, questions: Callable[[Iterator[pa.RecordBatch]], pa.Table], columns: str) -> DataFrame:
         """Return ``block`` with the ``columns`` that ``questions`` derives from each block's rows."""
@@ -32,10 +38,10 @@ class Blocks:
             asked = questions(batches)
             yield from asked.add_column(0, "block", pa.repeat(key[0], asked.num_rows)).to_batches()
 
-        return self._groups.applyInArrow(ask_block, f"block BIGINT, {columns}")
+        return self._groups.applyInArrow(ask_block, f"block INT, {columns}")
 
     def deliver(
         self, answers: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
     ) -> DataFrame:
         """Call ``compute`` with each block's rows and the ``answers`` addressed to its ``block``."""
-        return self._groups.cogroup(answers.groupBy("block")).applyInArrow(compute, schema)
+        return self._groups.cogroup(one_per_task(answers, "block", self._count)).applyInArrow(compute, schema)

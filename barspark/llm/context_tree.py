@@ -52,9 +52,8 @@ def context_tree_model(counts: DataFrame, depth: int = DEPTH) -> Model:
     """
 
     def look_up(asked: DataFrame) -> DataFrame:
-        grams = counts.select("gram", "count").union(asked.selectExpr("gram", "0L"))
-        totals = grams.groupBy("gram").agg(F.sum("count").alias("count"))
-        return asked.join(_code_lengths(totals, depth).hint("merge"), "gram")
+        grams = counts.join(asked.select("gram").distinct(), "gram", "full").fillna({"count": 0})
+        return asked.join(_code_lengths(grams, depth).hint("merge"), "gram")
 
     def scorer(known: pa.Table) -> TextFunction:
         index, code_lengths = pd.Index(np.asarray(known["gram"])), np.asarray(known["bits"])

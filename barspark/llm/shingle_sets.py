@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from barspark.llm.batches import carried_texts, compute_slices, result_schema, text_slices, with_carried
-from barspark.llm.blocks import Blocks
+from barspark.llm.blocks import Blocks, one_per_task
 from barspark.llm.inputs import ROW_KEY
 from barspark.llm.ragged import binary_array, list_array, offsets_of, ranges, row_sums, run_offsets, string_bytes
 from barspark.llm.thresholds import ceiling
@@ -52,7 +52,7 @@ def rare_first_sets(docs: DataFrame, width: int, threshold: Fraction, block_byte
     def order_block(texts: pa.Table, shared: pa.Table) -> pa.Table:
         keys, _ = _unpacked(shared["keys"], np.uint32)
         levels, offsets = _unpacked(shared["levels"], np.uint8)
-        slots = pd.Index(np.repeat(np.asarray(shared["bucket"]), np.diff(offsets)) << 32 | keys)
+        slots = pd.Index(np.repeat(np.asarray(shared["bucket"], np.int64), np.diff(offsets)) << 32 | keys)
         levels = np.append(levels, 0)
 
         def order(some: pa.Array) -> dict:
@@ -62,8 +62,9 @@ def rare_first_sets(docs: DataFrame, width: int, threshold: Fraction, block_byte
 
         return pa.Table.from_batches(compute_slices(texts.to_batches(), order))
 
-    counts = blocks.ask(count_in_block, "bucket BIGINT, keys BINARY, counts BINARY")
-    shared = counts.groupBy("bucket").applyInArrow(_shared, "block BIGINT, bucket BIGINT, keys BINARY, levels BINARY")
+    counts = blocks.ask(count_in_block, "bucket INT, keys BINARY, counts BINARY")
+    by_bucket = one_per_task(counts, "bucket", buckets)
+    shared = by_bucket.applyInArrow(_shared, "block INT, bucket INT, keys BINARY, levels BINARY")
     return with_carried(blocks.deliver(shared, order_block, result_schema(rows, _OUTPUTS)))
 
 
@@ -96,8 +97,8 @@ def _counts_by_bucket(found: Iterable[np.ndarray]) -> pa.Table:
     runs = run_offsets(slots)
     slots, counts = slots[runs[:-1]], np.diff(runs).astype(np.uint32)
     offsets = run_offsets(slots >> 32)
-    keys = binary_array(slots.astype(np.uint32), offsets)
-    return pa.table({"bucket": slots[offsets[:-1]] >> 32, "keys": keys, "counts": binary_array(counts, offsets)})
+    buckets, keys = (slots[offsets[:-1]] >> 32).astype(np.int32), binary_array(slots.astype(np.uint32), offsets)
+    return pa.table({"bucket": buckets, "keys": keys, "counts": binary_array(counts, offsets)})
 
 
 def _shared(packets: pa.Table) -> pa.Table:
