@@ -12,13 +12,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
+from barspark.session import shuffle_partitions
+
 # What a row costs besides its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 64
 
+# Beyond this many groups, or the session's shuffle partitions if those are more, each task takes several in turn.
+_USUAL_MAX_TASKS = 10_000
+
 
 def one_per_task(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Group by an INT ``number`` below ``count``. Hashing would give some tasks several groups and others none."""
-    return rows.repartitionById(count, number).groupBy(number)
+    tasks = min(count, max(_USUAL_MAX_TASKS, shuffle_partitions(rows.sparkSession)))
+    return rows.repartitionById(tasks, number).groupBy(number)
 
 
 class Blocks:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from barspark.functions.columns import named
 from barspark.llm.inputs import keyed_rows
-from barspark.llm.prefix_filter import Tile, all_links, connecting_links
-from barspark.llm.shingle_sets import rare_first_sets
+from barspark.llm.prefix_filter import Tile, all_links, connecting_links, count_links
+from barspark.llm.shingle_sets import BLOCK_BYTES, rare_first_sets
 from barspark.llm.thresholds import exact_threshold, sql_ceiling
 from barspark.operators.components import connected_components
 from barspark.operators.lookup import lookup_side
@@ -37,17 +37,26 @@ _FIRST_ROW = "min(struct(row_key.doc_id IS NULL, row_key)).row_key"
 
 
 class JaccardJoin:
-    """Prepares the join of ``docs`` once; its results are ``groups``, ``pairs`` and ``survivors``."""
+    """Prepares the join of ``docs`` once; its results are ``groups``, ``survivors``, ``pairs`` and ``link_counts``.
+
+    Shingles are counted in blocks of ``block_bytes`` of text, which need ten times that much memory.
+    Each block sends a message to each other, so use larger ones beyond a terabyte.
+    """
 
     def __init__(
-        self, docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS, part_sets: int = PART_SETS
+        self,
+        docs: DataFrame,
+        threshold: float = THRESHOLD,
+        width: int = SHINGLE_WORDS,
+        part_sets: int = PART_SETS,
+        block_bytes: int = BLOCK_BYTES,
     ) -> None:
         self._docs, self._threshold, self._part_sets = docs, exact_threshold(threshold), part_sets
-        self._rows = checkpoint(rare_first_sets(docs, width, self._threshold), free_shuffles=True)
+        self._rows = checkpoint(rare_first_sets(docs, width, self._threshold, block_bytes), free_shuffles=True)
         distinct = (
             self._rows.where("digest IS NOT NULL")
             .groupBy("digest", "size")
-            .agg(*named(row_key=_FIRST_ROW, tokens="first(tokens)"))
+            .agg(*named(row_key=_FIRST_ROW, tokens="first(tokens)", copies="count(*)"))
         )
         self._sets = numbered(distinct, "set_id", free_shuffles=True)
         self._members = self._cell_members()
@@ -73,8 +82,7 @@ class JaccardJoin:
 
         Unlike ``groups``, this grows with the square of the number of near copies in a group.
         """
-        tiles = self._members.selectExpr("*", "explode(sequence(0L, parts - 1)) AS other_part")
-        links = self._join_tiles(_unlabelled(tiles), all_links, "a BIGINT, b BIGINT, jaccard DOUBLE")
+        links = self._join_tiles(self._all_tiles(), all_links, "a BIGINT, b BIGINT, jaccard DOUBLE")
         ids = self._sets.select("set_id", "row_key.doc_id")
         return (
             links.join(ids.toDF("a", "one"), "a")
@@ -82,6 +90,20 @@ class JaccardJoin:
             .selectExpr("IF(other < one, other, one) AS doc_id", "IF(other < one, one, other) AS other_id", "jaccard")
         )
 
+    def link_counts(self) -> DataFrame:
+        """Return per row ``doc_id`` and ``n_links``, the number of other rows that it matches.
+
+        This compares as many pairs as ``pairs``, but they are counted where they are found.
+        """
+        partners = self._join_tiles(self._all_tiles(), count_links, "set_id BIGINT, links BIGINT")
+        totals = partners.union(self._sets.selectExpr("set_id", "copies - 1")).groupBy("set_id").sum("links")
+        by_digest = totals.toDF("set_id", "n_links").join(self._sets, "set_id").select("digest", "n_links")
+        counted = self._rows.join(lookup_side(by_digest), "digest").select("row_key.doc_id", "n_links")
+        return counted.union(self._rows.where("digest IS NULL").selectExpr("row_key.doc_id", "0L"))
+
+    def _all_tiles(self) -> DataFrame:
+        return _unlabelled(self._members.selectExpr("*", "explode(sequence(0L, parts - 1)) AS other_part"))
+
     def _cell_members(self) -> DataFrame:
         """Return for each ``cell`` its sets, their prefix ``places`` in it, and their ``part`` among its ``parts``.
 
@@ -167,7 +189,7 @@ class JaccardJoin:
         return (
             tiles.withColumns({"low": F.least("part", "other_part"), "high": F.greatest("part", "other_part")})
             .select("cell", "low", "high", "part", "earlier_part", "set_id", "label", "indexed", "places")
-            .join(self._sets.select("set_id", "size", "tokens").hint("merge"), "set_id")
+            .join(self._sets.select("set_id", "size", "tokens", "copies").hint("merge"), "set_id")
             .groupBy("cell", "low", "high")
             .applyInArrow(lambda sets: links(Tile(sets, threshold)), schema)
         )

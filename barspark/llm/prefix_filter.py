@@ -116,6 +116,17 @@ def all_links(tile: Tile) -> pa.Table:
     return pa.table({"a": ids.take(rows), "b": ids.take(others), "jaccard": overlaps / unions})
 
 
+def count_links(tile: Tile) -> pa.Table:
+    """Return for each ``set_id`` the summed ``copies`` of the sets that it matches, as ``links``."""
+    copies = np.asarray(tile.sets["copies"])
+    links = np.zeros_like(copies)
+    for row, candidates in tile.candidates():
+        others, _ = tile.matches(row, candidates)
+        links[row] += copies[others].sum()
+        links[others] += copies[row]
+    return pa.table({"set_id": tile.sets["set_id"], "links": links})
+
+
 def connecting_links(tile: Tile) -> pa.Table:
     """Return links from each ``label`` ``a`` to the least label ``b`` that matches connect it with.
 

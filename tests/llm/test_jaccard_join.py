@@ -15,16 +15,17 @@ def shingles(text, width=5):
 
 
 def brute_force(texts, percent, width):
-    """Return each text's component, and the links between the first texts with each set."""
+    """Return each text's component and number of links, and the links between the first texts with each set."""
     sets = [shingles(text, width) for text in texts]
-    components, links = list(range(len(sets))), []
+    components, counts, links = list(range(len(sets))), [0] * len(sets), []
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         if one and 100 * len(one & other) >= percent * len(one | other):
+            counts[a], counts[b] = counts[a] + 1, counts[b] + 1
             merged = components[a], components[b]
             components = [min(merged) if label in merged else label for label in components]
             if (sets.index(one), sets.index(other)) == (a, b):
                 links.append((a, b, pytest.approx(len(one & other) / len(one | other))))
-    return components, links
+    return components, counts, links
 
 
 def edited_copies(seed, count):
@@ -43,11 +44,12 @@ def edited_copies(seed, count):
 @pytest.mark.parametrize("percent, width, part_sets", [(75, 5, 256), (75, 5, 3), (40, 2, 12)])
 def test_groups_and_pairs_agree_with_brute_force(spark, percent, width, part_sets):
     texts = edited_copies(part_sets, 220)
-    components, links = brute_force(texts, percent, width)
-    join = JaccardJoin(documents(spark, texts), percent / 100, width, part_sets)
+    components, counts, links = brute_force(texts, percent, width)
+    join = JaccardJoin(documents(spark, texts), percent / 100, width, part_sets, block_bytes=8000)
     sizes = [len(shingles(text, width)) for text in texts]
     assert by_id(join.groups(), "n_shingles", "component_id") == list(zip(sizes, components))
     assert values(join.pairs(), "doc_id", "other_id", "jaccard") == links
+    assert by_id(join.link_counts(), "n_links") == counts
 
 
 def test_short_empty_and_borderline_texts(spark):
@@ -66,7 +68,7 @@ def test_one_row_of_each_group_survives_whatever_the_ids(spark):
     assert {(row.doc_id, row.text and row.text.removesuffix(" y")) for row in kept} == {*rows[4:6], rows[0], rows[7]}
 
 
-def test_a_large_group_of_near_copies_needs_tiles_in_proportion_to_its_size(spark, monkeypatch):
+def test_large_groups_just_above_or_below_the_threshold_need_no_more_than_linear_work(spark, monkeypatch):
     sent, join_tiles = [], JaccardJoin._join_tiles
 
     def counting(join, tiles, *rest):
@@ -74,6 +76,8 @@ def test_a_large_group_of_near_copies_needs_tiles_in_proportion_to_its_size(spar
         return join_tiles(join, tiles, *rest)
 
     monkeypatch.setattr(JaccardJoin, "_join_tiles", counting)
-    texts = [f"{prose(1, 80)} copy{number}" for number in range(1200)]
-    assert set(by_id(JaccardJoin(documents(spark, texts), part_sets=20).groups(), "component_id")) == {0}
-    assert sum(sent) <= 3 * len(texts)
+    near = [f"{prose(1, 80)} copy{number}" for number in range(1200)]
+    nearly_near = [f"{prose(2, 68)} {' '.join(f'own{number}-{word}' for word in range(13))}" for number in range(600)]
+    groups = JaccardJoin(documents(spark, near + nearly_near), part_sets=20).groups()
+    assert by_id(groups, "component_id") == [0] * 1200 + list(range(1200, 1800))
+    assert sum(sent) <= 3 * len(near)
