@@ -46,12 +46,17 @@ def test_recursive_indicators_take_one_shuffle_and_one_arrow_pass(spark, sample_
     assert (used.count("Exchange"), used.count("Sort"), used.count("MapInArrow")) == (1, 1, 1)
 
 
-@pytest.mark.parametrize(
-    "name", ["grid_leaderboard", "template_scan", "correlated_pairs", "external_signal_trades", "basket_signal"]
-)
-def test_many_to_many_work_needs_no_nested_loop_and_no_row_by_row_python(spark, sample_dir, name):
-    used = operators(plan_of(all_queries()[name](spark, sample_dir)))
-    assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(used)
+MANY_TO_MANY = """grid_leaderboard portfolio_equity template_scan correlated_pairs external_signal_trades basket_signal
+    pattern_outcomes""".split()
+
+
+@pytest.mark.parametrize("name", MANY_TO_MANY)
+def test_many_to_many_work_needs_no_nested_loop_and_no_row_by_row_python(spark, sample_dir, name, monkeypatch):
+    frames = type(spark.range(0))
+    plans, checkpoint = [], frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(all_queries()[name](spark, sample_dir)))
+    assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(operators("\n".join(plans)))
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):
