@@ -107,26 +107,30 @@ class JaccardJoin:
     def _cell_members(self) -> DataFrame:
         """Return for each ``cell`` its sets, their prefix ``places`` in it, and their ``part`` among its ``parts``.
 
-        The length filter starts here: sets only meet in the size band of the smaller one.
+        Two filters start here. Sets only meet in the size band of the smaller one, and a set stays
+        out if it has too few tokens left to match even the smallest that it could meet on a token.
         """
-        least_overlap = sql_ceiling("size", self._threshold)
-        overlap_if_smaller = sql_ceiling("size", 2 * self._threshold / (1 + self._threshold))
+        threshold, share = self._threshold, self._threshold / (1 + self._threshold)
+        least_overlap = sql_ceiling("size", threshold)
         bands = f"explode(sequence(length(bin({least_overlap})), length(bin(size)))) AS band"
         postings = self._sets.selectExpr("*", bands).selectExpr(
             "set_id",
+            "size",
             "band",
             "band = length(bin(size)) AS indexed",
-            f"int(size(tokens) - {overlap_if_smaller}) AS last_indexed",
-            f"int(least(ceil(size(tokens) / {_USUAL_TOKENS}), {self._part_sets})) AS weight",
+            "size(tokens) AS shared",
             f"posexplode(slice(tokens, 1, int(size(tokens) - {least_overlap}) + 1)) AS (place, token)",
         )
+        smallest = f"min(size) FILTER (WHERE indexed AND shared - place >= {sql_ceiling('2 * size', share)})"
         cells = (
             postings.groupBy("token", "band")
-            .agg(*named(holder="min(set_id)", joins="count(*) > 1 AND any(indexed AND place <= last_indexed)"))
-            .where("joins")
+            .agg(*named(holder="min(set_id)", holders="count(*)", smallest=smallest))
+            .where("holders > 1 AND smallest IS NOT NULL")
         )
         members = checkpoint(
             postings.join(checkpoint(cells, free_shuffles=True).hint("merge"), ["token", "band"])
+            .where(f"shared - place >= {sql_ceiling('size + smallest', share)}")
+            .withColumn("weight", F.expr(f"least(ceil(shared / {_USUAL_TOKENS}), {self._part_sets})"))
             .groupBy(F.struct("holder", "band").alias("cell"), "set_id", "indexed", "weight")
             .agg(F.sort_array(F.collect_list("place")).alias("places")),
             free_shuffles=True,
