@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barspark.session import checkpoint
+from barspark.session import checkpoint_narrow
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -16,6 +16,6 @@ def lookup_side(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     only if the join shuffles both its sides, which it would not do to an aggregate on that key.
     """
     if at_most is None or at_most > MAX_BROADCAST_ROWS:
-        rows = checkpoint(rows)
+        rows = checkpoint_narrow(rows)
         at_most = rows.count()
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows.hint("merge")

@@ -11,6 +11,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_NARROW_PARTITIONS_PER_FILE = 32
 _SETTING_LOCK = threading.Lock()
 
 
@@ -66,6 +67,13 @@ def checkpoint(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_narrow(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint`` for keys, counts and links, which would make a tiny file of every shuffle partition."""
+    spark = rows.sparkSession
+    files = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // _NARROW_PARTITIONS_PER_FILE)
+    return checkpoint(rows.coalesce(files))
+
+
 def numbered(rows: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Add a compact id; the checkpoint is what makes it the same for every reader and retry."""
     return checkpoint(rows.selectExpr("*", f"monotonically_increasing_id() AS {name}"), free_shuffles)
