@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barspark.llm.inputs import TEXT, quoted
 from barspark.llm.ragged import bounded_slices
@@ -23,6 +24,17 @@ def map_texts(docs: DataFrame, compute: TextFunction, outputs: Mapping[str, str]
     return with_carried(results)
 
 
+def map_documents(docs: DataFrame, compute: TextFunction, outputs: Mapping[str, str]) -> DataFrame:
+    """Like ``map_texts``, keeping each row whole and unchanged as the struct ``doc``.
+
+    A well-formed text is not sent a second time within its row, which would double every batch.
+    """
+    hollow = F.struct("*").withField("text", F.expr("IF(is_valid_utf8(text), '', text)"))
+    rows = docs.select(hollow.alias("doc"), "text")
+    found = map_texts(rows, lambda texts: {**compute(texts), "text": texts}, {**outputs, "text": "string"}, ["doc"])
+    return found.select(found.doc.withField("text", F.expr("IF(doc.text = '', text, doc.text)")).alias("doc"), *outputs)
+
+
 def carried_texts(docs: DataFrame, keep: Sequence[str], outputs: Iterable[str]) -> DataFrame:
     """Return ``text``, and as the struct ``carried`` those of the ``keep`` columns that no output replaces."""
     return docs.selectExpr(f"{carried_struct(keep, outputs)} AS carried", f"{TEXT} AS text")

@@ -21,7 +21,7 @@ from barspark.functions.columns import named
 from barspark.llm.inputs import ROW_KEY, TEXT, keyed_rows
 from barspark.llm.thresholds import exact_threshold, sql_ceiling
 from barspark.operators.lookup import lookup_side
-from barspark.session import checkpoint
+from barspark.session import checkpoint_narrow
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -68,7 +68,7 @@ def _leaks(docs: DataFrame, items: DataFrame, threshold: Fraction, width: int) -
     """Return ``row_key``, ``item_id`` and ``containment`` for each item in each document."""
     texts = docs.selectExpr(f"{ROW_KEY} AS row_key", "text")
     items = items.selectExpr("item_id", f"unhex(md5({TEXT})) AS item", "text")
-    item_shingles = checkpoint(
+    item_shingles = checkpoint_narrow(
         _shingles(items, "item", width)
         .select("item", "hash", "shingle")
         .distinct()
@@ -79,7 +79,7 @@ def _leaks(docs: DataFrame, items: DataFrame, threshold: Fraction, width: int) -
         )
         .withColumn("may_lack", F.expr(f"size - {sql_ceiling('size', threshold)}"))
     )
-    candidates = checkpoint(_candidates(texts, item_shingles, threshold, width))
+    candidates = checkpoint_narrow(_candidates(texts, item_shingles, threshold, width))
 
     suspects = texts.join(lookup_side(candidates.select("row_key").distinct()), "row_key", "left_semi")
     present = _shingles(suspects, "row_key", width).join(

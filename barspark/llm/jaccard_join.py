@@ -24,7 +24,7 @@ from barspark.llm.shingle_sets import BLOCK_BYTES, rare_first_sets
 from barspark.llm.thresholds import exact_threshold, sql_ceiling
 from barspark.operators.components import connected_components
 from barspark.operators.lookup import lookup_side
-from barspark.session import checkpoint, numbered
+from barspark.session import checkpoint, checkpoint_narrow, numbered
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -73,7 +73,7 @@ class JaccardJoin:
 
     def survivors(self) -> DataFrame:
         """Return one row of each group, with all its columns: that with the least id. A repeated row stays once."""
-        leaders = checkpoint(self._grouped_rows().where("row_key = leader").select("row_key"), free_shuffles=True)
+        leaders = checkpoint_narrow(self._grouped_rows().where("row_key = leader").select("row_key"))
         kept = keyed_rows(self._docs).join(leaders.hint("merge"), "row_key", "left_semi")
         return kept.groupBy("row_key").agg(F.first("doc").alias("doc")).select("doc.*")
 
@@ -127,13 +127,12 @@ class JaccardJoin:
             .agg(*named(holder="min(set_id)", holders="count(*)", smallest=smallest))
             .where("holders > 1 AND smallest IS NOT NULL")
         )
-        members = checkpoint(
-            postings.join(checkpoint(cells, free_shuffles=True).hint("merge"), ["token", "band"])
+        members = checkpoint_narrow(
+            postings.join(checkpoint_narrow(cells).hint("merge"), ["token", "band"])
             .where(f"shared - place >= {sql_ceiling('size + smallest', share)}")
             .withColumn("weight", F.expr(f"least(ceil(shared / {_USUAL_TOKENS}), {self._part_sets})"))
             .groupBy(F.struct("holder", "band").alias("cell"), "set_id", "indexed", "weight")
-            .agg(F.sort_array(F.collect_list("place")).alias("places")),
-            free_shuffles=True,
+            .agg(F.sort_array(F.collect_list("place")).alias("places"))
         )
         split = members.groupBy("cell").agg(*named(parts=self._parts("sum(weight)"))).where("parts > 1")
         sized = members.join(lookup_side(split), "cell", "left").fillna({"parts": 1})
@@ -148,9 +147,9 @@ class JaccardJoin:
         """
         nearby = "explode(sequence(greatest(part - 1, 0), least(part + 1, parts - 1))) AS other_part"
         links = self._connect(_unlabelled(self._members.selectExpr("*", nearby)))
-        labels = checkpoint(connected_components(self._sets.selectExpr("set_id AS node"), links))
+        labels = checkpoint_narrow(connected_components(self._sets.selectExpr("set_id AS node"), links))
 
-        unfinished = checkpoint(self._members.where("parts > 2").join(labels.toDF("set_id", "label"), "set_id"))
+        unfinished = checkpoint_narrow(self._members.where("parts > 2").join(labels.toDF("set_id", "label"), "set_id"))
         if unfinished.isEmpty():
             return labels
         largest = (
@@ -178,14 +177,14 @@ class JaccardJoin:
     def _grouped_rows(self) -> DataFrame:
         """Add to each row the keys of the first row with an equal set and of the first in its component."""
         sets = self._sets.selectExpr("set_id AS node", "digest", "row_key")
-        sets = checkpoint(sets.join(self._components(), "node"))
+        sets = checkpoint_narrow(sets.join(self._components(), "node"))
         leaders = sets.groupBy("component").agg(*named(leader=_FIRST_ROW))
         classes = sets.join(lookup_side(leaders), "component").selectExpr("digest", "row_key AS first_equal", "leader")
         linkable = self._rows.join(lookup_side(classes), "digest").select("row_key", "size", "first_equal", "leader")
         return linkable.union(self._rows.where("digest IS NULL").select("row_key", "size", "row_key", "row_key"))
 
     def _connect(self, tiles: DataFrame) -> DataFrame:
-        return checkpoint(self._join_tiles(tiles, connecting_links, "a BIGINT, b BIGINT"), free_shuffles=True)
+        return checkpoint_narrow(self._join_tiles(tiles, connecting_links, "a BIGINT, b BIGINT").distinct())
 
     def _join_tiles(self, tiles: DataFrame, links: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
         """Send each member, with its tokens, to the tile of its ``part`` and ``other_part``."""

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from barspark.functions.columns import named
-from barspark.llm.batches import map_texts
+from barspark.llm.batches import map_documents, map_texts
 from barspark.llm.crf import Sequences, WordTagger
 from barspark.llm.inputs import TEXT
 from barspark.llm.ragged import list_array, offsets_of, owners, ranges, row_sums, run_offsets, struct_array
@@ -110,7 +110,7 @@ def keep_identified(
 
     A model that has learned no language has no grounds to reject a text that has letters.
     """
-    identified = identify_languages(docs.selectExpr("struct(*) AS doc", "text"), model, ["doc"])
+    identified = map_documents(docs, model.identify, _OUTPUTS)
     kept = identified.where(f"n_words > 0 AND (score >= {min_score} OR lang_pred = '{UNDETERMINED}')")
     return (kept if languages is None else kept.where(kept.lang_pred.isin(*languages))).select("doc.*")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barspark.llm.automaton import BREAK, compile_patterns
-from barspark.llm.batches import map_texts
+from barspark.llm.batches import map_documents, map_texts
 from barspark.llm.ragged import list_array, string_bytes, struct_array
 
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -80,7 +80,7 @@ def redact_secrets(
             redacted[row] = marker.join(_between(texts[row].as_py(), secrets[row].as_py()))
         return {"redacted": pa.array(redacted, pa.string())}
 
-    found = map_texts(docs.selectExpr("struct(*) AS doc", "text"), redact, {"redacted": "string"}, ["doc"])
+    found = map_documents(docs, redact, {"redacted": "string"})
     new = {"text": found.redacted, length_column: F.length("redacted")}
     return found.select(*(F.coalesce(new.get(name, F.lit(None)), found.doc[name]).alias(name) for name in docs.columns))
 
