@@ -42,9 +42,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids`` and ``n_tokens``, and say as ``round_trips`` whether they decode to it."""
-    encoded = encode_texts(docs, load_tokenizer(), keep=docs.columns, round_trip=True)
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.expr("decoded = coalesce(text, '')")}
-    return encoded.withColumns(checks).drop("text", "decoded")
+    hashed = docs.withColumn("round_trips", F.expr("xxhash64(coalesce(text, ''))"))
+    encoded = encode_texts(hashed, load_tokenizer(), keep=hashed.drop("text").columns, round_trip=True)
+    checks = {"round_trips": F.xxhash64("decoded") == encoded.round_trips, "n_tokens": F.size("token_ids").cast("long")}
+    return encoded.withColumns(checks).drop("decoded")
 
 
 STAGES = [
