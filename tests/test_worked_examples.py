@@ -14,10 +14,12 @@ from barspark.backtest.requests import validate
 from barspark.backtest.signals import signal_days
 from barspark.indicators import momentum, patterns, sessions, trailing_levels, trend, volume
 from barspark.operators.breach import first_breach
-from barspark.quality.bars import anomalies, missing_runs
+from barspark.quality.bars import anomalies, missing_runs, resampling_mismatches
+from barspark.quality.sources import reconcile
+from barspark.schemas import PRICES
 from barspark.settings import RUN_DATE
 from barspark.signals import baskets, webhooks
-from tests.support import MONDAY, bar, bars_closing_at, frame, request, rule, values
+from tests.support import MONDAY, bar, bars_closing_at, feed_row, frame, request, rule, values
 
 BAR, DAY = timedelta(minutes=5), timedelta(days=1)
 
@@ -57,6 +59,31 @@ SERIES_CASES = [
         [10, 12, 11],
         {"stoch_k": [None, 75, 100 / 3], "stoch_d": [None, None, 325 / 6], "williams_r": [None, -25, -200 / 3]},
     ),
+    (
+        trend.ichimoku,
+        (1, 2, 3),
+        [10, 14, 12, 20, 12, 5],
+        {"senkou_span_a": [*[None] * 3, 13, 12.5, 18], "cloud_side": [*[None] * 4, "inside", "below"]},
+    ),
+    (trend.trend_intensity, (2,), [10, 10, 10, 16, 14], {"tii": [None, None, None, 100, 75]}),
+    (
+        trend.price_channels,
+        (2, 1),
+        [10, 14],
+        {"keltner_upper": [12, 17], "donchian_upper": [None, 15], "mrc_upper": [None, 12 + math.sqrt(8)]},
+    ),
+    (
+        trailing_levels.qqe,
+        (1, 1, 0.5),
+        [10, 10, 11, 11, 10, 11],
+        {"qqe_signal": [None, None, 75, 75, 25, 50], "direction": [None, None, 1, -1, -1, 1]},
+    ),
+    (
+        momentum.stochastic_rsi,
+        (2, 2),
+        [10, 12, 11, 12],
+        {"stoch_rsi": [None, None, 0, 1], "stoch_rsi_k": [None, None, None, 0.5]},
+    ),
     (momentum.cci, (3,), [3, 3, 3, 6], {"cci": [None, None, None, 100]}),
     (
         momentum.fisher_transform,
@@ -90,6 +117,15 @@ def test_indicators(spark, case):
         assert found[column].to_pylist() == pytest.approx(wanted)
 
 
+def test_patterns_hold_exactly_on_their_limits(spark):
+    candles = [(20.0, 20.0, 10.0, 19), (19.0, 21.0, 19.0, 21), (22.0, 22.0, 19.5, 19.5)]
+    rows = [bar(MONDAY + number * BAR, **dict(zip(PRICES, candle))) for number, candle in enumerate(candles)]
+    bars = frame(spark, "ohlc_bars", rows)
+    one_bar = ["doji", "dragon_fly_doji", "bullish_marubozu", "bearish_marubozu"]
+    assert in_order(patterns.single_candle_patterns(bars), "pattern") == one_bar
+    assert in_order(patterns.multi_candle_patterns(bars), "pattern") == ["bullish_engulfing", "dark_cloud_cover"]
+
+
 def test_sessions_restart_and_look_back_over_any_gap(spark):
     rows = [bar(MONDAY, 10, volume=-5), bar(MONDAY + BAR, 10), bar(MONDAY + 2 * BAR, 14, volume=30)]
     bars = frame(spark, "ohlc_bars", [*rows, bar(MONDAY + 9 * DAY, 20)])
@@ -132,6 +168,26 @@ def test_gaps_span_nights_but_not_closed_days_and_a_fifth_is_no_jump(spark):
     assert values(anomalies(bars), "issue", "previous_close") == [("jump", 120)]
 
 
+def test_sources_are_compared_by_their_newest_rows_and_by_partial_buckets(spark):
+    stored = frame(spark, "ohlc_bars", bars_closing_at([12, 13, 14]))
+    versions = enumerate([(0, 99), (0, 12), (1, 15), (7, 1)])
+    sent = [feed_row(row_id, MONDAY + slot * BAR, close) for row_id, (slot, close) in versions]
+    counts = "matching", "differing", "only_upstream", "only_stored", "max_close_diff"
+    assert values(reconcile(frame(spark, "upstream_bars", sent), stored), *counts) == [(1, 1, 1, 1, 2)]
+
+    minutes = frame(spark, "ohlc_bars", bars_closing_at([10, 12], step=BAR / 5, timeframe="1m"))
+    differences = "minutes", "open_diff", "high_diff", "low_diff", "volume_diff"
+    assert values(resampling_mismatches(stored.union(minutes)), *differences) == [(2, 2, 0, 2, -10)]
+
+
+def test_a_pair_has_no_score_while_its_ratio_is_constant(spark):
+    bars = frame(spark, "ohlc_bars", bars_closing_at([2, 2, 4, 0]) + bars_closing_at([1] * 4, symbol="B"))
+    leg = {"basket_id": 1, "kind": "pair", "series": "spot", "from_ts": MONDAY}
+    legs = frame(spark, "basket_legs", [{**leg, "leg_id": 2, "symbol": "B"}, {**leg, "leg_id": 1, "symbol": "A"}])
+    found = in_order(baskets.pair_ratio_zscore(legs, bars, 2, 0.5), "ratio", "zscore", "signal")
+    assert found == [(2, None, None), (2, None, None), (4, pytest.approx(math.sqrt(0.5)), "short")]
+
+
 def test_a_basket_needs_every_leg_within_its_holding_period(spark):
     bars = frame(spark, "ohlc_bars", bars_closing_at([1, 2, 3, 4]) + bars_closing_at([5, 6, 4, 9], symbol="B"))
     leg = {"basket_id": 1, "kind": "options", "series": "spot", "from_ts": MONDAY}
