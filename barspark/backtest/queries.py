@@ -103,8 +103,10 @@ def benchmark_strategy_backtest(spark: SparkSession, data_dir: str, run_date: da
     """The yardstick for other strategies: close above EMA 20 and RSI above 50, on every series' trailing year."""
     bars = read_bars(spark, data_dir)
     terms = [*NO_RANGE, f"{BENCHMARK_RULES} AS entry_rules", f"double({DEFAULT_CAPITAL}) AS initial_capital"]
-    runs = with_range(bars.select(*SERIES_KEY).distinct().selectExpr("*", *terms), run_date)
-    return engine.summarize(bars, runs).select(*SERIES_KEY, "bars", *results.MEASURES)
+    series = bars.select(*SERIES_KEY).distinct()
+    runs = with_range(series.selectExpr("*", "to_json(struct(*)) AS run", *terms), run_date)
+    grown = results.with_growth(engine.trade(bars, runs, ["run"]))
+    return results.summary(runs, grown).select(*SERIES_KEY, "bars", *results.MEASURES)
 
 
 def backtest_full_rules(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:

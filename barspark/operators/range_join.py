@@ -14,6 +14,7 @@ from barspark.sources.layouts import folder_of, instrument_levels
 
 # About this many ranges meet one copy of a key's month of rows, until there is a copy for every task.
 RANGES_PER_LANE = 64
+_RANGES_PER_TASK = 100_000
 
 # Month folders have four-digit years.
 _LAST_DAY = "TIMESTAMP_NTZ '9999-12-31'"
@@ -51,7 +52,7 @@ class Ranges:
                 from_start = with_history and name != "symbol"
                 rows = rows.where(rows[name] <= greatest if from_start else rows[name].between(least, greatest))
         levels = {level: folder_of(level) for level in instrument_levels(rows.columns)}
-        keys = self._ranges.groupBy(*self._keys, *named(**levels))
+        keys = _in_few_tasks(self._ranges, self._extent.ranges).groupBy(*self._keys, *named(**levels))
         spans = keys.agg(*named(_start="min(range_start)", _end="max(range_end)", **per_key))
         joined = rows.join(lookup_side(spans, self._extent.ranges), [*self._keys, *levels])
         return joined.where("ts < _end" if with_history else "_start <= ts AND ts < _end").drop("_start", "_end")
@@ -93,7 +94,8 @@ class Ranges:
         months = f"sequence({_month('range_start')}, {_month('range_end')})"
         asked = self._ranges.selectExpr("*", f"explode({months}) AS _month")
         needed = f"least((count(*) - 1) DIV {RANGES_PER_LANE} + 1, {shuffle_partitions(asked.sparkSession)})"
-        lanes = lookup_side(asked.groupBy(*self._cell).agg(*named(_lanes=needed)), self._extent.months)
+        cells = _in_few_tasks(asked, self._extent.months).groupBy(*self._cell)
+        lanes = lookup_side(cells.agg(*named(_lanes=needed)), self._extent.months)
         lane = f"pmod(xxhash64({', '.join(self._ids)}), _lanes) AS _lane"
         return asked.join(lanes, self._cell).selectExpr("* EXCEPT (_lanes)", lane), lanes
 
@@ -120,6 +122,11 @@ def clamp_ranges(ranges: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _in_few_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """Give counted rows no more tasks than they fill. Within a single one, an aggregate needs no shuffle."""
+    return rows.coalesce(count // _RANGES_PER_TASK + 1)
+
+
 def _month(ts: str) -> str:
     """All times before 1970 count as one month, and all from 2100, so that an absurd range has few."""
     return f"greatest({1970 * 12}, least({2100 * 12}, {month_number(ts)}))"
