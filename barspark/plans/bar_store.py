@@ -58,9 +58,8 @@ def import_csv(warehouse: Warehouse, lines: DataFrame, timeframe: str = DEFAULT_
 
     Bad lines are set aside, and so are candles whose total volume does not fit in 64 bits.
     """
-    parsed = csv_lines.parse_lines(lines)
-    warehouse.rejects("csv_lines").overwrite(parsed.where(csv_lines.BAD).select(*lines.columns))
-    candles = checkpoint(csv_lines.resampled_bars(csv_lines.minute_bars(parsed), timeframe))
+    candles, bad_lines = csv_lines.candles_and_bad_lines(lines, timeframe)
+    warehouse.rejects("csv_lines").overwrite(bad_lines)
     warehouse.rejects("csv_candles").overwrite(candles.where("volume IS NULL"))
     warehouse.imported_bars.overwrite(candles.where("volume IS NOT NULL"))
     imported = warehouse.imported_bars.read().count()

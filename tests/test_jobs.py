@@ -51,6 +51,14 @@ def test_an_import_replaces_the_table_and_sets_bad_lines_aside(spark, warehouse)
     assert values(warehouse.rejects("csv_lines").read(), "line_id") == [2]
 
 
+def test_a_bad_line_never_supersedes_or_joins_the_good_line_of_its_minute(spark, warehouse):
+    too_large = f"A,2025-06-02 09:15:00,9,9,9,9,{2**63}"
+    bar_store.import_csv(warehouse, lines(spark, "A,2025-06-02 09:15:00,1,1,1,1,7", too_large, too_large, "", ""))
+    assert values(warehouse.imported_bars.read(), "high", "volume") == [(1, 7)]
+    assert values(warehouse.rejects("csv_lines").read(), "line_id") == [1, 2, 3, 4]
+    assert warehouse.rejects("csv_candles").read().isEmpty()
+
+
 @every_layout
 def test_an_export_replaces_only_the_months_of_the_series_it_carries(spark, tmp_path, layout):
     warehouse = Warehouse(spark, str(tmp_path), layout)
