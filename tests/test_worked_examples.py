@@ -12,7 +12,7 @@ from barspark.backtest import grids, results
 from barspark.backtest.positions import follow_signal, ledger
 from barspark.backtest.requests import validate
 from barspark.backtest.signals import signal_days
-from barspark.indicators import momentum, patterns, sessions, trailing_levels, trend, volume
+from barspark.indicators import momentum, patterns, sessions, standard, trailing_levels, trend, volume
 from barspark.operators.breach import first_breach
 from barspark.quality.bars import anomalies, missing_runs, resampling_mismatches
 from barspark.quality.sources import reconcile
@@ -84,6 +84,24 @@ SERIES_CASES = [
         [10, 12, 11, 12],
         {"stoch_rsi": [None, None, 0, 1], "stoch_rsi_k": [None, None, None, 0.5]},
     ),
+    (momentum.momentum_oscillators, (2,), [0, 10, 5, 12], {"roc_2": [None, None, None, 20]}),
+    (
+        momentum.momentum_oscillators,
+        (),
+        [*[10] * 33, 20, 20],
+        {
+            "coppock_curve": [*[None] * 23, *[0] * 10, 200 * 10 / 55, 200 * 19 / 55],
+            "awesome_oscillator": [*[None] * 33, 2 - 10 / 34, 4 - 20 / 34],
+        },
+    ),
+    (
+        standard.derived_indicators,
+        (2,),
+        [10, 10, 12, 11],
+        {"moving_avg_rsi": [None, None, None, 82.5], "previous_rsi": [None, None, None, 100]},
+    ),
+    (standard.derived_indicators, (2,), [10, 12], {"moving_avg_atr": [None, 61 / 27], "macd_histogram": [0, 7 / 351]}),
+    (standard.derived_indicators, (), [*[-1, 1] * 10, 19], {"price_ratio": [*[None] * 20, 19]}),
     (momentum.cci, (3,), [3, 3, 3, 6], {"cci": [None, None, None, 100]}),
     (
         momentum.fisher_transform,
@@ -109,12 +127,62 @@ def in_order(rows, *columns, by="ts"):
     return [row[1] if len(columns) == 1 else row[1:] for row in values(rows, by, *columns)]
 
 
+def assert_columns(rows, **expected):
+    found = rows.toArrow().sort_by("ts")
+    for column, wanted in expected.items():
+        assert found[column].to_pylist() == pytest.approx(wanted), column
+
+
 @pytest.mark.parametrize("case", SERIES_CASES, ids=lambda case: case[0].__name__)
 def test_indicators(spark, case):
     indicator, parameters, closes, expected = case
-    found = indicator(frame(spark, "ohlc_bars", bars_closing_at(closes)), *parameters).toArrow().sort_by("ts")
-    for column, wanted in expected.items():
-        assert found[column].to_pylist() == pytest.approx(wanted)
+    assert_columns(indicator(frame(spark, "ohlc_bars", bars_closing_at(closes)), *parameters), **expected)
+
+
+def test_reference_candles_reach_over_a_weekend_but_the_clock_bar_stays_in_its_day(spark):
+    friday = MONDAY - 3 * DAY
+    times = [friday + 2 * BAR, friday + 3 * BAR, friday + 4 * BAR, MONDAY, MONDAY + 4 * BAR]
+    opens, closes = [9.0, 11.0, 10.5, 19.5, 18.0], [10, 12, 11, 20, 18]
+    rows = [bar(ts, close, open=opening) for ts, opening, close in zip(times, opens, closes)]
+    assert_columns(
+        sessions.candle_references(frame(spark, "ohlc_bars", rows)),
+        today_open=[9, 9, 9, 19.5, 19.5],
+        today_high=[11, 13, 13, 21, 21],
+        today_low=[9, 9, 9, 19, 17],
+        yesterday_high=[None, None, None, 13, 13],
+        yesterday_close=[None, None, None, 11, 11],
+        previous_low=[None, 9, 11, 10, 19],
+        nth_close=[None, None, 10, 12, 11],
+        last_3_rising=[False, False, True, True, False],
+        at_0930_high=[None, 13, 13, None, None],
+    )
+
+
+def test_buildups_pass_over_bars_without_open_interest_and_need_both_changes(spark):
+    ticks = [(10, 100, 10), (11, 110, 10), (50, None, 99), (10, 120, 11), (9, 110, 11), (10, 100, 5), (10, 90, 6)]
+    rows = [
+        bar(MONDAY + number * BAR, close, open_interest=interest, volume=traded)
+        for number, (close, interest, traded) in enumerate(ticks)
+    ]
+    assert_columns(
+        volume.open_interest_buildup(frame(spark, "ohlc_bars", rows), volume_period=2),
+        oi_change=[None, 10, 10, -10, -10, -10],
+        buildup=[None, "long_buildup", "short_buildup", "long_unwinding", "short_covering", None],
+        volume_confirmed=[False, False, True, False, False, True],
+    )
+
+
+def test_only_a_finished_hour_above_its_average_confirms_a_signal(spark):
+    nine, ten = MONDAY.replace(minute=0), MONDAY.replace(hour=10, minute=0)
+    closes = {ten - 2 * BAR: 8, ten - BAR: 10, ten: 13, MONDAY + DAY: 20, MONDAY + DAY + BAR: 1}
+    found = sessions.multi_timeframe_signals(frame(spark, "ohlc_bars", [bar(*item) for item in closes.items()]), span=3)
+    assert in_order(found, "hour_ts") == [None, None, nine, ten, ten]
+    assert_columns(
+        found,
+        hour_close=[None, None, 10, 13, 13],
+        hour_ema_3=[None, None, 10, 12, 12],
+        signal=[False, False, False, True, False],
+    )
 
 
 def test_patterns_hold_exactly_on_their_limits(spark):
