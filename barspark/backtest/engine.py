@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,11 @@ from barspark.backtest.rules import (
     or_default,
     unknown_operands_of,
 )
-from barspark.backtest.signals import RANGE, run_days, signal_days
+from barspark.backtest.signals import RANGE, run_days, signal_days, signal_days_of_every_series
 from barspark.operators.lookup import lookup_side
 from barspark.operators.timeline import Timeline
+from barspark.schemas import SERIES_KEY
+from barspark.settings import DEFAULT_CAPITAL
 
 RUN = ["run_key"]
 
@@ -60,6 +63,21 @@ def summarize(bars: DataFrame, runs: DataFrame, strategy: Strategy | None = None
     return results.summary(runs, results.with_growth(traded))
 
 
+def summarize_every_series(
+    bars: DataFrame,
+    rules: str,
+    start: date,
+    end: date,
+    strategy: Strategy | None = None,
+    capital: float = DEFAULT_CAPITAL,
+) -> DataFrame:
+    """Return each series with its measures under one list of entry ``rules``, in SQL, from ``start`` up to ``end``."""
+    strategy = strategy or follow_signal()
+    days = signal_days_of_every_series(bars, rules, start, end, strategy.limits.columns)
+    runs = bars.select(*SERIES_KEY).distinct().selectExpr("*", f"double({capital}) AS initial_capital")
+    return results.summary(runs, results.with_growth(ledger(days, strategy)))
+
+
 def mark_to_market(
     bars: DataFrame, runs: DataFrame, ids: Sequence[str], strategy: Strategy | None = None
 ) -> Timeline:

@@ -8,14 +8,15 @@ from barspark.backtest import builder, engine, entry_counts, formulas, grids, jo
 from barspark.backtest.jobs import REQUEST, SUMMARY
 from barspark.backtest.positions import SHORT, follow_signal, hold_to_limits, ledger, volatility_limits
 from barspark.backtest.refresh import refresh_results
-from barspark.backtest.requests import ACCEPTED, NO_RANGE, validate, with_range
+from barspark.backtest.requests import ACCEPTED, validate, with_range
 from barspark.backtest.rules import BENCHMARK_RULES
 from barspark.backtest.tiers import run_tiered_backtests
+from barspark.functions.clock import trailing_days
 from barspark.plans.bar_store import as_file_rows, export_bars
 from barspark.plans.indicator_store import precompute_indicators
 from barspark.plans.reads import feed_then_csv
 from barspark.schemas import SERIES_KEY
-from barspark.settings import DEFAULT_CAPITAL, RUN_DATE
+from barspark.settings import DEFAULT_RANGE_DAYS, RUN_DATE
 from barspark.sources import csv_lines
 from barspark.sources.inputs import read_bars, read_input
 from barspark.sources.warehouse import Warehouse
@@ -101,12 +102,9 @@ def stored_indicator_backtest(spark: SparkSession, data_dir: str, run_date: date
 
 def benchmark_strategy_backtest(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """The yardstick for other strategies: close above EMA 20 and RSI above 50, on every series' trailing year."""
-    bars = read_bars(spark, data_dir)
-    terms = [*NO_RANGE, f"{BENCHMARK_RULES} AS entry_rules", f"double({DEFAULT_CAPITAL}) AS initial_capital"]
-    series = bars.select(*SERIES_KEY).distinct()
-    runs = with_range(series.selectExpr("*", "to_json(struct(*)) AS run", *terms), run_date)
-    grown = results.with_growth(engine.trade(bars, runs, ["run"]))
-    return results.summary(runs, grown).select(*SERIES_KEY, "bars", *results.MEASURES)
+    start, end = trailing_days(run_date, DEFAULT_RANGE_DAYS)
+    summary = engine.summarize_every_series(read_bars(spark, data_dir), BENCHMARK_RULES, start.date(), end.date())
+    return summary.select(*SERIES_KEY, "bars", *results.MEASURES)
 
 
 def backtest_full_rules(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:

@@ -7,6 +7,7 @@ for every rule, and a side without a value falls in no interval.
 """
 
 import math
+from collections.abc import Sequence
 
 from barspark.functions.compare import TOLERANCE
 from barspark.schemas import PRICES, RULES_TYPE, STANDARD_INDICATORS
@@ -33,8 +34,9 @@ _DEFAULT_RULES = f"CAST(array({_ABOVE_AVERAGE}) AS {RULES_TYPE})"
 BENCHMARK_RULES = f"CAST(array({_ABOVE_AVERAGE}, struct('rsi_14', 'greater_than', 50, NULL, 1)) AS {RULES_TYPE})"
 
 
-def operand_array(prefix: str = "") -> str:
-    return f"array({', '.join(prefix + name for name in OPERANDS)}, array_repeat(0D, size(times)))"
+def operand_array(prefix: str = "", present: Sequence[str] = OPERANDS) -> str:
+    arrays = ", ".join(prefix + name if name in present else "NULL" for name in OPERANDS)
+    return f"array({arrays}, array_repeat(0D, size(times)))"
 
 
 def operand_name(text: str) -> str:
@@ -105,6 +107,11 @@ def slots_read_by(*bound_rules: str) -> str:
     return f"aggregate(concat({', '.join(bound_rules)}), 0, {step})"
 
 
+def operands_in(slots: int, also: Sequence[str] = ()) -> list[str]:
+    """The names in a mask of ``slots_read_by``, together with those that are ``also`` wanted."""
+    return [name for slot, name in enumerate(OPERANDS) if slots >> slot & 1 or name in also]
+
+
 def holds(rule: str, crossings: bool = False) -> str:
     """An array that says for each bar of the day whether a bound rule holds.
 

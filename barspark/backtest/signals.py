@@ -6,6 +6,7 @@ shuffled and sorted.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,16 +16,19 @@ from barspark.backtest.rules import (
     all_hold,
     bind_all,
     count_holding,
+    has_bad_rule,
     operand_array,
+    operands_in,
     or_default,
     slots_read_by,
+    unknown_operands_of,
 )
 from barspark.functions.recurrences import previous
-from barspark.indicators.standard import STANDARD_LOOKBACK, standard_step
+from barspark.indicators.standard import HIGH_LOW_CLOSE, STANDARD_LOOKBACK, standard_step
 from barspark.operators.kernels import Columns, Kernel, doubles, packed_by_day
 from barspark.operators.range_join import Ranges
 from barspark.operators.timeline import Timeline
-from barspark.schemas import PRICES, SERIES_KEY, STANDARD_INDICATORS
+from barspark.schemas import SERIES_KEY, STANDARD_INDICATORS
 from barspark.session import checkpoint
 
 RANGE = [*SERIES_KEY, "range_start", "range_end"]
@@ -39,25 +43,29 @@ def _series(bars: DataFrame) -> Timeline:
     return Timeline.of(bars, lookback=1 if _is_precomputed(bars) else STANDARD_LOOKBACK + 1)
 
 
-def _day_packer(precomputed: bool, crossings: bool) -> Kernel:
-    """Packs a series' prices and indicators by day; with ``crossings``, also those of each bar before."""
-    lagged = {f"last_{name}": name for name in OPERANDS if crossings}
+def _day_packer(precomputed: bool, operands: Sequence[str], crossings: bool = False) -> Kernel:
+    """Packs a series' ``operands`` by day; with ``crossings``, also those of each bar before."""
+    lagged = {f"last_{name}": name for name in operands if crossings}
+    computed = [name for name in operands if name in STANDARD_INDICATORS and not precomputed]
+    sources = {*operands, *(HIGH_LOW_CLOSE if "atr_14" in computed else ["close"])} - {*computed}
 
     def step(given: Columns, state: dict) -> Columns:
-        computed = {} if precomputed else standard_step(given, state)
-        values = {name: np.ma.getdata(column) for name, column in {**given, **computed}.items()}
+        columns = {**given, **standard_step(given, state, computed)}
+        values = {name: np.ma.getdata(column) for name, column in columns.items()}
         return {**values, **{name: previous(values[source], state, name) for name, source in lagged.items()}}
 
-    return packed_by_day(Kernel(step, OPERANDS if precomputed else PRICES, doubles(*STANDARD_INDICATORS, *lagged)))
+    return packed_by_day(Kernel(step, sorted(sources), doubles(*operands, *lagged)))
 
 
-def _with_operands(days: Timeline, crossings: bool) -> Timeline:
-    return days.add(operands=operand_array(), **({"previous_operands": operand_array("last_")} if crossings else {}))
+def _with_operands(days: Timeline, operands: Sequence[str], crossings: bool = False) -> Timeline:
+    earlier = {"previous_operands": operand_array("last_", operands)} if crossings else {}
+    return days.add(operands=operand_array("", operands), **earlier)
 
 
 def operand_days(bars: DataFrame, crossings: bool = False) -> Timeline:
     """Return every series' days, ready for rules to be evaluated on them."""
-    return _with_operands(_series(bars).apply(_day_packer(_is_precomputed(bars), crossings)).trimmed(), crossings)
+    days = _series(bars).apply(_day_packer(_is_precomputed(bars), OPERANDS, crossings)).trimmed()
+    return _with_operands(days, OPERANDS, crossings)
 
 
 def run_days(
@@ -72,22 +80,24 @@ def run_days(
 
     Indicators start at the beginning of a series, not of a range, so all runs on a series share them.
     Bars that already have the twelve columns, as the indicator files do, need no history for that.
-    An operand is null, and is not shuffled, unless it is ``also`` asked for or some run on the series
-    reads it in one of its lists of bound ``rules``.
+    An operand is only scanned or computed if it is ``also`` asked for or some run reads it in one of its
+    lists of bound ``rules``. On the series where no run does, it is null and is not shuffled.
     """
-    ranges, precomputed = Ranges(checkpoint(runs), ids), _is_precomputed(bars)
     slots = f"bit_or({slots_read_by(*rules) if rules else 0})"
+    ranges, precomputed = Ranges(checkpoint(runs), ids, slots=slots), _is_precomputed(bars)
+    operands = operands_in(ranges.extent.slots or 0, also)
     needed = ranges.rows_for(bars, with_history=crossings or not precomputed, slots=slots)
-    series = _series(needed).separated().apply(_day_packer(precomputed, crossings), ["slots"]).trimmed()
+    series = _series(needed).separated().apply(_day_packer(precomputed, operands, crossings), ["slots"]).trimmed()
     optional = {
-        prefix + name: 1 << slot
-        for slot, name in enumerate(OPERANDS)
+        prefix + name: 1 << OPERANDS.index(name)
+        for name in operands
         for prefix in (["", "last_"] if crossings else [""])
         if name not in also
     }
     if_read = [f"IF(slots & {bit} > 0, {name}, NULL) AS {name}" for name, bit in optional.items()]
     columns = [f"* EXCEPT ({', '.join(['slots', *optional])})", *if_read]
-    return _with_operands(series.branch(lambda days: ranges.join_days(days.selectExpr(*columns)), ids), crossings)
+    in_range = series.branch(lambda days: ranges.join_days(days.selectExpr(*columns)), ids)
+    return _with_operands(in_range, operands, crossings)
 
 
 def signal_days(
@@ -98,6 +108,21 @@ def signal_days(
     return run_days(bars, bound, ids, ["entry_rules"], ["close", *also]).add(signal=all_hold("entry_rules"))
 
 
+def signal_days_of_every_series(
+    bars: DataFrame, rules: str, start: date, end: date, also: Sequence[str] = ()
+) -> Timeline:
+    """Like ``signal_days`` where each series is a run with the same ``rules`` and days, so that nothing is joined."""
+    bound, faulty = bind_all(or_default(rules)), f"{has_bad_rule(rules)} OR size({unknown_operands_of(rules)}) > 0"
+    slots, is_faulty = bars.sparkSession.sql(f"SELECT {slots_read_by(bound)}, {faulty} FROM VALUES (0)").first()
+    if is_faulty:
+        raise ValueError("every rule needs known operands and a proper operator")
+    operands, precomputed = operands_in(slots, ["close", *also]), _is_precomputed(bars)
+    begun, not_ended = f"ts >= TIMESTAMP_NTZ '{start}'", f"ts < TIMESTAMP_NTZ '{end}'"
+    series = _series(bars.where(f"{begun} AND {not_ended}" if precomputed else not_ended)).separated()
+    days = series.apply(_day_packer(precomputed, operands)).trimmed().where(begun)
+    return _with_operands(days, operands).add(signal=all_hold(bound))
+
+
 def signal_report(bars: DataFrame, runs: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Per run and bar: how many rules hold, whether all do, and whether that has just begun."""
     days = run_days(bars, runs.selectExpr(*ids, *RANGE, _BOUND_ENTRY_RULES), ids, ["entry_rules"])

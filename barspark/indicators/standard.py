@@ -56,22 +56,23 @@ def macd_lines(close: np.ndarray, fast: int, slow: int, signal: int, state: dict
     return {"macd_line": line, "macd_signal": weighted_mean(line, span_alpha(signal), state, "macd_signal")}
 
 
-def standard_step(bars: Columns, state: dict) -> Columns:
-    """Compute the twelve stored columns for the next bars of a series."""
-    close = bars["close"]
-    last_50 = trailing(close, 50, state, "closes")
-    last_20 = last_50[:, -20:]
-    middle, band = last_20.mean(axis=1), 2 * last_20.std(axis=1, ddof=1)
-    return {
-        **{f"ema_{n}": weighted_mean(close, span_alpha(n), state, f"ema_{n}") for n in (9, 20, 50, 200)},
-        "sma_20": middle,
-        "sma_50": last_50.mean(axis=1),
-        "rsi_14": relative_strength(close, 14, state),
-        "atr_14": weighted_mean(true_range(bars, state), 1 / 14, state, "atr"),
-        "bb_upper_20": middle + band,
-        "bb_lower_20": middle - band,
-        **macd_lines(close, 12, 26, 9, state),
-    }
+def standard_step(bars: Columns, state: dict, wanted: Sequence[str] = STANDARD_INDICATORS) -> Columns:
+    """Compute the twelve stored columns, or at least the ``wanted`` ones, for the next bars of a series."""
+    close, families = bars["close"], {name.partition("_")[0] for name in wanted}
+    spans = {name: int(name.removeprefix("ema_")) for name in wanted if name.startswith("ema_")}
+    values = {name: weighted_mean(close, span_alpha(span), state, name) for name, span in spans.items()}
+    if families & {"sma", "bb"}:
+        last_50 = trailing(close, 50, state, "closes")
+        last_20 = last_50[:, -20:]
+        middle, band = last_20.mean(axis=1), 2 * last_20.std(axis=1, ddof=1)
+        values.update(sma_20=middle, sma_50=last_50.mean(axis=1), bb_upper_20=middle + band, bb_lower_20=middle - band)
+    if "rsi" in families:
+        values["rsi_14"] = relative_strength(close, 14, state)
+    if "atr" in families:
+        values["atr_14"] = weighted_mean(true_range(bars, state), 1 / 14, state, "atr")
+    if "macd" in families:
+        values.update(macd_lines(close, 12, 26, 9, state))
+    return values
 
 
 STANDARD_KERNEL = Kernel(standard_step, HIGH_LOW_CLOSE, doubles(*STANDARD_INDICATORS))

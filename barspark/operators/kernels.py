@@ -84,14 +84,13 @@ def day_ends(times: np.ndarray) -> np.ndarray:
 
 
 def packed_by_day(kernel: Kernel) -> Kernel:
-    """Make a kernel report one row per day, with its inputs, its outputs and the bars' ``times`` as arrays."""
+    """Make a kernel report one row per day, with its outputs and the bars' ``times`` as arrays."""
 
     def step(columns: Columns, state: dict) -> Columns:
         times = columns["ts"]
-        return {**columns, **kernel.step(columns, state), "times": times, ROWS: np.flatnonzero(day_ends(times))}
+        return {**kernel.step(columns, state), "times": times, ROWS: np.flatnonzero(day_ends(times))}
 
-    outputs = {"times": "timestamp_ntz", **doubles(*kernel.inputs), **kernel.outputs}
-    return Kernel(step, ["ts", *kernel.inputs], packed(outputs))
+    return Kernel(step, ["ts", *kernel.inputs], packed({"times": "timestamp_ntz", **kernel.outputs}))
 
 
 def run_kernel(

@@ -26,17 +26,20 @@ class Ranges:
     Listing a range under each of its months makes a join with it an equi-join. A month that many
     ranges ask for is salted into lanes by their ids, with its rows copied to every lane, so a hot key
     is spread over as many tasks as its demand needs. Months that nobody asks for are dropped first.
+
+    ``extent`` has the number and the bounds of the ranges, and any further ``overall`` aggregates.
     """
 
-    def __init__(self, ranges: DataFrame, ids: Sequence[str], keys: Sequence[str] = SERIES_KEY) -> None:
+    def __init__(self, ranges: DataFrame, ids: Sequence[str], keys: Sequence[str] = SERIES_KEY, **overall: str) -> None:
         self._ranges, self._ids, self._keys = ranges.where("range_start < range_end"), ids, list(keys)
         self._cell = [*keys, "_month"]
-        self._extent = self._ranges.selectExpr(
+        self.extent = self._ranges.selectExpr(
             "count(*) AS ranges",
             f"coalesce(sum({_month('range_end')} - {_month('range_start')} + 1), 0) AS months",
             "array(min(symbol), max(symbol)) AS symbol",
             "array(string(min(range_start)), string(max(range_end))) AS ts",
             f"array({month_of('min(range_start)')}, {month_of(f'least(max(range_end), {_LAST_DAY})')}) AS month",
+            *(f"{aggregate} AS {name}" for name, aggregate in overall.items()),
         ).first()
 
     def rows_for(self, rows: DataFrame, with_history: bool, **per_key: str) -> DataFrame:
@@ -48,13 +51,13 @@ class Ranges:
         """
         for name in ("symbol", "ts", "month"):
             if name in rows.columns:
-                least, greatest = self._extent[name]
+                least, greatest = self.extent[name]
                 from_start = with_history and name != "symbol"
                 rows = rows.where(rows[name] <= greatest if from_start else rows[name].between(least, greatest))
         levels = {level: folder_of(level) for level in instrument_levels(rows.columns)}
-        keys = _in_few_tasks(self._ranges, self._extent.ranges).groupBy(*self._keys, *named(**levels))
+        keys = _in_few_tasks(self._ranges, self.extent.ranges).groupBy(*self._keys, *named(**levels))
         spans = keys.agg(*named(_start="min(range_start)", _end="max(range_end)", **per_key))
-        joined = rows.join(lookup_side(spans, self._extent.ranges), [*self._keys, *levels])
+        joined = rows.join(lookup_side(spans, self.extent.ranges), [*self._keys, *levels])
         return joined.where("ts < _end" if with_history else "_start <= ts AND ts < _end").drop("_start", "_end")
 
     def join(self, rows: DataFrame) -> DataFrame:
@@ -94,8 +97,8 @@ class Ranges:
         months = f"sequence({_month('range_start')}, {_month('range_end')})"
         asked = self._ranges.selectExpr("*", f"explode({months}) AS _month")
         needed = f"least((count(*) - 1) DIV {RANGES_PER_LANE} + 1, {shuffle_partitions(asked.sparkSession)})"
-        cells = _in_few_tasks(asked, self._extent.months).groupBy(*self._cell)
-        lanes = lookup_side(cells.agg(*named(_lanes=needed)), self._extent.months)
+        cells = _in_few_tasks(asked, self.extent.months).groupBy(*self._cell)
+        lanes = lookup_side(cells.agg(*named(_lanes=needed)), self.extent.months)
         lane = f"pmod(xxhash64({', '.join(self._ids)}), _lanes) AS _lane"
         return asked.join(lanes, self._cell).selectExpr("* EXCEPT (_lanes)", lane), lanes
 

@@ -1,17 +1,19 @@
 """Small backtests whose outcome is worked out by hand."""
 
 import json
+from datetime import date, timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from barspark.backtest import jobs
-from barspark.backtest.engine import summarize
+from barspark.backtest.engine import summarize, summarize_every_series
 from barspark.backtest.positions import SHORT, Limits, follow_signal, percent_limits
 from barspark.backtest.requests import validate
 from barspark.backtest.signals import signal_report
-from barspark.indicators.standard import standard_indicators
-from barspark.schemas import PRICES
+from barspark.indicators.standard import standard_indicators, standard_step
+from barspark.schemas import PRICES, RULES_TYPE, STANDARD_INDICATORS
 from barspark.settings import RUN_DATE
 from tests.support import bars_closing_at, frame, records, request, rule, values
 
@@ -106,3 +108,22 @@ def test_payloads_are_answered_in_json_and_failures_carry_their_reason(spark, wa
     assert [point["equity"] for point in written("equity_curves")[0]["equity_curve"]] == pytest.approx([1e5, 1e5, 11e4])
     reasons = values(warehouse.rejects("builder_payloads").read(), "payload_id", "status")
     assert reasons == [(1, "unreadable_body"), (2, "bad_time"), (3, "unmapped_rule"), (4, "unknown_operand")]
+
+
+@pytest.mark.parametrize("name", STANDARD_INDICATORS)
+def test_an_indicator_computed_alone_equals_its_stored_column(name):
+    close = 100 + np.arange(80.0) * 7 % 13
+    bars = {"high": close + 1, "low": close - 2, "close": close}
+    np.testing.assert_array_equal(standard_step(bars, {}, [name])[name], standard_step(bars, {})[name])
+
+
+@pytest.mark.parametrize("precomputed", [False, True])
+def test_one_strategy_on_every_series_uses_earlier_history_but_trades_only_its_days(spark, precomputed):
+    daily = bars_closing_at([50, 100, 100, 103, 103, 200], step=timedelta(days=1))
+    bars = frame(spark, "ohlc_bars", [*daily, *bars_closing_at([1, 2], symbol="ENDED")])
+    bars = standard_indicators(bars, PRICES) if precomputed else bars
+    rules = f"CAST(array(struct('close', 'greater_than', NULL, 'EMA 9', 1)) AS {RULES_TYPE})"
+    found = summarize_every_series(bars, rules, date(2025, 6, 3), date(2025, 6, 7))
+    assert values(found, "symbol", "bars", "total_trades", "total_pnl") == [("A", 4, 1, 3), ("ENDED", 0, 0, 0)]
+    with pytest.raises(ValueError, match="known operands"):
+        summarize_every_series(bars, rules.replace("EMA 9", "moon"), date(2025, 6, 3), date(2025, 6, 7))

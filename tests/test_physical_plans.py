@@ -81,10 +81,22 @@ def test_operands_that_no_run_on_a_series_reads_are_not_shipped(spark):
     bars = frame(spark, "ohlc_bars", [bar(MONDAY, 1), bar(MONDAY, 1, symbol="B")])
     requests = [request(1), request(2, rule("atr_14", "less_than", "high"), symbol="B")]
     days = signal_days(bars, validate(frame(spark, "backtest_requests", requests), RUN_DATE), ["request_id"]).rows
-    shipped = {row.symbol: {name for name in OPERANDS if row[name]} for row in days.collect()}
+    shipped = {row.symbol: {name for name in OPERANDS if name in row and row[name]} for row in days.collect()}
     assert shipped == {"A": {"close", "ema_20"}, "B": {"close", "high", "atr_14"}}
 
 
+def test_prices_that_no_run_needs_are_not_scanned(spark, sample_dir):
+    runs = validate(frame(spark, "backtest_requests", [request(1, rule("rsi_14", "less_than", 30.0))]), RUN_DATE)
+    plan = plan_of(summarize(read_bars(spark, sample_dir), runs))
+    assert re.findall(r"ReadSchema: .*ts:timestamp_ntz,(.*)>", plan) == ["close:double"]
+
+
+def test_one_strategy_on_every_series_joins_only_the_totals(spark, sample_dir):
+    plan = plan_of(all_queries()["benchmark_strategy_backtest"](spark, sample_dir))
+    assert len([operator for operator in operators(plan) if operator.endswith("Join")]) == 1
+    assert "LessThan(ts,2025-07-05" in plan and "ts:timestamp_ntz,close:double>" in plan
+
+
 @pytest.mark.parametrize("name", ["aroon", "adx", "registry_indicators"])
 def test_with_cut_series_a_bounded_look_back_still_takes_one_scan_and_one_shuffle(chunking_spark, sample_dir, name):
     plan = plan_of(all_queries()[name](chunking_spark, sample_dir))
