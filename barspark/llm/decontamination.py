@@ -10,6 +10,9 @@ twenty thousand, bands of independent minima would almost never collide.
 * A document keeps its least hashes, down from the greatest in any partition that its size allows it
   to contain. So no containment is missed, however long the document.
 * Pairs whose signatures share enough hashes are verified on the shingles themselves.
+
+Documents' hashes first pass a Bloom filter of the items' hashes, so they are not shuffled even when
+the items are too many to broadcast.
 """
 
 from fractions import Fraction
@@ -26,6 +29,10 @@ from barspark.session import checkpoint_narrow
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
+# The Bloom filter has at most this many blocks, each of a few 64-bit lanes: 12 MB of bits.
+FILTER_BLOCKS = 1 << 18
+_LANES = 6
+
 
 def contamination_report(
     docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS
@@ -64,6 +71,20 @@ def drop_contaminated(
     return keyed_rows(docs).join(lookup_side(leaky), "row_key", "left_anti").select("doc.*")
 
 
+def screen_hashes(rows: DataFrame, wanted: DataFrame, blocks: int = FILTER_BLOCKS) -> DataFrame:
+    """Keep all ``rows`` whose ``hash`` is among the ``wanted``, and few others, without shuffling them.
+
+    This is a split-block Bloom filter, held as a table of at most ``blocks`` rows, a power of two. With
+    40 wanted hashes to a block, by default ten million in all, about one in a hundred others passes.
+    It reads the low bits of a hash, as the least hashes of a signature agree in their high ones.
+    """
+    block = F.expr(f"shiftright(hash, {6 * _LANES}) & {blocks - 1}")
+    bits = {f"lane_{lane}": f"shiftleft(1L, int(shiftright(hash, {6 * lane}) & 63))" for lane in range(_LANES)}
+    bloom = wanted.groupBy(block.alias("block")).agg(*named(**{lane: f"bit_or({bit})" for lane, bit in bits.items()}))
+    probed = rows.withColumn("block", block).join(F.broadcast(bloom), "block")
+    return probed.where(" AND ".join(f"({lane} & {bit}) != 0" for lane, bit in bits.items())).select(*rows.columns)
+
+
 def _leaks(docs: DataFrame, items: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """Return ``row_key``, ``item_id`` and ``containment`` for each item in each document."""
     texts = docs.selectExpr(f"{ROW_KEY} AS row_key", "text")
@@ -82,7 +103,7 @@ def _leaks(docs: DataFrame, items: DataFrame, threshold: Fraction, width: int) -
     candidates = checkpoint_narrow(_candidates(texts, item_shingles, threshold, width))
 
     suspects = texts.join(lookup_side(candidates.select("row_key").distinct()), "row_key", "left_semi")
-    present = _shingles(suspects, "row_key", width).join(
+    present = screen_hashes(_shingles(suspects, "row_key", width), item_shingles).join(
         lookup_side(item_shingles.select("hash").distinct()), "hash", "left_semi"
     )
     verified = (
@@ -108,8 +129,7 @@ def _candidates(texts: DataFrame, item_shingles: DataFrame, threshold: Fraction,
     ceilings = [F.when(F.col("length") >= row.needed, F.lit(row.ceiling)) for row in partitions.collect()]
     ceiling = F.greatest(F.lit(None).cast("long"), F.lit(None), *ceilings)
     return (
-        _shingles(texts, "row_key", width)
-        .where(F.col("hash") <= ceiling)
+        screen_hashes(_shingles(texts, "row_key", width).where(F.col("hash") <= ceiling), signatures)
         .join(lookup_side(signatures.selectExpr("hash", "item", "rank", "k - may_lack AS needed")), "hash")
         .groupBy("row_key", "item", "needed")
         .agg(F.count_distinct("rank").alias("shared"))

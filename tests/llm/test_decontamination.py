@@ -1,6 +1,9 @@
 import random
 
-from barspark.llm.decontamination import contamination_report, drop_contaminated
+import pytest
+
+from barspark.llm.decontamination import contamination_report, drop_contaminated, screen_hashes
+from barspark.operators import lookup
 from tests.llm.support import by_id, documents, prose, runs_python, table
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -11,7 +14,9 @@ def shingles(text):
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
 
 
-def test_items_of_all_sizes_are_found_exactly_as_by_brute_force(spark):
+@pytest.mark.parametrize("broadcast_rows", [lookup.MAX_BROADCAST_ROWS, 0])
+def test_items_of_all_sizes_are_found_exactly_as_by_brute_force(spark, broadcast_rows, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(5)
     items = [prose(size, size) for size in (5, 6, 8, 12, 13, 20, 21, 36, 37, 70, 300)]
     texts = []
@@ -43,3 +48,10 @@ def test_case_and_punctuation_hide_nothing_and_odd_items_are_harmless(spark):
     ]
     assert by_id(drop_contaminated(docs, items), "text") == ["oh yes", "", None, "?!"]
     assert drop_contaminated(docs, items.limit(0)).count() == 8
+
+
+def test_a_full_bloom_filter_keeps_every_wanted_hash_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("id < 40 * 256 AS is_wanted", "xxhash64(id) AS hash")
+    passed = dict(screen_hashes(rows, rows.where("is_wanted"), blocks=256).groupBy("is_wanted").count().collect())
+    assert passed[True] == 40 * 256
+    assert passed[False] < 0.02 * (100_000 - 40 * 256)
