@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from barspark.functions.columns import named
-from barspark.session import checkpoint_narrow
+from barspark.session import checkpoint_narrow, stored_narrow
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (member, neighbour)")
         least = f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour" if seed % 2 else "min(neighbour)"
         leaders = checkpoint_narrow(ends.groupBy("member").agg(*named(leader=least)))
-        edges = checkpoint_narrow(
+        edges = stored_narrow(
             edges.join(leaders.toDF("a", "new_a"), "a")
             .join(leaders.toDF("b", "new_b"), "b")
             .where("new_a != new_b")

@@ -69,9 +69,18 @@ def checkpoint(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
 
 def checkpoint_narrow(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint`` for keys, counts and links, which would make a tiny file of every shuffle partition."""
-    spark = rows.sparkSession
-    files = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // _NARROW_PARTITIONS_PER_FILE)
-    return checkpoint(rows.coalesce(files))
+    return checkpoint(_in_few_files(rows))
+
+
+def stored_narrow(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint_narrow`` by way of a written table, for what a loop carries from pass to pass.
+
+    A checkpoint inherits Spark's size estimate, which every join multiplies. After a dozen passes it
+    has millions of digits, and planning takes minutes. Files have their true size.
+    """
+    path = scratch_path(rows.sparkSession, "pass")
+    _in_few_files(rows).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def numbered(rows: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
@@ -83,6 +92,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    files = shuffle_partitions(spark) // _NARROW_PARTITIONS_PER_FILE
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, files))
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     with _SETTING_LOCK:
