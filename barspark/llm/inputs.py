@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barspark.functions.columns import named
+from barspark.session import checkpoint_narrow
+
 CORPUS_SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "benchmark": "item_id BIGINT, text STRING",
@@ -15,6 +18,9 @@ TEXT = "make_valid_utf8(coalesce(text, ''))"
 # Finds a row again in a later scan. Unlike the bare id, it also works where ids are null or repeated.
 ROW_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
 
+# The least of a group's row keys, with null ids last.
+FIRST_ROW_KEY = "min(struct(row_key.doc_id IS NULL, row_key)).row_key"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -25,5 +31,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(f"{ROW_KEY} AS row_key", "struct(*) AS doc")
 
 
+def one_row_per_key(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Return a whole row for each ``row_key`` in ``wanted``.
+
+    Among rows that are equal in id and text, a hash of all their columns chooses, so row order does not matter.
+    """
+    keys = checkpoint_narrow(wanted.select("row_key"))
+    rows = keyed_rows(docs).join(keys.hint("merge"), "row_key", "left_semi")
+    return rows.groupBy("row_key").agg(*named(doc="min_by(doc, xxhash64(string(doc)))")).select("doc.*")
+
+
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -9,6 +9,7 @@ from barspark.llm.inputs import read_corpus_table
 from barspark.llm.jaccard_join import JaccardJoin
 from barspark.llm.language_id import fit_language_model, identify_languages
 from barspark.llm.licenses import find_licenses
+from barspark.llm.minhash_dedup import MinHashDedup
 from barspark.llm.scoring import score_texts
 from barspark.llm.secret_scan import BASE_RULES, find_secrets
 from barspark.llm.sharding import assign_shards, shard_of, write_shards
@@ -74,6 +75,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(_documents(spark, data_dir)).groups()
 
 
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies by four-word shingles, found by MinHash, and whether it is the one kept."""
+    return MinHashDedup(_documents(spark, data_dir)).groups()
+
+
 def shard_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as 16 shards, and list each one's place as read back, and its shard if there were 17."""
     written = write_shards(assign_shards(_documents(spark, data_dir), SHARDS), scratch_path(spark, "shards"))
