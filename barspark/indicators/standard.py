@@ -15,6 +15,7 @@ from barspark.functions.recurrences import (
     trailing,
     weighted_mean,
 )
+from barspark.functions.windows import rolling_deviation, rolling_mean
 from barspark.operators.kernels import Columns, Kernel, doubles
 from barspark.operators.timeline import Timeline
 from barspark.schemas import BAR_KEY, STANDARD_INDICATORS, require_columns
@@ -56,6 +57,12 @@ def macd_lines(close: np.ndarray, fast: int, slow: int, signal: int, state: dict
     return {"macd_line": line, "macd_signal": weighted_mean(line, span_alpha(signal), state, "macd_signal")}
 
 
+def bollinger_bands(bars: Columns, state: dict, window: int, std: float) -> Columns:
+    middle = rolling_mean(bars["close"], window, state, "mean")
+    band = std * rolling_deviation(bars["close"], window, state, "deviation")
+    return {"upper": middle + band, "middle": middle, "lower": middle - band}
+
+
 def standard_step(bars: Columns, state: dict, wanted: Sequence[str] = STANDARD_INDICATORS) -> Columns:
     """Compute the twelve stored columns, or at least the ``wanted`` ones, for the next bars of a series."""
     close, families = bars["close"], {name.partition("_")[0] for name in wanted}
@@ -103,11 +110,16 @@ def ema(bars: DataFrame, span: int = 20, adjust: bool = True) -> DataFrame:
 
 def sma(bars: DataFrame, window: int = 20) -> DataFrame:
     """Mean of the last ``window`` closes; null until that many exist."""
-    return simple_averages(bars, [window])
+    name = f"sma_{window}"
+
+    def step(columns: Columns, state: dict) -> Columns:
+        return {name: rolling_mean(columns["close"], window, state, name)}
+
+    return Timeline.of(bars, lookback=window - 1).apply(Kernel(step, ["close"], doubles(name))).select(name)
 
 
 def simple_averages(bars: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Several ``sma_N`` columns in one pass."""
+    """Several ``sma_N`` columns in one pass without Python. Spark sums each window anew, so keep them short."""
     line = Timeline.of(bars, lookback=max(windows) - 1)
     return line.select(**{f"sma_{window}": line.rolling("avg", "close", window) for window in windows})
 
@@ -133,12 +145,14 @@ def atr(bars: DataFrame, period: int = 14) -> DataFrame:
 
 def bollinger(bars: DataFrame, window: int = 20, deviations: float = 2.0) -> DataFrame:
     """Bands that many sample standard deviations around the mean close."""
-    line = Timeline.of(bars, lookback=window - 1)
-    line = line.add(
-        middle=line.rolling("avg", "close", window),
-        band=f"{deviations} * stddev_samp(close) {line.last_rows(window)}",
-    )
-    return line.select(**{f"bb_upper_{window}": "middle + band", f"bb_lower_{window}": "middle - band"})
+    upper, lower = f"bb_upper_{window}", f"bb_lower_{window}"
+
+    def step(columns: Columns, state: dict) -> Columns:
+        bands = bollinger_bands(columns, state, window, deviations)
+        return {upper: bands["upper"], lower: bands["lower"]}
+
+    kernel = Kernel(step, ["close"], doubles(upper, lower))
+    return Timeline.of(bars, lookback=window - 1).apply(kernel).select(upper, lower)
 
 
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
