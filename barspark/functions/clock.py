@@ -59,6 +59,10 @@ def month_of(ts: str = "ts") -> str:
     return f"concat(lpad(year({ts}), 4, '0'), '-', lpad(month({ts}), 2, '0'))"
 
 
+def month_start(ts: str = "ts") -> str:
+    return f"CAST(trunc({date_of(ts)}, 'MM') AS TIMESTAMP_NTZ)"
+
+
 def month_number(ts: str = "ts") -> str:
     """A number that grows by one from each month to the next."""
     return f"(year({ts}) * 12 + month({ts}))"
@@ -73,6 +77,10 @@ def from_epoch_micros(micros: str) -> str:
     return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '0.000001' SECOND * {micros})"
 
 
+def epoch_micros(ts: str = "ts") -> str:
+    return f"(({ts} - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV INTERVAL '0.000001' SECOND)"
+
+
 def from_iso_text(text: str) -> str:
     """The time that an ISO text names, ignoring a final ``Z``; null for an impossible date."""
     return f"try_cast(trim(TRAILING 'Z' FROM {text}) AS TIMESTAMP_NTZ)"

@@ -76,3 +76,11 @@ def trailing(values: np.ndarray, length: int, state: dict, name: str) -> np.ndar
     padded = np.concatenate([state.get(name, np.full(length - 1, np.nan)), values])
     state[name] = padded[len(values) :].tolist()
     return sliding_window_view(padded, length)
+
+
+def latest(values: np.ndarray, state: dict, name: str) -> np.ndarray:
+    """Return for each bar the last value so far."""
+    known = np.concatenate([[state.get(name, np.nan)], values])
+    carried = known[np.maximum.accumulate(np.arange(len(known)) * ~np.isnan(known))][1:]
+    state[name] = float(carried[-1])
+    return carried

@@ -10,7 +10,8 @@ A kernel is ``kernel(columns, state) -> outputs``:
 
 Rows may be *packed*, holding many bars each. All inputs are then arrays of equal length, and each
 reaches the kernel as one flat array. An output declared as an array has a value for every position,
-and each reported row gets those since the row reported before it.
+and each reported row gets those since the row reported before it. An output that is already an
+Arrow array is taken as it is.
 
 Groups are cut out of the partition's Arrow batches, which costs far less than one
 ``applyInArrow`` exchange per group when there are many short ones. A task holds one group at a
@@ -28,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from barspark.functions.bitmaps import unpacked
 from barspark.functions.columns import ddl
 
 Columns = Mapping[str, np.ndarray]
@@ -47,11 +49,15 @@ _ARROW_TYPES = {
 
 @dataclass(frozen=True)
 class Kernel:
-    """A kernel function with the columns it reads and the names and SQL types of those it adds."""
+    """A kernel function with the columns it reads and the names and SQL types of those it adds.
+
+    The inputs named in ``bitmaps``, which cannot be the first, reach the function as one flag per bar.
+    """
 
     step: Callable[[Columns, dict], Columns]
     inputs: Sequence[str]
     outputs: Mapping[str, str]
+    bitmaps: Sequence[str] = ()
 
 
 class _GroupRun(NamedTuple):
@@ -184,7 +190,9 @@ def _flattened(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _run_groups(batch: pa.RecordBatch, kernel: Kernel) -> Iterator[_GroupRun]:
-    columns, (offsets, *_) = zip(*(_flattened(batch[name]) for name in kernel.inputs))
+    flat = {name: _flattened(batch[name]) for name in kernel.inputs}
+    offsets = flat[kernel.inputs[0]][1]
+    columns = [unpacked(*flat[name], offsets) if name in kernel.bitmaps else flat[name][0] for name in kernel.inputs]
     row_of = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
     states = batch[STATE] if STATE in batch.schema.names else None
     for first, end in pairwise([*_group_starts(batch), batch.num_rows]):
@@ -201,6 +209,8 @@ def _run_groups(batch: pa.RecordBatch, kernel: Kernel) -> Iterator[_GroupRun]:
 
 def _to_arrow(outputs: list[Columns], name: str, kind: str) -> pa.Array:
     """Join one output of consecutive groups into a column."""
+    if isinstance(outputs[0][name], pa.Array):
+        return pa.concat_arrays([out[name] for out in outputs])
     if kind.startswith("array<"):
         lengths = np.concatenate([[0], *(np.diff(out[ROWS], prepend=-1) for out in outputs)])
         elements = _to_arrow(outputs, name, kind.removeprefix("array<").removesuffix(">"))

@@ -18,4 +18,9 @@ def lookup_side(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     if at_most is None or at_most > MAX_BROADCAST_ROWS:
         rows = checkpoint_narrow(rows)
         at_most = rows.count()
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows.hint("merge")
+    return broadcast_if_few(rows, at_most)
+
+
+def broadcast_if_few(rows: DataFrame, entries: int) -> DataFrame:
+    """Like ``lookup_side`` for rows that hold lists, given a bound on the ``entries`` of them all."""
+    return F.broadcast(rows) if entries <= MAX_BROADCAST_ROWS else rows.hint("merge")

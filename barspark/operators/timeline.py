@@ -15,6 +15,7 @@ and keep their one-pass plan.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -26,11 +27,14 @@ from barspark.functions.clock import date_of
 from barspark.operators.kernels import STATE, Kernel, final_states, run_kernel
 from barspark.operators.lookup import lookup_side
 from barspark.schemas import SERIES_KEY
-from barspark.session import checkpoint
+from barspark.session import checkpoint, stored_narrow
 
 CHUNK_ROWS_SETTING = "spark.barspark.chunkRows"
 DEFAULT_CHUNK_ROWS = 250_000
 
+# The look-back of work that may depend on any earlier row.
+UNBOUNDED = math.inf
+
 # Chunks count from 0; a sequence that is left whole has the number -1.
 _CHUNK = "_chunk"
 _WHOLE = "-1L"
@@ -69,6 +73,7 @@ class Timeline:
     order: Sequence[str]
     split: bool
     costly: bool = False
+    lookback: float = 0
 
     @classmethod
     def of(
@@ -76,7 +81,7 @@ class Timeline:
         rows: DataFrame,
         keys: Sequence[str] = SERIES_KEY,
         *,
-        lookback: int = 0,
+        lookback: float = 0,
         order: Sequence[str] = ("ts",),
         cell: str = _DAY,
         split: bool | None = None,
@@ -88,7 +93,9 @@ class Timeline:
         """
         if split is None:
             split = has_long_sequence(rows, keys)
-        return cls((_with_chunks(rows, keys, cell, lookback) if split else rows,), keys, order, split)
+        if split:
+            rows = _with_chunks(rows, keys, cell, 0 if lookback == UNBOUNDED else lookback)
+        return cls((rows,), keys, order, split, lookback=lookback)
 
     @property
     def rows(self) -> DataFrame:
@@ -153,10 +160,18 @@ class Timeline:
         line = self.add(**expressions) if expressions else self
         return line.trimmed().rows.selectExpr(*self.keys, "ts", *columns, *expressions)
 
-    def apply(self, kernel: Kernel, keep: Sequence[str] = ()) -> Timeline:
-        """Add the outputs of a kernel that forgets whatever lies further back than the lead-in."""
-        keep = [*keep, _LEAD_IN] if self._has_lead_in else keep
-        return replace(self._each(lambda rows: run_kernel(rows, self.group, self.order, kernel, keep)), costly=True)
+    def apply(self, kernel: Kernel, keep: Sequence[str] = (), start: DataFrame | None = None) -> Timeline:
+        """Add the outputs of a kernel that forgets whatever lies beyond the ``lookback``.
+
+        ``start`` gives some keys a JSON ``state`` with settings, which each of their chunks begins with.
+        """
+        if self.lookback == UNBOUNDED:
+            return self.fold(kernel, keep, start)
+        line, states = self, [start] * len(self.parts)
+        if self.split and start is not None:
+            line = self.separated()
+            states = [line._of_whole_sequences(start), line._of_each_chunk(start).dropna(subset=[STATE])]
+        return line._run(kernel, [*keep, _LEAD_IN] if self._has_lead_in else keep, states)
 
     def fold(self, kernel: Kernel, keep: Sequence[str] = (), start: DataFrame | None = None) -> Timeline:
         """Add the outputs of a kernel whose state may reach back without limit.
@@ -166,10 +181,8 @@ class Timeline:
         line, states = self, [start]
         if line.split:
             line = line.only(*keep, *kernel.inputs)._with_cut_rows_stored()
-            uncut = start and start.selectExpr(*self.keys, f"{_WHOLE} AS {_CHUNK}", STATE)
-            states = [uncut, line._entering_states(kernel, start)]
-        parts = (run_kernel(rows, line.group, line.order, kernel, keep, own) for rows, own in zip(line.parts, states))
-        return replace(line, parts=tuple(parts), costly=True)
+            states = [start and line._of_whole_sequences(start), line._entering_states(kernel, start)]
+        return line._run(kernel, keep, states)
 
     def running(self, *, before: bool = False, **aggregates: tuple[str, str]) -> Timeline:
         """Add aggregates over all rows so far, or over all earlier rows if ``before``.
@@ -192,6 +205,19 @@ class Timeline:
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
         return replace(self, parts=tuple(map(change, self.parts)))
 
+    def _run(self, kernel: Kernel, keep: Sequence[str], states: Sequence[DataFrame | None]) -> Timeline:
+        parts = (run_kernel(rows, self.group, self.order, kernel, keep, own) for rows, own in zip(self.parts, states))
+        return replace(self, parts=tuple(parts), costly=True)
+
+    def _of_whole_sequences(self, start: DataFrame) -> DataFrame:
+        return start.selectExpr(*self.keys, f"{_WHOLE} AS {_CHUNK}", STATE)
+
+    def _of_each_chunk(self, start: DataFrame | None) -> DataFrame:
+        chunks = self.parts[-1].select(*self.group).distinct()
+        if start is None:
+            return chunks.selectExpr("*", f"string(NULL) AS {STATE}")
+        return chunks.join(start.select(*self.keys, STATE), list(self.keys), "left")
+
     @property
     def _has_lead_in(self) -> bool:
         return self.split and _LEAD_IN in self.parts[0].columns
@@ -216,36 +242,61 @@ class Timeline:
     def _entering_states(self, kernel: Kernel, start: DataFrame | None) -> DataFrame:
         """Return the true state at the start of each chunk.
 
-        All chunks first run from an empty state. Then every chunk whose predecessor ended differently
-        than it assumed runs again. Each pass settles at least one more chunk of every sequence, and as
-        trading states soon forget how they began, the second pass usually finds nothing to change.
+        All chunks first run as if they began their sequence, and then again whenever they get a better
+        guess. Each pass settles at least one more chunk of every sequence, and as trading states soon
+        forget how they began, the second pass usually finds nothing to change.
         """
         by_chunk = f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {_CHUNK})"
-        cut = self.parts[-1]
-        if start is None:
-            start = cut.limit(0).selectExpr(*self.keys, f"string(NULL) AS {STATE}")
-        chunks = cut.select(*self.group).distinct().join(start.select(*self.keys, STATE), list(self.keys), "left")
-        chunks = checkpoint(
-            chunks.selectExpr(
-                *self.group,
-                f"IF(row_number() {by_chunk} = 1, {STATE}, NULL) AS {STATE}",
-                f"lead({_CHUNK}) {by_chunk} IS NOT NULL AS _stale",
-            )
+        chunks = self._of_each_chunk(start).selectExpr(
+            "*",
+            f"row_number() {by_chunk} AS _place",
+            *(f"lead({_CHUNK}) {by_chunk} IS NOT NULL AS {name}" for name in ("_has_next", "_stale")),
+            *(f"string(NULL) AS {name}" for name in ("_end", "_own_end")),
         )
-        while count := chunks.where("_stale").count():
+        while count := (chunks := stored_narrow(chunks)).where("_stale").count():
             stale = chunks.where("_stale")
-            stale_rows = cut.join(lookup_side(stale.select(*self.group), count), self.group, "left_semi")
+            stale_rows = self.parts[-1].join(lookup_side(stale.select(*self.group), count), self.group, "left_semi")
             ends = final_states(stale_rows, self.group, self.order, kernel, stale.dropna(subset=[STATE]))
-            chunks = checkpoint(
-                chunks.join(ends.withColumnRenamed(STATE, "_end"), self.group, "left")
-                .selectExpr("*", f"lag(_end) {by_chunk} AS _handed", f"lead({_CHUNK}) {by_chunk} AS _next")
-                .selectExpr(
-                    *self.group,
-                    f"_next IS NOT NULL AND _handed IS NOT NULL AND NOT _handed <=> {STATE} AS _stale",
-                    f"coalesce(_handed, {STATE}) AS {STATE}",
-                )
+            chunks = self._guessed_again(chunks.join(ends.withColumnRenamed(STATE, "_new_end"), self.group, "left"))
+        return chunks.select(*self.group, STATE).dropna(subset=[STATE])
+
+    def _guessed_again(self, chunks: DataFrame) -> DataFrame:
+        """Choose each chunk's next start by one scan over what the chunks before it did with theirs.
+
+        Chunks are settled up to the *frontier*, the first that did not start where its predecessor ended.
+        If the state that arrives there has passed unchanged through n chunks, as an open position does,
+        it is tried on n more at once, so that following it takes a logarithmic number of passes. Chunks
+        further on start from ``_own_end``, the last state that their predecessor did not merely pass on.
+        """
+        by_key = f"PARTITION BY {', '.join(self.keys)}"
+        guess = f"""CASE WHEN _frontier IS NULL OR _place < _frontier._place THEN {STATE}
+                         WHEN _place < 2 * _frontier._place - _arose_in THEN _frontier._handed
+                         ELSE _likely END"""
+        is_unsettled = f"_place > 1 AND NOT _handed <=> {STATE}"
+        began_otherwise = f"_place < _frontier._place AND NOT _frontier._handed <=> {STATE}"
+        return (
+            chunks.selectExpr(
+                "* EXCEPT (_end, _own_end)",
+                "coalesce(_new_end, _end) AS _end",
+                f"coalesce(nullif(_new_end, {STATE}), _own_end, _new_end) AS _own_end",
+            )
+            .selectExpr(
+                "*",
+                f"lag(_end) OVER ({by_key} ORDER BY _place) AS _handed",
+                f"lag(_own_end) OVER ({by_key} ORDER BY _place) AS _likely",
             )
-        return chunks.drop("_stale").dropna(subset=[STATE])
+            .selectExpr("*", f"min(IF({is_unsettled}, struct(_place, _handed), NULL)) OVER ({by_key}) AS _frontier")
+            .selectExpr("*", f"max(IF({began_otherwise}, _place, 0)) OVER ({by_key}) AS _arose_in")
+            .selectExpr(
+                *self.group,
+                "_place",
+                "_has_next",
+                "_end",
+                "_own_end",
+                f"_has_next AND NOT {guess} <=> {STATE} AS _stale",
+                f"{guess} AS {STATE}",
+            )
+        )
 
 
 def _aggregate(kind: str, column: str) -> Column:

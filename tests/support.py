@@ -1,7 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -9,8 +12,10 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barspark.indicators.standard import standard_indicators
 from barspark.plain_sql import plain_sql
-from barspark.schemas import INPUT_SCHEMAS
+from barspark.plans import manifest
+from barspark.schemas import BAR_KEY, INPUT_SCHEMAS, STANDARD_INDICATORS
 from barspark.sources.files import Files
 
 MONDAY = datetime(2025, 6, 2, 9, 15)
@@ -79,10 +84,31 @@ def run_with_a_stop(job, before_commit, monkeypatch, raising=Stopped):
 
 def sql_result(data_dir, name):
     """Run one of the plain SQL statements over a folder of input tables."""
+    return run_sql(data_dir, plain_sql(name))
+
+
+def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return connection.sql(plain_sql(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder):
+    return set(Path(folder).rglob("part-*"))
+
+
+def assert_consistent(warehouse):
+    """The manifest and the indicator files both follow from the monthly store."""
+    bars = warehouse.bar_files.read()
+    assert_same_rows(manifest.stored_coverage(warehouse), manifest.coverage(bars))
+    assert_same_rows(warehouse.indicator_files.read().select(*BAR_KEY, *STANDARD_INDICATORS), standard_indicators(bars))
 
 
 def records(rows):

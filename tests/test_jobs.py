@@ -13,6 +13,7 @@ from barspark.sources.layouts import BY_MONTH, BY_MONTH_AND_DAY, BY_SYMBOL_AND_M
 from barspark.sources.warehouse import Warehouse
 from tests.support import (
     MONDAY,
+    assert_consistent,
     assert_same_rows,
     bar,
     bars_closing_at,
@@ -31,13 +32,6 @@ LAYOUTS = [BY_MONTH, BY_SYMBOL_AND_MONTH, BY_MONTH_AND_DAY, with_symbol_buckets(
 every_layout = pytest.mark.parametrize("layout", LAYOUTS, ids="-".join)
 
 
-def assert_consistent(warehouse):
-    """The manifest and the indicator files both follow from the monthly store."""
-    bars = warehouse.bar_files.read()
-    assert_same_rows(manifest.stored_coverage(warehouse), manifest.coverage(bars))
-    assert_same_rows(warehouse.indicator_files.read().select(*BAR_KEY, *STANDARD_INDICATORS), standard_indicators(bars))
-
-
 def lines(spark, *texts):
     rows = [{"line_id": number, "file_name": "a.csv", "line": text} for number, text in enumerate(texts)]
     return frame(spark, "csv_lines", rows)

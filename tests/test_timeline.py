@@ -1,6 +1,6 @@
 import json
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barspark.backtest.engine import trade
+from barspark.backtest.positions import Limits, hold_to_limits
 from barspark.backtest.requests import validate
-from barspark.backtest.results import totals, with_growth
+from barspark.backtest.results import positions, totals, with_growth
 from barspark.functions.recurrences import recursive_mean, weighted_mean
 from barspark.indicators.standard import STANDARD_LOOKBACK, standard_indicators, standard_step
 from barspark.indicators.trend import adx
@@ -19,7 +20,7 @@ from barspark.operators.kernels import Kernel, doubles, dump_state
 from barspark.operators.timeline import CHUNK_ROWS_SETTING, Timeline, has_long_sequence
 from barspark.schemas import SERIES_KEY, STANDARD_INDICATORS
 from barspark.settings import RUN_DATE
-from tests.support import assert_same_rows, bars_closing_at, frame, records, request, values
+from tests.support import assert_same_rows, bars_closing_at, frame, records, request, rule, values
 
 prices = st.lists(st.integers(1, 400_000).map(lambda ticks: ticks / 20), min_size=2, max_size=300).map(np.array)
 
@@ -104,6 +105,24 @@ def test_a_state_that_never_forgets_is_still_handed_through_every_chunk(chunking
     assert values(line.rows, "total") == list(range(1, 201))
 
 
+def test_a_position_held_through_a_hundred_chunks_takes_a_logarithmic_number_of_passes(spark, monkeypatch):
+    """Only the first position has wide limits, so no chunk can guess that it passes through."""
+    passes, final_states = [], timeline.final_states
+    monkeypatch.setattr(timeline, "final_states", lambda *given: passes.append(1) or final_states(*given))
+    rows = bars_closing_at([100, 110] * 100 + [900, 0] * 10, datetime(2024, 8, 1), timedelta(days=1))
+    rows = [{**row, "low": 500.0 if number == 1 else 1.0} for number, row in enumerate(rows)]
+
+    def held(session):
+        runs = validate(frame(session, "backtest_requests", [request(1, rule("close", "greater_than", 0.0))]), RUN_DATE)
+        strategy = hold_to_limits(Limits(1, 1, "low"))
+        return records(positions(trade(frame(session, "ohlc_bars", rows), runs, ["request_id"], strategy)))
+
+    expected = held(spark)
+    assert_same_rows(held(session_with(spark, {CHUNK_ROWS_SETTING: 2})), expected)
+    assert [row["pnl"] for row in expected if row["trade_no"] == 1] == [790]
+    assert len(passes) <= 12
+
+
 @pytest.mark.parametrize("indicator", [standard_indicators, adx])
 def test_a_lead_in_shorter_than_the_history_changes_nothing(spark, indicator):
     rng = random.Random(1)
