@@ -28,17 +28,20 @@ def stochastic(bars: DataFrame, period: int = 14, smooth: int = 3) -> DataFrame:
     return line.select("stoch_k", "stoch_d", "stoch_slow_d", "williams_r")
 
 
+def stochastic_rsi_step(strength: np.ma.MaskedArray, state: dict, period: int, smooth: int) -> Columns:
+    recent = trailing(strength.filled(np.nan), period, state, "recent")
+    least, width = recent.min(axis=1), np.ptp(recent, axis=1)
+    place = np.where(width >= TOLERANCE, (recent[:, -1] - least) / width, np.nan)
+    fast = trailing(place, smooth, state, "places").mean(axis=1)
+    slow = trailing(fast, smooth, state, "fast").mean(axis=1)
+    return {"stoch_rsi": place, "stoch_rsi_k": fast, "stoch_rsi_d": slow}
+
+
 def stochastic_rsi(bars: DataFrame, period: int = 14, smooth: int = 3) -> DataFrame:
     """Where the relative strength index lies in its own recent range, from 0 to 1, and two averages of it."""
 
     def step(columns: Columns, state: dict) -> Columns:
-        strength = relative_strength(columns["close"], period, state).filled(np.nan)
-        recent = trailing(strength, period, state, "recent")
-        least, width = recent.min(axis=1), np.ptp(recent, axis=1)
-        place = np.where(width >= TOLERANCE, (strength - least) / width, np.nan)
-        fast = trailing(place, smooth, state, "places").mean(axis=1)
-        slow = trailing(fast, smooth, state, "fast").mean(axis=1)
-        return {"stoch_rsi": place, "stoch_rsi_k": fast, "stoch_rsi_d": slow}
+        return stochastic_rsi_step(relative_strength(columns["close"], period, state), state, period, smooth)
 
     kernel = Kernel(step, ["close"], doubles("stoch_rsi", "stoch_rsi_k", "stoch_rsi_d"))
     line = Timeline.of(bars, lookback=ratio_memory(1 / period) + period + 2 * smooth)

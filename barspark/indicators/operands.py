@@ -1,76 +1,23 @@
 """The registry of operands: the single series, such as ``rsi_14``, that rules and callers ask for by name.
 
-An operand is a family with default parameters. Users can register more of both.
+An operand is a family with default parameters. Users can register more of both. Rules may name what
+is registered, and the precompute stores it.
 """
 
-import json
 import re
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from barspark.functions.columns import text_literal
-from barspark.functions.recurrences import memory, ratio_memory, span_alpha, trailing, weighted_mean
-from barspark.indicators.standard import macd_lines, relative_strength, true_range
+from barspark.indicators.families import BUILT_IN_FAMILIES
+from barspark.indicators.graph import Family, Operand, OperandGraph, as_json
 from barspark.operators.kernels import Columns, Kernel, doubles
 from barspark.operators.timeline import Timeline
-from barspark.schemas import BAR_KEY, PRICES
+from barspark.schemas import BAR_COLUMNS, BAR_KEY, PRICES
 
-
-class Family(NamedTuple):
-    """``step(bars, state, **parameters)`` computes the next bars, and ``lookback(**parameters)`` says how many matter.
-
-    If the family has several lines, ``step`` returns them all by name and the parameter ``selector`` picks one.
-    """
-
-    step: Callable[..., np.ndarray | Columns]
-    lookback: Callable[..., int]
-    selector: str | None = None
-
-
-class Operand(NamedTuple):
-    family: str
-    parameters: Mapping[str, object]
-
-
-def _bollinger(bars: Columns, state: dict, window: int, std: float) -> Columns:
-    closes = trailing(bars["close"], window, state, "closes")
-    middle, band = closes.mean(axis=1), std * closes.std(axis=1, ddof=1)
-    return {"upper": middle + band, "middle": middle, "lower": middle - band}
-
-
-def _macd(bars: Columns, state: dict, fast: int, slow: int, signal: int) -> Columns:
-    line, average = macd_lines(bars["close"], fast, slow, signal, state).values()
-    return {"line": line, "signal": average, "histogram": line - average}
-
-
-FAMILIES: dict[str, Family] = {
-    **{price: Family(lambda bars, _, price=price: bars[price], lambda: 0) for price in PRICES},
-    "ema": Family(
-        lambda bars, state, span: weighted_mean(bars["close"], span_alpha(span), state, "mean"),
-        lambda span: memory(span_alpha(span)),
-    ),
-    "sma": Family(
-        lambda bars, state, window: trailing(bars["close"], window, state, "closes").mean(axis=1),
-        lambda window: window - 1,
-    ),
-    "rsi": Family(
-        lambda bars, state, period: relative_strength(bars["close"], period, state),
-        lambda period: ratio_memory(1 / period),
-    ),
-    "atr": Family(
-        lambda bars, state, period: weighted_mean(true_range(bars, state), 1 / period, state, "mean"),
-        lambda period: memory(1 / period),
-    ),
-    "bollinger": Family(_bollinger, lambda window, std: window - 1, selector="band"),
-    "macd": Family(
-        _macd,
-        lambda fast, slow, signal: memory(span_alpha(max(fast, slow))) + memory(span_alpha(signal)),
-        selector="component",
-    ),
-}
+FAMILIES: dict[str, Family] = dict(BUILT_IN_FAMILIES)
 
 OPERANDS: dict[str, Operand] = {
     **{price: Operand(price, {}) for price in PRICES},
@@ -85,6 +32,39 @@ OPERANDS: dict[str, Operand] = {
     "macd_signal": Operand("macd", {"fast": 12, "slow": 26, "signal": 9, "component": "signal"}),
 }
 
+
+def _lines(family: str, lines: str, prefix: str = "", **settings: object) -> dict[str, Operand]:
+    return {prefix + line: Operand(family, {**settings, "line": line}) for line in lines.split()}
+
+
+# Further indicators with their usual parameters, ready to be registered.
+CATALOG_OPERANDS: dict[str, Operand] = {
+    **_lines("supertrend", "supertrend", period=10, multiplier=3),
+    **_lines("supertrend", "direction", "supertrend_", period=10, multiplier=3),
+    **_lines("half_trend", "level direction", "half_trend_"),
+    **_lines("parabolic_sar", "sar", increment=0.02, maximum=0.2),
+    **_lines("qqe", "qqe qqe_signal", period=14, smooth=5, factor=4.236),
+    **_lines("adx", "adx di_plus di_minus", period=14),
+    **_lines("donchian", "upper mid lower", "donchian_", period=20),
+    **_lines("keltner", "upper mid lower", "keltner_", period=20, width=2),
+    **_lines("ichimoku", "tenkan kijun senkou_span_a senkou_span_b", short=9, medium=26, long=52),
+    **_lines("stochastic", "stoch_k stoch_d stoch_slow_d williams_r", period=14, smooth=3),
+    **_lines("stochastic_rsi", "stoch_rsi stoch_rsi_k stoch_rsi_d", period=14, smooth=3),
+    "macd_histogram": Operand("macd", {"fast": 12, "slow": 26, "signal": 9, "component": "histogram"}),
+    "typical_price": Operand("typical_price", {}),
+    "cci": Operand("cci", {"period": 20}),
+    "roc_12": Operand("roc", {"period": 12}),
+    "mfi": Operand("money_flow", {"period": 14}),
+    "vwap": Operand("vwap", {}),
+    "bullish_engulfing": Operand("engulfing", {"side": 1}),
+    "bearish_engulfing": Operand("engulfing", {"side": -1}),
+    "bullish_engulfing_low": Operand("engulfing_stop", {"side": 1}),
+    "bearish_engulfing_high": Operand("engulfing_stop", {"side": -1}),
+}
+
+# An operand becomes a column beside these, so it cannot take their names.
+_OTHER_COLUMNS = [*BAR_COLUMNS, "open_interest", "delta", "source", "row_id", "month", "day", "month_end_state"]
+
 # These families can also be named with any period from 2 to 9999, as in ema_21, which sets this parameter.
 PERIOD_PARAMETERS = {"ema": "span", "sma": "window", "rsi": "period", "atr": "period"}
 CUSTOM_PERIOD = f"({'|'.join(PERIOD_PARAMETERS)})_([2-9]|[1-9][0-9]{{1,3}})"
@@ -95,18 +75,26 @@ def register_family(name: str, family: Family) -> None:
         raise ValueError(f"a family named {name!r} is already registered")
 
 
-def register_operand(name: str, family: str, **defaults: object) -> None:
-    if family not in FAMILIES:
-        raise KeyError(f"unknown indicator family: {family!r}")
+def register_operand(name: str, family: str | None = None, **defaults: object) -> None:
+    """Make an operand known to this process. Without a ``family`` it is what ``resolve`` makes of the name."""
+    operand = resolve(name, defaults) if family is None else Operand(family, defaults)
+    require_usable(name, operand)
     if name in OPERANDS:
         raise ValueError(f"an operand named {name!r} is already registered")
-    OPERANDS[name] = Operand(family, defaults)
+    OPERANDS[name] = operand
+
+
+def require_usable(name: str, operand: Operand) -> None:
+    """Fail unless rules can spell the name, and the operand's family and parameters are known."""
+    if not re.fullmatch("[a-z][a-z0-9_]*", name) or name in _OTHER_COLUMNS:
+        raise ValueError(f"{name!r} cannot be the name of an operand")
+    graph_of({name: operand})
 
 
 def resolve(name: str, overrides: Mapping[str, object] | None = None) -> Operand:
     """Return the named operand, with ``overrides`` in place of just the parameters that they name."""
-    if name in OPERANDS:
-        family, defaults = OPERANDS[name]
+    if listed := OPERANDS.get(name, CATALOG_OPERANDS.get(name)):
+        family, defaults = listed
     elif custom := re.fullmatch(CUSTOM_PERIOD, name):
         family, defaults = custom[1], {PERIOD_PARAMETERS[custom[1]]: int(custom[2])}
     else:
@@ -116,16 +104,14 @@ def resolve(name: str, overrides: Mapping[str, object] | None = None) -> Operand
     return Operand(family, {**defaults, **(overrides or {})})
 
 
+def graph_of(operands: Mapping[str, Operand]) -> OperandGraph:
+    return OperandGraph(operands, FAMILIES)
+
+
 def values_of(operands: Sequence[Operand], bars: Columns, state: dict) -> list[np.ndarray]:
     """Compute each operand for the next bars. Lines of one family with the same settings are computed together."""
-    computed, values = {}, []
-    for operand in operands:
-        family, settings = _settings(operand)
-        key = operand.family + _as_json(settings)
-        if key not in computed:
-            computed[key] = family.step(bars, state.setdefault(key, {}), **settings)
-        values.append(computed[key][operand.parameters[family.selector]] if family.selector else computed[key])
-    return values
+    graph = graph_of({str(number): operand for number, operand in enumerate(operands)})
+    return list(graph.compute(bars, state).values())
 
 
 def compute_operands(bars: DataFrame, calls: Sequence[tuple[str, Mapping[str, object]]]) -> DataFrame:
@@ -134,22 +120,10 @@ def compute_operands(bars: DataFrame, calls: Sequence[tuple[str, Mapping[str, ob
     ``indicator`` is the name, ``params`` all the parameters as JSON, and ``indicator_value`` the value.
     """
     resolved = [(name, resolve(name, overrides)) for name, overrides in calls]
-    labelled = {(name, _as_json(operand.parameters)): operand for name, operand in resolved}
-    operands, columns = list(labelled.values()), [f"value_{number}" for number in range(len(labelled))]
-    kernel = Kernel(lambda some, state: dict(zip(columns, values_of(operands, some, state))), PRICES, doubles(*columns))
-    lookback = max(family.lookback(**settings) for family, settings in map(_settings, operands))
+    labelled = {(name, as_json(operand.parameters)): operand for name, operand in resolved}
+    columns = {f"value_{number}": operand for number, operand in enumerate(labelled.values())}
+    graph = graph_of(columns)
+    kernel = Kernel(graph.compute, sorted(graph.columns), doubles(*columns))
     cells = (f"{', '.join(map(text_literal, label))}, {column}" for label, column in zip(labelled, columns))
     unpivoted = f"stack({len(columns)}, {', '.join(cells)}) AS (indicator, params, indicator_value)"
-    return Timeline.of(bars, lookback=lookback).apply(kernel).trimmed().rows.selectExpr(*BAR_KEY, unpivoted)
-
-
-def _settings(operand: Operand) -> tuple[Family, dict[str, object]]:
-    """Return an operand's family, and its parameters apart from the one that selects a line."""
-    if operand.family not in FAMILIES:
-        raise KeyError(f"unknown indicator family: {operand.family!r}")
-    family = FAMILIES[operand.family]
-    return family, {name: value for name, value in operand.parameters.items() if name != family.selector}
-
-
-def _as_json(parameters: Mapping[str, object]) -> str:
-    return json.dumps(parameters, sort_keys=True, separators=(",", ":"))
+    return Timeline.of(bars, lookback=graph.lookback).apply(kernel).trimmed().rows.selectExpr(*BAR_KEY, unpivoted)

@@ -5,6 +5,7 @@ is 1 in an uptrend and -1 in a downtrend; multiplying by it lets one rule serve
 """
 
 from collections.abc import Callable
+from functools import partial
 from math import isnan
 
 import numpy as np
@@ -26,8 +27,8 @@ def _trail(advance: Callable, state: dict, *columns: np.ndarray) -> tuple[np.nda
     return directions, levels
 
 
-def supertrend(bars: DataFrame, period: int = 10, multiplier: float = 3.0) -> DataFrame:
-    """A line some average true ranges from the price, which only tightens until the close crosses it."""
+def supertrend_step(bars: Columns, state: dict, multiplier: float) -> Columns:
+    """Compute ``supertrend`` for the next bars, which come with their ``atr``."""
 
     def advance(trend, top, bottom, close, last_close):
         if trend is None:
@@ -41,20 +42,23 @@ def supertrend(bars: DataFrame, period: int = 10, multiplier: float = 3.0) -> Da
             direction = -direction
         return direction, lower if direction == 1 else upper, upper, lower
 
+    close, middle, reach = bars["close"], (bars["high"] + bars["low"]) / 2, multiplier * bars["atr"]
+    direction, level = _trail(advance, state, middle + reach, middle - reach, close, previous(close, state, "close"))
+    return {"supertrend": level, "direction": direction}
+
+
+def supertrend(bars: DataFrame, period: int = 10, multiplier: float = 3.0) -> DataFrame:
+    """A line some average true ranges from the price, which only tightens until the close crosses it."""
+
     def step(columns: Columns, state: dict) -> Columns:
-        close, middle = columns["close"], (columns["high"] + columns["low"]) / 2
-        reach = multiplier * weighted_mean(true_range(columns, state), 1 / period, state, "atr")
-        last_close = previous(close, state, "close")
-        direction, level = _trail(advance, state, middle + reach, middle - reach, close, last_close)
-        return {"supertrend": level, "direction": direction}
+        atr = weighted_mean(true_range(columns, state), 1 / period, state, "atr")
+        return supertrend_step({**columns, "atr": atr}, state, multiplier)
 
     kernel = Kernel(step, HIGH_LOW_CLOSE, {"supertrend": "double", "direction": "int"})
     return Timeline.of(bars).fold(kernel).select(*kernel.outputs)
 
 
-def half_trend(bars: DataFrame, deviations: float = 2.0, atr_period: int = 14) -> DataFrame:
-    """A level that ratchets along two-bar extremes, in a channel of half average true ranges."""
-
+def half_trend_step(bars: Columns, state: dict) -> Columns:
     def advance(trend, high, low, close, last_high, last_low):
         if trend is None:
             return 1, low
@@ -67,12 +71,18 @@ def half_trend(bars: DataFrame, deviations: float = 2.0, atr_period: int = 14) -
         turned = (low + last_low) / 2 - level >= TOLERANCE and close - last_high >= TOLERANCE
         return (1, bottom) if turned else (-1, level)
 
+    high, low, close = (bars[name] for name in HIGH_LOW_CLOSE)
+    earlier = previous(high, state, "high"), previous(low, state, "low")
+    direction, level = _trail(advance, state, high, low, close, *earlier)
+    return {"direction": direction, "level": level}
+
+
+def half_trend(bars: DataFrame, deviations: float = 2.0, atr_period: int = 14) -> DataFrame:
+    """A level that ratchets along two-bar extremes, in a channel of half average true ranges."""
+
     def step(columns: Columns, state: dict) -> Columns:
-        high, low, close = (columns[name] for name in HIGH_LOW_CLOSE)
-        earlier = previous(high, state, "high"), previous(low, state, "low")
-        direction, level = _trail(advance, state, high, low, close, *earlier)
         atr = weighted_mean(true_range(columns, state), 1 / atr_period, state, "atr")
-        return {"direction": direction, "level": level, "atr": atr}
+        return {**half_trend_step(columns, state), "atr": atr}
 
     kernel = Kernel(step, HIGH_LOW_CLOSE, {"direction": "int", "level": "double", "atr": "double"})
     reach = f"{deviations} * atr / 2"
@@ -80,9 +90,7 @@ def half_trend(bars: DataFrame, deviations: float = 2.0, atr_period: int = 14) -
     return line.select("direction", "level", channel_upper=f"level + {reach}", channel_lower=f"level - {reach}")
 
 
-def parabolic_sar(bars: DataFrame, increment: float = 0.02, maximum: float = 0.2) -> DataFrame:
-    """A stop that closes in on the price faster with each new extreme, and reverses when it is touched."""
-
+def parabolic_sar_step(bars: Columns, state: dict, increment: float, maximum: float) -> Columns:
     def advance(trend, high, low, recent_high, recent_low):
         if trend is None:
             return 1, low, high, increment
@@ -98,20 +106,21 @@ def parabolic_sar(bars: DataFrame, increment: float = 0.02, maximum: float = 0.2
             return direction, level, leading, min(factor + increment, maximum)
         return direction, level, extreme, factor
 
-    def step(columns: Columns, state: dict) -> Columns:
-        high, low = columns["high"], columns["low"]
-        highs, lows = trailing(high, 3, state, "highs"), trailing(low, 3, state, "lows")
-        recent = np.fmax(highs[:, 0], highs[:, 1]), np.fmin(lows[:, 0], lows[:, 1])
-        direction, level = _trail(advance, state, high, low, *recent)
-        return {"sar": level, "direction": direction}
+    high, low = bars["high"], bars["low"]
+    highs, lows = trailing(high, 3, state, "highs"), trailing(low, 3, state, "lows")
+    recent = np.fmax(highs[:, 0], highs[:, 1]), np.fmin(lows[:, 0], lows[:, 1])
+    direction, level = _trail(advance, state, high, low, *recent)
+    return {"sar": level, "direction": direction}
 
+
+def parabolic_sar(bars: DataFrame, increment: float = 0.02, maximum: float = 0.2) -> DataFrame:
+    """A stop that closes in on the price faster with each new extreme, and reverses when it is touched."""
+    step = partial(parabolic_sar_step, increment=increment, maximum=maximum)
     kernel = Kernel(step, ["high", "low"], {"sar": "double", "direction": "int"})
     return Timeline.of(bars).fold(kernel).select(*kernel.outputs)
 
 
-def qqe(bars: DataFrame, period: int = 14, smooth: int = 5, factor: float = 4.236) -> DataFrame:
-    """A smoothed relative strength index, trailed at a distance set by its own volatility."""
-
+def qqe_step(strength: np.ma.MaskedArray, state: dict, period: int, smooth: int, factor: float) -> Columns:
     def advance(trend, value, width):
         if isnan(width):
             return None
@@ -122,14 +131,19 @@ def qqe(bars: DataFrame, period: int = 14, smooth: int = 5, factor: float = 4.23
             return -direction, value + direction * width
         return direction, direction * max(direction * level, direction * value - width)
 
+    neutral_when_flat = np.where(np.ma.getmaskarray(strength), np.nan, np.nan_to_num(strength.data, nan=50))
+    value = weighted_mean(neutral_when_flat, span_alpha(smooth), state, "qqe")
+    swing = weighted_mean(abs(value - previous(value, state, "value")), 1 / period, state, "swing")
+    width = factor * weighted_mean(swing, 1 / period, state, "width")
+    direction, level = _trail(advance, state, value, width)
+    return {"qqe": value, "qqe_signal": level, "direction": direction}
+
+
+def qqe(bars: DataFrame, period: int = 14, smooth: int = 5, factor: float = 4.236) -> DataFrame:
+    """A smoothed relative strength index, trailed at a distance set by its own volatility."""
+
     def step(columns: Columns, state: dict) -> Columns:
-        strength = relative_strength(columns["close"], period, state)
-        neutral_when_flat = np.where(np.ma.getmaskarray(strength), np.nan, np.nan_to_num(strength.data, nan=50))
-        value = weighted_mean(neutral_when_flat, span_alpha(smooth), state, "qqe")
-        swing = weighted_mean(abs(value - previous(value, state, "value")), 1 / period, state, "swing")
-        width = factor * weighted_mean(swing, 1 / period, state, "width")
-        direction, level = _trail(advance, state, value, width)
-        return {"qqe": value, "qqe_signal": level, "direction": direction}
+        return qqe_step(relative_strength(columns["close"], period, state), state, period, smooth, factor)
 
     kernel = Kernel(step, ["close"], {"qqe": "double", "qqe_signal": "double", "direction": "int"})
     return Timeline.of(bars).fold(kernel).select(*kernel.outputs)

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from barspark.functions.compare import TOLERANCE, above, below
-from barspark.functions.recurrences import memory, ratio_memory, recursive_mean, span_alpha, weighted_mean
-from barspark.indicators.standard import smoothing, true_range_sql
+from barspark.functions.recurrences import memory, previous, ratio_memory, recursive_mean, span_alpha, weighted_mean
+from barspark.indicators.standard import HIGH_LOW_CLOSE, smoothing, true_range, true_range_sql
 from barspark.operators.kernels import Columns, Kernel, doubles
 from barspark.operators.timeline import Timeline
 
@@ -26,30 +26,33 @@ def aroon(bars: DataFrame, period: int = 14) -> DataFrame:
     return line.select("aroon_up", "aroon_down", aroon_oscillator="aroon_up - aroon_down")
 
 
+def adx_step(bars: Columns, state: dict, period: int) -> Columns:
+    """Compute ``adx`` for the next bars, which come with their ``true_range``. A series' first bar has no move."""
+    up, down = bars["high"] - previous(bars["high"], state, "high"), previous(bars["low"], state, "low") - bars["low"]
+    moves = {
+        "up": up * (up - np.maximum(down, 0) >= TOLERANCE),
+        "down": down * (down - np.maximum(up, 0) >= TOLERANCE),
+        "span": np.where(np.isnan(up), np.nan, bars["true_range"]),
+    }
+    plus, minus, span = (weighted_mean(move, 1 / period, state, name) for name, move in moves.items())
+    span[span == 0] = np.nan
+    lean = np.where(plus + minus == 0, 0, 100 * abs(plus - minus) / (plus + minus))
+    strength = weighted_mean(lean, 1 / period, state, "adx")
+    return {"di_plus": 100 * plus / span, "di_minus": 100 * minus / span, "adx": strength}
+
+
+def adx_lookback(period: int) -> int:
+    return ratio_memory(1 / period) + memory(1 / period)
+
+
 def adx(bars: DataFrame, period: int = 14) -> DataFrame:
     """Average directional index: trend strength, with the two lines that give its direction."""
-    alpha = 1 / period
 
     def step(columns: Columns, state: dict) -> Columns:
-        plus, minus, span = (weighted_mean(columns[name], alpha, state, name) for name in moves)
-        span[span == 0] = np.nan
-        lean = np.where(plus + minus == 0, 0, 100 * abs(plus - minus) / (plus + minus))
-        strength = weighted_mean(lean, alpha, state, "adx")
-        return {"di_plus": 100 * plus / span, "di_minus": 100 * minus / span, "adx": strength}
-
-    def prevailing(move: str, other: str) -> str:
-        return f"CASE WHEN {above(move, f'greatest({other}, 0)')} THEN {move} WHEN {move} IS NOT NULL THEN 0 END"
-
-    moves = ["move_up", "move_down", "true_range"]
-    line = Timeline.of(bars, lookback=ratio_memory(alpha) + memory(alpha))
-    line = line.add(up=f"high - {line.lag('high')}", down=f"{line.lag('low')} - low", span=true_range_sql(line))
-    line = line.add(
-        move_up=prevailing("up", "down"),
-        move_down=prevailing("down", "up"),
-        true_range="IF(up IS NULL, NULL, span)",
-    )
-    kernel = Kernel(step, moves, doubles("di_plus", "di_minus", "adx"))
-    return line.apply(kernel).select(*kernel.outputs)
+        return adx_step({**columns, "true_range": true_range(columns, state)}, state, period)
+
+    kernel = Kernel(step, HIGH_LOW_CLOSE, doubles("di_plus", "di_minus", "adx"))
+    return Timeline.of(bars, lookback=adx_lookback(period)).apply(kernel).select(*kernel.outputs)
 
 
 def weighted_averages(bars: DataFrame, period: int = 20) -> DataFrame:
