@@ -7,20 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from barspark.backtest import results
-from barspark.backtest.positions import LONG, Limits, Strategy, follow_signal, ledger
-from barspark.backtest.rules import (
-    all_hold,
-    any_holds,
-    bind_all,
-    combined,
-    has_bad_rule,
-    or_default,
-    unknown_operands_of,
-)
-from barspark.backtest.signals import RANGE, run_days, signal_days, signal_days_of_every_series
+from barspark.backtest.positions import LONG, SHORT, Limits, Strategy, follow_signal, ledger
+from barspark.backtest.rules import bind_all, has_bad_rule, or_default, unknown_operands_of
+from barspark.backtest.signals import run_days, signal_days, signal_days_of_every_series
+from barspark.functions.bitmaps import NEVER, all_of, any_of
 from barspark.operators.lookup import lookup_side
 from barspark.operators.timeline import Timeline
-from barspark.schemas import SERIES_KEY
+from barspark.schemas import RANGE, SERIES_KEY
 from barspark.settings import DEFAULT_CAPITAL
 
 RUN = ["run_key"]
@@ -42,6 +35,14 @@ def trade(bars: DataFrame, runs: DataFrame, ids: Sequence[str], strategy: Strate
     return ledger(signal_days(bars, runs, ids, also=strategy.limits.columns), strategy)
 
 
+def trade_own_side(bars: DataFrame, runs: DataFrame, ids: Sequence[str], limits: Limits | None = None) -> Timeline:
+    """Like ``trade``, on the short side for the runs whose ``is_short`` is true."""
+    strategy = replace(follow_signal(limits=limits), enter={LONG: "go_long", SHORT: "go_short"})
+    days = signal_days(bars, runs, ids, ["is_short"], strategy.limits.columns)
+    days = days.add(go_long=f"IF(is_short, {NEVER}, signal)", go_short=f"IF(is_short, signal, {NEVER})")
+    return ledger(days, strategy)
+
+
 def distinct_runs(runs: DataFrame, more_terms: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Give runs with equal terms the same ``run_key``, a digest of those. Return the runs with it, and one of each."""
     # Adding zero turns -0.0 into 0.0, as ``distinct`` does.
@@ -106,21 +107,17 @@ def trade_as_declared(
     ``or`` any group suffices. A run whose exit rules cannot be evaluated is left out.
     """
     runs = runs.where(f"NOT {has_bad_rule('exit_rules')} AND size({unknown_operands_of('exit_rules')}) = 0")
-    by_case = "transform(array_distinct(listed.case_id), id -> filter(listed, rule -> rule.case_id <=> id))"
-    bound = (
-        runs.selectExpr("*", f"{or_default('entry_rules')} AS listed")
-        .selectExpr("*", f"IF(lower(logic) = 'or', {by_case}, array(listed)) AS cases")
-        .selectExpr(
-            *ids,
-            *RANGE,
-            f"transform(cases, rules -> {bind_all('rules')}) AS cases",
-            f"{bind_all('exit_rules')} AS exit_rules",
-        )
+    listed = runs.selectExpr("*", f"{or_default('entry_rules')} AS listed")
+    bound = listed.selectExpr(
+        *ids,
+        *RANGE,
+        "transform(listed, rule -> IF(lower(logic) = 'or', rule.case_id, 0)) AS cases",
+        f"{bind_all('listed', crossings=True)} AS entry_rules",
+        f"{bind_all('exit_rules', crossings=True)} AS exit_rules",
     )
     strategy = replace(follow_signal(LONG, limits), leave={LONG: {"exit_rule": "told_to_leave"}})
-    rules, also = ["flatten(cases)", "exit_rules"], ["close", *strategy.limits.columns]
-    days = run_days(bars, bound, ids, rules, also, crossings=True).add(
-        signal=combined("cases", "rules", all_hold("rules", crossings=True), "a OR b", "false"),
-        told_to_leave=any_holds("exit_rules", crossings=True),
+    case_holds = all_of("filter(entry_rules, (held, place) -> cases[place] <=> case_id)")
+    days = run_days(bars, bound, ids, ["entry_rules", "exit_rules"], ["close", *strategy.limits.columns]).add(
+        signal=any_of(f"transform(array_distinct(cases), case_id -> {case_holds})"), told_to_leave=any_of("exit_rules")
     )
     return ledger(days, strategy)

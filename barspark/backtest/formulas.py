@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barspark.backtest.rules import OPERAND_SLOTS, OPERANDS
-from barspark.backtest.signals import RANGE, run_days
+from barspark.backtest.signals import run_days
 from barspark.functions.columns import named
 from barspark.functions.compare import TOLERANCE
+from barspark.schemas import RANGE
 from barspark.session import checkpoint
 
 _NUMBER = r"[0-9]+\.?[0-9]*|\.[0-9]+"

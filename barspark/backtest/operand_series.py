@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 
 from barspark.backtest.engine import summarize
 from barspark.backtest.rules import operands_of, or_default
-from barspark.backtest.signals import RANGE
 from barspark.functions.columns import named
 from barspark.indicators.operands import CUSTOM_PERIOD, PERIOD_PARAMETERS, resolve, values_of
 from barspark.indicators.standard import HIGH_LOW_CLOSE, STANDARD_KERNEL
 from barspark.operators.kernels import ROWS, Columns, Kernel, concatenate
 from barspark.operators.range_join import Ranges, pack_days
 from barspark.operators.timeline import Timeline
-from barspark.schemas import INDICATOR_KEY, PRICES, STANDARD_INDICATORS
+from barspark.schemas import INDICATOR_KEY, PRICES, RANGE, STANDARD_INDICATORS
 from barspark.session import checkpoint
 
 _REQUEST = ["request_id"]

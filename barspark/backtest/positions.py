@@ -68,7 +68,7 @@ def volatility_limits(stop_ranges: float = 2.0, target_ranges: float = 3.0) -> L
 
 @dataclass(frozen=True)
 class Strategy:
-    """How a run's bars turn into positions, in terms of columns that flag bars.
+    """How a run's bars turn into positions, in terms of bitmaps that flag bars.
 
     ``enter`` names the flags for each side, ``LONG`` or ``SHORT``; flags for both cancel out. A position
     is closed by its limits, else by the first reason in ``leave[side]`` whose flag is set, else, with
@@ -133,7 +133,7 @@ def position_kernel(strategy: Strategy, detailed: bool = False, listing: Sequenc
     if detailed:
         outputs |= packed({"times": "timestamp_ntz", **doubles("worths", "peaks", *listing)})
     inputs = dict.fromkeys(["times", "close", *strategy.limits.columns, *strategy.flags, *listing])
-    return Kernel(partial(_ledger_step, strategy, detailed), list(inputs), outputs)
+    return Kernel(partial(_ledger_step, strategy, detailed), list(inputs), outputs, bitmaps=strategy.flags)
 
 
 class _Offers(NamedTuple):

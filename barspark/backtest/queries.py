@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barspark.backtest import builder, engine, entry_counts, formulas, grids, jobs, operand_series, results, signals
 from barspark.backtest.jobs import REQUEST, SUMMARY
+from barspark.backtest.options import trade_through_options
 from barspark.backtest.positions import SHORT, follow_signal, hold_to_limits, ledger, volatility_limits
 from barspark.backtest.refresh import refresh_results
 from barspark.backtest.requests import ACCEPTED, validate, with_range
@@ -16,6 +17,7 @@ from barspark.plans.bar_store import as_file_rows, export_bars
 from barspark.plans.indicator_store import precompute_indicators
 from barspark.plans.reads import feed_then_csv
 from barspark.schemas import SERIES_KEY
+from barspark.session import checkpoint
 from barspark.settings import DEFAULT_RANGE_DAYS, RUN_DATE
 from barspark.sources import csv_lines
 from barspark.sources.inputs import read_bars, read_input
@@ -165,6 +167,14 @@ def backtest_short(spark: SparkSession, data_dir: str, run_date: datetime = RUN_
     return results.trades(engine.trade(read_bars(spark, data_dir), bearish, ["payload_id"], follow_signal(SHORT)))
 
 
+def option_execution(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
+    """The front end's spot strategies carried out in options: the nearest call for each trade, or put if bearish."""
+    requests = builder.to_requests(*_payloads_and_catalog(spark, data_dir), run_date)
+    on_spot = requests.where(f"{ACCEPTED} AND series = 'spot'")
+    runs = on_spot.selectExpr("*", "trade_direction <=> 'bearish' AS is_short")
+    return trade_through_options(read_bars(spark, data_dir), runs, ["payload_id"])
+
+
 def on_demand_indicators(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
     """The indicators with custom periods that requests name and nothing stores."""
     validated = validate(_requests(spark, data_dir), run_date)
@@ -185,4 +195,4 @@ def formula_signals(spark: SparkSession, data_dir: str, run_date: datetime = RUN
 def baseline_entry_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry signals per symbol, counted straight from the minute CSV lines."""
     minutes = csv_lines.minute_bars(csv_lines.parse_lines(read_input(spark, data_dir, "csv_lines")))
-    return entry_counts.count_entries(csv_lines.resampled_bars(minutes))
+    return entry_counts.count_entries(checkpoint(csv_lines.resampled_bars(minutes).select("symbol", "ts", "close")))

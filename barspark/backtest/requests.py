@@ -1,5 +1,6 @@
 """Settles the range of each request and decides whether it can be run."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -26,10 +27,11 @@ def with_range(requests: DataFrame, run_date: datetime) -> DataFrame:
     )
 
 
-def validate(requests: DataFrame, run_date: datetime) -> DataFrame:
+def validate(requests: DataFrame, run_date: datetime, more_operands: Collection[str] = ()) -> DataFrame:
     """Add the range, the ``unknown_operands`` and a ``status``: ``accepted`` or the first fault found.
 
     An empty range or a symbol without bars is no fault; such a request simply finds nothing to trade.
+    Rules may name the registered operands and ``more_operands``, such as those that a warehouse stores.
     """
     status = f"""CASE WHEN {has_bad_rule("entry_rules")} THEN 'bad_rule'
                       WHEN size(unknown_operands) > 0 THEN 'unknown_operand'
@@ -38,6 +40,6 @@ def validate(requests: DataFrame, run_date: datetime) -> DataFrame:
                       ELSE 'bad_capital' END"""
     return (
         with_range(requests, run_date)
-        .selectExpr("*", f"{unknown_operands_of('entry_rules')} AS unknown_operands")
+        .selectExpr("*", f"{unknown_operands_of('entry_rules', more_operands)} AS unknown_operands")
         .selectExpr("*", f"{status} AS status")
     )

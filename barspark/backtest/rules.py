@@ -1,23 +1,25 @@
-"""SQL that checks, binds and evaluates rules of the form ``left OPERATOR right``.
+"""Checks, binds and evaluates rules of the form ``left OPERATOR right``.
 
-Rules are evaluated on a day of bars at a time: ``operands`` holds one array of values per operand.
-Binding a rule, once per request, turns its names into positions in ``operands`` and its operator
-into the interval in which ``left - right`` must lie. Evaluating it is then the same small expression
-for every rule, and a side without a value falls in no interval.
+Binding a rule spells it in one standard way, such as ``rsi_14 less_than 30.0``, so that rules which
+mean the same are equal and can be shared. An operator stands for the interval in which ``left - right``
+must lie, and a side without a value falls in no interval.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection
+
+import numpy as np
 
 from barspark.functions.compare import TOLERANCE
+from barspark.functions.recurrences import previous
+from barspark.indicators import operands
+from barspark.operators.kernels import Columns
 from barspark.schemas import PRICES, RULES_TYPE, STANDARD_INDICATORS
 
+# The operands that every indicator file holds.
 OPERANDS = [*PRICES, *STANDARD_INDICATORS]
 OPERAND_SLOTS = {**{name: slot for slot, name in enumerate(OPERANDS)}, "current_close": OPERANDS.index("close")}
 
-# The last position holds zeros, which stand in for the right operand of a comparison with a constant.
-_ZERO_SLOT = len(OPERANDS)
-
 _NEARLY = math.nextafter(TOLERANCE, 0)
 _INTERVALS = {
     "equal": (-_NEARLY, _NEARLY),
@@ -28,24 +30,21 @@ _INTERVALS = {
     "crosses_above": (TOLERANCE, math.inf),
     "crosses_below": (-math.inf, -TOLERANCE),
 }
+_AS_LEVEL_TESTS = {"crosses_above": "greater_than", "crosses_below": "less_than"}
 
 _ABOVE_AVERAGE = "struct('close', 'greater_than', NULL, 'ema_20', 1)"
 _DEFAULT_RULES = f"CAST(array({_ABOVE_AVERAGE}) AS {RULES_TYPE})"
 BENCHMARK_RULES = f"CAST(array({_ABOVE_AVERAGE}, struct('rsi_14', 'greater_than', 50, NULL, 1)) AS {RULES_TYPE})"
 
 
-def operand_array(prefix: str = "", present: Sequence[str] = OPERANDS) -> str:
-    arrays = ", ".join(prefix + name if name in present else "NULL" for name in OPERANDS)
-    return f"array({arrays}, array_repeat(0D, size(times)))"
-
-
 def operand_name(text: str) -> str:
     """The standard spelling of an operand; null if the text is empty."""
     return f"nullif(replace(lower({text}), ' ', '_'), '')"
 
 
-def is_known_operand(name: str) -> str:
-    return f"coalesce({name} IN {tuple(OPERAND_SLOTS)}, false)"
+def is_known_operand(name: str, more: Collection[str] = ()) -> str:
+    """Whether a name is that of a registered operand, or one of some ``more``."""
+    return f"coalesce({name} IN {(*operands.OPERANDS, *more)}, false)"
 
 
 def is_operator(name: str) -> str:
@@ -58,8 +57,8 @@ def operands_of(rules: str) -> str:
     return f"sort_array(array_distinct(array_compact({names})))"
 
 
-def unknown_operands_of(rules: str) -> str:
-    return f"filter({operands_of(rules)}, name -> NOT {is_known_operand('name')})"
+def unknown_operands_of(rules: str, more: Collection[str] = ()) -> str:
+    return f"filter({operands_of(rules)}, name -> NOT {is_known_operand('name', more)})"
 
 
 def has_bad_rule(rules: str) -> str:
@@ -72,84 +71,40 @@ def or_default(rules: str) -> str:
     return f"IF(size({rules}) > 0, {rules}, {_DEFAULT_RULES})"
 
 
-def slot_of(name: str) -> str:
-    """The position of a known operand in the operand array."""
-    slots = ", ".join(f"'{operand}', {slot}" for operand, slot in OPERAND_SLOTS.items())
-    return f"map({slots})[{name}]"
-
-
-def bind(left: str, operator: str, right: str, value: str) -> str:
-    """A checked rule in the form that ``holds`` evaluates. Its right side is ``right``, else ``value``, else 0."""
-    constant = f"IF({right} IS NULL, nanvl(coalesce({value}, 0D), NULL), 0D)"
-
-    def edge(which: int) -> str:
-        """An open edge stays open even against an infinite constant, where their sum would be NaN."""
-        edges = ", ".join(f"'{name}', double('{interval[which]!r}')" for name, interval in _INTERVALS.items())
-        return f"nanvl(map({edges})[{operator}] + {constant}, -{constant})"
-
-    return f"""named_struct(
-        'left', {slot_of(left)},
-        'right', coalesce({slot_of(right)}, {_ZERO_SLOT}),
-        'least', {edge(0)},
-        'most', {edge(1)},
-        'is_crossing', startswith({operator}, 'crosses'))"""
-
-
-def bind_all(rules: str) -> str:
-    """Bind every rule of a request's rule list."""
-    left, right = operand_name("rule.left_indicator"), operand_name("rule.right_indicator")
-    return f"transform({rules}, rule -> {bind(left, 'rule.operator', right, 'rule.right_value')})"
-
-
-def slots_read_by(*bound_rules: str) -> str:
-    """A bit mask of the positions in the operand array that lists of bound rules read."""
-    step = "(mask, rule) -> mask | shiftleft(1, rule.left) | shiftleft(1, rule.right)"
-    return f"aggregate(concat({', '.join(bound_rules)}), 0, {step})"
-
-
-def operands_in(slots: int, also: Sequence[str] = ()) -> list[str]:
-    """The names in a mask of ``slots_read_by``, together with those that are ``also`` wanted."""
-    return [name for slot, name in enumerate(OPERANDS) if slots >> slot & 1 or name in also]
-
-
-def holds(rule: str, crossings: bool = False) -> str:
-    """An array that says for each bar of the day whether a bound rule holds.
+def bind(left: str, operator: str, right: str, value: str, crossings: bool = False) -> str:
+    """The standard spelling of a checked rule. Its right side is ``right``, else ``value``, else 0.
 
-    A crossing is a plain level test, unless ``crossings`` also asks that the test failed on the bar
-    before, whose values are in ``previous_operands``.
+    A crossing becomes a plain level test, unless ``crossings`` also asks that the test failed on the bar before.
     """
-
-    def test(values: str, verdict: str) -> str:
-        inside = f"(l - r >= {rule}.least AND l - r <= {rule}.most)"
-        return f"zip_with({values}[{rule}.left], {values}[{rule}.right], (l, r) -> {inside} IS {verdict})"
-
-    level = test("operands", "TRUE")
     if not crossings:
-        return level
-    return f"IF({rule}.is_crossing, {both(level, test('previous_operands', 'FALSE'))}, {level})"
-
+        levels = " ".join(f"WHEN '{crossing}' THEN '{level}'" for crossing, level in _AS_LEVEL_TESTS.items())
+        operator = f"CASE {operator} {levels} ELSE {operator} END"
+    return f"concat_ws(' ', {left}, {operator}, coalesce({right}, string(coalesce({value}, 0D))))"
 
-def both(flags: str, other_flags: str) -> str:
-    return f"zip_with({flags}, {other_flags}, (a, b) -> a AND b)"
 
-
-def combined(items: str, item: str, values: str, step: str, if_none: str) -> str:
-    """Reduce the per-bar ``values`` of each ``item`` in ``items`` bar by bar, with a ``step`` over ``a`` and ``b``."""
-    typed_null = f"IF(false, array({if_none}), NULL)"
-    return f"""aggregate(
-        transform({items}, {item} -> {values}),
-        {typed_null},
-        (so_far, next) -> coalesce(zip_with(so_far, next, (a, b) -> {step}), next),
-        total -> coalesce(total, array_repeat({if_none}, size(times))))"""
+def bind_all(rules: str, crossings: bool = False) -> str:
+    """Bind every rule of a request's rule list."""
+    left, right = operand_name("rule.left_indicator"), operand_name("rule.right_indicator")
+    return f"transform({rules}, rule -> {bind(left, 'rule.operator', right, 'rule.right_value', crossings)})"
 
 
-def all_hold(rules: str, crossings: bool = False) -> str:
-    return combined(rules, "rule", holds("rule", crossings), "a AND b", "true")
+def sides_of(rule: str) -> tuple[str, str]:
+    """The operands of a bound rule; the right one is null for a constant."""
+    return f"substring_index({rule}, ' ', 1)", f"nullif(regexp_extract({rule}, ' ([a-z][^ ]*)$'), '')"
 
 
-def any_holds(rules: str, crossings: bool = False) -> str:
-    return combined(rules, "rule", holds("rule", crossings), "a OR b", "false")
+def operands_in(rules: Collection[str]) -> set[str]:
+    """Return the operands that bound rules read."""
+    return {side for rule in rules for side in rule.split()[::2] if side[0].islower()}
 
 
-def count_holding(rules: str) -> str:
-    return combined(rules, "rule", f"CAST({holds('rule')} AS ARRAY<INT>)", "a + b", "0")
+def holds(rule: str, values: Columns, state: dict) -> np.ndarray:
+    """Return whether a bound rule holds on each of the next bars of a series."""
+    left, operator, right = rule.split()
+    gaps = values[left] - (values[right] if right in values else float(right))
+    least, most = _INTERVALS[operator]
+    inside = (least <= gaps) & (gaps <= most)
+    if operator not in _AS_LEVEL_TESTS:
+        return inside
+    before = previous(gaps, state, rule)
+    return inside & ((before < least) | (before > most))

@@ -1,133 +1,116 @@
-"""Brings runs and bars together, and evaluates the runs' rules on those bars.
+"""Evaluates the runs' rules on the bars, and brings runs and bars together.
 
-There are many times more pairs of a run and a bar than there are bars. So a series travels as one
-row per day, with ``times``, prices and indicators as arrays, and only those rows are joined,
-shuffled and sorted.
+There are many times more pairs of a run and a bar than there are bars, and runs share most of their
+rules. So the rules go to the bars, not the bars to the rules:
+
+1. The distinct rules on a series form its *book*. A series with very many runs has several books.
+2. One pass over the series computes just the operands that the book reads, and evaluates each of its
+   rules once. What leaves it is one row per day, with a bit for each rule and bar.
+3. Only those rows are joined to the runs, which pick their own rules' bitmaps and combine them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from barspark.backtest.rules import (
-    OPERANDS,
-    all_hold,
     bind_all,
-    count_holding,
     has_bad_rule,
-    operand_array,
+    holds,
     operands_in,
     or_default,
-    slots_read_by,
+    sides_of,
     unknown_operands_of,
 )
-from barspark.functions.recurrences import previous
-from barspark.indicators.standard import HIGH_LOW_CLOSE, STANDARD_LOOKBACK, standard_step
-from barspark.operators.kernels import Columns, Kernel, doubles, packed_by_day
-from barspark.operators.range_join import Ranges
+from barspark.functions.bitmaps import all_of, bit_at, picked, side_by_side
+from barspark.functions.columns import named
+from barspark.indicators.operands import graph_of, resolve
+from barspark.operators.kernels import STATE, Columns, Kernel, day_ends, doubles, packed_by_day
+from barspark.operators.lookup import broadcast_if_few, lookup_side
+from barspark.operators.range_join import Ranges, extent_of, in_few_tasks
 from barspark.operators.timeline import Timeline
-from barspark.schemas import SERIES_KEY, STANDARD_INDICATORS
+from barspark.schemas import RANGE, SERIES_KEY
 from barspark.session import checkpoint
 
-RANGE = [*SERIES_KEY, "range_start", "range_end"]
-_BOUND_ENTRY_RULES = f"{bind_all(or_default('entry_rules'))} AS entry_rules"
-
-
-def _is_precomputed(bars: DataFrame) -> bool:
-    return set(STANDARD_INDICATORS) <= set(bars.columns)
-
-
-def _series(bars: DataFrame) -> Timeline:
-    return Timeline.of(bars, lookback=1 if _is_precomputed(bars) else STANDARD_LOOKBACK + 1)
+# The runs of one book have about this many rules at most, which bounds its task and the size of its rows.
+BOOK_RULES = 2048
 
-
-def _day_packer(precomputed: bool, operands: Sequence[str], crossings: bool = False) -> Kernel:
-    """Packs a series' ``operands`` by day; with ``crossings``, also those of each bar before."""
-    lagged = {f"last_{name}": name for name in operands if crossings}
-    computed = [name for name in operands if name in STANDARD_INDICATORS and not precomputed]
-    sources = {*operands, *(HIGH_LOW_CLOSE if "atr_14" in computed else ["close"])} - {*computed}
-
-    def step(given: Columns, state: dict) -> Columns:
-        columns = {**given, **standard_step(given, state, computed)}
-        values = {name: np.ma.getdata(column) for name, column in columns.items()}
-        return {**values, **{name: previous(values[source], state, name) for name, source in lagged.items()}}
-
-    return packed_by_day(Kernel(step, sorted(sources), doubles(*operands, *lagged)))
+_BOOK_KEY = [*SERIES_KEY, "_book"]
+_BOUND_ENTRY_RULES = f"{bind_all(or_default('entry_rules'))} AS entry_rules"
 
 
-def _with_operands(days: Timeline, operands: Sequence[str], crossings: bool = False) -> Timeline:
-    earlier = {"previous_operands": operand_array("last_", operands)} if crossings else {}
-    return days.add(operands=operand_array("", operands), **earlier)
+def run_days(
+    bars: DataFrame, runs: DataFrame, ids: Sequence[str], rules: Sequence[str] = (), also: Sequence[str] = ("close",)
+) -> Timeline:
+    """Return each run's columns with each day of its range: the bars' ``times``, and the operands ``also`` wanted.
 
+    ``rules`` names the columns that list bound rules. In the result each rule has become its bitmap.
+    An operand that the bars have as a column is read, as in the indicator files. Any other is computed
+    from the beginning of the series, not of the range, so that all runs see the same values.
+    """
+    runs, listed = checkpoint(runs), f"concat({', '.join(rules) or 'CAST(NULL AS ARRAY<STRING>)'})"
+    each_rule = f"explode_outer({listed}) AS _rule"
+    left, right = sides_of("_rule")
+    extent = extent_of(
+        runs.selectExpr(*RANGE, each_rule),
+        operands=f"concat(collect_set({left}), collect_set({right}))",
+        crossings="any(contains(_rule, ' crosses_')) IS TRUE",
+    )
+    kernel, lookback = _rule_kernel(bars, extent.operands, also)
+    lookback += extent.crossings
 
-def operand_days(bars: DataFrame, crossings: bool = False) -> Timeline:
-    """Return every series' days, ready for rules to be evaluated on them."""
-    days = _series(bars).apply(_day_packer(_is_precomputed(bars), OPERANDS, crossings)).trimmed()
-    return _with_operands(days, OPERANDS, crossings)
+    dealt = _dealt_to_books(in_few_tasks(runs, extent.ranges), ids, listed, extent.ranges)
+    books = dealt.selectExpr(*_BOOK_KEY, each_rule).groupBy(*_BOOK_KEY)
+    books = books.agg(*named(_rules="sort_array(collect_set(_rule))"))
+    needed = Ranges(dealt, ids, _BOOK_KEY, extent).rows_for(bars, with_history=lookback > 0)
+    settings = books.selectExpr(*_BOOK_KEY, f"to_json(struct(_rules AS rules)) AS {STATE}")
+    series = Timeline.of(needed, _BOOK_KEY, lookback=lookback).apply(kernel, start=settings).trimmed()
 
+    places = [f"transform({name}, rule -> int(array_position(_rules, rule)) - 1) AS {name}" for name in rules]
+    placed = dealt.join(broadcast_if_few(books, extent.ranges), _BOOK_KEY, "left")
+    ranges = Ranges(placed.selectExpr(f"* EXCEPT ({', '.join(['_rules', *rules])})", *places), ids, _BOOK_KEY, extent)
 
-def run_days(
-    bars: DataFrame,
-    runs: DataFrame,
-    ids: Sequence[str],
-    rules: Sequence[str] = (),
-    also: Sequence[str] = ("close",),
-    crossings: bool = False,
-) -> Timeline:
-    """Like ``operand_days`` for the bars in each run's range, with the run's columns.
+    def with_runs(days: DataFrame) -> DataFrame:
+        pairs = ranges.join_days(days.selectExpr("*", "size(times) AS day_bars"), uncut=["bitmaps"])
+        bitmap = picked("bitmaps", "place", "day_bars", "skipped")
+        used_up = ", ".join(["_book", "bitmaps", "day_bars", "skipped", *rules])
+        own = [f"transform({name}, place -> {bitmap}) AS {name}" for name in rules]
+        return pairs.selectExpr(f"* EXCEPT ({used_up})", *own)
 
-    Indicators start at the beginning of a series, not of a range, so all runs on a series share them.
-    Bars that already have the twelve columns, as the indicator files do, need no history for that.
-    An operand is only scanned or computed if it is ``also`` asked for or some run reads it in one of its
-    lists of bound ``rules``. On the series where no run does, it is null and is not shuffled.
-    """
-    slots = f"bit_or({slots_read_by(*rules) if rules else 0})"
-    ranges, precomputed = Ranges(checkpoint(runs), ids, slots=slots), _is_precomputed(bars)
-    operands = operands_in(ranges.extent.slots or 0, also)
-    needed = ranges.rows_for(bars, with_history=crossings or not precomputed, slots=slots)
-    series = _series(needed).separated().apply(_day_packer(precomputed, operands, crossings), ["slots"]).trimmed()
-    optional = {
-        prefix + name: 1 << OPERANDS.index(name)
-        for name in operands
-        for prefix in (["", "last_"] if crossings else [""])
-        if name not in also
-    }
-    if_read = [f"IF(slots & {bit} > 0, {name}, NULL) AS {name}" for name, bit in optional.items()]
-    columns = [f"* EXCEPT ({', '.join(['slots', *optional])})", *if_read]
-    in_range = series.branch(lambda days: ranges.join_days(days.selectExpr(*columns)), ids)
-    return _with_operands(in_range, operands, crossings)
+    return series.branch(with_runs, ids)
 
 
 def signal_days(
     bars: DataFrame, runs: DataFrame, ids: Sequence[str], keep: Sequence[str] = (), also: Sequence[str] = ()
 ) -> Timeline:
-    """Like ``run_days``, with the close and the array ``signal``: where all the run's entry rules hold."""
+    """Like ``run_days``, with the close and the bitmap ``signal``: where all the run's entry rules hold."""
     bound = runs.selectExpr(*ids, *RANGE, *keep, _BOUND_ENTRY_RULES)
-    return run_days(bars, bound, ids, ["entry_rules"], ["close", *also]).add(signal=all_hold("entry_rules"))
+    return run_days(bars, bound, ids, ["entry_rules"], ["close", *also]).add(signal=all_of("entry_rules"))
 
 
 def signal_days_of_every_series(
     bars: DataFrame, rules: str, start: date, end: date, also: Sequence[str] = ()
 ) -> Timeline:
     """Like ``signal_days`` where each series is a run with the same ``rules`` and days, so that nothing is joined."""
-    bound, faulty = bind_all(or_default(rules)), f"{has_bad_rule(rules)} OR size({unknown_operands_of(rules)}) > 0"
-    slots, is_faulty = bars.sparkSession.sql(f"SELECT {slots_read_by(bound)}, {faulty} FROM VALUES (0)").first()
+    faulty = f"{has_bad_rule(rules)} OR size({unknown_operands_of(rules)}) > 0"
+    book, is_faulty = bars.sparkSession.sql(f"SELECT {bind_all(or_default(rules))}, {faulty} FROM VALUES (0)").first()
     if is_faulty:
         raise ValueError("every rule needs known operands and a proper operator")
-    operands, precomputed = operands_in(slots, ["close", *also]), _is_precomputed(bars)
+    kernel, lookback = _rule_kernel(bars, operands_in(book), ["close", *also], book)
     begun, not_ended = f"ts >= TIMESTAMP_NTZ '{start}'", f"ts < TIMESTAMP_NTZ '{end}'"
-    series = _series(bars.where(f"{begun} AND {not_ended}" if precomputed else not_ended)).separated()
-    days = series.apply(_day_packer(precomputed, operands)).trimmed().where(begun)
-    return _with_operands(days, operands).add(signal=all_hold(bound))
+    series = Timeline.of(bars.where(not_ended if lookback else f"{begun} AND {not_ended}"), lookback=lookback)
+    bitmaps = f"transform(sequence(0, {len(book) - 1}), place -> {picked('bitmaps', 'place', 'size(times)', '0')})"
+    return series.separated().apply(kernel).trimmed().where(begun).add(signal=all_of(bitmaps))
 
 
 def signal_report(bars: DataFrame, runs: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Per run and bar: how many rules hold, whether all do, and whether that has just begun."""
-    days = run_days(bars, runs.selectExpr(*ids, *RANGE, _BOUND_ENTRY_RULES), ids, ["entry_rules"])
-    days = days.add(held=count_holding("entry_rules"), rules="size(entry_rules)").only("times", "held", "rules")
-    days = days.running(before=True, held_overnight=("last", "element_at(held, -1)"))
+    days = run_days(bars, runs.selectExpr(*ids, *RANGE, _BOUND_ENTRY_RULES), ids, ["entry_rules"], also=[])
+    holding = f"aggregate(entry_rules, 0, (so_far, bitmap) -> so_far + {bit_at('bitmap', 'bar_no')})"
+    days = days.add(held=f"transform(times, (time, bar_no) -> {holding})", rules="size(entry_rules)")
+    days = days.only("times", "held", "rules").running(before=True, held_overnight=("last", "element_at(held, -1)"))
     return days.rows.selectExpr("*", "posexplode(held) AS (bar_no, rules_held)").selectExpr(
         *ids,
         "times[bar_no] AS ts",
@@ -135,3 +118,31 @@ def signal_report(bars: DataFrame, runs: DataFrame, ids: Sequence[str]) -> DataF
         "rules_held = rules AS signal",
         "rules_held = rules AND coalesce(get(held, bar_no - 1), held_overnight, rules) < rules AS rising",
     )
+
+
+def _dealt_to_books(runs: DataFrame, ids: Sequence[str], listed: str, rules_in_all: int) -> DataFrame:
+    """Give each series as many books as its runs' ``listed`` rules fill, and each run one of them."""
+    if rules_in_all <= BOOK_RULES:
+        return runs.selectExpr("*", "0L AS _book")
+    filled = runs.groupBy(*SERIES_KEY).agg(*named(_books=f"greatest(ceil(sum(size({listed})) / {BOOK_RULES}), 1)"))
+    book = f"pmod(hash({', '.join(ids)}), _books) AS _book"
+    return runs.join(lookup_side(filled, rules_in_all), SERIES_KEY).selectExpr("* EXCEPT (_books)", book)
+
+
+def _rule_kernel(
+    bars: DataFrame, operands: Collection[str], also: Sequence[str], book: Sequence[str] = ()
+) -> tuple[Kernel, float]:
+    """Return a kernel for the ``rules`` in a series' state, or else the ``book``, and how far it looks back."""
+    stored = {*operands, *also} & set(bars.columns)
+    graph = graph_of({name: resolve(name) for name in sorted({*operands, *also} - stored)})
+
+    def step(given: Columns, state: dict) -> Columns:
+        rules = state.get("rules", book)
+        computed = graph.compute(given, state, wanted={*operands_in(rules), *also})
+        values = {name: np.ma.getdata(column) for name, column in {**given, **computed}.items()}
+        day_edges = np.concatenate([[0], np.flatnonzero(day_ends(given["ts"])) + 1])
+        bitmaps = side_by_side((holds(rule, values, state) for rule in rules), len(rules), day_edges)
+        return {**{name: values[name] for name in also}, "bitmaps": bitmaps}
+
+    kernel = Kernel(step, sorted((stored | graph.columns) - {"ts"}), {**doubles(*also), "bitmaps": "bigint"})
+    return packed_by_day(kernel), graph.lookback

@@ -4,8 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barspark.catalog import entries, template_trading
+from barspark.catalog import entries, strategies, template_trading
 from barspark.functions.clock import trailing_days
+from barspark.plans.bar_store import as_file_rows
+from barspark.plans.indicator_store import precompute_store
+from barspark.plans.operand_store import register_operands
 from barspark.settings import DEFAULT_RANGE_DAYS, RUN_DATE
 from barspark.sources.inputs import read_bars, read_input, spot_bars
 from barspark.sources.warehouse import Warehouse
@@ -57,3 +60,12 @@ def catalog_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator's whole template set traded as one strategy on every series, or why it cannot be."""
     catalog = _indicators(spark, data_dir), _templates(spark, data_dir)
     return template_trading.backtest_strategies(read_bars(spark, data_dir), *catalog)
+
+
+def registered_indicator_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register supertrend, ADX, CCI, VWAP, stochastic and a pattern, precompute them, and trade on what is stored."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.bar_files.overwrite(as_file_rows(read_bars(spark, data_dir)))
+    register_operands(warehouse, strategies.TEXTBOOK_OPERANDS)
+    precompute_store(warehouse)
+    return template_trading.strategy_trades(warehouse, strategies.as_templates(spark, strategies.TEXTBOOK_STRATEGIES))

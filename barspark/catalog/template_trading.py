@@ -1,6 +1,7 @@
 """Runs the catalog's rule templates over the stored bars."""
 
 import math
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
@@ -10,27 +11,35 @@ from pyspark.sql import Column, DataFrame
 from barspark.backtest import results
 from barspark.backtest.engine import trade
 from barspark.backtest.positions import LONG, SHORT, Limits, Strategy, ledger, percent_limits
-from barspark.backtest.rules import all_hold, any_holds, bind, both, holds, is_known_operand, is_operator
-from barspark.backtest.signals import operand_days, run_days
+from barspark.backtest.rules import bind, is_known_operand, is_operator
+from barspark.backtest.signals import run_days
 from barspark.catalog.entries import TEMPLATE_KEY
+from barspark.functions.bitmaps import NEVER, all_of, any_of, both, count_set, last_time
 from barspark.functions.clock import within
 from barspark.functions.columns import named
 from barspark.operators.lookup import lookup_side
+from barspark.operators.timeline import Timeline
+from barspark.plans.operand_store import precomputed_operands
 from barspark.schemas import RULES_TYPE, SERIES_KEY
 from barspark.session import checkpoint, numbered
+from barspark.sources.warehouse import Warehouse
 
 # Every task gets a copy of one page of templates at a time; a larger catalog takes more passes.
 PAGE_ROWS = 1000
 
-_BOUND_RULE = f"{bind('left_operand', 'operator', 'right_operand', 'right_value')} AS rule"
-_USABLE = f"""{is_operator('operator')} AND {is_known_operand('left_operand')}
-    AND (right_operand IS NULL OR {is_known_operand('right_operand')})"""
+_BOUND_RULE = bind("left_operand", "operator", "right_operand", "right_value", crossings=True)
 _PURPOSES = ["entry_long", "entry_short", "exit_long", "exit_short", "stop_loss", "take_profit", "filter"]
+_RULE_LISTS = {f"{name}_rules": f"collect_list({_BOUND_RULE}) FILTER (WHERE purpose = '{name}')" for name in _PURPOSES}
+
+
+def _is_usable(more_operands: Collection[str] = ()) -> str:
+    left, right = (is_known_operand(side, more_operands) for side in ("left_operand", "right_operand"))
+    return f"({is_operator('operator')} AND {left} AND (right_operand IS NULL OR {right}))"
 
 
 def usable(rules: DataFrame) -> DataFrame:
     """Keep the templates that can be computed as they are written."""
-    return rules.where(_USABLE)
+    return rules.where(_is_usable())
 
 
 def _pages(items: DataFrame) -> list[Column]:
@@ -55,13 +64,12 @@ def _spans(bars: DataFrame) -> DataFrame:
 
 def scan(bars: DataFrame, rules: DataFrame) -> DataFrame:
     """For each usable template and series: how often it held, when last, and whether it holds now."""
-    pages = _pages(checkpoint(usable(rules).selectExpr(*TEMPLATE_KEY, _BOUND_RULE)))
-    latest_hit = "max(try_element_at(times, -nullif(int(array_position(reverse(held), true)), 0)))"
+    pages = _pages(checkpoint(usable(rules).selectExpr(*TEMPLATE_KEY, f"array({_BOUND_RULE}) AS held")))
+    key = [*TEMPLATE_KEY, *SERIES_KEY]
+    days = run_days(bars, _with_each(_spans(bars), pages), key, ["held"], also=[])
     return (
-        _with_each(operand_days(bars, crossings=True).rows, pages)
-        .selectExpr(*TEMPLATE_KEY, *SERIES_KEY, "ts", "times", f"{holds('rule', crossings=True)} AS held")
-        .groupBy(*TEMPLATE_KEY, *SERIES_KEY)
-        .agg(*named(hits="sum(size(array_remove(held, false)))", last_hit_ts=latest_hit, latest="max(ts)"))
+        days.rows.groupBy(*key)
+        .agg(*named(hits=f"sum({count_set('held[0]')})", last_hit_ts=f"max({last_time('held[0]')})", latest="max(ts)"))
         .selectExpr("* EXCEPT (latest)", "last_hit_ts <=> latest AS holds_now")
     )
 
@@ -103,39 +111,67 @@ def backtest_strategies(
     apply only to a set without such a rule, and their exits are counted apart. Stop and target rules
     are written from one side's view, so they guard the long side if there is one. Crossings are real.
     """
-    lists = {f"{purpose}_rules": f"collect_list(rule) FILTER (WHERE purpose = '{purpose}')" for purpose in _PURPOSES}
     status = """CASE WHEN unusable_templates > 0 THEN 'unusable_templates'
                      WHEN size(entry_long_rules) + size(entry_short_rules) = 0 THEN 'no_entry' END"""
-    bound = rules.selectExpr("slug", "purpose", f"{_USABLE} AS usable", _BOUND_RULE)
     rule_sets = checkpoint(
-        indicators.join(bound, "slug", "left")
+        indicators.select("slug")
+        .join(rules.selectExpr("*", f"{_is_usable()} AS usable"), "slug", "left")
         .groupBy("slug")
-        .agg(*named(templates="count(purpose)", unusable_templates="count_if(NOT usable)", **lists))
+        .agg(*named(templates="count(purpose)", unusable_templates="count_if(NOT usable)", **_RULE_LISTS))
         .selectExpr("*", f"{status} AS fault")
     )
-    complete = rule_sets.where("fault IS NULL").select("slug", *lists)
-    outcomes = _trade_sets(bars, complete, percent_limits(stop_pct, target_pct))
-    described = lookup_side(rule_sets.drop(*lists), at_most=rule_sets.count())
+    complete = rule_sets.where("fault IS NULL").select("slug", *_RULE_LISTS)
+    outcomes = _measured(*_trade_sets(bars, complete, percent_limits(stop_pct, target_pct)))
+    described = lookup_side(rule_sets.drop(*_RULE_LISTS), at_most=rule_sets.count())
     traded = outcomes.join(described, "slug").selectExpr("*", "'traded' AS status")
     untraded = rule_sets if bars.isEmpty() else rule_sets.where("fault IS NOT NULL")
-    untraded = untraded.drop(*lists).selectExpr("*", "coalesce(fault, 'no_bars') AS status")
+    untraded = untraded.drop(*_RULE_LISTS).selectExpr("*", "coalesce(fault, 'no_bars') AS status")
     return traded.unionByName(untraded, allowMissingColumns=True).select(
         "slug", "status", "templates", "unusable_templates", *outcomes.columns[1:]
     )
 
 
-def _trade_sets(bars: DataFrame, rule_sets: DataFrame, defaults: Limits) -> DataFrame:
+def strategy_trades(
+    warehouse: Warehouse, templates: DataFrame, stop_pct: float = 1.0, target_pct: float = 2.0
+) -> DataFrame:
+    """List the closed trades of template sets, traded as in ``backtest_strategies`` on the indicator files.
+
+    ``templates`` has the columns of the rule-template table, and each ``slug`` is one ``strategy``. They
+    may name any operand that is registered with the warehouse and has been precomputed since; nothing
+    is computed again. ``ValueError`` refuses any other operand, and an unknown operator or purpose.
+    """
+    is_sound = f"{_is_usable(precomputed_operands(warehouse))} AND purpose IN {tuple(_PURPOSES)}"
+    if refused := templates.where(f"({is_sound}) IS NOT TRUE").first():
+        raise ValueError(f"a template needs a purpose, an operator and registered, precomputed operands: {refused}")
+    rule_sets = checkpoint(templates.groupBy("slug").agg(*named(**_RULE_LISTS)))
+    runs, traded = _trade_sets(warehouse.indicator_files.read(), rule_sets, percent_limits(stop_pct, target_pct))
+    return (
+        results.trades(traded, ["side", "exit_reason"])
+        .join(runs.select("run_no", "slug", *SERIES_KEY), "run_no")
+        .selectExpr(
+            "slug AS strategy",
+            *SERIES_KEY,
+            "trade_no",
+            f"IF(side = {LONG}, 'long', 'short') AS side",
+            *(name for name in results.TRADE_COLUMNS if name != "pnl_pct"),
+            "exit_reason",
+        )
+    )
+
+
+def _trade_sets(bars: DataFrame, rule_sets: DataFrame, defaults: Limits) -> tuple[DataFrame, Timeline]:
+    """Return a run for each set and series, and their ledger by ``run_no``."""
     runs = numbered(_with_each(_spans(bars), _pages(rule_sets)), "run_no")
-    days = run_days(bars, runs, ["run_no"], [f"{purpose}_rules" for purpose in _PURPOSES], crossings=True).add(
-        allowed=all_hold("filter_rules", crossings=True),
-        **{purpose: any_holds(f"{purpose}_rules", crossings=True) for purpose in _PURPOSES if purpose != "filter"},
+    days = run_days(bars, runs, ["run_no"], list(_RULE_LISTS)).add(
+        allowed=all_of("filter_rules"),
+        **{purpose: any_of(f"{purpose}_rules") for purpose in _PURPOSES if purpose != "filter"},
     )
-    guards, never = ["stop_loss", "take_profit"], "array_repeat(false, size(times))"
+    guards = ["stop_loss", "take_profit"]
     unlimited = "array_repeat(double('infinity'), size(times))"
     days = days.add(
         go_long=both("entry_long", "allowed"),
         go_short=both("entry_short", "allowed"),
-        **{f"short_{guard}": f"IF(size(entry_long_rules) = 0, {guard}, {never})" for guard in guards},
+        **{f"short_{guard}": f"IF(size(entry_long_rules) = 0, {guard}, {NEVER})" for guard in guards},
         **{f"{guard}_unit": f"IF(size({guard}_rules) = 0, close, {unlimited})" for guard in guards},
     )
     leave = {
@@ -143,7 +179,10 @@ def _trade_sets(bars: DataFrame, rule_sets: DataFrame, defaults: Limits) -> Data
         SHORT: {**{guard: f"short_{guard}" for guard in guards}, "exit_rule": "exit_short"},
     }
     limits = replace(defaults, unit="stop_loss_unit", target_unit="take_profit_unit")
-    strategy = Strategy({LONG: "go_long", SHORT: "go_short"}, limits, leave)
+    return runs, ledger(days, Strategy({LONG: "go_long", SHORT: "go_short"}, limits, leave))
+
+
+def _measured(runs: DataFrame, traded: Timeline) -> DataFrame:
     counts = {
         "long_trades": f"count_if({results.CLOSED} AND side = {LONG})",
         "short_trades": f"count_if({results.CLOSED} AND side = {SHORT})",
@@ -153,9 +192,8 @@ def _trade_sets(bars: DataFrame, rule_sets: DataFrame, defaults: Limits) -> Data
         "default_stop_exits": "count_if(exit_reason = 'stop')",
         "default_target_exits": "count_if(exit_reason = 'target')",
     }
-    grown = results.with_growth(ledger(days, strategy))
     return (
-        results.totals(grown, **counts)
+        results.totals(results.with_growth(traded), **counts)
         .join(runs, "run_no")
         .selectExpr(
             "slug",

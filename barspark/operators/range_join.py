@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from barspark.functions.clock import date_of, month_number, month_of
 from barspark.functions.columns import named
@@ -15,6 +15,7 @@ from barspark.sources.layouts import folder_of, instrument_levels
 # About this many ranges meet one copy of a key's month of rows, until there is a copy for every task.
 RANGES_PER_LANE = 64
 _RANGES_PER_TASK = 100_000
+_NOT_EMPTY = "range_start < range_end"
 
 # Month folders have four-digit years.
 _LAST_DAY = "TIMESTAMP_NTZ '9999-12-31'"
@@ -27,27 +28,22 @@ class Ranges:
     ranges ask for is salted into lanes by their ids, with its rows copied to every lane, so a hot key
     is spread over as many tasks as its demand needs. Months that nobody asks for are dropped first.
 
-    ``extent`` has the number and the bounds of the ranges, and any further ``overall`` aggregates.
+    ``extent`` has the number and the bounds of the ranges. That of a table which includes them will do.
     """
 
-    def __init__(self, ranges: DataFrame, ids: Sequence[str], keys: Sequence[str] = SERIES_KEY, **overall: str) -> None:
-        self._ranges, self._ids, self._keys = ranges.where("range_start < range_end"), ids, list(keys)
+    def __init__(
+        self, ranges: DataFrame, ids: Sequence[str], keys: Sequence[str] = SERIES_KEY, extent: Row | None = None
+    ) -> None:
+        self.rows, self._ids, self._keys = ranges.where(_NOT_EMPTY), ids, list(keys)
         self._cell = [*keys, "_month"]
-        self.extent = self._ranges.selectExpr(
-            "count(*) AS ranges",
-            f"coalesce(sum({_month('range_end')} - {_month('range_start')} + 1), 0) AS months",
-            "array(min(symbol), max(symbol)) AS symbol",
-            "array(string(min(range_start)), string(max(range_end))) AS ts",
-            f"array({month_of('min(range_start)')}, {month_of(f'least(max(range_end), {_LAST_DAY})')}) AS month",
-            *(f"{aggregate} AS {name}" for name, aggregate in overall.items()),
-        ).first()
+        self.extent = extent or extent_of(ranges)
 
-    def rows_for(self, rows: DataFrame, with_history: bool, **per_key: str) -> DataFrame:
+    def rows_for(self, rows: DataFrame, with_history: bool) -> DataFrame:
         """Keep the rows within the span of their key's ranges and, ``with_history``, also all those before it.
 
         The overall bounds reach the scan as plain filters. If the rows have their table's folder
         columns, Spark also skips the folders of other months and, by way of the join, of other symbols.
-        ``per_key`` adds aggregates of the key's ranges.
+        Rows that lack a column of the key are copied for each of its values.
         """
         for name in ("symbol", "ts", "month"):
             if name in rows.columns:
@@ -55,18 +51,22 @@ class Ranges:
                 from_start = with_history and name != "symbol"
                 rows = rows.where(rows[name] <= greatest if from_start else rows[name].between(least, greatest))
         levels = {level: folder_of(level) for level in instrument_levels(rows.columns)}
-        keys = _in_few_tasks(self._ranges, self.extent.ranges).groupBy(*self._keys, *named(**levels))
-        spans = keys.agg(*named(_start="min(range_start)", _end="max(range_end)", **per_key))
-        joined = rows.join(lookup_side(spans, self.extent.ranges), [*self._keys, *levels])
+        keys = in_few_tasks(self.rows, self.extent.ranges).groupBy(*self._keys, *named(**levels))
+        spans = keys.agg(*named(_start="min(range_start)", _end="max(range_end)"))
+        shared = [name for name in (*self._keys, *levels) if name in rows.columns]
+        joined = rows.join(lookup_side(spans, self.extent.ranges), shared)
         return joined.where("ts < _end" if with_history else "_start <= ts AND ts < _end").drop("_start", "_end")
 
     def join(self, rows: DataFrame) -> DataFrame:
         """Pair each range with its key's rows that have ``range_start <= ts < range_end``."""
         return self._join_months(rows).where("range_start <= ts AND ts < range_end")
 
-    def join_days(self, days: DataFrame) -> DataFrame:
-        """Like ``join`` for rows packed by day, with ``ts`` the last of the ``times``. Arrays are cut to the range."""
-        arrays = [name for name, kind in days.dtypes if kind.startswith("array")]
+    def join_days(self, days: DataFrame, uncut: Sequence[str] = ()) -> DataFrame:
+        """Like ``join`` for rows packed by day, with ``ts`` the last of the ``times``.
+
+        All arrays but the ``uncut`` are cut to the range, and ``skipped`` counts the bars cut off at the start.
+        """
+        arrays = [name for name, kind in days.dtypes if kind.startswith("array") and name not in uncut]
 
         def bars_before(edge: str) -> str:
             counted = f"size(filter(times, time -> time < {edge}))"
@@ -79,13 +79,13 @@ class Ranges:
             .where("range_start <= ts AND times[0] < range_end")
             .selectExpr("*", f"inline(array({edges})) AS (_from, _to)")
             .where("_from < _to")
-            .selectExpr(f"* EXCEPT (_from, _to, {', '.join(arrays)})", *map(cut.format, arrays))
+            .selectExpr(f"* EXCEPT (_from, _to, {', '.join(arrays)})", "_from AS skipped", *map(cut.format, arrays))
         )
 
     def _join_months(self, rows: DataFrame) -> DataFrame:
         asked, lanes = self._in_lanes
         offered = (
-            rows.selectExpr("*", f"{_month('ts')} AS _month")
+            rows.selectExpr("*", f"{month_cell('ts')} AS _month")
             .join(lanes, self._cell)
             .selectExpr("* EXCEPT (_lanes)", "explode(sequence(0L, _lanes - 1)) AS _lane")
         )
@@ -94,15 +94,31 @@ class Ranges:
     @cached_property
     def _in_lanes(self) -> tuple[DataFrame, DataFrame]:
         """Each range under each of its months with its lane there, and the number of lanes for each key and month."""
-        months = f"sequence({_month('range_start')}, {_month('range_end')})"
-        asked = self._ranges.selectExpr("*", f"explode({months}) AS _month")
+        months = f"sequence({month_cell('range_start')}, {month_cell('range_end')})"
+        asked = self.rows.selectExpr("*", f"explode({months}) AS _month")
         needed = f"least((count(*) - 1) DIV {RANGES_PER_LANE} + 1, {shuffle_partitions(asked.sparkSession)})"
-        cells = _in_few_tasks(asked, self.extent.months).groupBy(*self._cell)
+        cells = in_few_tasks(asked, self.extent.months).groupBy(*self._cell)
         lanes = lookup_side(cells.agg(*named(_lanes=needed)), self.extent.months)
         lane = f"pmod(xxhash64({', '.join(self._ids)}), _lanes) AS _lane"
         return asked.join(lanes, self._cell).selectExpr("* EXCEPT (_lanes)", lane), lanes
 
 
+def extent_of(ranges: DataFrame, **overall: str) -> Row:
+    """Count and bound the ranges that are not empty, along with any further ``overall`` aggregates."""
+    return (
+        ranges.where(_NOT_EMPTY)
+        .selectExpr(
+            "count(*) AS ranges",
+            f"coalesce(sum({month_cell('range_end')} - {month_cell('range_start')} + 1), 0) AS months",
+            "array(min(symbol), max(symbol)) AS symbol",
+            "array(string(min(range_start)), string(max(range_end))) AS ts",
+            f"array({month_of('min(range_start)')}, {month_of(f'least(max(range_end), {_LAST_DAY})')}) AS month",
+            *(f"{aggregate} AS {name}" for name, aggregate in overall.items()),
+        )
+        .first()
+    )
+
+
 def join_ranges(rows: DataFrame, ranges: DataFrame, ids: Sequence[str], keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Pair each range with the rows in it. Use ``clamp_ranges`` first where ranges can be open."""
     return Ranges(ranges, ids, keys).join(rows)
@@ -125,11 +141,11 @@ def clamp_ranges(ranges: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _in_few_tasks(rows: DataFrame, count: int) -> DataFrame:
+def in_few_tasks(rows: DataFrame, count: int) -> DataFrame:
     """Give counted rows no more tasks than they fill. Within a single one, an aggregate needs no shuffle."""
     return rows.coalesce(count // _RANGES_PER_TASK + 1)
 
 
-def _month(ts: str) -> str:
+def month_cell(ts: str) -> str:
     """All times before 1970 count as one month, and all from 2100, so that an absurd range has few."""
     return f"greatest({1970 * 12}, least({2100 * 12}, {month_number(ts)}))"

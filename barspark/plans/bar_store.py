@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from barspark.functions.clock import month_number, time_literal, whole_months
 from barspark.functions.columns import named
 from barspark.operators.lookup import lookup_side
+from barspark.plans.changes import changed_months
 from barspark.plans.manifest import refresh_manifest
 from barspark.schemas import BAR_COLUMNS, SERIES_KEY
-from barspark.session import checkpoint
+from barspark.session import checkpoint, checkpoint_narrow
 from barspark.settings import DEFAULT_TIMEFRAME, MAX_RANGE_DAYS
 from barspark.sources import csv_lines, upstream
 from barspark.sources.table import Table
@@ -48,8 +49,19 @@ def replace_months(table: Table, rows: DataFrame, keys: DataFrame | None = None,
 
 
 def store_months(warehouse: Warehouse, bars: DataFrame) -> None:
-    """Put bars in the monthly store in place of their series' months, and update the manifest."""
-    replace_months(warehouse.bar_files, as_file_rows(bars))
+    """Put bars in the monthly store in place of their series' months, and update the manifest.
+
+    A month that the store already holds just so is not written again.
+    """
+    store, rows = warehouse.bar_files, as_file_rows(bars)
+    if store.is_empty():
+        store.append(rows)
+    else:
+        rows = checkpoint(rows)
+        changed = checkpoint_narrow(changed_months(store.read(store.months_of(rows)), rows).where("bars_after > 0"))
+        if count := changed.count():
+            months = lookup_side(_with_month(changed).select(*_SERIES_MONTH), count)
+            replace_months(store, _with_month(rows).join(months, _SERIES_MONTH).drop("month_no"), keys=changed)
     refresh_manifest(warehouse)
 
 
@@ -76,11 +88,13 @@ def export_bars(
     days_back: int | None = None,
     symbols: Sequence[str] | None = None,
     timeframe: str = DEFAULT_TIMEFRAME,
+    splits: int = 1,
 ) -> None:
     """Export the feed's current bars to the monthly store, by default those of the five years up to the run date.
 
     A series' month is replaced whole. So a range that the caller chooses, from ``start`` or
     ``days_back`` days up to ``end``, is widened to whole months, though not beyond the run date.
+    A database is asked for the range in that many ``splits`` side by side.
     """
     last = end or run_date
     first = start or last - timedelta(days=MAX_RANGE_DAYS if days_back is None else days_back)
@@ -88,8 +102,8 @@ def export_bars(
     if (start, end, days_back) != (None, None, None):
         first, month_end = whole_months(first, last)
         last = min(month_end, max(last, run_date))
-    bars = upstream.bounded(upstream.current_bars(feed), timeframe, first, last, symbols, (last - first).days + 1)
-    store_months(warehouse, bars)
+    rows = upstream.bounded(feed, timeframe, first, last, symbols, (last - first).days + 1, splits)
+    store_months(warehouse, upstream.current_bars(rows))
     log.info("exported %s bars from %s to %s", timeframe, first, last)
 
 

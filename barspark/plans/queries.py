@@ -3,19 +3,20 @@
 The inputs are never changed: a job that writes gets a new warehouse in the session's shared folder.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barspark.backtest.requests import with_range
+from barspark.backtest.requests import ACCEPTED, validate, with_range
 from barspark.functions.clock import time_literal
 from barspark.functions.columns import named
 from barspark.indicators.standard import simple_averages
 from barspark.operators.merge import with_outcome
 from barspark.operators.resample import resample_to_many
-from barspark.plans import bar_store, extensions, indicator_store, manifest, reads, slices, workflows
-from barspark.schemas import BAR_COLUMNS, BAR_KEY, INDICATOR_KEY, OHLCV, SERIES_KEY, STANDARD_INDICATORS
+from barspark.plans import bar_store, changes, extensions, indicator_store, manifest, reads, slices, workflows
+from barspark.schemas import BAR_COLUMNS, BAR_KEY, INDICATOR_KEY, OHLCV, RANGE, SERIES_KEY, STANDARD_INDICATORS
 from barspark.settings import RUN_DATE
 from barspark.sources.inputs import read_bars, read_checked_input, read_input
 from barspark.sources.layouts import BY_MONTH, BY_SYMBOL_AND_MONTH
@@ -69,6 +70,14 @@ def nightly_etl(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DAT
     )
 
 
+def nightly_changes(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
+    """The series that the night's export changes, from which month on, and how many bars' indicators that outdates."""
+    warehouse = _with_monthly_store(read_bars(spark, data_dir))
+    before = warehouse.bar_files.version()
+    bar_store.export_bars(warehouse, read_checked_input(spark, data_dir, "upstream_bars"), run_date)
+    return changes.change_report(warehouse.bar_files, before)
+
+
 def csv_seed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed an empty store straight from the minute CSV lines, and return its indicator files."""
     warehouse = Warehouse.scratch(spark, BY_SYMBOL_AND_MONTH)
@@ -107,6 +116,21 @@ def prewarm_slices(spark: SparkSession, data_dir: str, run_date: datetime = RUN_
     return slices.prewarm(read_bars(spark, data_dir), read_input(spark, data_dir, "indicator_bars"), run_date).sizes()
 
 
+def slice_invalidation(spark: SparkSession, data_dir: str, run_date: datetime = RUN_DATE) -> DataFrame:
+    """Ask one reader for all prewarmed and requested slices before and after a nightly run that it is not told of."""
+    warehouse = _with_monthly_store(read_bars(spark, data_dir))
+    indicator_store.precompute_store(warehouse)
+    requested = validate(read_input(spark, data_dir, "backtest_requests"), run_date).where(ACCEPTED).select(*RANGE)
+    wanted = requested.unionByName(slices.trailing_slices(read_bars(spark, data_dir), run_date)).distinct()
+    reader = slices.SliceReader(warehouse, run_date, requested)
+
+    before = slices.describe_slices(reader, wanted)
+    workflows.run_nightly(warehouse, read_checked_input(spark, data_dir, "upstream_bars"), run_date)
+    after = slices.describe_slices(reader, wanted)
+    reader.release()
+    return before.toDF(*(name if name in RANGE else f"old_{name}" for name in before.columns)).join(after, RANGE)
+
+
 def incremental_indicator_refresh(
     spark: SparkSession, data_dir: str, last_refresh: datetime = LAST_REFRESH
 ) -> DataFrame:
@@ -172,6 +196,12 @@ def market_bars_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.create_market_bars_view(*tables)
 
 
+def stored_market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``market_bars_view``, from three tables bucketed alike, so that reading the view shuffles nothing."""
+    tables = (read_input(spark, data_dir, name) for name in ("ohlc_bars", "indicator_bars", "extension_updates"))
+    return reads.store_market_bars(Warehouse.scratch(spark), *tables, view=f"market_bars_{uuid.uuid4().hex[:12]}")
+
+
 def indicator_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored indicators on every spot bar, carried over holes and zero before the first."""
     return reads.align_indicators(read_bars(spark, data_dir), read_input(spark, data_dir, "indicator_bars"))

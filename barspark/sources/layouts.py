@@ -13,6 +13,7 @@ BY_DAY = ("day",)
 BY_BATCH = ("batch",)
 
 _BUCKET = "symbol_bucket_of_"
+_REQUEST_BUCKET = "request_bucket_of_"
 
 
 def with_symbol_buckets(layout: Sequence[str], buckets: int) -> Sequence[str]:
@@ -20,6 +21,10 @@ def with_symbol_buckets(layout: Sequence[str], buckets: int) -> Sequence[str]:
     return layout if buckets == 1 else (f"{_BUCKET}{buckets}", *layout)
 
 
+def by_request_hash(buckets: int) -> Sequence[str]:
+    return (f"{_REQUEST_BUCKET}{buckets}",)
+
+
 def instrument_levels(columns: Sequence[str]) -> list[str]:
     """Return those of the columns that are folder levels which follow from a row's symbol and timeframe."""
     return [name for name in columns if name in (SYMBOL_FOLDER, "timeframe_dir") or name.startswith(_BUCKET)]
@@ -29,6 +34,8 @@ def folder_of(level: str) -> str:
     """The name of a row's folder at one level."""
     if level.startswith(_BUCKET):
         return f"string(crc32(binary(symbol)) % {level.removeprefix(_BUCKET)})"
+    if level.startswith(_REQUEST_BUCKET):
+        return f"string(pmod(xxhash64(request_id), {level.removeprefix(_REQUEST_BUCKET)}))"
     return {
         SYMBOL_FOLDER: _plain_name("symbol"),
         "timeframe_dir": f"IF(timeframe IN ('1m', '5m', '15m', '1h'), timeframe, {_plain_name('timeframe')})",

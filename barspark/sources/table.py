@@ -22,7 +22,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barspark.functions.columns import ddl
+from barspark.functions.columns import ddl, text_literal
 from barspark.operators.merge import upsert
 from barspark.schemas import require_columns
 from barspark.session import shuffle_partitions
@@ -120,15 +120,18 @@ class Table:
         hidden = [name for name in version.folders if not (with_month and name == "month")]
         return self._scan(version, partitions).drop(*hidden)
 
-    def read_with_folders(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read_with_folders(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """Like ``read``, with the folder columns, by which ``Ranges.rows_for`` lets Spark skip folders."""
-        return self._scan(self.version(), partitions)
+        return self._scan(version or self.version(), partitions)
 
     def folders_of(self, rows: DataFrame, up_to: str) -> set[str]:
-        """Return the names of the folders, down to the level ``up_to``, that ``rows`` belong in."""
-        levels = self.version().levels
-        folders = ", ".join(folder_of(level) for level in levels[: levels.index(up_to) + 1])
-        return {row[0] for row in rows.selectExpr(f"concat_ws('/', {folders})").distinct().collect()}
+        """Return the names of the existing folders, down to the level ``up_to``, that ``rows`` belong in."""
+        current = self.version()
+        levels = current.levels[: current.levels.index(up_to) + 1]
+        existing = {"/".join(name.split("/")[: len(levels)]) for name in current.partitions}
+        names = rows.selectExpr(f"concat_ws('/', {', '.join(map(folder_of, levels))}) AS name")
+        is_existing = f"name IN ({', '.join(['NULL', *map(text_literal, existing)])})"
+        return {row.name for row in names.where(is_existing).distinct().collect()}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Return the existing partitions that ``rows`` belong in."""
@@ -148,19 +151,28 @@ class Table:
         current = self.version()
         self._write(current.without(current.partitions.keys() - keeping), rows, derived_from=derived_from)
 
+    def recreate(self, rows: DataFrame, derived_from: int = 0) -> None:
+        """Make ``rows`` the whole table, in the folders given here even if it had others."""
+        self._write(replace(self._unwritten, number=self.version().number), rows, derived_from=derived_from)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the table does not have."""
         self._write(self.version(), rows)
 
     def rewrite(
-        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], by_series: bool = False
+        self,
+        partitions: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        by_series: bool = False,
+        derived_from: int = 0,
     ) -> None:
         """Take the rows of the partitions out, and put ``change(those rows)`` in.
 
         ``by_series`` says that tasks already hold those by series, so that folders per symbol need no shuffle.
         """
         current = self.version()
-        self._write(current.without(partitions), change(self.read(partitions, version=current)), by_series)
+        changed = change(self.read(partitions, version=current))
+        self._write(current.without(partitions), changed, by_series, derived_from)
 
     def upsert(self, batch: DataFrame, keys: DataFrame | None = None) -> None:
         """Insert or update the batch's rows, setting the columns that it has and leaving the others.
@@ -173,6 +185,11 @@ class Table:
     def clear(self) -> None:
         self._commit(replace(self.version(), partitions={}))
 
+    def mark_derived_from(self, number: int) -> None:
+        """Note that the rows as they are also reflect a later version of the table that they mirror."""
+        if (current := self.version()).derived_from != number:
+            self._commit(current, number)
+
     def _scan(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
         """Return the rows of a version together with its folder columns."""
         if version.schema is None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -104,7 +104,17 @@ class Warehouse:
     @cached_property
     def indicator_files(self) -> Table:
         """The monthly bars together with their precomputed indicators."""
-        return self.table("indicator_files", BAR_KEY, _INDICATOR_FILES, self._layout)
+        return self.indicator_files_with(())
+
+    def indicator_files_with(self, operands: Collection[str]) -> Table:
+        """The same table, for writing it with a column for each of some further operands."""
+        schema = ", ".join([_INDICATOR_FILES, *(f"{name} DOUBLE" for name in sorted(operands))])
+        return self.table("indicator_files", BAR_KEY, schema, self._layout)
+
+    @cached_property
+    def operands(self) -> Table:
+        """The operands that are registered beyond the standard ones, with their parameters as JSON."""
+        return self.table("operands", ["name"], "name STRING, family STRING, parameters STRING")
 
     @cached_property
     def manifest(self) -> Table:

@@ -60,6 +60,7 @@ def test_the_market_view_equals_looking_each_bar_up(spark, request, folder):
         for row in records(read_input(spark, folder, "ohlc_bars"))
     ]
     assert_same_rows(queries.market_bars_view(spark, folder), expected)
+    assert_same_rows(queries.stored_market_bars(spark, folder), expected)
 
 
 def test_overlapping_batches_in_any_order_keep_json_types_and_equal_one_batch(spark, awkward_dir, warehouse):

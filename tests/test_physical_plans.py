@@ -1,8 +1,6 @@
 """Properties of the physical plans that decide whether the queries hold up on large data."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from types import SimpleNamespace
 
 import pytest
@@ -12,19 +10,14 @@ from barspark.backtest.engine import summarize
 from barspark.backtest.requests import validate
 from barspark.backtest.rules import OPERANDS
 from barspark.backtest.signals import signal_days
+from barspark.indicators import operands
 from barspark.operators import lookup
 from barspark.plans.bar_store import as_file_rows
 from barspark.queries import all_queries
 from barspark.settings import RUN_DATE
 from barspark.sources.inputs import read_bars
 from barspark.sources.warehouse import Warehouse
-from tests.support import MONDAY, bar, frame, request, rule
-
-
-def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+from tests.support import MONDAY, bar, frame, plan_of, request, rule
 
 
 def operators(plan):
@@ -47,7 +40,7 @@ def test_recursive_indicators_take_one_shuffle_and_one_arrow_pass(spark, sample_
 
 
 MANY_TO_MANY = """grid_leaderboard portfolio_equity template_scan correlated_pairs external_signal_trades basket_signal
-    pattern_outcomes""".split()
+    pattern_outcomes option_execution registered_indicator_trades""".split()
 
 
 @pytest.mark.parametrize("name", MANY_TO_MANY)
@@ -77,12 +70,22 @@ def test_a_backtest_scans_only_its_own_symbol_and_time(spark, sample_dir, tmp_pa
     assert "LessThanOrEqual(ts,2025-07-05" in pushed and "GreaterThanOrEqual(symbol,KAVRIX)" in pushed
 
 
-def test_operands_that_no_run_on_a_series_reads_are_not_shipped(spark):
-    bars = frame(spark, "ohlc_bars", [bar(MONDAY, 1), bar(MONDAY, 1, symbol="B")])
+def test_an_operand_is_computed_only_on_the_series_whose_runs_read_it_and_is_never_shipped(spark, monkeypatch):
+    computed, family = spark.sparkContext.accumulator(0), operands.FAMILIES["true_range"]
+    counting = family._replace(step=lambda bars, state: computed.add(len(bars["ts"])) or family.step(bars, state))
+    monkeypatch.setitem(operands.FAMILIES, "true_range", counting)
+    bars = frame(spark, "ohlc_bars", [bar(MONDAY, 1), bar(MONDAY, 5, symbol="B")])
     requests = [request(1), request(2, rule("atr_14", "less_than", "high"), symbol="B")]
     days = signal_days(bars, validate(frame(spark, "backtest_requests", requests), RUN_DATE), ["request_id"]).rows
-    shipped = {row.symbol: {name for name in OPERANDS if name in row and row[name]} for row in days.collect()}
-    assert shipped == {"A": {"close", "ema_20"}, "B": {"close", "high", "atr_14"}}
+    assert {row.symbol: row.signal for row in days.collect()} == {"A": [0], "B": [1]}
+    assert (computed.value, set(OPERANDS) & set(days.columns)) == (1, {"close"})
+
+
+def test_the_stored_market_bars_join_without_a_shuffle_or_a_broadcast(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    used = operators(plan_of(all_queries()["stored_market_bars"](session, sample_dir)))
+    assert used.count("SortMergeJoin") == 2 and not [operator for operator in used if "Exchange" in operator]
 
 
 def test_prices_that_no_run_needs_are_not_scanned(spark, sample_dir):

@@ -1,14 +1,17 @@
 import os
+import re
 from datetime import UTC, datetime, timedelta
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from barspark.functions.clock import epoch_micros
+from barspark.plans.reads import fetch_ranges
 from barspark.schemas import OHLCV
 from barspark.sources import csv_lines, upstream
 from barspark.sources.inputs import read_checked_input
-from tests.support import MONDAY, arrow_table, bar, feed_row, frame, values
+from tests.support import MONDAY, arrow_table, bar, feed_row, frame, plan_of, ranges, values
 
 
 def test_the_last_line_of_the_newest_csv_file_wins(spark, tmp_path):
@@ -62,3 +65,59 @@ def test_a_checked_read_fails_on_a_missing_column(spark, tmp_path):
     pq.write_table(arrow_table("ohlc_bars", [bar(MONDAY, 1)]).drop_columns("low"), tmp_path / "ohlc_bars.parquet")
     with pytest.raises(ValueError, match="low"):
         read_checked_input(spark, str(tmp_path), "ohlc_bars")
+
+
+MICROSECOND, DAY = timedelta(microseconds=1), timedelta(days=1)
+
+# How a source holds its times, and the constant in which the start of MONDAY's range reaches it.
+TIME_FORMS = {
+    epoch_micros(): "1748855700000000",
+    "concat(replace(string(ts), ' ', 'T'), 'Z')": "2025-06-02",
+    "string(ts)": "2025-06-02",
+    f"timestamp_micros({epoch_micros()})": "2025-06-0",
+    "ts": "2025-06-02T09:15",
+}
+
+
+def foreign_feed(spark, folder, time, rows):
+    frame(spark, "upstream_bars", rows).selectExpr("* EXCEPT (ts)", f"{time} AS moment").write.parquet(str(folder))
+    return upstream.normalize_feed(spark.read.parquet(str(folder)), "moment")
+
+
+def pushed_filters(rows):
+    return re.findall(r"PushedFilters: (.*)", plan_of(rows))
+
+
+@pytest.mark.parametrize("time", TIME_FORMS, ids=["epoch", "iso", "spaced", "instant", "local"])
+def test_bounds_reach_a_source_in_its_own_type_of_time_and_splits_lose_and_repeat_nothing(spark, tmp_path, time):
+    end = MONDAY + 4 * DAY
+    inside = [MONDAY, *(datetime(2025, 6, day) - MICROSECOND * early for day in range(3, 7) for early in (1, 0))]
+    times = [MONDAY - MICROSECOND, *inside, end - MICROSECOND, end]
+    feed = foreign_feed(spark, tmp_path / "feed", time, [feed_row(1, ts, 1) for ts in times])
+    for splits in (1, 3):
+        rows = upstream.bounded(feed, "5m", MONDAY, end, ["A"], splits=splits)
+        scans = pushed_filters(rows)
+        assert len(set(scans)) == splits and values(rows, "ts") == times[1:-1]
+        tests = f"GreaterThanOrEqual(moment,{TIME_FORMS[time]}", "LessThan(moment,", "(symbol,A)", "(timeframe,5m)"
+        assert all(test in scan for scan in scans for test in tests)
+
+
+@pytest.mark.parametrize("max_listed", [1, upstream.MAX_LISTED])
+def test_a_fetch_asks_only_for_requested_symbols_and_stretches_and_reports_refused_ranges(
+    spark, warehouse, tmp_path, monkeypatch, max_listed
+):
+    monkeypatch.setattr(upstream, "MAX_LISTED", max_listed)
+    old = datetime(2021, 1, 4)
+    rows = [feed_row(1, MONDAY, 1), *[feed_row(2, MONDAY, 2)] * 2, feed_row(3, old, 3, symbol="C"), feed_row(4, old, 4)]
+    feed, refused = foreign_feed(spark, tmp_path / "feed", epoch_micros(), rows), warehouse.rejects("ranges")
+    wanted = [("A", MONDAY, MONDAY + MICROSECOND), ("C", old, old + DAY), ("A", old - 999 * DAY, MONDAY)]
+    fetched = fetch_ranges(feed, ranges(spark, [*wanted, ("Z", old, old), wanted[0]]), refused)
+
+    (scan,) = pushed_filters(fetched)
+    assert "LessThan(moment,1609804800000000)" in scan and "GreaterThanOrEqual(moment,1748855700000000)" in scan
+    assert "LessThanOrEqual(symbol,C)" in scan and ("In(symbol" in scan) == (max_listed > 1)
+    assert values(fetched, "request_id", "close") == [(0, 2), (1, 3), (4, 2)]
+    assert values(refused.read(), "request_id") == [2]
+    assert fetch_ranges(feed, ranges(spark, []), refused).isEmpty()
+    with pytest.raises(ValueError, match="volume"):
+        fetch_ranges(feed.drop("volume"), ranges(spark, wanted), refused)
