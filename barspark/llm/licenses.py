@@ -1,8 +1,11 @@
 """Recognises licences by the digest of their canonical text, in Spark SQL alone.
 
 Canonical text ignores what the SPDX matching guidelines call immaterial: case, white space,
-punctuation, comment marks, list numbering, copyright lines and equivalent spellings. Any other change
-is a different text, so an amended licence is never taken for the original.
+punctuation, comment marks, list numbering, copyright statements and equivalent spellings. Any other
+change is a different text, so an amended licence is not taken for the original.
+
+A copyright statement begins a line and names years and holders. It ends with its sentence or its line,
+or before the first word that belongs to terms of use. Whatever follows it is read like any other text.
 """
 
 import pyarrow as pa
@@ -41,9 +44,25 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# Words of terms of use that no holder's name contains.
+TERMS_WORDS = [
+    "all rights", "allowed", "are", "commercial", "distributed", "do", "forbidden", "granted", "is", "licence",
+    "licenced", "license", "licensed", "must", "no", "non-commercial", "not", "only", "permission", "permitted",
+    "prohibited", "redistribution", "released", "some rights", "spdx-license-identifier", "this", "use", "you",
+]
+
+# Abbreviations in holders' names, whose full stop ends no sentence.
+ABBREVIATIONS = ["al", "co", "corp", "dr", "inc", "jr", "ltd", "prof", "pty", "sr", "st"]
+
 _LINE_START = r"(?md)^[^\p{L}\p{N}\n©]*+"
-_COPYRIGHT_LINE = r"(?:copyright\h*(?:\(c\)|[©\d\[<{])|©|c\)\h*\d{4}).*"
 _LIST_NUMBER = r"(?:\d\d?|[a-z]|[ivx]{2,4})[.)]\h"
+_COPYRIGHT_MARK = r"(?:copyright\h*(?:\(c\)|[©\d\[<{])|©|c\)\h*\d{4})"
+_RESERVATION = r"all rights reserved\."
+
+# A stop after an initial, a year or an abbreviation is none. An address may follow the holder's.
+_SENTENCE_END = rf"(?<![\h.]\p{{L}}|\d|\h(?:{'|'.join(ABBREVIATIONS)}))[.!]\h++(?:<[^>\n]*>|https?://\S+)?"
+_TERMS_START = rf"(?<=[\h(])(?=(?:{'|'.join(TERMS_WORDS)})(?![\w@-]))"
+_COPYRIGHT_STATEMENT = rf"{_COPYRIGHT_MARK}.{{0,300}}?(?:{_SENTENCE_END}|{_TERMS_START}|$)"
 
 
 def digests_of(licenses: DataFrame) -> DataFrame:
@@ -93,10 +112,12 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 def _canonical_lines() -> Column:
     """The letters and digits of ``text`` that matter, still in their lines."""
-    text = F.regexp_replace(F.lower(F.expr(TEXT)), f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "")
+    statement = f"{_LINE_START}{_COPYRIGHT_STATEMENT}({_RESERVATION})?"
+    text = F.regexp_replace(F.regexp_replace(F.lower(F.expr(TEXT)), statement, "$1\n"), _LINE_START + _LIST_NUMBER, "")
     for variant, usual in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
-    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
+    # Each of several holders may reserve all rights.
+    return F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", ""), r"(allrightsreserved)\n++(?=\1)", "")
 
 
 def _digest(lines: str) -> Column:

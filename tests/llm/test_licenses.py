@@ -1,9 +1,10 @@
+import random
 import textwrap
 from pathlib import Path
 
 import pytest
 
-from barspark.llm.license_texts import FULL_TEXTS
+from barspark.llm.license_texts import FULL_TEXTS, known_license_texts
 from barspark.llm.licenses import find_licenses, read_licenses
 from barspark.llm.queries import license_report
 from tests.llm.support import by_id, documents, prose, runs_python, sample_rows
@@ -29,6 +30,40 @@ def test_immaterial_changes_keep_a_licence_and_any_other_loses_it(spark):
     assert not runs_python(found)
 
 
+def test_only_the_copyright_statement_is_ignored_and_not_the_rest_of_its_line(spark):
+    # The copyright holders are made up for the test.
+    reserved, one_line = "LicenseRef-All-Rights-Reserved", " ".join(MIT.split())
+    cases = {
+        "Copyright 2020 A. Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", ["CC-BY-NC-4.0"]),
+        "Copyright 2020 A. All rights reserved.": (reserved, [reserved]),
+        "© 2020 Example, Inc. All rights reserved. Released under the MIT License.": (None, [reserved, "MIT"]),
+        f"Copyright (c) 2020 A. {one_line}": ("MIT", ["MIT"]),
+        f"Copyright (c) 2020 Example Org {one_line}": ("MIT", ["MIT"]),
+        f"Copyright 2020. J. R. Doe et al. and Example Co. Ltd. <no-reply@example.no>\n{MIT}": ("MIT", ["MIT"]),
+        f"© A. All rights reserved.\n© B. All rights reserved.\n{MIT}": ("MIT", [reserved, "MIT"]),
+        f"Copyright (c) 2020 A. No commercial use is allowed.\n{MIT}": (None, []),
+        f"Copyright (c) 2020 Example. Schools excepted.\n{MIT}": (None, []),
+        f"Copyright (c) 2020 {prose(1, 5000)}\n{MIT}": (None, []),
+    }
+    assert by_id(find_licenses(documents(spark, cases)), "whole_text_license", "licenses") == list(cases.values())
+
+
+def test_disguised_and_damaged_notices_are_judged_as_by_comparing_their_letters(spark):
+    def letters(text):
+        return "".join(filter(str.isalnum, text.lower()))
+
+    chance = random.Random(1)
+    notices = [(name, text) for name, text in known_license_texts() if "\n" not in text]
+    known = [(name, letters(text)) for name, text in notices]
+    texts = []
+    for _, notice in chance.sample(notices, 300):
+        words = [chance.choice([word, word.upper(), f"{word},"]) for word in notice.split() if chance.random() > 0.05]
+        texts.append(f"{prose(1, 9)}\n/* {'  '.join(words)} */")
+    expected = [sorted({name for name, own in known if own == letters(text.split("\n")[1])}) for text in texts]
+    assert 30 < expected.count([]) < 270
+    assert by_id(find_licenses(documents(spark, texts)), "licenses") == expected
+
+
 @pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's copies of the long licences")
 def test_the_stored_digests_are_those_of_the_published_texts(spark):
     files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1"}
