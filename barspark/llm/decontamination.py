@@ -9,12 +9,15 @@ twenty thousand, bands of independent minima would almost never collide.
   more than that of each item's least hashes. A containing document must have one of them.
 * A document keeps its least hashes, down from the greatest in any partition that its size allows it
   to contain. So no containment is missed, however long the document.
+* An item with fewer words than a shingle is one narrower shingle, and documents are also cut at
+  each such width that some item has.
 * Pairs whose signatures share enough hashes are verified on the shingles themselves.
 
 Documents' hashes first pass a Bloom filter of the items' hashes, so they are not shuffled even when
 the items are too many to broadcast.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from barspark.functions.columns import named
 from barspark.llm.inputs import ROW_KEY, TEXT, keyed_rows
 from barspark.llm.thresholds import exact_threshold, sql_ceiling
-from barspark.operators.lookup import lookup_side
+from barspark.operators.lookup import broadcast_if_few, lookup_side
 from barspark.session import checkpoint_narrow
 
 SHINGLE_WORDS = 5
@@ -33,6 +36,12 @@ THRESHOLD = 0.75
 FILTER_BLOCKS = 1 << 18
 _LANES = 6
 
+# Scripts written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han characters.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}"
+)
+
 
 def contamination_report(
     docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS
@@ -40,20 +49,21 @@ def contamination_report(
     """Return per row ``doc_id``, ``contaminated``, the sorted ``item_ids`` in it, and their greatest ``containment``.
 
     ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case, so
-    neither case nor punctuation hides a leak. A text with fewer than ``width`` words is one shingle:
-    so short an item is only found in a document that says nothing else. Texts that are null or have
-    no words match nothing. Repeated items count once, and one without an id still contaminates.
-    ``containment`` is 0 for a clean document, and without items all are clean. Texts are searched
-    whole, repeated rows each get their result, and other columns are ignored.
+    neither case nor punctuation hides a leak; in scripts without spaces, each character is a word. An
+    item with fewer than ``width`` words is found wherever they stand in a row, so leave out items as
+    trivial as "yes". Texts that are null or have no words match nothing. Repeated items count once, and
+    one without an id still contaminates. ``containment`` is 0 for a clean document, and without items all
+    are clean. Texts are searched whole, repeated rows each get their result, and other columns are ignored.
     """
-    leaks = (
+    leaks = checkpoint_narrow(
         _leaks(docs, items, exact_threshold(threshold), width)
         .groupBy("row_key")
         .agg(*named(item_ids="sort_array(collect_set(item_id))", containment="max(containment)"))
     )
+    entries = leaks.selectExpr("count(*) + coalesce(sum(size(item_ids)), 0)").first()[0]
     return (
         keyed_rows(docs)
-        .join(lookup_side(leaks), "row_key", "left")
+        .join(broadcast_if_few(leaks, entries), "row_key", "left")
         .selectExpr(
             "row_key.doc_id",
             "containment IS NOT NULL AS contaminated",
@@ -90,7 +100,7 @@ def _leaks(docs: DataFrame, items: DataFrame, threshold: Fraction, width: int) -
     texts = docs.selectExpr(f"{ROW_KEY} AS row_key", "text")
     items = items.selectExpr("item_id", f"unhex(md5({TEXT})) AS item", "text")
     item_shingles = checkpoint_narrow(
-        _shingles(items, "item", width)
+        _shingles(items, "item", [width])
         .select("item", "hash", "shingle")
         .distinct()
         .selectExpr(
@@ -100,10 +110,11 @@ def _leaks(docs: DataFrame, items: DataFrame, threshold: Fraction, width: int) -
         )
         .withColumn("may_lack", F.expr(f"size - {sql_ceiling('size', threshold)}"))
     )
-    candidates = checkpoint_narrow(_candidates(texts, item_shingles, threshold, width))
+    widths = item_shingles.selectExpr("collect_set(size(split(shingle, ' ')))").first()[0] or [width]
+    candidates = checkpoint_narrow(_candidates(texts, item_shingles, threshold, widths))
 
     suspects = texts.join(lookup_side(candidates.select("row_key").distinct()), "row_key", "left_semi")
-    present = screen_hashes(_shingles(suspects, "row_key", width), item_shingles).join(
+    present = screen_hashes(_shingles(suspects, "row_key", widths), item_shingles).join(
         lookup_side(item_shingles.select("hash").distinct()), "hash", "left_semi"
     )
     verified = (
@@ -117,7 +128,7 @@ def _leaks(docs: DataFrame, items: DataFrame, threshold: Fraction, width: int) -
     return with_ids.selectExpr("row_key", "item_id", "count / size AS containment")
 
 
-def _candidates(texts: DataFrame, item_shingles: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+def _candidates(texts: DataFrame, item_shingles: DataFrame, threshold: Fraction, widths: Sequence[int]) -> DataFrame:
     """Return the pairs of ``row_key`` and ``item`` whose signatures agree well enough."""
     signatures = (
         item_shingles.withColumn("upper_size", F.expr("shiftleft(1L, int(ceil(log2(size))))"))
@@ -129,7 +140,7 @@ def _candidates(texts: DataFrame, item_shingles: DataFrame, threshold: Fraction,
     ceilings = [F.when(F.col("length") >= row.needed, F.lit(row.ceiling)) for row in partitions.collect()]
     ceiling = F.greatest(F.lit(None).cast("long"), F.lit(None), *ceilings)
     return (
-        screen_hashes(_shingles(texts, "row_key", width).where(F.col("hash") <= ceiling), signatures)
+        screen_hashes(_shingles(texts, "row_key", widths).where(F.col("hash") <= ceiling), signatures)
         .join(lookup_side(signatures.selectExpr("hash", "item", "rank", "k - may_lack AS needed")), "hash")
         .groupBy("row_key", "item", "needed")
         .agg(F.count_distinct("rank").alias("shared"))
@@ -138,16 +149,20 @@ def _candidates(texts: DataFrame, item_shingles: DataFrame, threshold: Fraction,
     )
 
 
-def _shingles(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """Return each ``shingle`` of each text with its ``hash``, and as ``length`` how many the text has with repeats."""
-    words = [F.get("words", F.col("at") + offset) for offset in range(width)]
+def _shingles(texts: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
+    """Return each ``shingle`` of each text with its ``hash``, and as ``length`` how many of that width it has.
+
+    A text with too few words for a width gives them all. Hashing and joining pass over the missing ones.
+    """
+    words = [F.expr(f"IF({offset} < width, get(words, at + {offset}), NULL)") for offset in range(max(widths))]
     return (
         texts.select(key, _words().alias("words"))
-        .selectExpr(key, "words", f"explode(sequence(0, greatest(size(words) - {width}, 0))) AS at")
+        .select(key, "words", F.explode(F.lit(list(widths))).alias("width"))
+        .selectExpr("*", "explode(sequence(0, greatest(size(words) - width, 0))) AS at")
         .where("at < size(words)")
         .select(
             key,
-            F.expr(f"greatest(size(words) - {width - 1}, 1) AS length"),
+            F.expr("greatest(size(words) - width + 1, 1) AS length"),
             F.xxhash64(*words).alias("hash"),
             F.concat_ws(" ", *words).alias("shingle"),
         )
@@ -155,4 +170,5 @@ def _shingles(texts: DataFrame, key: str, width: int) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(F.expr(TEXT)), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    letter = r"\p{L}\p{N}\p{M}"
+    return F.regexp_extract_all(F.lower(F.expr(TEXT)), F.lit(f"[a-z[{letter}&&[^{_UNSPACED}]]]+|[{letter}]"), 0)

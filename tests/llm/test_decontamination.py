@@ -9,25 +9,23 @@ from tests.llm.support import by_id, documents, prose, runs_python, table
 ITEMS = "item_id BIGINT, text STRING"
 
 
-def shingles(text):
-    words = text.split()
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
+def contains(text, item):
+    width = min(5, len(item.split()))
+    found, wanted = ({*zip(*(words[at:] for at in range(width)))} for words in (text.split(), item.split()))
+    return 4 * len(found & wanted) >= 3 * len(wanted)
 
 
 @pytest.mark.parametrize("broadcast_rows", [lookup.MAX_BROADCAST_ROWS, 0])
 def test_items_of_all_sizes_are_found_exactly_as_by_brute_force(spark, broadcast_rows, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(5)
-    items = [prose(size, size) for size in (5, 6, 8, 12, 13, 20, 21, 36, 37, 70, 300)]
+    items = [prose(size, size) for size in (1, 2, 4, 5, 6, 8, 12, 13, 20, 21, 36, 37, 70, 300)]
     texts = []
     for number in range(250):
         words = chance.choice(items).split()
-        quoted = words[: max(5, round(len(words) * chance.uniform(0.7, 1.05)))]
+        quoted = words[: max(3, round(len(words) * chance.uniform(0.7, 1.05)))]
         texts.append(" ".join([prose(-number, chance.choice([0, 3, 200, 3000])), *quoted]).strip())
-    expected = [
-        [number for number, item in enumerate(items) if 4 * len(shingles(item) & own) >= 3 * len(shingles(item))]
-        for own in map(shingles, texts)
-    ]
+    expected = [[number for number, item in enumerate(items) if contains(text, item)] for text in texts]
     report = contamination_report(documents(spark, texts), table(spark, ITEMS, enumerate(items)))
     assert by_id(report, "item_ids") == expected
     assert 20 < expected.count([]) < 200 and not runs_python(report)
@@ -41,15 +39,24 @@ def test_case_and_punctuation_hide_nothing_and_odd_items_are_harmless(spark):
     assert by_id(contamination_report(docs, items), "contaminated", "item_ids", "containment") == [
         (True, [1], 1),
         (True, [1], 0.75),
-        (False, [], 0),
+        (True, [2], 1),
         (True, [2], 1),
         (True, [], 1),
         *[(False, [], 0)] * 3,
     ]
-    assert by_id(drop_contaminated(docs, items), "text") == ["oh yes", "", None, "?!"]
+    assert by_id(drop_contaminated(docs, items), "text") == ["", None, "?!"]
     assert drop_contaminated(docs, items.limit(0)).count() == 8
 
 
+def test_short_and_unspaced_items_are_found_inside_long_texts(spark):
+    question = "世界上最高的山峰叫什么名字在哪里"
+    items = table(spark, ITEMS, [(1, "Who wrote Moby Dick?"), (2, question), (3, "富士山")])
+    quotes = ["who wrote moby dick", "who wrote moby", f"他问{question}呢", f"x{question[:9]}y", "あの富士山は"]
+    docs = documents(spark, [f"{prose(1, 2000)} {quote} {prose(2, 2000)}" for quote in quotes])
+    report = contamination_report(docs, items)
+    assert by_id(report, "item_ids") == [[1], [], [2], [], [3]] and not runs_python(report)
+
+
 def test_a_full_bloom_filter_keeps_every_wanted_hash_and_few_others(spark):
     rows = spark.range(100_000).selectExpr("id < 40 * 256 AS is_wanted", "xxhash64(id) AS hash")
     passed = dict(screen_hashes(rows, rows.where("is_wanted"), blocks=256).groupBy("is_wanted").count().collect())
