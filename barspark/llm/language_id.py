@@ -4,6 +4,7 @@ A conditional random field is fitted on a bounded sample of labelled documents.
 whole, so the text that it learns its transitions from is made by splicing runs of their words.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -25,10 +26,11 @@ UNDETERMINED = "und"
 PASSAGES_PER_LANGUAGE = 800
 MAX_PASSAGES = 40_000
 PASSAGE_CHARS = 600
+LEXICON_WORDS = 20_000
+EPOCHS = 2
+MIN_STEPS = 120
 MIN_SCORE = 0.5
 
-_LEXICON_WORDS = 20_000
-_TRAINING_STEPS = 120
 _RUNS_PER_STEP = 256
 _RUNS_PER_SEQUENCE = 4
 _MEAN_RUN_WORDS = 16
@@ -71,12 +73,19 @@ def fit_language_model(
     per_language: int = PASSAGES_PER_LANGUAGE,
     max_passages: int = MAX_PASSAGES,
     passage_chars: int = PASSAGE_CHARS,
+    lexicon_words: int = LEXICON_WORDS,
+    epochs: int = EPOCHS,
+    min_steps: int = MIN_STEPS,
 ) -> LanguageModel:
     """Fit a model on ``text`` and ``lang``. Rows without a language or without a letter are passed over.
 
     The sample has passages of ``passage_chars`` characters: at most ``per_language`` of each language,
     and ``max_passages`` in all. A hash of the text picks the documents and the place in each, so the
     model does not depend on ids or row order. With nothing to learn from, it calls every text ``und``.
+
+    Every word of the sample is trained on once per epoch. A sample so small that ``epochs`` give fewer
+    than ``min_steps`` gradient steps gets more of them. The ``lexicon_words`` most frequent words have a
+    feature of their own; the others are known by their affixes and n-grams.
     """
     sample = _passages(labelled, per_language, passage_chars).orderBy("turn", "lang").limit(max_passages).collect()
     classes = character_classes()
@@ -86,9 +95,11 @@ def fit_language_model(
 
     languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
     distinct, counts = pc.value_counts(words).flatten()
-    lexicon = distinct.take(pc.array_sort_indices(counts, order="descending")[:_LEXICON_WORDS])
+    lexicon = distinct.take(pc.array_sort_indices(counts, order="descending")[:lexicon_words])
     tagger = WordTagger(len(languages), lexicon)
-    tagger.fit(_code_switched(Sequences(words, labels[owners(offsets)], offsets)))
+    steps_per_epoch = math.ceil(len(words) / (_RUNS_PER_STEP * _MEAN_RUN_WORDS))
+    passages = Sequences(words, labels[owners(offsets)], offsets)
+    tagger.fit(code_switched(passages, max(epochs, math.ceil(min_steps / steps_per_epoch))))
     return LanguageModel(languages.tolist(), tagger, classes)
 
 
@@ -134,12 +145,14 @@ def _passages(labelled: DataFrame, per_language: int, chars: int) -> DataFrame:
     )
 
 
-def _code_switched(passages: Sequences) -> Iterator[Sequences]:
-    """Yield batches of sequences, each spliced from a few runs of words out of random passages."""
-    random = np.random.default_rng(0)
-    passage_ends = passages.offsets[1:][owners(passages.offsets)]
-    for _ in range(_TRAINING_STEPS):
-        starts = random.integers(len(passages.words), size=_RUNS_PER_STEP)
-        lengths = np.minimum(random.geometric(1 / _MEAN_RUN_WORDS, _RUNS_PER_STEP), passage_ends[starts] - starts)
-        chosen = ranges(starts, lengths)
-        yield Sequences(passages.words.take(chosen), passages.labels[chosen], offsets_of(lengths)[::_RUNS_PER_SEQUENCE])
+def code_switched(passages: Sequences, epochs: int) -> Iterator[Sequences]:
+    """Yield batches of sequences. Each epoch cuts all passages into random runs, and splices them anew."""
+    random, count = np.random.default_rng(0), len(passages.words)
+    for _ in range(epochs):
+        edges = np.union1d(np.flatnonzero(random.random(count) < 1 / _MEAN_RUN_WORDS), passages.offsets)
+        shuffled = random.permutation(len(edges) - 1)
+        for runs in np.array_split(shuffled, math.ceil(len(shuffled) / _RUNS_PER_STEP)):
+            lengths = edges[runs + 1] - edges[runs]
+            chosen, offsets = ranges(edges[runs], lengths), offsets_of(lengths)
+            sequence_offsets = np.union1d(offsets[::_RUNS_PER_SEQUENCE], offsets[-1:])
+            yield Sequences(passages.words.take(chosen), passages.labels[chosen], sequence_offsets)

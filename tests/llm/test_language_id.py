@@ -1,10 +1,11 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from barspark.llm.crf import forward_backward
-from barspark.llm.language_id import fit_language_model, identify_languages, keep_identified
+from barspark.llm.crf import Sequences, forward_backward
+from barspark.llm.language_id import code_switched, fit_language_model, identify_languages, keep_identified
 from barspark.llm.queries import language_predictions
 from tests.llm.support import SYLLABLES, by_id, documents, prose, sample_rows, table
 
@@ -38,6 +39,14 @@ def test_evidence_carries_across_many_lanes():
     assert marginals[:, 0] == pytest.approx((1 + 0.998 ** np.arange(2000)) / 2)
 
 
+def test_every_word_of_a_large_sample_is_trained_on_once_per_epoch():
+    numbers = np.arange(700_000)
+    batches = list(code_switched(Sequences(pa.array(numbers), numbers // 100, np.arange(0, 700_001, 100)), epochs=2))
+    assert (np.bincount(np.concatenate([batch.words for batch in batches]), minlength=len(numbers)) == 2).all()
+    for words, labels, offsets in batches:
+        assert (np.asarray(words) // 100 == labels).all() and (offsets[0], offsets[-1]) == (0, len(words))
+
+
 def test_switches_are_placed_and_an_ambiguous_word_follows_its_neighbours(spark, model):
     runs = [f"{prose(90, 9)} anan {prose(91, 9)}", f"{prose(92, 4, 'bb')} anan {prose(93, 4, 'bb')}".upper()]
     ((language, score, spans),) = by_id(
