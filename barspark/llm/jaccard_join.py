@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barspark.functions.columns import named
-from barspark.llm.inputs import keyed_rows
+from barspark.llm.inputs import one_row_per_key
 from barspark.llm.prefix_filter import Tile, all_links, connecting_links, count_links
 from barspark.llm.shingle_sets import BLOCK_BYTES, rare_first_sets
 from barspark.llm.thresholds import exact_threshold, sql_ceiling
@@ -72,10 +72,8 @@ class JaccardJoin:
         )
 
     def survivors(self) -> DataFrame:
-        """Return one row of each group, with all its columns: that with the least id. A repeated row stays once."""
-        leaders = checkpoint_narrow(self._grouped_rows().where("row_key = leader").select("row_key"))
-        kept = keyed_rows(self._docs).join(leaders.hint("merge"), "row_key", "left_semi")
-        return kept.groupBy("row_key").agg(F.first("doc").alias("doc")).select("doc.*")
+        """Return the row with the least id of each group, as ``one_row_per_key`` chooses among repeated ones."""
+        return one_row_per_key(self._docs, self._grouped_rows().where("row_key = leader"))
 
     def pairs(self) -> DataFrame:
         """Return each match of two different sets once: their class ids ``doc_id``, ``other_id``, and ``jaccard``.

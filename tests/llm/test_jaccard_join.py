@@ -81,3 +81,10 @@ def test_large_groups_just_above_or_below_the_threshold_need_no_more_than_linear
     groups = JaccardJoin(documents(spark, near + nearly_near), part_sets=20).groups()
     assert by_id(groups, "component_id") == [0] * 1200 + list(range(1200, 1800))
     assert sum(sent) <= 3 * len(near)
+
+
+def test_the_survivor_among_rows_equal_in_id_and_text_does_not_depend_on_their_order(spark):
+    schema, rows = "doc_id BIGINT, text STRING, source STRING", [(1, "the same text", source) for source in "abcd"]
+    docs = (table(spark, schema, order).coalesce(1) for order in (rows, rows[::-1]))
+    one, other = (by_id(JaccardJoin(some).survivors(), "source") for some in docs)
+    assert one == other and len(one) == 1
