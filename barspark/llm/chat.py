@@ -19,6 +19,8 @@ from barspark.functions.columns import named
 from barspark.llm.batches import SLICE_BYTES, result_schema, with_carried
 from barspark.llm.inputs import TEXT
 from barspark.llm.ragged import binary_array, bounded_slices, list_array, offsets_of, ranges, string_bytes, struct_array
+from barspark.operators.lookup import lookup_side
+from barspark.session import checkpoint_narrow, numbered
 
 TURNS_PER_PART = 1024
 
@@ -67,18 +69,16 @@ def format_conversations(
 ) -> DataFrame:
     """Take ``conv_id``, ``turn``, ``role``, ``text``; return ``conv_id``, ``part``, ``formatted``, ``loss_spans``.
 
-    A conversation is one row unless its turn numbers reach ``turns_per_part``; it is then the
-    concatenation of its parts, which are built apart. ``loss_spans`` gives, in code points, the text
-    of each turn by one of ``trained_roles``, with its closing mark if ``train_turn_end``.
+    A conversation is one row unless it has more than ``turns_per_part`` turns, whatever their numbers. It
+    is then the concatenation, by rising ``part``, of parts that are built apart. ``loss_spans`` gives, in
+    code points, the text of each turn by one of ``trained_roles``, with its closing mark if ``train_turn_end``.
 
     A null role or text is empty. Every row is a turn, even a repeated one. Equal turn numbers are
-    ordered by role and then text, and a null number counts as 0. Rows without a ``conv_id`` form one
+    ordered by role and then text, and null numbers come first. Rows without a ``conv_id`` form one
     conversation. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = turns.selectExpr(
-        "conv_id", "coalesce(turn, 0) AS turn", "make_valid_utf8(coalesce(role, '')) AS role", f"{TEXT} AS text"
-    )
-    grouped = rows.groupBy("conv_id", F.expr(f"turn div {turns_per_part}").alias("part")).agg(
+    rows = turns.selectExpr("conv_id", "turn", "make_valid_utf8(coalesce(role, '')) AS role", f"{TEXT} AS text")
+    grouped = _in_parts(rows, turns_per_part).groupBy("conv_id", "part").agg(
         *named(turns="sort_array(collect_list(struct(turn, role, text)))", size="sum(octet_length(text))")
     )
 
@@ -114,6 +114,19 @@ def read_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempla
     return formatted.withColumns(read_back)
 
 
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``. Long conversations are sorted across tasks and cut by position."""
+    rows = rows.selectExpr("*", "struct(conv_id) AS key")
+    long_ones = checkpoint_narrow(rows.groupBy("key").count().where(f"count > {turns_per_part}").select("key"))
+    if not (count := long_ones.count()):
+        return rows.selectExpr("*", "0L AS part")
+    short, long = (rows.join(lookup_side(long_ones, count), "key", how) for how in ("left_anti", "left_semi"))
+    # The task that read a row orders it among its copies, so that those too are spread out.
+    ordered = long.withColumn("origin", F.spark_partition_id()).orderBy("conv_id", "turn", "role", "text", "origin")
+    cut = numbered(ordered, "place").selectExpr("* EXCEPT (origin, place)", f"place DIV {turns_per_part} AS part")
+    return short.selectExpr("*", "0L AS part").unionByName(cut)
+
+
 def _assemble(conversations: pa.Array, template: ChatTemplate, train_turn_end: bool) -> dict[str, pa.Array]:
     roles, texts, trained = conversations.flatten().flatten()
     turn_offsets = offsets_of(conversations.value_lengths().to_numpy())

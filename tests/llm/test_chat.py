@@ -44,10 +44,18 @@ def test_hostile_roles_and_texts_come_back_unchanged(spark, template):
 def test_a_long_conversation_is_the_concatenation_of_its_parts(spark):
     rows = [(1, turn, "assistant", "x" * (3_000_000 if turn == 5 else turn)) for turn in range(25)]
     (whole,), parts = formatted(spark, rows), formatted(spark, rows, turns_per_part=10)
-    assert len(parts) == 3 and "".join(part["formatted"] for part in parts) == whole["formatted"]
+    assert max(len(part["turns"]) for part in parts) == 10
+    assert "".join(part["formatted"] for part in parts) == whole["formatted"]
     assert [text for part in parts for text in part["loss_texts"]] == [row[3] for row in rows]
 
 
+def test_parts_stay_bounded_when_turn_numbers_repeat_or_are_missing(spark):
+    rows = [(None, turn, "user", f"{number // 9:02}") for turn in (None, 0, 10**12) for number in range(90)]
+    *parts, short = formatted(spark, [*rows[::-1], (1, 0, "user", "a"), (1, 99, "user", "b")], turns_per_part=8)
+    assert max(len(part["turns"]) for part in parts) == 8 and len(short["turns"]) == 2
+    assert [turn["text"] for part in parts for turn in part["turns"]] == [row[3] for row in rows]
+
+
 def test_nulls_ties_repeats_clashing_columns_and_no_rows(spark):
     rows = [(None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a"), (None, None, None, None)]
     (found,) = formatted(spark, rows, schema=f"{TURNS}, part INT, turns INT, size INT, formatted INT")
