@@ -3,12 +3,13 @@
 The dimensions are cut into m slices. Each slice ranks the vectors by its partial score, and a
 vector's score is the sum of its m partial scores.
 
-1. Every slice's list gives its k best entries. The k-th best score among all those is a safe cutoff.
-2. The cutoff goes back to every list, which gives all entries with a partial score of at least
-   cutoff / m. A vector that no list gives cannot reach the cutoff.
-3. Entries whose upper bound still reaches the cutoff get their exact scores.
+1. Queries and vectors meet in tiles of bounded size. Every list gives its leading entries, and the k-th
+   best score among all those is a safe cutoff. It also gives its *peak* in each *cell* of a few vectors.
+2. The cutoff goes back to the lists, which give all entries with a partial score of at least cutoff / m.
+   Only cells whose peaks add up to the cutoff are fetched, and only lists that peak so high are read.
+3. Entries whose upper bound still reaches the cutoff get their missing partial scores.
 
-Queries and vectors meet in tiles of bounded size, and no more than k rows per query leave a tile.
+Phase 1 weighs every query against every vector. The others touch a few hundred vectors per query.
 """
 
 import math
@@ -18,15 +19,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barspark.functions.columns import named
-from barspark.llm.ragged import list_values, owners, ranges, run_offsets
+from barspark.llm.ragged import bounded_slices, list_array, list_values, owners, ranges, run_offsets, struct_array
 from barspark.session import checkpoint
 
 BLOCK_COMPONENTS = 1 << 21
 _SCORES_AT_ONCE = 1 << 20
 _NO_CUTOFF = -(1 << 62)
 
+# Vectors per cell and, for each result wanted, a list's leading entries and a tile's listed stretches of cells.
+_CELL_VECTORS = 4
+_LEADING_ENTRIES = 16
+_LISTED_STRETCHES = 8
+
+_STRETCH = "STRUCT<first: BIGINT, last: BIGINT, bound: BIGINT, peaks: ARRAY<BIGINT>>"
+_SURVEY = f"vec_id BIGINT, vector_block BIGINT, leading ARRAY<BIGINT>, stretches ARRAY<{_STRETCH}>"
+_ENTRIES = "query_id BIGINT, vec_id BIGINT, score BIGINT"
+
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """Return ``vec_id`` and the integer ``vector`` floor(scale * x) of each ``embedding``.
@@ -48,107 +60,149 @@ def top_k_search(
     vectors are padded with zeros. Vectors so large that a score might overflow are an error. Other
     columns are ignored, and if either table is empty, so is the result.
     """
-    queries, query_blocks = _in_blocks(queries, block_components, 1)
-    parallelism = vectors.sparkSession.sparkContext.defaultParallelism
-    vectors, vector_blocks = _in_blocks(vectors, block_components, math.ceil(parallelism / query_blocks))
-    vector_tiles = vectors.selectExpr(
-        "vec_id", "vector", f"explode(sequence(0L, {query_blocks - 1})) AS query_block", "block AS vector_block"
+    # Of equal vectors, only the k least ids can be results, and one more if one of them asks.
+    copy_no = "row_number() OVER (PARTITION BY vector ORDER BY vec_id) AS copy_no"
+    vectors = checkpoint(_usable(vectors).selectExpr("*", copy_no).where(f"copy_no <= {k + 1}").drop("copy_no"))
+    queries = checkpoint(_usable(queries))
+    (query_count, query_width), (count, width) = map(_shape, (queries, vectors))
+    search = _Search(k, slices, max(width, query_width))
+    query_blocks = math.ceil(query_count * search.width / block_components)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(count * search.width / block_components, cores / query_blocks))
+    cells = math.ceil(count / blocks / _CELL_VECTORS)
+    queries = queries.selectExpr("*", f"pmod(xxhash64(vec_id), {query_blocks}) AS query_block")
+    vectors = vectors.selectExpr("*", f"pmod(xxhash64(vec_id), {blocks * cells}) AS cell")
+    vectors = vectors.selectExpr("*", f"cell DIV {cells} AS vector_block")
+
+    to_every_block = queries.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS vector_block")
+    to_every_query = vectors.selectExpr("*", f"explode(sequence(0L, {query_blocks - 1})) AS query_block")
+    surveyed = checkpoint(_in_tiles(to_every_block, to_every_query, search.survey, _SURVEY), free_shuffles=True)
+    cutoffs = (
+        surveyed.selectExpr("vec_id", "explode(leading) AS cutoff")
+        .selectExpr("*", "row_number() OVER (PARTITION BY vec_id ORDER BY cutoff DESC) AS rank")
+        .where(f"rank = {k}")
     )
+    asking = checkpoint(
+        surveyed.join(cutoffs, "vec_id", "left")
+        .selectExpr("vec_id", "vector_block", "stretches", f"coalesce(cutoff, {_NO_CUTOFF}) AS cutoff")
+        .selectExpr("* EXCEPT (stretches)", "filter(stretches, stretch -> stretch.bound >= cutoff) AS stretches")
+        .where("size(stretches) > 0")
+        .join(queries, "vec_id")
+    )
+    wanted = asking.selectExpr("query_block", "inline(stretches)")
+    wanted = wanted.selectExpr("query_block", "explode(sequence(first, last)) AS cell").distinct()
+    found = _in_tiles(asking, vectors.join(wanted, "cell"), search.resolve, _ENTRIES)
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
-    def best(asked: DataFrame, choose: Callable[[_Lists, np.ndarray], np.ndarray]) -> DataFrame:
-        query_tiles = asked.selectExpr(
-            "vec_id",
-            "vector",
-            f"coalesce(cutoff, {_NO_CUTOFF}) AS cutoff",
-            "block AS query_block",
-            f"explode(sequence(0L, {vector_blocks - 1})) AS vector_block",
-        )
-        tile = ["query_block", "vector_block"]
-        found = (
-            query_tiles.groupBy(tile)
-            .cogroup(vector_tiles.groupBy(tile))
-            .applyInArrow(
-                lambda ours, theirs: _search_tile(ours, theirs, k, slices, choose),
-                "query_id BIGINT, vec_id BIGINT, score BIGINT",
-            )
-        )
-        rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-        return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
-    leaders = best(queries.selectExpr("*", "NULL AS cutoff"), lambda lists, _: lists.leading(k))
-    cutoffs = leaders.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS cutoff")
-    return best(checkpoint(queries.join(cutoffs, "vec_id", "left")), _Lists.reaching)
+def _usable(rows: DataFrame) -> DataFrame:
+    usable = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    return usable.groupBy(*named(vec_id="bigint(vec_id)")).agg(*named(vector="max(CAST(vector AS array<bigint>))"))
 
 
-def _in_blocks(rows: DataFrame, block_components: int, at_least: int) -> tuple[DataFrame, int]:
-    usable = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    distinct = usable.groupBy(*named(vec_id="bigint(vec_id)")).agg(*named(vector="max(CAST(vector AS array<bigint>))"))
-    rows = checkpoint(distinct)
-    components = rows.selectExpr("count(*) * greatest(max(size(vector)), 1)").first()[0]
-    blocks = max(at_least, math.ceil(components / block_components))
-    return rows.selectExpr("*", f"pmod(xxhash64(vec_id), {blocks}) AS block"), blocks
-
-
-class _Lists(NamedTuple):
-    """Partial ``scores`` by slice, query and vector, and the ``limits`` that the slices' lengths put on them."""
-
-    scores: np.ndarray
-    limits: np.ndarray
-
-    def leading(self, k: int) -> np.ndarray:
-        """Mark the best entries of each list, and one more in case the query's own row is among them."""
-        count = min(k + 1, self.scores.shape[2])
-        marks = np.zeros(self.scores.shape, bool)
-        np.put_along_axis(marks, np.argpartition(self.scores, -count)[..., -count:], True, axis=2)
-        return marks.any(axis=0)
-
-    def reaching(self, cutoffs: np.ndarray) -> np.ndarray:
-        """Mark the entries that pass the uniform threshold in some list and might reach the cutoff."""
-        thresholds = -(-cutoffs[:, None] // len(self.scores))
-        given = self.scores >= thresholds
-        upper_bounds = np.where(given, self.scores, np.minimum(thresholds - 1, self.limits)).sum(axis=0)
-        return given.any(axis=0) & (upper_bounds >= cutoffs[:, None])
-
-
-def _search_tile(
-    queries: pa.Table, vectors: pa.Table, k: int, slices: int, choose: Callable[[_Lists, np.ndarray], np.ndarray]
-) -> pa.Table:
-    """Score exactly the entries that ``choose`` marks in the lists, and return each query's best."""
-    found = [np.empty((3, 0), np.int64)]
-    if queries.num_rows and vectors.num_rows:
-        query_ids, cutoffs, ids = (np.asarray(ids) for ids in (queries["vec_id"], queries["cutoff"], vectors["vec_id"]))
-        ours, theirs = _matrices(queries["vector"], vectors["vector"])
-        for part, lists in _partial_lists(ours, theirs, slices):
-            query, row = np.nonzero(choose(lists, cutoffs[part]) & (query_ids[part, None] != ids))
-            entries = np.stack([query_ids[part][query], ids[row], lists.scores[:, query, row].sum(axis=0)])
-            entries = entries[:, entries[2] >= cutoffs[part][query]]
-            entries = entries[:, np.lexsort((entries[1], -entries[2], entries[0]))]
-            found.append(entries[:, ranges(0, np.diff(run_offsets(entries[0]))) < k])
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
-
-
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Return the vectors of each column as the rows of a matrix, all equally wide."""
-    lists = [list_values(column.combine_chunks()) for column in columns]
-    width = max(np.diff(offsets).max() for _, offsets in lists)
-    matrices = [np.zeros((len(column), width), np.int64) for column in columns]
-    for matrix, (values, offsets) in zip(matrices, lists):
+def _shape(rows: DataFrame) -> tuple[int, int]:
+    return rows.selectExpr("greatest(count(*), 1)", "greatest(max(size(vector)), 1)").first()
+
+
+def _in_tiles(
+    queries: DataFrame, vectors: DataFrame, work: Callable[[pa.Table, pa.Table], Iterator[list]], columns: str
+) -> DataFrame:
+    """Return the ``columns`` that ``work`` yields for each tile's queries and vectors, the latter sorted by cell."""
+    schema, tile = to_arrow_schema(StructType.fromDDL(columns)), ["query_block", "vector_block"]
+
+    def in_tile(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        parts = work(ours, theirs.sort_by("cell")) if ours.num_rows and theirs.num_rows else []
+        return pa.concat_tables([schema.empty_table(), *(pa.table(part, schema.names).cast(schema) for part in parts)])
+
+    # Both sides get new attributes, as they may stem from one table.
+    ours, theirs = (rows.toDF(*rows.columns).groupBy(tile) for rows in (queries, vectors))
+    return ours.cogroup(theirs).applyInArrow(in_tile, columns)
+
+
+class _Search(NamedTuple):
+    k: int
+    slices: int
+    width: int
+
+    def survey(self, queries: pa.Table, vectors: pa.Table) -> Iterator[list]:
+        """Yield each query's best leading scores, and the cells that even the tile's own cutoff does not rule out."""
+        query_ids, ids, cells = map(np.asarray, (queries["vec_id"], vectors["vec_id"], vectors["cell"]))
+        cell_starts, depth = run_offsets(cells)[:-1], min(_LEADING_ENTRIES * self.k, len(ids))
+        for part, lists in _partial_lists(self._matrix(queries), self._matrix(vectors), self.slices):
+            is_leading = np.zeros(lists.shape, bool)
+            np.put_along_axis(is_leading, np.argpartition(lists, -depth)[..., -depth:], True, axis=2)
+            query, row = np.nonzero(is_leading.any(axis=0) & (query_ids[part, None] != ids))
+            query, _, scores = self._best(np.stack([query, ids[row], lists[:, query, row].sum(axis=0)]))
+            offsets = np.searchsorted(query, np.arange(lists.shape[1] + 1))
+            cutoffs = np.where(np.diff(offsets) == self.k, np.append(0, scores)[offsets[1:]], _NO_CUTOFF)
+            stretches = self._stretches(np.maximum.reduceat(lists, cell_starts, axis=2), cells[cell_starts], cutoffs)
+            yield [query_ids[part], queries["vector_block"][part], list_array(scores, offsets), stretches]
+
+    def resolve(self, queries: pa.Table, vectors: pa.Table) -> Iterator[list]:
+        """Yield each query's best entries in its ``stretches``, among those that reach its ``cutoff``."""
+        query_ids, ids, cells = map(np.asarray, (queries["vec_id"], vectors["vec_id"], vectors["cell"]))
+        ours, theirs = (np.array_split(self._matrix(side), self.slices, axis=1) for side in (queries, vectors))
+        stretches = queries["stretches"].combine_chunks()
+        first, last, _, peaks = stretches.flatten().flatten()
+        askers, peaks = np.asarray(stretches.value_parent_indices()), list_values(peaks)[0].reshape(-1, self.slices)
+        starts = np.searchsorted(cells, first)
+        sizes, found = np.searchsorted(cells, last, "right") - starts, [np.empty((3, 0), np.int64)]
+        for some in bounded_slices(sizes, _SCORES_AT_ONCE // self.width + 1):
+            query, row = np.repeat(askers[some], sizes[some]), ranges(starts[some], sizes[some])
+            bounds, cutoffs = np.repeat(peaks[some], sizes[some], axis=0).T, np.asarray(queries["cutoff"])[query]
+            thresholds = -(-cutoffs // self.slices)
+            is_read = bounds >= thresholds
+            _score(bounds, is_read, ours, query, theirs, row)
+            is_given = (bounds >= thresholds).any(axis=0) & (query_ids[query] != ids[row])
+            _score(bounds, ~is_read & is_given & (bounds.sum(axis=0) >= cutoffs), ours, query, theirs, row)
+            entries = np.stack([query_ids[query], ids[row], bounds.sum(axis=0)])
+            found.append(self._best(entries[:, is_given & (entries[2] >= cutoffs)]))
+        yield list(np.concatenate(found, axis=1))
+
+    def _best(self, entries: np.ndarray) -> np.ndarray:
+        """Sort columns of query, id and score, and keep each query's first k."""
+        entries = entries[:, np.lexsort((entries[1], -entries[2], entries[0]))]
+        return entries[:, ranges(0, np.diff(run_offsets(entries[0]))) < self.k]
+
+    def _stretches(self, peaks: np.ndarray, cells: np.ndarray, cutoffs: np.ndarray) -> pa.Array:
+        """List the cells that reach each query's cutoff. If they are many, neighbours are listed as one stretch."""
+        query, cell = np.nonzero(peaks.sum(axis=0) >= cutoffs[:, None])
+        counts = np.bincount(query)
+        firsts = np.flatnonzero(ranges(0, counts) % -(-counts[query] // (_LISTED_STRETCHES * self.k)) == 0)
+        lasts, peaks = np.append(firsts[1:], len(cell)) - 1, np.maximum.reduceat(peaks[:, query, cell], firsts, axis=1)
+        listed = struct_array(
+            first=cells[cell[firsts]],
+            last=cells[cell[lasts]],
+            bound=peaks.sum(axis=0),
+            peaks=list_array(peaks.T.ravel(), np.arange(len(firsts) + 1) * self.slices),
+        )
+        return list_array(listed, run_offsets(query[firsts]))
+
+    def _matrix(self, rows: pa.Table) -> np.ndarray:
+        values, offsets = list_values(rows["vector"].combine_chunks())
+        matrix = np.zeros((rows.num_rows, self.width), np.int64)
         matrix[owners(offsets), ranges(0, np.diff(offsets))] = values
-    return matrices
+        return matrix
 
 
-def _partial_lists(queries: np.ndarray, vectors: np.ndarray, slices: int) -> Iterator[tuple[slice, _Lists]]:
-    """Yield the lists of a few queries at a time."""
+def _partial_lists(queries: np.ndarray, vectors: np.ndarray, slices: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Yield the partial scores by slice, query and vector, for a few queries at a time."""
     greatest = np.linalg.norm(queries, axis=1).max() * np.linalg.norm(vectors, axis=1).max()
     if greatest >= 2**62 / slices:
         raise OverflowError("these vectors are too large for 64-bit scores; quantise them with a smaller scale")
     # Doubles multiply much faster, and are exact while every sum stays below 2**53.
     kind = np.float64 if greatest < 2**52 else np.int64
     ours, theirs = (np.array_split(matrix.astype(kind), slices, axis=1) for matrix in (queries, vectors))
-    our_norms, their_norms = (np.array([np.linalg.norm(cut, axis=1) for cut in side]) for side in (ours, theirs))
     step = max(1, _SCORES_AT_ONCE // (slices * len(vectors)))
     for start in range(0, len(queries), step):
         part = slice(start, start + step)
-        scores = np.array([mine[part] @ other.T for mine, other in zip(ours, theirs)], np.int64)
-        limits = np.ceil(our_norms[:, part, None] * (1 + 1e-9) * their_norms[:, None, :])
-        yield part, _Lists(scores, limits.astype(np.int64))
+        yield part, np.array([mine[part] @ other.T for mine, other in zip(ours, theirs)], np.int64)
+
+
+def _score(
+    bounds: np.ndarray, wanted: np.ndarray, ours: list, query: np.ndarray, theirs: list, row: np.ndarray
+) -> None:
+    """Replace the ``wanted`` bounds, by slice and pair of ``query`` and ``row``, with exact partial scores."""
+    for own_bounds, pairs, mine, other in zip(bounds, wanted, ours, theirs):
+        own_bounds[pairs] = np.einsum("ij,ij->i", mine[query[pairs]], other[row[pairs]])

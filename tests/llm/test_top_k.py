@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from barspark.llm import top_k
 from barspark.llm.top_k import _partial_lists, quantise, top_k_search
 from tests.llm.support import table
 from tests.support import values
@@ -40,13 +41,18 @@ def test_few_ragged_and_only_negative_scores(spark):
     assert searched(spark, [], rows) == searched(spark, rows, []) == []
 
 
-def test_the_threshold_passes_all_that_reach_the_cutoff_and_few_others():
-    vectors = np.random.default_rng(1).integers(-300, 300, (5000, 64))
-    ((_, lists),) = _partial_lists(vectors[:20], vectors[20:], 2)
-    scores = vectors[:20] @ vectors[20:].T
-    cutoffs = np.sort(scores)[:, -10]
-    passed = lists.reaching(cutoffs)
-    assert passed[scores >= cutoffs[:, None]].all() and passed.mean() < 0.08
+def test_the_later_phases_compute_few_scores_and_lose_no_result(spark, monkeypatch):
+    computed, score = spark.sparkContext.accumulator(0), top_k._score
+    monkeypatch.setattr(top_k, "_score", lambda *given: computed.add(int(given[1].sum())) or score(*given))
+    rows = list(enumerate(np.random.default_rng(1).integers(-300, 300, (10_000, 32)).tolist()))
+    assert searched(spark, rows[:20], rows) == brute_force(rows[:20], rows, 10)
+    assert 0 < computed.value < 0.04 * 2 * 20 * len(rows)
+
+
+def test_a_query_that_ties_with_every_vector_still_gets_the_least_ids(spark):
+    rows = [(number, [number, -number, 0]) for number in range(3000)]
+    queries = [(-1, [1, 1]), rows[0], (-2, [0, 0, 0, 0, 9])]
+    assert searched(spark, queries, rows, k=2) == sorted(brute_force(queries, rows, 2))
 
 
 def test_scores_that_could_overflow_are_an_error():
