@@ -1,8 +1,10 @@
+import math
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from barspark.llm.queries import shard_listing
@@ -16,6 +18,17 @@ def is_gapless(places):
     return sorted(places) == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
 
 
+def test_each_key_goes_to_the_shard_that_wins_a_plain_recomputation_of_the_lots(spark):
+    def lot(key, shard):
+        """Spark hashes its arguments in turn, each seeded with the hash so far and the first with 42."""
+        hashed = xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), xxhash.xxh64_intdigest(str(key).encode(), 42))
+        return -weights[shard] / math.log(hashed / 2**64)
+
+    weights = [1, 2.5, 0, 1, 4]
+    found = values(spark.range(-500, 500).withColumn("shard", shard_of(F.col("id"), weights)), "id", "shard")
+    assert found == [(key, max(range(5), key=lambda shard: lot(key, shard))) for key in range(-500, 500)]
+
+
 def test_shares_follow_the_weights_and_a_change_moves_only_what_it_must(spark):
     layouts = [[1, 2, 1], [1, 2, 1, 4], [1, 0, 1]]
     rows = spark.range(20_000).select(*(shard_of(F.col("id"), weights) for weights in layouts)).collect()
