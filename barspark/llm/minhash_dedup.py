@@ -98,7 +98,7 @@ class MinHashDedup:
         one text that singles out the original, to which they are closer than to each other.
         """
         postings = sets.selectExpr("set_id", "explode(buckets) AS bucket")
-        shared = checkpoint_narrow(postings.groupBy("bucket").count().where("count > 1"))
+        shared = checkpoint(postings.groupBy("bucket").count().where("count > 1"), free_shuffles=True)
         sharing = postings.join(shared.hint("merge"), "bucket").groupBy("set_id")
         sharing = checkpoint_narrow(sharing.agg(*named(buckets="collect_list(bucket)", centrality="sum(count)")))
         listed = sharing.selectExpr("set_id", "centrality", "explode(buckets) AS bucket")
