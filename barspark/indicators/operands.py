@@ -63,7 +63,11 @@ CATALOG_OPERANDS: dict[str, Operand] = {
 }
 
 # An operand becomes a column beside these, so it cannot take their names.
-_OTHER_COLUMNS = [*BAR_COLUMNS, "open_interest", "delta", "source", "row_id", "month", "day", "month_end_state"]
+_OTHER_COLUMNS = [
+    *BAR_COLUMNS,
+    *"open_interest delta source ingested_at row_id month_end_state timeframe_dir symbol_dir month day write".split(),
+    *"state times bitmaps tier range_start range_end since since_month is_new affected month_no".split(),
+]
 
 # These families can also be named with any period from 2 to 9999, as in ema_21, which sets this parameter.
 PERIOD_PARAMETERS = {"ema": "span", "sma": "window", "rsi": "period", "atr": "period"}
