@@ -7,8 +7,8 @@ each weighted by its share of that mixture. Texts are read with A to Z lowered,
 updated while one is scored.
 
 All counts follow from those of the *grams*: a byte with its context, packed into an integer with the
-predicted byte lowest. Below the two latest bytes, the subtrees are independent and are weighed in
-parallel. Their size, like that of the trunk above them, is bounded by the alphabet and the depth.
+predicted byte lowest. The trees are weighed from the leaves up, in tiers of two depths. A tier's
+subtrees are independent, and none holds more than 65,536 grams, however common its context is.
 """
 
 import math
@@ -19,15 +19,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barspark.functions.columns import named
 from barspark.llm.batches import TextFunction
+from barspark.llm.blocks import one_per_task
 from barspark.llm.ragged import list_array, list_values, offsets_of, row_sums, string_bytes
 from barspark.llm.scoring import Events, Model, count_events
-from barspark.operators.lookup import lookup_side
-from barspark.session import shuffle_partitions
+from barspark.session import checkpoint
 
 DEPTH = 4
 
@@ -35,6 +35,7 @@ DEPTH = 4
 EDGE = 0xFF
 
 _GRAMS_AT_ONCE = 1 << 19
+_GRAMS_PER_SHARD = 1 << 16
 _BITS = range(8)
 
 
@@ -52,8 +53,12 @@ def context_tree_model(counts: DataFrame, depth: int = DEPTH) -> Model:
     """
 
     def look_up(asked: DataFrame) -> DataFrame:
-        grams = counts.join(asked.select("gram").distinct(), "gram", "full").fillna({"count": 0})
-        return asked.join(_code_lengths(grams, depth).hint("merge"), "gram")
+        asked = checkpoint(asked, free_shuffles=True)
+        uncounted = asked.selectExpr("gram", "0L AS count")
+        grams = counts.select("gram", "count").union(uncounted).groupBy("gram").agg(*named(count="sum(count)"))
+        bits = " ".join(f"- log2(chance[{bit}])" for bit in _BITS)
+        mixed, _ = _mix(grams, depth)
+        return asked.join(mixed.selectExpr("gram", f"{bits} AS bits").hint("merge"), "gram")
 
     def scorer(known: pa.Table) -> TextFunction:
         index, code_lengths = pd.Index(np.asarray(known["gram"])), np.asarray(known["bits"])
@@ -90,33 +95,51 @@ def _grams(texts: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray
         yield grams & (256 ** (depth + 1) - 1), np.clip(offsets - start, 0, len(grams))
 
 
-def _code_lengths(grams: DataFrame, depth: int) -> DataFrame:
-    """Return each ``gram`` with the ``bits`` that its last byte costs in its context."""
+def _mix(grams: DataFrame, depth: int) -> tuple[DataFrame, int]:
+    """Return each ``gram`` with its bits' ``chance`` by the depths up to ``depth``, and the number of grams.
 
-    def weigh_subtrees(rows: pa.Table) -> pa.Table:
-        mixture = _weigh(rows, range(depth, 1, -1), None)
-        columns = {"chance": _by_bit(mixture.chance), "evidence": _by_bit(mixture.evidence)}
+    Grams that stand for longer ones come with those ones' ``evidence``, and also get the ``rest`` left to them.
+    """
+    grams, top, is_inner = checkpoint(grams, free_shuffles=True), max(depth - 1, 0), "evidence" in grams.columns
+    size, mixed = grams.count(), ["chance", "rest"] if is_inner else ["chance"]
+    outputs = [*mixed, "evidence"]
+
+    def weigh_tier(rows: pa.Table) -> pa.Table:
+        below = list_values(rows["evidence"].combine_chunks())[0] if is_inner else None
+        mixture = _weigh(rows, range(depth, top - 1, -1), below)
+        columns = {name: _by_bit(getattr(mixture, name)) for name in outputs}
         return pa.table({"gram": rows["gram"], "count": rows["count"], **columns})
 
-    def weigh_trunk(rows: pa.Table) -> pa.Table:
-        mixture = _weigh(rows, range(1, -1, -1), list_values(rows["evidence"].combine_chunks())[0])
-        return pa.table({"pair": rows["gram"], "trunk": _by_bit(mixture.chance), "rest": _by_bit(mixture.rest)})
-
-    shard = f"pmod(xxhash64(gram & {0xFFFF00}), {shuffle_partitions(grams.sparkSession)})"
-    subtrees = (
-        grams.withColumn("shard", F.expr(shard))
-        .groupBy("shard")
-        .applyInArrow(weigh_subtrees, "gram BIGINT, count BIGINT, chance ARRAY<DOUBLE>, evidence ARRAY<DOUBLE>")
-        .withColumn("pair", F.expr(f"gram & {0xFFFF}"))
-    )
-    trunk = (
-        subtrees.groupBy(F.col("pair").alias("gram"))
-        .agg(*named(count="sum(count)", evidence=f"array({', '.join(f'sum(evidence[{bit}])' for bit in _BITS)})"))
-        .groupBy(F.lit("trunk"))
-        .applyInArrow(weigh_trunk, "pair BIGINT, trunk ARRAY<DOUBLE>, rest ARRAY<DOUBLE>")
+    schema = ", ".join(["gram BIGINT", "count BIGINT", *(f"{name} ARRAY<DOUBLE>" for name in outputs)])
+    tier = _subtree_shards(grams, size, top).applyInArrow(weigh_tier, schema)
+    if top == 0:
+        return tier.select("gram", *mixed), size
+
+    tier = checkpoint(tier, free_shuffles=True).withColumn("suffix", F.expr(f"gram & {256**top - 1}"))
+    totals = named(count="sum(count)", evidence=_each_bit("sum(evidence[{bit}])"))
+    above, suffixes = _mix(tier.groupBy(F.col("suffix").alias("gram")).agg(*totals), top - 1)
+    above = above.selectExpr("gram AS suffix", "chance AS chance_above", "rest AS rest_above")
+    combined = named(
+        chance=_each_bit("chance_above[{bit}] + rest_above[{bit}] * chance[{bit}]"),
+        rest=_each_bit("rest_above[{bit}] * rest[{bit}]"),
     )
-    bits = " ".join(f"- log2(trunk[{bit}] + rest[{bit}] * chance[{bit}])" for bit in _BITS)
-    return subtrees.join(lookup_side(trunk, at_most=256 * 256), "pair").selectExpr("gram", f"{bits} AS bits")
+    return tier.join(_suffix_side(above, suffixes), "suffix").select("gram", *combined[: len(mixed)]), size
+
+
+def _subtree_shards(grams: DataFrame, size: int, top: int) -> GroupedData:
+    """Deal ``size`` grams into shards of bounded size, keeping those with the same ``top`` latest bytes together."""
+    shards = max(1, math.ceil(size / _GRAMS_PER_SHARD))
+    shard = f"int(pmod(xxhash64(gram & {256**top - 1 << 8}), {shards})) AS shard"
+    return one_per_task(grams.selectExpr("*", shard), "shard", shards)
+
+
+def _suffix_side(above: DataFrame, size: int) -> DataFrame:
+    """Broadcast no more than one shard's worth. A shuffle has no hot key, as a suffix ends at most 65,536 grams."""
+    return above.hint("broadcast" if size <= _GRAMS_PER_SHARD else "merge")
+
+
+def _each_bit(template: str) -> str:
+    return f"array({', '.join(template.format(bit=bit) for bit in _BITS)})"
 
 
 class _Mixture(NamedTuple):

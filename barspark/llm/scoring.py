@@ -68,8 +68,8 @@ def score_texts(
 ) -> DataFrame:
     """Return the ``keep`` columns and the outputs of all ``models``, which must differ in kind.
 
-    The texts are shuffled once, into blocks, and each block fetches the model rows for just its own
-    events. See the package for odd input.
+    The texts are shuffled into blocks, and each block fetches the model rows for just its own events.
+    A model that stores the blocks' questions first shuffles them once more. See the package for odd input.
     """
     outputs = {name: kind for model in models for name, kind in model.outputs.items()}
     rows = carried_texts(docs, keep, outputs)

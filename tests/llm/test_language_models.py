@@ -38,8 +38,9 @@ def weighted(seen, level=0):
     return (estimate + math.prod(weighted(child, level + 1) for child in children.values())) / 2
 
 
-@pytest.mark.parametrize("depth", [2, 4])
-def test_the_context_tree_predicts_as_its_definition_says(spark, depth):
+@pytest.mark.parametrize(("depth", "shard_grams"), [(2, 1 << 16), (4, 1 << 16), (3, 5), (6, 5)])
+def test_the_context_tree_predicts_as_its_definition_says(spark, monkeypatch, depth, shard_grams):
+    monkeypatch.setattr(context_tree, "_GRAMS_PER_SHARD", shard_grams)
     training, texts = ["abab Abé", "abab Abé", "bba", "", None], ["abab", "ba z€", "", None, "abab Abé"]
     seen = defaultdict(list)
     for text in training:
@@ -56,6 +57,30 @@ def test_the_context_tree_predicts_as_its_definition_says(spark, depth):
     assert by_id(score_texts(documents(spark, texts), [model]), "score") == pytest.approx(expected, rel=1e-10)
 
 
+def test_a_very_common_pair_of_context_bytes_is_split(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "_GRAMS_PER_SHARD", 1000)
+    largest, group = [], context_tree.one_per_task
+
+    def measured(rows, number, count):
+        largest.append(rows.groupBy(number).count().selectExpr("max(count)").first()[0])
+        return group(rows, number, count)
+
+    monkeypatch.setattr(context_tree, "one_per_task", measured)
+    after_one_pair = spark.range(10_000).selectExpr(f"id * {256**3} + {int.from_bytes(b'e t')} AS gram", "1L AS count")
+    mixed, size = context_tree._mix(after_one_pair, 4)
+    assert mixed.where("array_min(chance) > 0.99").count() == size == 10_000
+    assert len(largest) == 3 and max(largest) < 2000
+
+
+def test_each_block_lists_its_grams_once(spark):
+    listed = spark.sparkContext.accumulator(0)
+    docs = documents(spark, [f"text {number}" for number in range(20)])
+    model = context_tree_model(count_grams(docs))
+    in_texts = model.events.in_texts
+    counting = model.events._replace(in_texts=lambda texts: listed.add(len(texts)) or in_texts(texts))
+    assert len(by_id(score_texts(docs, [model._replace(events=counting)]), "score")) == listed.value == 20
+
+
 def test_a_long_text_has_the_same_grams_in_pieces(monkeypatch):
     texts = pa.array(["abcdefgh", "", "é", "xyz" * 9])
     ((whole, offsets),) = context_tree._grams(texts, 4)
