@@ -26,6 +26,24 @@ def rolling_mean(values: np.ndarray, length: int, state: dict, name: str) -> np.
     return (origin + _merged(np.add, blocks[:-1] - origin, blocks[1:] - origin) / length).ravel()[new]
 
 
+def rolling_linear_mean(values: np.ndarray, length: int, state: dict, name: str) -> np.ndarray:
+    """Return the mean with weights that fall from ``length`` for the latest value to 1 for the oldest."""
+    blocks, new = _blocks(values, length, state, name)
+    origin, place = blocks[1:, :1], np.arange(length)
+    earlier, own = blocks[:-1] - origin, blocks[1:] - origin
+    weighted = _merged(np.add, earlier * place, own * (place + length)) - place * _merged(np.add, earlier, own)
+    return (origin + weighted / (length * (length + 1) / 2)).ravel()[new]
+
+
+def rolling_peak_age(values: np.ndarray, length: int, state: dict, name: str) -> np.ndarray:
+    """Return how many bars ago each window's greatest value last occurred."""
+    blocks, new = _blocks(values, length, state, name)
+    # Complex numbers compare by their real part first, so the position comes along and breaks ties.
+    marked = blocks + 1j * np.arange(blocks.size).reshape(blocks.shape)
+    peaks = _merged(np.maximum, marked[:-1], marked[1:])
+    return np.where(np.isnan(peaks), np.nan, marked[1:].imag - peaks.imag).ravel()[new]
+
+
 def rolling_deviation(values: np.ndarray, length: int, state: dict, name: str) -> np.ndarray:
     """Return the sample standard deviation.
 

@@ -7,13 +7,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barspark.functions.recurrences import trailing
-from barspark.functions.windows import rolling_deviation, rolling_extreme, rolling_mean, rolling_sum
+from barspark.functions.windows import (
+    rolling_deviation,
+    rolling_extreme,
+    rolling_linear_mean,
+    rolling_mean,
+    rolling_peak_age,
+    rolling_sum,
+)
 
 ticks = st.one_of(st.integers(-400_000, 400_000).map(lambda count: count / 20), st.sampled_from([80.1, np.nan]))
 
 AGGREGATES = {
     rolling_mean: np.mean,
     rolling_sum: np.sum,
+    rolling_linear_mean: lambda windows, axis: np.average(windows, axis, np.arange(windows.shape[axis]) + 1),
+    rolling_peak_age: lambda rows, axis: np.where(np.isnan(rows).any(axis), np.nan, rows[:, ::-1].argmax(axis)),
     rolling_deviation: lambda windows, axis: np.std(windows, axis, ddof=1),
     lambda *given: rolling_extreme(np.maximum, *given): np.max,
 }
