@@ -5,14 +5,27 @@ saved state, which the nightly run needs, and can be left out on the series whos
 """
 
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 
 from barspark.functions.compare import TOLERANCE
-from barspark.functions.recurrences import latest, memory, previous, ratio_memory, span_alpha, trailing, weighted_mean
-from barspark.functions.windows import rolling_extreme, rolling_mean, rolling_sum
+from barspark.functions.recurrences import (
+    latest,
+    memory,
+    previous,
+    ratio_memory,
+    recursive_mean,
+    span_alpha,
+    trailing,
+    weighted_mean,
+)
+from barspark.functions.windows import rolling_extreme, rolling_linear_mean, rolling_mean, rolling_peak_age, rolling_sum
+from barspark.indicators.candle_families import CANDLE_FAMILIES
+from barspark.indicators.composition import COMPOSED_FAMILIES, linear_average
 from barspark.indicators.graph import Family, Operand
-from barspark.indicators.momentum import stochastic_rsi_step
+from barspark.indicators.momentum import fisher_lookback, fisher_step, stochastic_rsi_step
+from barspark.indicators.session_families import SESSION_FAMILIES
 from barspark.indicators.standard import HIGH_LOW_CLOSE, bollinger_bands, macd_lines, relative_strength, true_range
 from barspark.indicators.trailing_levels import half_trend_step, parabolic_sar_step, qqe_step, supertrend_step
 from barspark.indicators.trend import adx_lookback, adx_step
@@ -79,6 +92,32 @@ def _roc(bars: Columns, state: dict, period: int) -> np.ndarray:
     return 100 * (_ratio(bars["close"], trailing(bars["close"], period + 1, state, "closes")[:, 0]) - 1)
 
 
+def _aroon(bars: Columns, state: dict, period: int) -> Columns:
+    edges = {"highs": bars["high"], "lows": -bars["low"]}
+    ages = (rolling_peak_age(edge, period + 1, state, name) for name, edge in edges.items())
+    up, down = (100 * (period - age) / period for age in ages)
+    return {"up": up, "down": down, "oscillator": up - down}
+
+
+def _hull_inputs(period: int) -> dict[str, Operand]:
+    close = Operand("close", {})
+    return {"half": linear_average(close, period // 2), "whole": linear_average(close, period)}
+
+
+def _trend_intensity(bars: Columns, state: dict, period: int) -> np.ndarray:
+    deviation = bars["close"] - bars["sma"]
+    upward = rolling_sum(np.maximum(deviation, 0), period, state, "upward")
+    total = rolling_sum(abs(deviation), period, state, "total")
+    return 100 * upward / np.where(total >= TOLERANCE, total, np.nan)
+
+
+def _fisher(bars: Columns, state: dict, period: int) -> Columns:
+    middle = bars["mid_price"]
+    bottom = rolling_extreme(np.minimum, middle, period, state, "bottom")
+    width = rolling_extreme(np.maximum, middle, period, state, "top") - bottom
+    return fisher_step({"place": np.where(width < TOLERANCE, 0, _ratio(middle - bottom, width) - 0.5)}, state)
+
+
 def _money_flow(bars: Columns, state: dict, period: int) -> np.ndarray:
     price = bars["typical_price"]
     change = price - previous(price, state, "price")
@@ -119,6 +158,7 @@ BUILT_IN_FAMILIES = {
     "typical_price": Family(
         lambda bars, _: (bars["high"] + bars["low"] + bars["close"]) / 3, lambda: 0, columns=HIGH_LOW_CLOSE
     ),
+    "mid_price": Family(lambda bars, _: (bars["high"] + bars["low"]) / 2, lambda: 0, columns=["high", "low"]),
     "true_range": Family(true_range, lambda: 1, columns=HIGH_LOW_CLOSE),
     "ema": Family(
         lambda bars, state, span: weighted_mean(bars["close"], span_alpha(span), state, "mean"),
@@ -130,6 +170,17 @@ BUILT_IN_FAMILIES = {
         lambda window: window - 1,
         columns=["close"],
     ),
+    "smma": Family(
+        lambda bars, state, period: recursive_mean(bars["close"], 1 / period, state, "mean"),
+        lambda period: memory(1 / period),
+        columns=["close"],
+    ),
+    "hma": Family(
+        lambda bars, state, period: rolling_linear_mean(2 * bars["half"] - bars["whole"], isqrt(period), state, "lead"),
+        lambda period: isqrt(period) - 1,
+        columns=[],
+        inputs=_hull_inputs,
+    ),
     "rsi": Family(
         lambda bars, state, period: relative_strength(bars["close"], period, state),
         lambda period: ratio_memory(1 / period),
@@ -196,6 +247,14 @@ BUILT_IN_FAMILIES = {
     ),
     "cci": Family(_cci, lambda period: period - 1, columns=[], inputs=lambda period: _TYPICAL_PRICE),
     "roc": Family(_roc, lambda period: period, columns=["close"]),
+    "aroon": Family(_aroon, lambda period: period, "line", ["high", "low"]),
+    "trend_intensity": Family(
+        _trend_intensity,
+        lambda period: period - 1,
+        columns=["close"],
+        inputs=lambda period: {"sma": Operand("sma", {"window": period})},
+    ),
+    "fisher": Family(_fisher, fisher_lookback, "line", [], lambda period: {"mid_price": Operand("mid_price", {})}),
     "money_flow": Family(_money_flow, lambda period: period, columns=["volume"], inputs=lambda period: _TYPICAL_PRICE),
     # Series are only cut between days, so any look-back at all covers the whole day.
     "vwap": Family(_vwap, lambda: 1, columns=["ts", "volume"], inputs=lambda: _TYPICAL_PRICE),
@@ -206,4 +265,7 @@ BUILT_IN_FAMILIES = {
         columns=["high", "low"],
         inputs=lambda side: {"completed": Operand("engulfing", {"side": side})},
     ),
+    **CANDLE_FAMILIES,
+    **SESSION_FAMILIES,
+    **COMPOSED_FAMILIES,
 }

@@ -78,8 +78,10 @@ class OperandGraph:
         if node not in self._nodes:
             sources = family.inputs(**settings) if family.inputs else {}
             inputs = {name: self._add(source, families, [*dependents, node]) for name, source in sources.items()}
+            if (own := family.lookback(**settings)) < 0:
+                raise ValueError(f"{node} has an empty window or would look ahead")
             inherited = max((self._nodes[line.node].lookback for line in inputs.values()), default=0)
-            self._nodes[node] = _Node(partial(family.step, **settings), inputs, family.lookback(**settings) + inherited)
+            self._nodes[node] = _Node(partial(family.step, **settings), inputs, own + inherited)
             self.columns.update(family.columns)
         return _Line(node, selected)
 

@@ -75,27 +75,33 @@ def momentum_oscillators(bars: DataFrame, roc_period: int = 12) -> DataFrame:
     return line.select(roc, "coppock_curve", "awesome_oscillator")
 
 
-def fisher_transform(bars: DataFrame, period: int = 10) -> DataFrame:
-    """The mid price's place in its range, stretched so that extremes stand out, and its previous value."""
+def fisher_step(columns: Columns, state: dict) -> Columns:
+    """Compute ``fisher_transform`` for the next bars, which come with their ``place`` in the range, -0.5 to 0.5."""
 
     def advance(level: float, place: float) -> float:
         return max(-0.999, min(0.999, 0.66 * place + 0.67 * level))
 
-    def step(columns: Columns, state: dict) -> Columns:
-        started = ~np.isnan(columns["place"])
-        fisher = np.full(len(started), np.nan)
-        if started.any():
-            level, last = state.get("fisher", (0.0, 0.0))
-            levels = np.fromiter(accumulate(columns["place"][started].tolist(), advance, initial=level), float)
-            fisher[started] = decayed_sum(np.arctanh(levels[1:]), 0.5, last)
-            state["fisher"] = [levels[-1], fisher[-1]]
-        return {"fisher": fisher, "fisher_signal": previous(fisher, state, "signal")}
-
-    line = Timeline.of(bars, lookback=period + memory(0.33) + memory(0.5)).add(middle=MID_PRICE)
+    started = ~np.isnan(columns["place"])
+    fisher = np.full(len(started), np.nan)
+    if started.any():
+        level, last = state.get("fisher", (0.0, 0.0))
+        levels = np.fromiter(accumulate(columns["place"][started].tolist(), advance, initial=level), float)
+        fisher[started] = decayed_sum(np.arctanh(levels[1:]), 0.5, last)
+        state["fisher"] = [levels[-1], fisher[-1]]
+    return {"fisher": fisher, "fisher_signal": previous(fisher, state, "signal")}
+
+
+def fisher_lookback(period: int) -> int:
+    return period + memory(0.33) + memory(0.5)
+
+
+def fisher_transform(bars: DataFrame, period: int = 10) -> DataFrame:
+    """The mid price's place in its range, stretched so that extremes stand out, and its previous value."""
+    line = Timeline.of(bars, lookback=fisher_lookback(period)).add(middle=MID_PRICE)
     line = line.add(top=line.rolling("max", "middle", period), bottom=f"min(middle) {line.last_rows(period)}")
     line = line.add(
         place=f"""CASE WHEN {above("top", "bottom")} THEN (middle - bottom) / (top - bottom) - 0.5
                        WHEN top IS NOT NULL THEN 0 END"""
     )
-    kernel = Kernel(step, ["place"], doubles("fisher", "fisher_signal"))
+    kernel = Kernel(fisher_step, ["place"], doubles("fisher", "fisher_signal"))
     return line.apply(kernel).select(*kernel.outputs)

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from barspark.functions.columns import text_literal
+from barspark.indicators.catalog_operands import CATALOG_OPERANDS
 from barspark.indicators.families import BUILT_IN_FAMILIES
 from barspark.indicators.graph import Family, Operand, OperandGraph, as_json
 from barspark.operators.kernels import Columns, Kernel, doubles
@@ -32,36 +33,6 @@ OPERANDS: dict[str, Operand] = {
     "macd_signal": Operand("macd", {"fast": 12, "slow": 26, "signal": 9, "component": "signal"}),
 }
 
-
-def _lines(family: str, lines: str, prefix: str = "", **settings: object) -> dict[str, Operand]:
-    return {prefix + line: Operand(family, {**settings, "line": line}) for line in lines.split()}
-
-
-# Further indicators with their usual parameters, ready to be registered.
-CATALOG_OPERANDS: dict[str, Operand] = {
-    **_lines("supertrend", "supertrend", period=10, multiplier=3),
-    **_lines("supertrend", "direction", "supertrend_", period=10, multiplier=3),
-    **_lines("half_trend", "level direction", "half_trend_"),
-    **_lines("parabolic_sar", "sar", increment=0.02, maximum=0.2),
-    **_lines("qqe", "qqe qqe_signal", period=14, smooth=5, factor=4.236),
-    **_lines("adx", "adx di_plus di_minus", period=14),
-    **_lines("donchian", "upper mid lower", "donchian_", period=20),
-    **_lines("keltner", "upper mid lower", "keltner_", period=20, width=2),
-    **_lines("ichimoku", "tenkan kijun senkou_span_a senkou_span_b", short=9, medium=26, long=52),
-    **_lines("stochastic", "stoch_k stoch_d stoch_slow_d williams_r", period=14, smooth=3),
-    **_lines("stochastic_rsi", "stoch_rsi stoch_rsi_k stoch_rsi_d", period=14, smooth=3),
-    "macd_histogram": Operand("macd", {"fast": 12, "slow": 26, "signal": 9, "component": "histogram"}),
-    "typical_price": Operand("typical_price", {}),
-    "cci": Operand("cci", {"period": 20}),
-    "roc_12": Operand("roc", {"period": 12}),
-    "mfi": Operand("money_flow", {"period": 14}),
-    "vwap": Operand("vwap", {}),
-    "bullish_engulfing": Operand("engulfing", {"side": 1}),
-    "bearish_engulfing": Operand("engulfing", {"side": -1}),
-    "bullish_engulfing_low": Operand("engulfing_stop", {"side": 1}),
-    "bearish_engulfing_high": Operand("engulfing_stop", {"side": -1}),
-}
-
 # An operand becomes a column beside these, so it cannot take their names.
 _OTHER_COLUMNS = [
     *BAR_COLUMNS,

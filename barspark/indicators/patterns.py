@@ -151,7 +151,7 @@ def pattern_outcomes(bars: DataFrame) -> DataFrame:
 MOODS = [grade.format(mood) for mood in ("bullish", "bearish") for grade in ("very_{}", "{}_indecision", "{}")]
 
 
-def _heikin_ashi_step(bars: Columns, state: dict) -> Columns:
+def heikin_ashi_step(bars: Columns, state: dict) -> Columns:
     """Return each bar's candle as ``ha_*``, and the one before it as ``last_*``."""
     closes = sum(bars[price] for price in PRICES) / 4
     pulls = previous(closes, state, "pull")
@@ -186,7 +186,7 @@ def heikin_ashi(bars: DataFrame) -> DataFrame:
     """Averaged candles that damp noise, each classed by direction and conviction."""
     candle, last_candle = ([f"{prefix}_{price}" for price in PRICES] for prefix in ("ha", "last"))
     line = Timeline.of(bars, lookback=memory(0.5) + 2)
-    return line.apply(Kernel(_heikin_ashi_step, PRICES, doubles(*candle, *last_candle))).select(
+    return line.apply(Kernel(heikin_ashi_step, PRICES, doubles(*candle, *last_candle))).select(
         *candle,
         pattern=_heikin_ashi_pattern("ha"),
         previous_indecision=f"coalesce(endswith({_heikin_ashi_pattern('last')}, 'indecision'), false)",

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from barspark.backtest import jobs
@@ -14,26 +15,51 @@ from barspark.catalog.strategies import as_templates
 from barspark.catalog.template_trading import strategy_trades
 from barspark.cli import main
 from barspark.indicators import operands
+from barspark.indicators.composition import average, earlier, linear_average, plus, ratio, value_when
 from barspark.indicators.graph import Family, Operand, OperandGraph
 from barspark.indicators.operands import CATALOG_OPERANDS, FAMILIES, graph_of, resolve
+from barspark.indicators.patterns import MOODS, MULTI_BAR_PATTERNS, ONE_BAR_PATTERNS
 from barspark.operators.kernels import dump_state
 from barspark.operators.timeline import UNBOUNDED
+from barspark.plain_sql import plain_sql
 from barspark.plans import bar_store, indicator_store
-from barspark.plans.operand_store import register_operands, registered_operands
-from barspark.schemas import BAR_KEY
+from barspark.plans.operand_store import register_named_operands, register_operands, registered_operands
+from barspark.schemas import BAR_KEY, PRICES
 from barspark.settings import RUN_DATE
 from barspark.sources.inputs import read_bars
 from barspark.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, bars_closing_at, frame, records, request, rule, sql_result, values
+from tests.support import assert_same_rows, bars_closing_at, frame, records, request, rule, run_sql, sql_result, values
 
 # Plain SQL statements, and which of their columns is which operand.
 STATED_BY = {
     "supertrend": {"supertrend": "supertrend", "direction": "supertrend_direction"},
-    "half_trend": {"level": "half_trend_level", "direction": "half_trend_direction"},
+    "half_trend": {
+        **{line: f"half_trend_{line}" for line in ("level", "direction")},
+        **{f"channel_{line}": f"half_trend_{line}" for line in ("upper", "lower")},
+    },
     **dict.fromkeys(["parabolic_sar", "qqe", "adx", "price_channels", "ichimoku", "stochastic", "stochastic_rsi"]),
     **dict.fromkeys(["derived_indicators", "cci", "momentum_oscillators", "money_flow_index", "session_vwap"]),
+    **dict.fromkeys(["aroon", "weighted_averages", "smoothed_averages", "trend_intensity", "fisher_transform"]),
+    "candle_references": None,
 }
 
+# These indicators' own queries return sessions, breakouts or labels, and are here spread over the bars.
+PER_BAR_SQL = f"""
+    SELECT * EXCLUDE (previous_indecision), previous_indecision::DOUBLE AS previous_indecision,
+           {", ".join(f"coalesce(pattern = '{mood}', false)::DOUBLE AS ha_{mood}" for mood in MOODS)},
+           if(count(*) OVER earlier = 20, max(high) OVER earlier, NULL) AS range_high,
+           if(count(*) OVER earlier = 20, min(low) OVER earlier, NULL) AS range_low,
+           if(clock >= '09:30', max(high) FILTER (clock >= '09:15' AND clock < '09:30') OVER today, NULL) AS orb_high,
+           if(clock >= '09:30', min(low) FILTER (clock >= '09:15' AND clock < '09:30') OVER today, NULL) AS orb_low,
+           (range_high + range_low) / 2 AS range_mid, (orb_high + orb_low) / 2 AS orb_mid
+    FROM (SELECT *, ts::DATE AS session_date, ts::TIME AS clock FROM ohlc_bars)
+    JOIN ({plain_sql("heikin_ashi")}) USING (symbol, timeframe, series, ts)
+    LEFT JOIN ({plain_sql("pivot_levels")}) USING (symbol, timeframe, series, session_date)
+    WINDOW earlier AS (PARTITION BY symbol, timeframe, series ORDER BY ts ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING),
+           today AS (PARTITION BY symbol, timeframe, series, session_date)
+"""
+THREE_BARS_LONG = ("morning_star", "evening_star", "three_white_soldiers", "three_black_crows")
+
 
 def random_series(count):
     chance = np.random.default_rng(3)
@@ -51,25 +77,29 @@ def test_every_catalog_operand_has_the_values_of_its_indicator(request, session,
     session, folder = request.getfixturevalue(session), request.getfixturevalue(folder)
     computed = indicator_store.file_rows(bar_store.as_file_rows(read_bars(session, folder)), CATALOG_OPERANDS).toArrow()
     unchecked = set(CATALOG_OPERANDS)
-    for statement, names in STATED_BY.items():
-        stated = sql_result(folder, statement)
+    results = [(sql_result(folder, statement), names) for statement, names in STATED_BY.items()]
+    for stated, names in [*results, (run_sql(folder, PER_BAR_SQL), None)]:
         names = names or {name: name for name in stated.column_names if name in CATALOG_OPERANDS}
         expected = stated.select([*BAR_KEY, *names]).rename_columns(names)
         assert_same_rows(computed.select(expected.column_names), expected)
         unchecked -= set(names.values())
 
-    completed = {tuple(row.values()) for row in records(sql_result(folder, "multi_candle_patterns"))}
-    for pattern, price, furthest in (("bullish_engulfing", "low", min), ("bearish_engulfing", "high", max)):
-        levels, before = {}, None
-        for row in records(computed.sort_by([(name, "ascending") for name in BAR_KEY])):
-            key = tuple(row[name] for name in BAR_KEY)
-            assert row[pattern] == ((*key, pattern) in completed)
+    shown = (sql_result(folder, statement) for statement in ("single_candle_patterns", "multi_candle_patterns"))
+    completed = {tuple(row.values()) for stated in shown for row in records(stated)}
+    rows = records(computed.sort_by([(name, "ascending") for name in BAR_KEY]))
+    keys = [tuple(row[name] for name in BAR_KEY) for row in rows]
+    for pattern in (*ONE_BAR_PATTERNS, *MULTI_BAR_PATTERNS):
+        assert [row[pattern] for row in rows] == [(*key, pattern) in completed for key in keys], pattern
+        unchecked.remove(pattern)
+    for pattern in MULTI_BAR_PATTERNS:
+        price, furthest = ("low", min) if f"{pattern}_low" in CATALOG_OPERANDS else ("high", max)
+        levels, length = {}, 3 if pattern in THREE_BARS_LONG else 2
+        for end, (key, row) in enumerate(zip(keys, rows), 1):
             if row[pattern]:
-                levels[key[:-1]] = furthest(row[price], before[price])
+                levels[key[:-1]] = furthest(bar[price] for bar in rows[end - length : end])
             assert row[f"{pattern}_{price}"] == levels.get(key[:-1])
-            before = row
-        assert levels
-        unchecked -= {pattern, f"{pattern}_{price}"}
+        assert levels, pattern
+        unchecked.remove(f"{pattern}_{price}")
     assert not unchecked
 
 
@@ -84,6 +114,80 @@ def test_every_operand_goes_on_from_a_saved_state(cut):
         np.testing.assert_allclose(np.ma.getdata(rest[name]), np.ma.getdata(whole[name])[cut:], atol=1e-8, err_msg=name)
 
 
+@pytest.mark.parametrize("name", [name for name in CATALOG_OPERANDS if graph_of({name: resolve(name)}).lookback < 2000])
+def test_the_whole_days_that_cover_an_operands_lookback_are_enough(name):
+    graph, bars = graph_of({name: resolve(name)}), random_series(2200)
+    days = bars["ts"].astype("datetime64[D]")
+    cut = np.searchsorted(days, days[2100])
+    lead_in = np.searchsorted(days, days[cut - graph.lookback])
+    with np.errstate(all="ignore"):
+        whole = graph.compute(bars, {})[name]
+        led_in = graph.compute({column: series[lead_in:] for column, series in bars.items()}, {})[name]
+    np.testing.assert_allclose(led_in[cut - lead_in :], whole[cut:], atol=1e-8)
+
+
+def test_composed_operands_equal_the_same_steps_on_whole_columns():
+    plain = {"rsi": resolve("rsi_14"), "atr": resolve("atr_14"), "close": resolve("close"), "doji": resolve("doji")}
+    rsi, atr, close, doji = plain.values()
+    composed = {
+        "smoothed": average(earlier(rsi, 3), 5),
+        "weighted": linear_average(rsi, 7),
+        "stretch": ratio(plus(close, value_when(close, doji), times=-1), atr),
+        "per_doji": ratio(close, doji),
+    }
+    with np.errstate(all="ignore"):
+        found = graph_of(plain | composed).compute(random_series(99), {})
+    table = pd.DataFrame(found)
+    expected = {
+        "smoothed": table.rsi.shift(3).rolling(5).mean(),
+        "weighted": table.rsi.rolling(7).apply(lambda last: np.average(last, weights=range(1, 8))),
+        "stretch": (table.close - table.close.where(table.doji > 0).ffill()) / table.atr,
+        "per_doji": table.close.where(table.doji > 0),
+    }
+    for name, column in expected.items():
+        assert column.count() > 5
+        np.testing.assert_allclose(found[name], column, atol=1e-9, err_msg=name)
+
+
+def test_templates_register_what_they_name_and_composed_operands_outlast_the_process(spark, warehouse):
+    own = {"r1": average(earlier(resolve("r1")), 2)}
+    register_operands(warehouse, own)
+    sides = [("hma_20", "rsi_21"), ("close", "r1"), ("moon_phase", 1), ("rsi_21\n", "ema_20"), ("rsi_1", "doji")]
+    templates = as_templates(spark, {"own": [("filter", left, "equal", right) for left, right in sides]})
+    expected = own | {name: resolve(name) for name in ("hma_20", "rsi_21", "doji")}
+    assert register_named_operands(warehouse, templates) == expected
+    main(["register-templates", "--warehouse", warehouse.root], spark)
+    assert register_operands(Warehouse(spark, warehouse.root), own) == expected
+    for impossible in (earlier(resolve("close"), -1), average(resolve("close"), 0)):
+        with pytest.raises(ValueError, match="look ahead"):
+            register_operands(warehouse, {"impossible": impossible})
+
+
+def test_a_rule_can_name_every_catalog_operand_after_an_incremental_night(spark, warehouse):
+    series = random_series(400)
+    history = bars_closing_at(series["close"], datetime(2025, 5, 30), timedelta(minutes=15))
+    history = [{**bar, **{price: series[price][at] for price in PRICES}} for at, bar in enumerate(history)]
+    register_operands(warehouse, CATALOG_OPERANDS)
+    for known in (history[:250], history):
+        bar_store.store_months(warehouse, frame(spark, "ohlc_bars", known))
+        indicator_store.precompute_store(warehouse)
+
+    series.update(ts=np.array([bar["ts"] for bar in history], "datetime64[us]"), volume=np.full(400, 10))
+    with np.errstate(all="ignore"):
+        computed = graph_of(CATALOG_OPERANDS).compute(series, {})
+    sets, expected = {}, []
+    for name, column in computed.items():
+        level, at = np.nanmedian(column) if np.isfinite(column).any() else 0, 1
+        sets[name] = [("entry_long", name, "greater_than", level), ("exit_long", "close", "greater_than", 0)]
+        while at < len(history) - 1:
+            if column[at] - level >= 1e-6:
+                expected.append((name, history[at]["ts"]))
+                at += 1
+            at += 1
+    assert values(strategy_trades(warehouse, as_templates(spark, sets)), "strategy", "entry_time") == sorted(expected)
+    assert len(dict(expected)) > 90
+
+
 def test_shared_inputs_are_computed_once_and_unwanted_operands_never():
     calls = Counter()
 
