@@ -8,7 +8,7 @@ from barspark.catalog import entries, strategies, template_trading
 from barspark.functions.clock import trailing_days
 from barspark.plans.bar_store import as_file_rows
 from barspark.plans.indicator_store import precompute_store
-from barspark.plans.operand_store import register_operands
+from barspark.plans.operand_store import register_named_operands, register_operands
 from barspark.settings import DEFAULT_RANGE_DAYS, RUN_DATE
 from barspark.sources.inputs import read_bars, read_input, spot_bars
 from barspark.sources.warehouse import Warehouse
@@ -69,3 +69,13 @@ def registered_indicator_trades(spark: SparkSession, data_dir: str) -> DataFrame
     register_operands(warehouse, strategies.TEXTBOOK_OPERANDS)
     precompute_store(warehouse)
     return template_trading.strategy_trades(warehouse, strategies.as_templates(spark, strategies.TEXTBOOK_STRATEGIES))
+
+
+def price_action_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade pivots, opening ranges, candles, Aroon and the Hull average, precomputing just what the rules name."""
+    warehouse, templates = Warehouse.scratch(spark), strategies.as_templates(spark, strategies.PRICE_ACTION_STRATEGIES)
+    warehouse.bar_files.overwrite(as_file_rows(read_bars(spark, data_dir)))
+    register_operands(warehouse, strategies.PRICE_ACTION_OPERANDS)
+    register_named_operands(warehouse, templates)
+    precompute_store(warehouse)
+    return template_trading.strategy_trades(warehouse, templates)

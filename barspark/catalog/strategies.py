@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barspark.indicators.composition import earlier
 from barspark.indicators.operands import CATALOG_OPERANDS
 
 # Each template is a purpose, the left operand, an operator, and an operand or a number.
@@ -47,6 +48,42 @@ TEXTBOOK_OPERANDS = {
     if side in CATALOG_OPERANDS
 }
 
+PRICE_ACTION_STRATEGIES = {
+    "central_pivot_range": [
+        ("entry_long", "close", "crosses_above", "cpr_tc"),
+        ("entry_short", "close", "crosses_below", "cpr_bc"),
+        ("exit_long", "close", "greater_than", "r1"),
+    ],
+    "opening_range": [
+        ("entry_long", "close", "greater_than", "orb_high"),
+        ("entry_short", "close", "less_than", "orb_low"),
+        ("stop_loss", "close", "less_than", "orb_mid"),
+    ],
+    "heikin_ashi": [
+        ("entry_long", "ha_very_bullish", "equal", 1),
+        ("entry_short", "ha_very_bearish", "equal", 1),
+        ("exit_long", "ha_close", "less_than", "ha_open"),
+        ("filter", "previous_indecision", "equal", 1),
+    ],
+    "aroon": [
+        ("entry_long", "aroon_up", "crosses_above", "aroon_down"),
+        ("entry_short", "aroon_up", "crosses_below", "aroon_down"),
+        ("exit_long", "aroon_oscillator", "less_than", 0),
+    ],
+    "hull_slope": [
+        ("entry_long", "hma_20", "greater_than", "previous_hma_20"),
+        ("entry_short", "hma_20", "less_than", "previous_hma_20"),
+        ("exit_long", "close", "less_than", "wma_20"),
+    ],
+    "morning_star": [
+        ("entry_long", "morning_star", "equal", 1),
+        ("stop_loss", "close", "less_than", "morning_star_low"),
+    ],
+}
+
+# What these name beyond the catalog.
+PRICE_ACTION_OPERANDS = {"previous_hma_20": earlier(CATALOG_OPERANDS["hma_20"])}
+
 
 def as_templates(spark: SparkSession, strategies: dict[str, list[tuple]]) -> DataFrame:
     """Give template sets written like ``TEXTBOOK_STRATEGIES`` the columns of the rule-template table."""
