@@ -33,9 +33,21 @@ class Automaton:
     accepts: np.ndarray
 
     def states_after(self, data: np.ndarray) -> np.ndarray:
-        """Return the state after each byte."""
+        """Return the state after each byte, in linear time however long a state lasts."""
         table = self.transitions.ravel()
-        return run_recurrence(lambda states, at: table.take(states << 8 | data[at]), len(data), np.int32(0))
+
+        def step(states: np.ndarray, at: slice | np.ndarray) -> np.ndarray:
+            return table.take(states << 8 | data[at])
+
+        def redo_alone(states: np.ndarray, start: int) -> None:
+            targets, known, state = table.data, states.data, int(states[start - 1])
+            for at, byte in enumerate(data[start:].data, start):
+                state = targets[state << 8 | byte]
+                if state == known[at]:
+                    break
+                known[at] = state
+
+        return run_recurrence(step, len(data), np.int32(0), redo_alone=redo_alone)
 
 
 class _Repeat(NamedTuple):

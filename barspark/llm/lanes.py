@@ -11,12 +11,16 @@ def run_recurrence(
     length: int,
     initial: np.ndarray,
     differ: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.not_equal,
+    redo_alone: Callable[[np.ndarray, int], None] | None = None,
 ) -> np.ndarray:
     """Return the states with ``states[at] == step(states[at - 1], at)``, beginning from ``initial``.
 
     The sequence is cut into lanes that advance side by side, each as if it were the beginning. Each
     lane is then redone from the true end of the one before, until it meets what is already there.
     The result does not depend on how quickly that happens; only the time taken does.
+
+    A state that lasts would cost a vector step per position. So ``redo_alone(states, at)``, if given,
+    takes over the lanes that outlast their own length, and redoes each from ``at`` on in the same way.
     """
     # An odd stride keeps the lanes from competing for the same cache lines.
     stride = math.isqrt(length) // 4 | 31
@@ -27,9 +31,13 @@ def run_recurrence(
         states[at] = current = step(current[: len(states[at])], at)
 
     at = np.arange(stride, length, stride)
-    while len(at):
+    for _ in range(stride if redo_alone else length):
+        if not len(at):
+            break
         redone = step(states[at - 1], at)
         changed = differ(redone, states[at])
         states[at] = redone
         at = at[changed & (at + 1 < length)] + 1
+    for position in at.tolist():
+        redo_alone(states, position)
     return states

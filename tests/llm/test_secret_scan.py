@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barspark.llm.automaton import compile_patterns
+from barspark.llm.lanes import run_recurrence
 from barspark.llm.queries import secret_report
 from barspark.llm.secret_scan import RULES, Rule, Scanner, find_secrets, redact_secrets
 from tests.llm.support import by_id, documents, sample_rows, table
@@ -80,6 +82,22 @@ def test_an_automaton_marks_exactly_the_starts_of_matches(text):
     assert marks.tolist() == [[bool(re.match(one, text[at:])) for one in patterns] for at in range(len(text))]
 
 
+@pytest.mark.parametrize("pattern", ["x[ab]*c", "x([ab][ab][ab])*c"])
+def test_states_that_last_are_exact_and_take_few_vector_steps(monkeypatch, pattern):
+    steps = []
+
+    def counting(step, *given, **options):
+        return run_recurrence(lambda *one: steps.append(1) or step(*one), *given, **options)
+
+    monkeypatch.setattr("barspark.llm.automaton.run_recurrence", counting)
+    automaton = compile_patterns([pattern], find_starts=True)
+    text = "".join(f"x{'ab' * length}c " for length in (30_000, 3, 50, 20_001, 700))
+    data, table = np.frombuffer(text.encode(), np.uint8)[::-1], automaton.transitions.tolist()
+    _, *expected = accumulate(data.tolist(), lambda state, byte: table[state][byte], initial=0)
+    assert automaton.states_after(data).tolist() == expected
+    assert len(steps) < len(text) / 100
+
+
 def test_equivalent_patterns_give_the_same_minimal_automaton():
     one, other = compile_patterns(["(a|b)*abb"]), compile_patterns(["(a*b*)*(ab|aab)b"])
     assert len(one.transitions) == len(other.transitions) == 5
