@@ -1,5 +1,6 @@
 """What every document operator and pipeline stage does with nulls, repeats, long texts, clashes and no rows."""
 
+import math
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -82,6 +83,18 @@ def test_odd_rows_get_their_results(results, name):
     assert len({column.lower() for column in found.column_names}) == found.num_columns
 
 
+def test_the_very_long_text_is_read_to_its_end(results):
+    def of_long_text(name):
+        found = results[name, "odd"].result()
+        return found.take([found["doc_id"].to_pylist().index(2)]).to_pylist()[0]
+
+    text = ROWS[2][1]
+    words, scored = text.lower().split(), of_long_text("scores")
+    assert scored["n_tokens"] == scored["n_known"] == len(words) + 1
+    assert scored["score"] == pytest.approx(-scored["bits_per_byte"] * (len(text.encode()) + 1) * math.log10(2), 1e-9)
+    assert of_long_text("groups")["n_shingles"] == len(set(zip(*(words[start:] for start in range(5)))))
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_an_empty_table_gives_the_usual_columns(results, name):
     found = results[name, "empty"].result()
