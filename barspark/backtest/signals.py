@@ -9,7 +9,7 @@ rules. So the rules go to the bars, not the bars to the rules:
 3. Only those rows are joined to the runs, which pick their own rules' bitmaps and combine them.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 import numpy as np
@@ -26,6 +26,7 @@ from barspark.backtest.rules import (
 )
 from barspark.functions.bitmaps import all_of, bit_at, picked, side_by_side
 from barspark.functions.columns import named
+from barspark.indicators.graph import Operand
 from barspark.indicators.operands import graph_of, resolve
 from barspark.operators.kernels import STATE, Columns, Kernel, day_ends, doubles, packed_by_day
 from barspark.operators.lookup import broadcast_if_few, lookup_side
@@ -42,13 +43,19 @@ _BOUND_ENTRY_RULES = f"{bind_all(or_default('entry_rules'))} AS entry_rules"
 
 
 def run_days(
-    bars: DataFrame, runs: DataFrame, ids: Sequence[str], rules: Sequence[str] = (), also: Sequence[str] = ("close",)
+    bars: DataFrame,
+    runs: DataFrame,
+    ids: Sequence[str],
+    rules: Sequence[str] = (),
+    also: Sequence[str] = ("close",),
+    defined: Mapping[str, Operand] | None = None,
 ) -> Timeline:
     """Return each run's columns with each day of its range: the bars' ``times``, and the operands ``also`` wanted.
 
     ``rules`` names the columns that list bound rules. In the result each rule has become its bitmap.
     An operand that the bars have as a column is read, as in the indicator files. Any other is computed
-    from the beginning of the series, not of the range, so that all runs see the same values.
+    from the beginning of the series, not of the range, so that all runs see the same values. Names
+    that are ``defined`` here need not be registered.
     """
     runs, listed = checkpoint(runs), f"concat({', '.join(rules) or 'CAST(NULL AS ARRAY<STRING>)'})"
     each_rule = f"explode_outer({listed}) AS _rule"
@@ -58,7 +65,7 @@ def run_days(
         operands=f"concat(collect_set({left}), collect_set({right}))",
         crossings="any(contains(_rule, ' crosses_')) IS TRUE",
     )
-    kernel, lookback = _rule_kernel(bars, extent.operands, also)
+    kernel, lookback = _rule_kernel(bars, extent.operands, also, defined=defined)
     lookback += extent.crossings
 
     dealt = _dealt_to_books(in_few_tasks(runs, extent.ranges), ids, listed, extent.ranges)
@@ -130,11 +137,15 @@ def _dealt_to_books(runs: DataFrame, ids: Sequence[str], listed: str, rules_in_a
 
 
 def _rule_kernel(
-    bars: DataFrame, operands: Collection[str], also: Sequence[str], book: Sequence[str] = ()
+    bars: DataFrame,
+    operands: Collection[str],
+    also: Sequence[str],
+    book: Sequence[str] = (),
+    defined: Mapping[str, Operand] | None = None,
 ) -> tuple[Kernel, float]:
     """Return a kernel for the ``rules`` in a series' state, or else the ``book``, and how far it looks back."""
-    stored = {*operands, *also} & set(bars.columns)
-    graph = graph_of({name: resolve(name) for name in sorted({*operands, *also} - stored)})
+    stored, defined = {*operands, *also} & set(bars.columns), defined or {}
+    graph = graph_of({name: defined.get(name) or resolve(name) for name in sorted({*operands, *also} - stored)})
 
     def step(given: Columns, state: dict) -> Columns:
         rules = state.get("rules", book)

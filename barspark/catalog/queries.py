@@ -4,12 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barspark.catalog import entries, strategies, template_trading
+from barspark.catalog import basket_trading, entries, strategies, template_trading
 from barspark.functions.clock import trailing_days
+from barspark.indicators.context_operands import ALERT_OPERANDS, OPEN_INTEREST_OPERANDS
 from barspark.plans.bar_store import as_file_rows
 from barspark.plans.indicator_store import precompute_store
 from barspark.plans.operand_store import register_named_operands, register_operands
 from barspark.settings import DEFAULT_RANGE_DAYS, RUN_DATE
+from barspark.signals.webhooks import with_alert_flags
 from barspark.sources.inputs import read_bars, read_input, spot_bars
 from barspark.sources.warehouse import Warehouse
 
@@ -22,6 +24,11 @@ def _templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.templates(read_input(spark, data_dir, "catalog_entries"))
 
 
+def _legs_and_bars(spark: SparkSession, data_dir: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    legs = read_input(spark, data_dir, "basket_legs")
+    return legs.where(legs.kind == kind), read_bars(spark, data_dir).where("timeframe = '5m'")
+
+
 def catalog_seed(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
     """Seed the catalog and rule-template tables, and return the indicators with their rule counts."""
     warehouse = Warehouse.scratch(spark)
@@ -79,3 +86,29 @@ def price_action_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     register_named_operands(warehouse, templates)
     precompute_store(warehouse)
     return template_trading.strategy_trades(warehouse, templates)
+
+
+def open_interest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade every future and option on its open interest: follow buildups on high volume, and ride unwindings."""
+    bars = read_bars(spark, data_dir).where("open_interest IS NOT NULL")
+    templates = strategies.as_templates(spark, strategies.OPEN_INTEREST_STRATEGIES)
+    return template_trading.trades_on(bars, templates, OPEN_INTEREST_OPERANDS).drop("pnl_pct")
+
+
+def confirmed_alert_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade webhook alerts that the trend, a break of the signal candle or the VWAP since the alert confirms."""
+    bars = with_alert_flags(spot_bars(read_bars(spark, data_dir)), read_input(spark, data_dir, "external_signals"))
+    templates = strategies.as_templates(spark, strategies.ALERT_STRATEGIES)
+    return template_trading.trades_on(bars, templates, ALERT_OPERANDS).drop("pnl_pct")
+
+
+def pair_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade every pair's price ratio from two standard deviations away back to its mean."""
+    templates = strategies.as_templates(spark, strategies.PAIR_STRATEGIES)
+    return basket_trading.pair_trades(*_legs_and_bars(spark, data_dir, "pair"), templates)
+
+
+def option_basket_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade every option basket as one instrument, on a rising premium and on the side of its net delta."""
+    templates = strategies.as_templates(spark, strategies.OPTION_BASKET_STRATEGIES)
+    return basket_trading.option_basket_trades(*_legs_and_bars(spark, data_dir, "options"), templates)

@@ -84,6 +84,61 @@ PRICE_ACTION_STRATEGIES = {
 # What these name beyond the catalog.
 PRICE_ACTION_OPERANDS = {"previous_hma_20": earlier(CATALOG_OPERANDS["hma_20"])}
 
+OPEN_INTEREST_STRATEGIES = {
+    "buildup": [
+        ("entry_long", "long_buildup", "equal", 1),
+        ("entry_short", "short_buildup", "equal", 1),
+        ("exit_long", "long_unwinding", "equal", 1),
+        ("exit_short", "short_covering", "equal", 1),
+        ("filter", "volume", "greater_than", "volume_sma"),
+    ],
+    "unwinding": [
+        ("entry_long", "short_covering", "equal", 1),
+        ("entry_short", "long_unwinding", "equal", 1),
+        ("exit_long", "oi_change", "greater_than", 0),
+        ("exit_short", "oi_change", "greater_than", 0),
+    ],
+}
+
+ALERT_STRATEGIES = {
+    "alert_with_trend": [
+        ("entry_long", "external_signal", "equal", 1),
+        ("exit_long", "external_signal_exit", "equal", 1),
+        ("filter", "close", "greater_than", "sma_20"),
+    ],
+    "signal_candle": [
+        ("entry_long", "close", "greater_than", "signal_candle_high"),
+        ("stop_loss", "close", "less_than", "signal_candle_low"),
+        ("filter", "bars_since_signal", "less_than", 12),
+    ],
+    "anchored_vwap": [
+        ("entry_long", "close", "crosses_above", "avwap"),
+        ("entry_short", "close", "crosses_below", "avwap"),
+        ("exit_long", "close", "less_than", "avwap"),
+        ("exit_short", "close", "greater_than", "avwap"),
+    ],
+}
+
+PAIR_STRATEGIES = {
+    "ratio_reversion": [
+        ("entry_long", "ratio_zscore", "less_than", -2),
+        ("entry_short", "ratio_zscore", "greater_than", 2),
+        ("exit_long", "ratio_zscore", "greater_than", 0),
+        ("exit_short", "ratio_zscore", "less_than", 0),
+    ],
+}
+
+OPTION_BASKET_STRATEGIES = {
+    "premium_expansion": [
+        ("entry_long", "combined_premium", "greater_than", "premium_ma"),
+        ("exit_long", "combined_premium", "less_than", "premium_ma"),
+    ],
+    "delta_bias": [
+        ("entry_long", "basket_delta", "greater_than", 0),
+        ("entry_short", "basket_delta", "less_than", 0),
+    ],
+}
+
 
 def as_templates(spark: SparkSession, strategies: dict[str, list[tuple]]) -> DataFrame:
     """Give template sets written like ``TEXTBOOK_STRATEGIES`` the columns of the rule-template table."""

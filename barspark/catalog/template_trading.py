@@ -1,12 +1,14 @@
 """Runs the catalog's rule templates over the stored bars."""
 
 import math
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import NumericType
 
 from barspark.backtest import results
 from barspark.backtest.engine import trade
@@ -17,10 +19,12 @@ from barspark.catalog.entries import TEMPLATE_KEY
 from barspark.functions.bitmaps import NEVER, all_of, any_of, both, count_set, last_time
 from barspark.functions.clock import within
 from barspark.functions.columns import named
+from barspark.indicators.graph import Operand
+from barspark.indicators.operands import OPERAND_NAME, require_usable
 from barspark.operators.lookup import lookup_side
 from barspark.operators.timeline import Timeline
 from barspark.plans.operand_store import precomputed_operands
-from barspark.schemas import RULES_TYPE, SERIES_KEY
+from barspark.schemas import BAR_KEY, RULES_TYPE, SERIES_KEY
 from barspark.session import checkpoint, numbered
 from barspark.sources.warehouse import Warehouse
 
@@ -140,11 +144,45 @@ def strategy_trades(
     may name any operand that is registered with the warehouse and has been precomputed since; nothing
     is computed again. ``ValueError`` refuses any other operand, and an unknown operator or purpose.
     """
-    is_sound = f"{_is_usable(precomputed_operands(warehouse))} AND purpose IN {tuple(_PURPOSES)}"
+    rule_sets = _checked_sets(templates, precomputed_operands(warehouse))
+    traded = _trade_sets(warehouse.indicator_files.read(), rule_sets, percent_limits(stop_pct, target_pct))
+    return _listed(*traded).drop("pnl_pct")
+
+
+def trades_on(
+    bars: DataFrame,
+    templates: DataFrame,
+    operands: Mapping[str, Operand] | None = None,
+    stop_pct: float = 1.0,
+    target_pct: float = 2.0,
+) -> DataFrame:
+    """Like ``strategy_trades``, and with each trade's ``pnl_pct``, on any series that have a ``close``.
+
+    Besides the registered operands, templates may name the numeric columns of ``bars`` and the given
+    ``operands``, which may read those columns. Just the named ones are computed, in the pass that
+    evaluates the rules. A rule does not hold where it reads a null. ``ValueError`` also refuses an
+    operand that has the name of a column, or reads one that the bars lack.
+    """
+    operands = operands or {}
+    numeric = [field.name for field in bars.schema if isinstance(field.dataType, NumericType)]
+    for name, operand in operands.items():
+        if name in bars.columns:
+            raise ValueError(f"{name!r} is both an operand and a column of the bars")
+        require_usable(name, operand, numeric)
+    readable = [name for name in numeric if re.fullmatch(OPERAND_NAME, name)]
+    rule_sets = _checked_sets(templates, [*readable, *operands])
+    series = bars.select(*BAR_KEY, *(bars[name].cast("double") for name in readable))
+    return _listed(*_trade_sets(series, rule_sets, percent_limits(stop_pct, target_pct), operands))
+
+
+def _checked_sets(templates: DataFrame, more_operands: Collection[str]) -> DataFrame:
+    is_sound = f"{_is_usable(more_operands)} AND purpose IN {tuple(_PURPOSES)}"
     if refused := templates.where(f"({is_sound}) IS NOT TRUE").first():
-        raise ValueError(f"a template needs a purpose, an operator and registered, precomputed operands: {refused}")
-    rule_sets = checkpoint(templates.groupBy("slug").agg(*named(**_RULE_LISTS)))
-    runs, traded = _trade_sets(warehouse.indicator_files.read(), rule_sets, percent_limits(stop_pct, target_pct))
+        raise ValueError(f"a template needs a purpose, an operator and registered, available operands: {refused}")
+    return checkpoint(templates.groupBy("slug").agg(*named(**_RULE_LISTS)))
+
+
+def _listed(runs: DataFrame, traded: Timeline) -> DataFrame:
     return (
         results.trades(traded, ["side", "exit_reason"])
         .join(runs.select("run_no", "slug", *SERIES_KEY), "run_no")
@@ -153,16 +191,18 @@ def strategy_trades(
             *SERIES_KEY,
             "trade_no",
             f"IF(side = {LONG}, 'long', 'short') AS side",
-            *(name for name in results.TRADE_COLUMNS if name != "pnl_pct"),
+            *results.TRADE_COLUMNS,
             "exit_reason",
         )
     )
 
 
-def _trade_sets(bars: DataFrame, rule_sets: DataFrame, defaults: Limits) -> tuple[DataFrame, Timeline]:
+def _trade_sets(
+    bars: DataFrame, rule_sets: DataFrame, defaults: Limits, operands: Mapping[str, Operand] | None = None
+) -> tuple[DataFrame, Timeline]:
     """Return a run for each set and series, and their ledger by ``run_no``."""
     runs = numbered(_with_each(_spans(bars), _pages(rule_sets)), "run_no")
-    days = run_days(bars, runs, ["run_no"], list(_RULE_LISTS)).add(
+    days = run_days(bars, runs, ["run_no"], list(_RULE_LISTS), defined=operands).add(
         allowed=all_of("filter_rules"),
         **{purpose: any_of(f"{purpose}_rules") for purpose in _PURPOSES if purpose != "filter"},
     )

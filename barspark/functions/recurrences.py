@@ -42,6 +42,22 @@ def decayed_sum(values: np.ndarray, decay: float, before: float) -> np.ndarray:
     return sums
 
 
+def restarted_sum(values: np.ndarray, restarts: np.ndarray, state: dict, name: str) -> np.ndarray:
+    """Return the sum of the values since the latest restart, doubling the summed reach in each pass.
+
+    Unlike the difference of two running totals, it keeps no trace of a spike or a NaN before the restart.
+    """
+    sums = np.concatenate([[state.get(name, np.nan)], values])
+    places = np.arange(len(sums))
+    ages = places - np.maximum.accumulate(places * np.append(True, restarts))
+    reach, oldest = 1, ages.max()
+    while reach <= oldest:
+        sums[reach:] += np.where(ages[reach:] >= reach, sums[:-reach], 0)
+        reach *= 2
+    state[name] = float(sums[-1])
+    return sums[1:]
+
+
 def weighted_mean(values: np.ndarray, alpha: float, state: dict, name: str) -> np.ndarray:
     """Return the mean of all values so far, weighted by ``(1 - alpha) ** age``."""
     means = np.full(len(values), np.nan)

@@ -5,17 +5,28 @@ like any other, and the dependency graph shares its parts. A missing input gives
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
 from barspark.functions.compare import TOLERANCE
-from barspark.functions.recurrences import latest, trailing
-from barspark.functions.windows import rolling_linear_mean, rolling_mean
+from barspark.functions.recurrences import latest, restarted_sum, trailing
+from barspark.functions.windows import rolling_deviation, rolling_extreme, rolling_linear_mean, rolling_mean
 from barspark.indicators.graph import Family, Operand
 from barspark.operators.kernels import Columns
 from barspark.operators.timeline import UNBOUNDED
 
 
+def column(name: str) -> Operand:
+    """A numeric column of the bars, such as their open interest or a flag that was joined to them."""
+    return Operand("column", {"name": name})
+
+
+def constant(value: float) -> Operand:
+    """The same number on every bar."""
+    return Operand("constant", {"value": value})
+
+
 def earlier(of: Operand, bars_back: int = 1) -> Operand:
     """The value that many bars ago."""
     return Operand("earlier", {"of": of._asdict(), "bars_back": bars_back})
@@ -31,6 +42,21 @@ def linear_average(of: Operand, window: int) -> Operand:
     return Operand("linear_average", {"of": of._asdict(), "window": window})
 
 
+def highest(of: Operand, window: int) -> Operand:
+    """The greatest of the last ``window`` values; of a flag, whether any of those bars had it."""
+    return Operand("highest", {"of": of._asdict(), "window": window})
+
+
+def lowest(of: Operand, window: int) -> Operand:
+    """The least of the last ``window`` values; of a flag, whether all those bars had it."""
+    return Operand("lowest", {"of": of._asdict(), "window": window})
+
+
+def deviation(of: Operand, window: int) -> Operand:
+    """The sample standard deviation of the last ``window`` values."""
+    return Operand("deviation", {"of": of._asdict(), "window": window})
+
+
 def plus(of: Operand, other: Operand, times: float = 1) -> Operand:
     """One value plus a multiple of another: a band around a line, or with -1 the gap between two."""
     return Operand("plus", {"of": of._asdict(), "other": other._asdict(), "times": times})
@@ -41,11 +67,52 @@ def ratio(of: Operand, to: Operand) -> Operand:
     return Operand("ratio", {"of": of._asdict(), "to": to._asdict()})
 
 
+def product(of: Operand, other: Operand) -> Operand:
+    """One value times another; of two flags, whether both are set."""
+    return Operand("product", {"of": of._asdict(), "other": other._asdict()})
+
+
+def exceeds(of: Operand, other: Operand) -> Operand:
+    """The flag that is 1 where a rule would find one value greater than another, and else 0."""
+    return Operand("exceeds", {"of": of._asdict(), "other": other._asdict()})
+
+
+def change(of: Operand, bars_back: int = 1) -> Operand:
+    """How much the value has risen since that many bars ago."""
+    return plus(of, earlier(of, bars_back), times=-1)
+
+
 def value_when(of: Operand, when: Operand) -> Operand:
     """The value at the latest bar that had one and where ``when`` was positive, such as a pattern's low."""
     return Operand("value_when", {"of": of._asdict(), "when": when._asdict()})
 
 
+def sum_since(of: Operand, when: Operand) -> Operand:
+    """The sum of the values from the latest bar on where ``when`` was positive; missing before the first."""
+    return Operand("sum_since", {"of": of._asdict(), "when": when._asdict()})
+
+
+def bars_since(when: Operand) -> Operand:
+    """How many bars ago ``when`` was last positive, which is 0 on such a bar itself."""
+    return plus(sum_since(constant(1), when), constant(1), times=-1)
+
+
+def vwap_since(when: Operand) -> Operand:
+    """The volume-weighted average price, anchored at the latest bar where ``when`` was positive."""
+    volume = column("volume")
+    traded = product(volume, exceeds(volume, constant(0)))
+    return ratio(sum_since(product(Operand("typical_price", {}), traded), when), sum_since(traded, when))
+
+
+def _extreme(pick: np.ufunc, state: dict, of: np.ndarray, window: int) -> np.ndarray:
+    return rolling_extreme(pick, of, window, state, "last")
+
+
+def _exceeds(_: dict, of: np.ndarray, other: np.ndarray) -> np.ndarray:
+    gaps = of - other
+    return np.where(np.isnan(gaps), np.nan, gaps >= TOLERANCE)
+
+
 def _composed(inner: str, step: Callable[..., np.ndarray], lookback: Callable[..., float]) -> Family:
     """Return the family whose ``inner`` parameters are operands. ``step`` gets the state, then their values."""
     names = inner.split()
@@ -65,6 +132,8 @@ def _composed(inner: str, step: Callable[..., np.ndarray], lookback: Callable[..
 
 
 COMPOSED_FAMILIES = {
+    "column": Family(lambda bars, _, name: bars[name].astype(float), lambda name: 0, columns=lambda name: [name]),
+    "constant": Family(lambda bars, _, value: np.full(len(bars["ts"]), float(value)), lambda value: 0, columns=["ts"]),
     "earlier": _composed(
         "of", lambda state, of, bars_back: trailing(of, bars_back + 1, state, "last")[:, 0], lambda bars_back: bars_back
     ),
@@ -74,8 +143,18 @@ COMPOSED_FAMILIES = {
     "linear_average": _composed(
         "of", lambda state, of, window: rolling_linear_mean(of, window, state, "last"), lambda window: window - 1
     ),
+    "highest": _composed("of", partial(_extreme, np.maximum), lambda window: window - 1),
+    "lowest": _composed("of", partial(_extreme, np.minimum), lambda window: window - 1),
+    "deviation": _composed(
+        "of", lambda state, of, window: rolling_deviation(of, window, state, "last"), lambda window: window - 1
+    ),
+    "product": _composed("of other", lambda _, of, other: of * other, lambda: 0),
+    "exceeds": _composed("of other", _exceeds, lambda: 0),
     "plus": _composed("of other", lambda _, of, other, times: of + times * other, lambda times: 0),
     "ratio": _composed("of to", lambda _, of, to: of / np.where(abs(to) < TOLERANCE, np.nan, to), lambda: 0),
+    "sum_since": _composed(
+        "of when", lambda state, of, when: restarted_sum(of, when > 0, state, "sum"), lambda: UNBOUNDED
+    ),
     "value_when": _composed(
         "of when", lambda state, of, when: latest(np.where(when > 0, of, np.nan), state, "value"), lambda: UNBOUNDED
     ),

@@ -22,12 +22,13 @@ class Family(NamedTuple):
     If the family has several lines, ``step`` returns them all by name and the parameter ``selector``
     picks one. ``bars`` holds the ``columns`` that it reads and, under their keys, the operands that
     ``inputs(**parameters)`` lists. It must not change them, and ``lookback`` need not count theirs.
+    Where the parameters choose the columns, ``columns`` is a function of them too.
     """
 
     step: Callable[..., np.ndarray | Columns]
     lookback: Callable[..., float]
     selector: str | None = None
-    columns: Sequence[str] = PRICES
+    columns: Sequence[str] | Callable[..., Sequence[str]] = PRICES
     inputs: Callable[..., Mapping[str, Operand]] | None = None
 
 
@@ -82,7 +83,7 @@ class OperandGraph:
                 raise ValueError(f"{node} has an empty window or would look ahead")
             inherited = max((self._nodes[line.node].lookback for line in inputs.values()), default=0)
             self._nodes[node] = _Node(partial(family.step, **settings), inputs, own + inherited)
-            self.columns.update(family.columns)
+            self.columns.update(family.columns(**settings) if callable(family.columns) else family.columns)
         return _Line(node, selected)
 
 

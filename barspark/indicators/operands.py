@@ -5,7 +5,7 @@ is registered, and the precompute stores it.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from barspark.indicators.families import BUILT_IN_FAMILIES
 from barspark.indicators.graph import Family, Operand, OperandGraph, as_json
 from barspark.operators.kernels import Columns, Kernel, doubles
 from barspark.operators.timeline import Timeline
-from barspark.schemas import BAR_COLUMNS, BAR_KEY, PRICES
+from barspark.schemas import BAR_COLUMNS, BAR_KEY, OHLCV, PRICES
 
 FAMILIES: dict[str, Family] = dict(BUILT_IN_FAMILIES)
 
@@ -33,6 +33,8 @@ OPERANDS: dict[str, Operand] = {
     "macd_signal": Operand("macd", {"fast": 12, "slow": 26, "signal": 9, "component": "signal"}),
 }
 
+OPERAND_NAME = "[a-z][a-z0-9_]*"
+
 # An operand becomes a column beside these, so it cannot take their names.
 _OTHER_COLUMNS = [
     *BAR_COLUMNS,
@@ -59,11 +61,15 @@ def register_operand(name: str, family: str | None = None, **defaults: object) -
     OPERANDS[name] = operand
 
 
-def require_usable(name: str, operand: Operand) -> None:
-    """Fail unless rules can spell the name, and the operand's family and parameters are known."""
-    if not re.fullmatch("[a-z][a-z0-9_]*", name) or name in _OTHER_COLUMNS:
+def require_usable(name: str, operand: Operand, columns: Collection[str] = OHLCV) -> None:
+    """Fail unless rules can spell the name, and the operand can be computed from the time and the ``columns``.
+
+    By default those are the columns of the monthly files, which are all that the precompute reads.
+    """
+    if not re.fullmatch(OPERAND_NAME, name) or name in _OTHER_COLUMNS:
         raise ValueError(f"{name!r} cannot be the name of an operand")
-    graph_of({name: operand})
+    if lacking := sorted(graph_of({name: operand}).columns - {"ts", *columns}):
+        raise ValueError(f"{name!r} reads columns that the bars lack: {', '.join(lacking)}")
 
 
 def resolve(name: str, overrides: Mapping[str, object] | None = None) -> Operand:

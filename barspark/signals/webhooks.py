@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 
 from barspark.functions.clock import bucket_start
+from barspark.functions.columns import named
 from barspark.operators.asof import with_neighbour_bars
+from barspark.operators.lookup import lookup_side
 from barspark.operators.timeline import Timeline, has_long_sequence
 
+ALERT_FLAGS = {"external_signal": "entry", "external_signal_exit": "exit"}
+
 
 def usable_signals(deliveries: DataFrame) -> DataFrame:
     """Keep the deliveries that name a symbol, a time and the kind ``entry`` or ``exit``; repeats stay."""
@@ -30,6 +34,20 @@ def place_signals(deliveries: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def with_alert_flags(bars: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add the ``ALERT_FLAGS``, 1 or 0, so that rules can combine webhook alerts with indicators.
+
+    An alert flags the first bar that starts after it fired: the candle before may have closed hours
+    earlier, and flagging that would look ahead. Of the alerts that wait for one bar the last counts, by
+    time and then id. ``bars`` holds one series per symbol.
+    """
+    placed = with_neighbour_bars(usable_signals(deliveries), bars, ["symbol"], "fired_at", ["close"])
+    by_bar = placed.where("bar_after IS NOT NULL").groupBy("symbol", *named(ts="bar_after.ts"))
+    alerts = lookup_side(by_bar.agg(*named(_alert="max(struct(fired_at, signal_id, kind)).kind")))
+    flags = (f"double(_alert <=> '{kind}') AS {name}" for name, kind in ALERT_FLAGS.items())
+    return bars.join(alerts, ["symbol", "ts"], "left").selectExpr("* EXCEPT (_alert)", *flags)
+
+
 def signal_trades(deliveries: DataFrame, bars: DataFrame) -> DataFrame:
     """Pair each provider's entries and exits on a symbol into closed long trades.
 
