@@ -88,6 +88,13 @@ def price_action_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return template_trading.strategy_trades(warehouse, templates)
 
 
+def higher_timeframe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade five-minute bars with the hourly trend and on breaks of the five-day range, all in one pass over them."""
+    bars = read_bars(spark, data_dir).where("timeframe = '5m'")
+    templates = strategies.as_templates(spark, strategies.HIGHER_TIMEFRAME_STRATEGIES)
+    return template_trading.trades_on(bars, templates, strategies.HIGHER_TIMEFRAME_OPERANDS).drop("pnl_pct")
+
+
 def open_interest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade every future and option on its open interest: follow buildups on high volume, and ride unwindings."""
     bars = read_bars(spark, data_dir).where("open_interest IS NOT NULL")

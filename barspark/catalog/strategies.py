@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barspark.indicators.composition import earlier
-from barspark.indicators.operands import CATALOG_OPERANDS
+from barspark.indicators.composition import earlier, highest, lowest
+from barspark.indicators.operands import CATALOG_OPERANDS, resolve
+from barspark.indicators.timeframes import DAY, HOUR, on_timeframe
 
 # Each template is a purpose, the left operand, an operator, and an operand or a number.
 TEXTBOOK_STRATEGIES = {
@@ -84,6 +85,26 @@ PRICE_ACTION_STRATEGIES = {
 # What these name beyond the catalog.
 PRICE_ACTION_OPERANDS = {"previous_hma_20": earlier(CATALOG_OPERANDS["hma_20"])}
 
+HIGHER_TIMEFRAME_STRATEGIES = {
+    "hourly_trend": [
+        ("entry_long", "close", "crosses_above", "ema_20"),
+        ("exit_long", "close", "less_than", "ema_20"),
+        ("filter", "hour_close", "greater_than", "hour_ema_20"),
+    ],
+    "daily_breakout": [
+        ("entry_long", "close", "crosses_above", "five_day_high"),
+        ("entry_short", "close", "crosses_below", "five_day_low"),
+        ("exit_long", "close", "less_than", "hour_ema_20"),
+        ("exit_short", "close", "greater_than", "hour_ema_20"),
+    ],
+}
+
+HIGHER_TIMEFRAME_OPERANDS = {
+    **{f"hour_{name}": on_timeframe(resolve(name), HOUR) for name in ("close", "ema_20")},
+    "five_day_high": on_timeframe(highest(resolve("high"), 5), DAY),
+    "five_day_low": on_timeframe(lowest(resolve("low"), 5), DAY),
+}
+
 OPEN_INTEREST_STRATEGIES = {
     "buildup": [
         ("entry_long", "long_buildup", "equal", 1),

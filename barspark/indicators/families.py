@@ -27,6 +27,7 @@ from barspark.indicators.graph import Family, Operand
 from barspark.indicators.momentum import fisher_lookback, fisher_step, stochastic_rsi_step
 from barspark.indicators.session_families import SESSION_FAMILIES
 from barspark.indicators.standard import HIGH_LOW_CLOSE, bollinger_bands, macd_lines, relative_strength, true_range
+from barspark.indicators.timeframes import TIMEFRAME_FAMILIES
 from barspark.indicators.trailing_levels import half_trend_step, parabolic_sar_step, qqe_step, supertrend_step
 from barspark.indicators.trend import adx_lookback, adx_step
 from barspark.operators.kernels import Columns, day_ends
@@ -268,4 +269,5 @@ BUILT_IN_FAMILIES = {
     **CANDLE_FAMILIES,
     **SESSION_FAMILIES,
     **COMPOSED_FAMILIES,
+    **TIMEFRAME_FAMILIES,
 }

@@ -23,6 +23,9 @@ class Family(NamedTuple):
     picks one. ``bars`` holds the ``columns`` that it reads and, under their keys, the operands that
     ``inputs(**parameters)`` lists. It must not change them, and ``lookback`` need not count theirs.
     Where the parameters choose the columns, ``columns`` is a function of them too.
+
+    A family that computes an operand on other bars than those given names that parameter as ``nested``.
+    ``step`` and ``lookback`` then get in its place a graph of its own, with the operand under that name.
     """
 
     step: Callable[..., np.ndarray | Columns]
@@ -30,6 +33,7 @@ class Family(NamedTuple):
     selector: str | None = None
     columns: Sequence[str] | Callable[..., Sequence[str]] = PRICES
     inputs: Callable[..., Mapping[str, Operand]] | None = None
+    nested: str | None = None
 
 
 class _Line(NamedTuple):
@@ -77,6 +81,9 @@ class OperandGraph:
         if node in dependents:
             raise ValueError(f"{node} depends on itself")
         if node not in self._nodes:
+            if nested := family.nested:
+                settings[nested] = OperandGraph({nested: Operand(**settings[nested])}, families)
+                self.columns.update(settings[nested].columns)
             sources = family.inputs(**settings) if family.inputs else {}
             inputs = {name: self._add(source, families, [*dependents, node]) for name, source in sources.items()}
             if (own := family.lookback(**settings)) < 0:
