@@ -78,7 +78,8 @@ def test_a_restarted_sum_keeps_no_trace_of_what_came_before():
 def test_every_operand_on_a_higher_timeframe_is_that_of_the_last_finished_candle(minutes):
     bars, operands = contract_series(1500), OPERANDS | CATALOG_OPERANDS | OPEN_INTEREST_OPERANDS
     table = pd.DataFrame(bars)
-    grouped = table.groupby(table.ts.dt.floor(f"{minutes}min"))
+    midnight = table.ts.dt.normalize()
+    grouped = table.groupby(midnight + (table.ts - midnight).dt.floor(f"{minutes}min"))
     candles = {name: column.to_numpy() for name, column in grouped.agg(CANDLE).reset_index().items()}
     expected = computed(operands, candles).shift().iloc[grouped.ngroup()]
     found = computed({name: on_timeframe(operand, minutes) for name, operand in operands.items()}, bars)
