@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from barspark.backtest import results
-from barspark.backtest.positions import LONG, SHORT, Limits, Strategy, follow_signal, ledger
+from barspark.backtest.positions import LONG, SHORT, Limits, Strategy, follow_signal, ledger, ledger_of_series
 from barspark.backtest.rules import bind_all, has_bad_rule, or_default, unknown_operands_of
-from barspark.backtest.signals import run_days, signal_days, signal_days_of_every_series
+from barspark.backtest.signals import run_days, signal_days, signal_kernel
 from barspark.functions.bitmaps import NEVER, all_of, any_of
 from barspark.operators.lookup import lookup_side
 from barspark.operators.timeline import Timeline
@@ -74,9 +74,11 @@ def summarize_every_series(
 ) -> DataFrame:
     """Return each series with its measures under one list of entry ``rules``, in SQL, from ``start`` up to ``end``."""
     strategy = strategy or follow_signal()
-    days = signal_days_of_every_series(bars, rules, start, end, strategy.limits.columns)
+    signals, lookback = signal_kernel(bars, rules, strategy.limits.columns)
+    begun, not_ended = f"ts >= TIMESTAMP_NTZ '{start}'", f"ts < TIMESTAMP_NTZ '{end}'"
+    series = Timeline.of(bars.where(not_ended if lookback else f"{begun} AND {not_ended}"))
     runs = bars.select(*SERIES_KEY).distinct().selectExpr("*", f"double({capital}) AS initial_capital")
-    return results.summary(runs, results.with_growth(ledger(days, strategy)))
+    return results.summary(runs, results.with_growth(ledger_of_series(series, signals, strategy, start)))
 
 
 def mark_to_market(

@@ -22,6 +22,7 @@ A *detailed* ledger also ends a stretch with each day, and lists the stretch's b
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
@@ -117,7 +118,31 @@ def ledger(
     Positions open and close at a bar's close. A run's first bar, a bar that closes a position and a
     bar without a positive close never open one.
     """
-    folded = days.fold(position_kernel(strategy, detailed, listing), keep)
+    return _with_reasons(days.fold(position_kernel(strategy, detailed, listing), keep), strategy)
+
+
+def ledger_of_series(series: Timeline, signals: Kernel, strategy: Strategy, start: date) -> Timeline:
+    """Like ``ledger`` where each series of bars is one run from ``start`` on, and ``signals`` gives its flags.
+
+    Signals and positions then share a pass, so that the bars are shuffled once and only the ledger leaves it.
+    """
+    positions = position_kernel(strategy)
+    types = {name: "datetime64[us]" if kind == "timestamp_ntz" else int for name, kind in positions.outputs.items()}
+    no_rows = {name: np.empty(0, kind) for name, kind in {**types, ROWS: int}.items()}
+
+    def step(bars: Columns, state: dict) -> Columns:
+        flagged = {**signals.step(bars, state), "times": bars["ts"]}
+        skipped = np.searchsorted(bars["ts"], np.datetime64(start, "us"))
+        if skipped == len(bars["ts"]):
+            return no_rows
+        stretches = positions.step({name: flagged[name][skipped:] for name in positions.inputs}, state)
+        return {**stretches, ROWS: stretches[ROWS] + skipped}
+
+    inputs = list(dict.fromkeys(["ts", *signals.inputs]))
+    return _with_reasons(series.fold(Kernel(step, inputs, positions.outputs)), strategy)
+
+
+def _with_reasons(folded: Timeline, strategy: Strategy) -> Timeline:
     return folded.add(exit_reason=f"get(array{tuple(strategy.reasons)}, exit_code - 1)")
 
 

@@ -10,7 +10,6 @@ rules. So the rules go to the bars, not the bars to the rules:
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,6 +25,7 @@ from barspark.backtest.rules import (
 )
 from barspark.functions.bitmaps import all_of, bit_at, picked, side_by_side
 from barspark.functions.columns import named
+from barspark.indicators.composition import column
 from barspark.indicators.graph import Operand
 from barspark.indicators.operands import graph_of, resolve
 from barspark.operators.kernels import STATE, Columns, Kernel, day_ends, doubles, packed_by_day
@@ -65,7 +65,7 @@ def run_days(
         operands=f"concat(collect_set({left}), collect_set({right}))",
         crossings="any(contains(_rule, ' crosses_')) IS TRUE",
     )
-    kernel, lookback = _rule_kernel(bars, extent.operands, also, defined=defined)
+    kernel, lookback = _rule_kernel(bars, extent.operands, also, defined or {})
     lookback += extent.crossings
 
     dealt = _dealt_to_books(in_few_tasks(runs, extent.ranges), ids, listed, extent.ranges)
@@ -97,19 +97,23 @@ def signal_days(
     return run_days(bars, bound, ids, ["entry_rules"], ["close", *also]).add(signal=all_of("entry_rules"))
 
 
-def signal_days_of_every_series(
-    bars: DataFrame, rules: str, start: date, end: date, also: Sequence[str] = ()
-) -> Timeline:
-    """Like ``signal_days`` where each series is a run with the same ``rules`` and days, so that nothing is joined."""
+def signal_kernel(bars: DataFrame, rules: str, also: Sequence[str] = ()) -> tuple[Kernel, float]:
+    """Return a kernel that flags as ``signal`` where all of one list of ``rules`` hold, and how far it looks back.
+
+    It also gives the close and the operands ``also`` wanted. Where all series follow one list, they need no books.
+    """
     faulty = f"{has_bad_rule(rules)} OR size({unknown_operands_of(rules)}) > 0"
-    book, is_faulty = bars.sparkSession.sql(f"SELECT {bind_all(or_default(rules))}, {faulty} FROM VALUES (0)").first()
+    bound, is_faulty = bars.sparkSession.sql(f"SELECT {bind_all(or_default(rules))}, {faulty} FROM VALUES (0)").first()
     if is_faulty:
         raise ValueError("every rule needs known operands and a proper operator")
-    kernel, lookback = _rule_kernel(bars, operands_in(book), ["close", *also], book)
-    begun, not_ended = f"ts >= TIMESTAMP_NTZ '{start}'", f"ts < TIMESTAMP_NTZ '{end}'"
-    series = Timeline.of(bars.where(not_ended if lookback else f"{begun} AND {not_ended}"), lookback=lookback)
-    bitmaps = f"transform(sequence(0, {len(book) - 1}), place -> {picked('bitmaps', 'place', 'size(times)', '0')})"
-    return series.separated().apply(kernel).trimmed().where(begun).add(signal=all_of(bitmaps))
+    names = sorted({*operands_in(bound), "close", *also})
+    graph = graph_of({name: column(name) if name in bars.columns else resolve(name) for name in names})
+
+    def step(given: Columns, state: dict) -> Columns:
+        values = {name: np.ma.getdata(series) for name, series in graph.compute(given, state).items()}
+        return {**values, "signal": np.all([holds(rule, values, state) for rule in bound], axis=0)}
+
+    return Kernel(step, sorted(graph.columns), {**doubles("close", *also), "signal": "int"}), graph.lookback
 
 
 def signal_report(bars: DataFrame, runs: DataFrame, ids: Sequence[str]) -> DataFrame:
@@ -137,20 +141,16 @@ def _dealt_to_books(runs: DataFrame, ids: Sequence[str], listed: str, rules_in_a
 
 
 def _rule_kernel(
-    bars: DataFrame,
-    operands: Collection[str],
-    also: Sequence[str],
-    book: Sequence[str] = (),
-    defined: Mapping[str, Operand] | None = None,
+    bars: DataFrame, operands: Collection[str], also: Sequence[str], defined: Mapping[str, Operand]
 ) -> tuple[Kernel, float]:
-    """Return a kernel for the ``rules`` in a series' state, or else the ``book``, and how far it looks back."""
-    stored, defined = {*operands, *also} & set(bars.columns), defined or {}
+    """Return a kernel for the ``rules`` in a series' state, and how far it looks back."""
+    stored = {*operands, *also} & set(bars.columns)
     graph = graph_of({name: defined.get(name) or resolve(name) for name in sorted({*operands, *also} - stored)})
 
     def step(given: Columns, state: dict) -> Columns:
-        rules = state.get("rules", book)
+        rules = state.get("rules", ())
         computed = graph.compute(given, state, wanted={*operands_in(rules), *also})
-        values = {name: np.ma.getdata(column) for name, column in {**given, **computed}.items()}
+        values = {name: np.ma.getdata(series) for name, series in {**given, **computed}.items()}
         day_edges = np.concatenate([[0], np.flatnonzero(day_ends(given["ts"])) + 1])
         bitmaps = side_by_side((holds(rule, values, state) for rule in rules), len(rules), day_edges)
         return {**{name: values[name] for name in also}, "bitmaps": bitmaps}

@@ -98,6 +98,7 @@ def test_one_strategy_on_every_series_joins_only_the_totals(spark, sample_dir):
     plan = plan_of(all_queries()["benchmark_strategy_backtest"](spark, sample_dir))
     assert len([operator for operator in operators(plan) if operator.endswith("Join")]) == 1
     assert "LessThan(ts,2025-07-05" in plan and "ts:timestamp_ntz,close:double>" in plan
+    assert operators(plan).count("MapInArrow") == 1
 
 
 @pytest.mark.parametrize("name", ["aroon", "adx", "registry_indicators"])
