@@ -161,6 +161,7 @@ def test_operands_that_the_bars_cannot_supply_are_refused_before_any_work(spark,
 
     bars = frame(spark, "ohlc_bars", [])
     templates = as_templates(spark, {"own": [("entry_long", "close", "greater_than", "avwap")]})
-    for operands, fault in (({}, "avwap"), (ALERT_OPERANDS, "lack: external_signal"), ({"low": resolve("high")}, "both")):
+    faults = {"avwap": {}, "lack: external_signal": ALERT_OPERANDS, "both": {"low": resolve("high")}}
+    for fault, operands in faults.items():
         with pytest.raises(ValueError, match=fault):
             trades_on(bars, templates, operands)
