@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -100,6 +101,20 @@ def plan_of(rows):
     return text.getvalue()
 
 
+def shuffled_columns(spark, job):
+    """Run a job, and return the column names of every shuffle behind what it stores or returns."""
+    frames, plans = type(spark.range(0)), []
+    checkpoint, write = frames.checkpoint, frames.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+        patch.setattr(frames, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+        if isinstance(result := job(), frames):
+            plans.append(plan_of(result))
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", "\n".join(plans), re.MULTILINE)
+    assert inputs
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def data_files(folder):
     return set(Path(folder).rglob("part-*"))
 
