@@ -1,23 +1,29 @@
 """Supplies the indicator series that requests name, over the bars of their own range only."""
 
+from collections.abc import Mapping, Sequence
 from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barspark.backtest.engine import summarize
-from barspark.backtest.rules import operands_of, or_default
+from barspark.backtest import results
+from barspark.backtest.engine import RUN, distinct_runs
+from barspark.backtest.positions import follow_signal, position_kernel
+from barspark.backtest.rules import bind_all, holds, operands_in, operands_of, or_default
+from barspark.functions.clock import date_of
 from barspark.functions.columns import named
-from barspark.indicators.operands import CUSTOM_PERIOD, PERIOD_PARAMETERS, resolve, values_of
-from barspark.indicators.standard import HIGH_LOW_CLOSE, STANDARD_KERNEL
-from barspark.operators.kernels import ROWS, Columns, Kernel, concatenate
+from barspark.indicators.graph import Operand
+from barspark.indicators.operands import CUSTOM_PERIOD, PERIOD_PARAMETERS, graph_of, resolve, values_of
+from barspark.indicators.standard import HIGH_LOW_CLOSE
+from barspark.operators.kernels import ROWS, STATE, Columns, Kernel, concatenate, doubles, packed_by_day
 from barspark.operators.range_join import Ranges, pack_days
 from barspark.operators.timeline import Timeline
-from barspark.schemas import INDICATOR_KEY, PRICES, RANGE, STANDARD_INDICATORS
+from barspark.schemas import INDICATOR_KEY, PRICES, RANGE, SERIES_KEY, STANDARD_INDICATORS
 from barspark.session import checkpoint
 
 _REQUEST = ["request_id"]
 _INSTRUMENT = ["symbol", "timeframe"]
+_STORED_FIELDS = {f"stored_{field}": f"stored.{field}" for field in ("slot", "ts", "value")}
 
 
 def _operands_step(bars: Columns, state: dict) -> Columns:
@@ -55,11 +61,16 @@ def _looked_up(series: Timeline, stored: DataFrame, requests: DataFrame) -> Data
     return pairs.selectExpr(*requests.columns, "ts", *PRICES, *in_range)
 
 
+def _with_coverage(stored: DataFrame, requests: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Add ``covered``, which is true if ``stored`` has a row in the request's range and otherwise null."""
+    requests = checkpoint(requests)
+    hits = Ranges(requests.where("series = 'spot'"), ids, _INSTRUMENT).join_days(pack_days(stored, _INSTRUMENT))
+    return checkpoint(requests.join(hits.selectExpr(*ids, "true AS covered").distinct(), list(ids), "left"))
+
+
 def _by_coverage(stored: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the requests into those whose range ``stored`` has a row in, and the others."""
-    requests = checkpoint(requests)
-    hits = Ranges(requests.where("series = 'spot'"), _REQUEST, _INSTRUMENT).join_days(pack_days(stored, _INSTRUMENT))
-    marked = checkpoint(requests.join(hits.selectExpr(*_REQUEST, "true AS covered").distinct(), _REQUEST, "left"))
+    marked = _with_coverage(stored, requests, _REQUEST)
     return marked.where("covered"), marked.where("covered IS NULL")
 
 
@@ -98,13 +109,81 @@ def resolve_indicators(bars: DataFrame, stored: DataFrame, accepted: DataFrame)
 def summarize_on_resolved(bars: DataFrame, stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """Backtest each request on the values that ``resolve_indicators`` supplies, not on the whole history's.
 
-    Those differ from request to request, so each request's bars are traded as a series of their own.
+    Those differ from request to request, so they are never stored or shuffled. A request gets its bars packed
+    by day, with just the prices and stored values that it reads, and one pass takes it from there to its ledger.
     """
-    covered, uncovered = _by_coverage(stored, accepted.select(*_REQUEST, *RANGE))
-    series, keep = Timeline.of(bars), [*_INSTRUMENT, *PRICES]
-    computed = series.branch(Ranges(uncovered, _REQUEST).join, _REQUEST).fold(STANDARD_KERNEL, keep)
-
-    own_series = "string(request_id) AS series"
-    columns = [own_series, "ts", *keep, *STANDARD_INDICATORS]
-    resolved = _looked_up(series, stored, covered).selectExpr(*columns).unionByName(computed.rows.selectExpr(*columns))
-    return summarize(checkpoint(resolved), accepted.selectExpr("* EXCEPT (series)", own_series))
+    runs, distinct = distinct_runs(accepted)
+    rules = or_default("entry_rules")
+    bound = distinct.select(*RUN, *RANGE, *named(rules=bind_all(rules), operands=operands_of(rules)))
+    marked = _with_coverage(stored, bound, RUN)
+    operands = {name: resolve(name) for (name,) in sorted(marked.selectExpr("explode(operands)").distinct().collect())}
+    prices = sorted(graph_of(operands).columns - {"ts", "close"})
+
+    settings = marked.selectExpr(*RUN, f"to_json(struct(rules, covered IS TRUE AS covered)) AS {STATE}")
+    days = _resolvable_days(bars, stored, marked, operands, prices)
+    return results.summary(runs, results.with_growth(days.fold(_resolving_kernel(operands, prices), start=settings)))
+
+
+def _resolvable_days(
+    bars: DataFrame, stored: DataFrame, marked: DataFrame, operands: Mapping[str, Operand], prices: Sequence[str]
+) -> Timeline:
+    """Return each run's days with the close, and with those further ``prices`` and stored values that it reads."""
+    ranges, columns = Ranges(marked, RUN), ["close", *prices]
+    standard = f"array{tuple(STANDARD_INDICATORS)}"
+    slots = (
+        f"collect_list(struct({slot} AS slot, ts, {name} AS value)) FILTER (WHERE {name} IS NOT NULL)"
+        for slot, name in enumerate(STANDARD_INDICATORS)
+    )
+    stored_days = stored.groupBy(*_INSTRUMENT, *named(series="'spot'", _day=date_of()))
+    stored_days = stored_days.agg(*named(slots=f"array({', '.join(slots)})")).hint("merge")
+    looked_up = f"IF(covered, array_intersect(operands, {standard}), array())"
+    picked = f"flatten(transform({looked_up}, name -> element_at(slots, int(array_position({standard}, name)))))"
+
+    def if_read(price: str) -> str:
+        readers = (f"'{name}'" for name, operand in operands.items() if price in graph_of({name: operand}).columns)
+        is_read = f"arrays_overlap(array_except(operands, {looked_up}), array({', '.join(readers)}))"
+        return f"IF({is_read}, {price}, NULL) AS {price}"
+
+    def with_runs(days: DataFrame) -> DataFrame:
+        days = days.selectExpr("*", f"{date_of()} AS _day").join(stored_days, [*SERIES_KEY, "_day"], "left")
+        return ranges.join_days(days, uncut=["slots"]).selectExpr(
+            f"* EXCEPT ({', '.join(['slots', *prices])})",
+            f"IF(slots IS NULL, NULL, {picked}) AS stored",
+            *map(if_read, prices),
+        )
+
+    packing = packed_by_day(Kernel(lambda given, state: given, columns, doubles(*columns)))
+    series = Timeline.of(ranges.rows_for(bars, with_history=False)).separated().apply(packing)
+    return series.branch(with_runs, RUN).add(**_STORED_FIELDS)
+
+
+def _resolving_kernel(operands: Mapping[str, Operand], prices: Sequence[str]) -> Kernel:
+    """Return a kernel that resolves the operands of the ``rules`` in a run's state, and follows their signal."""
+    graph, positions = graph_of(operands), position_kernel(follow_signal())
+
+    def step(days: Columns, state: dict) -> Columns:
+        names = operands_in(state["rules"])
+        looked_up = names.intersection(STANDARD_INDICATORS if state["covered"] else ())
+        computed = graph.compute({**days, "ts": days["times"]}, state, wanted=names - looked_up)
+        values = {name: np.ma.getdata(series) for name, series in computed.items()}
+        values |= {name: _carried(name, days, state) for name in looked_up}
+        signal = np.all([holds(rule, values, state) for rule in state["rules"]], axis=0)
+        return positions.step({"times": days["times"], "close": days["close"], "signal": signal}, state)
+
+    ragged = [*prices, *_STORED_FIELDS]
+    return Kernel(step, ["times", "close", *ragged], positions.outputs, ragged=ragged)
+
+
+def _carried(name: str, days: Columns, state: dict) -> np.ndarray:
+    """Return for each bar its stored value, else that of the run's latest bar with one, else 0."""
+    times, is_own = days["times"], days["stored_slot"] == STANDARD_INDICATORS.index(name)
+    stored_times = days["stored_ts"][is_own]
+    places = np.searchsorted(times, stored_times).clip(max=len(times) - 1)
+    on_a_bar = times[places] == stored_times
+    # Index 0 holds what the bars before these left.
+    filled = places[on_a_bar] + 1
+    values, latest = np.full(len(times) + 1, state.get(name, 0.0)), np.zeros(len(times) + 1, int)
+    values[filled], latest[filled] = days["stored_value"][is_own][on_a_bar], filled
+    values = values[np.maximum.accumulate(latest)[1:]]
+    state[name] = values[-1].item()
+    return values
