@@ -1,15 +1,16 @@
 """Wide rows stay in the tasks that make them, and a task's share of the work does not grow with the input."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
 from barspark.functions.columns import named
+from barspark.operators.range_join import Ranges
 from barspark.plans import bar_store, indicator_store
 from barspark.plans.slices import SliceReader, describe_slices
 from barspark.schemas import RANGE
 from barspark.settings import RUN_DATE
-from tests.support import MONDAY, assert_same_rows, bars_closing_at, frame, ranges, shuffled_columns
+from tests.support import MONDAY, assert_same_rows, bars_closing_at, frame, ranges, shuffled_columns, values
 
 HOUR = timedelta(hours=1)
 
@@ -38,3 +39,10 @@ def test_slices_that_cut_days_are_described_like_their_bars(spark, warehouse, ba
     measures = named(bars="count(*)", last_ts="max(ts)", mean_close="avg(close)", mean_ema_200="avg(ema_200)")
     assert_same_rows(described, reader.read(wanted).groupBy(*RANGE).agg(*measures))
     reader.release()
+
+
+def test_the_days_between_the_ranges_of_a_series_are_dropped(spark, bars):
+    wanted = [("A", datetime(1900, 1, 20), datetime(2025, 6, 4)), ("A", datetime(2025, 7, 31, 9), datetime(2025, 8, 1))]
+    asked = Ranges(ranges(spark, [*wanted, ("A", datetime(2025, 9, 10), datetime(9000, 1, 2))]), ["request_id"])
+    days = asked.in_asked_days(bars).selectExpr("month(ts) AS month", "day(ts) AS day").distinct()
+    assert values(days, "month", "day") == [(6, 2), (6, 3), (7, 31), (9, 10)]
