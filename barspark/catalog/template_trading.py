@@ -31,6 +31,9 @@ from barspark.sources.warehouse import Warehouse
 # Every task gets a copy of one page of templates at a time; a larger catalog takes more passes.
 PAGE_ROWS = 1000
 
+# About this many sets form a crew, which trades a series in one task and so shares the bars that are sent there.
+CREW_SETS = 8
+
 _BOUND_RULE = bind("left_operand", "operator", "right_operand", "right_value", crossings=True)
 _PURPOSES = ["entry_long", "entry_short", "exit_long", "exit_short", "stop_loss", "take_profit", "filter"]
 _RULE_LISTS = {f"{name}_rules": f"collect_list({_BOUND_RULE}) FILTER (WHERE purpose = '{name}')" for name in _PURPOSES}
@@ -201,8 +204,10 @@ def _trade_sets(
     bars: DataFrame, rule_sets: DataFrame, defaults: Limits, operands: Mapping[str, Operand] | None = None
 ) -> tuple[DataFrame, Timeline]:
     """Return a run for each set and series, and their ledger by ``run_no``."""
-    runs = numbered(_with_each(_spans(bars), _pages(rule_sets)), "run_no")
-    days = run_days(bars, runs, ["run_no"], list(_RULE_LISTS), defined=operands).add(
+    crews = max(1, math.ceil(rule_sets.count() / CREW_SETS))
+    crew = f"xxhash64({', '.join(SERIES_KEY)}, pmod(xxhash64(slug), {crews})) AS crew"
+    runs = numbered(_with_each(_spans(bars), _pages(rule_sets)).selectExpr("*", crew), "run_no")
+    days = run_days(bars, runs, ["run_no", "crew"], list(_RULE_LISTS), defined=operands).add(
         allowed=all_of("filter_rules"),
         **{purpose: any_of(f"{purpose}_rules") for purpose in _PURPOSES if purpose != "filter"},
     )
@@ -219,7 +224,7 @@ def _trade_sets(
         SHORT: {**{guard: f"short_{guard}" for guard in guards}, "exit_rule": "exit_short"},
     }
     limits = replace(defaults, unit="stop_loss_unit", target_unit="take_profit_unit")
-    return runs, ledger(days, Strategy({LONG: "go_long", SHORT: "go_short"}, limits, leave))
+    return runs, ledger(days.together("crew"), Strategy({LONG: "go_long", SHORT: "go_short"}, limits, leave))
 
 
 def _measured(runs: DataFrame, traded: Timeline) -> DataFrame:
