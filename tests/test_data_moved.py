@@ -3,11 +3,13 @@
 import re
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 
 from barspark.backtest import signals
 from barspark.catalog.queries import price_action_trades
 from barspark.functions.columns import named
+from barspark.operators.kernels import ROWS, Kernel, run_kernel
 from barspark.operators.range_join import Ranges
 from barspark.plans import bar_store, indicator_store
 from barspark.plans.slices import SliceReader, describe_slices
@@ -68,3 +70,12 @@ def test_a_few_rules_on_stored_columns_are_judged_before_the_shuffle_with_the_sa
 
 def test_the_sets_on_a_series_are_traded_in_the_same_task(spark, sample_dir):
     assert re.search(r"hashpartitioning\(crew#\d+L, \d+\)", plan_of(price_action_trades(spark, sample_dir)))
+
+
+def test_a_kernel_works_through_packed_rows_a_few_at_a_time(spark):
+    def step(days, state):
+        return {ROWS: np.array([0]), "bars_at_hand": np.array([len(days["close"].base)])}
+
+    days = spark.range(4000).selectExpr("id DIV 4 AS run", "id AS day", "array_repeat(1D, 1440) AS close").coalesce(1)
+    seen = values(run_kernel(days, ["run"], ["day"], Kernel(step, ["close"], {"bars_at_hand": "int"})), "bars_at_hand")
+    assert len(seen) == 1000 and max(seen) < 200_000
