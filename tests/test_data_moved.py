@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from barspark.backtest import signals
+from barspark.backtest.refresh import refresh_results
 from barspark.catalog.queries import price_action_trades
 from barspark.functions.columns import named
 from barspark.operators.kernels import ROWS, Kernel, run_kernel
@@ -15,7 +16,17 @@ from barspark.plans import bar_store, indicator_store
 from barspark.plans.slices import SliceReader, describe_slices
 from barspark.schemas import RANGE
 from barspark.settings import RUN_DATE
-from tests.support import MONDAY, assert_same_rows, bars_closing_at, frame, plan_of, ranges, shuffled_columns, values
+from tests.support import (
+    MONDAY,
+    assert_same_rows,
+    bars_closing_at,
+    frame,
+    plan_of,
+    ranges,
+    request,
+    shuffled_columns,
+    values,
+)
 
 HOUR = timedelta(hours=1)
 
@@ -79,3 +90,9 @@ def test_a_kernel_works_through_packed_rows_a_few_at_a_time(spark):
     days = spark.range(4000).selectExpr("id DIV 4 AS run", "id AS day", "array_repeat(1D, 1440) AS close").coalesce(1)
     seen = values(run_kernel(days, ["run"], ["day"], Kernel(step, ["close"], {"bars_at_hand": "int"})), "bars_at_hand")
     assert len(seen) == 1000 and max(seen) < 200_000
+
+
+def test_the_first_refresh_writes_its_equity_curves_without_shuffling_them(spark, warehouse, bars):
+    bar_store.store_months(warehouse, bars)
+    requests = frame(spark, "backtest_requests", [request(1)])
+    assert not carrying(shuffled_columns(spark, lambda: refresh_results(warehouse, requests, RUN_DATE)), "equity")
