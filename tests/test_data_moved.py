@@ -96,3 +96,9 @@ def test_the_first_refresh_writes_its_equity_curves_without_shuffling_them(spark
     bar_store.store_months(warehouse, bars)
     requests = frame(spark, "backtest_requests", [request(1)])
     assert not carrying(shuffled_columns(spark, lambda: refresh_results(warehouse, requests, RUN_DATE)), "equity")
+
+
+def test_a_sync_shuffles_none_of_the_values_that_it_computes(spark, warehouse, bars):
+    shuffles = shuffled_columns(spark, lambda: indicator_store.sync_indicators(warehouse, RUN_DATE, bars))
+    assert not carrying(shuffles, "ema_200", "_new")
+    assert warehouse.indicators.read().count() == bars.count()
