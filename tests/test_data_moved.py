@@ -4,6 +4,7 @@ import re
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from barspark.backtest import signals
@@ -20,6 +21,7 @@ from tests.support import (
     MONDAY,
     assert_same_rows,
     bars_closing_at,
+    data_files,
     frame,
     plan_of,
     ranges,
@@ -102,3 +104,10 @@ def test_a_sync_shuffles_none_of_the_values_that_it_computes(spark, warehouse, b
     shuffles = shuffled_columns(spark, lambda: indicator_store.sync_indicators(warehouse, RUN_DATE, bars))
     assert not carrying(shuffles, "ema_200", "_new")
     assert warehouse.indicators.read().count() == bars.count()
+
+
+def test_regular_times_take_under_a_byte_each_in_the_store(spark, warehouse):
+    bar_store.store_months(warehouse, frame(spark, "ohlc_bars", bars_closing_at(range(5000))))
+    (path,) = data_files(warehouse.bar_files.path)
+    footer = pq.read_metadata(path)
+    assert footer.row_group(0).column(footer.schema.names.index("ts")).total_compressed_size < 5000
