@@ -13,6 +13,7 @@ from barspark.catalog.queries import price_action_trades
 from barspark.functions.columns import named
 from barspark.operators.kernels import ROWS, Kernel, run_kernel
 from barspark.operators.range_join import Ranges
+from barspark.operators.resample import resample_to_many
 from barspark.plans import bar_store, indicator_store
 from barspark.plans.slices import SliceReader, describe_slices
 from barspark.schemas import RANGE
@@ -111,3 +112,17 @@ def test_regular_times_take_under_a_byte_each_in_the_store(spark, warehouse):
     (path,) = data_files(warehouse.bar_files.path)
     footer = pq.read_metadata(path)
     assert footer.row_group(0).column(footer.schema.names.index("ts")).total_compressed_size < 5000
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """A session in which two rows fill a task, with enough series of two bars for four tasks a core."""
+    session, tasks = spark.newSession(), 4 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.barspark.taskRows", "2")
+    rows = [row for number in range(tasks) for row in bars_closing_at([1, 2], symbol=str(number))]
+    return frame(session, "ohlc_bars", rows), tasks
+
+
+def test_resampling_takes_as_many_tasks_as_the_bars_fill(small_tasks):
+    bars, tasks = small_tasks
+    assert resample_to_many(bars, ["symbol"], ["15m", "1d"]).rdd.getNumPartitions() == tasks
