@@ -126,3 +126,10 @@ def small_tasks(spark):
 def test_resampling_takes_as_many_tasks_as_the_bars_fill(small_tasks):
     bars, tasks = small_tasks
     assert resample_to_many(bars, ["symbol"], ["15m", "1d"]).rdd.getNumPartitions() == tasks
+
+
+def test_a_refresh_shuffles_none_of_the_values_that_it_computes(spark, warehouse, bars):
+    indicator_store.precompute_indicators(warehouse, bars.where("month(ts) < 8"))
+    new_bars = bars.where("month(ts) >= 8")
+    shuffles = shuffled_columns(spark, lambda: indicator_store.refresh_indicators(warehouse, new_bars))
+    assert not carrying(shuffles, "ema_200", "_new")
