@@ -18,6 +18,7 @@ from barspark.plans import bar_store, indicator_store
 from barspark.plans.slices import SliceReader, describe_slices
 from barspark.schemas import RANGE
 from barspark.settings import RUN_DATE
+from barspark.sources.warehouse import Warehouse
 from tests.support import (
     MONDAY,
     assert_same_rows,
@@ -133,3 +134,9 @@ def test_a_refresh_shuffles_none_of_the_values_that_it_computes(spark, warehouse
     new_bars = bars.where("month(ts) >= 8")
     shuffles = shuffled_columns(spark, lambda: indicator_store.refresh_indicators(warehouse, new_bars))
     assert not carrying(shuffles, "ema_200", "_new")
+
+
+def test_indicator_files_are_written_by_more_tasks_than_cores_if_the_bars_fill_them(small_tasks, tmp_path):
+    bars, tasks = small_tasks
+    indicator_store.precompute_indicators(Warehouse(bars.sparkSession, str(tmp_path)), bars)
+    assert len(data_files(tmp_path)) > tasks // 4
