@@ -1,15 +1,19 @@
 """What a Python worker holds at a time grows neither with the length nor with the number of series and runs."""
 
+import weakref
 from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barspark.backtest import engine, positions, results, signals
 from barspark.backtest.rules import BENCHMARK_RULES
+from barspark.indicators import operands
+from barspark.indicators.graph import Family, Operand
 from barspark.operators import kernels
-from barspark.operators.kernels import ROWS
+from barspark.operators.kernels import ROWS, Kernel, run_kernel
 from tests.support import assert_same_rows, ranges, records, values
 
 BARS = 100_000
@@ -56,3 +60,27 @@ def test_stints_change_no_trade_and_no_measure(bars, runs, monkeypatch):
     assert len(whole[0]) > 100
     for actual, expected in zip(outcome(), whole):
         assert_same_rows(actual, expected, tolerance=1e-9)
+
+
+def test_operands_of_a_long_series_are_computed_in_stints_of_whole_days(bars, runs, monkeypatch):
+    counting = Family(lambda given, _: np.full(len(given["close"]), len(given["close"]), float), lambda: 0)
+    monkeypatch.setitem(operands.FAMILIES, "counting", counting._replace(columns=["close"]))
+    days = signals.run_days(bars, runs, IDS, also=["at_hand"], defined={"at_hand": Operand("counting", {})})
+    seen = values(days.select(most="array_max(at_hand)", bars="size(times)"), "bars", "most")
+    assert [length for length, _ in seen] == [BARS % 288, *[288] * (BARS // 288)]
+    assert max(most for _, most in seen) < FEW_BARS
+
+
+def test_large_outputs_of_small_groups_are_handed_on_as_they_are_made(spark):
+    made = []
+
+    def step(given, state):
+        wide = np.zeros(2**16)
+        made.append(weakref.ref(wide))
+        listed = pa.ListArray.from_arrays([0, len(wide)], wide)
+        return {"wide": listed, "held": np.array([sum(array() is not None for array in made)])}
+
+    rows = spark.range(100).selectExpr("id AS run", "id AS day", "1D AS close").coalesce(1)
+    kernel = Kernel(step, ["close"], {"wide": "array<double>", "held": "int"})
+    held = values(run_kernel(rows, ["run"], ["day"], kernel), "held")
+    assert len(held) == 100 and max(held) < 10
