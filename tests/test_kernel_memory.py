@@ -1,5 +1,6 @@
 """What a Python worker holds at a time grows neither with the length nor with the number of series and runs."""
 
+import gc
 import weakref
 from dataclasses import replace
 from datetime import datetime
@@ -84,3 +85,15 @@ def test_large_outputs_of_small_groups_are_handed_on_as_they_are_made(spark):
     kernel = Kernel(step, ["close"], {"wide": "array<double>", "held": "int"})
     held = values(run_kernel(rows, ["run"], ["day"], kernel), "held")
     assert len(held) == 100 and max(held) < 10
+
+
+def test_a_series_and_its_operands_are_freed_without_a_garbage_collection():
+    graph = operands.graph_of({name: operands.resolve(name) for name in operands.OPERANDS})
+    series = {price: np.arange(1.0, 500.0) for price in ("open", "high", "low", "close")}
+    gc.disable()
+    try:
+        arrays = [weakref.ref(array) for array in (*series.values(), *graph.compute(series, {}).values())]
+        del series
+        assert all(array() is None for array in arrays)
+    finally:
+        gc.enable()
